@@ -20,6 +20,16 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < math.inf
 
 
+def finite(value: Column) -> Column:
+    """`value`, with NaN and the infinities as null."""
+    return F.when(is_finite(value), value)
+
+
+def json_number(text: Column) -> Column:
+    """The number in the text of a JSON value, else null. Cheaper and more lenient than `parse_number`."""
+    return finite(text.try_cast("double"))
+
+
 def parse_number(text: Column) -> Column:
     """The decimal number that `text` spells, else null. A plain cast would also accept `NaN` or `1d`."""
     return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))

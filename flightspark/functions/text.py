@@ -10,10 +10,13 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Every character that Unicode counts as white space; the last is the ideographic space.
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+
 
 def strip(text: Column) -> Column:
     """`text` without surrounding white space of any kind; `trim` removes only spaces."""
-    return F.regexp_replace(text, r"(?U)\A\s+|(?<!\s)\s+\z", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def clean_text(text: Column) -> Column:

@@ -10,6 +10,7 @@ from flightspark.operators.constraints import ACCEPTED, judge_loads
 from flightspark.operators.polls import attach_responses, replay_polls
 from flightspark.operators.rows import named, stacked
 from flightspark.operators.triage import triage_sightings
+from flightspark.session import side_jobs
 from flightspark.sources.feed import DEFAULT_PREFIX, Prefixes, extract_sightings, is_answered
 from flightspark.sources.folders import Scratch, checkpoint
 from flightspark.sources.pages import extract_page_fields
@@ -65,11 +66,7 @@ def ingest(
                 extract_page_fields(pages.where(of_polls)),
                 read_weather(responses.where(of_polls)),
             )
-            routes, legs = change.read(ROUTES), change.read(LEGS)
-            loads, closings = map(scratch.stage, replay_polls(seen, routes, legs, scratch))
-            judged = scratch.stage(judge_loads(loads, routes, legs))
-            write_judged(change, judged, closings)
-            change.append(RUN_LOG, _count_runs(batch, loads, closings, judged))
+            _apply_polls(change, batch, seen, scratch)
         if len(polls) < polls_per_run:
             return
 
@@ -82,6 +79,17 @@ def plan_scrapes(store: Store, sightings: DataFrame) -> DataFrame:
     return triaged
 
 
+def _apply_polls(change: Transaction, snapshots: DataFrame, seen: DataFrame, scratch: Scratch) -> None:
+    routes, legs = change.read(ROUTES), change.read(LEGS)
+    replay = replay_polls(seen, routes, legs, scratch)
+    with side_jobs(change.spark) as meanwhile:
+        closings = meanwhile(scratch.stage, replay.closings)
+        loads = scratch.stage(replay.loads)
+        judged = scratch.stage(judge_loads(loads, routes, legs))
+        meanwhile(change.append, RUN_LOG, _count_runs(snapshots, loads, closings.result(), judged))
+        write_judged(change, judged, closings.result())
+
+
 def _waiting_polls(change: Transaction, snapshots: DataFrame) -> DataFrame:
     landed = snapshots.groupBy("observed_at").agg(F.min("snapshot_id").alias("first_id"), F.max("snapshot_id").alias("last_id"))
     waiting = landed.join(change.read(RUN_LOG), "observed_at", "left_anti")

@@ -22,9 +22,10 @@ from flightspark.operators.constraints import (
 from flightspark.operators.joins import matching
 from flightspark.operators.ordering import look_back, number_rows
 from flightspark.operators.rows import stacked
-from flightspark.sources.folders import Scratch
+from flightspark.session import side_jobs
+from flightspark.sources.folders import Scratch, checkpoint
 from flightspark.sources.store import Store, Transaction, days_of
-from flightspark.tables import FLAG, INSTANT, INT, LEGS, LOAD_FIELDS, LONG, POSITIONS, ROUTES, TEXT, Table, record
+from flightspark.tables import FLAG, INSTANT, INT, LEGS, LOAD_FIELDS, LONG, POSITIONS, ROUTES, TEXT, TRACKING_TABLES, Table, record
 
 # Where a row came from: a pending load, or a sighting of the ingest.
 ORIGIN_FIELDS = dict(load_id=LONG, snapshot_id=LONG, vector_no=INT, scraped=FLAG)
@@ -34,6 +35,7 @@ COUNTS = ["attempted", "skipped", "rejected", "inserted", "updated"]
 TRACED_POSITIONS = POSITIONS.widened(**ORIGIN_FIELDS)
 QUARANTINE = Table("quarantine", record(**ORIGIN_FIELDS, observed_at=INSTANT, target=TEXT, outcome=TEXT, **LOAD_FIELDS))
 APPLIED_LOADS = Table("applied_loads", record(load_id=LONG, observed_at=INSTANT), dated_by="observed_at")
+APPLIED_LEG_LOADS = Table("applied_leg_loads", APPLIED_LOADS.schema, dated_by="observed_at")
 LOAD_LOG = Table("load_log", record(observed_at=INSTANT, target=TEXT, **dict.fromkeys(COUNTS, LONG), table_rows=LONG))
 
 LAST_INDICE = "last_indice"
@@ -41,14 +43,15 @@ LAST_INDICE = "last_indice"
 
 def load_pending_rows(store: Store, pending: DataFrame) -> None:
     """Apply the pending loads that the store has not had yet, and account for them in `LOAD_LOG`."""
-    with Scratch(store.spark) as scratch, store.transaction() as change:
+    with Scratch(store.spark) as scratch, store.transaction() as change, side_jobs(store.spark) as meanwhile:
         loads = scratch.stage(in_load_order(change.unseen(APPLIED_LOADS, pending, ["load_id"])))
         if loads.isEmpty():
             return
-        judged = scratch.stage(judge_loads(loads, change.read(ROUTES), change.read(LEGS)))
-        change.append(LOAD_LOG, _account(change, loads, judged))
+        meanwhile(change.append, APPLIED_LOADS, loads)
+        before = dict(zip(TARGETS, map(change.read, TRACKING_TABLES)))
+        judged = scratch.stage(judge_loads(loads, before["static"], before["dynamic"]))
+        meanwhile(lambda: change.append(LOAD_LOG, _account(before, loads, judged)))
         write_judged(change, judged)
-        change.append(APPLIED_LOADS, loads)
 
 
 def load_routes(store: Store, pending: DataFrame) -> None:
@@ -59,30 +62,32 @@ def load_routes(store: Store, pending: DataFrame) -> None:
 
 def load_routes_and_legs(store: Store, pending: DataFrame) -> None:
     """Upsert the routes and then the legs of the pending loads that this job has not had yet."""
-    ledger = Table("applied_leg_loads", APPLIED_LOADS.schema, APPLIED_LOADS.dated_by)
-    with Scratch(store.spark) as scratch, store.transaction() as change:
-        loads = scratch.stage(in_load_order(change.unseen(ledger, pending.drop("live_row"), ["load_id"])))
+    changes = pending.drop("live_row").dropna("all", subset=["static_row", "dynamic_row"])
+    with Scratch(store.spark) as scratch, store.transaction() as change, side_jobs(store.spark) as meanwhile:
+        loads = scratch.stage(in_load_order(change.unseen(APPLIED_LEG_LOADS, changes, ["load_id"])))
+        meanwhile(change.append, APPLIED_LEG_LOADS, loads)
         judged_routes = judge_routes(loads)
-        judged_legs = judge_legs(loads, change.read(ROUTES), judged_routes)
+        judged_legs = meanwhile(scratch.stage, judge_legs(loads, change.read(ROUTES), judged_routes))
         write_routes(change, judged_routes)
-        write_legs(change, scratch.stage(judged_legs))
-        change.append(ledger, loads)
+        write_legs(change, judged_legs.result())
 
 
 def check_pending_rows(store: Store, pending: DataFrame) -> DataFrame:
     """Judge pending loads without loading them; refused rows go to the quarantine, each once."""
     with store.transaction() as change:
-        judged = judge_loads(in_load_order(pending), change.read(ROUTES), change.read(LEGS))
+        judged = checkpoint(judge_loads(in_load_order(pending), change.read(ROUTES), change.read(LEGS)))
         quarantine(change, judged)
     return judged
 
 
 def write_judged(change: Transaction, judged: DataFrame, closings: DataFrame | None = None) -> None:
     """Write the accepted routes, legs and positions, in that order, and quarantine the rest."""
-    write_routes(change, judged)
-    write_legs(change, judged, closings)
-    write_positions(change, judged)
-    quarantine(change, judged)
+    with side_jobs(change.spark) as meanwhile:
+        positions = meanwhile(number_positions, change, judged)
+        meanwhile(quarantine, change, judged)
+        write_routes(change, judged)
+        write_legs(change, judged, closings)
+        change.append(TRACED_POSITIONS, positions.result())
 
 
 def write_routes(change: Transaction, judged: DataFrame) -> None:
@@ -105,12 +110,11 @@ def write_legs(change: Transaction, judged: DataFrame, closings: DataFrame | Non
     change.replace_days(LEGS, days, legs)
 
 
-def write_positions(change: Transaction, judged: DataFrame) -> None:
-    """Append the accepted positions, numbered in load order above every `indice` ever stored."""
-    rows = accepted(judged, "live")
-    last = last_indice(change)
-    numbered = number_rows(rows, ["turn"], "indice", start=last + 1)
-    change.marks[LAST_INDICE] = last + change.append(TRACED_POSITIONS, TRACED_POSITIONS.padded(numbered)).count()
+def number_positions(change: Transaction, judged: DataFrame) -> DataFrame:
+    """The accepted positions, numbered in load order above every `indice` ever stored."""
+    rows, last = accepted(judged, "live"), last_indice(change)
+    change.marks[LAST_INDICE] = last + rows.count()
+    return TRACED_POSITIONS.padded(number_rows(rows, ["observed_at", "turn"], "indice", start=last + 1))
 
 
 def last_indice(change: Transaction) -> int:
@@ -128,16 +132,16 @@ def quarantine(change: Transaction, judged: DataFrame) -> None:
     change.append(QUARANTINE, QUARANTINE.padded(rows))
 
 
-def _account(change: Transaction, loads: DataFrame, judged: DataFrame) -> DataFrame:
-    """Per poll and target, what became of the rows and how large the table was afterwards."""
+def _account(before: dict[str, DataFrame], loads: DataFrame, judged: DataFrame) -> DataFrame:
+    """Per poll and target, what became of the rows and how large its table had grown from `before`."""
     outcome = F.col("outcome")
     entries = [
         loads.select("observed_at").distinct().withColumn("target", F.explode(F.lit(TARGETS))),
         judged.select("observed_at", "target", "outcome", ((F.col("target") == "live") & (outcome == ACCEPTED)).alias("new")),
     ]
-    for target, table, key in (("static", ROUTES, "callsign"), ("dynamic", LEGS, "unique_key")):
+    for target, key in (("static", "callsign"), ("dynamic", "unique_key")):
         rows = accepted(judged, target)
-        created = first_turns(matching(change.read(table), rows, [key]), rows, key).dropna(subset="first_turn")
+        created = first_turns(matching(before[target], rows, [key]), rows, key).dropna(subset="first_turn")
         entries.append(created.select("first_turn.observed_at", F.lit(target).alias("target"), F.lit(True).alias("new")))
     counts = (
         stacked(*entries)
@@ -151,6 +155,5 @@ def _account(change: Transaction, loads: DataFrame, judged: DataFrame) -> DataFr
         )
     )
     grown = look_back(counts, ["target"], ["observed_at"], period_of("observed_at", DAY), sums={"earlier": F.col("inserted")})
-    sizes = {"static": ROUTES, "dynamic": LEGS, "live": POSITIONS}
-    before = F.coalesce(*(F.when(F.col("target") == target, change.read(table).count()) for target, table in sizes.items()))
-    return grown.withColumn("table_rows", before + F.col("earlier") + F.col("inserted"))
+    size = F.coalesce(*(F.when(F.col("target") == target, table.count()) for target, table in before.items()))
+    return grown.withColumn("table_rows", size + F.col("earlier") + F.col("inserted"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightspark.operators.rows import stacked
+from flightspark.session import side_jobs
 from flightspark.sources import geography
 from flightspark.sources.files import table_path
 from flightspark.sources.store import Store
@@ -17,21 +18,23 @@ REJECTED_RECORDS = Table("rejected_records", record(table_name=TEXT, record_no=L
 
 
 def initialize_store(store: Store, folder: str, tables: Iterable[Table] = TRACKING_TABLES, copy: bool = True) -> None:
-    """Create those of `tables` that the store lacks from a data folder; refuse a different schema.
+    """Create those of `tables` that the store lacks from a data folder or another store; refuse a different schema.
 
     With `copy` the rows are filed by day in the store. Without, the store reads the given files
     where they lie and writes only what changes, which suits a table too large to copy.
     """
-    with store.transaction() as change:
+    source = Store(store.spark, folder)
+    with store.transaction() as change, side_jobs(store.spark) as meanwhile:
         for table in tables:
             if change.has(table):
                 continue
-            rows = store.spark.read.parquet(table_path(folder, table))
-            table.check(rows)
-            if copy:
-                change.replace(table, rows)
+            if source.has(table):
+                change.share(table, source)
             else:
+                table.check(store.spark.read.parquet(table_path(folder, table)))
                 change.attach(table, table_path(folder, table))
+            if copy:
+                meanwhile(change.replace, table, change.read(table))
 
 
 def describe_store(store: Store) -> DataFrame:

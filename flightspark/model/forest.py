@@ -9,7 +9,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightspark.functions.numbers import is_finite
+from flightspark.functions.numbers import finite
 from flightspark.model.encoding import CODE_COLUMNS, Encoder
 from flightspark.model.features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, SEED
 from flightspark.sources.folders import shared_folder
@@ -87,7 +87,7 @@ class DelayModel:
 
 def _without_infinities(rows: DataFrame) -> DataFrame:
     """The forest refuses infinite values, so they count as missing."""
-    return rows.withColumns({name: F.when(is_finite(F.col(name)), F.col(name)) for name in NUMERIC_FEATURES})
+    return rows.withColumns({name: finite(F.col(name)) for name in NUMERIC_FEATURES})
 
 
 def _assembled(encoded: DataFrame) -> DataFrame:

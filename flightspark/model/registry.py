@@ -80,13 +80,17 @@ class Registry:
                 change.replace(VERSIONS, VERSIONS.padded(decisions.where("promoted")))
         return decisions
 
+    def runs(self) -> DataFrame:
+        """The log of all training runs."""
+        return self.store.read(RUN_LOG)
+
     def new_run_folder(self) -> str:
         """A place for what a training run leaves behind."""
         return f"{self.store.root}/runs/{uuid4().hex}"
 
     def next_run_id(self) -> int:
         """The id for the next run to be logged."""
-        return (self.store.read(RUN_LOG).agg(F.max("run_id")).first()[0] or 0) + 1
+        return (self.runs().agg(F.max("run_id")).first()[0] or 0) + 1
 
     def champion(self, model_name: str = MODEL_NAME) -> Row | None:
         """The row of `VERSIONS` that holds the model's production alias."""

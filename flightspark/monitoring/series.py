@@ -32,9 +32,12 @@ def label(name: str) -> Column:
 
 def series_name(without: str | None = None) -> Column:
     """A raw sample's non-empty labels as sorted `name=value` pairs, optionally `without` one of them."""
-    labels = F.map_filter("labels", lambda name, value: (value != "") & ~name.eqNullSafe(without))
-    pairs = F.transform(F.sort_array(F.map_entries(labels)), lambda pair: F.concat(pair["key"], F.lit("="), pair["value"]))
-    return F.array_join(pairs, ",")
+
+    def spelled(pair: Column) -> Column:
+        name, value = pair["key"], pair["value"]
+        return F.when((value != "") & ~name.eqNullSafe(without), F.concat(name, F.lit("="), value))
+
+    return F.array_join(F.transform(F.sort_array(F.map_entries("labels")), spelled), ",")
 
 
 def select_series(

@@ -58,20 +58,24 @@ def _hops_taken(hops: DataFrame, keys: Sequence[str], gap: int, span_gaps: Seque
 
 
 def _hops_across(hops: Column, start: Column, gap: int) -> Column:
-    """Reduce a span's sorted hops to one hop per possible last exit, entered as late as leads there."""
+    """Reduce a span's sorted hops to hops from each possible first entry straight to the last exit.
+
+    Neighbouring entries that lead to the same exit are kept as one, the latest.
+    """
+    hop_lists = pa.list_(pa.struct({"entry": pa.int64(), "exit": pa.int64()}))
+
+    def shortcuts(entries: np.ndarray, exits: np.ndarray, begin: int) -> list[tuple[int, int]]:
+        following = np.searchsorted(entries, exits + gap, side="right")
+        last = np.where(following < len(entries), following, np.arange(len(entries)))
+        while not np.array_equal(last, further := last[last]):
+            last = further
+        ends = exits[last[: np.searchsorted(entries, begin + gap, side="right") + 1]]
+        kept = np.flatnonzero(np.append(ends[:-1] != ends[1:], True))
+        return list(zip(entries[kept].tolist(), ends[kept].tolist()))
 
     @F.arrow_udf("array<struct<entry: bigint, exit: bigint>>")
     def across(entry_lists: pa.Array, exit_lists: pa.Array, starts: pa.Array) -> pa.Array:
-        reduced = []
-        for entry_list, exit_list, begin in zip(entry_lists, exit_lists, starts.to_pylist()):
-            entries, exits = entry_list.values.to_numpy(), exit_list.values.to_numpy()
-            following = np.searchsorted(entries, exits + gap, side="right")
-            last = np.where(following < len(entries), following, np.arange(len(entries)))
-            while not np.array_equal(last, further := last[last]):
-                last = further
-            enterable = np.searchsorted(entries, begin + gap, side="right") + 1
-            latest_entry = dict(zip(exits[last[:enterable]].tolist(), entries[:enterable].tolist()))
-            reduced.append([{"entry": entry, "exit": exit_} for exit_, entry in latest_entry.items()])
-        return pa.array(reduced, pa.list_(pa.struct([("entry", pa.int64()), ("exit", pa.int64())])))
+        entries, exits = ((one.values.to_numpy() for one in lists) for lists in (entry_lists, exit_lists))
+        return pa.array(list(map(shortcuts, entries, exits, starts.to_pylist())), hop_lists)
 
     return across(hops["entry"], hops["exit"], start)

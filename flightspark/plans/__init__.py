@@ -1,4 +1,5 @@
 """Ready-made queries. Each takes a session and a data folder with one `<table>.parquet` per input table.
+A store can stand in for the folder wherever it has the tables that a query reads.
 
 A query that runs a job writes under `out`, by default a new folder in the cluster's shared folder,
 and never changes the data folder. Each `*_sql` module states the same results in DuckDB SQL.

@@ -7,11 +7,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from flightspark.jobs.setup import initialize_store
+from flightspark.model.registry import Registry
 from flightspark.sources import geography
 from flightspark.sources.files import read_table
 from flightspark.sources.folders import new_folder
 from flightspark.sources.store import Store
-from flightspark.tables import AIRPORT_RECORDS, COUNTRY_RECORDS, Table
+from flightspark.tables import AIRPORT_RECORDS, AIRPORTS, COUNTRIES, COUNTRY_RECORDS, LEGS, POSITIONS, Table
 
 # The instant at which the queries judge legs unless they are given another.
 AS_OF = datetime(2026, 3, 15, 2, tzinfo=UTC)
@@ -29,6 +30,12 @@ def open_store(spark: SparkSession, folder: str, out: str | None, *tables: Table
     return store
 
 
+def open_registry(spark: SparkSession, folder: str, out: str | None) -> tuple[Store, Registry]:
+    """A store with the data folder's legs and positions, and the model registry inside it."""
+    store = open_store(spark, folder, out, LEGS, POSITIONS)
+    return store, Registry(spark, f"{store.root}/registry")
+
+
 def airport_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The data folder's raw airport records, split into fields."""
     return geography.split_records(read_table(spark, folder, AIRPORT_RECORDS), geography.AIRPORT_LAYOUT)
@@ -40,10 +47,14 @@ def country_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_airports(spark: SparkSession, folder: str) -> DataFrame:
-    """The airports that loading the data folder's records would store."""
+    """The airports of a store, or those that loading a data folder's records would give."""
+    if (store := Store(spark, folder)).has(AIRPORTS):
+        return store.read(AIRPORTS)
     return geography.airport_rows(geography.check_airports(airport_fields(spark, folder)))
 
 
 def read_countries(spark: SparkSession, folder: str) -> DataFrame:
-    """The countries that loading the data folder's records would store."""
+    """The countries of a store, or those that loading a data folder's records would give."""
+    if (store := Store(spark, folder)).has(COUNTRIES):
+        return store.read(COUNTRIES)
     return geography.country_rows(geography.check_countries(country_fields(spark, folder)))

@@ -17,10 +17,9 @@ from flightspark.model.forest import DelayModel
 from flightspark.model.promotion import MAX_LATENCY_MS
 from flightspark.model.registry import MODEL_NAME, RUN_LOG, Registry
 from flightspark.operators.rows import stacked
-from flightspark.plans.inputs import AS_OF, open_store, read_tables
+from flightspark.plans.inputs import AS_OF, open_registry, read_tables
 from flightspark.sources.files import read_table
 from flightspark.sources.folders import new_folder
-from flightspark.sources.store import Store
 from flightspark.tables import LEGS, MODEL_RUNS, POSITIONS, SCORING_CALLS, Table
 
 
@@ -73,7 +72,7 @@ def retrain_and_promote(
     """Retrain as history grows, by default on each of the last three days, and return the log of those runs."""
     store, registry = open_registry(spark, folder, out)
     training.retrain(store, registry, as_of, cutoffs or [as_of - days * DAY for days in (2, 1, 0)])
-    runs = registry.store.read(RUN_LOG).dropna(subset="cutoff")
+    runs = registry.runs().dropna(subset="cutoff")
     return runs.select("cutoff", "training_rows", "r2", "latency_ms", "champion_r2", "promoted", "version")
 
 
@@ -132,12 +131,6 @@ def prediction_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return calls.prediction_histogram(read_table(spark, folder, SCORING_CALLS))
 
 
-def open_registry(spark: SparkSession, folder: str, out: str | None) -> tuple[Store, Registry]:
-    """A store with the data folder's legs and positions, and the model registry inside it."""
-    store = open_store(spark, folder, out, LEGS, POSITIONS)
-    return store, Registry(spark, f"{store.root}/registry")
-
-
 def _training_set(spark: SparkSession, folder: str, as_of: datetime, out: str | None = None) -> training.TrainingSet:
     path = out or new_folder(spark, "training-set")
     return training.write_training_set(*read_tables(spark, folder, POSITIONS, LEGS), as_of, path)

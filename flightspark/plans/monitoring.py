@@ -13,7 +13,7 @@ from flightspark.monitoring import panels, rates, series
 from flightspark.monitoring.alerts import RULES, AlertRule
 from flightspark.monitoring.series import label, select_series
 from flightspark.plans.inputs import open_store
-from flightspark.sources.files import read_table
+from flightspark.sources.files import read_spread, read_table
 from flightspark.tables import METRIC_SAMPLES
 
 
@@ -26,7 +26,7 @@ def metric_latest(
     matching: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The latest value at every step of all series, or of those chosen by name, label value or label pattern."""
-    latest = series.latest_values(select_series(_samples(spark, folder), metrics, equal, matching))
+    latest = series.latest_values(select_series(read_spread(spark, folder, METRIC_SAMPLES), metrics, equal, matching))
     return latest.select("metric", "series", "step_ts", "site", "value", "sample_ts")
 
 
@@ -39,18 +39,18 @@ def metric_increase_rate(
     step: timedelta = series.STEP,
 ) -> DataFrame:
     """Reset-aware increases and per-second rates over sliding windows, of `metrics` or else of all counters."""
-    counters = select_series(_samples(spark, folder), metrics or rates.is_counter())
+    counters = select_series(read_spread(spark, folder, METRIC_SAMPLES), metrics or rates.is_counter())
     return rates.increases(counters, window, step).select("metric", "series", "step_ts", "site", "samples", "increase", "rate")
 
 
 def metric_or_default(spark: SparkSession, folder: str) -> DataFrame:
     """Every series on a gapless grid of steps, with 0 where it was silent."""
-    return series.values_or_default(select_series(_samples(spark, folder))).drop("site")
+    return series.values_or_default(select_series(read_spread(spark, folder, METRIC_SAMPLES))).drop("site")
 
 
 def series_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Minimum, maximum, mean, sum and last value of every series."""
-    return series.summarize(select_series(_samples(spark, folder)).drop("site"))
+    return series.summarize(select_series(read_spread(spark, folder, METRIC_SAMPLES)).drop("site"))
 
 
 def metric_state_timeline(spark: SparkSession, folder: str) -> DataFrame:

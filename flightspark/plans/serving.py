@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightspark.operators import documents, schedule, serving
 from flightspark.plans.inputs import AS_OF, read_airports, read_countries, read_tables
 from flightspark.sources import exports
-from flightspark.sources.files import across_all_cores, read_table
+from flightspark.sources.files import read_spread, read_table
 from flightspark.sources.folders import checkpoint, new_folder
 from flightspark.tables import LEGS, POSITIONS, ROUTES
 
@@ -119,7 +119,7 @@ def search_countries(
 def export_positions_csv(spark: SparkSession, folder: str, *, out: str | None = None) -> DataFrame:
     """Export all positions as CSV, and return what the files read back as."""
     out = out or new_folder(spark, "positions-csv")
-    exports.export_csv(across_all_cores(read_table(spark, folder, POSITIONS)), out)
+    exports.export_csv(read_spread(spark, folder, POSITIONS), out)
     return exports.read_csv_export(spark, out, POSITIONS.schema)
 
 

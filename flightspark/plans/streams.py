@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from flightspark.jobs.load import TRACED_POSITIONS
 from flightspark.jobs.training import train
 from flightspark.model.registry import ModelCache
-from flightspark.plans.inputs import AS_OF, open_store
-from flightspark.plans.model import open_registry
+from flightspark.plans.inputs import AS_OF, open_registry, open_store
 from flightspark.sources.feed import DEFAULT_PREFIX, SIGHTING_KEY, Prefixes
 from flightspark.sources.files import read_stream
 from flightspark.streaming.alerts import NOTIFICATIONS, start_alerts

@@ -1,9 +1,12 @@
-"""Spark session settings for the jobs of this library."""
+"""Spark session settings for the jobs of this library, and running actions side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
@@ -17,6 +20,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A stream that runs for weeks must not pile up the checkpoints of finished batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One ingest run generates several hundred classes. With room for them all, later runs compile none.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -32,3 +37,21 @@ def split_skewed_joins(spark: SparkSession) -> None:
     """Let Spark split a hot join partition even at the cost of a shuffle, unless the session says otherwise."""
     if spark.conf.get(SPLIT_SKEWED_JOINS, None) is None:
         spark.conf.set(SPLIT_SKEWED_JOINS, "true")
+
+
+@contextmanager
+def side_jobs(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Give a function that starts an action in the background, so that small jobs do not queue up one by one.
+
+    The block ends when all of them have, and raises the first of their errors.
+    """
+    started: list[Future] = []
+
+    def start(action: Callable, *arguments) -> Future:
+        started.append(pool.submit(inheritable_thread_target(spark)(action), *arguments))
+        return started[-1]
+
+    with ThreadPoolExecutor() as pool:
+        yield start
+    for job in started:
+        job.result()

@@ -16,6 +16,7 @@ from flightspark.functions.numbers import nan_to_null
 from flightspark.sources.folders import Folder
 
 _TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_JSON = {**_TIMES, "ignoreNullFields": "false"}
 _CSV = {
     **_TIMES,
     "header": "true",
@@ -43,9 +44,12 @@ def read_csv_export(spark: SparkSession, destination: str, schema: T.StructType)
 
 def export_json(rows: DataFrame, destination: str) -> str:
     """Write `rows` as one JSON object per line and return the folder. Missing values are explicit nulls."""
-    numbers = {name: nan_to_null(F.col(name)) for name, kind in rows.dtypes if kind in ("double", "float")}
-    writer = rows.withColumns(numbers).write.format("json").options(**_TIMES, ignoreNullFields=False)
-    return _publish(rows.sparkSession, writer, destination)
+    return _publish(rows.sparkSession, _without_nan(rows).write.format("json").options(**_JSON), destination)
+
+
+def json_records(rows: DataFrame) -> DataFrame:
+    """Each row as the line that `export_json` writes for it, in the column `record`."""
+    return _without_nan(rows).select(F.to_json(F.struct("*"), _JSON).alias("record"))
 
 
 def read_json_export(spark: SparkSession, destination: str, schema: T.StructType) -> DataFrame:
@@ -62,6 +66,10 @@ def latest_export(spark: SparkSession, destination: str) -> str:
     return f"{destination}/{Folder(spark, destination).read_text(marker)}"
 
 
+def _without_nan(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: nan_to_null(F.col(name)) for name, kind in rows.dtypes if kind in ("double", "float")})
+
+
 def _publish(spark: SparkSession, writer: DataFrameWriter, destination: str) -> str:
     folder = Folder(spark, destination)
     number = int((folder.last_name("*.complete") or "0").removesuffix(".complete")) + 1

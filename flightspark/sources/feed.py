@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightspark.functions.flights import clean_callsign, poll_request_id
-from flightspark.functions.numbers import parse_number
+from flightspark.functions.numbers import json_number
 from flightspark.functions.text import starts_with_any
-from flightspark.operators.rows import named
+from flightspark.operators.rows import computed_once
 from flightspark.sources.payloads import parse_body
 from flightspark.tables import DOUBLE, MOVEMENT_FIELDS, TEXT, record
 
@@ -57,24 +57,19 @@ def extract_sightings(snapshots: DataFrame, prefixes: Prefixes = DEFAULT_PREFIX)
     that landed twice are merged after parsing, so only the kept sightings are shuffled, never the bodies.
     """
     states = parse_body(F.col("body"), SNAPSHOT_BODY)["states"]
-    vectors = snapshots.where(is_answered()).select(
-        "snapshot_id",
-        "observed_at",
-        F.posexplode(F.transform(states, lambda text: F.from_json(text, STATE_VECTOR))).alias("vector_no", "vector"),
+    vector = F.posexplode(F.transform(states, lambda text: F.from_json(text, STATE_VECTOR)))
+    vectors = (
+        snapshots.where(is_answered())
+        .withColumn("request_id", poll_request_id(F.col("observed_at")))
+        .select("snapshot_id", vector.alias("vector_no", "vector"), "observed_at", "request_id")
     )
     slot = {name: F.get("vector", place) for name, place in VECTOR_SLOTS.items()}
     movement = {
-        name: parse_number(slot[name]) if kind == DOUBLE else slot[name].try_cast(kind)
+        name: json_number(slot[name]) if kind == DOUBLE else slot[name].try_cast(kind)
         for name, kind in MOVEMENT_FIELDS.items()
     }
-    sightings = vectors.select(
-        *SIGHTING_KEY,
-        "observed_at",
-        poll_request_id(F.col("observed_at")).alias("request_id"),
-        slot["icao24"].alias("icao24"),
-        clean_callsign(slot["callsign"]).alias("callsign"),
-        *named(movement),
-    )
+    typed = {"icao24": slot["icao24"], "callsign": clean_callsign(slot["callsign"]), **movement}
+    sightings = computed_once(vectors, typed).drop("vector")
     if wanted := [prefixes] if isinstance(prefixes, str) else list(prefixes or ()):
         sightings = sightings.where(starts_with_any(F.col("callsign"), map(str.upper, wanted)))
     return sightings.dropna(subset=["longitude", "latitude"]).dropDuplicates(SIGHTING_KEY)

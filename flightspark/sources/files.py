@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightspark.sources.store import Store
 from flightspark.tables import Table
 
 
@@ -13,7 +14,9 @@ def table_path(folder: str, table: Table) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read `table` from a data folder with its declared schema."""
+    """Read `table` with its declared schema from a data folder, or from a store that is kept there."""
+    if (store := Store(spark, folder)).has(table):
+        return store.read(table)
     return spark.read.schema(table.schema).parquet(table_path(folder, table))
 
 
@@ -26,10 +29,11 @@ def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch:
     return reader.parquet(f"{folder.rstrip('/')}/{{{table.name}}}.parquet")
 
 
-def across_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out the rows of a file scan that has fewer splits than the cluster has cores.
+def read_spread(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """Like `read_table`, before costly work on each row such as parsing.
 
-    Worth it only before costly work on each row; a large scan is left as it is.
+    Text compresses so well that much work can hide in a few splits. If there are fewer splits than
+    cores, the rows are dealt out among the cores; a larger scan is left as it is.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    scan, cores = read_table(spark, folder, table), spark.sparkContext.defaultParallelism
+    return scan.repartition(cores, table.columns[0]) if scan.rdd.getNumPartitions() < cores else scan

@@ -18,6 +18,11 @@ class Folder:
     spark: SparkSession
     path: str
 
+    def qualified(self) -> str:
+        """The path with its file system and from the root, so that it means the same in any session."""
+        files, path = _resolve(self.spark, self.path)
+        return files.makeQualified(path).toString()
+
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob `pattern`, in order."""
         return [entry.getPath().getName() for entry in self._glob(pattern)]

@@ -40,7 +40,11 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = Folder(spark, root).qualified()
+
+    def has(self, table: Table) -> bool:
+        """Whether the table has been published."""
+        return Transaction(self).has(table)
 
     def read(self, table: Table | str, where: Mapping[str, Any] | None = None) -> DataFrame:
         """The published rows of a table; empty if it was never written.
@@ -107,7 +111,11 @@ class Transaction:
 
     def attach(self, table: Table, path: str) -> None:
         """Create a table from existing Parquet files without copying them. They are only ever read."""
-        self._parts[table.name] = [Part(path)]
+        self._parts[table.name] = [Part(Folder(self.spark, path).qualified())]
+
+    def share(self, table: Table, source: Store) -> None:
+        """Create a table from the files that it has in another store. From here on the two go their own ways."""
+        self._parts[table.name] = Transaction(source)._parts[table.name]
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows` to a table, and return them as read back."""

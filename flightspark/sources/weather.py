@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightspark.functions.numbers import parse_number
+from flightspark.functions.numbers import json_number
 from flightspark.operators.rows import computed_once, named
 from flightspark.sources.payloads import parse_body
 from flightspark.tables import TEXT, record
@@ -36,6 +36,6 @@ def read_weather(responses: DataFrame) -> DataFrame:
         "fetched_at",
         "latitude",
         "longitude",
-        *named({reading: parse_number(current[field]) for reading, field in RESPONSE_FIELDS.items()}),
+        *named({reading: json_number(current[field]) for reading, field in RESPONSE_FIELDS.items()}),
         F.from_json(current["condition"], CONDITION)["text"].alias("global_condition"),
     ).dropDuplicates(["response_id"])

@@ -75,7 +75,7 @@ def test_stream_survives_a_stop_between_tables_and_repeated_snapshots(spark, sto
 
     land(tmp_path, SNAPSHOTS, snapshots[4:14])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(load, "write_positions", stop)
+        patch.setattr(load, "number_positions", stop)
         stream_ingest(spark, str(tmp_path), out=store.root)
     assert_ingested(store, tmp_path, first_polls)
 
