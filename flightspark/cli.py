@@ -67,7 +67,9 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "--registry": dict(help="folder of the model registry (default: <store>/registry)"),
     "--as-of": dict(type=_instant, help="ISO instant at which legs are judged, UTC if it has no zone (default: now)"),
     "--prefix": dict(nargs="*", default=[DEFAULT_PREFIX], help="callsign prefixes to keep; give none to keep all"),
-    "--rules": dict(type=lambda path: rules_from_json(Path(path).read_text()), default=RULES, help="alert rules as JSON"),
+    "--rules": dict(
+        type=lambda path: rules_from_json(Path(path).read_text()), default=RULES, help="alert rules as JSON"
+    ),
     "--in-place": dict(action="store_true", help="read the tables where they lie instead of copying them"),
     "--airports": dict(help="the airport file"),
     "--countries": dict(help="the country file"),
@@ -100,7 +102,9 @@ def load_geography(store: Store, arguments: Arguments) -> None:
     if arguments.airports:
         setup.load_airports(store, geography.read_delimited(store.spark, arguments.airports, geography.AIRPORT_LAYOUT))
     if arguments.countries:
-        setup.load_countries(store, geography.read_delimited(store.spark, arguments.countries, geography.COUNTRY_LAYOUT))
+        setup.load_countries(
+            store, geography.read_delimited(store.spark, arguments.countries, geography.COUNTRY_LAYOUT)
+        )
 
 
 def run_ingest(store: Store, arguments: Arguments) -> DataFrame:
@@ -128,7 +132,9 @@ def stream(store: Store, arguments: Arguments) -> None:
         "ingest": lambda: start_ingest(store, landing(SNAPSHOTS), arguments.data, arguments.prefix, every),
         "leg-state": lambda: start_leg_state(store, landing(PENDING_LOADS), every),
         "load-windows": lambda: start_load_windows(store, landing(PENDING_LOADS), every),
-        "weather-pairs": lambda: start_weather_pairs(store, landing(SNAPSHOTS), landing(WEATHER_RESPONSES), arguments.prefix, every),
+        "weather-pairs": lambda: start_weather_pairs(
+            store, landing(SNAPSHOTS), landing(WEATHER_RESPONSES), arguments.prefix, every
+        ),
         "live-map": lambda: start_live_map(store, landing(POSITIONS), every),
         "alerts": lambda: start_alerts(store, landing(METRIC_SAMPLES), arguments.rules, every),
         "scoring": lambda: start_scoring(store, landing(POSITIONS), models, arguments.as_of, every),
@@ -188,7 +194,13 @@ def delete_routes(store: Store, arguments: Arguments) -> None:
 
 def compact(store: Store, arguments: Arguments) -> None:
     """Merge the small position files of some days."""
-    maintenance.compact_positions(store, arguments.days)
+    maintenance.compact(store, days=arguments.days)
+
+
+def unused(store: Store, _: Arguments) -> None:
+    """Print the folders of replaced or abandoned writes, for a retention job to remove."""
+    for folder in store.unused_folders():
+        print(folder)
 
 
 # The commands that work on a store, with their options besides `--store`.
@@ -197,7 +209,10 @@ COMMANDS: dict[str, tuple[Callable[[Store, Arguments], DataFrame | None], list[s
     "load-geography": (load_geography, ["--airports", "--countries"]),
     "ingest": (run_ingest, ["--data", "--prefix"]),
     "load": (run_load, ["--data"]),
-    "stream": (stream, ["job", "--data", "--follow", "--files-per-batch", "--prefix", "--rules", "--registry", "--as-of"]),
+    "stream": (
+        stream,
+        ["job", "--data", "--follow", "--files-per-batch", "--prefix", "--rules", "--registry", "--as-of"],
+    ),
     "train": (train, ["--registry", "--as-of", "--cutoff", "--force"]),
     "predict": (predict, ["--registry", "--as-of", "--out"]),
     "alerts": (alerts, ["--data", "--rules"]),
@@ -207,6 +222,7 @@ COMMANDS: dict[str, tuple[Callable[[Store, Arguments], DataFrame | None], list[s
     "reset": (reset, ["--clear-positions"]),
     "delete-routes": (delete_routes, ["callsigns"]),
     "compact": (compact, ["days"]),
+    "unused": (unused, []),
 }
 
 
@@ -216,7 +232,10 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master URL (default: as configured for Spark)")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     described = {name: (run.__doc__, ["--store", *options]) for name, (run, options) in COMMANDS.items()}
-    described["query"] = ("Run a ready-made query over a data folder or a store.", ["query", "--data", "--set", "--out"])
+    described["query"] = (
+        "Run a ready-made query over a data folder or a store.",
+        ["query", "--data", "--set", "--out"],
+    )
     described["queries"] = ("List the ready-made queries.", [])
     for name, (purpose, options) in described.items():
         command = commands.add_parser(name, help=purpose, description=purpose)

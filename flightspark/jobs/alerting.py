@@ -10,7 +10,9 @@ from flightspark.monitoring.alerts import RULES, AlertRule, evaluate_alerts
 from flightspark.sources.store import Store
 from flightspark.tables import DOUBLE, INSTANT, TEXT, Table, record
 
-ALERT_HISTORY = Table("alert_history", record(site=TEXT, rule_name=TEXT, step_ts=INSTANT, value=DOUBLE, state=TEXT), dated_by="step_ts")
+ALERT_HISTORY = Table(
+    "alert_history", record(site=TEXT, rule_name=TEXT, step_ts=INSTANT, value=DOUBLE, state=TEXT), dated_by="step_ts"
+)
 
 
 def record_alert_history(store: Store, samples: DataFrame, rules: Sequence[AlertRule] = RULES) -> None:

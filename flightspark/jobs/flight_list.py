@@ -49,7 +49,9 @@ def refresh_flight_list(store: Store, as_of: datetime) -> DataFrame:
             for side, flights in (("old", change.read(FLIGHT_LIST)), ("new", listed_legs(change.read(LEGS), as_of)))
         )
         differing = checkpoint(before.join(after, "unique_key", "full").where(~old.eqNullSafe(new)))
-        days = days_of(FLIGHT_LIST, differing.select(F.coalesce("new.flight_date", "old.flight_date").alias("flight_date")))
+        days = days_of(
+            FLIGHT_LIST, differing.select(F.coalesce("new.flight_date", "old.flight_date").alias("flight_date"))
+        )
         change.replace_days(FLIGHT_LIST, days, listed_legs(change.read(LEGS, days), as_of))
 
     was, now = (F.struct(*(side[name].alias(name) for name in ("timeline", *DELAYS))) for side in (old, new))

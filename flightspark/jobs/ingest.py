@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from flightspark.jobs.load import write_judged
 from flightspark.operators.constraints import ACCEPTED, judge_loads
-from flightspark.operators.polls import attach_responses, replay_polls
+from flightspark.operators.joins import matching
+from flightspark.operators.polls import attach_responses, legs_in_play, replay_polls
 from flightspark.operators.rows import named, stacked
 from flightspark.operators.triage import triage_sightings
 from flightspark.session import side_jobs
@@ -34,7 +35,9 @@ RUN_LOG = Table(
         live_written=LONG,
     ),
 )
-SCRAPE_LIST = Table("scrape_list", record(snapshot_id=LONG, vector_no=INT, observed_at=INSTANT, callsign=TEXT, icao24=TEXT))
+SCRAPE_LIST = Table(
+    "scrape_list", record(snapshot_id=LONG, vector_no=INT, observed_at=INSTANT, callsign=TEXT, icao24=TEXT)
+)
 
 # Polls applied and published together: eight hours of them. A longer backlog takes several runs.
 POLLS_PER_RUN = 240
@@ -59,7 +62,9 @@ def ingest(
             if not polls:
                 return
             # Ids rise as responses land, so this range lets the scans skip the files of other polls.
-            of_polls = F.col("snapshot_id").between(min(poll.first_id for poll in polls), max(poll.last_id for poll in polls))
+            of_polls = F.col("snapshot_id").between(
+                min(poll.first_id for poll in polls), max(poll.last_id for poll in polls)
+            )
             batch = snapshots.where(of_polls & F.unix_micros("observed_at").isin([poll.poll for poll in polls]))
             seen = attach_responses(
                 extract_sightings(batch, prefixes),
@@ -80,18 +85,24 @@ def plan_scrapes(store: Store, sightings: DataFrame) -> DataFrame:
 
 
 def _apply_polls(change: Transaction, snapshots: DataFrame, seen: DataFrame, scratch: Scratch) -> None:
-    routes, legs = change.read(ROUTES), change.read(LEGS)
-    replay = replay_polls(seen, routes, legs, scratch)
+    seen = scratch.stage(seen)
     with side_jobs(change.spark) as meanwhile:
+        routes = meanwhile(scratch.stage, matching(change.read(ROUTES), seen, ["callsign"]))
+        legs = scratch.stage(legs_in_play(change.read(LEGS), seen))
+        replay = replay_polls(seen, routes.result(), legs, scratch)
         closings = meanwhile(scratch.stage, replay.closings)
         loads = scratch.stage(replay.loads)
-        judged = scratch.stage(judge_loads(loads, routes, legs))
-        meanwhile(change.append, RUN_LOG, _count_runs(snapshots, loads, closings.result(), judged))
+        judged = scratch.stage(judge_loads(loads, routes.result(), legs))
+        # Every run reads the log, so it is kept in one piece. It has only a row per poll.
+        runs = change.read(RUN_LOG).unionByName(_count_runs(snapshots, loads, closings.result(), judged))
+        meanwhile(change.replace, RUN_LOG, runs)
         write_judged(change, judged, closings.result())
 
 
 def _waiting_polls(change: Transaction, snapshots: DataFrame) -> DataFrame:
-    landed = snapshots.groupBy("observed_at").agg(F.min("snapshot_id").alias("first_id"), F.max("snapshot_id").alias("last_id"))
+    landed = snapshots.groupBy("observed_at").agg(
+        F.min("snapshot_id").alias("first_id"), F.max("snapshot_id").alias("last_id")
+    )
     waiting = landed.join(change.read(RUN_LOG), "observed_at", "left_anti")
     return waiting.select(F.unix_micros("observed_at").alias("poll"), "first_id", "last_id")
 

@@ -25,7 +25,20 @@ from flightspark.operators.rows import stacked
 from flightspark.session import side_jobs
 from flightspark.sources.folders import Scratch, checkpoint
 from flightspark.sources.store import Store, Transaction, days_of
-from flightspark.tables import FLAG, INSTANT, INT, LEGS, LOAD_FIELDS, LONG, POSITIONS, ROUTES, TEXT, TRACKING_TABLES, Table, record
+from flightspark.tables import (
+    FLAG,
+    INSTANT,
+    INT,
+    LEGS,
+    LOAD_FIELDS,
+    LONG,
+    POSITIONS,
+    ROUTES,
+    TEXT,
+    TRACKING_TABLES,
+    Table,
+    record,
+)
 
 # Where a row came from: a pending load, or a sighting of the ingest.
 ORIGIN_FIELDS = dict(load_id=LONG, snapshot_id=LONG, vector_no=INT, scraped=FLAG)
@@ -106,7 +119,9 @@ def write_legs(change: Transaction, judged: DataFrame, closings: DataFrame | Non
     legs = upserts.upsert_legs(change.read(LEGS, days), rows)
     if closings is not None:
         last_closed = closings.groupBy("unique_key").agg(F.max("observed_at").alias("closed_at"))
-        legs = upserts.mark_arrived(legs.join(last_closed, "unique_key", "left"), F.col("closed_at") > F.col("last_update"))
+        legs = upserts.mark_arrived(
+            legs.join(last_closed, "unique_key", "left"), F.col("closed_at") > F.col("last_update")
+        )
     change.replace_days(LEGS, days, legs)
 
 
@@ -137,12 +152,16 @@ def _account(before: dict[str, DataFrame], loads: DataFrame, judged: DataFrame)
     outcome = F.col("outcome")
     entries = [
         loads.select("observed_at").distinct().withColumn("target", F.explode(F.lit(TARGETS))),
-        judged.select("observed_at", "target", "outcome", ((F.col("target") == "live") & (outcome == ACCEPTED)).alias("new")),
+        judged.select(
+            "observed_at", "target", "outcome", ((F.col("target") == "live") & (outcome == ACCEPTED)).alias("new")
+        ),
     ]
     for target, key in (("static", "callsign"), ("dynamic", "unique_key")):
         rows = accepted(judged, target)
         created = first_turns(matching(before[target], rows, [key]), rows, key).dropna(subset="first_turn")
-        entries.append(created.select("first_turn.observed_at", F.lit(target).alias("target"), F.lit(True).alias("new")))
+        entries.append(
+            created.select("first_turn.observed_at", F.lit(target).alias("target"), F.lit(True).alias("new"))
+        )
     counts = (
         stacked(*entries)
         .groupBy("observed_at", "target")
@@ -154,6 +173,8 @@ def _account(before: dict[str, DataFrame], loads: DataFrame, judged: DataFrame)
             (F.count_if(outcome == ACCEPTED) - F.count_if("new")).alias("updated"),
         )
     )
-    grown = look_back(counts, ["target"], ["observed_at"], period_of("observed_at", DAY), sums={"earlier": F.col("inserted")})
+    grown = look_back(
+        counts, ["target"], ["observed_at"], period_of("observed_at", DAY), sums={"earlier": F.col("inserted")}
+    )
     size = F.coalesce(*(F.when(F.col("target") == target, table.count()) for target, table in before.items()))
     return grown.withColumn("table_rows", size + F.col("earlier") + F.col("inserted"))

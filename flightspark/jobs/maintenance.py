@@ -16,7 +16,7 @@ from flightspark.operators.triage import timed_out_legs
 from flightspark.operators.upserts import mark_arrived
 from flightspark.sources.folders import Scratch, checkpoint
 from flightspark.sources.store import Store, days_of
-from flightspark.tables import LEGS, POSITIONS, ROUTES
+from flightspark.tables import LEGS, POSITIONS, ROUTES, Table
 
 SEED_LEGS = 5
 
@@ -26,7 +26,9 @@ def close_timed_out_legs(store: Store, sightings: DataFrame) -> DataFrame:
     with store.transaction() as change:
         closed = checkpoint(timed_out_legs(change.read(LEGS), sightings))
         days = days_of(LEGS, closed)
-        flagged = change.read(LEGS, days).join(closed.select("unique_key", F.lit(True).alias("closed")), "unique_key", "left")
+        flagged = change.read(LEGS, days).join(
+            closed.select("unique_key", F.lit(True).alias("closed")), "unique_key", "left"
+        )
         change.replace_days(LEGS, days, mark_arrived(flagged, F.col("closed")))
     return closed.select("unique_key")
 
@@ -52,7 +54,9 @@ def delete_routes(store: Store, callsigns: DataFrame | Iterable[str]) -> None:
     with Scratch(store.spark) as scratch, store.transaction() as change:
         last_indice(change)
         callsigns = scratch.stage(callsigns.select("callsign").distinct())
-        legs = scratch.stage(change.read(LEGS).join(callsigns, "callsign", "left_semi").select("unique_key", "flight_date"))
+        legs = scratch.stage(
+            change.read(LEGS).join(callsigns, "callsign", "left_semi").select("unique_key", "flight_date")
+        )
         keys = legs.select("unique_key")
         positions = change.read(POSITIONS).join(keys, "unique_key", "left_semi")
         for table, doomed in ((TRACED_POSITIONS, positions), (LEGS, legs)):
@@ -61,7 +65,9 @@ def delete_routes(store: Store, callsigns: DataFrame | Iterable[str]) -> None:
         change.replace(ROUTES, change.read(ROUTES).join(callsigns, "callsign", "left_anti"))
 
 
-def extract_seed_subset(routes: DataFrame, legs: DataFrame, positions: DataFrame, seed: Store, size: int = SEED_LEGS) -> None:
+def extract_seed_subset(
+    routes: DataFrame, legs: DataFrame, positions: DataFrame, seed: Store, size: int = SEED_LEGS
+) -> None:
     """Fill the store `seed` with the `size` legs updated last, their routes and their positions."""
     with seed.transaction() as change:
         change.replace(LEGS, limited(legs.orderBy(F.desc_nulls_last("last_update"), "unique_key"), size))
@@ -70,7 +76,10 @@ def extract_seed_subset(routes: DataFrame, legs: DataFrame, positions: DataFrame
         change.replace(POSITIONS, matching(positions, chosen, ["unique_key"]))
 
 
-def compact_positions(store: Store, days: Collection[date]) -> None:
-    """Merge the many small files that a day of polls leaves behind. The rows do not change."""
+def compact(store: Store, table: Table = TRACED_POSITIONS, days: Collection[date] | None = None) -> None:
+    """Merge the many small files that appends leave in a table, or in some `days` of it. No row changes."""
     with store.transaction() as change:
-        change.replace_days(TRACED_POSITIONS, days, change.read(TRACED_POSITIONS, days))
+        if days is None:
+            change.replace(table, change.read(table))
+        else:
+            change.replace_days(table, days, change.read(table, days))

@@ -27,7 +27,9 @@ PREDICTION_FIELDS = dict(
 
 # Both live in the registry. A call has one row per prediction, so an empty call leaves none.
 CALL_LOG = Table("call_log", record(call_id=TEXT, called_at=INSTANT, model_name=TEXT, **PREDICTION_FIELDS))
-MODEL_LOADS = Table("model_loads", record(called_at=INSTANT, model_name=TEXT, model_version=TEXT, production_loaded=FLAG))
+MODEL_LOADS = Table(
+    "model_loads", record(called_at=INSTANT, model_name=TEXT, model_version=TEXT, production_loaded=FLAG)
+)
 
 
 def score(served: ServedModel, features: DataFrame) -> DataFrame:

@@ -62,7 +62,9 @@ def write_training_set(positions: DataFrame, legs: DataFrame, as_of: datetime, p
     rows.write.parquet(path)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     data = TrainingSet(written, *written.agg(F.count("*"), F.count_if(split_side("indice") == "test")).first())
-    log.info("training set has %d rows%s", data.row_count, "; too few, training is skipped" if data.skip_training else "")
+    log.info(
+        "training set has %d rows%s", data.row_count, "; too few, training is skipped" if data.skip_training else ""
+    )
     return data
 
 
@@ -86,7 +88,9 @@ def train_challenger(
     return Challenger(folder, data, model, {**scores.asDict(), "latency_ms": latency_ms})
 
 
-def challenge_champion(registry: Registry, challenger: Challenger, cutoff: datetime | None = None, force: bool = False) -> Run:
+def challenge_champion(
+    registry: Registry, challenger: Challenger, cutoff: datetime | None = None, force: bool = False
+) -> Run:
     """Log a challenger's run, and promote it if it beats the champion or if told to by `force`."""
     champion = registry.champion()
     run = Run(
@@ -106,14 +110,20 @@ def challenge_champion(registry: Registry, challenger: Challenger, cutoff: datet
     return run
 
 
-def train(store: Store, registry: Registry, as_of: datetime, settings: ForestSettings = ForestSettings(), force: bool = False) -> Run | None:
+def train(
+    store: Store, registry: Registry, as_of: datetime, settings: ForestSettings = ForestSettings(), force: bool = False
+) -> Run | None:
     """Train on the store's history and challenge the champion. Returns the run, or None if it was skipped."""
     challenger = train_challenger(store.read(POSITIONS), store.read(LEGS), as_of, registry.new_run_folder(), settings)
     return challenge_champion(registry, challenger, force=force) if challenger.model else None
 
 
 def retrain(
-    store: Store, registry: Registry, as_of: datetime, cutoffs: Iterable[datetime], settings: ForestSettings = ForestSettings()
+    store: Store,
+    registry: Registry,
+    as_of: datetime,
+    cutoffs: Iterable[datetime],
+    settings: ForestSettings = ForestSettings(),
 ) -> None:
     """Train once per cutoff, on the legs last updated by then. Cutoffs that are in the run log are passed over."""
     for cutoff in sorted(map(as_utc, cutoffs)):

@@ -27,15 +27,23 @@ def resolve_versions(calls: DataFrame, runs: DataFrame) -> DataFrame:
     server, order, span = ["server_name", "model_name"], ["called_at", "call_id"], period_of("called_at", HOUR)
     once = calls.select(*server, *order, F.array_size("predictions").alias("predicted_rows")).distinct()
     # A release has no call id, so it sorts before the calls at the same instant.
-    releases = replay_promotions(runs).where("promoted").select("model_name", F.col("run_ts").alias("called_at"), "version")
-    timeline = look_back(stacked(once, checkpoint(releases)), ["model_name"], order, span, maxima={"newest": F.col("version")})
+    releases = (
+        replay_promotions(runs).where("promoted").select("model_name", F.col("run_ts").alias("called_at"), "version")
+    )
+    timeline = look_back(
+        stacked(once, checkpoint(releases)), ["model_name"], order, span, maxima={"newest": F.col("version")}
+    )
     informed = checkpoint(timeline.dropna(subset="call_id").drop("version"))
 
     # Until a first version exists every look-up fails, and no lifetime starts.
     newest = F.col("newest")
-    served = checkpoint(throttle(informed.where(newest.isNotNull()), server, "called_at", "call_id", MODEL_LIFETIME, "refreshed"))
+    served = checkpoint(
+        throttle(informed.where(newest.isNotNull()), server, "called_at", "call_id", MODEL_LIFETIME, "refreshed")
+    )
     loaded = F.when(F.col("refreshed"), newest)
-    held = look_back(served, server, order, span, maxima={"version": loaded}).withColumn("version", F.coalesce(loaded, "version"))
+    held = look_back(
+        served, server, order, span, maxima={"version": loaded}
+    ).withColumn("version", F.coalesce(loaded, "version"))
     resolved = stacked(held.withColumn("outdated", newest > F.col("version")), informed.where(newest.isNull()))
     return resolved.fillna(False, ["refreshed", "outdated"]).select(
         "call_id", "called_at", *server, "version", "refreshed", "outdated", "predicted_rows"
@@ -65,13 +73,20 @@ def prediction_histogram(calls: DataFrame) -> DataFrame:
             "model_name",
             F.array_size(values).alias("total_count"),
             F.aggregate(values, F.lit(0.0), lambda total, value: total + value).alias("total_sum"),
-            F.transform(F.lit(DELAY_BOUNDS), lambda bound: F.array_size(F.filter(values, lambda value: value <= bound))).alias("up_to"),
+            F.transform(
+                F.lit(DELAY_BOUNDS), lambda bound: F.array_size(F.filter(values, lambda value: value <= bound))
+            ).alias("up_to"),
         )
         .distinct()
     )
     counts = {str(bound): F.sum(F.col("up_to")[place]) for place, bound in enumerate(DELAY_BOUNDS)}
-    buckets = (F.struct(F.lit(le).alias("le"), count.alias("bucket_count")) for le, count in {**counts, "+Inf": F.sum("total_count")}.items())
+    buckets = (
+        F.struct(F.lit(le).alias("le"), count.alias("bucket_count"))
+        for le, count in {**counts, "+Inf": F.sum("total_count")}.items()
+    )
     models = per_call.groupBy("model_name").agg(
-        F.array(*buckets).alias("buckets"), F.sum("total_count").alias("total_count"), F.sum("total_sum").alias("total_sum")
+        F.array(*buckets).alias("buckets"),
+        F.sum("total_count").alias("total_count"),
+        F.sum("total_sum").alias("total_sum"),
     )
     return models.where(F.col("total_count") > 0).select("model_name", F.inline("buckets"), "total_count", "total_sum")

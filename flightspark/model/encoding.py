@@ -37,7 +37,9 @@ class Encoder:
         """Learn from training `rows` and save the result in the new `folder`. A feature never known has mean 0."""
         means = rows.agg(*(F.zeroifnull(F.avg(nan_to_null(F.col(name)))).alias(name) for name in NUMERIC_FEATURES))
         values = rows.unpivot([], list(CODE_COLUMNS), "feature", "value").dropna().distinct()
-        number_within(values, ["feature"], ["value"], "code", start=0).write.partitionBy("feature").parquet(f"{folder}/codes")
+        number_within(
+            values, ["feature"], ["value"], "code", start=0
+        ).write.partitionBy("feature").parquet(f"{folder}/codes")
         Folder(rows.sparkSession, folder).publish_text("means.json", json.dumps(means.first().asDict()))
         return cls.load(rows.sparkSession, folder)
 
@@ -52,5 +54,7 @@ class Encoder:
         for feature, column in CODE_COLUMNS.items():
             codes = self.codes.where(F.col("feature") == feature)
             rows = lookup(rows, codes.select(F.col("value").alias(feature), F.col("code").alias(column)), [feature])
-        filled = {name: F.coalesce(nan_to_null(F.col(name).cast("double")), F.lit(mean)) for name, mean in self.means.items()}
+        filled = {
+            name: F.coalesce(nan_to_null(F.col(name).cast("double")), F.lit(mean)) for name, mean in self.means.items()
+        }
         return rows.withColumns(filled).fillna(UNSEEN, list(CODE_COLUMNS.values()))

@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightspark.model.features import LABEL
-
-MINUTES_PER_DAY = 1440
+from flightspark.model.features import LABEL, true_departure_delay
 
 
 def residual() -> Column:
@@ -52,6 +50,5 @@ def scores_by_leg(predicted: DataFrame) -> DataFrame:
 
 
 def predict_as_late_as_it_left(rows: DataFrame) -> DataFrame:
-    """The yardstick for any model: the departure delay, where over half a day late really means early."""
-    left = F.col("departure_difference").cast("double")
-    return rows.withColumn("prediction", F.when(left > MINUTES_PER_DAY / 2, left - MINUTES_PER_DAY).otherwise(left))
+    """The yardstick for any model: a flight arrives as late as it left."""
+    return rows.withColumn("prediction", true_departure_delay())

@@ -29,6 +29,7 @@ FEATURE_COLUMNS = [
 
 TEST_SHARE = 0.2
 SEED = 42
+MINUTES_PER_DAY = 1440
 
 
 def training_rows(positions: DataFrame, legs: DataFrame, as_of: datetime) -> DataFrame:
@@ -59,6 +60,12 @@ def scoring_rows(positions: DataFrame, legs: DataFrame, as_of: datetime) -> Data
     return live_rows(positions, legs, as_of).fillna(0.0, NUMERIC_FEATURES).fillna("0", CATEGORICAL_FEATURES)
 
 
+def true_departure_delay() -> Column:
+    """`departure_difference`, where over half a day late means an early departure that was read as next-day."""
+    minutes = F.col("departure_difference").cast("double")
+    return F.when(minutes > MINUTES_PER_DAY / 2, minutes - MINUTES_PER_DAY).otherwise(minutes)
+
+
 def split_side(unit: str, test_share: float = TEST_SHARE, seed: int = SEED) -> Column:
     """`train` or `test`, drawn once for each value of the column `unit`.
 

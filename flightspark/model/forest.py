@@ -6,18 +6,22 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightspark.functions.numbers import finite
 from flightspark.model.encoding import CODE_COLUMNS, Encoder
-from flightspark.model.features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, SEED
+from flightspark.model.features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, SEED, true_departure_delay
 from flightspark.sources.folders import shared_folder
 
 # Each task sends statistics for every open node of every tree, so small inputs do best on few tasks.
 MIN_ROWS_PER_TASK = 2_000
 MAX_ROWS_PER_TASK = 1_000_000
 
+# The forest sees each feature in this many bins, and departure delays in this range of minutes told apart.
+BINS = 32
+DISTINCT_DELAYS = (-9, 324)
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -58,6 +62,7 @@ class DelayModel:
             maxDepth=settings.max_depth,
             seed=settings.seed,
             featureSubsetStrategy="all",
+            maxBins=BINS,
             cacheNodeIds=True,
             maxMemoryInMB=512,
         )
@@ -66,7 +71,9 @@ class DelayModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DelayModel:
         """The model saved in `folder`."""
-        return cls(Encoder.load(spark, f"{folder}/encoder"), RandomForestRegressionModel.load(f"{folder}/forest"), folder)
+        return cls(
+            Encoder.load(spark, f"{folder}/encoder"), RandomForestRegressionModel.load(f"{folder}/forest"), folder
+        )
 
     def save(self) -> None:
         """Write the forest next to its means and codes."""
@@ -91,4 +98,15 @@ def _without_infinities(rows: DataFrame) -> DataFrame:
 
 
 def _assembled(encoded: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=[*NUMERIC_FEATURES, *CODE_COLUMNS.values()], outputCol="features").transform(encoded)
+    assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, *CODE_COLUMNS.values()], outputCol="features")
+    return assembler.transform(encoded.withColumn("departure_difference", _departure_bin()))
+
+
+def _departure_bin() -> Column:
+    """The departure delay in bins that widen with its square root.
+
+    MLlib would cut bins of equal row counts. Its top bin then holds all the long delays, which cause
+    most of the squared error, together with the early departures that look a day late.
+    """
+    delay, low, high = (F.signum(x) * F.sqrt(F.abs(x)) for x in (true_departure_delay(), *map(F.lit, DISTINCT_DELAYS)))
+    return F.width_bucket(delay, low, high, BINS - 2)

@@ -31,7 +31,11 @@ def replay_promotions(runs: DataFrame) -> DataFrame:
     earlier_first = F.struct(F.bitwise_not(F.unix_micros("run_ts")).alias("ts"), F.bitwise_not("run_id").alias("id"))
     contender = F.col("contender")
     entered = runs.select(
-        "run_id", *model, "run_ts", "r2", F.when(can_win, F.struct("r2", earlier_first.alias("age"), "run_id", "mae")).alias("contender")
+        "run_id",
+        *model,
+        "run_ts",
+        "r2",
+        F.when(can_win, F.struct("r2", earlier_first.alias("age"), "run_id", "mae")).alias("contender"),
     )
 
     champion_r2 = F.coalesce("champion.r2", F.lit(NO_CHAMPION_R2))

@@ -25,7 +25,9 @@ MODEL_LIFETIME = timedelta(seconds=300)
 RUN_LOG = MODEL_RUNS.widened(
     training_rows=LONG, test_rows=LONG, champion_r2=DOUBLE, promoted=FLAG, version=INT, cutoff=INSTANT, folder=TEXT
 )
-VERSIONS = Table("model_versions", record(model_name=TEXT, version=INT, run_id=LONG, r2=DOUBLE, is_production=FLAG, folder=TEXT))
+VERSIONS = Table(
+    "model_versions", record(model_name=TEXT, version=INT, run_id=LONG, r2=DOUBLE, is_production=FLAG, folder=TEXT)
+)
 
 log = logging.getLogger(__name__)
 

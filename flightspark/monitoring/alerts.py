@@ -103,14 +103,22 @@ def rule_values(samples: DataFrame, grid: DataFrame, rules: Sequence[AlertRule],
     for window in dict.fromkeys(rule.rate_window for rule in rules):
         feeds = {f"feeds_{number}": rule.watches() for number, rule in enumerate(rules) if rule.rate_window == window}
         selected = select_series(samples, reduce(operator.or_, feeds.values()), **feeds)
-        readings.append(increases(selected, window, step).withColumnRenamed("rate", "value") if window else latest_values(selected, step))
+        readings.append(
+            increases(selected, window, step).withColumnRenamed("rate", "value")
+            if window
+            else latest_values(selected, step)
+        )
 
     values = []
     for number, rule in enumerate(rules):
         combine = F.sum if rule.rate_window else {"below": F.min, "above": F.max, "equal": F.sum}[rule.comparison]
-        value = F.coalesce(combine(F.when(F.col(f"feeds_{number}"), F.col("value"))), F.lit(rule.absent_value).cast("double"))
+        value = F.coalesce(
+            combine(F.when(F.col(f"feeds_{number}"), F.col("value"))), F.lit(rule.absent_value).cast("double")
+        )
         values.append(F.struct(F.lit(rule.name).alias("rule_name"), value.alias("value")))
-    steps = stacked(*readings).groupBy("site", "step_ts").agg(F.when(F.max("on_grid"), F.array(*values)).alias("values"))
+    steps = (
+        stacked(*readings).groupBy("site", "step_ts").agg(F.when(F.max("on_grid"), F.array(*values)).alias("values"))
+    )
     return steps.select("site", "step_ts", F.inline("values"))
 
 
@@ -156,7 +164,10 @@ def alert_states(values: DataFrame, rules: Sequence[AlertRule], step: timedelta
 
 def with_previous_state(states: DataFrame) -> DataFrame:
     """Add each step's `previous_state`. Before its first step, a rule is normal."""
-    return states.withColumn("previous_state", F.lag("state", default="normal").over(Window.partitionBy("site", "rule_name").orderBy("step_ts")))
+    return states.withColumn(
+        "previous_state",
+        F.lag("state", default="normal").over(Window.partitionBy("site", "rule_name").orderBy("step_ts")),
+    )
 
 
 def _steps(duration: timedelta, step: timedelta) -> int:

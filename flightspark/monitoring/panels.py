@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightspark.functions.times import HOUR
-from flightspark.monitoring.rates import bucket_bound, histogram_quantile, increases, instant_rates
+from flightspark.monitoring.rates import histogram_quantile, increases, instant_rates
 from flightspark.monitoring.series import label, latest_values, select_series, series_name
 from flightspark.operators.rows import named, stacked
 
@@ -27,7 +27,11 @@ class Bands(NamedTuple):
 
     def of(self, value: Column) -> Column:
         """The colour of `value`; null for a null."""
-        return F.when(value >= self.top_from, self.top).when(value >= self.yellow_from, "yellow").when(value.isNotNull(), self.base)
+        return (
+            F.when(value >= self.top_from, self.top)
+            .when(value >= self.yellow_from, "yellow")
+            .when(value.isNotNull(), self.base)
+        )
 
 
 # The warning thresholds of the panels.
@@ -113,7 +117,9 @@ def container_usage(samples: DataFrame, containers: str = SERVICE_CONTAINERS) ->
 
 def api_request_rate(samples: DataFrame) -> DataFrame:
     """Requests per second for each endpoint, and the share of them that ended in a server error."""
-    requests = select_series(samples, "http_requests_total", **{name: label(name) for name in ("handler", "method", "status")})
+    requests = select_series(
+        samples, "http_requests_total", **{name: label(name) for name in ("handler", "method", "status")}
+    )
     failed = F.zeroifnull(F.sum(F.when(F.col("status").startswith("5"), F.col("rate"))))
     return (
         increases(requests)
@@ -124,9 +130,12 @@ def api_request_rate(samples: DataFrame) -> DataFrame:
 
 def api_latency_p95(samples: DataFrame) -> DataFrame:
     """The 95th percentile of request latency in milliseconds, averaged over a site's endpoints."""
-    buckets = select_series(samples, "http_request_duration_seconds_bucket", histogram=series_name(without="le"), bound=bucket_bound())
-    estimates = histogram_quantile(increases(buckets.dropna(subset="bound")), [*SITE_STEP, "histogram"], 0.95)
-    latency = estimates.groupBy(*SITE_STEP).agg(F.count("*").alias("histograms"), (1000 * F.avg("quantile")).alias("p95_ms"))
+    of_bucket = {"histogram": series_name(without="le"), "le": label("le")}
+    buckets = increases(select_series(samples, "http_request_duration_seconds_bucket", **of_bucket))
+    estimates = histogram_quantile(buckets, [*SITE_STEP, "histogram"], 0.95)
+    latency = estimates.groupBy(*SITE_STEP).agg(
+        F.count("*").alias("histograms"), (1000 * F.avg("quantile")).alias("p95_ms")
+    )
     return latency.withColumn("band", LATENCY_MS.of(F.col("p95_ms")))
 
 
@@ -134,7 +143,8 @@ def scheduler_run_stats(samples: DataFrame, job: str = "etl") -> DataFrame:
     """Mean run time of one of `SCHEDULED_JOBS`, and how many of its recent runs succeeded and failed."""
     window, bands = SCHEDULED_JOBS[job]
     seconds, succeeded, failed = (
-        f"airflow_dagrun_duration_{name}" for name in (f"success_{job}_sum", f"success_{job}_count", f"failed_{job}_count")
+        f"airflow_dagrun_duration_{name}"
+        for name in (f"success_{job}_sum", f"success_{job}_count", f"failed_{job}_count")
     )
     totals = latest_values(select_series(samples, [seconds, succeeded]))
     recent = increases(select_series(samples, [succeeded, failed]), window)
@@ -145,7 +155,9 @@ def scheduler_run_stats(samples: DataFrame, job: str = "etl") -> DataFrame:
         _sum_of("increase", failed).alias("failures"),
     )
     mean = F.try_divide("seconds", "runs")
-    return stats.dropna(subset="runs").select(*SITE_STEP, mean.alias("mean_seconds"), bands.of(mean).alias("band"), "successes", "failures")
+    return stats.dropna(subset="runs").select(
+        *SITE_STEP, mean.alias("mean_seconds"), bands.of(mean).alias("band"), "successes", "failures"
+    )
 
 
 def ingest_throughput(samples: DataFrame, window: timedelta = HOUR) -> DataFrame:
@@ -157,7 +169,9 @@ def ingest_throughput(samples: DataFrame, window: timedelta = HOUR) -> DataFrame
 def scrape_efficiency(samples: DataFrame, window: timedelta = HOUR) -> DataFrame:
     """Pages scraped per position stored. A scrape loads a route and a leg, hence the mean of those two."""
     targets = ["static", "dynamic", "live"]
-    loaded = increases(select_series(samples, LOADED_ROWS, matching={"table": "|".join(targets)}, target=label("table")), window)
+    loaded = increases(
+        select_series(samples, LOADED_ROWS, matching={"table": "|".join(targets)}, target=label("table")), window
+    )
     sums = {f"{target}_increase": F.sum(F.when(F.col("target") == target, F.col("increase"))) for target in targets}
     ratio = F.try_divide((F.col("static_increase") + F.col("dynamic_increase")) / 2, "live_increase")
     band = SCRAPES_PER_POSITION.of(F.round(ratio, 6))
@@ -173,12 +187,23 @@ def triage_share(samples: DataFrame) -> DataFrame:
 
 def model_scorecard(samples: DataFrame) -> DataFrame:
     """The last reported scores of each site's production and challenger models."""
-    metrics = {"r2": "ml_model_r2_score", "mae": "ml_model_mae", "mse": "ml_model_mse", "max_error": "ml_model_max_error"}
-    reported = select_series(samples, metrics.values(), matching={"status": "production|challenger"}, status=label("status"))
+    metrics = {
+        "r2": "ml_model_r2_score",
+        "mae": "ml_model_mae",
+        "mse": "ml_model_mse",
+        "max_error": "ml_model_max_error",
+    }
+    reported = select_series(
+        samples, metrics.values(), matching={"status": "production|challenger"}, status=label("status")
+    )
     report = F.struct("ts", F.bitwise_not("sample_id").alias("landed_first"), "value")
     last = {name: F.max(F.when(F.col("metric") == metric, report))["value"] for name, metric in metrics.items()}
     rmse = F.when(F.col("mse") >= 0, F.sqrt("mse"))
-    bands = {"r2_band": R2.of(F.col("r2")), "mae_band": ERROR_MINUTES.of(F.col("mae")), "rmse_band": ERROR_MINUTES.of(rmse)}
+    bands = {
+        "r2_band": R2.of(F.col("r2")),
+        "mae_band": ERROR_MINUTES.of(F.col("mae")),
+        "rmse_band": ERROR_MINUTES.of(rmse),
+    }
     scores = reported.groupBy("site", "status").agg(*named(last))
     return scores.select("site", "status", "r2", "mae", rmse.alias("rmse"), "max_error", *named(bands))
 

@@ -48,37 +48,33 @@ def increases(selected: DataFrame, window: timedelta = WINDOW, step: timedelta =
 
 def instant_rates(selected: DataFrame, window: timedelta = WINDOW, step: timedelta = STEP) -> DataFrame:
     """Each series' per-second `rate` between the last two samples in the `window` up to every step."""
-    return _window_ends(selected, window, step).select(*series_columns(selected), "step_ts", F.col("last_rate").alias("rate"))
-
-
-def bucket_bound() -> Column:
-    """The upper bound of a raw sample's histogram bucket; null if its `le` label is not one."""
-    return F.when(label("le") == "+Inf", math.inf).otherwise(parse_number(label("le")))
+    return _window_ends(selected, window, step).select(
+        *series_columns(selected), "step_ts", F.col("last_rate").alias("rate")
+    )
 
 
 def histogram_quantile(buckets: DataFrame, keys: list[str], quantile: float) -> DataFrame:
-    """Estimate a `quantile` for each histogram, from its cumulative buckets' `bound` and `rate`.
+    """Estimate a `quantile` for each histogram, from its cumulative buckets' bound label `le` and `rate`.
 
     `keys` identify a histogram. The estimate is linear within the bucket that holds the rank; in the
     open-ended bucket it is the highest finite bound. Empty or incomplete histograms give no row.
     """
+    bound, reached, lower, below, rank = map(F.col, ("bound", "reached", "lower", "below", "rank"))
     histogram = Window.partitionBy(*keys)
-    rising = histogram.orderBy("bound")
-    bound, reached, lower, below = (F.col(name) for name in ("bound", "reached", "lower", "below"))
-    # The frame includes equal bounds and the first of them has the distinct lower one, so repeats need no shuffle.
-    stacked_up = (
-        buckets.withColumn("rate", F.sum("rate").over(rising.rangeBetween(Window.currentRow, Window.currentRow)))
-        .withColumns(
-            {
-                "reached": F.max("rate").over(rising),
-                "rank": F.when(F.max(bound).over(histogram) == math.inf, quantile * F.max("rate").over(histogram)),
-            }
-        )
+    rising = histogram.orderBy(bound)
+    total = F.when(F.max(bound).over(histogram) == math.inf, F.max("rate").over(histogram))
+    # Buckets that spell one bound differently all get their summed rate; only the first can hold the rank.
+    holding = (
+        buckets.withColumn("bound", F.when(F.col("le") == "+Inf", math.inf).otherwise(parse_number(F.col("le"))))
+        .where(bound.isNotNull())
+        .withColumn("rate", F.sum("rate").over(rising.rangeBetween(Window.currentRow, Window.currentRow)))
+        .withColumns({"reached": F.max("rate").over(rising), "rank": quantile * total})
         .withColumns({"lower": F.lag(bound).over(rising), "below": F.lag(reached, default=0.0).over(rising)})
+        .where((rank > 0) & (below < rank) & (rank <= reached))
     )
-    rank, floor = F.col("rank"), F.zeroifnull(lower)
-    estimate = F.when(bound == math.inf, lower).otherwise(floor + (bound - floor) * F.try_divide(rank - below, reached - below))
-    holding = stacked_up.where((below < rank) & (rank <= reached) & (rank > 0))
+    floor = F.zeroifnull(lower)
+    interpolated = floor + (bound - floor) * F.try_divide(rank - below, reached - below)
+    estimate = F.when(bound == math.inf, lower).otherwise(interpolated)
     return holding.select(*keys, estimate.alias("quantile")).where(F.col("quantile").isNotNull())
 
 
@@ -115,7 +111,9 @@ def _window_ends(selected: DataFrame, window: timedelta, step: timedelta) -> Dat
     first, last = F.greatest(at, "stretch"), F.least(at + (width - 1), F.col("stretch") + (length - 1))
     closes_until = F.least(last, F.col("next_at") - 1)
     opens_from = F.greatest(first, F.col("previous_at") + width, closes_until + 1)
-    steps = F.concat(*(F.coalesce(steps_between(*ends, step), F.array()) for ends in ((first, closes_until), (opens_from, last))))
+    steps = F.concat(
+        *(F.coalesce(steps_between(*ends, step), F.array()) for ends in ((first, closes_until), (opens_from, last)))
+    )
     return (
         samples.withColumn("step", F.explode(steps))
         .groupBy(*identity, "stretch", "step")

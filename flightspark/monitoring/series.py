@@ -120,7 +120,10 @@ def values_or_default(selected: DataFrame, default: float = 0.0, step: timedelta
     identity = series_columns(selected)
     grid = step_grid(lookup(selected.select(*identity).distinct(), site_extents(selected), ["site"]), step)
     return grid.join(latest_values(selected, step), [*identity, "step_ts"], "left").select(
-        *identity, "step_ts", F.coalesce("value", F.lit(default)).alias("value"), F.col("value").isNull().alias("defaulted")
+        *identity,
+        "step_ts",
+        F.coalesce("value", F.lit(default)).alias("value"),
+        F.col("value").isNull().alias("defaulted"),
     )
 
 
@@ -142,10 +145,14 @@ def constant_periods(selected: DataFrame) -> DataFrame:
     """Each series as periods of one value. A period ends where the next starts, the last at its last sample."""
     identity, hour = series_columns(selected), period_of("ts", HOUR)
     clean = clean_samples(selected)
-    placed = look_back(clean, identity, ["ts"], hour, maxima={"previous": F.struct("ts", "value")}, sums={"place": F.lit(1)})
+    placed = look_back(
+        clean, identity, ["ts"], hour, maxima={"previous": F.struct("ts", "value")}, sums={"place": F.lit(1)}
+    )
     starts = placed.where(~F.col("previous.value").eqNullSafe(F.col("value"))).drop("previous")
     ends = clean.groupBy(*identity).agg(F.max("ts").alias("ts"), F.count("*").alias("place"))
-    bounds = look_back(stacked(starts, ends), identity, ["place"], hour, maxima={"start": F.struct("place", "ts", "value")})
+    bounds = look_back(
+        stacked(starts, ends), identity, ["place"], hour, maxima={"start": F.struct("place", "ts", "value")}
+    )
     return bounds.dropna(subset="start").select(
         *identity,
         F.col("start.ts").alias("start_ts"),

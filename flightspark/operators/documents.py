@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightspark.functions.numbers import nan_to_null
@@ -13,13 +13,19 @@ from flightspark.operators.ordering import number_within
 from flightspark.operators.rows import stacked
 from flightspark.operators.schedule import DELAYS, TIMES
 from flightspark.operators.serving import listed_legs
+from flightspark.sources.folders import checkpoint
 from flightspark.tables import DOUBLE, POSITION_FIELDS
 
 ROUTE_COLUMNS = ["callsign", "airline_name", "origin_code", "destination_code"]
 LEG_COLUMNS = ["unique_key", "status", *TIMES, *DELAYS, "last_update"]
 SECTIONS = ["history", "live"]
 
+# A document's positions are those with the leg's callsign and key, whatever their aircraft.
+LEG = ["callsign", "unique_key"]
+TRACK_ORDER = ["request_id", "indice"]
+
 LEGS_PER_PAGE = 50
+POSITIONS_PER_PART = 1_000
 
 
 class CallsignNotFound(LookupError):
@@ -33,7 +39,9 @@ def route_legs(routes: DataFrame, legs: DataFrame, as_of: datetime) -> DataFrame
     """
     section = F.when(F.col("timeline") == "live", "live").otherwise("history")
     listed = listed_legs(legs, as_of).select("callsign", section.alias("section"), *LEG_COLUMNS)
-    numbered = number_within(listed, ["callsign", "section"], [F.desc_nulls_first("last_update"), "unique_key"], "leg_no")
+    numbered = number_within(
+        listed, ["callsign", "section"], [F.desc_nulls_first("last_update"), "unique_key"], "leg_no"
+    )
     described = routes.select(*ROUTE_COLUMNS)
     # Legs stay on the left of the join, where Spark can split a hot callsign.
     flown = lookup(numbered, described.withColumn("_known", F.lit(True)), ["callsign"]).where("_known")
@@ -45,23 +53,44 @@ def route_legs(routes: DataFrame, legs: DataFrame, as_of: datetime) -> DataFrame
 
 def with_position_ids(outline: DataFrame, positions: DataFrame) -> DataFrame:
     """Add to each row of `route_legs` the `indice` values of its leg's positions, in document order."""
-    tracked = _with_positions(outline, positions.select("callsign", "unique_key", "request_id", "indice"), ["indice"])
-    return tracked.select(*outline.columns, F.col("live_data.indice").alias("position_ids"))
+    tracks = positions.groupBy(*LEG).agg(_sorted_list(F.struct(*TRACK_ORDER))["indice"].alias("ids"))
+    return outline.join(tracks, LEG, "left").select(
+        *outline.columns, F.coalesce("ids", F.array()).alias("position_ids")
+    )
 
 
-def flight_documents(outline: DataFrame, positions: DataFrame, legs_per_page: int = LEGS_PER_PAGE) -> DataFrame:
+def flight_documents(
+    outline: DataFrame,
+    positions: DataFrame,
+    legs_per_page: int = LEGS_PER_PAGE,
+    positions_per_part: int = POSITIONS_PER_PART,
+) -> DataFrame:
     """Nest the rows of `route_legs` into documents whose legs hold their full position records.
 
-    The history of a busy callsign would not fit one row, so a document continues on further pages:
-    `page` n holds the n-th `legs_per_page` legs of both sections. Most callsigns have only page 1.
+    The history of a busy callsign would not fit one row, so a document continues on further rows.
+    `page` n holds the n-th `legs_per_page` legs of both sections. A leg with more positions than
+    `positions_per_part` appears again, with the rest, in the next `part` of its page.
     """
+    page = F.greatest(F.ceil(F.col("leg_no") / legs_per_page), F.lit(1))
+    headings, positions = _in_parts(outline.withColumn("page", page), positions, positions_per_part)
     measures = {name: nan_to_null(F.col(name)) for name, kind in POSITION_FIELDS.items() if kind == DOUBLE}
-    tracked = _with_positions(outline, positions.withColumns(measures), ["indice", *POSITION_FIELDS])
-    page = F.greatest(F.ceil(F.col("leg_no") / legs_per_page), F.lit(1)).cast("int")
-    leg = F.struct("leg_no", *LEG_COLUMNS, "live_data")
-    return tracked.groupBy(*ROUTE_COLUMNS, page.alias("page")).agg(
-        *(F.sort_array(F.collect_list(F.when(F.col("section") == name, leg))).alias(name) for name in SECTIONS)
+    point = F.struct(*TRACK_ORDER, *(name for name in POSITION_FIELDS if name not in TRACK_ORDER))
+    points = positions.withColumns(measures).select(*LEG, "part", point.alias("point"))
+    points = points.join(headings.select(*LEG, "part", "page"), [*LEG, "part"])
+
+    # One shuffle brings together all that goes into a row, so both levels of lists are built in place.
+    document = ["callsign", "page", "part"]
+    heading = F.struct(*ROUTE_COLUMNS[1:], "section", "leg_no", *LEG_COLUMNS)
+    legs = (
+        stacked(points, headings.select(*document, "unique_key", heading.alias("heading")))
+        .repartition(*document)
+        .groupBy(*document, "unique_key")
+        .agg(F.first("heading", ignorenulls=True).alias("heading"), _sorted_list("point").alias("live_data"))
+        .select(*document, "heading.*", "live_data")
     )
+    leg = F.struct("leg_no", *LEG_COLUMNS, "live_data")
+    sections = (_sorted_list(F.when(F.col("section") == name, leg)).alias(name) for name in SECTIONS)
+    return legs.groupBy(*document).agg(*(F.first(name).alias(name) for name in ROUTE_COLUMNS[1:]), *sections)
 
 
 def find_flight(routes: DataFrame, legs: DataFrame, positions: DataFrame, as_of: datetime, callsign: str) -> DataFrame:
@@ -69,12 +98,23 @@ def find_flight(routes: DataFrame, legs: DataFrame, positions: DataFrame, as_of:
     routes, legs, positions = (table.where(F.col("callsign") == callsign) for table in (routes, legs, positions))
     if routes.isEmpty():
         raise CallsignNotFound(f"callsign {callsign!r} not found")
-    return flight_documents(route_legs(routes, legs, as_of), positions).orderBy("page")
+    return flight_documents(route_legs(routes, legs, as_of), positions).orderBy("page", "part")
+
+
+def _in_parts(legs: DataFrame, positions: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Each leg once per `part` of its track, and each position with its part. Only overlong tracks are sorted."""
+    lengths = positions.groupBy(*LEG).agg(F.ceil(F.count("*") / size).alias("parts"))
+    overlong = checkpoint(lengths.where(F.col("parts") > 1))
+    first = F.lit(1).cast("long")
+    if overlong.isEmpty():
+        return legs.withColumn("part", first), positions.withColumn("part", first)
+    repeated = legs.join(overlong, LEG, "left").withColumn(
+        "part", F.explode(F.sequence(first, F.coalesce("parts", first)))
+    )
+    short = positions.join(overlong, LEG, "left_anti").withColumn("part", first)
+    long = number_within(positions.join(overlong, LEG, "left_semi"), LEG, TRACK_ORDER, "place")
+    return repeated, stacked(short, long.withColumn("part", F.ceil(F.col("place") / size)))
 
 
-def _with_positions(outline: DataFrame, positions: DataFrame, fields: list[str]) -> DataFrame:
-    """Add `live_data`, the leg's positions by `request_id` and `indice`; an empty list if it has none."""
-    in_order = F.sort_array(F.collect_list(F.struct("request_id", "indice", F.struct(*fields).alias("position"))))
-    tracks = positions.groupBy("callsign", "unique_key").agg(in_order["position"].alias("live_data"))
-    tracked = outline.join(tracks, ["callsign", "unique_key"], "left")
-    return tracked.withColumn("live_data", F.coalesce("live_data", F.array()))
+def _sorted_list(item: Column | str) -> Column:
+    return F.sort_array(F.collect_list(item))

@@ -30,6 +30,7 @@ from flightspark.operators.triage import (
     ROUTE_DETAILS,
     has_timed_out,
     is_incomplete,
+    latest_legs,
     needs_refresh,
     with_latest_leg,
     with_route,
@@ -67,10 +68,14 @@ def attach_responses(sightings: DataFrame, page_fields: DataFrame, readings: Dat
     return answered.withColumn("turn", F.struct("observed_at", *SIGHTING_KEY))
 
 
+def legs_in_play(legs: DataFrame, seen: DataFrame) -> DataFrame:
+    """The few stored legs that the polls can touch: each seen aircraft's latest, and those that a page names."""
+    named_by_pages = matching(legs, seen.select("page_leg.unique_key"), ["unique_key"])
+    return latest_legs(matching(legs, seen, AIRCRAFT)).unionByName(named_by_pages).distinct()
+
+
 def replay_polls(seen: DataFrame, routes: DataFrame, legs: DataFrame, scratch: Scratch) -> Replay:
     """Triage the sightings of `attach_responses` as if poll after poll were applied to `routes` and `legs`."""
-    seen = scratch.stage(seen)
-    routes = matching(routes, seen, ["callsign"])
     offers = scratch.stage(_offers(seen, routes, legs))
     shared = offers.where("shared")
     visits = _settle(_visits(seen, offers, routes, legs), None if shared.isEmpty() else shared, scratch)
@@ -98,7 +103,7 @@ def _offers(seen: DataFrame, routes: DataFrame, legs: DataFrame) -> DataFrame:
         F.col("_routed") & F.coalesce(F.col("first_turn") <= F.col("turn"), F.lit(True))
     )
 
-    known = matching(legs, pages, ["unique_key"]).select("unique_key", *AIRCRAFT, F.struct(*legs.columns).alias("stored"))
+    known = legs.select("unique_key", *AIRCRAFT, F.struct(*legs.columns).alias("stored"))
     aircraft = F.struct(*AIRCRAFT)
     claims = (
         stacked(known, pages.select("unique_key", *AIRCRAFT))
@@ -106,22 +111,32 @@ def _offers(seen: DataFrame, routes: DataFrame, legs: DataFrame) -> DataFrame:
         .agg(F.max("stored").alias("stored"), (F.min(aircraft) != F.max(aircraft)).alias("shared"))
     )
     creates_route = F.col("turn") == F.col("first_turn")
-    details = {name: F.when(creates_route, route[name]).otherwise(value) for name, value in route_updates(route).items()}
+    details = {
+        name: F.when(creates_route, route[name]).otherwise(value) for name, value in route_updates(route).items()
+    }
     return lookup(routed, claims, ["unique_key"]).select(
-        *VISIT, "turn", *named(details), "unique_key", "page_leg", "stored", (leg.isNotNull() & F.col("shared")).alias("shared")
+        *VISIT,
+        "turn",
+        *named(details),
+        "unique_key",
+        "page_leg",
+        "stored",
+        (leg.isNotNull() & F.col("shared")).alias("shared"),
     )
 
 
 def _visits(seen: DataFrame, offers: DataFrame, routes: DataFrame, legs: DataFrame) -> DataFrame:
     """One row per aircraft and poll: what scraping it would write, and the tables' state before the run."""
-    details = (F.max(F.when(F.col(name).isNotNull(), F.struct("turn", F.col(name).alias("value")))) for name in ROUTE_DETAILS)
+    details = (
+        F.max(F.when(F.col(name).isNotNull(), F.struct("turn", F.col(name).alias("value")))) for name in ROUTE_DETAILS
+    )
     own_leg = F.when(F.col("page_leg").isNotNull() & ~F.col("shared"), _leg_write())
     visits = (
         stacked(offers, seen.dropna(subset="icao24").select(*VISIT))
         .groupBy(*VISIT)
         .agg(*named(dict(zip(ROUTE_DETAILS, details))), F.max(own_leg).alias("write"), F.max("shared").alias("shared"))
     )
-    informed = with_latest_leg(with_route(visits, routes), matching(legs, seen, AIRCRAFT))
+    informed = with_latest_leg(with_route(visits, routes), legs)
     return informed.withColumn("latest", F.struct(*(f"latest.{name}" for name in HELD_FIELDS)))
 
 
@@ -175,7 +190,11 @@ def _shared_writes(shared: DataFrame, visits: DataFrame) -> DataFrame:
     polls = (
         matching(shared, visits.where("scraped"), VISIT)
         .groupBy("unique_key", "observed_at")
-        .agg(F.max(_leg_write()).alias("write"), F.min_by(writer, "turn").alias("writer"), F.first("stored").alias("stored"))
+        .agg(
+            F.max(_leg_write()).alias("write"),
+            F.min_by(writer, "turn").alias("writer"),
+            F.first("stored").alias("stored"),
+        )
     )
     creator = F.first("writer").over(Window.partitionBy("unique_key").orderBy("observed_at"))
     owner = (F.coalesce(f"stored.{name}", creator[name]).alias(name) for name in AIRCRAFT)
@@ -195,7 +214,9 @@ def _replay_aircraft(visits: DataFrame, foreign: DataFrame | None) -> DataFrame:
     timelines = events.groupBy(*AIRCRAFT).agg(
         F.sort_array(F.collect_list(event)).alias("event"), F.first("latest", ignorenulls=True).alias("latest")
     )
-    held = F.aggregate("event", F.array("latest"), lambda legs, event: F.array_append(legs, _after(F.element_at(legs, -1), event)))
+    held = F.aggregate(
+        "event", F.array("latest"), lambda legs, event: F.array_append(legs, _after(F.element_at(legs, -1), event))
+    )
     steps = timelines.withColumn("held", held).select(*AIRCRAFT, F.inline(F.arrays_zip("event", "held")))
 
     visit = F.col("event")
@@ -256,7 +277,9 @@ def _continued_legs(offers: DataFrame, visits: DataFrame) -> DataFrame:
     for name in ACTUALS:
         offered = F.when(continues, page_leg[name]).otherwise(overwrites[name])
         effects[f"set_{name}"] = F.max_by(offered, F.when(offered.isNotNull(), F.col("turn")))
-        effects[f"reset_{name}"] = F.max_by(F.when(~continues, offered), F.when(continues | offered.isNotNull(), F.col("turn")))
+        effects[f"reset_{name}"] = F.max_by(
+            F.when(~continues, offered), F.when(continues | offered.isNotNull(), F.col("turn"))
+        )
     polls = written.groupBy("unique_key", "observed_at").agg(
         F.first("stored").alias("stored"),
         F.min_by("page_leg", "turn").alias("opening"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightspark.functions.numbers import nan_to_null
-from flightspark.functions.times import DAY, elapsed, period_of, utc_date
+from flightspark.functions.times import DAY, MINUTE, elapsed, period_of, shifted, utc_date
 from flightspark.operators.joins import lookup
 from flightspark.operators.ordering import look_back
 from flightspark.operators.rows import first_per_key, last_per_key, stacked
@@ -74,7 +74,9 @@ def airport_delay_board(
 
 def delay_by_weather(positions: DataFrame, legs: DataFrame, as_of: datetime) -> DataFrame:
     """Arrival delays by the weather condition last reported on each flight."""
-    reported = positions.dropna(subset="global_condition").select("unique_key", "observed_at", "indice", "global_condition", "wind_speed")
+    reported = positions.dropna(subset="global_condition").select(
+        "unique_key", "observed_at", "indice", "global_condition", "wind_speed"
+    )
     return (
         last_per_key(reported, ["unique_key"], ["observed_at", "indice"])
         .join(plausible_arrivals(legs, as_of), "unique_key")
@@ -108,7 +110,9 @@ def knock_on_delay_chains(legs: DataFrame, as_of: datetime) -> DataFrame:
         & elapsed("previous.arrival_actual_ts", "departure_actual_ts").between(0, LONGEST_TURNAROUND)
     )
     own_root = F.when(inherits, None).otherwise(F.struct("leg_no", "unique_key", "arrival_difference"))
-    rooted = look_back(linked.withColumn("own_root", own_root), ["icao24"], order, day, maxima={"last_root": F.col("own_root")})
+    rooted = look_back(
+        linked.withColumn("own_root", own_root), ["icao24"], order, day, maxima={"last_root": F.col("own_root")}
+    )
     root = F.coalesce("own_root", "last_root")
     return rooted.select(
         "unique_key",
@@ -126,7 +130,9 @@ def leg_tracks(positions: DataFrame, legs: DataFrame) -> DataFrame:
     """
     located = positions.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
     points = first_per_key(
-        located.select("unique_key", "observed_at", "indice", "longitude", "latitude"), ["unique_key", "observed_at"], ["indice"]
+        located.select("unique_key", "observed_at", "indice", "longitude", "latitude"),
+        ["unique_key", "observed_at"],
+        ["indice"],
     )
     tracks = points.groupBy("unique_key").agg(
         F.count("*").alias("points"),
@@ -138,7 +144,9 @@ def leg_tracks(positions: DataFrame, legs: DataFrame) -> DataFrame:
         "points",
         F.array_min(times).alias("first_seen"),
         F.array_max(times).alias("last_seen"),
-        F.array_max(F.zip_with(times, F.slice(times, 2, F.size(times)), lambda a, b: elapsed(a, b))).alias("max_gap_minutes"),
+        F.array_max(
+            F.zip_with(times, F.slice(times, 2, F.size(times)), lambda a, b: elapsed(a, b))
+        ).alias("max_gap_minutes"),
         F.col("track.longitude").alias("longitudes"),
         F.col("track.latitude").alias("latitudes"),
     )
@@ -149,15 +157,21 @@ def leg_tracks(positions: DataFrame, legs: DataFrame) -> DataFrame:
 def midnight_split_legs(positions: DataFrame, legs: DataFrame) -> DataFrame:
     """Pairs of legs that are one flight, stored under two dates because it was tracked across midnight."""
     seen = positions.groupBy("unique_key").agg(
-        F.min("observed_at").alias("first_seen"), F.max("observed_at").alias("last_seen"), F.count("*").alias("positions")
+        F.min("observed_at").alias("first_seen"),
+        F.max("observed_at").alias("last_seen"),
+        F.count("*").alias("positions"),
     )
     tracked = legs.join(seen, "unique_key")
     flight = [*AIRCRAFT, "departure_scheduled"]
     leg = F.struct("unique_key", "status", "first_seen", "last_seen", "positions")
-    firsts = tracked.select(*flight, F.date_add("flight_date", 1).alias("flight_date"), leg.alias("first"))
-    seconds = tracked.select(*flight, "flight_date", leg.alias("second"))
+    # Legs meet only if one ends and the other starts in the same or in neighbouring slots of time.
+    slot = LONGEST_MIDNIGHT_GAP * MINUTE
+    end_slots = F.explode(F.array(period_of("last_seen", slot), period_of(shifted("last_seen", slot), slot)))
+    next_day = F.date_add("flight_date", 1).alias("flight_date")
+    firsts = tracked.select(*flight, next_day, end_slots.alias("slot"), leg.alias("first"))
+    seconds = tracked.select(*flight, "flight_date", period_of("first_seen", slot).alias("slot"), leg.alias("second"))
     return (
-        firsts.join(seconds, [*flight, "flight_date"])
+        firsts.join(seconds, [*flight, "flight_date", "slot"])
         .select(
             F.col("first.unique_key").alias("first_key"),
             F.col("second.unique_key").alias("second_key"),
@@ -206,7 +220,9 @@ def daily_traffic(positions: DataFrame) -> DataFrame:
     The positions are read once. The week's figure merges the daily sketches.
     """
     # The sketch ignores empty text, so values are hashed first.
-    aircraft, callsigns, polls = (F.hll_sketch_agg(F.xxhash64(name), SKETCH_BITS) for name in ("icao24", "callsign", "request_id"))
+    aircraft, callsigns, polls = (
+        F.hll_sketch_agg(F.xxhash64(name), SKETCH_BITS) for name in ("icao24", "callsign", "request_id")
+    )
     own = F.struct(
         F.count("*").alias("positions"),
         F.hll_sketch_estimate(aircraft).alias("aircraft"),

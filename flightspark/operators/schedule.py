@@ -50,8 +50,13 @@ def repair_schedule(legs: DataFrame, as_of: datetime, early_tolerance: timedelta
     legs = computed_once(legs, {f"{clock}_ts": at_clock(F.col("flight_date"), F.col(clock)) for clock in CLOCKS})
     for flag, applies, times, move in repairs:
         legs = legs.withColumn(flag, _surely(applies))
-        legs = legs.withColumns({time: F.when(F.col(flag), shifted(time, move)).otherwise(F.col(time)) for time in times})
-    delays = {"departure_difference": elapsed(planned_out, actual_out), "arrival_difference": elapsed(planned_in, actual_in)}
+        legs = legs.withColumns(
+            {time: F.when(F.col(flag), shifted(time, move)).otherwise(F.col(time)) for time in times}
+        )
+    delays = {
+        "departure_difference": elapsed(planned_out, actual_out),
+        "arrival_difference": elapsed(planned_in, actual_in),
+    }
     return computed_once(legs, {**{time: F.col(time) for time in TIMES}, **delays})
 
 

@@ -20,7 +20,9 @@ def with_page_route(fields: DataFrame) -> DataFrame:
     """Add the struct `page_route`. A flight is commercial if its page names an airline or an airport."""
     detailed = F.col("has_details")
     airline = F.when(detailed, F.col("airline_text"))
-    origin, destination = (F.when(detailed, clean_airport_code(F.col(f"{end}_text"))) for end in ("origin", "destination"))
+    origin, destination = (
+        F.when(detailed, clean_airport_code(F.col(f"{end}_text"))) for end in ("origin", "destination")
+    )
     route = {
         "callsign": F.col("callsign"),
         "airline_name": airline,
@@ -72,7 +74,9 @@ def build_route_rows(fields: DataFrame) -> DataFrame:
 
 def build_leg_rows(fields: DataFrame, legs: DataFrame) -> DataFrame:
     """One leg row per page that describes a leg, continuing the stored latest leg where the keys agree."""
-    pages = with_page_leg(fields).where(F.col("page_leg").isNotNull()).select("fetch_id", "callsign", "icao24", "page_leg")
+    pages = (
+        with_page_leg(fields).where(F.col("page_leg").isNotNull()).select("fetch_id", "callsign", "icao24", "page_leg")
+    )
     continued = F.when(F.col("latest.unique_key") == F.col("page_leg.unique_key"), F.col("latest"))
     built = with_latest_leg(pages, legs).select("fetch_id", leg_row(F.col("page_leg"), continued).alias("leg"))
     return built.select("fetch_id", "leg.*")

@@ -23,7 +23,16 @@ _SEEN_AT = ["request_id", "callsign", "icao24", "longitude", "latitude"]
 POSITION_VIEWS = {
     "all": list(POSITION_FIELDS),
     "position": ["request_id", "callsign", "icao24", *MOVEMENT_FIELDS, "unique_key"],
-    "weather": [*_SEEN_AT, "wind_speed", "gust_speed", "visibility", "cloud_coverage", "rain", "global_condition", "unique_key"],
+    "weather": [
+        *_SEEN_AT,
+        "wind_speed",
+        "gust_speed",
+        "visibility",
+        "cloud_coverage",
+        "rain",
+        "global_condition",
+        "unique_key",
+    ],
     "light": [*_SEEN_AT, "global_condition", "unique_key"],
 }
 

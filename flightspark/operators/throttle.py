@@ -23,7 +23,7 @@ SPAN_GAPS = (32, 32 * 64)
 
 
 def throttle(events: DataFrame, keys: Sequence[str], time: str, tie_break: str, gap: timedelta, name: str) -> DataFrame:
-    """Add the flag `name`: true for a key's first event and for each one strictly more than `gap` after the last flagged.
+    """Add the flag `name`: true for a key's first event, then for each one over `gap` after the last flagged.
 
     Of events at one instant, only the one with the smallest `tie_break` can be flagged.
     """
@@ -32,7 +32,11 @@ def throttle(events: DataFrame, keys: Sequence[str], time: str, tie_break: str,
     passed = _hops_taken(instants.select(*keys, hop.alias("hop")), keys, micros(gap), SPAN_GAPS).select(
         *keys, F.timestamp_micros("hop.entry").alias(time), "hop._first"
     )
-    return lookup(events, passed, [*keys, time]).withColumn(name, F.col(tie_break).eqNullSafe(F.col("_first"))).drop("_first")
+    return (
+        lookup(events, passed, [*keys, time])
+        .withColumn(name, F.col(tie_break).eqNullSafe(F.col("_first")))
+        .drop("_first")
+    )
 
 
 def _hops_taken(hops: DataFrame, keys: Sequence[str], gap: int, span_gaps: Sequence[int]) -> DataFrame:

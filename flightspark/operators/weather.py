@@ -24,7 +24,9 @@ def with_point_weather(sightings: DataFrame, readings: DataFrame) -> DataFrame:
     return lookup(sightings, last.drop("fetched_at"), POINT)
 
 
-def with_nearby_weather(sightings: DataFrame, readings: DataFrame, valid_for: timedelta = READING_VALID_FOR) -> DataFrame:
+def with_nearby_weather(
+    sightings: DataFrame, readings: DataFrame, valid_for: timedelta = READING_VALID_FOR
+) -> DataFrame:
     """Add the latest usable reading of each sighting's one-degree cell, and its `age_seconds`.
 
     This spares a request per position. A reading counts from its fetch until `valid_for` later.

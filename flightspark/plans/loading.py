@@ -41,7 +41,9 @@ def load_countries(spark: SparkSession, folder: str, *, out: str | None = None)
 
 def enforce_constraints(spark: SparkSession, folder: str, *, out: str | None = None) -> DataFrame:
     """Whether each pending row would be accepted, or why not. Refused rows are quarantined."""
-    judged = load.check_pending_rows(open_store(spark, folder, out, ROUTES, LEGS), read_table(spark, folder, PENDING_LOADS))
+    judged = load.check_pending_rows(
+        open_store(spark, folder, out, ROUTES, LEGS), read_table(spark, folder, PENDING_LOADS)
+    )
     return judged.select("load_id", "target", "outcome")
 
 
@@ -73,23 +75,31 @@ def load_pending_rows(spark: SparkSession, folder: str, *, out: str | None = Non
     return store.read(load.LOAD_LOG)
 
 
-def refresh_delays_after_load(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF, out: str | None = None) -> DataFrame:
+def refresh_delays_after_load(
+    spark: SparkSession, folder: str, *, as_of: datetime = AS_OF, out: str | None = None
+) -> DataFrame:
     """Publish the flight list, load the pending legs, bring the list up to the last poll and report what changed."""
     store, pending = open_store(spark, folder, out, ROUTES, LEGS), read_table(spark, folder, PENDING_LOADS)
     flight_list.publish_flight_list(store, as_of)
     load.load_routes_and_legs(store, pending)
     last_poll = pending.agg(F.unix_micros(F.max("observed_at"))).first()[0]
-    return flight_list.refresh_flight_list(store, as_of if last_poll is None else EPOCH + timedelta(microseconds=last_poll))
+    return flight_list.refresh_flight_list(
+        store, as_of if last_poll is None else EPOCH + timedelta(microseconds=last_poll)
+    )
 
 
 def close_timed_out_legs(spark: SparkSession, folder: str, *, out: str | None = None) -> DataFrame:
     """Close the legs of aircraft seen again after a long silence, and return all legs with a `closed` flag."""
     store = open_store(spark, folder, out, LEGS)
     closed = maintenance.close_timed_out_legs(store, extract_sightings(spark, folder))
-    return store.read(LEGS).join(closed.withColumn("closed", F.lit(True)), "unique_key", "left").fillna({"closed": False})
+    return (
+        store.read(LEGS).join(closed.withColumn("closed", F.lit(True)), "unique_key", "left").fillna({"closed": False})
+    )
 
 
-def reset_tracking(spark: SparkSession, folder: str, *, clear_positions: bool = True, out: str | None = None) -> DataFrame:
+def reset_tracking(
+    spark: SparkSession, folder: str, *, clear_positions: bool = True, out: str | None = None
+) -> DataFrame:
     """Close every open leg and clear the positions; return all legs with what was open and what is left."""
     store = open_store(spark, folder, out, LEGS, POSITIONS)
     were_open = store.read(LEGS).where(is_open(F.col("status"))).select("unique_key", F.lit(True).alias("was_open"))
@@ -113,13 +123,19 @@ def cascade_delete(spark: SparkSession, folder: str, *, out: str | None = None)
     )
 
 
-def extract_seed_subset(spark: SparkSession, folder: str, *, size: int = maintenance.SEED_LEGS, out: str | None = None) -> DataFrame:
+def extract_seed_subset(
+    spark: SparkSession, folder: str, *, size: int = maintenance.SEED_LEGS, out: str | None = None
+) -> DataFrame:
     """Write a small, complete data set around the legs updated last, and list the keys of its rows."""
     seed = open_store(spark, folder, out)
     maintenance.extract_seed_subset(*read_tables(spark, folder, *TRACKING_TABLES), seed, size)
     return stacked(
         *(
-            seed.read(table).select(F.lit(table.name).alias("table_name"), F.col(table.columns[0]).cast("string").alias("row_key"), "callsign")
+            seed.read(table).select(
+                F.lit(table.name).alias("table_name"),
+                F.col(table.columns[0]).cast("string").alias("row_key"),
+                "callsign",
+            )
             for table in TRACKING_TABLES
         )
     )

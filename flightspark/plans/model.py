@@ -31,7 +31,10 @@ def training_set(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF, o
 def split_train_test(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Each training row's side in a repeatable 80 to 20 split, drawn by position and by whole flight."""
     return features.training_rows(*read_tables(spark, folder, POSITIONS, LEGS), as_of).select(
-        "indice", "unique_key", features.split_side("indice").alias("row_split"), features.split_side("unique_key").alias("flight_split")
+        "indice",
+        "unique_key",
+        features.split_side("indice").alias("row_split"),
+        features.split_side("unique_key").alias("flight_split"),
     )
 
 
@@ -43,7 +46,10 @@ def scoring_features(spark: SparkSession, folder: str, *, as_of: datetime = AS_O
 def encode_features(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF, out: str | None = None) -> DataFrame:
     """Learn and save means and category codes from the training set; apply them to it and to the live positions."""
     positions, legs = read_tables(spark, folder, POSITIONS, LEGS)
-    datasets = {"train": features.training_rows(positions, legs, as_of), "score": features.live_rows(positions, legs, as_of)}
+    datasets = {
+        "train": features.training_rows(positions, legs, as_of),
+        "score": features.live_rows(positions, legs, as_of),
+    }
     encoder = Encoder.fit(datasets["train"], out or new_folder(spark, "encoder"))
     rows = stacked(*(rows.withColumn("dataset", F.lit(name)) for name, rows in datasets.items()))
     return encoder.transform(rows).select("indice", "dataset", *features.NUMERIC_FEATURES, *CODE_COLUMNS.values())
@@ -55,7 +61,9 @@ def baseline_regression_metrics(spark: SparkSession, folder: str, *, as_of: date
     return evaluation.scores_by_callsign(evaluation.predict_as_late_as_it_left(rows))
 
 
-def train_delay_model(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF, out: str | None = None) -> DataFrame:
+def train_delay_model(
+    spark: SparkSession, folder: str, *, as_of: datetime = AS_OF, out: str | None = None
+) -> DataFrame:
     """Train a challenger against the champion of the earlier runs, and return its run; no row if it was skipped."""
     store, registry = open_registry(spark, folder, out)
     registry.import_history(read_table(spark, folder, MODEL_RUNS))
@@ -67,7 +75,12 @@ def train_delay_model(spark: SparkSession, folder: str, *, as_of: datetime = AS_
 
 
 def retrain_and_promote(
-    spark: SparkSession, folder: str, *, as_of: datetime = AS_OF, cutoffs: Iterable[datetime] | None = None, out: str | None = None
+    spark: SparkSession,
+    folder: str,
+    *,
+    as_of: datetime = AS_OF,
+    cutoffs: Iterable[datetime] | None = None,
+    out: str | None = None,
 ) -> DataFrame:
     """Retrain as history grows, by default on each of the last three days, and return the log of those runs."""
     store, registry = open_registry(spark, folder, out)
@@ -99,7 +112,9 @@ def inference_latency(spark: SparkSession, folder: str, *, as_of: datetime = AS_
     challenger = _challenger(spark, folder, as_of)
     measured = {"model_name": MODEL_NAME, "test_rows": challenger.data.test_count, **challenger.scores}
     runs = RUN_LOG.rows(spark, measured).dropna(subset="latency_ms")
-    return runs.select("model_name", "test_rows", "latency_ms", (F.col("latency_ms") < MAX_LATENCY_MS).alias("within_limit"))
+    return runs.select(
+        "model_name", "test_rows", "latency_ms", (F.col("latency_ms") < MAX_LATENCY_MS).alias("within_limit")
+    )
 
 
 def train_by_flight_holdout(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF) -> DataFrame:
@@ -137,7 +152,9 @@ def _training_set(spark: SparkSession, folder: str, as_of: datetime, out: str |
 
 
 def _challenger(spark: SparkSession, folder: str, as_of: datetime) -> training.Challenger:
-    return training.train_challenger(*read_tables(spark, folder, POSITIONS, LEGS), as_of, new_folder(spark, "challenger"))
+    return training.train_challenger(
+        *read_tables(spark, folder, POSITIONS, LEGS), as_of, new_folder(spark, "challenger")
+    )
 
 
 def _kept_with(spark: SparkSession, challenger: training.Challenger, table: Table) -> DataFrame:

@@ -40,7 +40,9 @@ def metric_increase_rate(
 ) -> DataFrame:
     """Reset-aware increases and per-second rates over sliding windows, of `metrics` or else of all counters."""
     counters = select_series(read_spread(spark, folder, METRIC_SAMPLES), metrics or rates.is_counter())
-    return rates.increases(counters, window, step).select("metric", "series", "step_ts", "site", "samples", "increase", "rate")
+    return rates.increases(counters, window, step).select(
+        "metric", "series", "step_ts", "site", "samples", "increase", "rate"
+    )
 
 
 def metric_or_default(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +117,9 @@ def model_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return panels.model_scorecard(_samples(spark, folder))
 
 
-def evaluate_alerts(spark: SparkSession, folder: str, *, rules: Sequence[AlertRule] = RULES, out: str | None = None) -> DataFrame:
+def evaluate_alerts(
+    spark: SparkSession, folder: str, *, rules: Sequence[AlertRule] = RULES, out: str | None = None
+) -> DataFrame:
     """Evaluate the alert rules at every step for every site, write the state history and return it."""
     store = open_store(spark, folder, out)
     record_alert_history(store, _samples(spark, folder), rules)

@@ -65,5 +65,8 @@ def callsign_difference(spark: SparkSession, folder: str) -> DataFrame:
     positions, routes, pending = read_tables(spark, folder, POSITIONS, ROUTES, PENDING_LOADS)
     scopes = {"store": (positions, routes), "pending": (pending.select("live_row.*"), pending.select("static_row.*"))}
     return stacked(
-        *(reports.callsign_difference(*sides).select(F.lit(scope).alias("scope"), "*") for scope, sides in scopes.items())
+        *(
+            reports.callsign_difference(*sides).select(F.lit(scope).alias("scope"), "*")
+            for scope, sides in scopes.items()
+        )
     )

@@ -75,7 +75,12 @@ def live_position(
 
 
 def live_weather(
-    spark: SparkSession, folder: str, *, as_of: datetime = AS_OF, callsign: str | None = "AFR100", limit: int | None = None
+    spark: SparkSession,
+    folder: str,
+    *,
+    as_of: datetime = AS_OF,
+    callsign: str | None = "AFR100",
+    limit: int | None = None,
 ) -> DataFrame:
     """The weather along the tracks now being flown under one callsign, or under all if it is empty."""
     return serving.deliver(_under_way(spark, folder, as_of, callsign), "weather", limit)

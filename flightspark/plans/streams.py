@@ -34,7 +34,9 @@ from flightspark.tables import (
 )
 
 
-def stream_ingest(spark: SparkSession, folder: str, *, prefixes: Prefixes = DEFAULT_PREFIX, out: str | None = None) -> DataFrame:
+def stream_ingest(
+    spark: SparkSession, folder: str, *, prefixes: Prefixes = DEFAULT_PREFIX, out: str | None = None
+) -> DataFrame:
     """Ingest the stream of polls, and return the positions it stored with the sightings they came from."""
     store = open_store(spark, folder, out, *TRACKING_TABLES)
     start_ingest(store, read_stream(spark, folder, SNAPSHOTS), folder, prefixes).awaitTermination()

@@ -32,7 +32,9 @@ CSV_ROWS_PER_FILE = 1_000_000
 
 def export_csv(rows: DataFrame, destination: str) -> str:
     """Write `rows` as CSV files with headers and return their folder. Null is an empty field, empty text `""`."""
-    return _publish(rows.sparkSession, rows.write.format("csv").options(**_CSV, maxRecordsPerFile=CSV_ROWS_PER_FILE), destination)
+    return _publish(
+        rows.sparkSession, rows.write.format("csv").options(**_CSV, maxRecordsPerFile=CSV_ROWS_PER_FILE), destination
+    )
 
 
 def read_csv_export(spark: SparkSession, destination: str, schema: T.StructType) -> DataFrame:
@@ -67,7 +69,9 @@ def latest_export(spark: SparkSession, destination: str) -> str:
 
 
 def _without_nan(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: nan_to_null(F.col(name)) for name, kind in rows.dtypes if kind in ("double", "float")})
+    return rows.withColumns(
+        {name: nan_to_null(F.col(name)) for name, kind in rows.dtypes if kind in ("double", "float")}
+    )
 
 
 def _publish(spark: SparkSession, writer: DataFrameWriter, destination: str) -> str:

@@ -62,6 +62,21 @@ class Store:
             rows = rows.where(F.col(column).eqNullSafe(F.lit(value)))
         return rows
 
+    def unused_folders(self) -> list[str]:
+        """The folders of writes that were replaced or never published, apart from those of a job still running.
+
+        The store removes nothing itself: a long read, or a store set up from this one, may still need them.
+        """
+        view = Transaction(self)
+        used = {part.path.split("/day=")[0] for parts in view._parts.values() for part in parts}
+        writes = (
+            f"{self.root}/{table}/{name}"
+            for table in view._parts
+            for name in Folder(self.spark, f"{self.root}/{table}").names("*-*")
+            if int(name.split("-")[0]) <= view._version
+        )
+        return [folder for folder in writes if folder not in used]
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect writes, and publish them together if the block ends without an error."""
@@ -163,7 +178,9 @@ class Transaction:
 
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
         reader = self.spark.read.schema(table.schema)
-        scans = [reader.parquet(part.path).where(~_on_days(table, part.superseded)) for part in parts if part.superseded]
+        scans = [
+            reader.parquet(part.path).where(~_on_days(table, part.superseded)) for part in parts if part.superseded
+        ]
         if whole := [part.path for part in parts if not part.superseded]:
             scans.append(reader.parquet(*whole))
         return reduce(DataFrame.unionByName, scans) if scans else table.rows(self.spark)

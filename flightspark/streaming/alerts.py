@@ -61,13 +61,20 @@ def start_alerts(
         recent = lookup(change.read(WATCHED_SAMPLES, since=first_day).withColumn("site", label("site")), redo, ["site"])
         grid = step_grid(sites.select("site", F.col("redo_from").alias("first_ts"), "last_ts"))
         values = rule_values(recent.where(F.col("ts") >= needed_from), grid, rules)
-        known = lookup(change.read(ALERT_HISTORY, since=first_day), redo, ["site"]).where(~is_redone & (F.col("step_ts") >= needed_from))
+        known = lookup(
+            change.read(ALERT_HISTORY, since=first_day), redo, ["site"]
+        ).where(~is_redone & (F.col("step_ts") >= needed_from))
         states = with_previous_state(alert_states(stacked(known, values), rules))
         redone = scratch.stage(lookup(states, redo, ["site"]).where(is_redone))
 
         days = days_of(ALERT_HISTORY, redone)
-        for table, rows in ((ALERT_HISTORY, redone), (NOTIFICATIONS, redone.where(F.col("state") != F.col("previous_state")))):
-            change.replace_days(table, days, stacked(lookup(change.read(table, days), redo, ["site"]).where(~is_redone), rows))
+        for table, rows in (
+            (ALERT_HISTORY, redone),
+            (NOTIFICATIONS, redone.where(F.col("state") != F.col("previous_state"))),
+        ):
+            change.replace_days(
+                table, days, stacked(lookup(change.read(table, days), redo, ["site"]).where(~is_redone), rows)
+            )
 
     # Every sample extends its site's life, but only those that a rule watches are kept whole.
     slim = samples.where(is_finite(F.col("value"))).select(

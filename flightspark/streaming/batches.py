@@ -38,7 +38,11 @@ def start_stream(
 
 
 def stream_into(
-    rows: DataFrame, store: Store, name: str, apply: Callable[[Transaction, DataFrame, Scratch], None], every: timedelta | None
+    rows: DataFrame,
+    store: Store,
+    name: str,
+    apply: Callable[[Transaction, DataFrame, Scratch], None],
+    every: timedelta | None,
 ) -> StreamingQuery:
     """Like `start_stream`, with each batch applied in one transaction.
 

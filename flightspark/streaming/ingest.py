@@ -16,7 +16,11 @@ from flightspark.tables import PAGES, WEATHER_RESPONSES
 
 
 def start_ingest(
-    store: Store, snapshots: DataFrame, landing: str, prefixes: Prefixes = DEFAULT_PREFIX, every: timedelta | None = None
+    store: Store,
+    snapshots: DataFrame,
+    landing: str,
+    prefixes: Prefixes = DEFAULT_PREFIX,
+    every: timedelta | None = None,
 ) -> StreamingQuery:
     """Ingest a stream of whole polls, whose pages and weather have landed in the folder `landing` before them.
 

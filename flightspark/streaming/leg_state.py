@@ -21,7 +21,9 @@ from flightspark.tables import AIRCRAFT, CLOCK, INSTANT, LONG, TEXT, Table, reco
 
 _LEG = dict(callsign=TEXT, icao24=TEXT, unique_key=TEXT, status=TEXT, departure_actual=CLOCK, arrival_actual=CLOCK)
 OBSERVATIONS = Table("leg_observations", record(load_id=LONG, observed_at=INSTANT, **_LEG), dated_by="observed_at")
-LEG_CHANGES = Table("leg_changes", record(load_id=LONG, change_kind=TEXT, observed_at=INSTANT, **_LEG), dated_by="observed_at")
+LEG_CHANGES = Table(
+    "leg_changes", record(load_id=LONG, change_kind=TEXT, observed_at=INSTANT, **_LEG), dated_by="observed_at"
+)
 
 
 def leg_observations(pending: DataFrame) -> DataFrame:
@@ -55,7 +57,11 @@ def leg_changes(observations: DataFrame) -> DataFrame:
     closing = F.struct(F.lit("closed").alias("change_kind"), before.withField("status", F.lit(ARRIVED)).alias("leg"))
     update = F.struct(F.when(F.col("opens"), "opened").otherwise("refreshed").alias("change_kind"), "leg")
     changes = F.when(has_timed_out(before, F.col("observed_at")), F.array(closing, update)).otherwise(F.array(update))
-    return held.select("load_id", "observed_at", *AIRCRAFT, F.inline(changes)).select("*", "leg.*").select(*LEG_CHANGES.columns)
+    return (
+        held.select("load_id", "observed_at", *AIRCRAFT, F.inline(changes))
+        .select("*", "leg.*")
+        .select(*LEG_CHANGES.columns)
+    )
 
 
 def start_leg_state(store: Store, pending: DataFrame, every: timedelta | None = None) -> StreamingQuery:
@@ -84,5 +90,7 @@ def _apply_batch(change: Transaction, batch: DataFrame, scratch: Scratch) -> Non
     replayed = leg_changes(scratch.stage(stacked(held, again).select(*OBSERVATIONS.columns)))
 
     corrected = days_of(LEG_CHANGES, stored.where(is_rewound))
-    change.replace_days(LEG_CHANGES, corrected, lookup(change.read(LEG_CHANGES, corrected), rewinds, AIRCRAFT).where(~is_rewound))
+    change.replace_days(
+        LEG_CHANGES, corrected, lookup(change.read(LEG_CHANGES, corrected), rewinds, AIRCRAFT).where(~is_rewound)
+    )
     change.append(LEG_CHANGES, lookup(replayed, rewinds, AIRCRAFT).where(is_rewound))

@@ -38,5 +38,9 @@ def _add_batch(change: Transaction, batch: DataFrame, _) -> None:
     counts = stacked(change.read(LOAD_WINDOWS), added)
     extent = counts.agg(F.min("window_end").alias("first_ts"), F.max("window_end").alias("last_ts"))
     every_window = step_grid(extent).select(F.col("step_ts").alias("window_end"))
-    totals = stacked(counts, every_window).groupBy("window_end").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS))
+    totals = (
+        stacked(counts, every_window)
+        .groupBy("window_end")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS))
+    )
     change.replace(LOAD_WINDOWS, totals.withColumn("stalled", F.greatest(*_COUNTS) == 0))

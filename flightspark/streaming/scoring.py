@@ -18,7 +18,11 @@ PREDICTIONS = Table("predictions", record(**PREDICTION_FIELDS))
 
 
 def start_scoring(
-    store: Store, positions: DataFrame, models: ModelCache, as_of: datetime | None = None, every: timedelta | None = None
+    store: Store,
+    positions: DataFrame,
+    models: ModelCache,
+    as_of: datetime | None = None,
+    every: timedelta | None = None,
 ) -> StreamingQuery:
     """Append to `PREDICTIONS` a prediction for each streamed position of a leg that the store has under way.
 

@@ -18,15 +18,24 @@ from flightspark.streaming.batches import POLL_PERIOD, stream_into
 from flightspark.tables import DOUBLE, INSTANT, INT, LONG, TEXT, WEATHER_FIELDS, Table, record
 
 _POINT = dict(snapshot_id=LONG, latitude=DOUBLE, longitude=DOUBLE)
-SEEN_SIGHTINGS = Table("seen_sightings", record(**_POINT, vector_no=INT, observed_at=INSTANT, callsign=TEXT), dated_by="observed_at")
-SEEN_ANSWERS = Table("seen_answers", record(**_POINT, response_id=LONG, fetched_at=INSTANT, **WEATHER_FIELDS), dated_by="fetched_at")
+SEEN_SIGHTINGS = Table(
+    "seen_sightings", record(**_POINT, vector_no=INT, observed_at=INSTANT, callsign=TEXT), dated_by="observed_at"
+)
+SEEN_ANSWERS = Table(
+    "seen_answers", record(**_POINT, response_id=LONG, fetched_at=INSTANT, **WEATHER_FIELDS), dated_by="fetched_at"
+)
 WEATHER_PAIRS = Table(
-    "weather_pairs", record(snapshot_id=LONG, vector_no=INT, response_id=LONG, observed_at=INSTANT, callsign=TEXT, **WEATHER_FIELDS)
+    "weather_pairs",
+    record(snapshot_id=LONG, vector_no=INT, response_id=LONG, observed_at=INSTANT, callsign=TEXT, **WEATHER_FIELDS),
 )
 
 
 def start_weather_pairs(
-    store: Store, snapshots: DataFrame, responses: DataFrame, prefixes: Prefixes = DEFAULT_PREFIX, every: timedelta | None = None
+    store: Store,
+    snapshots: DataFrame,
+    responses: DataFrame,
+    prefixes: Prefixes = DEFAULT_PREFIX,
+    every: timedelta | None = None,
 ) -> StreamingQuery:
     """Append to `WEATHER_PAIRS` each sighting and answer as soon as the later of the two has landed.
 
@@ -39,7 +48,9 @@ def start_weather_pairs(
         answers = change.unseen(SEEN_ANSWERS, read_weather(responses), ["response_id"])
 
         # A pair can straddle midnight, so the neighbouring days are read too.
-        days = days_of(SEEN_SIGHTINGS, batch.select(F.coalesce("snapshot.observed_at", "response.fetched_at").alias("observed_at")))
+        days = days_of(
+            SEEN_SIGHTINGS, batch.select(F.coalesce("snapshot.observed_at", "response.fetched_at").alias("observed_at"))
+        )
         nearby = {day + offset * DAY for day in days for offset in (-1, 0, 1)}
         old_sightings = change.read(SEEN_SIGHTINGS, nearby)
         new_sightings, new_answers = change.append(SEEN_SIGHTINGS, sightings), change.append(SEEN_ANSWERS, answers)

@@ -51,13 +51,21 @@ class Table:
 
     def rows(self, spark: SparkSession, *values: Mapping[str, Any]) -> DataFrame:
         """A handful of literal rows, or none, with this schema. A column without a value is null."""
-        structs = [F.struct(*(F.lit(row.get(f.name)).cast(f.dataType).alias(f.name) for f in self.schema)) for row in values]
-        return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*structs).cast(T.ArrayType(self.schema)))).limit(len(values))
+        structs = [
+            F.struct(*(F.lit(row.get(f.name)).cast(f.dataType).alias(f.name) for f in self.schema)) for row in values
+        ]
+        return (
+            spark.range(0, 1, numPartitions=1)
+            .select(F.inline(F.array(*structs).cast(T.ArrayType(self.schema))))
+            .limit(len(values))
+        )
 
     def padded(self, rows: DataFrame) -> DataFrame:
         """`rows` with the table's columns, those that it lacks being null."""
         present = set(rows.columns)
-        return rows.select(*(f.name if f.name in present else F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
+        return rows.select(
+            *(f.name if f.name in present else F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)
+        )
 
     def check(self, rows: DataFrame) -> None:
         """Raise `SchemaMismatch` unless `rows` has exactly the declared columns and types."""

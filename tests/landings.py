@@ -11,10 +11,35 @@ from tests.support import at, leg, position, route
 
 
 def state_vector(icao24, callsign, longitude=1.5, latitude=2.5) -> list:
-    return [icao24, callsign, "Nowhere", 0, 0, longitude, latitude, 900, False, 200.5, 90, -1, [7], 950.0, "1000", False, 0]
+    return [
+        icao24,
+        callsign,
+        "Nowhere",
+        0,
+        0,
+        longitude,
+        latitude,
+        900,
+        False,
+        200.5,
+        90,
+        -1,
+        [7],
+        950.0,
+        "1000",
+        False,
+        0,
+    ]
 
 
-def flight_page(airline="Test Air", origin="AAA", destination="BBB", status="En route", departure=("01:00", "01:05"), arrival=("03:00", "03:05")) -> str:
+def flight_page(
+    airline="Test Air",
+    origin="AAA",
+    destination="BBB",
+    status="En route",
+    departure=("01:00", "01:05"),
+    arrival=("03:00", "03:05"),
+) -> str:
     """A page in the site's layout. `departure` and `arrival` are the scheduled and the actual time."""
 
     def times(scheduled: str, actual: str) -> str:
@@ -24,13 +49,16 @@ def flight_page(airline="Test Air", origin="AAA", destination="BBB", status="En
         )
 
     def airport(end: str, code: str) -> str:
-        return f'<div class="flightPageSummary{end}"><b class="flightPageSummaryAirportCode"><span>{code}</span></b></div>'
+        return (
+            f'<div class="flightPageSummary{end}"><b class="flightPageSummaryAirportCode"><span>{code}</span></b></div>'
+        )
 
     link = "" if airline is None else f"<a>{airline}</a>"
     return (
         f'<div class="flightPageSummary"><div class="flightPageSummaryStatus">{status}</div>'
         f"{airport('Origin', origin)}{airport('Destination', destination)}</div>"
-        f'<div class="flightPageDetails"><hr><div><div class="flightPageDataTimesParent">{times(*departure)}</div></div>'
+        '<div class="flightPageDetails">'
+        f'<hr><div><div class="flightPageDataTimesParent">{times(*departure)}</div></div>'
         f'<hr><div><div class="flightPageDataTimesParent"><br>{times(*arrival)}</div></div><br><br><br><br>'
         f"<div><br><div><div><div><br><div>{link}</div></div></div></div></div></div>"
     )
@@ -58,8 +86,12 @@ def tangled_landing(seed: int, shared_keys: bool) -> dict[Table, list[dict]]:
         for _ in range(2):
             snapshot_id = len(snapshots)
             seen = [pick(aircraft) for _ in range(6)]
-            body = json.dumps({"states": [state_vector(icao24, callsign, place) for place, (callsign, icao24) in enumerate(seen)]})
-            snapshots.append(dict(snapshot_id=snapshot_id, observed_at=now, status_code=pick(["200"] * 6 + ["500"]), body=body))
+            body = json.dumps(
+                {"states": [state_vector(icao24, callsign, place) for place, (callsign, icao24) in enumerate(seen)]}
+            )
+            snapshots.append(
+                dict(snapshot_id=snapshot_id, observed_at=now, status_code=pick(["200"] * 6 + ["500"]), body=body)
+            )
             for place, (callsign, icao24) in enumerate(seen):
                 fetch = dict(snapshot_id=snapshot_id, fetched_at=now + timedelta(seconds=pick([1, 2])))
                 html = flight_page(
@@ -70,9 +102,22 @@ def tangled_landing(seed: int, shared_keys: bool) -> dict[Table, list[dict]]:
                     departure=(pick([*clocks, "soon"]), pick(["", "", f"01:{len(pages) % 60:02d}"])),
                     arrival=(pick(["", "03:00", "03:30"]), pick(["", f"03:{len(pages) % 60:02d}"])),
                 )
-                pages.append(dict(fetch, fetch_id=len(pages), callsign=callsign, icao24=icao24, html=pick([html, html, html, None])))
+                pages.append(
+                    dict(
+                        fetch,
+                        fetch_id=len(pages),
+                        callsign=callsign,
+                        icao24=icao24,
+                        html=pick([html, html, html, None]),
+                    )
+                )
                 current = {"temp_c": len(responses), "condition": {"text": pick(["Sunny"] * 9 + ["x" * 101])}}
-                answer = dict(latitude=2.5, longitude=float(place), status_code=pick([200, 200, 500]), body=json.dumps({"current": current}))
+                answer = dict(
+                    latitude=2.5,
+                    longitude=float(place),
+                    status_code=pick([200, 200, 500]),
+                    body=json.dumps({"current": current}),
+                )
                 responses.append(dict(fetch, response_id=len(responses), **answer))
         now += timedelta(minutes=pick([2, 2, 2, 4, 4, 6, 10, 92]))
     return {

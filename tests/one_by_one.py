@@ -12,11 +12,19 @@ from datetime import datetime, timedelta
 from html.parser import HTMLParser
 
 WEATHER = dict(
-    temperature="temp_c", wind_speed="wind_kph", gust_speed="gust_kph", visibility="vis_km", cloud_coverage="cloud", rain="precip_mm"
+    temperature="temp_c",
+    wind_speed="wind_kph",
+    gust_speed="gust_kph",
+    visibility="vis_km",
+    cloud_coverage="cloud",
+    rain="precip_mm",
 )
 SLOTS = dict(longitude=5, latitude=6, baro_altitude=7, velocity=9, vertical_rate=11, geo_altitude=13)
 LIMITS = dict(callsign=10, icao24=10, airline_name=100, global_condition=100)
-COUNTS = "extracted scrape_count direct_count closed_legs static_attempted static_written dynamic_attempted dynamic_written live_written"
+COUNTS = (
+    "extracted scrape_count direct_count closed_legs "
+    "static_attempted static_written dynamic_attempted dynamic_written live_written"
+)
 
 
 class Element:
@@ -96,7 +104,9 @@ def clock(text: str | None) -> str | None:
 
 def route_row(page: dict, fields: dict) -> dict:
     texts = [fields[f"{name}_text"] if fields["has_details"] else None for name in ("airline", "origin", "destination")]
-    origin, destination = (text.upper() if re.fullmatch("[A-Z]{3}", (text or "").upper()) else None for text in texts[1:])
+    origin, destination = (
+        text.upper() if re.fullmatch("[A-Z]{3}", (text or "").upper()) else None for text in texts[1:]
+    )
     return dict(
         callsign=page["callsign"],
         airline_name=texts[0],
@@ -107,7 +117,11 @@ def route_row(page: dict, fields: dict) -> dict:
 
 
 def leg_row(page: dict, fields: dict, latest: dict | None) -> dict | None:
-    times = {name.removesuffix("_text"): clock(text) for name, text in fields.items() if name.startswith(("departure", "arrival"))}
+    times = {
+        name.removesuffix("_text"): clock(text)
+        for name, text in fields.items()
+        if name.startswith(("departure", "arrival"))
+    }
     if page["icao24"] is None or not fields["has_summary"] or not times["departure_scheduled"]:
         return None
     line = (fields["status_text"] or "").replace("\n", " ").lower()
@@ -115,11 +129,15 @@ def leg_row(page: dict, fields: dict, latest: dict | None) -> dict | None:
     status = ["departing", "en route", "arrived", "unknown"][phase.lastindex - 1]
     day = page["fetched_at"].date()
     key = "_".join([page["callsign"], page["icao24"], str(day), times["departure_scheduled"][:5]])
-    row = dict(unique_key=key, callsign=page["callsign"], icao24=page["icao24"], flight_date=day, **times, status=status)
+    row = dict(
+        unique_key=key, callsign=page["callsign"], icao24=page["icao24"], flight_date=day, **times, status=status
+    )
     if status != "arrived":
         row["arrival_actual"] = None
     if latest and latest["unique_key"] == key:
-        row.update({name: latest[name] for name in ("flight_date", *times) if latest[name] is not None or "actual" not in name})
+        row.update(
+            {name: latest[name] for name in ("flight_date", *times) if latest[name] is not None or "actual" not in name}
+        )
     elif status in ("departing", "unknown"):
         row["departure_actual"] = None
     return row
@@ -148,7 +166,14 @@ def sightings_in(snapshot: dict) -> list[dict]:
         sighting = {name: _number(slots.get(slot)) for name, slot in SLOTS.items()}
         sighting.update(icao24=slots.get(0), callsign=(slots.get(1) or "").strip().upper(), on_ground=slots.get(8))
         if sighting["callsign"].startswith("AFR") and None not in (sighting["longitude"], sighting["latitude"]):
-            found.append(dict(sighting, snapshot_id=snapshot["snapshot_id"], vector_no=vector_no, observed_at=snapshot["observed_at"]))
+            found.append(
+                dict(
+                    sighting,
+                    snapshot_id=snapshot["snapshot_id"],
+                    vector_no=vector_no,
+                    observed_at=snapshot["observed_at"],
+                )
+            )
     return found if snapshot["status_code"] == "200" else []
 
 
@@ -161,9 +186,17 @@ class Tracker:
         self.positions, self.runs, self.refusals = [], [], []
         pages = sorted(pages, key=lambda page: (page["fetched_at"], page["fetch_id"]))
         responses = sorted(responses, key=lambda response: (response["fetched_at"], response["response_id"]))
-        self._pages = {(page["snapshot_id"], page["callsign"], page["icao24"]): page for page in pages if page["icao24"] is not None}
-        self._responses = {(answer["snapshot_id"], answer["latitude"], answer["longitude"]): answer for answer in responses}
-        snapshots = [snapshot for _, snapshot in sorted({snapshot["snapshot_id"]: snapshot for snapshot in snapshots}.items())]
+        self._pages = {
+            (page["snapshot_id"], page["callsign"], page["icao24"]): page
+            for page in pages
+            if page["icao24"] is not None
+        }
+        self._responses = {
+            (answer["snapshot_id"], answer["latitude"], answer["longitude"]): answer for answer in responses
+        }
+        snapshots = [
+            snapshot for _, snapshot in sorted({snapshot["snapshot_id"]: snapshot for snapshot in snapshots}.items())
+        ]
         for now in sorted({snapshot["observed_at"] for snapshot in snapshots}):
             self._poll(now, [snapshot for snapshot in snapshots if snapshot["observed_at"] == now])
 
@@ -190,7 +223,14 @@ class Tracker:
         for sighting, target, row in loads["scrape"] + loads["direct"]:
             counts[f"{target}_attempted"] += 1
             if outcome := self._refusal(target, row):
-                self.refusals.append(dict(snapshot_id=sighting["snapshot_id"], vector_no=sighting["vector_no"], target=target, outcome=outcome))
+                self.refusals.append(
+                    dict(
+                        snapshot_id=sighting["snapshot_id"],
+                        vector_no=sighting["vector_no"],
+                        target=target,
+                        outcome=outcome,
+                    )
+                )
             else:
                 counts[f"{target}_written"] += 1
                 self._write(target, row, now)
@@ -213,15 +253,28 @@ class Tracker:
             return "skipped"
         if any(len(row.get(name) or "") > limit for name, limit in LIMITS.items()):
             return "too_long"
-        has_parent = {"static": True, "dynamic": row["callsign"] in self.routes, "live": row.get("unique_key") in self.legs}
+        has_parent = {
+            "static": True,
+            "dynamic": row["callsign"] in self.routes,
+            "live": row.get("unique_key") in self.legs,
+        }
         return None if has_parent[target] else "no_parent"
 
     def _write(self, target: str, row: dict, now: datetime) -> None:
         if target == "static":
             route = self.routes.setdefault(row["callsign"], dict(row))
-            route.update({name: row[name] for name in ("airline_name", "origin_code", "destination_code") if row[name] not in (None, "Unknown Airline")})
+            route.update(
+                {
+                    name: row[name]
+                    for name in ("airline_name", "origin_code", "destination_code")
+                    if row[name] not in (None, "Unknown Airline")
+                }
+            )
         elif target == "dynamic":
             leg = self.legs.setdefault(row["unique_key"], dict(row))
-            leg.update({name: row[name] for name in ("status", "departure_actual", "arrival_actual") if row[name] is not None}, last_update=now)
+            leg.update(
+                {name: row[name] for name in ("status", "departure_actual", "arrival_actual") if row[name] is not None},
+                last_update=now,
+            )
         else:
             self.positions.append(row)

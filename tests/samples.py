@@ -9,7 +9,9 @@ from tests.support import at
 
 def series(metric: str, values: dict[float, float | None], **labels: str | None) -> list[dict]:
     """Samples of one series from its values by minute, still without ids."""
-    return [dict(metric=metric, labels=list(labels.items()), ts=at(minute), value=value) for minute, value in values.items()]
+    return [
+        dict(metric=metric, labels=list(labels.items()), ts=at(minute), value=value) for minute, value in values.items()
+    ]
 
 
 def numbered(samples: list[dict]) -> list[dict]:
@@ -37,6 +39,10 @@ def restless_samples(seed: int = 1) -> list[dict]:
             samples += series(metric, dict.fromkeys(list(taken)[::25], 99), status="production", site=site)
         for bound in ("0.1", "0.5", "0.50", "2", "+Inf", "high"):
             for handler in ("/a", "/b"):
-                counts = {minute: (minute + 60) % 23 * chance.uniform(4, 5) for minute in range(-60, 0) if chance.random() < 0.55}
+                counts = {
+                    minute: (minute + 60) % 23 * chance.uniform(4, 5)
+                    for minute in range(-60, 0)
+                    if chance.random() < 0.55
+                }
                 samples += series("http_request_duration_seconds_bucket", counts, site=site, le=bound, handler=handler)
     return numbered(samples)

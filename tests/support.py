@@ -118,7 +118,9 @@ def _plain(value):
 
 def _sort_key(row: dict) -> tuple:
     values = [row[name] for name in sorted(row)]
-    return [repr(value) for value in values if not isinstance(value, float)], [f"{value:.6g}" for value in values if isinstance(value, float)]
+    return [
+        repr(value) for value in values if not isinstance(value, float)
+    ], [f"{value:.6g}" for value in values if isinstance(value, float)]
 
 
 def _close(left, right) -> bool:

@@ -13,8 +13,12 @@ from tests.support import rows_of
 @pytest.fixture
 def evaluate(spark):
     def apply(function, values, kind="string"):
-        inputs = spark.range(1).select(F.explode(F.array(*(F.lit(value).cast(kind) for value in values))).alias("value"))
-        return dict(zip(values, (row["result"] for row in rows_of(inputs.select(function(F.col("value")).alias("result"))))))
+        inputs = spark.range(1).select(
+            F.explode(F.array(*(F.lit(value).cast(kind) for value in values))).alias("value")
+        )
+        return dict(
+            zip(values, (row["result"] for row in rows_of(inputs.select(function(F.col("value")).alias("result")))))
+        )
 
     return apply
 
@@ -58,14 +62,22 @@ def test_functions_of_text(evaluate, function):
 
 
 def test_only_real_clocks_make_instants(evaluate):
-    cases = {"02:30:59": datetime(2026, 3, 8, 2, 30, 59), "24:00:00": None, "2:30:00": None, "02:30:00\n": None, None: None}
+    cases = {
+        "02:30:59": datetime(2026, 3, 8, 2, 30, 59),
+        "24:00:00": None,
+        "2:30:00": None,
+        "02:30:00\n": None,
+        None: None,
+    }
     assert evaluate(lambda clock: times.at_clock(F.lit(date(2026, 3, 8)), clock), cases) == cases
 
 
 def test_days_are_utc_days_of_24_hours(evaluate):
     moments = [datetime(2026, 3, 8, 1, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, 59, tzinfo=UTC)]
     assert list(evaluate(times.utc_date, moments, "timestamp").values()) == [date(2026, 3, 8), date(1969, 12, 31)]
-    assert evaluate(lambda time: times.shifted(time, timedelta(days=1)), moments, "timestamp")[moments[0]] == datetime(2026, 3, 9, 1)
+    assert evaluate(
+        lambda time: times.shifted(time, timedelta(days=1)), moments, "timestamp"
+    )[moments[0]] == datetime(2026, 3, 9, 1)
 
 
 def test_search_patterns(evaluate):

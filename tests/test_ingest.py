@@ -44,7 +44,9 @@ def test_sample_data(spark, data, store):
     tracker = track(data)
     assert_ingested(store, data, tracker)
     gained = Counter(row["unique_key"] for row in tracker.positions)
-    expected = [{**leg, **tracker.routes[leg["callsign"]], "new_positions": gained[key]} for key, leg in tracker.legs.items()]
+    expected = [
+        {**leg, **tracker.routes[leg["callsign"]], "new_positions": gained[key]} for key, leg in tracker.legs.items()
+    ]
     assert_same_rows(result, [{name: row[name] for name in result.columns} for row in expected])
 
     assert_same_rows(plans.ingest_run_metrics(spark, data, out=store.root), tracker.runs)

@@ -42,7 +42,12 @@ def contradictory_loads(count: int) -> list[dict]:
         )
         airline = pick([None, "", "Unknown Airline", f"Air {load_id}"])
         rows = {
-            "static_row": route(callsign, airline_name=airline, origin_code=pick([None, "", "CCC", "LONG"]), commercial_flight=pick([None, False])),
+            "static_row": route(
+                callsign,
+                airline_name=airline,
+                origin_code=pick([None, "", "CCC", "LONG"]),
+                commercial_flight=pick([None, False]),
+            ),
             "dynamic_row": of_leg,
             "live_row": position(0, of_leg, request_id=mostly("poll", None), global_condition=mostly("Fog", "x" * 101)),
         }
@@ -101,7 +106,11 @@ def test_refused_rows_are_quarantined_whole_and_once(spark, store, folder):
 def test_only_a_latest_leg_silent_for_over_90_minutes_is_closed(spark, store, folder):
     def close(seen_at):
         sightings = Table("sightings", record(callsign=TEXT, icao24=TEXT, observed_at=INSTANT))
-        seen = frame(spark, sightings, (dict(callsign=callsign, icao24="aaa", observed_at=seen_at) for callsign in ("AFR1", "AFR2")))
+        seen = frame(
+            spark,
+            sightings,
+            (dict(callsign=callsign, icao24="aaa", observed_at=seen_at) for callsign in ("AFR1", "AFR2")),
+        )
         return list(by_key(maintenance.close_timed_out_legs(store, seen), "unique_key"))
 
     assert close(T0) == []
@@ -123,7 +132,7 @@ def test_reset_clears_positions_only_if_asked_and_never_reuses_their_numbers(sto
 
 def test_a_deleted_route_takes_the_positions_of_its_legs(store, folder):
     maintenance.delete_routes(store, ["AFR1", "never stored"])
-    maintenance.compact_positions(store, [date(2026, 3, 2)])
+    maintenance.compact(store, days=[date(2026, 3, 2)])
 
     left = [list(by_key(store.read(table), table.columns[0])) for table in TRACKING_TABLES]
     assert left == [["AFR2"], ["elsewhere"], [9]]
@@ -137,5 +146,8 @@ def test_a_refreshed_flight_list_equals_a_recomputed_one(spark, store, folder):
     changes = flight_list.refresh_flight_list(store, at(58))
 
     assert_same_rows(changes, connect(folder).sql(loading_sql.REFRESH_DELAYS_AFTER_LOAD).to_arrow_table())
-    assert_same_rows(store.read(flight_list.FLIGHT_LIST), listed_legs(store.read(LEGS), at(58)).select(*flight_list.FLIGHT_LIST.columns))
+    assert_same_rows(
+        store.read(flight_list.FLIGHT_LIST),
+        listed_legs(store.read(LEGS), at(58)).select(*flight_list.FLIGHT_LIST.columns),
+    )
     assert flight_list.refresh_flight_list(store, at(58)).isEmpty()

@@ -65,7 +65,9 @@ def test_the_loaded_model_predicts_what_the_trained_one_did(trained, predictions
     store, registry, challenger, _ = trained
     direct = by_key(challenger.model.transform(scoring_rows(store.read(POSITIONS), store.read(LEGS), AS_OF)), "indice")
 
-    assert {key: row["prediction"] for key, row in predictions.items()} == {key: row["prediction"] for key, row in direct.items()}
+    assert {key: row["prediction"] for key, row in predictions.items()} == {
+        key: row["prediction"] for key, row in direct.items()
+    }
     table = pd.DataFrame(predictions.values())
     late = table[table.departure_difference.between(1, 300)]
     assert late.departure_difference.rank().corr(late.predicted_delay.rank()) > 0.5
@@ -99,10 +101,15 @@ def test_the_split_is_a_fifth_and_ignores_the_layout(spark):
 
 def test_encoding_of_gaps_and_unseen_text(spark, tmp_path):
     table = POSITIONS.widened(departure_difference=DOUBLE)
-    known = [dict(indice=n, callsign=text, velocity=speed) for n, (text, speed) in enumerate([("b", 1), ("B", 3), ("", math.nan), (None, None)])]
+    known = [
+        dict(indice=n, callsign=text, velocity=speed)
+        for n, (text, speed) in enumerate([("b", 1), ("B", 3), ("", math.nan), (None, None)])
+    ]
     encoder = Encoder.fit(frame(spark, table, known), str(tmp_path / "encoder"))
 
-    rows = rows_of(encoder.transform(frame(spark, table, [*known, dict(indice=4, callsign="new", velocity=9)])).orderBy("indice"))
+    rows = rows_of(
+        encoder.transform(frame(spark, table, [*known, dict(indice=4, callsign="new", velocity=9)])).orderBy("indice")
+    )
 
     assert [(row["callsign_code"], row["velocity"]) for row in rows] == [(2, 1), (1, 3), (0, 2), (-1, 2), (-1, 9)]
     assert {(row["longitude"], row["icao24_code"]) for row in rows} == {(0, -1)}
@@ -118,7 +125,10 @@ def test_retraining_resumes_and_the_cache_follows_the_registry(spark, small_data
     training.retrain(store, registry, AS_OF, cutoffs[:1], SAPLINGS)
     training.retrain(store, registry, AS_OF, cutoffs, SAPLINGS)
     runs = rows_of(plans.retrain_and_promote(spark, small_data, cutoffs=cutoffs, out=str(tmp_path)).orderBy("cutoff"))
-    assert [(run["r2"] is None, run["promoted"], run["version"]) for run in runs] == [(True, False, None), (False, True, 1)]
+    assert [(run["r2"] is None, run["promoted"], run["version"]) for run in runs] == [
+        (True, False, None),
+        (False, True, 1),
+    ]
 
     now = [0]
     cache = ModelCache(registry, clock=lambda: now[0])
@@ -145,7 +155,14 @@ def test_retraining_resumes_and_the_cache_follows_the_registry(spark, small_data
 def test_a_challenger_faces_the_champion_of_the_imported_runs(spark, small_data, tmp_path):
     for table in (LEGS, POSITIONS):
         land(tmp_path, table, stored_rows(small_data, table))
-    land(tmp_path, MODEL_RUNS, (dict(run_id=n, model_name="arrival_delay", run_ts=at(n), r2=r2, latency_ms=1) for n, r2 in enumerate([0.1, 0.3, 0.2])))
+    land(
+        tmp_path,
+        MODEL_RUNS,
+        (
+            dict(run_id=n, model_name="arrival_delay", run_ts=at(n), r2=r2, latency_ms=1)
+            for n, r2 in enumerate([0.1, 0.3, 0.2])
+        ),
+    )
 
     (run,) = rows_of(plans.train_delay_model(spark, str(tmp_path), out=str(tmp_path / "out")))
 
@@ -168,7 +185,13 @@ def test_ties_and_broken_scores_in_the_logs(spark, tmp_path):
         for n in range(120)
     ]
     calls = [
-        dict(call_id=n, called_at=at(n * 11 % 1000), server_name="a", model_name=pick(["one", "one", "One", "none"]), predictions=[])
+        dict(
+            call_id=n,
+            called_at=at(n * 11 % 1000),
+            server_name="a",
+            model_name=pick(["one", "one", "One", "none"]),
+            predictions=[],
+        )
         for n in range(1200)
     ]
     land(tmp_path, MODEL_RUNS, runs)
@@ -177,5 +200,11 @@ def test_ties_and_broken_scores_in_the_logs(spark, tmp_path):
     decisions = plans.promote_challengers(spark, str(tmp_path))
     assert_same_rows(decisions, connect(tmp_path).sql(model_sql.PROMOTE_CHALLENGERS).to_arrow_table())
     decided = by_key(decisions, "run_id")
-    assert all(wins(run["r2"], run["latency_ms"], decided[run["run_id"]]["champion_r2"]) == decided[run["run_id"]]["promoted"] for run in runs)
-    assert_same_rows(plans.resolve_served_model(spark, str(tmp_path)), connect(tmp_path).sql(model_sql.RESOLVE_SERVED_MODEL).to_arrow_table())
+    assert all(
+        wins(run["r2"], run["latency_ms"], decided[run["run_id"]]["champion_r2"]) == decided[run["run_id"]]["promoted"]
+        for run in runs
+    )
+    assert_same_rows(
+        plans.resolve_served_model(spark, str(tmp_path)),
+        connect(tmp_path).sql(model_sql.RESOLVE_SERVED_MODEL).to_arrow_table(),
+    )

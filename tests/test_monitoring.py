@@ -20,7 +20,15 @@ def samples_of(spark, *all_series):
 
 @pytest.mark.parametrize(
     "name",
-    ["metric_latest", "metric_increase_rate", "metric_or_default", "metric_state_timeline", "api_latency_p95", "ingest_throughput", "evaluate_alerts"],
+    [
+        "metric_latest",
+        "metric_increase_rate",
+        "metric_or_default",
+        "metric_state_timeline",
+        "api_latency_p95",
+        "ingest_throughput",
+        "evaluate_alerts",
+    ],
 )
 def test_restless_series_match_sql(spark, tmp_path, name):
     land(tmp_path, METRIC_SAMPLES, restless_samples())
@@ -36,7 +44,9 @@ def test_a_sample_serves_steps_for_less_than_five_minutes(spark):
 
 
 def test_selection_by_name_value_and_whole_pattern(spark):
-    samples = samples_of(spark, *(series(metric, {0: 1.0}, name=name) for metric in ("up", "down") for name in ("api", "api-docs", None)))
+    samples = samples_of(
+        spark, *(series(metric, {0: 1.0}, name=name) for metric in ("up", "down") for name in ("api", "api-docs", None))
+    )
 
     def chosen(*arguments, **options):
         return sorted(row["series"] for row in rows_of(select_series(samples, *arguments, **options)))
@@ -46,7 +56,9 @@ def test_selection_by_name_value_and_whole_pattern(spark):
 
 
 def test_increase_counts_through_a_reset_and_stops_at_zero(spark):
-    samples = samples_of(spark, series("resets", {6: 100.0, 7: 110.0, 8: 5.0, 9: 15.0}), series("young", {8: 1.0, 9: 11.0, 10: 21.0}))
+    samples = samples_of(
+        spark, series("resets", {6: 100.0, 7: 110.0, 8: 5.0, 9: 15.0}), series("young", {8: 1.0, 9: 11.0, 10: 21.0})
+    )
     rows = by_key(increases(select_series(samples)), "metric", "step_ts")
     assert rows["resets", at(10)]["increase"] == pytest.approx(25 * 5 / 3)
     assert rows["resets", at(12)]["increase"] == pytest.approx(10 * (1 + 0.5 + 0.5))
@@ -64,7 +76,9 @@ def test_any_window_and_step_give_a_steady_counter_its_rate(spark):
 
 
 def test_a_configured_rule_holds_fires_and_recovers(spark):
-    rules = rules_from_json('[{"name": "hot", "metric": "heat", "comparison": "above", "threshold": 5, "hold": 120, "keep_firing": 240}]')
+    rules = rules_from_json(
+        '[{"name": "hot", "metric": "heat", "comparison": "above", "threshold": 5, "hold": 120, "keep_firing": 240}]'
+    )
     heat = dict(zip(range(0, 22, 2), [9, 0, 9, 9, 0, 0, 9, 0, 0, 0, 9])) | {30: 9}
     states = rows_of(evaluate_alerts(samples_of(spark, series("heat", heat)), rules).orderBy("step_ts"))
     assert [row["state"] for row in states] == (

@@ -10,7 +10,9 @@ from tests.support import T0, by_key, connect, frame, leg, stored_rows
 
 
 def test_quantile_estimates(spark, data):
-    statement = f"SELECT airline_name, list(arrival_difference) FROM {ARRIVALS} JOIN flight_static USING (callsign) GROUP BY 1"
+    statement = (
+        f"SELECT airline_name, list(arrival_difference) FROM {ARRIVALS} JOIN flight_static USING (callsign) GROUP BY 1"
+    )
     delays = dict(connect(data).sql(statement).fetchall())
     estimates = by_key(reports.approx_delay_quantiles(spark, data), "airline_name")
 
@@ -30,7 +32,12 @@ def test_traffic_estimates(spark, data):
 
     assert estimates.keys() == {row["observed_at"].date() for row in positions}
     assert sum(row["positions"] for row in estimates.values()) == len(positions)
-    counted = {"aircraft": ("icao24", 1), "callsigns": ("callsign", 1), "polls": ("request_id", 1), "aircraft_7d": ("icao24", 7)}
+    counted = {
+        "aircraft": ("icao24", 1),
+        "callsigns": ("callsign", 1),
+        "polls": ("request_id", 1),
+        "aircraft_7d": ("icao24", 7),
+    }
     for day, estimate in estimates.items():
         for name, (column, days) in counted.items():
             exact = len({row[column] for row in positions if 0 <= (day - row["observed_at"].date()).days < days})
@@ -44,7 +51,9 @@ def test_a_delay_is_traced_back_over_weeks(spark):
         return leg(f"hop {number}", flight_date=due.date(), status="arrived", **clocks)
 
     # Each turnaround takes exactly the 90 minutes allowed, but the one before hop 200 takes a second more.
-    hops = [hop(number, datetime(2026, 1, 1) + timedelta(hours=2 * number, seconds=number >= 200)) for number in range(230)]
+    hops = [
+        hop(number, datetime(2026, 1, 1) + timedelta(hours=2 * number, seconds=number >= 200)) for number in range(230)
+    ]
     chains = by_key(knock_on_delay_chains(frame(spark, LEGS, hops), T0), "unique_key")
 
     found = [(chains[f"hop {number}"]["root_key"], chains[f"hop {number}"]["depth"]) for number in range(230)]

@@ -79,17 +79,33 @@ def test_route_search_covers_only_what_is_flying(routes, legs):
 
 
 def test_documents_continue_on_further_pages(routes, legs, positions):
-    pages = by_key(documents.flight_documents(documents.route_legs(routes, legs, T0), positions, legs_per_page=2), "callsign", "page")
+    pages = by_key(
+        documents.flight_documents(documents.route_legs(routes, legs, T0), positions, legs_per_page=2),
+        "callsign",
+        "page",
+    )
 
     assert sorted(pages) == [("AFR1", 1), ("AFR1", 2), ("AFR2", 1), ("AFR3", 1)]
     history = pages["AFR1", 1]["history"] + pages["AFR1", 2]["history"]
-    assert [(item["unique_key"], len(item["live_data"])) for item in history] == [("landed 1", 1), ("landed 2", 0), ("landed 3", 0)]
+    assert [(item["unique_key"], len(item["live_data"])) for item in history] == [
+        ("landed 1", 1),
+        ("landed 2", 0),
+        ("landed 3", 0),
+    ]
     track = pages["AFR1", 1]["live"][0]["live_data"]
     assert [point["indice"] for point in track] == [2, 1, 3, 4]
     assert track[0]["velocity"] is None
     assert pages["AFR3", 1]["history"] == pages["AFR3", 1]["live"] == []
 
 
+def test_a_long_track_continues_in_further_parts(routes, legs, positions):
+    rows = documents.flight_documents(documents.route_legs(routes, legs, T0), positions, positions_per_part=3)
+    first, second = rows_of(rows.where("callsign = 'AFR1'").orderBy("part"))
+
+    assert [[point["indice"] for point in part["live"][0]["live_data"]] for part in (first, second)] == [[2, 1, 3], [4]]
+    assert (len(first["history"]), second["history"], second["airline_name"]) == (3, [], "Test Air")
+
+
 def test_look_up_by_callsign(routes, legs, positions):
     (page,) = rows_of(documents.find_flight(routes, legs, positions, T0, "AFR2"))
     assert [item["unique_key"] for item in page["live"]] == ["other"]
@@ -101,6 +117,10 @@ def test_exported_documents_hold_what_the_outline_lists(spark, small_data, tmp_p
     outline = rows_of(plans.merged_flight(spark, small_data, out=str(tmp_path)))
 
     pages = [json.loads(line) for file in Path(tmp_path).glob("*/*.json") for line in file.read_bytes().splitlines()]
-    written = {item["unique_key"]: [point["indice"] for point in item["live_data"]] for page in pages for item in page["history"] + page["live"]}
+    written = {
+        item["unique_key"]: [point["indice"] for point in item["live_data"]]
+        for page in pages
+        for item in page["history"] + page["live"]
+    }
     assert written == {row["unique_key"]: row["position_ids"] for row in outline if row["unique_key"]}
     assert {page["callsign"] for page in pages} == {row["callsign"] for row in outline}

@@ -10,23 +10,44 @@ from flightspark.plans import serving as plans
 from flightspark.sources import exports, geography
 from flightspark.sources.feed import count_source_errors, extract_sightings
 from flightspark.sources.weather import read_weather
-from flightspark.tables import AIRPORT_RECORDS, AIRPORTS, COUNTRIES, POSITIONS, SNAPSHOTS, WEATHER_FIELDS, WEATHER_RESPONSES
+from flightspark.tables import (
+    AIRPORT_RECORDS,
+    AIRPORTS,
+    COUNTRIES,
+    POSITIONS,
+    SNAPSHOTS,
+    WEATHER_FIELDS,
+    WEATHER_RESPONSES,
+)
 from tests.landings import state_vector
 from tests.support import T0, assert_same_rows, at, by_key, frame, leg, position, rows_of
 
 
 def snapshots(spark, *bodies):
-    rows = [dict(snapshot_id=number, observed_at=T0, status_code="200", body=body) for number, body in enumerate(bodies)]
+    rows = [
+        dict(snapshot_id=number, observed_at=T0, status_code="200", body=body) for number, body in enumerate(bodies)
+    ]
     return frame(spark, SNAPSHOTS, rows + rows)
 
 
 def test_a_bad_vector_or_body_spoils_only_itself(spark):
     good = state_vector("abc", "\tafr1  ", longitude=0, latitude=0)
-    vectors = [None, 7, {"a": 1}, ["abc", "AFR2"], good, good[:7], [*good[:9], "n/a"], state_vector("abc", "AFR3", longitude=None)]
+    vectors = [
+        None,
+        7,
+        {"a": 1},
+        ["abc", "AFR2"],
+        good,
+        good[:7],
+        [*good[:9], "n/a"],
+        state_vector("abc", "AFR3", longitude=None),
+    ]
     whole = json.dumps({"states": [good], "time": 1})
     others = [None, "", "[]", "{}", '{"states": null}', '{"states": 3}', whole[:-3], whole.replace('"', "'")]
 
-    found = by_key(extract_sightings(snapshots(spark, json.dumps({"states": vectors}), *others)), "snapshot_id", "vector_no")
+    found = by_key(
+        extract_sightings(snapshots(spark, json.dumps({"states": vectors}), *others)), "snapshot_id", "vector_no"
+    )
 
     assert {key: (row["callsign"], row["longitude"], row["velocity"]) for key, row in found.items()} == {
         (0, 4): ("AFR1", 0, 200.5),
@@ -37,7 +58,12 @@ def test_a_bad_vector_or_body_spoils_only_itself(spark):
 
 @pytest.mark.parametrize(
     ("prefixes", "expected"),
-    [("dlh", {"DLH2"}), (["afr", "Dlh"], {"AFR1", "DLH2"}), (None, {"AFR1", "DLH2", "KLM3", ""}), ([], {"AFR1", "DLH2", "KLM3", ""})],
+    [
+        ("dlh", {"DLH2"}),
+        (["afr", "Dlh"], {"AFR1", "DLH2"}),
+        (None, {"AFR1", "DLH2", "KLM3", ""}),
+        ([], {"AFR1", "DLH2", "KLM3", ""}),
+    ],
 )
 def test_prefixes(spark, prefixes, expected):
     body = json.dumps({"states": [state_vector("abc", callsign) for callsign in ("AFR1", "dlh2", "KLM3", None)]})
@@ -48,18 +74,37 @@ def test_error_kinds(spark):
     codes = ["200", "404", "503", "5030", "429", "timeout"]
     rows = [dict(snapshot_id=number, observed_at=T0, status_code=code) for number, code in enumerate(codes)]
     counts = by_key(count_source_errors(frame(spark, SNAPSHOTS, rows + rows)), "error_kind")
-    assert {kind: row["errors"] for kind, row in counts.items()} == {"401": 0, "429": 1, "500": 0, "503": 1, "network_error": 3, "auth_error": 0}
+    assert {kind: row["errors"] for kind, row in counts.items()} == {
+        "401": 0,
+        "429": 1,
+        "500": 0,
+        "503": 1,
+        "network_error": 3,
+        "auth_error": 0,
+    }
     assert all(row["quota_exceeded"] for row in counts.values())
 
 
 def test_weather_fields_fail_one_by_one(spark):
-    good = json.dumps({"current": {"temp_c": "n/a", "cloud": 75, "vis_km": [1], "condition": {"text": ' Fog, "é"\n'}}, "more": 1})
-    answers = [(200, good), (200, '{"current": {"condition": "Fog", "cloud": 5}}'), (500, good), (None, good), (200, good[:-4]), (200, None)]
+    good = json.dumps(
+        {"current": {"temp_c": "n/a", "cloud": 75, "vis_km": [1], "condition": {"text": ' Fog, "é"\n'}}, "more": 1}
+    )
+    answers = [
+        (200, good),
+        (200, '{"current": {"condition": "Fog", "cloud": 5}}'),
+        (500, good),
+        (None, good),
+        (200, good[:-4]),
+        (200, None),
+    ]
     rows = [dict(response_id=number, status_code=code, body=body) for number, (code, body) in enumerate(answers)]
 
     readings = by_key(read_weather(frame(spark, WEATHER_RESPONSES, rows + rows)), "response_id")
 
-    known = [{name: readings[number][name] for name in WEATHER_FIELDS if readings[number][name] is not None} for number in range(6)]
+    known = [
+        {name: readings[number][name] for name in WEATHER_FIELDS if readings[number][name] is not None}
+        for number in range(6)
+    ]
     assert known == [{"cloud_coverage": 75, "global_condition": ' Fog, "é"\n'}, {"cloud_coverage": 5}, {}, {}, {}, {}]
 
 
@@ -79,7 +124,9 @@ AIRPORT_FILE = [
 @pytest.mark.parametrize("from_file", [False, True])
 def test_airports_load_once_and_rejects_are_kept(spark, store, tmp_path, from_file):
     (tmp_path / "airports.csv").write_text("\n".join(AIRPORT_FILE))
-    records = frame(spark, AIRPORT_RECORDS, ({"record_no": 10 + n, "record_text": text} for n, text in enumerate(AIRPORT_FILE)))
+    records = frame(
+        spark, AIRPORT_RECORDS, ({"record_no": 10 + n, "record_text": text} for n, text in enumerate(AIRPORT_FILE))
+    )
     if from_file:
         fields = geography.read_delimited(spark, str(tmp_path / "airports.csv"), geography.AIRPORT_LAYOUT)
     else:
@@ -105,14 +152,43 @@ def test_a_stored_country_wins_over_a_later_file(spark, store, tmp_path):
     load("first.csv", ("Aland", "ZZ"), ("Aland", "AA"), ("Aland", ""), ("aland", ""), ("", "NO"))
     load("second.csv", ("Aland", "00"), ("Bland", "BB"))
 
-    assert {name: row["country_code"] for name, row in by_key(store.read(COUNTRIES), "country_name").items()} == {"Aland": "AA", "aland": None, "Bland": "BB"}
+    assert {name: row["country_code"] for name, row in by_key(store.read(COUNTRIES), "country_name").items()} == {
+        "Aland": "AA",
+        "aland": None,
+        "Bland": "BB",
+    }
 
 
 def test_csv_export_loses_nothing_and_replaces_the_last(spark, tmp_path):
-    texts = [None, "", " ", '""', '"', "a,b", "\\N", "back\\", '\\"', " padded\t", "two\nlines", "cr\rlf\r\n", "\r", "Мгла 🌫", "#", "null", "\0"]
+    texts = [
+        None,
+        "",
+        " ",
+        '""',
+        '"',
+        "a,b",
+        "\\N",
+        "back\\",
+        '\\"',
+        " padded\t",
+        "two\nlines",
+        "cr\rlf\r\n",
+        "\r",
+        "Мгла 🌫",
+        "#",
+        "null",
+        "\0",
+    ]
     numbers = [0.1 + 0.2, 5e-324, -0.0, float("nan"), float("-inf"), None]
     rows = [
-        position(n, leg("key"), global_condition=text, request_id=text, velocity=numbers[n % len(numbers)], observed_at=at(microseconds=n))
+        position(
+            n,
+            leg("key"),
+            global_condition=text,
+            request_id=text,
+            velocity=numbers[n % len(numbers)],
+            observed_at=at(microseconds=n),
+        )
         for n, text in enumerate(texts)
     ]
     positions = frame(spark, POSITIONS, rows)
@@ -122,7 +198,9 @@ def test_csv_export_loses_nothing_and_replaces_the_last(spark, tmp_path):
 
     read_back = exports.read_csv_export(spark, str(tmp_path), POSITIONS.schema)
     assert repr(rows_of(read_back.orderBy("indice"))) == repr(rows_of(positions))
-    assert {file.read_bytes().split(b"\n")[0].decode() for file in tmp_path.glob("*/*.csv")} == {",".join(POSITIONS.columns)}
+    assert {file.read_bytes().split(b"\n")[0].decode() for file in tmp_path.glob("*/*.csv")} == {
+        ",".join(POSITIONS.columns)
+    }
 
 
 def test_json_export_spells_out_nulls_and_keeps_microseconds(spark, data):
@@ -133,4 +211,7 @@ def test_json_export_spells_out_nulls_and_keeps_microseconds(spark, data):
     for row in rows_of(exported):
         record = json.loads(row.pop("record"))
         assert list(record) == flights.columns
-        assert record == {name: f"{value:%Y-%m-%dT%H:%M:%S.%f}Z" if isinstance(value, datetime) else value for name, value in row.items()}
+        assert record == {
+            name: f"{value:%Y-%m-%dT%H:%M:%S.%f}Z" if isinstance(value, datetime) else value
+            for name, value in row.items()
+        }

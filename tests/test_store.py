@@ -61,6 +61,19 @@ def test_replacing_a_day_leaves_the_files_of_other_days(spark, store, tmp_path,
     assert keys(read_table(spark, str(tmp_path), LEGS)) == {"monday", "tuesday"}
 
 
+def test_replaced_writes_are_listed_as_unused_and_stay_readable(spark, store):
+    with store.transaction() as change:
+        change.replace(LEGS, frame(spark, LEGS, TWO_DAYS))
+    old = store.read(LEGS)
+    with store.transaction() as change:
+        change.replace(LEGS, old.limit(1))
+        assert store.unused_folders() == []
+
+    (unused,) = store.unused_folders()
+    assert all(urlparse(file).path.startswith(urlparse(unused).path) for file in old.inputFiles())
+    assert keys(old) == {"monday", "tuesday"}
+
+
 def test_a_store_can_stand_in_for_a_data_folder(spark, store, tmp_path):
     with store.transaction() as change:
         change.replace(LEGS, frame(spark, LEGS, TWO_DAYS))
@@ -74,7 +87,9 @@ def test_a_store_can_stand_in_for_a_data_folder(spark, store, tmp_path):
 
 
 def test_set_up_refuses_another_schema(spark, store, tmp_path):
-    frame(spark, LEGS, TWO_DAYS).withColumn("flight_date", F.lit("monday")).write.parquet(str(tmp_path / "flight_dynamic.parquet"))
+    frame(spark, LEGS, TWO_DAYS).withColumn("flight_date", F.lit("monday")).write.parquet(
+        str(tmp_path / "flight_dynamic.parquet")
+    )
     with pytest.raises(SchemaMismatch, match="flight_date:string"):
         initialize_store(store, str(tmp_path), [LEGS])
     assert not store.has(LEGS)

@@ -30,7 +30,9 @@ def assert_resumes(spark, folder, query, statement, landings) -> None:
     for landing in landings:
         for table, rows in landing.items():
             land(folder, table, rows)
-        assert_same_rows(query(spark, str(folder), out=str(folder / "out")), connect(folder).sql(statement).to_arrow_table())
+        assert_same_rows(
+            query(spark, str(folder), out=str(folder / "out")), connect(folder).sql(statement).to_arrow_table()
+        )
 
 
 def test_leg_state(spark, tmp_path):
@@ -43,22 +45,39 @@ def test_leg_state(spark, tmp_path):
             status=pick(["departing", "en route", "arrived"]),
             departure_actual=pick([None, None, f"{load_id % 24:02d}:00:00"]),
         )
-        loads.append(dict(load_id=load_id * 37 % 1000, observed_at=at(minute), scraped=True, dynamic_row=pick([observed] * 9 + [None])))
+        loads.append(
+            dict(
+                load_id=load_id * 37 % 1000,
+                observed_at=at(minute),
+                scraped=True,
+                dynamic_row=pick([observed] * 9 + [None]),
+            )
+        )
     landings = [{PENDING_LOADS: rows} for rows in [*deliveries(loads, "observed_at"), loads[:5]]]
     assert_resumes(spark, tmp_path, streams.stream_leg_state, streams_sql.LEG_CHANGES, landings)
 
 
 def test_load_windows(spark, small_data, tmp_path):
     landings = [{PENDING_LOADS: rows} for rows in deliveries(stored_rows(small_data, PENDING_LOADS), "observed_at")]
-    assert_resumes(spark, tmp_path, streams.stream_load_windows, streams_sql.LOAD_WINDOWS, [landings[place] for place in (2, 0, 1)])
+    assert_resumes(
+        spark, tmp_path, streams.stream_load_windows, streams_sql.LOAD_WINDOWS, [landings[place] for place in (2, 0, 1)]
+    )
 
 
 def test_alert_changes(spark, tmp_path):
     samples = sorted(restless_samples(2), key=lambda sample: sample["ts"])
-    late = [sample for sample in samples[::9] if at(-100) < sample["ts"] < at(-60) and ("site", "north") in sample["labels"]]
+    late = [
+        sample for sample in samples[::9] if at(-100) < sample["ts"] < at(-60) and ("site", "north") in sample["labels"]
+    ]
     on_time = [sample for sample in samples if sample not in late]
     landings = [on_time[40:500], on_time[:40], on_time[500:], late + samples[-5:]]
-    assert_resumes(spark, tmp_path, streams.stream_alert_changes, streams_sql.ALERT_CHANGES, [{METRIC_SAMPLES: rows} for rows in landings])
+    assert_resumes(
+        spark,
+        tmp_path,
+        streams.stream_alert_changes,
+        streams_sql.ALERT_CHANGES,
+        [{METRIC_SAMPLES: rows} for rows in landings],
+    )
 
 
 def test_weather_pairs_whichever_stream_runs_ahead(spark, small_data, tmp_path):
@@ -88,7 +107,9 @@ def test_a_batch_counts_once_wherever_the_stop_falls(spark, store, tmp_path, mon
 
     def run():
         stream = read_stream(spark, str(tmp_path), ROUTES, files_per_batch=1)
-        stream_into(stream, store, "copy", lambda change, batch, _: change.append(ROUTES, batch), None).awaitTermination()
+        stream_into(
+            stream, store, "copy", lambda change, batch, _: change.append(ROUTES, batch), None
+        ).awaitTermination()
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Transaction, "publish", stop)
