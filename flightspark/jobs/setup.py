@@ -39,10 +39,14 @@ def initialize_store(store: Store, folder: str, tables: Iterable[Table] = TRACKI
 
 def describe_store(store: Store) -> DataFrame:
     """Rows and distinct callsigns in each tracking table, by flight date where it has one."""
-    rows = stacked(*(store.read(table).withColumn("table_name", F.lit(table.name)) for table in TRACKING_TABLES))
-    return rows.groupBy("table_name", "flight_date").agg(
-        F.count("*").alias("row_count"), F.count_distinct("callsign").alias("callsigns")
+    counts = (F.count("*").alias("row_count"), F.count_distinct("callsign").alias("callsigns"))
+    described = (
+        store.read(table)
+        .groupBy([table.dated_by] if table.dated_by else [])
+        .agg(F.lit(table.name).alias("table_name"), *counts)
+        for table in TRACKING_TABLES
     )
+    return stacked(*described).select("table_name", "flight_date", "row_count", "callsigns")
 
 
 def load_airports(store: Store, fields: DataFrame) -> None:

@@ -60,33 +60,21 @@ def count_predictions(resolved: DataFrame) -> DataFrame:
     )
 
 
-def prediction_histogram(calls: DataFrame) -> DataFrame:
-    """Per model, the cumulative count of finite predictions up to each bound, with their count and sum.
-
-    Each call is reduced to its counts where it is read, so the lists themselves are never shuffled.
-    """
-    values = F.col("values")
-    per_call = (
-        calls.select("call_id", "model_name", F.filter("predictions", is_finite).alias("values"))
-        .select(
-            "call_id",
-            "model_name",
-            F.array_size(values).alias("total_count"),
-            F.aggregate(values, F.lit(0.0), lambda total, value: total + value).alias("total_sum"),
-            F.transform(
-                F.lit(DELAY_BOUNDS), lambda bound: F.array_size(F.filter(values, lambda value: value <= bound))
-            ).alias("up_to"),
-        )
-        .distinct()
-    )
-    counts = {str(bound): F.sum(F.col("up_to")[place]) for place, bound in enumerate(DELAY_BOUNDS)}
-    buckets = (
-        F.struct(F.lit(le).alias("le"), count.alias("bucket_count"))
-        for le, count in {**counts, "+Inf": F.sum("total_count")}.items()
+def single_predictions(calls: DataFrame) -> DataFrame:
+    """One row per `prediction` of each call, as in the scoring job's own log."""
+    return calls.dropDuplicates(["call_id"]).select(
+        "call_id", "model_name", F.explode("predictions").alias("prediction")
     )
-    models = per_call.groupBy("model_name").agg(
-        F.array(*buckets).alias("buckets"),
-        F.sum("total_count").alias("total_count"),
-        F.sum("total_sum").alias("total_sum"),
+
+
+def prediction_histogram(predictions: DataFrame) -> DataFrame:
+    """Per model, the cumulative count of finite predictions up to each bound, with their count and sum."""
+    value = F.col("prediction")
+    counts = {**{str(bound): F.count_if(value <= bound) for bound in DELAY_BOUNDS}, "+Inf": F.count("*")}
+    buckets = F.array(*(F.struct(F.lit(le).alias("le"), count.alias("bucket_count")) for le, count in counts.items()))
+    return (
+        predictions.where(is_finite(value))
+        .groupBy("model_name")
+        .agg(buckets.alias("buckets"), F.count("*").alias("total_count"), F.sum(value).alias("total_sum"))
+        .select("model_name", F.inline("buckets"), "total_count", "total_sum")
     )
-    return models.where(F.col("total_count") > 0).select("model_name", F.inline("buckets"), "total_count", "total_sum")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightspark.functions.times import HOUR
+from flightspark.monitoring.gauges import LOADED_ROWS, MODEL_SCORES, TRIAGED
 from flightspark.monitoring.rates import histogram_quantile, increases, instant_rates
 from flightspark.monitoring.series import label, latest_values, select_series, series_name
 from flightspark.operators.rows import named, stacked
@@ -49,7 +50,6 @@ DATABASE_MB = Bands("green", 5_000, "red", 10_000)
 SCHEDULED_JOBS = {"etl": (3 * HOUR, INGEST_RUN_SECONDS), "model": (24 * HOUR, TRAINING_RUN_SECONDS)}
 SERVICE_CONTAINERS = "api|postgres|scheduler|worker|mlflow|redis|selenium"
 DATABASE = "tracking"
-LOADED_ROWS = "etl_loaded_rows_run"
 BYTES_PER_MB = 2**20
 
 
@@ -180,24 +180,18 @@ def scrape_efficiency(samples: DataFrame, window: timedelta = HOUR) -> DataFrame
 
 def triage_share(samples: DataFrame) -> DataFrame:
     """The mix of scraped and direct sightings, in percent."""
-    paths = gauge(samples, "etl_triage_run", by=["type"]).select(*SITE_STEP, F.col("type").alias("path"), "value")
+    paths = gauge(samples, TRIAGED, by=["type"]).select(*SITE_STEP, F.col("type").alias("path"), "value")
     total = F.sum("value").over(Window.partitionBy(*SITE_STEP))
     return paths.withColumn("share_percent", F.try_divide(100 * F.col("value"), total))
 
 
 def model_scorecard(samples: DataFrame) -> DataFrame:
     """The last reported scores of each site's production and challenger models."""
-    metrics = {
-        "r2": "ml_model_r2_score",
-        "mae": "ml_model_mae",
-        "mse": "ml_model_mse",
-        "max_error": "ml_model_max_error",
-    }
     reported = select_series(
-        samples, metrics.values(), matching={"status": "production|challenger"}, status=label("status")
+        samples, MODEL_SCORES.values(), matching={"status": "production|challenger"}, status=label("status")
     )
     report = F.struct("ts", F.bitwise_not("sample_id").alias("landed_first"), "value")
-    last = {name: F.max(F.when(F.col("metric") == metric, report))["value"] for name, metric in metrics.items()}
+    last = {name: F.max(F.when(F.col("metric") == metric, report))["value"] for name, metric in MODEL_SCORES.items()}
     rmse = F.when(F.col("mse") >= 0, F.sqrt("mse"))
     bands = {
         "r2_band": R2.of(F.col("r2")),

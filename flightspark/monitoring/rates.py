@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightspark.functions.numbers import parse_number
-from flightspark.functions.times import HOUR, SECOND, floor_to, micros
-from flightspark.monitoring.series import STEP, clean_samples, label, series_columns, steps_between
+from flightspark.functions.times import DAY, SECOND, ceil_to, floor_to, micros
+from flightspark.monitoring.series import STEP, clean_samples, series_columns, steps_between
 
 WINDOW = timedelta(minutes=5)
 
@@ -40,7 +40,7 @@ def increases(selected: DataFrame, window: timedelta = WINDOW, step: timedelta =
     )
     head = F.when((gain > 0) & (first_value >= 0), F.least(head, span * first_value / gain)).otherwise(head)
     return (
-        _window_ends(selected, window, step)
+        _windows(selected, window, step)
         .select(*series_columns(selected), "step_ts", "samples", (gain * (span + head + tail) / span).alias("increase"))
         .withColumn("rate", F.col("increase") / window.total_seconds())
     )
@@ -48,9 +48,8 @@ def increases(selected: DataFrame, window: timedelta = WINDOW, step: timedelta =
 
 def instant_rates(selected: DataFrame, window: timedelta = WINDOW, step: timedelta = STEP) -> DataFrame:
     """Each series' per-second `rate` between the last two samples in the `window` up to every step."""
-    return _window_ends(selected, window, step).select(
-        *series_columns(selected), "step_ts", F.col("last_rate").alias("rate")
-    )
+    rate = F.col("last_slope") * micros(SECOND)
+    return _windows(selected, window, step).select(*series_columns(selected), "step_ts", rate.alias("rate"))
 
 
 def histogram_quantile(buckets: DataFrame, keys: list[str], quantile: float) -> DataFrame:
@@ -78,52 +77,76 @@ def histogram_quantile(buckets: DataFrame, keys: list[str], quantile: float) ->
     return holding.select(*keys, estimate.alias("quantile")).where(F.col("quantile").isNotNull())
 
 
-def _window_ends(selected: DataFrame, window: timedelta, step: timedelta) -> DataFrame:
-    """For each series and step with two or more samples in the window, facts about the first and the last.
+def _gain(before: Column, after: Column) -> Column:
+    return F.when(after < before, after).otherwise(F.zeroifnull(after - before))
+
 
-    With a running total of gains on every sample, those two describe the whole window. So a sample
-    goes only to the steps whose window it opens or closes, and the work does not grow with `window`.
-    A series is cut into stretches of time that each repeat the last `window` of the one before;
-    everything after that shuffle stays within a stretch.
+def _panes(selected: DataFrame, width: int) -> DataFrame:
+    """Reduce each series to one row per pane of `width` microseconds up to `end`, however densely it is sampled."""
+    pane = [*series_columns(selected), "end"]
+    at, value, rising = F.col("at"), F.col("value"), Window.partitionBy(*pane).orderBy("at")
+    return (
+        clean_samples(selected)
+        .withColumns({"at": F.unix_micros("ts"), "end": ceil_to(F.unix_micros("ts"), width)})
+        .withColumns({"gain": _gain(F.lag(value).over(rising), value), "waited": at - F.lag(at).over(rising)})
+        .groupBy(*pane)
+        .agg(
+            F.count("*").alias("samples"),
+            F.min(at).alias("first_at"),
+            F.max(at).alias("last_at"),
+            F.min_by(value, at).alias("first_value"),
+            F.max_by(value, at).alias("last_value"),
+            F.sum("gain").alias("gain"),
+            F.max_by(F.col("gain") / F.col("waited"), at).alias("last_slope"),
+        )
+    )
+
+
+def _windows(selected: DataFrame, window: timedelta, step: timedelta) -> DataFrame:
+    """The columns of `_panes` for the whole window of each series and step that has two or more samples.
+
+    With running totals on every pane, the first and the last pane describe a window. So a pane goes
+    only to the steps whose window it opens or closes, and the work does not grow with `window`.
+    A series is cut into stretches of time that each repeat the last `window` of the one before.
     """
     identity, width = series_columns(selected), micros(window)
-    length = micros(max(8 * window, HOUR))
-    at, value = F.col("at"), F.col("value")
-    stretches = F.array_distinct(F.array(floor_to(at, length), floor_to(at + (width - 1), length)))
-    rising = Window.partitionBy(*identity, "stretch").orderBy("at")
-    previous = F.lag(value).over(rising)
-    samples = (
-        clean_samples(selected)
-        .withColumn("at", F.unix_micros("ts"))
-        .withColumn("stretch", F.explode(stretches))
+    length = micros(max(8 * window, DAY))
+    end = F.col("end")
+    rising = Window.partitionBy(*identity, "stretch").orderBy(end)
+    so_far = rising.rowsBetween(Window.unboundedPreceding, 0)
+    link_slope = F.col("link") / (F.col("first_at") - F.lag("last_at").over(rising))
+    panes = (
+        _panes(selected, math.gcd(width, micros(step)))
+        .withColumn(
+            "stretch", F.explode(F.array_distinct(F.array(floor_to(end, length), floor_to(end + width, length))))
+        )
+        .withColumn("link", _gain(F.lag("last_value").over(rising), F.col("first_value")))
         .withColumns(
             {
-                "place": F.row_number().over(rising).cast("long"),
-                "previous_at": F.lag(at).over(rising),
-                "next_at": F.lead(at).over(rising),
-                "gain": F.when(value < previous, value).otherwise(F.zeroifnull(value - previous)),
+                "counted": F.sum("samples").over(so_far),
+                "gained": F.sum(F.col("link") + F.col("gain")).over(so_far),
+                "last_slope": F.coalesce("last_slope", link_slope),
+                "previous_end": F.lag(end).over(rising),
+                "next_end": F.lead(end).over(rising),
             }
         )
-        .withColumn("gained", F.sum("gain").over(rising.rowsBetween(Window.unboundedPreceding, 0)))
     )
 
-    # A sample is in the windows of the steps from `first` to `last`.
-    first, last = F.greatest(at, "stretch"), F.least(at + (width - 1), F.col("stretch") + (length - 1))
-    closes_until = F.least(last, F.col("next_at") - 1)
-    opens_from = F.greatest(first, F.col("previous_at") + width, closes_until + 1)
-    steps = F.concat(
-        *(F.coalesce(steps_between(*ends, step), F.array()) for ends in ((first, closes_until), (opens_from, last)))
-    )
+    # A pane is in the windows of the steps from `first` to `last`.
+    first, last = F.greatest(end, "stretch"), F.least(end + (width - 1), F.col("stretch") + (length - 1))
+    closes_until = F.least(last, F.col("next_end") - 1)
+    opens_from = F.greatest(first, F.col("previous_end") + width, closes_until + 1)
+    closed, opened = steps_between(first, closes_until, step), steps_between(opens_from, last, step)
     return (
-        samples.withColumn("step", F.explode(steps))
+        panes.withColumn("step", F.explode(F.concat(F.coalesce(closed, F.array()), F.coalesce(opened, F.array()))))
         .groupBy(*identity, "stretch", "step")
         .agg(
-            (F.max("place") - F.min("place") + 1).alias("samples"),
-            F.min(at).alias("first_at"),
-            F.max(at).alias("last_at"),
-            F.min_by(value, at).alias("first_value"),
-            (F.max_by("gained", at) - F.min_by("gained", at)).alias("gain"),
-            F.max_by(F.col("gain") / ((at - F.col("previous_at")) / micros(SECOND)), at).alias("last_rate"),
+            (F.max("counted") - F.min("counted") + F.min_by("samples", end)).alias("samples"),
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.min_by("first_value", end).alias("first_value"),
+            (F.max_by("gained", end) - F.min_by("gained", end) + F.min_by("gain", end)).alias("gain"),
+            F.max_by("last_slope", end).alias("last_slope"),
         )
         .where(F.col("samples") >= 2)
         .withColumn("step_ts", F.timestamp_micros("step"))

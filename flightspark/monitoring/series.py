@@ -119,7 +119,8 @@ def values_or_default(selected: DataFrame, default: float = 0.0, step: timedelta
     """Every series at every step of its site's life; where it is silent, it is `defaulted` to `default`."""
     identity = series_columns(selected)
     grid = step_grid(lookup(selected.select(*identity).distinct(), site_extents(selected), ["site"]), step)
-    return grid.join(latest_values(selected, step), [*identity, "step_ts"], "left").select(
+    # The latest values are about as many as the grid's rows, whatever Spark estimates, so never broadcast them.
+    return grid.join(latest_values(selected, step).hint("merge"), [*identity, "step_ts"], "left").select(
         *identity,
         "step_ts",
         F.coalesce("value", F.lit(default)).alias("value"),

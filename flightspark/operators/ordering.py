@@ -9,6 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightspark.operators.joins import lookup
 from flightspark.sources.folders import checkpoint
 
 # `monotonically_increasing_id` keeps a row's place within its partition in this many low bits.
@@ -49,10 +50,10 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
 
 
 def number_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str, start: int = 1) -> DataFrame:
-    """Number the rows of each key from `start`. A hot key is spread over several range partitions."""
-    ranged = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    counted = look_back(ranged, keys, order, F.col("_range"), sums={name: F.lit(1)})
-    return counted.withColumn(name, F.col(name) + start).drop("_range")
+    """Number the rows of each non-null key from `start`. A hot key is spread over several range partitions."""
+    numbered = number_rows(rows, [*keys, *order], name)
+    firsts = numbered.groupBy(*keys).agg(F.min(name).alias("_first"))
+    return lookup(numbered, firsts, keys).withColumn(name, F.col(name) - F.col("_first") + start).drop("_first")
 
 
 def look_back(

@@ -47,7 +47,7 @@ def _hops_taken(hops: DataFrame, keys: Sequence[str], gap: int, span_gaps: Seque
     else:
         length = span_gaps[0] * max(gap, 1)
         spans = hops.groupBy(*keys, floor_to(F.col("hop.entry"), length).alias("start")).agg(in_order)
-        across = spans.select(*keys, F.explode(_hops_across(F.col("hops"), F.col("start"), gap)).alias("hop"))
+        across = spans.select(*keys, F.explode(_hops_across(F.col("hops"), gap, length)).alias("hop"))
         # A span is longer than the gap, so its last pass can hold back only the span right after it.
         handed_on = _hops_taken(across, keys, gap, span_gaps[1:]).select(
             *keys, (floor_to(F.col("hop.exit"), length) + length).alias("start"), F.col("hop.exit").alias("last_exit")
@@ -61,25 +61,26 @@ def _hops_taken(hops: DataFrame, keys: Sequence[str], gap: int, span_gaps: Seque
     return spans.select(*keys, F.explode(F.aggregate("hops", F.slice("hops", 1, 0), take)).alias("hop"))
 
 
-def _hops_across(hops: Column, start: Column, gap: int) -> Column:
+def _hops_across(hops: Column, gap: int, length: int) -> Column:
     """Reduce a span's sorted hops to hops from each possible first entry straight to the last exit.
 
     Neighbouring entries that lead to the same exit are kept as one, the latest.
     """
-    hop_lists = pa.list_(pa.struct({"entry": pa.int64(), "exit": pa.int64()}))
 
-    def shortcuts(entries: np.ndarray, exits: np.ndarray, begin: int) -> list[tuple[int, int]]:
-        following = np.searchsorted(entries, exits + gap, side="right")
-        last = np.where(following < len(entries), following, np.arange(len(entries)))
+    @F.arrow_udf("array<struct<entry: bigint, exit: bigint>>")
+    def across(spans: pa.Array) -> pa.Array:
+        span = spans.value_parent_indices().to_numpy()
+        entries, exits = (spans.flatten().field(name).to_numpy() for name in ("entry", "exit"))
+        # Laid end to end on one time line, all spans of the batch are searched at once.
+        begins = span * length
+        timeline, places = begins + entries % length, np.arange(len(span))
+        following = np.searchsorted(timeline, begins + exits % length + gap, side="right")
+        last = np.where(np.append(span, -1)[following] == span, following, places)
         while not np.array_equal(last, further := last[last]):
             last = further
-        ends = exits[last[: np.searchsorted(entries, begin + gap, side="right") + 1]]
-        kept = np.flatnonzero(np.append(ends[:-1] != ends[1:], True))
-        return list(zip(entries[kept].tolist(), ends[kept].tolist()))
-
-    @F.arrow_udf("array<struct<entry: bigint, exit: bigint>>")
-    def across(entry_lists: pa.Array, exit_lists: pa.Array, starts: pa.Array) -> pa.Array:
-        entries, exits = ((one.values.to_numpy() for one in lists) for lists in (entry_lists, exit_lists))
-        return pa.array(list(map(shortcuts, entries, exits, starts.to_pylist())), hop_lists)
+        latest_entry = np.searchsorted(timeline, begins + gap, side="right")
+        kept = (places == latest_entry) | ((places < latest_entry) & (last != np.append(last[1:], -1)))
+        shortcuts = pa.StructArray.from_arrays([entries[kept], exits[last[kept]]], ["entry", "exit"])
+        return pa.ListArray.from_arrays(np.searchsorted(span[kept], np.arange(len(spans) + 1)), shortcuts)
 
-    return across(hops["entry"], hops["exit"], start)
+    return across(hops)

@@ -36,9 +36,9 @@ judged AS (
 INITIALIZE_STORE = """
 SELECT table_name, flight_date, count(*) AS row_count, count(DISTINCT callsign) AS callsigns
 FROM (SELECT 'flight_dynamic' AS table_name, flight_date, callsign FROM flight_dynamic
-      UNION ALL SELECT 'live_data', flight_date, callsign FROM live_data
-      UNION ALL SELECT 'flight_static', NULL, callsign FROM flight_static)
-GROUP BY ALL"""
+      UNION ALL SELECT 'live_data', flight_date, callsign FROM live_data)
+GROUP BY ALL
+UNION ALL SELECT 'flight_static', NULL, count(*), count(DISTINCT callsign) FROM flight_static"""
 
 LOAD_AIRPORTS = f"SELECT * FROM {AIRPORTS}"
 

@@ -143,7 +143,7 @@ def prediction_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def prediction_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """The cumulative distribution of each model's predicted delays."""
-    return calls.prediction_histogram(read_table(spark, folder, SCORING_CALLS))
+    return calls.prediction_histogram(calls.single_predictions(read_table(spark, folder, SCORING_CALLS)))
 
 
 def _training_set(spark: SparkSession, folder: str, as_of: datetime, out: str | None = None) -> training.TrainingSet:

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightspark.jobs.alerting import ALERT_HISTORY, record_alert_history
-from flightspark.monitoring import panels, rates, series
+from flightspark.monitoring import gauges, panels, rates, series
 from flightspark.monitoring.alerts import RULES, AlertRule
 from flightspark.monitoring.series import label, select_series
 from flightspark.plans.inputs import open_store
 from flightspark.sources.files import read_spread, read_table
-from flightspark.tables import METRIC_SAMPLES
+from flightspark.tables import METRIC_SAMPLES, MODEL_RUNS
 
 
 def metric_latest(
@@ -58,13 +58,13 @@ def series_summary(spark: SparkSession, folder: str) -> DataFrame:
 def metric_state_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """The production model's scores and the feed's error flag as periods of constant value."""
     model_score = F.col("metric").startswith("ml_model_") & (label("status") == "production")
-    shown = select_series(_samples(spark, folder), model_score | (F.col("metric") == "etl_api_errors_run"))
+    shown = select_series(_samples(spark, folder), model_score | (F.col("metric") == gauges.API_ERRORS))
     return series.constant_periods(shown.drop("site"))
 
 
 def feed_error_status(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the latest ingest run of each site met an error, for each outside service."""
-    return panels.gauge(_samples(spark, folder), "etl_api_errors_run", F.max, by=["api_name"])
+    return panels.gauge(_samples(spark, folder), gauges.API_ERRORS, F.max, by=["api_name"])
 
 
 def host_cpu_usage(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,6 +117,13 @@ def model_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return panels.model_scorecard(_samples(spark, folder))
 
 
+def model_score_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The gauges that each training run reports: its own scores, and those of the model in production after it."""
+    return gauges.model_gauges(read_table(spark, folder, MODEL_RUNS)).select(
+        "sample_id", "metric", label("model").alias("model_name"), label("status").alias("status"), "ts", "value"
+    )
+
+
 def evaluate_alerts(
     spark: SparkSession, folder: str, *, rules: Sequence[AlertRule] = RULES, out: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """The results of `monitoring`, stated in DuckDB SQL."""
 
 from flightspark.plans.inputs_sql import in_utc
+from flightspark.plans.model_sql import PROMOTE_CHALLENGERS
 
 
 def _series(keep: str = "true") -> str:
@@ -187,6 +188,17 @@ FROM (SELECT site, labels['status'] AS status,
       FROM {_CLEAN} WHERE labels['status'] IN ('production', 'challenger') GROUP BY ALL)
 WHERE coalesce(r2, mae, mse, max_error) IS NOT NULL"""
 
+MODEL_SCORE_HISTORY = f"""
+SELECT d.run_id * 10 + unnest(range(10)) AS sample_id,
+       'ml_model_' || unnest(flatten(list_transform(
+           ['r2_score', 'mae', 'mse', 'max_error', 'inference_latency_ms'], lambda name: [name, name]))) AS metric,
+       d.model_name, unnest(repeat(['production', 'challenger'], 5)) AS status, d.run_ts AS ts,
+       unnest(if(p.run_id IS NULL,
+           [0, c.r2, 0, c.mae, 0, c.mse, 0, c.max_error, 0, c.latency_ms],
+           [p.r2, c.r2, p.mae, c.mae, p.mse, c.mse, p.max_error, c.max_error, p.latency_ms, c.latency_ms])) AS value
+FROM ({PROMOTE_CHALLENGERS}) d JOIN model_runs c ON c.run_id = d.run_id
+LEFT JOIN model_runs p ON p.run_id = if(promoted, d.run_id, champion_run_id)"""
+
 EVALUATE_ALERTS = f"""
 WITH RECURSIVE gauges AS (
     SELECT site, step_ts, min(value) FILTER (metric = 'airflow_scheduler_heartbeat') AS beats,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightspark.sources.folders import Folder
 from flightspark.sources.store import Store
 from flightspark.tables import Table
 
@@ -22,6 +23,8 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """Follow the files that land for `table` in a data folder, oldest first, with its declared schema."""
+    if not Folder(spark, folder).names(f"{table.name}.parquet"):
+        raise FileNotFoundError(f"nothing to follow at {table_path(folder, table)}")
     reader = spark.readStream.schema(table.schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -30,10 +33,15 @@ def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch:
 
 
 def read_spread(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Like `read_table`, before costly work on each row such as parsing.
+    """Like `read_table`, with the rows `spread` by the table's first column."""
+    return spread(read_table(spark, folder, table), table.columns[0])
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Prepare a file scan for costly work on each row, such as parsing.
 
     Text compresses so well that much work can hide in a few splits. If there are fewer splits than
-    cores, the rows are dealt out among the cores; a larger scan is left as it is.
+    cores, the rows are dealt out among the cores by `key`; a larger scan is left as it is.
     """
-    scan, cores = read_table(spark, folder, table), spark.sparkContext.defaultParallelism
-    return scan.repartition(cores, table.columns[0]) if scan.rdd.getNumPartitions() < cores else scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan

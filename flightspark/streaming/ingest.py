@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flightspark.jobs.ingest import ingest
 from flightspark.sources.feed import DEFAULT_PREFIX, Prefixes
-from flightspark.sources.files import read_spread
+from flightspark.sources.files import read_spread, spread
 from flightspark.sources.store import Store
 from flightspark.streaming.batches import start_stream
 from flightspark.tables import PAGES, WEATHER_RESPONSES
@@ -29,6 +29,6 @@ def start_ingest(
 
     def handle(batch: DataFrame, *_) -> None:
         pages, responses = (read_spread(store.spark, landing, table) for table in (PAGES, WEATHER_RESPONSES))
-        ingest(store, batch, pages, responses, prefixes)
+        ingest(store, spread(batch, "snapshot_id"), pages, responses, prefixes)
 
     return start_stream(snapshots, store, "ingest", handle, every)

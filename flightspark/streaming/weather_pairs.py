@@ -12,6 +12,7 @@ from flightspark.functions.times import DAY, shifted
 from flightspark.operators.rows import stacked
 from flightspark.operators.weather import POINT
 from flightspark.sources.feed import DEFAULT_PREFIX, SIGHTING_KEY, Prefixes, extract_sightings
+from flightspark.sources.files import spread
 from flightspark.sources.store import Store, Transaction, days_of
 from flightspark.sources.weather import read_weather
 from flightspark.streaming.batches import POLL_PERIOD, stream_into
@@ -43,7 +44,9 @@ def start_weather_pairs(
     """
 
     def pair_batch(change: Transaction, batch: DataFrame, _) -> None:
-        snapshots, responses = (batch.dropna(subset=side).select(f"{side}.*") for side in ("snapshot", "response"))
+        snapshots, responses = (
+            spread(batch.dropna(subset=side).select(f"{side}.*"), f"{side}_id") for side in ("snapshot", "response")
+        )
         sightings = change.unseen(SEEN_SIGHTINGS, extract_sightings(snapshots, prefixes), SIGHTING_KEY)
         answers = change.unseen(SEEN_ANSWERS, read_weather(responses), ["response_id"])
 

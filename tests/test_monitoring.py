@@ -4,7 +4,8 @@ from datetime import timedelta
 
 import pytest
 
-from flightspark.monitoring import panels
+from flightspark.jobs.ingest import RUN_LOG
+from flightspark.monitoring import gauges, panels
 from flightspark.monitoring.alerts import AlertRule, evaluate_alerts, rules_from_json
 from flightspark.monitoring.rates import increases, instant_rates
 from flightspark.monitoring.series import latest_values, select_series
@@ -89,6 +90,15 @@ def test_a_configured_rule_holds_fires_and_recovers(spark):
         AlertRule("odd", "heat", "near", 5)
 
 
+def test_the_ingest_log_feeds_the_panels(spark):
+    run = dict(observed_at=at(0), source_error=True, extracted=4, scrape_count=1, direct_count=3)
+    samples = gauges.ingest_gauges(frame(spark, RUN_LOG, [run]), site="north")
+
+    shares = by_key(panels.triage_share(samples), "site", "step_ts", "path")
+    assert shares["north", at(0), "direct"]["share_percent"] == 75
+    assert {row["value"] for row in rows_of(panels.gauge(samples, gauges.API_ERRORS))} == {1}
+
+
 def test_panels_for_database_size_and_training_runs(spark):
     samples = samples_of(
         spark,

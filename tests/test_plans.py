@@ -18,18 +18,18 @@ SHUFFLES = {
     "extract_page_fields": 1,
     "latest_leg": 1,
     "metric_latest": 1,
-    "metric_increase_rate": 2,
+    "metric_increase_rate": 3,
     "series_summary": 2,
     "scoring_features": 2,
     "approx_daily_traffic": 2,
     "prediction_histogram": 2,
     "live_history": 3,
     "live_current": 3,
-    "host_cpu_usage": 3,
-    "ingest_throughput": 3,
+    "host_cpu_usage": 4,
+    "ingest_throughput": 4,
     "delay_by_weather": 3,
     "leg_tracks": 3,
-    "api_latency_p95": 4,
+    "api_latency_p95": 5,
     "build_leg_rows": 4,
 }
 

@@ -93,6 +93,11 @@ def test_last_position(spark, small_data, tmp_path):
     assert_resumes(spark, tmp_path, streams.stream_last_position, streams_sql.LAST_POSITIONS, landings)
 
 
+def test_a_missing_landing_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_stream(spark, str(tmp_path), ROUTES)
+
+
 @pytest.mark.parametrize("published", [False, True])
 def test_a_batch_counts_once_wherever_the_stop_falls(spark, store, tmp_path, monkeypatch, published):
     routes = [route("AFR1"), route("AFR2")]
