@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 from typing import Any, get_args, get_type_hints
 
@@ -33,6 +34,7 @@ from flightspark.streaming.load_windows import start_load_windows
 from flightspark.streaming.scoring import start_scoring
 from flightspark.streaming.weather_pairs import start_weather_pairs
 from flightspark.tables import (
+    LEGS,
     METRIC_SAMPLES,
     PAGES,
     PENDING_LOADS,
@@ -84,6 +86,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "query": dict(choices=QUERIES, metavar="query", help="one of the names that `queries` lists"),
     "job": dict(choices=STREAMS),
     "table": dict(choices=STORED_TABLES),
+    "dumps": dict(help="folder with one <table>.csv per tracking table"),
     "destination": dict(help="folder for the exports"),
     "callsign": dict(),
     "callsigns": dict(nargs="+"),
@@ -97,6 +100,12 @@ def init(store: Store, arguments: Arguments) -> DataFrame:
     return setup.describe_store(store)
 
 
+def import_dumps(store: Store, arguments: Arguments) -> DataFrame:
+    """Create the tracking tables that the store lacks from a database's CSV dumps."""
+    setup.import_dumps(store, arguments.dumps)
+    return setup.describe_store(store)
+
+
 def load_geography(store: Store, arguments: Arguments) -> None:
     """Load the airport and country files."""
     if arguments.airports:
@@ -127,6 +136,7 @@ def stream(store: Store, arguments: Arguments) -> None:
         return read_stream(store.spark, arguments.data, table, arguments.files_per_batch)
 
     every = POLL_PERIOD if arguments.follow else None
+    read_legs = partial(read_table, store.spark, arguments.data, LEGS)
     models = ModelCache(_registry(store, arguments))
     starters = {
         "ingest": lambda: start_ingest(store, landing(SNAPSHOTS), arguments.data, arguments.prefix, every),
@@ -137,7 +147,7 @@ def stream(store: Store, arguments: Arguments) -> None:
         ),
         "live-map": lambda: start_live_map(store, landing(POSITIONS), every),
         "alerts": lambda: start_alerts(store, landing(METRIC_SAMPLES), arguments.rules, every),
-        "scoring": lambda: start_scoring(store, landing(POSITIONS), models, arguments.as_of, every),
+        "scoring": lambda: start_scoring(store, landing(POSITIONS), read_legs, models, arguments.as_of, every),
     }
     starters[arguments.job]().awaitTermination()
 
@@ -206,6 +216,7 @@ def unused(store: Store, _: Arguments) -> None:
 # The commands that work on a store, with their options besides `--store`.
 COMMANDS: dict[str, tuple[Callable[[Store, Arguments], DataFrame | None], list[str]]] = {
     "init": (init, ["--data", "--in-place"]),
+    "import": (import_dumps, ["dumps"]),
     "load-geography": (load_geography, ["--airports", "--countries"]),
     "ingest": (run_ingest, ["--data", "--prefix"]),
     "load": (run_load, ["--data"]),

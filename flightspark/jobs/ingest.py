@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from flightspark.jobs.load import write_judged
 from flightspark.operators.constraints import ACCEPTED, judge_loads
 from flightspark.operators.joins import matching
+from flightspark.operators.ordering import limited
 from flightspark.operators.polls import attach_responses, legs_in_play, replay_polls
 from flightspark.operators.rows import named, stacked
 from flightspark.operators.triage import triage_sightings
@@ -35,6 +36,7 @@ RUN_LOG = Table(
         live_written=LONG,
     ),
 )
+APPLIED_SNAPSHOTS = Table("applied_snapshots", record(snapshot_id=LONG, observed_at=INSTANT), dated_by="observed_at")
 SCRAPE_LIST = Table(
     "scrape_list", record(snapshot_id=LONG, vector_no=INT, observed_at=INSTANT, callsign=TEXT, icao24=TEXT)
 )
@@ -51,28 +53,27 @@ def ingest(
     prefixes: Prefixes = DEFAULT_PREFIX,
     polls_per_run: int = POLLS_PER_RUN,
 ) -> None:
-    """Apply, in time order, every poll of `snapshots` that is not in the store's run log.
+    """Apply, poll by poll in time order, the `snapshots` that the store has not had yet.
 
     The tables end up as if each poll had been triaged, scraped and loaded before the next began.
-    A poll is published together with its row in the run log, so it is never applied twice.
+    Snapshots are marked as applied together with their rows, so none is ever applied twice. One that
+    lands after the rest of its poll is applied then, and adds to that poll's row in `RUN_LOG`.
     """
     while True:
         with Scratch(store.spark) as scratch, store.transaction() as change:
-            polls = _waiting_polls(change, snapshots).orderBy("poll").take(polls_per_run)
-            if not polls:
-                return
-            # Ids rise as responses land, so this range lets the scans skip the files of other polls.
-            of_polls = F.col("snapshot_id").between(
-                min(poll.first_id for poll in polls), max(poll.last_id for poll in polls)
-            )
-            batch = snapshots.where(of_polls & F.unix_micros("observed_at").isin([poll.poll for poll in polls]))
-            seen = attach_responses(
-                extract_sightings(batch, prefixes),
-                extract_page_fields(pages.where(of_polls)),
-                read_weather(responses.where(of_polls)),
-            )
-            _apply_polls(change, batch, seen, scratch)
-        if len(polls) < polls_per_run:
+            waiting = change.unseen(APPLIED_SNAPSHOTS, snapshots, ["snapshot_id"])
+            run = _earliest_polls(waiting, polls_per_run)
+            if run.polls:
+                # Ids rise as responses land, so this range lets the scans skip the files of other polls.
+                in_run = F.col("snapshot_id").between(run.first_id, run.last_id)
+                batch = waiting.where(in_run & (F.unix_micros("observed_at") <= run.last_poll))
+                seen = attach_responses(
+                    extract_sightings(batch, prefixes),
+                    extract_page_fields(pages.where(in_run)),
+                    read_weather(responses.where(in_run)),
+                )
+                _apply_polls(change, batch, seen, scratch)
+        if run.polls < polls_per_run:
             return
 
 
@@ -84,27 +85,36 @@ def plan_scrapes(store: Store, sightings: DataFrame) -> DataFrame:
     return triaged
 
 
+def _earliest_polls(snapshots: DataFrame, at_most: int) -> Row:
+    """How many `polls` the next run takes, the time of the `last_poll`, and the range of their snapshot ids."""
+    polls = snapshots.groupBy("observed_at").agg(F.min("snapshot_id").alias("low"), F.max("snapshot_id").alias("high"))
+    earliest = limited(polls.orderBy("observed_at"), at_most)
+    return earliest.agg(
+        F.count("*").alias("polls"),
+        F.unix_micros(F.max("observed_at")).alias("last_poll"),
+        F.min("low").alias("first_id"),
+        F.max("high").alias("last_id"),
+    ).first()
+
+
 def _apply_polls(change: Transaction, snapshots: DataFrame, seen: DataFrame, scratch: Scratch) -> None:
-    seen = scratch.stage(seen)
     with side_jobs(change.spark) as meanwhile:
+        meanwhile(change.append, APPLIED_SNAPSHOTS, snapshots.select(*APPLIED_SNAPSHOTS.columns).distinct())
+        seen = scratch.stage(seen)
         routes = meanwhile(scratch.stage, matching(change.read(ROUTES), seen, ["callsign"]))
         legs = scratch.stage(legs_in_play(change.read(LEGS), seen))
         replay = replay_polls(seen, routes.result(), legs, scratch)
         closings = meanwhile(scratch.stage, replay.closings)
         loads = scratch.stage(replay.loads)
         judged = scratch.stage(judge_loads(loads, routes.result(), legs))
-        # Every run reads the log, so it is kept in one piece. It has only a row per poll.
-        runs = change.read(RUN_LOG).unionByName(_count_runs(snapshots, loads, closings.result(), judged))
-        meanwhile(change.replace, RUN_LOG, runs)
+        meanwhile(_log_runs, change, _count_runs(snapshots, loads, closings.result(), judged))
         write_judged(change, judged, closings.result())
 
 
-def _waiting_polls(change: Transaction, snapshots: DataFrame) -> DataFrame:
-    landed = snapshots.groupBy("observed_at").agg(
-        F.min("snapshot_id").alias("first_id"), F.max("snapshot_id").alias("last_id")
-    )
-    waiting = landed.join(change.read(RUN_LOG), "observed_at", "left_anti")
-    return waiting.select(F.unix_micros("observed_at").alias("poll"), "first_id", "last_id")
+def _log_runs(change: Transaction, runs: DataFrame) -> None:
+    totals = (F.sum(field.name).alias(field.name) for field in RUN_LOG.schema if field.dataType == LONG)
+    polls = change.read(RUN_LOG).unionByName(runs).groupBy("observed_at")
+    change.replace(RUN_LOG, polls.agg(F.bool_and("source_error").alias("source_error"), *totals))
 
 
 def _count_runs(snapshots: DataFrame, loads: DataFrame, closings: DataFrame, judged: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flightspark.operators.rows import stacked
 from flightspark.session import side_jobs
 from flightspark.sources import geography
+from flightspark.sources.dumps import read_dump
 from flightspark.sources.files import table_path
 from flightspark.sources.store import Store
 from flightspark.tables import AIRPORTS, COUNTRIES, LONG, TEXT, TRACKING_TABLES, Table, record
@@ -37,6 +38,14 @@ def initialize_store(store: Store, folder: str, tables: Iterable[Table] = TRACKI
                 meanwhile(change.replace, table, change.read(table))
 
 
+def import_dumps(store: Store, folder: str) -> None:
+    """Create the tracking tables that the store lacks from database dumps named `<table>.csv`."""
+    with store.transaction() as change:
+        for table in TRACKING_TABLES:
+            if not change.has(table):
+                change.replace(table, read_dump(store.spark, f"{folder}/{table.name}.csv", table))
+
+
 def describe_store(store: Store) -> DataFrame:
     """Rows and distinct callsigns in each tracking table, by flight date where it has one."""
     counts = (F.count("*").alias("row_count"), F.count_distinct("callsign").alias("callsigns"))

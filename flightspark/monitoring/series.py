@@ -17,6 +17,7 @@ from flightspark.functions.times import HOUR, ceil_to, floor_to, micros, period_
 from flightspark.operators.joins import lookup
 from flightspark.operators.ordering import look_back
 from flightspark.operators.rows import named, stacked
+from flightspark.sources.folders import checkpoint
 
 STEP = timedelta(minutes=2)
 # A series without a sample for this long has no value.
@@ -145,7 +146,7 @@ def summarize(selected: DataFrame) -> DataFrame:
 def constant_periods(selected: DataFrame) -> DataFrame:
     """Each series as periods of one value. A period ends where the next starts, the last at its last sample."""
     identity, hour = series_columns(selected), period_of("ts", HOUR)
-    clean = clean_samples(selected)
+    clean = checkpoint(clean_samples(selected))
     placed = look_back(
         clean, identity, ["ts"], hour, maxima={"previous": F.struct("ts", "value")}, sums={"place": F.lit(1)}
     )

@@ -95,6 +95,13 @@ def first_turns(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return turns.groupBy(key).agg(F.when(F.count("turn") == F.count("*"), F.min("turn")).alias("first_turn"))
 
 
+def with_parent(children: DataFrame, stored: DataFrame, new_parents: DataFrame, key: str) -> DataFrame:
+    """Add the parent's `first_turn`, and `has_parent`: whether it exists by the child's own turn."""
+    parents = first_turns(stored, new_parents, key).withColumn("has_parent", F.lit(True))
+    in_time = F.coalesce(F.col("first_turn") <= F.col("turn"), "has_parent", F.lit(False))
+    return lookup(children, parents, [key]).withColumn("has_parent", in_time)
+
+
 def _rows_for(loads: DataFrame, target: str) -> DataFrame:
     row = f"{target}_row"
     rows = loads.where(F.col(row).isNotNull()).drop(*(name for name in LOAD_FIELDS if name != row))
@@ -103,8 +110,6 @@ def _rows_for(loads: DataFrame, target: str) -> DataFrame:
 
 def _judge_children(loads: DataFrame, target: str, key: str, stored: DataFrame, new_parents: DataFrame) -> DataFrame:
     children = _rows_for(loads, target).withColumn(key, F.col(f"{target}_row.{key}"))
-    parents = first_turns(matching(stored.select(key), children, [key]), new_parents, key)
-    in_time = F.col("_has_parent") & F.coalesce(F.col("first_turn") <= F.col("turn"), F.lit(True))
-    outcome = F.coalesce("outcome", F.when(in_time, ACCEPTED), F.lit("no_parent"))
-    linked = lookup(children, parents.withColumn("_has_parent", F.lit(True)), [key])
-    return linked.withColumn("outcome", outcome).drop(key, "first_turn", "_has_parent")
+    outcome = F.coalesce("outcome", F.when(F.col("has_parent"), ACCEPTED).otherwise("no_parent"))
+    linked = with_parent(children, matching(stored.select(key), children, [key]), new_parents, key)
+    return linked.withColumn("outcome", outcome).drop(key, "first_turn", "has_parent")

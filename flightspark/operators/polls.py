@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightspark.functions.flights import ARRIVED
-from flightspark.operators.constraints import first_turns, flaw
+from flightspark.operators.constraints import flaw, with_parent
 from flightspark.operators.joins import lookup, matching
 from flightspark.operators.rows import last_per_key, named, stacked
 from flightspark.operators.scraping import ACTUALS, leg_row, opening_departure, with_page_leg, with_page_route
@@ -98,10 +98,7 @@ def _offers(seen: DataFrame, routes: DataFrame, legs: DataFrame) -> DataFrame:
         F.when(flaw(leg, "dynamic").isNull(), leg).alias("page_leg"),
         leg["unique_key"].alias("unique_key"),
     )
-    created = first_turns(routes, pages.where(route.isNotNull()), "callsign").withColumn("_routed", F.lit(True))
-    routed = lookup(pages, created, ["callsign"]).where(
-        F.col("_routed") & F.coalesce(F.col("first_turn") <= F.col("turn"), F.lit(True))
-    )
+    routed = with_parent(pages, routes, pages.where(route.isNotNull()), "callsign").where("has_parent")
 
     known = legs.select("unique_key", *AIRCRAFT, F.struct(*legs.columns).alias("stored"))
     aircraft = F.struct(*AIRCRAFT)
@@ -126,15 +123,20 @@ def _offers(seen: DataFrame, routes: DataFrame, legs: DataFrame) -> DataFrame:
 
 
 def _visits(seen: DataFrame, offers: DataFrame, routes: DataFrame, legs: DataFrame) -> DataFrame:
-    """One row per aircraft and poll: what scraping it would write, and the tables' state before the run."""
-    details = (
-        F.max(F.when(F.col(name).isNotNull(), F.struct("turn", F.col(name).alias("value")))) for name in ROUTE_DETAILS
-    )
+    """One row per aircraft and poll.
+
+    `ROUTE_DETAILS` hold the last `value` that scraping the visit would give the route, with its `turn`,
+    and `write` what it would do to the aircraft's own legs. `route` and `latest` are as stored before the run.
+    """
+    details = {
+        name: F.max(F.when(F.col(name).isNotNull(), F.struct("turn", F.col(name).alias("value"))))
+        for name in ROUTE_DETAILS
+    }
     own_leg = F.when(F.col("page_leg").isNotNull() & ~F.col("shared"), _leg_write())
     visits = (
         stacked(offers, seen.dropna(subset="icao24").select(*VISIT))
         .groupBy(*VISIT)
-        .agg(*named(dict(zip(ROUTE_DETAILS, details))), F.max(own_leg).alias("write"), F.max("shared").alias("shared"))
+        .agg(*named(details), F.max(own_leg).alias("write"), F.max("shared").alias("shared"))
     )
     informed = with_latest_leg(with_route(visits, routes), legs)
     return informed.withColumn("latest", F.struct(*(f"latest.{name}" for name in HELD_FIELDS)))

@@ -13,6 +13,7 @@ from flightspark.operators.joins import lookup
 from flightspark.operators.ordering import look_back
 from flightspark.operators.rows import first_per_key, last_per_key, stacked
 from flightspark.operators.schedule import classify_legs, plausible_arrivals
+from flightspark.sources.folders import checkpoint
 from flightspark.tables import AIRCRAFT
 
 # All in minutes.
@@ -97,7 +98,7 @@ def knock_on_delay_chains(legs: DataFrame, as_of: datetime) -> DataFrame:
     turnaround. Chains are runs of consecutive legs, so two passes find them at any depth.
     """
     order, day = ["departure_actual_ts", "unique_key"], period_of("departure_actual_ts", DAY)
-    flown = (
+    flown = checkpoint(
         plausible_arrivals(legs, as_of)
         .dropna(subset="departure_actual_ts")
         .select("icao24", *order, "arrival_actual_ts", "departure_difference", "arrival_difference")
@@ -161,8 +162,8 @@ def midnight_split_legs(positions: DataFrame, legs: DataFrame) -> DataFrame:
         F.max("observed_at").alias("last_seen"),
         F.count("*").alias("positions"),
     )
-    tracked = legs.join(seen, "unique_key")
     flight = [*AIRCRAFT, "departure_scheduled"]
+    tracked = checkpoint(legs.select("unique_key", *flight, "flight_date", "status").join(seen, "unique_key"))
     leg = F.struct("unique_key", "status", "first_seen", "last_seen", "positions")
     # Legs meet only if one ends and the other starts in the same or in neighbouring slots of time.
     slot = LONGEST_MIDNIGHT_GAP * MINUTE

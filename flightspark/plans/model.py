@@ -45,11 +45,8 @@ def scoring_features(spark: SparkSession, folder: str, *, as_of: datetime = AS_O
 
 def encode_features(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF, out: str | None = None) -> DataFrame:
     """Learn and save means and category codes from the training set; apply them to it and to the live positions."""
-    positions, legs = read_tables(spark, folder, POSITIONS, LEGS)
-    datasets = {
-        "train": features.training_rows(positions, legs, as_of),
-        "score": features.live_rows(positions, legs, as_of),
-    }
+    live = features.live_rows(*read_tables(spark, folder, POSITIONS, LEGS), as_of)
+    datasets = {"train": _training_set(spark, folder, as_of).rows, "score": live}
     encoder = Encoder.fit(datasets["train"], out or new_folder(spark, "encoder"))
     rows = stacked(*(rows.withColumn("dataset", F.lit(name)) for name, rows in datasets.items()))
     return encoder.transform(rows).select("indice", "dataset", *features.NUMERIC_FEATURES, *CODE_COLUMNS.values())

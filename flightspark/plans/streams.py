@@ -24,6 +24,7 @@ from flightspark.streaming.load_windows import LOAD_WINDOWS, start_load_windows
 from flightspark.streaming.scoring import PREDICTIONS, start_scoring
 from flightspark.streaming.weather_pairs import sightings_with_answers, start_weather_pairs
 from flightspark.tables import (
+    LEGS,
     METRIC_SAMPLES,
     PENDING_LOADS,
     POSITION_FIELDS,
@@ -85,5 +86,6 @@ def stream_scoring(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF,
     """Predicted arrival delays for the stream of positions. A first model is trained if none is in production."""
     store, registry = open_registry(spark, folder, out)
     if registry.champion() or train(store, registry, as_of, force=True):
-        start_scoring(store, read_stream(spark, folder, POSITIONS), ModelCache(registry), as_of).awaitTermination()
+        positions = read_stream(spark, folder, POSITIONS)
+        start_scoring(store, positions, lambda: store.read(LEGS), ModelCache(registry), as_of).awaitTermination()
     return store.read(PREDICTIONS).select("indice", "unique_key", "observed_at", "predicted_delay", "model_version")

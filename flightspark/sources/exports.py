@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,9 +39,13 @@ def export_csv(rows: DataFrame, destination: str) -> str:
 
 def read_csv_export(spark: SparkSession, destination: str, schema: T.StructType) -> DataFrame:
     """Read the latest CSV export back with a declared `schema`."""
+    return csv_reader(spark).schema(schema).csv(latest_export(spark, destination))
+
+
+def csv_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader for the dialect that `export_csv` writes, which is also PostgreSQL's."""
     # By default Spark reads `""` as null too. A null marker that no field holds keeps the two apart.
-    reader = spark.read.schema(schema).options(**_CSV, multiLine=True, nullValue=uuid4().hex, mode="FAILFAST")
-    return reader.csv(latest_export(spark, destination))
+    return spark.read.options(**_CSV, multiLine=True, nullValue=uuid4().hex, mode="FAILFAST")
 
 
 def export_json(rows: DataFrame, destination: str) -> str:

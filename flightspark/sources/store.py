@@ -67,15 +67,7 @@ class Store:
 
         The store removes nothing itself: a long read, or a store set up from this one, may still need them.
         """
-        view = Transaction(self)
-        used = {part.path.split("/day=")[0] for parts in view._parts.values() for part in parts}
-        writes = (
-            f"{self.root}/{table}/{name}"
-            for table in view._parts
-            for name in Folder(self.spark, f"{self.root}/{table}").names("*-*")
-            if int(name.split("-")[0]) <= view._version
-        )
-        return [folder for folder in writes if folder not in used]
+        return Transaction(self).unused_folders()
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -158,6 +150,17 @@ class Transaction:
         ]
         self._parts[table.name] = kept + self._write(table, rows)
 
+    def unused_folders(self) -> list[str]:
+        """The folders written for this version or an earlier one that no table lists."""
+        unused = []
+        for table, parts in self._parts.items():
+            used = {part.path.removesuffix(f"/day={part.day}") for part in parts}
+            for name in Folder(self.spark, f"{self._root}/{table}").names("[0-9]*-*"):
+                path, version = f"{self._root}/{table}/{name}", int(name.split("-")[0])
+                if version <= self._version and path not in used:
+                    unused.append(path)
+        return unused
+
     def publish(self) -> None:
         """Show the writes to readers. Fails if another job has published since this one began."""
         tables = {name: [asdict(part) for part in parts] for name, parts in self._parts.items()}

@@ -1,8 +1,8 @@
 """Run a stream into a store so that every batch takes effect exactly once.
 
 Rows land hours late and must still count, so no job here sets a watermark. Where Spark's state would
-then grow for ever, a job keeps what it has seen in tables filed by day, and each batch reads only
-the days that its own rows fall on.
+then grow for ever, a job keeps what it has seen in tables filed by day. To recognise repeats, a
+batch reads only the days that its own rows fall on.
 """
 
 from __future__ import annotations

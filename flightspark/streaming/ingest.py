@@ -24,7 +24,7 @@ def start_ingest(
 ) -> StreamingQuery:
     """Ingest a stream of whole polls, whose pages and weather have landed in the folder `landing` before them.
 
-    The ingest passes over polls that are in its run log, so a repeated batch or snapshot changes nothing.
+    The ingest passes over the snapshots it has applied, so a repeated batch or file changes nothing.
     """
 
     def handle(batch: DataFrame, *_) -> None:

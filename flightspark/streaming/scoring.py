@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from flightspark.model.features import FEATURE_COLUMNS, scoring_rows
 from flightspark.model.registry import ModelCache
 from flightspark.sources.store import Store, Transaction
 from flightspark.streaming.batches import stream_into
-from flightspark.tables import LEGS, Table, record
+from flightspark.tables import Table, record
 
 PREDICTIONS = Table("predictions", record(**PREDICTION_FIELDS))
 
@@ -20,18 +21,19 @@ PREDICTIONS = Table("predictions", record(**PREDICTION_FIELDS))
 def start_scoring(
     store: Store,
     positions: DataFrame,
+    read_legs: Callable[[], DataFrame],
     models: ModelCache,
     as_of: datetime | None = None,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Append to `PREDICTIONS` a prediction for each streamed position of a leg that the store has under way.
+    """Append to `PREDICTIONS` a prediction for each streamed position of a leg under way.
 
-    Each batch asks `models` for the model, so a newly promoted version takes over without a restart.
-    Legs are judged at `as_of`, or without it at the time of the batch.
+    Each batch reads the legs afresh and judges them at `as_of`, or without it at the time of the batch.
+    It also asks `models` for the model, so a newly promoted version takes over without a restart.
     """
 
     def score_batch(change: Transaction, batch: DataFrame, _) -> None:
-        features = scoring_rows(batch, change.read(LEGS), as_of or datetime.now(UTC))
+        features = scoring_rows(batch, read_legs(), as_of or datetime.now(UTC))
         change.append(PREDICTIONS, score(models.get(), features))
 
     needed = [name for name in positions.columns if name in ("indice", "unique_key", "observed_at", *FEATURE_COLUMNS)]

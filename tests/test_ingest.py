@@ -1,5 +1,6 @@
 """The ingest against a version that takes one poll and one row at a time."""
 
+import json
 from collections import Counter
 
 import pytest
@@ -14,9 +15,9 @@ from flightspark.plans import ingest as plans
 from flightspark.plans.inputs import read_tables
 from flightspark.plans.streams import stream_ingest
 from flightspark.tables import LEGS, PAGES, POSITIONS, ROUTES, SNAPSHOTS, WEATHER_RESPONSES
-from tests.landings import tangled_landing
+from tests.landings import state_vector, tangled_landing
 from tests.one_by_one import Tracker
-from tests.support import assert_same_rows, land, rows_of, stored_rows
+from tests.support import T0, assert_same_rows, frame, land, leg, route, rows_of, stored_rows
 
 LANDED = (SNAPSHOTS, PAGES, WEATHER_RESPONSES)
 
@@ -87,6 +88,23 @@ def test_stream_survives_a_stop_between_tables_and_repeated_snapshots(spark, sto
     assert_same_rows(result.drop("indice", "request_id"), all_polls.positions)
 
 
+def test_a_snapshot_that_lands_after_its_poll_still_counts(spark, store, tmp_path):
+    for table, rows in {ROUTES: [route("AFR1")], LEGS: [leg("fresh")], POSITIONS: []}.items():
+        land(tmp_path, table, rows)
+    initialize_store(store, str(tmp_path), copy=False)
+    failed = dict(snapshot_id=2, observed_at=T0, status_code="500")
+    late = dict(
+        snapshot_id=1, observed_at=T0, status_code="200", body=json.dumps({"states": [state_vector("aaa", "AFR1")]})
+    )
+
+    for landed in ([failed], [failed, late]):
+        ingest(store, frame(spark, SNAPSHOTS, landed), PAGES.rows(spark), WEATHER_RESPONSES.rows(spark))
+
+    (run,) = rows_of(store.read(RUN_LOG))
+    assert (run["source_error"], run["direct_count"], run["live_written"]) == (False, 1, 1)
+    assert [(row["indice"], row["unique_key"]) for row in rows_of(store.read(POSITIONS))] == [(1, "fresh")]
+
+
 def test_work_list_holds_the_sightings_to_scrape(spark, small_data, store):
     initialize_store(store, small_data, copy=False)
     triaged = plan_scrapes(store, plans.extract_sightings(spark, small_data))

@@ -8,19 +8,23 @@ import pytest
 from flightspark.jobs import setup
 from flightspark.plans import serving as plans
 from flightspark.sources import exports, geography
+from flightspark.sources.dumps import read_dump
 from flightspark.sources.feed import count_source_errors, extract_sightings
 from flightspark.sources.weather import read_weather
 from flightspark.tables import (
     AIRPORT_RECORDS,
     AIRPORTS,
     COUNTRIES,
+    LEGS,
     POSITIONS,
+    ROUTES,
     SNAPSHOTS,
     WEATHER_FIELDS,
     WEATHER_RESPONSES,
+    SchemaMismatch,
 )
 from tests.landings import state_vector
-from tests.support import T0, assert_same_rows, at, by_key, frame, leg, position, rows_of
+from tests.support import T0, assert_same_rows, at, by_key, frame, leg, position, route, rows_of
 
 
 def snapshots(spark, *bodies):
@@ -159,6 +163,27 @@ def test_a_stored_country_wins_over_a_later_file(spark, store, tmp_path):
     }
 
 
+def test_a_store_from_database_dumps(spark, store, tmp_path):
+    dumps = {
+        "flight_static": 'commercial_flight,callsign,airline_name,origin_code,destination_code\nt,AFR1,"",,BBB\n',
+        "flight_dynamic": ",".join(
+            LEGS.columns
+        ) + "\nkey,AFR1,aaa,2026-03-15,01:00:00,,03:00:00,,en route,2026-03-15 03:00:00+01\n",
+        "live_data": ",".join(POSITIONS.columns[:-1]) + "\n7,poll,AFR1,aaa,2026-03-15,01:00:00,1.5,,,,f,,,,,,,,,,key\n",
+    }
+    for name, text in dumps.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+
+    setup.import_dumps(store, str(tmp_path))
+
+    assert rows_of(store.read(ROUTES)) == [route("AFR1", airline_name="", origin_code=None)]
+    assert rows_of(store.read(LEGS)) == [leg("key")]
+    (point,) = rows_of(store.read(POSITIONS))
+    assert (point["indice"], point["longitude"], point["on_ground"], point["observed_at"]) == (7, 1.5, False, None)
+    with pytest.raises(SchemaMismatch):
+        read_dump(spark, str(tmp_path / "flight_static.csv"), LEGS)
+
+
 def test_csv_export_loses_nothing_and_replaces_the_last(spark, tmp_path):
     texts = [
         None,
