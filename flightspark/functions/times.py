@@ -28,6 +28,11 @@ def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
+def from_micros(epoch_micros: int) -> datetime:
+    """The UTC datetime of a collected `unix_micros` value. A collected timestamp would be in the local zone."""
+    return EPOCH + timedelta(microseconds=epoch_micros)
+
+
 def instant(moment: datetime) -> Column:
     """`moment` as a timestamp literal."""
     return F.timestamp_micros(F.lit(micros(as_utc(moment) - EPOCH)))

@@ -108,7 +108,7 @@ def _apply_polls(change: Transaction, snapshots: DataFrame, seen: DataFrame, scr
         loads = scratch.stage(replay.loads)
         judged = scratch.stage(judge_loads(loads, routes.result(), legs))
         meanwhile(_log_runs, change, _count_runs(snapshots, loads, closings.result(), judged))
-        write_judged(change, judged, closings.result())
+        write_judged(change, judged, legs, closings.result())
 
 
 def _log_runs(change: Transaction, runs: DataFrame) -> None:

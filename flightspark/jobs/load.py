@@ -64,7 +64,7 @@ def load_pending_rows(store: Store, pending: DataFrame) -> None:
         before = dict(zip(TARGETS, map(change.read, TRACKING_TABLES)))
         judged = scratch.stage(judge_loads(loads, before["static"], before["dynamic"]))
         meanwhile(lambda: change.append(LOAD_LOG, _account(before, loads, judged)))
-        write_judged(change, judged)
+        write_judged(change, judged, before["dynamic"])
 
 
 def load_routes(store: Store, pending: DataFrame) -> None:
@@ -82,7 +82,7 @@ def load_routes_and_legs(store: Store, pending: DataFrame) -> None:
         judged_routes = judge_routes(loads)
         judged_legs = meanwhile(scratch.stage, judge_legs(loads, change.read(ROUTES), judged_routes))
         write_routes(change, judged_routes)
-        write_legs(change, judged_legs.result())
+        write_legs(change, judged_legs.result(), change.read(LEGS))
 
 
 def check_pending_rows(store: Store, pending: DataFrame) -> DataFrame:
@@ -93,13 +93,15 @@ def check_pending_rows(store: Store, pending: DataFrame) -> DataFrame:
     return judged
 
 
-def write_judged(change: Transaction, judged: DataFrame, closings: DataFrame | None = None) -> None:
+def write_judged(
+    change: Transaction, judged: DataFrame, known_legs: DataFrame, closings: DataFrame | None = None
+) -> None:
     """Write the accepted routes, legs and positions, in that order, and quarantine the rest."""
     with side_jobs(change.spark) as meanwhile:
         positions = meanwhile(number_positions, change, judged)
         meanwhile(quarantine, change, judged)
         write_routes(change, judged)
-        write_legs(change, judged, closings)
+        write_legs(change, judged, known_legs, closings)
         change.append(TRACED_POSITIONS, positions.result())
 
 
@@ -108,13 +110,16 @@ def write_routes(change: Transaction, judged: DataFrame) -> None:
     change.replace(ROUTES, upserts.upsert_routes(change.read(ROUTES), accepted(judged, "static")))
 
 
-def write_legs(change: Transaction, judged: DataFrame, closings: DataFrame | None = None) -> None:
+def write_legs(
+    change: Transaction, judged: DataFrame, known_legs: DataFrame, closings: DataFrame | None = None
+) -> None:
     """Upsert the accepted leg rows, rewriting only the flight dates that they touch.
 
+    `known_legs` must include every stored leg that a row names; its date may not be the row's.
     A leg in `closings` was closed at `observed_at`, and stays so unless written then or later.
     """
     rows = accepted(judged, "dynamic")
-    touched = [rows, matching(change.read(LEGS), rows, ["unique_key"]), *([] if closings is None else [closings])]
+    touched = [rows, matching(known_legs, rows, ["unique_key"]), *([] if closings is None else [closings])]
     days = days_of(LEGS, *touched)
     legs = upserts.upsert_legs(change.read(LEGS, days), rows)
     if closings is not None:

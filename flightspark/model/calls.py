@@ -41,9 +41,8 @@ def resolve_versions(calls: DataFrame, runs: DataFrame) -> DataFrame:
         throttle(informed.where(newest.isNotNull()), server, "called_at", "call_id", MODEL_LIFETIME, "refreshed")
     )
     loaded = F.when(F.col("refreshed"), newest)
-    held = look_back(
-        served, server, order, span, maxima={"version": loaded}
-    ).withColumn("version", F.coalesce(loaded, "version"))
+    held = look_back(served, server, order, span, maxima={"loaded_before": loaded})
+    held = held.withColumn("version", F.coalesce(loaded, "loaded_before"))
     resolved = stacked(held.withColumn("outdated", newest > F.col("version")), informed.where(newest.isNull()))
     return resolved.fillna(False, ["refreshed", "outdated"]).select(
         "call_id", "called_at", *server, "version", "refreshed", "outdated", "predicted_rows"

@@ -37,9 +37,8 @@ class Encoder:
         """Learn from training `rows` and save the result in the new `folder`. A feature never known has mean 0."""
         means = rows.agg(*(F.zeroifnull(F.avg(nan_to_null(F.col(name)))).alias(name) for name in NUMERIC_FEATURES))
         values = rows.unpivot([], list(CODE_COLUMNS), "feature", "value").dropna().distinct()
-        number_within(
-            values, ["feature"], ["value"], "code", start=0
-        ).write.partitionBy("feature").parquet(f"{folder}/codes")
+        codes = number_within(values, ["feature"], ["value"], "code", start=0)
+        codes.write.partitionBy("feature").parquet(f"{folder}/codes")
         Folder(rows.sparkSession, folder).publish_text("means.json", json.dumps(means.first().asDict()))
         return cls.load(rows.sparkSession, folder)
 

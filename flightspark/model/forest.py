@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 from flightspark.functions.numbers import finite
 from flightspark.model.encoding import CODE_COLUMNS, Encoder
 from flightspark.model.features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, SEED, true_departure_delay
+from flightspark.session import memory_per_core_mb
 from flightspark.sources.folders import shared_folder
 
 # Each task sends statistics for every open node of every tree, so small inputs do best on few tasks.
 MIN_ROWS_PER_TASK = 2_000
 MAX_ROWS_PER_TASK = 1_000_000
+# The more memory a task may use for those statistics, the fewer passes over the rows it takes.
+MIN_STATISTICS_MB = 32
+MAX_STATISTICS_MB = 512
 
 # The forest sees each feature in this many bins, and departure delays in this range of minutes told apart.
 BINS = 32
@@ -64,7 +68,7 @@ class DelayModel:
             featureSubsetStrategy="all",
             maxBins=BINS,
             cacheNodeIds=True,
-            maxMemoryInMB=512,
+            maxMemoryInMB=min(max(memory_per_core_mb(spark) // 2, MIN_STATISTICS_MB), MAX_STATISTICS_MB),
         )
         return cls(encoder, learner.fit(_assembled(examples).select("features", LABEL)), folder)
 

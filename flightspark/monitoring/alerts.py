@@ -30,8 +30,8 @@ COMPARISONS = {"below": operator.lt, "above": operator.gt, "equal": operator.eq}
 class AlertRule:
     """Breached when the value of `metric`, in the series with these `labels`, is `comparison` `threshold`.
 
-    The value is the worst of a site's series or, with a `rate_window`, the sum of their rates.
-    `absent_value` stands in when there is none.
+    The value is the worst of a site's series, or for `equal` their sum; with a `rate_window` it is the
+    sum of their rates. `absent_value` stands in when there is none.
     """
 
     name: str
@@ -53,6 +53,11 @@ class AlertRule:
         conditions = (label(name) == value for name, value in self.labels.items())
         return reduce(operator.and_, conditions, F.col("metric") == self.metric)
 
+    def value_over(self, feeds: Column) -> Column:
+        """The aggregate that gives the rule's value from the `value` of each series that `feeds` it."""
+        combine = F.sum if self.rate_window else {"below": F.min, "above": F.max, "equal": F.sum}[self.comparison]
+        return F.coalesce(combine(F.when(feeds, F.col("value"))), F.lit(self.absent_value).cast("double"))
+
 
 _PRODUCTION = {"status": "production"}
 
@@ -103,23 +108,17 @@ def rule_values(samples: DataFrame, grid: DataFrame, rules: Sequence[AlertRule],
     for window in dict.fromkeys(rule.rate_window for rule in rules):
         feeds = {f"feeds_{number}": rule.watches() for number, rule in enumerate(rules) if rule.rate_window == window}
         selected = select_series(samples, reduce(operator.or_, feeds.values()), **feeds)
-        readings.append(
-            increases(selected, window, step).withColumnRenamed("rate", "value")
-            if window
-            else latest_values(selected, step)
-        )
-
-    values = []
-    for number, rule in enumerate(rules):
-        combine = F.sum if rule.rate_window else {"below": F.min, "above": F.max, "equal": F.sum}[rule.comparison]
-        value = F.coalesce(
-            combine(F.when(F.col(f"feeds_{number}"), F.col("value"))), F.lit(rule.absent_value).cast("double")
-        )
-        values.append(F.struct(F.lit(rule.name).alias("rule_name"), value.alias("value")))
-    steps = (
-        stacked(*readings).groupBy("site", "step_ts").agg(F.when(F.max("on_grid"), F.array(*values)).alias("values"))
+        if window:
+            readings.append(increases(selected, window, step).withColumnRenamed("rate", "value"))
+        else:
+            readings.append(latest_values(selected, step))
+
+    values = (
+        F.struct(F.lit(rule.name).alias("rule_name"), rule.value_over(F.col(f"feeds_{number}")).alias("value"))
+        for number, rule in enumerate(rules)
     )
-    return steps.select("site", "step_ts", F.inline("values"))
+    on_grid = F.when(F.max("on_grid"), F.array(*values)).alias("values")
+    return stacked(*readings).groupBy("site", "step_ts").agg(on_grid).select("site", "step_ts", F.inline("values"))
 
 
 def alert_states(values: DataFrame, rules: Sequence[AlertRule], step: timedelta = STEP) -> DataFrame:
@@ -164,10 +163,8 @@ def alert_states(values: DataFrame, rules: Sequence[AlertRule], step: timedelta
 
 def with_previous_state(states: DataFrame) -> DataFrame:
     """Add each step's `previous_state`. Before its first step, a rule is normal."""
-    return states.withColumn(
-        "previous_state",
-        F.lag("state", default="normal").over(Window.partitionBy("site", "rule_name").orderBy("step_ts")),
-    )
+    in_order = Window.partitionBy("site", "rule_name").orderBy("step_ts")
+    return states.withColumn("previous_state", F.lag("state", default="normal").over(in_order))
 
 
 def _steps(duration: timedelta, step: timedelta) -> int:

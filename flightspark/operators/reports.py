@@ -140,14 +140,13 @@ def leg_tracks(positions: DataFrame, legs: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("observed_at", "longitude", "latitude"))).alias("track"),
     )
     times = F.col("track.observed_at")
+    gaps = F.zip_with(times, F.slice(times, 2, F.size(times)), lambda time, following: elapsed(time, following))
     measured = tracks.select(
         "unique_key",
         "points",
         F.array_min(times).alias("first_seen"),
         F.array_max(times).alias("last_seen"),
-        F.array_max(
-            F.zip_with(times, F.slice(times, 2, F.size(times)), lambda a, b: elapsed(a, b))
-        ).alias("max_gap_minutes"),
+        F.array_max(gaps).alias("max_gap_minutes"),
         F.col("track.longitude").alias("longitudes"),
         F.col("track.latitude").alias("latitudes"),
     )

@@ -34,25 +34,23 @@ def repair_schedule(legs: DataFrame, as_of: datetime, early_tolerance: timedelta
     An actual departure before the scheduled one is read as leaving after midnight, so five minutes
     early becomes 1,435 minutes late. Departures early by at most `early_tolerance` are left alone.
     """
-    planned_out, actual_out, planned_in, actual_in = (F.col(name) for name in TIMES)
+    planned_out, actual_out, planned_in, actual_in = TIMES
+    scheduled, actuals = [planned_out, planned_in], [actual_out, actual_in]
     horizon = instant(as_of + SCHEDULE_HORIZON)
-    has_left = F.col("status").isin(EN_ROUTE, ARRIVED)
-    yesterday = F.col("schedule_moved_back")
+    has_left, yesterday = F.col("status").isin(EN_ROUTE, ARRIVED), F.col("schedule_moved_back")
     # In order: the flag's name, when the repair applies, the times it moves and by how much.
     repairs = [
-        ("schedule_moved_back", has_left & (planned_out > horizon), TIMES[0::2], -DAY),
-        ("actuals_moved_back", yesterday & (F.greatest(actual_out, actual_in) > horizon), TIMES[1::2], -DAY),
-        ("departure_rolled", ~yesterday & older_than(actual_out, early_tolerance, planned_out), [TIMES[1]], DAY),
-        ("scheduled_arrival_rolled", planned_in < planned_out, [TIMES[2]], DAY),
-        ("actual_arrival_rolled", actual_in < actual_out, [TIMES[3]], DAY),
+        ("schedule_moved_back", has_left & (F.col(planned_out) > horizon), scheduled, -DAY),
+        ("actuals_moved_back", yesterday & (F.greatest(*actuals) > horizon), actuals, -DAY),
+        ("departure_rolled", ~yesterday & older_than(actual_out, early_tolerance, planned_out), [actual_out], DAY),
+        ("scheduled_arrival_rolled", F.col(planned_in) < F.col(planned_out), [planned_in], DAY),
+        ("actual_arrival_rolled", F.col(actual_in) < F.col(actual_out), [actual_in], DAY),
     ]
 
     legs = computed_once(legs, {f"{clock}_ts": at_clock(F.col("flight_date"), F.col(clock)) for clock in CLOCKS})
     for flag, applies, times, move in repairs:
-        legs = legs.withColumn(flag, _surely(applies))
-        legs = legs.withColumns(
-            {time: F.when(F.col(flag), shifted(time, move)).otherwise(F.col(time)) for time in times}
-        )
+        moved = {time: F.when(applies, shifted(time, move)).otherwise(F.col(time)) for time in times}
+        legs = legs.withColumns({flag: _surely(applies), **moved})
     delays = {
         "departure_difference": elapsed(planned_out, actual_out),
         "arrival_difference": elapsed(planned_in, actual_in),

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightspark.functions.flights import is_open
-from flightspark.functions.times import EPOCH
+from flightspark.functions.times import from_micros
 from flightspark.jobs import flight_list, load, maintenance, setup
 from flightspark.operators.reports import route_footprints
 from flightspark.operators.rows import stacked
@@ -83,9 +83,7 @@ def refresh_delays_after_load(
     flight_list.publish_flight_list(store, as_of)
     load.load_routes_and_legs(store, pending)
     last_poll = pending.agg(F.unix_micros(F.max("observed_at"))).first()[0]
-    return flight_list.refresh_flight_list(
-        store, as_of if last_poll is None else EPOCH + timedelta(microseconds=last_poll)
-    )
+    return flight_list.refresh_flight_list(store, as_of if last_poll is None else from_micros(last_poll))
 
 
 def close_timed_out_legs(spark: SparkSession, folder: str, *, out: str | None = None) -> DataFrame:

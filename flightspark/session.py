@@ -39,6 +39,13 @@ def split_skewed_joins(spark: SparkSession) -> None:
         spark.conf.set(SPLIT_SKEWED_JOINS, "true")
 
 
+def memory_per_core_mb(spark: SparkSession) -> int:
+    """How much of the memory that Spark manages falls to each task."""
+    executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
+    managed = sum(executor.totalOnHeapStorageMemory() for executor in executors)
+    return managed // spark.sparkContext.defaultParallelism // 2**20
+
+
 @contextmanager
 def side_jobs(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """Give a function that starts an action in the background, so that small jobs do not queue up one by one.

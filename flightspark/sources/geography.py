@@ -63,9 +63,8 @@ def airport_rows(checked: DataFrame) -> DataFrame:
     """One typed row per airport code: its first loadable record."""
     coordinates = {name: parse_number(F.col(name)) for name in ("latitude", "longitude")}
     loadable = checked.where(F.col("reject_reason").isNull()).withColumns(coordinates)
-    return first_per_key(
-        loadable.select(*AIRPORTS.columns, "record_no"), ["airport_code"], ["record_no"]
-    ).drop("record_no")
+    numbered = loadable.select(*AIRPORTS.columns, "record_no")
+    return first_per_key(numbered, ["airport_code"], ["record_no"]).drop("record_no")
 
 
 def country_rows(checked: DataFrame) -> DataFrame:

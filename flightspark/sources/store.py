@@ -13,7 +13,7 @@ import json
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 from typing import Any
 from uuid import uuid4
@@ -21,7 +21,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightspark.functions.times import utc_date
+from flightspark.functions.times import DAY, from_micros, utc_date
 from flightspark.sources.folders import Folder
 from flightspark.tables import DATE, STORED_TABLES, Table
 
@@ -109,11 +109,21 @@ class Transaction:
             wanted &= _day(table) >= since
         return self._scan(table, parts).where(wanted)
 
+    def read_around(self, table: Table, instants: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
+        """The rows of a table dated by an instant that may lie within `margin` of the one column of `instants`."""
+        (time,) = instants.columns
+        daily = instants.groupBy(utc_date(time)).agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time)))
+        ranges = [(from_micros(first) - margin, from_micros(last) + margin) for _, first, last in daily.collect()]
+        if not ranges:
+            return self.read(table, days=[])
+        days = {min(start + n * DAY, end).date() for start, end in ranges for n in range((end - start).days + 2)}
+        return self.read(table, days).where(F.col(table.dated_by).between(min(ranges)[0], max(ranges)[1]))
+
     def unseen(self, table: Table, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """The `rows` whose key is not in the table. A repeat lies on the same day, so only those days are read."""
+        """The `rows` whose key is not in the table. A repeat has the same time, so only their times are read."""
         if not self.has(table):
             return rows
-        known = self.read(table, days_of(table, rows) if table.dated_by else None)
+        known = self.read_around(table, rows.select(table.dated_by)) if table.dated_by else self.read(table)
         return rows.join(known.select(*keys), keys, "left_anti")
 
     def attach(self, table: Table, path: str) -> None:
@@ -176,7 +186,8 @@ class Transaction:
             rows.write.parquet(path)
             return [Part(path)]
         # Rebalancing merges the small days into few files and spreads a large day over many tasks.
-        rows.withColumn("day", _day(table)).hint("rebalance", "day").write.partitionBy("day").parquet(path)
+        by_day = rows.withColumn("day", _day(table)).hint("rebalance", "day")
+        by_day.sortWithinPartitions("day", *table.sorted_by).write.partitionBy("day").parquet(path)
         return [Part(f"{path}/{name}", name.removeprefix("day=")) for name in Folder(self.spark, path).names("day=*")]
 
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,40 +48,36 @@ def start_alerts(
     Each batch evaluates a site from its earliest new sample onwards, going on from the states stored
     just before that. So a late sample corrects the steps it belongs to and everything that followed.
     """
+    # Every sample extends its site's life, but only those that a rule watches are kept whole.
+    sample = F.when(watched(rules), F.struct(*METRIC_SAMPLES.columns))
+    slim = samples.where(is_finite(F.col("value"))).select(label("site").alias("site"), "ts", sample.alias("sample"))
+    return stream_into(slim, store, "alerts", partial(_apply_batch, rules), every)
 
-    def apply_batch(change: Transaction, batch: DataFrame, scratch: Scratch) -> None:
-        change.append(WATCHED_SAMPLES, batch.dropna(subset="sample").select("sample.*"))
-        sites = scratch.stage(_extend_sites(change.read(SITES), batch))
-        change.replace(SITES, sites)
-        redo = sites.select("site", "redo_from")
-        is_redone = F.coalesce(F.col("step_ts") >= F.col("redo_from"), F.lit(False))
-        needed_from = shifted("redo_from", -max(sample_reach(rules), state_memory(rules)))
-        if (first_day := sites.agg(F.min(utc_date(needed_from))).first()[0]) is None:
-            return
 
-        recent = lookup(change.read(WATCHED_SAMPLES, since=first_day).withColumn("site", label("site")), redo, ["site"])
-        grid = step_grid(sites.select("site", F.col("redo_from").alias("first_ts"), "last_ts"))
-        values = rule_values(recent.where(F.col("ts") >= needed_from), grid, rules)
-        known = lookup(
-            change.read(ALERT_HISTORY, since=first_day), redo, ["site"]
-        ).where(~is_redone & (F.col("step_ts") >= needed_from))
-        states = with_previous_state(alert_states(stacked(known, values), rules))
-        redone = scratch.stage(lookup(states, redo, ["site"]).where(is_redone))
+def _apply_batch(rules: Sequence[AlertRule], change: Transaction, batch: DataFrame, scratch: Scratch) -> None:
+    change.append(WATCHED_SAMPLES, batch.dropna(subset="sample").select("sample.*"))
+    sites = scratch.stage(_extend_sites(change.read(SITES), batch))
+    change.replace(SITES, sites)
+    needed_from = shifted("redo_from", -max(sample_reach(rules), state_memory(rules)))
+    if (first_day := sites.agg(F.min(utc_date(needed_from))).first()[0]) is None:
+        return
 
-        days = days_of(ALERT_HISTORY, redone)
-        for table, rows in (
-            (ALERT_HISTORY, redone),
-            (NOTIFICATIONS, redone.where(F.col("state") != F.col("previous_state"))),
-        ):
-            change.replace_days(
-                table, days, stacked(lookup(change.read(table, days), redo, ["site"]).where(~is_redone), rows)
-            )
+    def with_redo_from(rows: DataFrame) -> DataFrame:
+        return lookup(rows, sites.select("site", "redo_from"), ["site"])
 
-    # Every sample extends its site's life, but only those that a rule watches are kept whole.
-    slim = samples.where(is_finite(F.col("value"))).select(
-        label("site").alias("site"), "ts", F.when(watched(rules), F.struct(*METRIC_SAMPLES.columns)).alias("sample")
-    )
-    return stream_into(slim, store, "alerts", apply_batch, every)
+    is_redone = F.coalesce(F.col("step_ts") >= F.col("redo_from"), F.lit(False))
+    samples = with_redo_from(change.read(WATCHED_SAMPLES, since=first_day).withColumn("site", label("site")))
+    grid = step_grid(sites.dropna().select("site", F.col("redo_from").alias("first_ts"), "last_ts"))
+    values = rule_values(samples.where(F.col("ts") >= needed_from), grid, rules)
+    history = with_redo_from(change.read(ALERT_HISTORY, since=first_day))
+    known = history.where(~is_redone & (F.col("step_ts") >= needed_from))
+    states = with_previous_state(alert_states(stacked(known, values), rules))
+    redone = scratch.stage(with_redo_from(states).where(is_redone))
+
+    days, changed = days_of(ALERT_HISTORY, redone), redone.where(F.col("state") != F.col("previous_state"))
+    for table, rows in ((ALERT_HISTORY, redone), (NOTIFICATIONS, changed)):
+        untouched = with_redo_from(change.read(table, days)).where(~is_redone)
+        change.replace_days(table, days, stacked(untouched, rows))
 
 
 def _extend_sites(sites: DataFrame, batch: DataFrame) -> DataFrame:

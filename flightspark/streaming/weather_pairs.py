@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flightspark.functions.times import DAY, shifted
+from flightspark.functions.times import shifted
 from flightspark.operators.rows import stacked
 from flightspark.operators.weather import POINT
 from flightspark.sources.feed import DEFAULT_PREFIX, SIGHTING_KEY, Prefixes, extract_sightings
 from flightspark.sources.files import spread
-from flightspark.sources.store import Store, Transaction, days_of
+from flightspark.sources.store import Store, Transaction
 from flightspark.sources.weather import read_weather
 from flightspark.streaming.batches import POLL_PERIOD, stream_into
 from flightspark.tables import DOUBLE, INSTANT, INT, LONG, TEXT, WEATHER_FIELDS, Table, record
@@ -50,15 +50,11 @@ def start_weather_pairs(
         sightings = change.unseen(SEEN_SIGHTINGS, extract_sightings(snapshots, prefixes), SIGHTING_KEY)
         answers = change.unseen(SEEN_ANSWERS, read_weather(responses), ["response_id"])
 
-        # A pair can straddle midnight, so the neighbouring days are read too.
-        days = days_of(
-            SEEN_SIGHTINGS, batch.select(F.coalesce("snapshot.observed_at", "response.fetched_at").alias("observed_at"))
-        )
-        nearby = {day + offset * DAY for day in days for offset in (-1, 0, 1)}
-        old_sightings = change.read(SEEN_SIGHTINGS, nearby)
+        fetch_times, poll_times = responses.select("fetched_at"), snapshots.select("observed_at")
+        old_sightings = change.read_around(SEEN_SIGHTINGS, fetch_times, POLL_PERIOD)
         new_sightings, new_answers = change.append(SEEN_SIGHTINGS, sightings), change.append(SEEN_ANSWERS, answers)
-        all_answers = change.read(SEEN_ANSWERS, nearby)
-        change.append(WEATHER_PAIRS, _pairs(new_sightings, all_answers).unionByName(_pairs(old_sightings, new_answers)))
+        all_answers = change.read_around(SEEN_ANSWERS, poll_times, POLL_PERIOD)
+        change.append(WEATHER_PAIRS, stacked(_pairs(new_sightings, all_answers), _pairs(old_sightings, new_answers)))
 
     both = stacked(snapshots.select(F.struct("*").alias("snapshot")), responses.select(F.struct("*").alias("response")))
     return stream_into(both, store, "weather_pairs", pair_batch, every)

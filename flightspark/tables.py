@@ -35,11 +35,16 @@ def record(**fields: T.DataType) -> T.StructType:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and schema. A store files its rows by the UTC day of the column `dated_by`."""
+    """A table's name and schema.
+
+    A store files its rows by the UTC day of the column `dated_by`, and sorts each of those files by
+    `sorted_by`, so that a look-up can skip most of it.
+    """
 
     name: str
     schema: T.StructType
     dated_by: str | None = None
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -125,8 +130,15 @@ LOAD_FIELDS = dict(
 AIRCRAFT = ["callsign", "icao24"]
 
 ROUTES = Table("flight_static", record(**ROUTE_FIELDS))
-LEGS = Table("flight_dynamic", record(**LEG_FIELDS, last_update=INSTANT), dated_by="flight_date")
-POSITIONS = Table("live_data", record(indice=LONG, **POSITION_FIELDS, observed_at=INSTANT), dated_by="flight_date")
+LEGS = Table(
+    "flight_dynamic", record(**LEG_FIELDS, last_update=INSTANT), dated_by="flight_date", sorted_by=("callsign",)
+)
+POSITIONS = Table(
+    "live_data",
+    record(indice=LONG, **POSITION_FIELDS, observed_at=INSTANT),
+    dated_by="flight_date",
+    sorted_by=("callsign",),
+)
 AIRPORTS = Table(
     "airports", record(airport_code=TEXT, airport_name=TEXT, latitude=DOUBLE, longitude=DOUBLE, country_code=TEXT)
 )

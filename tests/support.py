@@ -65,7 +65,10 @@ def land(folder: Path, table: Table, rows: Iterable[Mapping]) -> None:
     """Add one more file of `rows` to a table in a data folder."""
     files = folder / f"{table.name}.parquet"
     files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), files / f"part-{len(list(files.iterdir())):04d}.parquet")
+    name = f"part-{len(list(files.iterdir())):04d}.parquet"
+    # A running stream must not see the file before it is complete.
+    pq.write_table(arrow_table(table, rows), files / f"_{name}")
+    (files / f"_{name}").rename(files / name)
 
 
 def stored_rows(folder: str | Path, table: Table) -> list[dict]:

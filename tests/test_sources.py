@@ -165,14 +165,12 @@ def test_a_stored_country_wins_over_a_later_file(spark, store, tmp_path):
 
 def test_a_store_from_database_dumps(spark, store, tmp_path):
     dumps = {
-        "flight_static": 'commercial_flight,callsign,airline_name,origin_code,destination_code\nt,AFR1,"",,BBB\n',
-        "flight_dynamic": ",".join(
-            LEGS.columns
-        ) + "\nkey,AFR1,aaa,2026-03-15,01:00:00,,03:00:00,,en route,2026-03-15 03:00:00+01\n",
-        "live_data": ",".join(POSITIONS.columns[:-1]) + "\n7,poll,AFR1,aaa,2026-03-15,01:00:00,1.5,,,,f,,,,,,,,,,key\n",
+        ROUTES: (ROUTES.columns[::-1], 't,BBB,,"",AFR1'),
+        LEGS: (LEGS.columns, "key,AFR1,aaa,2026-03-15,01:00:00,,03:00:00,,en route,2026-03-15 03:00:00+01"),
+        POSITIONS: (POSITIONS.columns[:-1], "7,poll,AFR1,aaa,2026-03-15,01:00:00,1.5,,,,f,,,,,,,,,,key"),
     }
-    for name, text in dumps.items():
-        (tmp_path / f"{name}.csv").write_text(text)
+    for table, (header, line) in dumps.items():
+        (tmp_path / f"{table.name}.csv").write_text(f"{','.join(header)}\n{line}\n")
 
     setup.import_dumps(store, str(tmp_path))
 

@@ -1,6 +1,8 @@
 """Streams give the result of the whole input, however it lands: late, twice, and across restarts."""
 
+import json
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,9 +11,11 @@ from flightspark.plans import streams, streams_sql
 from flightspark.sources.files import read_stream
 from flightspark.sources.store import Transaction
 from flightspark.streaming.batches import stream_into
+from flightspark.streaming.last_position import LIVE_MAP, start_live_map
 from flightspark.tables import METRIC_SAMPLES, PENDING_LOADS, POSITIONS, ROUTES, SNAPSHOTS, WEATHER_RESPONSES
+from tests.landings import state_vector
 from tests.samples import restless_samples
-from tests.support import assert_same_rows, at, connect, land, leg, route, stored_rows
+from tests.support import assert_same_rows, at, connect, land, leg, position, route, rows_of, stored_rows
 
 
 def deliveries(rows: list[dict], time: str, count: int = 3) -> list[list[dict]]:
@@ -87,6 +91,36 @@ def test_weather_pairs_whichever_stream_runs_ahead(spark, small_data, tmp_path):
     assert_resumes(spark, tmp_path, streams.stream_weather_join, streams_sql.WEATHER_PAIRS, landings)
 
 
+def test_weather_pairs_across_midnight_and_at_the_limit(spark, tmp_path):
+    def snapshot(snapshot_id: int) -> dict:
+        body = json.dumps({"states": [state_vector("abc", "AFR1")]})
+        return dict(snapshot_id=snapshot_id, observed_at=at(-121), status_code="200", body=body)
+
+    def answers(snapshot_id: int) -> list[dict]:
+        times = [at(-121, microseconds=-1), at(-119), at(-119, microseconds=1)]
+        point = dict(snapshot_id=snapshot_id, latitude=2.5, longitude=1.5)
+        return [dict(point, response_id=10 * snapshot_id + n, fetched_at=time) for n, time in enumerate(times)]
+
+    landings = [
+        {SNAPSHOTS: [snapshot(1)], WEATHER_RESPONSES: answers(2)},
+        {WEATHER_RESPONSES: answers(1)[1:]},
+        {SNAPSHOTS: [snapshot(2)]},
+    ]
+    assert_resumes(spark, tmp_path, streams.stream_weather_join, streams_sql.WEATHER_PAIRS, landings)
+
+
+def test_a_running_stream_picks_up_new_files(spark, store, tmp_path):
+    land(tmp_path, POSITIONS, [position(1, leg("key"))])
+    query = start_live_map(store, read_stream(spark, str(tmp_path), POSITIONS), every=timedelta(seconds=0.5))
+    try:
+        query.processAllAvailable()
+        land(tmp_path, POSITIONS, [position(2, leg("key"), observed_at=at(-60))])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [(row["indice"], row["positions_seen"]) for row in rows_of(store.read(LIVE_MAP))] == [(1, 2)]
+
+
 def test_last_position(spark, small_data, tmp_path):
     positions = stored_rows(small_data, POSITIONS)
     landings = [{POSITIONS: positions[40:]}, {POSITIONS: positions[:40]}]
@@ -110,11 +144,12 @@ def test_a_batch_counts_once_wherever_the_stop_falls(spark, store, tmp_path, mon
             publish(change)
         raise RuntimeError("stopped for the test")
 
+    def copy(change, batch, _):
+        change.append(ROUTES, batch)
+
     def run():
         stream = read_stream(spark, str(tmp_path), ROUTES, files_per_batch=1)
-        stream_into(
-            stream, store, "copy", lambda change, batch, _: change.append(ROUTES, batch), None
-        ).awaitTermination()
+        stream_into(stream, store, "copy", copy, every=None).awaitTermination()
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Transaction, "publish", stop)
