@@ -15,9 +15,9 @@ from flightspark.operators.triage import triage_sightings
 from flightspark.session import side_jobs
 from flightspark.sources.feed import DEFAULT_PREFIX, Prefixes, extract_sightings, is_answered
 from flightspark.sources.folders import Scratch, checkpoint
-from flightspark.sources.pages import extract_page_fields
+from flightspark.sources.pages import parse_pages
 from flightspark.sources.store import Store, Transaction
-from flightspark.sources.weather import read_weather
+from flightspark.sources.weather import parse_weather
 from flightspark.tables import FLAG, INSTANT, INT, LEGS, LONG, ROUTES, TEXT, Table, record
 
 RUN_LOG = Table(
@@ -69,8 +69,8 @@ def ingest(
                 batch = waiting.where(in_run & (F.unix_micros("observed_at") <= run.last_poll))
                 seen = attach_responses(
                     extract_sightings(batch, prefixes),
-                    extract_page_fields(pages.where(in_run)),
-                    read_weather(responses.where(in_run)),
+                    parse_pages(pages.where(in_run)),
+                    parse_weather(responses.where(in_run)),
                 )
                 _apply_polls(change, batch, seen, scratch)
         if run.polls < polls_per_run:

@@ -70,7 +70,7 @@ def load_pending_rows(store: Store, pending: DataFrame) -> None:
 def load_routes(store: Store, pending: DataFrame) -> None:
     """Upsert only the routes of pending loads."""
     with store.transaction() as change:
-        write_routes(change, judge_routes(in_load_order(pending)))
+        write_routes(change, judge_routes(in_load_order(pending.dropna(subset="static_row"))))
 
 
 def load_routes_and_legs(store: Store, pending: DataFrame) -> None:
@@ -87,8 +87,9 @@ def load_routes_and_legs(store: Store, pending: DataFrame) -> None:
 
 def check_pending_rows(store: Store, pending: DataFrame) -> DataFrame:
     """Judge pending loads without loading them; refused rows go to the quarantine, each once."""
-    with store.transaction() as change:
-        judged = checkpoint(judge_loads(in_load_order(pending), change.read(ROUTES), change.read(LEGS)))
+    with Scratch(store.spark) as scratch, store.transaction() as change:
+        loads = scratch.stage(in_load_order(pending))
+        judged = checkpoint(judge_loads(loads, change.read(ROUTES), change.read(LEGS)))
         quarantine(change, judged)
     return judged
 

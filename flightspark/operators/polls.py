@@ -30,7 +30,6 @@ from flightspark.operators.triage import (
     ROUTE_DETAILS,
     has_timed_out,
     is_incomplete,
-    latest_legs,
     needs_refresh,
     with_latest_leg,
     with_route,
@@ -69,9 +68,12 @@ def attach_responses(sightings: DataFrame, page_fields: DataFrame, readings: Dat
 
 
 def legs_in_play(legs: DataFrame, seen: DataFrame) -> DataFrame:
-    """The few stored legs that the polls can touch: each seen aircraft's latest, and those that a page names."""
-    named_by_pages = matching(legs, seen.select("page_leg.unique_key"), ["unique_key"])
-    return latest_legs(matching(legs, seen, AIRCRAFT)).unionByName(named_by_pages).distinct()
+    """The stored legs that the polls can touch, in one scan: those a page names and each seen aircraft's latest."""
+    keys = seen.select("page_leg.unique_key", F.col("page_leg.unique_key").alias("named_as")).distinct()
+    aircraft = seen.select(*AIRCRAFT, F.lit(True).alias("is_seen")).distinct()
+    flagged = lookup(lookup(legs, keys, ["unique_key"]), aircraft, AIRCRAFT)
+    in_play = flagged.where(F.col("is_seen") | F.col("named_as").isNotNull())
+    return last_per_key(in_play, [*AIRCRAFT, "named_as"], LEG_RANK).select(*legs.columns)
 
 
 def replay_polls(seen: DataFrame, routes: DataFrame, legs: DataFrame, scratch: Scratch) -> Replay:

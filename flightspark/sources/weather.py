@@ -27,6 +27,11 @@ CONDITION = record(text=TEXT)
 
 def read_weather(responses: DataFrame) -> DataFrame:
     """One row per response with its seven weather values, all null if it failed or is malformed."""
+    return parse_weather(responses).dropDuplicates(["response_id"])
+
+
+def parse_weather(responses: DataFrame) -> DataFrame:
+    """`read_weather` without its shuffle, for callers that a response that landed twice does not disturb."""
     answered = F.when(F.col("status_code") == 200, F.col("body"))
     parsed = computed_once(responses, {"current": parse_body(answered, RESPONSE_BODY)["current"]})
     current = F.col("current")
@@ -38,4 +43,4 @@ def read_weather(responses: DataFrame) -> DataFrame:
         "longitude",
         *named({reading: json_number(current[field]) for reading, field in RESPONSE_FIELDS.items()}),
         F.from_json(current["condition"], CONDITION)["text"].alias("global_condition"),
-    ).dropDuplicates(["response_id"])
+    )

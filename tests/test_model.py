@@ -21,7 +21,7 @@ from flightspark.plans.inputs import AS_OF, open_registry
 from flightspark.plans.streams import stream_scoring
 from flightspark.sources.files import read_table
 from flightspark.tables import DOUBLE, LEGS, MODEL_RUNS, POSITIONS, SCORING_CALLS
-from tests.support import assert_same_rows, at, by_key, connect, frame, land, rows_of, stored_rows
+from tests.support import assert_same_rows, at, by_key, connect, frame, land, leg, position, rows_of, stored_rows
 
 # Enough of a forest for the tests that are about bookkeeping rather than accuracy.
 SAPLINGS = ForestSettings(trees=3, max_depth=4)
@@ -92,6 +92,53 @@ def test_unseen_flights_are_predicted_better_than_by_the_mean(spark, data):
     assert (test.mae * test.positions).sum() < ((test.arrival_difference - mean).abs() * test.positions).sum()
 
 
+@pytest.fixture(scope="module")
+def odd_history(tmp_path_factory) -> str:
+    """Flights that arrive as late as they left, by 0, 20 or 50 minutes, with every other feature unusable."""
+    folder, pick = tmp_path_factory.mktemp("odd_history"), random.Random(2).choice
+    landed = [
+        leg(f"landed {late}", status="arrived", departure_actual=f"01:{late}:00", arrival_actual=f"03:{late}:00")
+        for late in ("00", "20", "50")
+    ]
+    flying = [leg("late", callsign="new", icao24="new", departure_actual="01:50:00"), leg("not off yet")]
+    positions = [
+        position(n, on_leg, longitude=pick([None, math.nan, math.inf]), velocity=pick([None, 1e300]))
+        for n, on_leg in enumerate(landed * 100 + flying)
+    ]
+    land(folder, LEGS, landed + flying)
+    land(folder, POSITIONS, positions)
+    return str(folder)
+
+
+def test_an_exact_rule_leaves_no_residual(spark, odd_history):
+    residuals = rows_of(plans.delay_model_residuals(spark, odd_history))
+    assert {(row["arrival_difference"], row["residual"]) for row in residuals} == {(0, 0), (20, 0), (50, 0)}
+
+
+def test_useless_features_have_no_weight_and_rank_by_name(spark, odd_history):
+    first, *others = rows_of(plans.feature_importance(spark, odd_history).orderBy("importance_rank"))
+    assert (first["feature"], first["importance"]) == ("departure_difference", 1)
+    assert [row["feature"] for row in others] == sorted(row["feature"] for row in others if row["importance"] == 0)
+
+
+def test_unseen_text_and_missing_values_are_scored(spark, odd_history):
+    predicted = by_key(plans.predict_delays(spark, odd_history), "unique_key")
+    assert {key: row["predicted_delay"] for key, row in predicted.items()} == {"late": 50, "not off yet": 0}
+
+
+def test_latency_is_measured_over_all_test_rows(spark, odd_history):
+    (measured,) = rows_of(plans.inference_latency(spark, odd_history))
+    assert measured["test_rows"] == plans.split_train_test(spark, odd_history).where("row_split = 'test'").count()
+    assert measured["latency_ms"] > 0 and measured["within_limit"] == (measured["latency_ms"] < 200)
+
+
+@pytest.mark.parametrize("query", [plans.predict_delays, plans.feature_importance, plans.train_by_flight_holdout])
+def test_without_history_training_is_skipped(spark, tmp_path, query):
+    land(tmp_path, LEGS, [leg("flying")])
+    land(tmp_path, POSITIONS, [position(1, leg("flying"))])
+    assert query(spark, str(tmp_path)).isEmpty()
+
+
 def test_the_split_is_a_fifth_and_ignores_the_layout(spark):
     rows = spark.range(0, 5_000_000_000, 100_000)
     sides = [set(by_key(layout.where(split_side("id") == "test"), "id")) for layout in (rows, rows.repartition(7))]
