@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flightspark.tables import TEXT
+from flightspark.tables import TEXT, record
 
 _STRICT = {"columnNameOfCorruptRecord": "_malformed", "allowSingleQuotes": "false"}
 
@@ -14,8 +14,10 @@ _STRICT = {"columnNameOfCorruptRecord": "_malformed", "allowSingleQuotes": "fals
 def parse_body(body: Column, schema: T.StructType) -> Column:
     """`body` read with `schema`; null if it is not such a document as a whole.
 
-    `from_json` alone would keep the fields that it read before a body was cut off.
+    `from_json` alone would keep the fields that it read before a body was cut off, and would not look
+    past the end of the document. Inside an envelope, any text after it is an error too.
     """
-    parsed = F.from_json(body, T.StructType([*schema, T.StructField("_malformed", TEXT)]), _STRICT)
-    # Passing the document through a one-element filter tests and returns it with a single parse.
-    return F.get(F.filter(F.array(parsed), lambda document: document["_malformed"].isNull()), 0)
+    envelope = F.concat(F.lit('{"document":'), body, F.lit("}"))
+    parsed = F.from_json(envelope, record(document=schema, _malformed=TEXT), _STRICT)
+    # Passing the result through a one-element filter tests and returns it with a single parse.
+    return F.get(F.filter(F.array(parsed), lambda result: result["_malformed"].isNull()), 0)["document"]

@@ -127,7 +127,7 @@ class Transaction:
         return rows.join(known.select(*keys), keys, "left_anti")
 
     def attach(self, table: Table, path: str) -> None:
-        """Create a table from existing Parquet files without copying them. They are only ever read."""
+        """Create a table from existing Parquet files without copying them. They are only read, and must stay."""
         self._parts[table.name] = [Part(Folder(self.spark, path).qualified())]
 
     def share(self, table: Table, source: Store) -> None:

@@ -47,7 +47,8 @@ def test_a_bad_vector_or_body_spoils_only_itself(spark):
         state_vector("abc", "AFR3", longitude=None),
     ]
     whole = json.dumps({"states": [good], "time": 1})
-    others = [None, "", "[]", "{}", '{"states": null}', '{"states": 3}', whole[:-3], whole.replace('"', "'")]
+    others = [None, "", "[]", "{}", '{"states": null}', '{"states": 3}', whole.replace('"', "'")]
+    others += [whole[:-1], whole[:-3], whole + " and more", whole + whole, f"[{whole}]"]
 
     found = by_key(
         extract_sightings(snapshots(spark, json.dumps({"states": vectors}), *others)), "snapshot_id", "vector_no"
