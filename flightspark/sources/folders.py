@@ -43,14 +43,23 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small text file that readers see whole or not at all; it must not exist yet."""
-        files, path = _resolve(self.spark, f"{self.path}/{name}")
-        _, draft = _resolve(self.spark, f"{self.path}/_draft-{uuid4().hex}")
-        stream = files.create(draft, False)
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
+        """Like `publish_text`, for any content."""
+        draft = f"{self.path}/_draft-{uuid4().hex}"
+        files, path = _resolve(self.spark, draft)
+        stream = files.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if files.exists(path) or not files.rename(draft, path):
+        self.publish(name, draft)
+
+    def publish(self, name: str, draft: str) -> None:
+        """Give a finished `draft`, a file or a folder, its `name` here; that must not exist yet."""
+        files, path = _resolve(self.spark, f"{self.path}/{name}")
+        if files.exists(path) or not files.rename(_resolve(self.spark, draft)[1], path):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
     def _glob(self, pattern: str):
@@ -85,22 +94,31 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` as Parquet to a new `path` and return the written table."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class Scratch:
     """Intermediate tables of one job run, in a folder that is made for the run and removed after it.
 
     A staged table cuts lineage as a checkpoint does. It also has a measured size, so Spark can tell
     when a batch is small enough to broadcast and a large stored table need not be shuffled.
+    The folder is made in the shared folder, or `within` another one.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, within: str | None = None):
         self.spark = spark
-        self._own_folder = new_folder(spark, "scratch")
+        self._own_folder = f"{within or shared_folder(spark)}/scratch-{uuid4().hex}"
+
+    def new_path(self) -> str:
+        """A path in the scratch folder that nothing has used."""
+        return f"{self._own_folder}/{uuid4().hex}"
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Write `rows` as Parquet and return the written table, valid until the scratch is closed."""
-        path = f"{self._own_folder}/{uuid4().hex}"
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return written(rows, self.new_path())
 
     def __enter__(self) -> Scratch:
         return self
