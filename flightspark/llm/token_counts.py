@@ -35,10 +35,10 @@ def count_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
     load_tokenizer(tokenizer)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        encoder = load_tokenizer(tokenizer)
         for batch in batches:
-            parts = batch["pre_token"].to_numpy(zero_copy_only=False).tolist()
-            encodings = load_tokenizer(tokenizer).encode_batch_fast(parts, add_special_tokens=False)
-            yield [*batch.columns, list(map(len, encodings))]
+            parts = batch["pre_token"].to_numpy(zero_copy_only=False)
+            yield [*batch.columns, [len(encoder.ids(part)) for part in parts]]
 
     seen = map_slices(documents(docs), _tally_pre_tokens, "pre_token string, uses long", 8 * MEGABYTE)
     distinct = seen.groupBy("pre_token").agg(F.sum("uses").alias("uses"))

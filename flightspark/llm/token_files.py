@@ -49,7 +49,7 @@ def write_token_files(
     Every row is written: those without an id first, and those that share one in the order of their texts.
     A null or empty text is just the end id. An empty table gives a manifest without files.
     """
-    largest_id = max(end_id, load_tokenizer(tokenizer).get_vocab_size() - 1)
+    largest_id = max(end_id, load_tokenizer(tokenizer).vocabulary_size - 1)
     id_type = np.uint16 if largest_id < 2**16 else np.uint32
     in_order = documents(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
 

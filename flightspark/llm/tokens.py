@@ -1,13 +1,15 @@
 """Tokenizing with the `tokenizers` library, asking it only once about each distinct pre-token.
 
 A *pre-token* here is a stretch of text between two places that no token can span: where white space begins,
-and where sentence punctuation follows an ASCII letter or digit. The ids of a text are those of its pre-tokens.
+and where common punctuation follows an ASCII letter or digit. The ids of a text are those of its pre-tokens.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import string
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -19,14 +21,15 @@ from flightspark.llm.texts import WHITE_SPACE, text_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 SLICE_BYTES = 3 * MEGABYTE
-MEMORY_BYTES = 16 * MEGABYTE
-PRE_TOKENS_PER_CALL = 2048
+MEMORY_IDS = 3_000_000
 
-_PUNCTUATION = b'.,;:!?)"'
+_PUNCTUATION = b'.,;:!?)"#$%&*'
+# Latin, Greek and Cyrillic letters, none of which combines with the one before it.
+_LETTERS = [chr(code) for code in range(0x500) if chr(code).isalpha()]
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 # White space beyond ASCII, in any version of Unicode.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200C), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-_PROBE = "It's 12345, or (so) they\tsaid.\n\n  Of the  \"Été\"!\r\n x  y;\n"
+_PROBE = "It's 12345, or (so) they\tsaid.\n\n  Of theEnd  \"Été\"!\r\n x  y;\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,19 +37,48 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ[FOLDER_VARIABLE], name)
 
 
+class PreTokenEncoder:
+    """A tokenizer file, without truncation, padding or added special tokens, applied to single pre-tokens.
+
+    Most of the library's time goes into normalizing and splitting. For a plain word, that only respells each letter
+    and the blank before it. So the spellings are looked up once, and plain words go straight to the library's model.
+    """
+
+    def __init__(self, path: str):
+        # Spark already runs one task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._tokenize = self._tokenizer.model.tokenize
+        self.vocabulary_size = self._tokenizer.get_vocab_size()
+
+        letters = {letter: pieces[0] for letter in _LETTERS if len(pieces := self._split(letter)) == 1}
+        self._spelling = str.maketrans({**letters, " ": "".join(self._split(" a"))[:-1]})
+        self._is_plain = re.compile(f" ?[{''.join(letters)}]+").fullmatch
+
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = _PROBE + "".join(letters) + "".join(f" {token.content} z" for token in added)
+        apart = [one for part in pre_tokens(pa.array([probe]))[0].to_pylist() for one in self.ids(part)]
+        if apart != self._tokenizer.encode(probe, add_special_tokens=False).ids:
+            raise ValueError(f"the tokens of {path} depend on text beyond one word, or it splits plain words")
+
+    def ids(self, part: str) -> list[int]:
+        """The ids of one pre-token."""
+        if self._is_plain(part):
+            return [token.id for token in self._tokenize(part.translate(self._spelling))]
+        return self._tokenizer.encode(part, add_special_tokens=False).ids
+
+    def _split(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+
 @lru_cache(maxsize=1)
-def load_tokenizer(path: str) -> Tokenizer:
-    """The tokenizer, without truncation or padding. One whose tokens are seen to span pre-tokens is refused."""
-    # Spark already runs one task on each core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    probe = _PROBE + "".join(f" {token.content} z" for token in tokenizer.get_added_tokens_decoder().values())
-    apart = encode_each(tokenizer, pre_tokens(pa.array([probe]))[0]).flatten().to_pylist()
-    if apart != tokenizer.encode(probe, add_special_tokens=False).ids:
-        raise ValueError(f"the tokens of {path} depend on text beyond white space or punctuation")
-    return tokenizer
+def load_tokenizer(path: str) -> PreTokenEncoder:
+    """The tokenizer in a file. One that encodes a probe differently pre-token by pre-token is refused."""
+    return PreTokenEncoder(path)
 
 
 def pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -62,24 +94,16 @@ def pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     wide_spaces = [int.from_bytes(chr(code).encode()) for code in _WIDE_SPACES]
     cut[unsure[np.isin(last_bytes, wide_spaces) | np.isin(last_bytes & 0xFFFF, wide_spaces)]] = False
 
+    # A single line break before a word is no part of it.
+    cut[1:-1] |= cut[:-2] & (padded[3:-1] == ord("\n")) & alphanumeric[1:]
     cut[bounds] = True
     cuts = np.flatnonzero(cut)
     parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
     return parts, np.searchsorted(cuts, bounds)
 
 
-def encode_each(tokenizer: Tokenizer, parts: pa.Array) -> pa.LargeListArray:
-    """The ids of each of `parts`, without added special tokens."""
-    kind = pa.large_list(pa.uint32())
-    encoded = [pa.array([], kind)]
-    for first in range(0, len(parts), PRE_TOKENS_PER_CALL):
-        some = parts.slice(first, PRE_TOKENS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-        encoded.append(pa.array([one.ids for one in tokenizer.encode_batch_fast(some, add_special_tokens=False)], kind))
-    return pa.concat_arrays(encoded)
-
-
 class Encoder:
-    """Encodes the texts of one task. It remembers pre-tokens until they fill `MEMORY_BYTES`, then starts afresh."""
+    """Encodes the texts of one task. It remembers pre-tokens until their ids number `MEMORY_IDS`, then starts anew."""
 
     def __init__(self, path: str, end_id: int):
         self._tokenizer = load_tokenizer(path)
@@ -88,20 +112,26 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` as unsigned 32-bit numbers, each text followed by the end id, and their bounds."""
-        if self._known.nbytes > MEMORY_BYTES:
+        if len(self._ids) > MEMORY_IDS:
             self._forget()
         parts, bounds = pre_tokens(texts)
-        known = len(self._known)
-        coded = pa.concat_arrays([self._known, parts]).dictionary_encode()
-        self._known = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, encode_each(self._tokenizer, self._known.slice(known))])
-        ids = self._ids.take(coded.indices.slice(known))
+        coded = parts.dictionary_encode()
+        known = self._numbers.get
+        numbers = np.array([known(part) or self._learn(part) for part in coded.dictionary.to_numpy(False)], np.int64)
+        remembered = pa.LargeListArray.from_arrays(np.array(self._ends), np.array(self._ids))
+        ids = remembered.take(numbers - 1).take(coded.indices)
         bounds = ids.offsets.to_numpy()[bounds]
         return np.insert(ids.values.to_numpy(), bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
+    def _learn(self, part: str) -> int:
+        self._ids.fromlist(self._tokenizer.ids(part))
+        number = self._numbers[part] = len(self._ends)
+        self._ends.append(len(self._ids))
+        return number
+
     def _forget(self) -> None:
-        self._known = pa.array([], pa.large_string())
-        self._ids = encode_each(self._tokenizer, self._known)
+        self._numbers: dict[str, int] = {}
+        self._ids, self._ends = array("I"), array("q", [0])
 
 
 def _among(content: bytes, members: bytes) -> np.ndarray:

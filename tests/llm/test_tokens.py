@@ -13,13 +13,13 @@ from flightspark.llm.token_counts import count_tokens
 from flightspark.llm.token_files import TokenSequences, read_documents, write_token_files
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, token_ids
 
-PIECES = [*"aZ7'., !\"\n\t\réß \u0085  　᠎́\x1c語", "'s", "'ll", "  ", "<|endoftext|>"]
+PIECES = [*"aZ7'., !\"\n\t\réß \u0085  　᠎́\x1c語", *"İΣς#$ǅЖ", "'s", "'ll", "  ", "<|endoftext|>"]
 tricky_texts = st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join) | st.text(max_size=20), max_size=8)
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pre_tokens_encode_to_the_ids_of_the_whole_text(name, monkeypatch):
-    monkeypatch.setattr(tokens, "MEMORY_BYTES", 2000)
+    monkeypatch.setattr(tokens, "MEMORY_IDS", 500)
     path = tokens.tokenizer_file(name)
     encoder = tokens.Encoder(path, end_id=2)
 
