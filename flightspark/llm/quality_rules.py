@@ -21,7 +21,7 @@ from flightspark.llm.texts import BLANK, SPACED, Words, hash_spans, text_bytes,
 from flightspark.operators.joins import lookup
 
 SYMBOLS = b"#*$%&|<>"
-SLICE_BYTES = 2 * MEGABYTE
+SLICE_BYTES = 4 * MEGABYTE
 
 _IS_SYMBOL = bytes(code in SYMBOLS for code in range(256))
 _SCORED = (
@@ -69,39 +69,36 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules(), language: str = "lang
     """Each row's `doc_id`, `Measures`, `base_failed`, `language`, `perplexity`, band and verdict, `kept`.
 
     A row is kept if it passes the base rules and its perplexity lies from `lower_band` to `upper_band`.
+    Each language is halved by a hash of the texts, and each half is scored by the model of the other, so that
+    neither a text nor its copies vouch for it.
+
     Rows with a null `language` column form one language, the empty one. A language without any prose has no band,
     and none of its rows is kept. A null or empty text has counts of 0 and fails. Repeated rows all count, and
     each gets its verdict.
     """
     docs = documents(docs, F.coalesce(F.col(language).cast("string"), F.lit("")).alias("language"))
-    model = docs.sparkSession.sparkContext.broadcast(train_prose_model(docs, rules))
+    half = F.xxhash64("text") < 0
+    own, other = (docs.withColumn("model", F.concat_ws(" ", side, "language")) for side in (half, ~half))
+    model = docs.sparkSession.sparkContext.broadcast(_train_on_prose(own, rules))
 
     def score(part: pa.RecordBatch) -> Columns:
         measures = measure(part["text"])
-        perplexities = model.value.perplexities(part["language"], part["text"])
+        perplexities = model.value.perplexities(part["model"], part["text"])
         return [part["doc_id"], *measures, rules.base_failed(measures), part["language"], perplexities]
 
-    scored = saved(map_slices(docs, score, _SCORED, SLICE_BYTES), "perplexities")
+    scored = saved(map_slices(other, score, _SCORED, SLICE_BYTES), "perplexities")
     in_band = F.col("perplexity").between(F.col("lower_band"), F.col("upper_band"))
     judged = lookup(scored, saved(_bands(scored, rules), "perplexity-bands"), ["language"])
     return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(in_band, F.lit(False)))
 
 
-def train_prose_model(docs: DataFrame, rules: Rules = Rules()) -> kneser_ney.ByteModel:
-    """The models of all prose among rows with a `language` and a `text`, neither of them null."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for part in slices(batches, 2 * SLICE_BYTES):
-            measures = measure(part["text"])
-            few_symbols = measures.n_symbols <= rules.max_symbols_per_word * measures.n_words
-            prose = part.filter(~rules.base_failed(measures) & few_symbols)
-            yield from kneser_ney.count_ngrams(prose["language"], prose["text"], rules.order)
-
-    return kneser_ney.estimate_model(map_batches(docs, count, kneser_ney.COUNTS), rules.order)
-
-
 def measure(texts: pa.Array) -> Measures:
     """The `Measures` of `texts`."""
+    parts = [_measure(part["text"]) for part in slices([pa.record_batch({"text": texts})])]
+    return Measures(*np.hstack([np.empty((len(Measures._fields), 0), np.int64), *parts]))
+
+
+def _measure(texts: pa.Array) -> Measures:
     words = Words.of(texts, SPACED)
     content, bounds = text_bytes(texts, after=b"\n")
     codes = np.frombuffer(words.content, np.uint8)
@@ -119,6 +116,17 @@ def measure(texts: pa.Array) -> Measures:
     return Measures(words.counts, np.diff(bounds) - uncounted, symbols, dup_lines, repeated)
 
 
+def _train_on_prose(docs: DataFrame, rules: Rules) -> kneser_ney.ByteModel:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in slices(batches, SLICE_BYTES):
+            measures = measure(part["text"])
+            few_symbols = measures.n_symbols <= rules.max_symbols_per_word * measures.n_words
+            prose = part.filter(~rules.base_failed(measures) & few_symbols)
+            yield from kneser_ney.count_ngrams(prose["model"], prose["text"], rules.order)
+
+    return kneser_ney.estimate_model(map_batches(docs, count, kneser_ney.COUNTS), rules.order)
+
+
 def _bands(scored: DataFrame, rules: Rules) -> DataFrame:
     few_symbols = F.col("n_symbols") <= rules.max_symbols_per_word * F.col("n_words")
     prose = scored.where(~F.col("base_failed") & few_symbols)

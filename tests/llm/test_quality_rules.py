@@ -84,7 +84,8 @@ def test_each_language_has_its_own_band(spark):
     clean += [(None, prose(80, seed, OTHER_SYLLABLES)) for seed in range(30)]
     # Made-up junk: symbols, another language under the wrong tag, and text that is far too easy to predict.
     outside = [("aa", prose(80, 1).replace(" ", " | ")), ("aa", prose(80, 1, OTHER_SYLLABLES))]
-    outside += [("aa", " ".join("m" * size for size in range(30, 90))), ("only symbols", "# ".join(map(str, range(60))))]
+    outside += [("aa", " ".join("m" * size for size in range(30, 90 + more))) for more in range(8)]
+    outside += [("only symbols", "# ".join(map(str, range(60))))]
     failing = [("aa", prose(49, 1)), ("aa", "again and again " * 40), *((None, text) for text in ODD_TEXTS)]
     languages, texts = zip(*clean, *outside, *failing, clean[0])
     ids = [*range(len(texts) - 1), 0]
