@@ -98,33 +98,32 @@ def _extended_hits(docs: DataFrame, windows: DataFrame, window: int, span: int,
         "doc_id", "fingerprint", "at", F.slice("words", near + 1, hashes - 1 + window).alias("around")
     )
     hits = offered.join(F.broadcast(wanted) if small else wanted, "fingerprint")
-    first = F.col("at") - F.col("before")
-    words = F.slice("around", first - near + 1, F.col("length"))
-    return (
-        hits.select("doc_id", "at", "around", F.inline("reaches"))
-        .where(first >= 0)
-        .select(
-            "doc_id",
-            first.alias("first_word"),
-            (first + F.size(words) - 1).alias("last_word"),
-            F.array_join(words, " ").alias("passage"),
-        )
-    )
+
+    def extend(reach: Column) -> Column:
+        first = F.greatest(F.col("at") - reach["before"], F.lit(0))
+        words = F.slice("around", first - near + 1, reach["length"])
+        last = first + F.size(words) - 1
+        return F.struct(first.alias("first_word"), last.alias("last_word"), F.array_join(words, " ").alias("passage"))
+
+    return hits.select("doc_id", F.inline(F.transform("reaches", extend)))
 
 
 def _winnow(docs: DataFrame, span: int, gram: int) -> DataFrame:
-    """Each `fingerprint` of each document, once, and the word it is `at`. Of equal hashes the first is chosen."""
+    """Each `fingerprint` of each document, and the word it is `at`. Of equal hashes the first is chosen.
+
+    This runs for every word. The expressions are kept small, since the JVM does not compile a loop that is too long.
+    """
     hashed = docs.select("doc_id", _words().alias("words")).withColumn("grams", _gram_hashes(gram))
-    count, start = F.size("words"), F.col("start")
+    count, start, hashes = F.size("words"), F.col("start"), span - gram + 1
     stretches = hashed.withColumn("start", F.explode(F.when(count >= span, F.sequence(F.lit(0), count - span))))
-    inside = [F.get("grams", start + step) for step in range(span - gram + 1)]
-    if len(inside) == 1:
-        return stretches.withColumns({"fingerprint": inside[0], "at": start})
-    # The choice changes only if the hash that has just left was the smallest, or the one that has entered is.
-    staying = F.least(*inside[:-1]) if len(inside) > 2 else inside[0]
-    changed = stretches.where((start == 0) | (F.get("grams", start - 1) <= staying) | (inside[-1] < staying))
-    at = F.coalesce(*(F.when(one == F.col("fingerprint"), start + step) for step, one in enumerate(inside)))
-    return changed.withColumn("fingerprint", F.least(*inside)).withColumn("at", at)
+    left, *inside = (F.get("grams", start + step) for step in range(-1, hashes))
+    # The choice can change only if the hash that has just left was the smallest, or the one that has entered is.
+    changed = stretches.where((start == 0) | (F.least(left, inside[-1]) == F.least(left, *inside)))
+    return (
+        changed.withColumn("grams", F.slice("grams", start + 1, hashes))
+        .withColumn("fingerprint", F.array_min("grams"))
+        .withColumn("at", start + F.array_position("grams", F.col("fingerprint")).cast("int") - 1)
+    )
 
 
 def _distinct(lists: Column) -> Column:
