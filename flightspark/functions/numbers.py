@@ -26,8 +26,8 @@ def finite(value: Column) -> Column:
 
 
 def json_number(text: Column) -> Column:
-    """The number in the text of a JSON value, else null. Cheaper and more lenient than `parse_number`."""
-    return finite(text.try_cast("double"))
+    """The finite number in the text of a JSON value, else null."""
+    return finite(parse_number(text))
 
 
 def parse_number(text: Column) -> Column:

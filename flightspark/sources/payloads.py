@@ -2,22 +2,32 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flightspark.tables import TEXT, record
+from flightspark.tables import FLAG, TEXT, record
 
 _STRICT = {"columnNameOfCorruptRecord": "_malformed", "allowSingleQuotes": "false"}
+# A field name that no body can know.
+_MARKER = f"end_{uuid4().hex}"
 
 
 def parse_body(body: Column, schema: T.StructType) -> Column:
     """`body` read with `schema`; null if it is not such a document as a whole.
 
     `from_json` alone would keep the fields that it read before a body was cut off, and would not look
-    past the end of the document. Inside an envelope, any text after it is an error too.
+    past the end of the document. So the body is put into a list, where a marker must be the second and last item.
+    Whatever follows the document then breaks the list, closes it early or lengthens it.
     """
-    envelope = F.concat(F.lit('{"document":'), body, F.lit("}"))
-    parsed = F.from_json(envelope, record(document=schema, _malformed=TEXT), _STRICT)
+    envelope = F.concat(F.lit(f'{{"{_MARKER}":['), body, F.lit(f',{{"{_MARKER}":true}}]}}'))
+    items = T.ArrayType(T.StructType([*schema, T.StructField(_MARKER, FLAG)]))
+    parsed = F.from_json(envelope, record(**{_MARKER: items}, _malformed=TEXT), _STRICT)
+
+    def is_whole(result: Column) -> Column:
+        return result["_malformed"].isNull() & (F.size(result[_MARKER]) == 2) & F.get(result[_MARKER], 1)[_MARKER]
+
     # Passing the result through a one-element filter tests and returns it with a single parse.
-    return F.get(F.filter(F.array(parsed), lambda result: result["_malformed"].isNull()), 0)["document"]
+    return F.get(F.get(F.filter(F.array(parsed), is_whole), 0)[_MARKER], 0)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightspark.functions.numbers import json_number
@@ -42,5 +42,12 @@ def parse_weather(responses: DataFrame) -> DataFrame:
         "latitude",
         "longitude",
         *named({reading: json_number(current[field]) for reading, field in RESPONSE_FIELDS.items()}),
-        F.from_json(current["condition"], CONDITION)["text"].alias("global_condition"),
+        _condition_text(current["condition"]).alias("global_condition"),
     )
+
+
+def _condition_text(condition: Column) -> Column:
+    """Read as text, an object or a list would come back as its JSON. Those are no descriptions."""
+    nested = [F.from_json(condition, f"text {kind}")["text"] for kind in ("map<string, string>", "array<string>")]
+    is_nested = condition.rlike(r'"text"\s*:\s*[\[{]') & (nested[0].isNotNull() | nested[1].isNotNull())
+    return F.when(~is_nested, F.from_json(condition, CONDITION)["text"])

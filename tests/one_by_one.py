@@ -65,7 +65,7 @@ class Document(HTMLParser):
     def handle_endtag(self, tag):
         element = self.open
         while element and element.tag != tag:
-            element = element.parent
+            element = None if element.tag == "div" else element.parent
         self.open = element.parent if element else self.open
 
     def handle_data(self, data):
