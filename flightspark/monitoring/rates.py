@@ -105,7 +105,9 @@ def _panes(selected: DataFrame, width: int) -> DataFrame:
 def _windows(selected: DataFrame, window: timedelta, step: timedelta) -> DataFrame:
     """The columns of `_panes` for the whole window of each series and step that has two or more samples.
 
-    With running totals on every pane, the first and the last pane describe a window. So a pane goes
+    Time is cut into blocks as long as a window, so a window is the end of one block and the start of the next.
+    With the sums from each pane to both edges of its block, the first and the last pane describe a window.
+    No gain from outside a window enters those sums, so a huge one costs no precision there. A pane goes
     only to the steps whose window it opens or closes, and the work does not grow with `window`.
     A series is cut into stretches of time that each repeat the last `window` of the one before.
     """
@@ -114,6 +116,10 @@ def _windows(selected: DataFrame, window: timedelta, step: timedelta) -> DataFra
     end = F.col("end")
     rising = Window.partitionBy(*identity, "stretch").orderBy(end)
     so_far = rising.rowsBetween(Window.unboundedPreceding, 0)
+    block = Window.partitionBy(*identity, "stretch", "block")
+    from_start, to_end = (block.orderBy(way).rowsBetween(Window.unboundedPreceding, 0) for way in (end, end.desc()))
+    later = to_end.rowsBetween(Window.unboundedPreceding, -1)
+    inner_link = F.when(F.col("previous_end") > F.col("block") - width, F.col("link")).otherwise(0.0)
     link_slope = F.col("link") / (F.col("first_at") - F.lag("last_at").over(rising))
     panes = (
         _panes(selected, math.gcd(width, micros(step)))
@@ -124,12 +130,24 @@ def _windows(selected: DataFrame, window: timedelta, step: timedelta) -> DataFra
         .withColumns(
             {
                 "counted": F.sum("samples").over(so_far),
-                "gained": F.sum(F.col("link") + F.col("gain")).over(so_far),
+                "block": ceil_to(end, width),
                 "last_slope": F.coalesce("last_slope", link_slope),
                 "previous_end": F.lag(end).over(rising),
                 "next_end": F.lead(end).over(rising),
             }
         )
+        .withColumns(
+            {
+                "in_block": F.sum(inner_link + F.col("gain")).over(from_start),
+                "into_block": F.first("link").over(from_start),
+                "to_block_end": F.col("gain") + F.zeroifnull(F.sum(F.col("link") + F.col("gain")).over(later)),
+            }
+        )
+    )
+    gain = (
+        F.when(F.min("block") > F.col("step"), F.max_by("in_block", end))
+        .when(F.max("block") <= F.col("step"), F.min_by("to_block_end", end))
+        .otherwise(F.min_by("to_block_end", end) + F.max_by(F.col("into_block") + F.col("in_block"), end))
     )
 
     # A pane is in the windows of the steps from `first` to `last`.
@@ -145,7 +163,7 @@ def _windows(selected: DataFrame, window: timedelta, step: timedelta) -> DataFra
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
             F.min_by("first_value", end).alias("first_value"),
-            (F.max_by("gained", end) - F.min_by("gained", end) + F.min_by("gain", end)).alias("gain"),
+            gain.alias("gain"),
             F.max_by("last_slope", end).alias("last_slope"),
         )
         .where(F.col("samples") >= 2)
