@@ -1,10 +1,10 @@
-"""The nested view of a callsign: its route, its past and present legs, and their positions."""
+"""The document of a callsign: one record for each of its past and present legs, with its route and whole track."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightspark.functions.numbers import nan_to_null
@@ -13,7 +13,6 @@ from flightspark.operators.ordering import number_within
 from flightspark.operators.rows import stacked
 from flightspark.operators.schedule import DELAYS, TIMES
 from flightspark.operators.serving import listed_legs
-from flightspark.sources.folders import checkpoint
 from flightspark.tables import DOUBLE, POSITION_FIELDS
 
 ROUTE_COLUMNS = ["callsign", "airline_name", "origin_code", "destination_code"]
@@ -24,9 +23,6 @@ SECTIONS = ["history", "live"]
 LEG = ["callsign", "unique_key"]
 TRACK_ORDER = ["request_id", "indice"]
 
-LEGS_PER_PAGE = 50
-POSITIONS_PER_PART = 1_000
-
 
 class CallsignNotFound(LookupError):
     """No route is stored for the callsign."""
@@ -51,70 +47,23 @@ def route_legs(routes: DataFrame, legs: DataFrame, as_of: datetime) -> DataFrame
     )
 
 
-def with_position_ids(outline: DataFrame, positions: DataFrame) -> DataFrame:
-    """Add to each row of `route_legs` the `indice` values of its leg's positions, in document order."""
-    tracks = positions.groupBy(*LEG).agg(_sorted_list(F.struct(*TRACK_ORDER))["indice"].alias("ids"))
-    return outline.join(tracks, LEG, "left").select(
-        *outline.columns, F.coalesce("ids", F.array()).alias("position_ids")
-    )
-
-
-def flight_documents(
-    outline: DataFrame,
-    positions: DataFrame,
-    legs_per_page: int = LEGS_PER_PAGE,
-    positions_per_part: int = POSITIONS_PER_PART,
+def flight_records(
+    routes: DataFrame, legs: DataFrame, positions: DataFrame, as_of: datetime, callsign: str | None = None
 ) -> DataFrame:
-    """Nest the rows of `route_legs` into documents whose legs hold their full position records.
+    """The rows of `route_legs`, each with all its leg's position records in order as `live_data`.
 
-    The history of a busy callsign would not fit one row, so a document continues on further rows.
-    `page` n holds the n-th `legs_per_page` legs of both sections. A leg with more positions than
-    `positions_per_part` appears again, with the rest, in the next `part` of its page.
+    A callsign is never gathered into one row, so a busy one has the same shape as any other. With a `callsign`,
+    only its rows are read, and `CallsignNotFound` is raised if it has no route.
     """
-    page = F.greatest(F.ceil(F.col("leg_no") / legs_per_page), F.lit(1))
-    headings, positions = _in_parts(outline.withColumn("page", page), positions, positions_per_part)
+    if callsign is not None:
+        routes, legs, positions = (table.where(F.col("callsign") == callsign) for table in (routes, legs, positions))
+        if routes.isEmpty():
+            raise CallsignNotFound(f"callsign {callsign!r} not found")
+    outline = route_legs(routes, legs, as_of)
     measures = {name: nan_to_null(F.col(name)) for name, kind in POSITION_FIELDS.items() if kind == DOUBLE}
     point = F.struct(*TRACK_ORDER, *(name for name in POSITION_FIELDS if name not in TRACK_ORDER))
-    points = positions.withColumns(measures).select(*LEG, "part", point.alias("point"))
-    points = points.join(headings.select(*LEG, "part", "page"), [*LEG, "part"])
-
-    # One shuffle brings together all that goes into a row, so both levels of lists are built in place.
-    document = ["callsign", "page", "part"]
-    heading = F.struct(*ROUTE_COLUMNS[1:], "section", "leg_no", *LEG_COLUMNS)
-    legs = (
-        stacked(points, headings.select(*document, "unique_key", heading.alias("heading")))
-        .repartition(*document)
-        .groupBy(*document, "unique_key")
-        .agg(F.first("heading", ignorenulls=True).alias("heading"), _sorted_list("point").alias("live_data"))
-        .select(*document, "heading.*", "live_data")
-    )
-    leg = F.struct("leg_no", *LEG_COLUMNS, "live_data")
-    sections = (_sorted_list(F.when(F.col("section") == name, leg)).alias(name) for name in SECTIONS)
-    return legs.groupBy(*document).agg(*(F.first(name).alias(name) for name in ROUTE_COLUMNS[1:]), *sections)
-
-
-def find_flight(routes: DataFrame, legs: DataFrame, positions: DataFrame, as_of: datetime, callsign: str) -> DataFrame:
-    """The pages of one callsign's document, in order. Raises `CallsignNotFound` if it has no route."""
-    routes, legs, positions = (table.where(F.col("callsign") == callsign) for table in (routes, legs, positions))
-    if routes.isEmpty():
-        raise CallsignNotFound(f"callsign {callsign!r} not found")
-    return flight_documents(route_legs(routes, legs, as_of), positions).orderBy("page", "part")
-
-
-def _in_parts(legs: DataFrame, positions: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
-    """Each leg once per `part` of its track, and each position with its part. Only overlong tracks are sorted."""
-    lengths = positions.groupBy(*LEG).agg(F.ceil(F.count("*") / size).alias("parts"))
-    overlong = checkpoint(lengths.where(F.col("parts") > 1))
-    first = F.lit(1).cast("long")
-    if overlong.isEmpty():
-        return legs.withColumn("part", first), positions.withColumn("part", first)
-    repeated = legs.join(overlong, LEG, "left").withColumn(
-        "part", F.explode(F.sequence(first, F.coalesce("parts", first)))
-    )
-    short = positions.join(overlong, LEG, "left_anti").withColumn("part", first)
-    long = number_within(positions.join(overlong, LEG, "left_semi"), LEG, TRACK_ORDER, "place")
-    return repeated, stacked(short, long.withColumn("part", F.ceil(F.col("place") / size)))
-
-
-def _sorted_list(item: Column | str) -> Column:
-    return F.sort_array(F.collect_list(item))
+    points = positions.join(listed_legs(legs, as_of).select(*LEG), LEG, "left_semi").withColumns(measures)
+    # A list does not shrink before a shuffle, so the rows are moved first and each list is built once.
+    tracks = points.repartition(*LEG).groupBy(*LEG).agg(F.sort_array(F.collect_list(point)).alias("live_data"))
+    track = F.coalesce("live_data", F.array()).alias("live_data")
+    return outline.join(tracks.hint("merge"), LEG, "left").select(*outline.columns, track)

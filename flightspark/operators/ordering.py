@@ -28,7 +28,10 @@ def limited(rows: DataFrame, limit: int | None) -> DataFrame:
 
 
 def ranked(rows: DataFrame, order: Order, limit: int | None = None) -> DataFrame:
-    """The rows in `order`, cut to an optional `limit`, with their place from 1 as `sort_no`."""
+    """The rows in `order`, cut to an optional `limit`, with their place from 1 as `sort_no`.
+
+    A limit is meant for a page, whose rows meet in one task. For a large part of a table, filter on `sort_no`.
+    """
     if limit is None:
         return number_rows(rows, order, "sort_no")
     top = limited(rows.orderBy(*order), limit)

@@ -101,6 +101,11 @@ def deliver_page(positions: DataFrame, view: str, limit: int) -> DataFrame:
     return page.withColumn("result_count", F.count("*").over(Window.partitionBy()))
 
 
+def with_result_count(rows: DataFrame) -> DataFrame:
+    """Add the number of `rows`, however many they are, as `result_count`."""
+    return rows.withColumn("result_count", rows.agg(F.count("*")).scalar())
+
+
 def search_airports(
     airports: DataFrame,
     airport_code: str | None = None,

@@ -1,4 +1,4 @@
-"""Flight lists, tracks, searches and exports."""
+"""Flight lists, tracks, searches and exports. A view that is `counted` tells its number of rows in `result_count`."""
 
 from __future__ import annotations
 
@@ -32,9 +32,10 @@ def dynamic_flights(
     timeline: str = "all",
     callsign: str | None = None,
     limit: int | None = None,
+    counted: bool = False,
 ) -> DataFrame:
     """Landed flights and flights under way with their delays, numbered from the newest update."""
-    return serving.list_flights(read_table(spark, folder, LEGS), as_of, timeline, callsign, limit)
+    return _answer(serving.list_flights(read_table(spark, folder, LEGS), as_of, timeline, callsign, limit), counted)
 
 
 def static_flights(
@@ -53,25 +54,43 @@ def static_flights(
 
 
 def live_history(
-    spark: SparkSession, folder: str, *, as_of: datetime = AS_OF, callsign: str | None = None, limit: int | None = None
+    spark: SparkSession,
+    folder: str,
+    *,
+    as_of: datetime = AS_OF,
+    callsign: str | None = None,
+    limit: int | None = None,
+    counted: bool = False,
 ) -> DataFrame:
     """Every stored position that does not belong to a flight under way."""
     past = serving.past_positions(*read_tables(spark, folder, POSITIONS, LEGS), as_of, callsign)
-    return serving.deliver(past, "all", limit)
+    return _answer(serving.deliver(past, "all", limit), counted)
 
 
 def live_current(
-    spark: SparkSession, folder: str, *, as_of: datetime = AS_OF, callsign: str | None = None, limit: int | None = None
+    spark: SparkSession,
+    folder: str,
+    *,
+    as_of: datetime = AS_OF,
+    callsign: str | None = None,
+    limit: int | None = None,
+    counted: bool = False,
 ) -> DataFrame:
     """The full tracks of the flights under way."""
-    return serving.deliver(_under_way(spark, folder, as_of, callsign), "all", limit)
+    return _answer(serving.deliver(_under_way(spark, folder, as_of, callsign), "all", limit), counted)
 
 
 def live_position(
-    spark: SparkSession, folder: str, *, as_of: datetime = AS_OF, callsign: str | None = None, limit: int | None = None
+    spark: SparkSession,
+    folder: str,
+    *,
+    as_of: datetime = AS_OF,
+    callsign: str | None = None,
+    limit: int | None = None,
+    counted: bool = False,
 ) -> DataFrame:
     """The movement of the flights under way, numbered in delivery order."""
-    return serving.deliver_numbered(_under_way(spark, folder, as_of, callsign), "position", limit)
+    return _answer(serving.deliver_numbered(_under_way(spark, folder, as_of, callsign), "position", limit), counted)
 
 
 def live_weather(
@@ -81,9 +100,10 @@ def live_weather(
     as_of: datetime = AS_OF,
     callsign: str | None = "AFR100",
     limit: int | None = None,
+    counted: bool = False,
 ) -> DataFrame:
     """The weather along the tracks now being flown under one callsign, or under all if it is empty."""
-    return serving.deliver(_under_way(spark, folder, as_of, callsign), "weather", limit)
+    return _answer(serving.deliver(_under_way(spark, folder, as_of, callsign), "weather", limit), counted)
 
 
 def live_light(
@@ -93,12 +113,14 @@ def live_light(
     return serving.deliver_page(_under_way(spark, folder, as_of, callsign), "light", limit)
 
 
-def merged_flight(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF, out: str | None = None) -> DataFrame:
-    """Export every callsign's nested document as JSON, and list its legs with the ids of their positions."""
-    routes, legs, positions = read_tables(spark, folder, ROUTES, LEGS, POSITIONS)
-    outline = checkpoint(documents.route_legs(routes, legs, as_of))
-    exports.export_json(documents.flight_documents(outline, positions), out or new_folder(spark, "documents"))
-    return documents.with_position_ids(outline, positions)
+def merged_flight(
+    spark: SparkSession, folder: str, *, as_of: datetime = AS_OF, callsign: str | None = None, out: str | None = None
+) -> DataFrame:
+    """Export the legs of one callsign or of all as JSON with their tracks, and list them with their positions' ids."""
+    tables = read_tables(spark, folder, ROUTES, LEGS, POSITIONS)
+    records = checkpoint(documents.flight_records(*tables, as_of, callsign))
+    exports.export_json(records, out or new_folder(spark, "documents"))
+    return records.withColumn("position_ids", records["live_data"]["indice"]).drop("live_data")
 
 
 def search_airports(
@@ -138,3 +160,7 @@ def export_legs_json(spark: SparkSession, folder: str, *, as_of: datetime = AS_O
 
 def _under_way(spark: SparkSession, folder: str, as_of: datetime, callsign: str | None) -> DataFrame:
     return serving.current_positions(*read_tables(spark, folder, POSITIONS, LEGS), as_of, callsign)
+
+
+def _answer(rows: DataFrame, counted: bool) -> DataFrame:
+    return serving.with_result_count(rows) if counted else rows

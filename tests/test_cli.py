@@ -45,7 +45,7 @@ def test_queries_see_what_the_jobs_did(spark, run, root, tmp_path):
     assert list(by_key(spark.read.parquet(str(tmp_path / "flights")), "unique_key")) == ["first"]
 
     document = json.loads(run("flight", "AFR1", "--store", root, "--as-of", "2026-03-15T02:30"))
-    assert document["live"][0]["live_data"][0]["indice"] == 1
+    assert document["live_data"][0]["indice"] == 1
 
     (tmp_path / "airports.csv").write_text("code;name;latitude;longitude;country;zone\nAAA;Test Field;1;2;XX;Z\n")
     run("load-geography", "--store", root, "--airports", tmp_path / "airports.csv")

@@ -78,49 +78,40 @@ def test_route_search_covers_only_what_is_flying(routes, legs):
     assert column(serving.search_routes(routes, legs, T0, origin_code="%", airline_name="ST A"), "callsign") == ["AFR1"]
 
 
-def test_documents_continue_on_further_pages(routes, legs, positions):
-    pages = by_key(
-        documents.flight_documents(documents.route_legs(routes, legs, T0), positions, legs_per_page=2),
-        "callsign",
-        "page",
-    )
-
-    assert sorted(pages) == [("AFR1", 1), ("AFR1", 2), ("AFR2", 1), ("AFR3", 1)]
-    history = pages["AFR1", 1]["history"] + pages["AFR1", 2]["history"]
-    assert [(item["unique_key"], len(item["live_data"])) for item in history] == [
-        ("landed 1", 1),
-        ("landed 2", 0),
-        ("landed 3", 0),
-    ]
-    track = pages["AFR1", 1]["live"][0]["live_data"]
-    assert [point["indice"] for point in track] == [2, 1, 3, 4]
-    assert track[0]["velocity"] is None
-    assert pages["AFR3", 1]["history"] == pages["AFR3", 1]["live"] == []
+def test_any_view_can_count_its_rows(legs):
+    assert column(serving.with_result_count(serving.list_flights(legs, T0, limit=2)), "result_count") == [2, 2]
+    assert column(serving.with_result_count(serving.list_flights(legs, T0)), "result_count") == [5] * 5
 
 
-def test_a_long_track_continues_in_further_parts(routes, legs, positions):
-    rows = documents.flight_documents(documents.route_legs(routes, legs, T0), positions, positions_per_part=3)
-    first, second = rows_of(rows.where("callsign = 'AFR1'").orderBy("part"))
+def test_a_document_has_one_record_for_each_leg(routes, legs, positions):
+    records = by_key(documents.flight_records(routes, legs, positions, T0), "callsign", "section", "leg_no")
 
-    assert [[point["indice"] for point in part["live"][0]["live_data"]] for part in (first, second)] == [[2, 1, 3], [4]]
-    assert (len(first["history"]), second["history"], second["airline_name"]) == (3, [], "Test Air")
+    assert {key: [point["indice"] for point in record["live_data"]] for key, record in records.items()} == {
+        ("AFR1", "history", 1): [6],
+        ("AFR1", "history", 2): [],
+        ("AFR1", "history", 3): [],
+        ("AFR1", "live", 1): [2, 1, 3, 4],
+        ("AFR2", "live", 1): [5],
+        ("AFR3", "none", 0): [],
+    }
+    assert records["AFR1", "live", 1]["live_data"][0]["velocity"] is None
 
 
-def test_look_up_by_callsign(routes, legs, positions):
-    (page,) = rows_of(documents.find_flight(routes, legs, positions, T0, "AFR2"))
-    assert [item["unique_key"] for item in page["live"]] == ["other"]
-    with pytest.raises(documents.CallsignNotFound):
-        documents.find_flight(routes, legs, positions, T0, "AFR9")
+def test_a_long_track_and_a_busy_callsign_are_exported_whole(spark, tmp_path):
+    busy = [leg(f"leg {number}", callsign="AFR2") for number in range(500)]
+    land(tmp_path, ROUTES, [route("AFR1"), route("AFR2")])
+    land(tmp_path, LEGS, [FLYING, *busy])
+    land(tmp_path, POSITIONS, [position(n, FLYING, request_id=f"{5000 - n:04d}") for n in range(5000)])
 
+    outline = rows_of(plans.merged_flight(spark, str(tmp_path), out=str(tmp_path / "out")))
 
-def test_exported_documents_hold_what_the_outline_lists(spark, small_data, tmp_path):
-    outline = rows_of(plans.merged_flight(spark, small_data, out=str(tmp_path)))
+    files = Path(tmp_path / "out").glob("*/*.json")
+    records = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+    written = {record["unique_key"]: [point["indice"] for point in record["live_data"]] for record in records}
+    assert len(records) == 501 and len({tuple(record) for record in records}) == 1
+    assert written["flying"] == list(reversed(range(5000)))
+    assert written == {row["unique_key"]: row["position_ids"] for row in outline}
 
-    pages = [json.loads(line) for file in Path(tmp_path).glob("*/*.json") for line in file.read_bytes().splitlines()]
-    written = {
-        item["unique_key"]: [point["indice"] for point in item["live_data"]]
-        for page in pages
-        for item in page["history"] + page["live"]
-    }
-    assert written == {row["unique_key"]: row["position_ids"] for row in outline if row["unique_key"]}
-    assert {page["callsign"] for page in pages} == {row["callsign"] for row in outline}
+    assert column(plans.merged_flight(spark, str(tmp_path), callsign="AFR1"), "unique_key") == ["flying"]
+    with pytest.raises(documents.CallsignNotFound):
+        plans.merged_flight(spark, str(tmp_path), callsign="AFR9")
