@@ -33,9 +33,9 @@ def from_micros(epoch_micros: int) -> datetime:
     return EPOCH + timedelta(microseconds=epoch_micros)
 
 
-def instant(moment: datetime) -> Column:
-    """`moment` as a timestamp literal."""
-    return F.timestamp_micros(F.lit(micros(as_utc(moment) - EPOCH)))
+def instant(moment: datetime | Column) -> Column:
+    """`moment` as a timestamp literal; a column stays as it is."""
+    return moment if isinstance(moment, Column) else F.timestamp_micros(F.lit(micros(as_utc(moment) - EPOCH)))
 
 
 def shifted(time: Column | str, by: timedelta) -> Column:

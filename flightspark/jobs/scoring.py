@@ -25,7 +25,7 @@ PREDICTION_FIELDS = dict(
     model_version=TEXT,
 )
 
-# Both live in the registry. A call has one row per prediction, so an empty call leaves none.
+# Both are logs of the registry. A call has one row per prediction, so an empty call leaves none.
 CALL_LOG = Table("call_log", record(call_id=TEXT, called_at=INSTANT, model_name=TEXT, **PREDICTION_FIELDS))
 MODEL_LOADS = Table(
     "model_loads", record(called_at=INSTANT, model_name=TEXT, model_version=TEXT, production_loaded=FLAG)
@@ -39,6 +39,11 @@ def score(served: ServedModel, features: DataFrame) -> DataFrame:
     )
 
 
+def has_work(store: Store, as_of: datetime) -> bool:
+    """Whether any position is to be scored."""
+    return not scoring_rows(store.read(POSITIONS), store.read(LEGS), as_of).isEmpty()
+
+
 def predict(store: Store, registry: Registry, as_of: datetime, model_name: str = MODEL_NAME) -> DataFrame:
     """Score the store's flights under way, log the call, and return its rows of `CALL_LOG`.
 
@@ -50,10 +55,8 @@ def predict(store: Store, registry: Registry, as_of: datetime, model_name: str =
         served = registry.load(model_name)
         attempt.update(model_version=served.version, production_loaded=served.is_production)
     finally:
-        with registry.store.transaction() as change:
-            change.append(MODEL_LOADS, MODEL_LOADS.rows(store.spark, attempt))
+        registry.record(MODEL_LOADS, MODEL_LOADS.rows(store.spark, attempt))
 
     call = {"call_id": F.lit(str(uuid4())), "called_at": instant(called_at), "model_name": F.lit(model_name)}
     predictions = score(served, scoring_rows(store.read(POSITIONS), store.read(LEGS), as_of))
-    with registry.store.transaction() as change:
-        return change.append(CALL_LOG, predictions.withColumns(call))
+    return registry.record(CALL_LOG, predictions.withColumns(call))

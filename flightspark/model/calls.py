@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightspark.functions.numbers import is_finite
-from flightspark.functions.times import HOUR, period_of
+from flightspark.functions.times import period_of, shifted
 from flightspark.model.promotion import replay_promotions
 from flightspark.model.registry import MODEL_LIFETIME
-from flightspark.operators.ordering import look_back
 from flightspark.operators.rows import stacked
 from flightspark.operators.throttle import throttle
 from flightspark.sources.folders import checkpoint
@@ -23,26 +22,36 @@ def resolve_versions(calls: DataFrame, runs: DataFrame) -> DataFrame:
 
     A server looks its model up again only after the model's lifetime (`refreshed`), so it can go on
     answering with an `outdated` version for that long after a promotion.
+
+    Calls are joined to the periods in which a version was the newest and in which a look-up was held.
+    No window holds a model's calls, and Spark splits the join partitions of a busy one.
     """
-    server, order, span = ["server_name", "model_name"], ["called_at", "call_id"], period_of("called_at", HOUR)
-    once = calls.select(*server, *order, F.array_size("predictions").alias("predicted_rows")).distinct()
-    # A release has no call id, so it sorts before the calls at the same instant.
-    releases = (
-        replay_promotions(runs).where("promoted").select("model_name", F.col("run_ts").alias("called_at"), "version")
-    )
-    timeline = look_back(
-        stacked(once, checkpoint(releases)), ["model_name"], order, span, maxima={"newest": F.col("version")}
+    server, called_at, newest = ["server_name", "model_name"], F.col("called_at"), F.col("newest")
+    once = calls.select(*server, "called_at", "call_id", F.array_size("predictions").alias("predicted_rows")).distinct()
+    releases = replay_promotions(runs).where("promoted").select(
+        F.col("model_name").alias("released_model"),
+        F.col("version").alias("newest"),
+        F.col("run_ts").alias("released_at"),
+        F.lead("run_ts").over(Window.partitionBy("model_name").orderBy("version")).alias("replaced_at"),
     )
-    informed = checkpoint(timeline.dropna(subset="call_id").drop("version"))
+    in_period = (called_at >= F.col("released_at")) & F.coalesce(called_at < F.col("replaced_at"), F.lit(True))
+    informed = once.join(releases, (F.col("model_name") == F.col("released_model")) & in_period, "left")
+    informed = checkpoint(informed.select(*once.columns, "newest"))
 
     # Until a first version exists every look-up fails, and no lifetime starts.
-    newest = F.col("newest")
     served = checkpoint(
         throttle(informed.where(newest.isNotNull()), server, "called_at", "call_id", MODEL_LIFETIME, "refreshed")
     )
-    loaded = F.when(F.col("refreshed"), newest)
-    held = look_back(served, server, order, span, maxima={"loaded_before": loaded})
-    held = held.withColumn("version", F.coalesce(loaded, "loaded_before"))
+    # Look-ups lie more than a lifetime apart, so each call has exactly one in the lifetime before it.
+    periods = F.array(*(period_of(time, MODEL_LIFETIME) for time in (called_at, shifted(called_at, MODEL_LIFETIME))))
+    look_ups = served.where("refreshed").select(
+        *server, F.explode(periods).alias("period"), called_at.alias("loaded_at"), newest.alias("version")
+    )
+    held = (
+        served.withColumn("period", period_of(called_at, MODEL_LIFETIME))
+        .join(look_ups, [*server, "period"])
+        .where(called_at.between(F.col("loaded_at"), shifted("loaded_at", MODEL_LIFETIME)))
+    )
     resolved = stacked(held.withColumn("outdated", newest > F.col("version")), informed.where(newest.isNull()))
     return resolved.fillna(False, ["refreshed", "outdated"]).select(
         "call_id", "called_at", *server, "version", "refreshed", "outdated", "predicted_rows"

@@ -57,7 +57,16 @@ def scoring_rows(positions: DataFrame, legs: DataFrame, as_of: datetime) -> Data
 
     To fill the gaps with the training means instead, hand `live_rows` to the model.
     """
-    return live_rows(positions, legs, as_of).fillna(0.0, NUMERIC_FEATURES).fillna("0", CATEGORICAL_FEATURES)
+    return _zero_filled(live_rows(positions, legs, as_of))
+
+
+def scoring_rows_when_seen(positions: DataFrame) -> DataFrame:
+    """Like `scoring_rows`, for positions that carry their `leg` and are each judged at their own `observed_at`."""
+    own = positions.where((F.col("leg.callsign") == F.col("callsign")) & (F.col("leg.icao24") == F.col("icao24")))
+    of_leg = own.select("leg.*").columns
+    flat = own.select("leg.*", *(name for name in own.columns if name not in (*of_leg, "leg")))
+    under_way = current_legs(flat, F.col("observed_at"))
+    return _zero_filled(under_way.select("indice", "unique_key", "observed_at", *FEATURE_COLUMNS))
 
 
 def true_departure_delay() -> Column:
@@ -75,3 +84,7 @@ def split_side(unit: str, test_share: float = TEST_SHARE, seed: int = SEED) -> C
     draws = 2**32
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(unit)), F.lit(draws))
     return F.when(draw < int(test_share * draws), "test").otherwise("train")
+
+
+def _zero_filled(rows: DataFrame) -> DataFrame:
+    return rows.fillna(0.0, NUMERIC_FEATURES).fillna("0", CATEGORICAL_FEATURES)

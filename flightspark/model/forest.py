@@ -2,29 +2,31 @@
 
 from __future__ import annotations
 
+import json
+import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightspark.functions.numbers import finite
 from flightspark.model.encoding import CODE_COLUMNS, Encoder
-from flightspark.model.features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, SEED, true_departure_delay
+from flightspark.model.features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, SEED
 from flightspark.session import memory_per_core_mb
-from flightspark.sources.folders import shared_folder
+from flightspark.sources.folders import Folder, shared_folder
 
-# Each task sends statistics for every open node of every tree, so small inputs do best on few tasks.
-MIN_ROWS_PER_TASK = 2_000
+# Each task sends statistics for every open node of every tree, which costs about as much as reading so many rows.
+ROWS_WORTH_A_TASK = 1_500
 MAX_ROWS_PER_TASK = 1_000_000
 # The more memory a task may use for those statistics, the fewer passes over the rows it takes.
 MIN_STATISTICS_MB = 32
 MAX_STATISTICS_MB = 512
 
-# The forest sees each feature in this many bins, and departure delays in this range of minutes told apart.
+# The forest sees each feature in at most this many bins.
 BINS = 32
-DISTINCT_DELAYS = (-9, 324)
 
 
 @dataclass(frozen=True)
@@ -38,9 +40,13 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class DelayModel:
-    """Predicts the arrival delay in minutes from the eight features of a position."""
+    """Predicts the arrival delay in minutes from the eight features of a position.
+
+    The same rows and seed give the same model on any cluster. `delay_edges` are where the departure delay is cut.
+    """
 
     encoder: Encoder
+    delay_edges: list[float]
     forest: RandomForestRegressionModel
     folder: str
 
@@ -51,8 +57,8 @@ class DelayModel:
         shared_folder(spark)
         rows = _without_infinities(rows)
         encoder = Encoder.fit(rows, f"{folder}/encoder")
-        size = rows.count()
-        tasks = max(min(size // MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism), size // MAX_ROWS_PER_TASK, 1)
+        edges, size = _learn_delay_edges(rows), rows.count()
+        tasks = max(math.isqrt(size // ROWS_WORTH_A_TASK), size // MAX_ROWS_PER_TASK, 1)
         # Bootstrap samples are drawn by position in a partition, so a recomputed task must see the same
         # order. This order also puts rows that take the same branches side by side, which is faster.
         examples = (
@@ -70,23 +76,26 @@ class DelayModel:
             cacheNodeIds=True,
             maxMemoryInMB=min(max(memory_per_core_mb(spark) // 2, MIN_STATISTICS_MB), MAX_STATISTICS_MB),
         )
-        return cls(encoder, learner.fit(_assembled(examples).select("features", LABEL)), folder)
+        return cls(encoder, edges, learner.fit(_assembled(examples, edges).select("features", LABEL)), folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DelayModel:
         """The model saved in `folder`."""
-        return cls(
-            Encoder.load(spark, f"{folder}/encoder"), RandomForestRegressionModel.load(f"{folder}/forest"), folder
-        )
+        edges = json.loads(Folder(spark, folder).read_text("delay_edges.json"))
+        forest = RandomForestRegressionModel.load(f"{folder}/forest")
+        return cls(Encoder.load(spark, f"{folder}/encoder"), edges, forest, folder)
 
     def save(self) -> None:
-        """Write the forest next to its means and codes."""
+        """Write the forest and the edges next to the means and codes."""
+        spark = self.encoder.codes.sparkSession
+        Folder(spark, self.folder).publish_text("delay_edges.json", json.dumps(self.delay_edges))
         self.forest.write().save(f"{self.folder}/forest")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `prediction` to feature rows, whose columns stay as they are."""
         inputs = _without_infinities(rows.select(F.struct("*").alias("_row"), *NUMERIC_FEATURES, *CATEGORICAL_FEATURES))
-        return self.forest.transform(_assembled(self.encoder.transform(inputs))).select("_row.*", "prediction")
+        examples = _assembled(self.encoder.transform(inputs), self.delay_edges)
+        return self.forest.transform(examples).select("_row.*", "prediction")
 
     def importances(self) -> list[tuple[str, str, float, int]]:
         """Each feature, its kind, its share of the forest's reduction in squared error, and its rank."""
@@ -101,16 +110,26 @@ def _without_infinities(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: finite(F.col(name)) for name in NUMERIC_FEATURES})
 
 
-def _assembled(encoded: DataFrame) -> DataFrame:
+def _assembled(encoded: DataFrame, delay_edges: list[float]) -> DataFrame:
     assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, *CODE_COLUMNS.values()], outputCol="features")
-    return assembler.transform(encoded.withColumn("departure_difference", _departure_bin()))
+    delay_bin = sum(((F.col("departure_difference") > edge).cast("int") for edge in delay_edges), F.lit(0))
+    return assembler.transform(encoded.withColumn("departure_difference", delay_bin))
 
 
-def _departure_bin() -> Column:
-    """The departure delay in bins that widen with its square root.
+def _learn_delay_edges(rows: DataFrame) -> list[float]:
+    """Where to cut the departure delay so that its bins tell the most about the label.
 
-    MLlib would cut bins of equal row counts. Its top bin then holds all the long delays, which cause
-    most of the squared error, together with the early departures that look a day late.
+    MLlib would cut bins of equal row counts. Its top bin then holds all the long delays, which cause most of the
+    squared error. Here each minute starts as a bin, and the neighbours whose merging adds the least error are merged.
+    A delay lies between two clock times, so there are only a few thousand minutes to collect.
     """
-    delay, low, high = (F.signum(x) * F.sqrt(F.abs(x)) for x in (true_departure_delay(), *map(F.lit, DISTINCT_DELAYS)))
-    return F.width_bucket(delay, low, high, BINS - 2)
+    minutes = rows.groupBy(F.rint("departure_difference").alias("minute")).agg(F.count("*"), F.sum(LABEL)).dropna()
+    minute, count, total = np.array(sorted(minutes.collect()), float).reshape(-1, 3).T
+    edges = (minute[:-1] + minute[1:]) / 2
+    while len(count) >= BINS:
+        added_error = np.diff(total / count) ** 2 / (1 / count[:-1] + 1 / count[1:])
+        merged = added_error.argmin()
+        count[merged + 1] += count[merged]
+        total[merged + 1] += total[merged]
+        edges, count, total = (np.delete(values, merged) for values in (edges, count, total))
+    return edges.tolist()

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightspark.functions.numbers import nan_to_null
 from flightspark.functions.times import HOUR, period_of
-from flightspark.operators.joins import lookup
 from flightspark.operators.ordering import look_back
+from flightspark.operators.rows import stacked
+from flightspark.sources.folders import checkpoint
 
 # What a first challenger has to beat, and the scoring time per row that any challenger must stay under.
 NO_CHAMPION_R2 = -1.0
@@ -40,10 +41,11 @@ def replay_promotions(runs: DataFrame) -> DataFrame:
 
     champion_r2 = F.coalesce("champion.r2", F.lit(NO_CHAMPION_R2))
     faced = look_back(entered, model, order, span, maxima={"champion": contender})
-    decided = faced.withColumn("promoted", contender.isNotNull() & (F.col("r2") > champion_r2))
-    counted = look_back(decided, model, order, span, sums={"versions_before": F.col("promoted").cast("int")})
-    best = entered.groupBy(*model).agg(F.max(contender)["run_id"].alias("best_run_id"))
-    return lookup(counted, best, model).select(
+    decided = checkpoint(faced.withColumn("promoted", contender.isNotNull() & (F.col("r2") > champion_r2)))
+    # Only a run that sets a record is promoted, so these windows stay small.
+    in_order = Window.partitionBy(*model).orderBy(*order)
+    numbers = {"version": F.row_number().over(in_order), "is_production": F.lead("run_id").over(in_order).isNull()}
+    return stacked(decided.where("promoted").withColumns(numbers), decided.where(~F.col("promoted"))).select(
         "run_id",
         *model,
         "run_ts",
@@ -52,6 +54,6 @@ def replay_promotions(runs: DataFrame) -> DataFrame:
         champion_r2.alias("champion_r2"),
         F.when(F.col("champion").isNull(), 0.0).otherwise(F.col("champion.mae")).alias("champion_mae"),
         "promoted",
-        F.when(F.col("promoted"), F.col("versions_before") + 1).cast("int").alias("version"),
-        F.col("run_id").eqNullSafe(F.col("best_run_id")).alias("is_production"),
+        "version",
+        F.coalesce("is_production", F.lit(False)).alias("is_production"),
     )

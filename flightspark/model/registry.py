@@ -6,7 +6,7 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flightspark.model.forest import DelayModel
 from flightspark.model.promotion import replay_promotions
-from flightspark.sources.folders import checkpoint
+from flightspark.sources.folders import Folder
 from flightspark.sources.store import Store
 from flightspark.tables import DOUBLE, FLAG, INSTANT, INT, LONG, MODEL_RUNS, TEXT, Table, record
 
@@ -75,7 +75,7 @@ class Registry:
 
     def import_history(self, runs: DataFrame) -> DataFrame:
         """Start the registry from the scores of earlier runs, and return the decision on each."""
-        decisions = checkpoint(replay_promotions(runs))
+        decisions = replay_promotions(runs)
         with self.store.transaction() as change:
             if not change.has(RUN_LOG):
                 change.replace(MODEL_RUNS, runs)
@@ -86,6 +86,24 @@ class Registry:
         """The log of all training runs."""
         return self.store.read(RUN_LOG)
 
+    def record(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add `rows` to a log and return them as read back. Any number of jobs can do so at once.
+
+        Each entry is a folder of its own, outside the manifest, that gets its name when it is complete.
+        """
+        folder = Folder(self.spark, f"{self.store.root}/logs/{table.name}/{datetime.now(UTC).date()}")
+        name = f"entry-{uuid4().hex}"
+        rows.select(*table.columns).write.parquet(f"{folder.path}/draft-{name}")
+        folder.publish(name, f"{folder.path}/draft-{name}")
+        return self.spark.read.schema(table.schema).parquet(f"{folder.path}/{name}")
+
+    def recorded(self, table: Table) -> DataFrame:
+        """All complete entries of a log."""
+        folder, entries = Folder(self.spark, f"{self.store.root}/logs/{table.name}"), "*/entry-*"
+        if folder.last_name(entries) is None:
+            return table.rows(self.spark)
+        return self.spark.read.schema(table.schema).parquet(f"{folder.path}/{entries}")
+
     def new_run_folder(self) -> str:
         """A place for what a training run leaves behind."""
         return f"{self.store.root}/runs/{uuid4().hex}"

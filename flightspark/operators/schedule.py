@@ -28,7 +28,7 @@ DELAYS = ["departure_difference", "arrival_difference"]
 NORMALIZED_COLUMNS = ["unique_key", "callsign", "icao24", "status", *TIMES, *DELAYS, "last_update"]
 
 
-def repair_schedule(legs: DataFrame, as_of: datetime, early_tolerance: timedelta = timedelta(0)) -> DataFrame:
+def repair_schedule(legs: DataFrame, as_of: datetime | Column, early_tolerance: timedelta = timedelta(0)) -> DataFrame:
     """Add the four repaired timestamps, both delays in minutes, and a flag for each repair applied.
 
     An actual departure before the scheduled one is read as leaving after midnight, so five minutes
@@ -36,7 +36,7 @@ def repair_schedule(legs: DataFrame, as_of: datetime, early_tolerance: timedelta
     """
     planned_out, actual_out, planned_in, actual_in = TIMES
     scheduled, actuals = [planned_out, planned_in], [actual_out, actual_in]
-    horizon = instant(as_of + SCHEDULE_HORIZON)
+    horizon = shifted(instant(as_of), SCHEDULE_HORIZON)
     has_left, yesterday = F.col("status").isin(EN_ROUTE, ARRIVED), F.col("schedule_moved_back")
     # In order: the flag's name, when the repair applies, the times it moves and by how much.
     repairs = [
@@ -63,7 +63,7 @@ def normalize_legs(legs: DataFrame, as_of: datetime, early_tolerance: timedelta
     return repair_schedule(legs, as_of, early_tolerance).select(*NORMALIZED_COLUMNS)
 
 
-def classify_legs(legs: DataFrame, as_of: datetime) -> DataFrame:
+def classify_legs(legs: DataFrame, as_of: datetime | Column) -> DataFrame:
     """Repaired legs with a `leg_class`.
 
     An arrived leg is `done`, or `no_delay` if its arrival delay is unknown. An open leg is `current`,
@@ -87,7 +87,7 @@ def done_legs(legs: DataFrame, as_of: datetime) -> DataFrame:
     return classify_legs(legs.where(F.col("status") == ARRIVED), as_of).where(F.col("leg_class") == "done")
 
 
-def current_legs(legs: DataFrame, as_of: datetime) -> DataFrame:
+def current_legs(legs: DataFrame, as_of: datetime | Column) -> DataFrame:
     """The repaired legs that are under way at `as_of`."""
     return classify_legs(legs.where(is_open(F.col("status"))), as_of).where(F.col("leg_class") == "current")
 

@@ -87,10 +87,14 @@ def retrain_and_promote(
 
 
 def predict_delays(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF, out: str | None = None) -> DataFrame:
-    """Put a newly trained model into production, load it and score the flights under way; no rows without history."""
+    """Put a newly trained model into production, load it and score the flights under way.
+
+    Raises `ModelUnavailable` if there are positions to score, but neither history to train on nor a saved model.
+    """
     store, registry = open_registry(spark, folder, out)
     trained = training.train(store, registry, as_of, force=True)
-    predictions = scoring.predict(store, registry, as_of) if trained else scoring.CALL_LOG.rows(spark)
+    needed = trained or scoring.has_work(store, as_of)
+    predictions = scoring.predict(store, registry, as_of) if needed else scoring.CALL_LOG.rows(spark)
     return predictions.select("indice", "unique_key", "departure_difference", "predicted_delay", "model_version")
 
 

@@ -15,7 +15,7 @@ from flightspark.sources.store import Store, Transaction
 from flightspark.streaming.batches import stream_into
 from flightspark.tables import Table, record
 
-PREDICTIONS = Table("predictions", record(**PREDICTION_FIELDS))
+PREDICTIONS = Table("predictions", record(**PREDICTION_FIELDS), dated_by="observed_at")
 
 
 def start_scoring(
@@ -34,7 +34,8 @@ def start_scoring(
 
     def score_batch(change: Transaction, batch: DataFrame, _) -> None:
         features = scoring_rows(batch, read_legs(), as_of or datetime.now(UTC))
-        change.append(PREDICTIONS, score(models.get(), features))
+        if not features.isEmpty():
+            change.append(PREDICTIONS, score(models.get(), features))
 
     needed = [name for name in positions.columns if name in ("indice", "unique_key", "observed_at", *FEATURE_COLUMNS)]
     return stream_into(positions.select(*needed), store, "scoring", score_batch, every)

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from flightspark.jobs import scoring, training
 from flightspark.model.encoding import Encoder
 from flightspark.model.features import scoring_rows, split_side
-from flightspark.model.forest import ForestSettings
+from flightspark.model.forest import DelayModel, ForestSettings
 from flightspark.model.promotion import wins
 from flightspark.model.registry import VERSIONS, ModelCache, ModelUnavailable, Registry
 from flightspark.plans import model as plans
 from flightspark.plans import model_sql
 from flightspark.plans.inputs import AS_OF, open_registry
 from flightspark.plans.streams import stream_scoring
+from flightspark.session import side_jobs
 from flightspark.sources.files import read_table
 from flightspark.tables import DOUBLE, LEGS, MODEL_RUNS, POSITIONS, SCORING_CALLS
 from tests.support import assert_same_rows, at, by_key, connect, frame, land, leg, position, rows_of, stored_rows
@@ -72,8 +73,8 @@ def test_the_loaded_model_predicts_what_the_trained_one_did(trained, predictions
     late = table[table.departure_difference.between(1, 300)]
     assert late.departure_difference.rank().corr(late.predicted_delay.rank()) > 0.5
     assert table.predicted_delay.between(-60, 300).all() and set(table.model_version) == {"v1"}
-    assert_same_rows(registry.store.read(scoring.CALL_LOG), predictions.values())
-    assert [row["production_loaded"] for row in rows_of(registry.store.read(scoring.MODEL_LOADS))] == [True]
+    assert_same_rows(registry.recorded(scoring.CALL_LOG), predictions.values())
+    assert [row["production_loaded"] for row in rows_of(registry.recorded(scoring.MODEL_LOADS))] == [True]
 
 
 def test_streamed_predictions_equal_those_of_the_batch(spark, data, trained, predictions, tmp_path):
@@ -132,13 +133,50 @@ def test_latency_is_measured_over_all_test_rows(spark, odd_history):
     assert measured["latency_ms"] > 0 and measured["within_limit"] == (measured["latency_ms"] < 200)
 
 
-@pytest.mark.parametrize("query", [plans.predict_delays, plans.feature_importance, plans.train_by_flight_holdout])
+@pytest.mark.parametrize("query", [plans.feature_importance, plans.train_by_flight_holdout])
 def test_without_history_training_is_skipped(spark, tmp_path, query):
     land(tmp_path, LEGS, [leg("flying")])
     land(tmp_path, POSITIONS, [position(1, leg("flying"))])
     assert query(spark, str(tmp_path)).isEmpty()
 
 
+def test_scoring_without_any_model_fails_and_is_recorded(spark, tmp_path):
+    land(tmp_path, LEGS, [leg("flying")])
+    land(tmp_path, POSITIONS, [])
+    assert plans.predict_delays(spark, str(tmp_path)).isEmpty()
+
+    land(tmp_path, POSITIONS, [position(1, leg("flying"))])
+    for query in (plans.predict_delays, stream_scoring):
+        with pytest.raises(ModelUnavailable):
+            query(spark, str(tmp_path), out=str(tmp_path / "out"))
+    loads = Registry(spark, str(tmp_path / "out" / "registry")).recorded(scoring.MODEL_LOADS)
+    assert [row["production_loaded"] for row in rows_of(loads)] == [False]
+
+
+def test_overlapping_calls_are_both_logged(spark, odd_history, tmp_path):
+    store, registry = open_registry(spark, odd_history, str(tmp_path))
+    training.train(store, registry, AS_OF, SAPLINGS, force=True)
+    with side_jobs(spark) as meanwhile:
+        for _ in range(2):
+            meanwhile(scoring.predict, store, registry, AS_OF)
+    assert [row["count"] for row in registry.recorded(scoring.CALL_LOG).groupBy("call_id").count().collect()] == [2, 2]
+
+
+def test_the_model_depends_neither_on_the_cores_nor_on_a_range_of_delays(spark, tmp_path, monkeypatch):
+    delays, pick = [-60, -10, 324, 330, 700], random.Random(1).choice
+    rows = [
+        dict(indice=n, velocity=n % 7, departure_difference=late, arrival_difference=late + pick([-1, 0, 1]))
+        for n, late in enumerate(delays * 2000)
+    ]
+    rows = frame(spark, POSITIONS.widened(departure_difference=DOUBLE, arrival_difference=DOUBLE), rows)
+    predicted = []
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        model = DelayModel.fit(rows.repartition(cores), str(tmp_path / str(cores)), SAPLINGS)
+        predicted.append([row.prediction for row in model.transform(rows.where("indice < 5")).orderBy("indice").collect()])
+    assert predicted[0] == predicted[1] == pytest.approx(delays, abs=1)
+
+
 def test_the_split_is_a_fifth_and_ignores_the_layout(spark):
     rows = spark.range(0, 5_000_000_000, 100_000)
     sides = [set(by_key(layout.where(split_side("id") == "test"), "id")) for layout in (rows, rows.repartition(7))]
@@ -166,7 +204,7 @@ def test_retraining_resumes_and_the_cache_follows_the_registry(spark, small_data
     store, registry = open_registry(spark, small_data, str(tmp_path))
     with pytest.raises(ModelUnavailable):
         scoring.predict(store, registry, AS_OF)
-    assert [row["production_loaded"] for row in rows_of(registry.store.read(scoring.MODEL_LOADS))] == [False]
+    assert [row["production_loaded"] for row in rows_of(registry.recorded(scoring.MODEL_LOADS))] == [False]
 
     cutoffs = [AS_OF - timedelta(days=100), AS_OF]
     training.retrain(store, registry, AS_OF, cutoffs[:1], SAPLINGS)
