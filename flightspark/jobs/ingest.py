@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from flightspark.jobs.leg_index import index_legs, legs_within_reach
 from flightspark.jobs.load import write_judged
-from flightspark.operators.constraints import ACCEPTED, judge_loads
-from flightspark.operators.joins import matching
+from flightspark.operators.constraints import ACCEPTED, accepted, judge_loads
+from flightspark.operators.joins import lookup, matching
 from flightspark.operators.ordering import limited
 from flightspark.operators.polls import attach_responses, legs_in_play, replay_polls
 from flightspark.operators.rows import named, stacked
 from flightspark.operators.triage import triage_sightings
+from flightspark.operators.upserts import legs_after_polls
 from flightspark.session import side_jobs
-from flightspark.sources.feed import DEFAULT_PREFIX, Prefixes, extract_sightings, is_answered
+from flightspark.sources.feed import DEFAULT_PREFIX, QUOTA_EXCEEDED, Prefixes, extract_sightings, is_answered
 from flightspark.sources.folders import Scratch, checkpoint
 from flightspark.sources.pages import parse_pages
-from flightspark.sources.store import Store, Transaction
+from flightspark.sources.store import Store, Transaction, days_of
 from flightspark.sources.weather import parse_weather
-from flightspark.tables import FLAG, INSTANT, INT, LEGS, LONG, ROUTES, TEXT, Table, record
+from flightspark.tables import FLAG, INSTANT, INT, LEGS, LONG, POSITIONS, ROUTES, TEXT, Table, record
 
 RUN_LOG = Table(
     "ingest_runs",
@@ -35,7 +39,12 @@ RUN_LOG = Table(
         dynamic_written=LONG,
         live_written=LONG,
     ),
+    dated_by="observed_at",
 )
+# The run log with the further figures that the ingest reports as gauges.
+DETAILED_RUN_LOG = RUN_LOG.widened(live_attempted=LONG, quota_exceeded=FLAG)
+# Positions that were handed on and not yet taken, each with its leg as it stood just after its poll.
+HANDED_ON = Table("handed_on", POSITIONS.widened(leg=LEGS.schema).schema)
 APPLIED_SNAPSHOTS = Table("applied_snapshots", record(snapshot_id=LONG, observed_at=INSTANT), dated_by="observed_at")
 SCRAPE_LIST = Table(
     "scrape_list", record(snapshot_id=LONG, vector_no=INT, observed_at=INSTANT, callsign=TEXT, icao24=TEXT)
@@ -52,12 +61,14 @@ def ingest(
     responses: DataFrame,
     prefixes: Prefixes = DEFAULT_PREFIX,
     polls_per_run: int = POLLS_PER_RUN,
+    hand_on: bool = False,
 ) -> None:
     """Apply, poll by poll in time order, the `snapshots` that the store has not had yet.
 
     The tables end up as if each poll had been triaged, scraped and loaded before the next began.
     Snapshots are marked as applied together with their rows, so none is ever applied twice. One that
     lands after the rest of its poll is applied then, and adds to that poll's row in `RUN_LOG`.
+    With `hand_on`, the stored positions are also added to `HANDED_ON`, for a job that follows the ingest.
     """
     while True:
         with Scratch(store.spark) as scratch, store.transaction() as change:
@@ -72,7 +83,7 @@ def ingest(
                     parse_pages(pages.where(in_run)),
                     parse_weather(responses.where(in_run)),
                 )
-                _apply_polls(change, batch, seen, scratch)
+                _apply_polls(change, batch, seen, scratch, hand_on)
         if run.polls < polls_per_run:
             return
 
@@ -97,30 +108,37 @@ def _earliest_polls(snapshots: DataFrame, at_most: int) -> Row:
     ).first()
 
 
-def _apply_polls(change: Transaction, snapshots: DataFrame, seen: DataFrame, scratch: Scratch) -> None:
+def _apply_polls(change: Transaction, snapshots: DataFrame, seen: DataFrame, scratch: Scratch, hand_on: bool) -> None:
     with side_jobs(change.spark) as meanwhile:
         meanwhile(change.append, APPLIED_SNAPSHOTS, snapshots.select(*APPLIED_SNAPSHOTS.columns).distinct())
+        days = meanwhile(days_of, RUN_LOG, snapshots)
+        indexing = meanwhile(index_legs, change)
         seen = scratch.stage(seen)
         routes = meanwhile(scratch.stage, matching(change.read(ROUTES), seen, ["callsign"]))
-        legs = scratch.stage(legs_in_play(change.read(LEGS), seen))
+        indexing.result()
+        legs = scratch.stage(legs_in_play(legs_within_reach(change, seen.select("page_leg.unique_key")), seen))
         replay = replay_polls(seen, routes.result(), legs, scratch)
         closings = meanwhile(scratch.stage, replay.closings)
         loads = scratch.stage(replay.loads)
-        judged = scratch.stage(judge_loads(loads, routes.result(), legs))
-        meanwhile(_log_runs, change, _count_runs(snapshots, loads, closings.result(), judged))
-        write_judged(change, judged, legs, closings.result())
+        judged = scratch.stage(judge_loads(loads, routes.result(), legs, scratch))
+        meanwhile(_log_runs, change, days.result(), _count_runs(snapshots, loads, closings.result(), judged))
+        positions = write_judged(change, judged, legs, closings.result())
+        if hand_on:
+            states = legs_after_polls(positions, legs, accepted(judged, "dynamic"), closings.result())
+            change.append(HANDED_ON, lookup(positions, states, ["unique_key", "observed_at"]))
 
 
-def _log_runs(change: Transaction, runs: DataFrame) -> None:
-    totals = (F.sum(field.name).alias(field.name) for field in RUN_LOG.schema if field.dataType == LONG)
-    polls = change.read(RUN_LOG).unionByName(runs).groupBy("observed_at")
-    change.replace(RUN_LOG, polls.agg(F.bool_and("source_error").alias("source_error"), *totals))
+def _log_runs(change: Transaction, days: list[date], runs: DataFrame) -> None:
+    totals = (F.sum(field.name).alias(field.name) for field in DETAILED_RUN_LOG.schema if field.dataType == LONG)
+    flags = {"source_error": F.bool_and("source_error"), "quota_exceeded": F.bool_or("quota_exceeded")}
+    polls = change.read(DETAILED_RUN_LOG, days).unionByName(runs).groupBy("observed_at")
+    change.replace_days(DETAILED_RUN_LOG, days, polls.agg(*named(flags), *totals))
 
 
 def _count_runs(snapshots: DataFrame, loads: DataFrame, closings: DataFrame, judged: DataFrame) -> DataFrame:
-    """One row of `RUN_LOG` per poll, failed and empty polls included."""
+    """One row of `DETAILED_RUN_LOG` per poll, failed and empty polls included."""
     events = stacked(
-        snapshots.select("observed_at", is_answered().alias("answered")),
+        snapshots.select("observed_at", "status_code", is_answered().alias("answered")),
         loads.select("observed_at", "scraped"),
         closings.select("observed_at", "unique_key"),
         judged.select("observed_at", "target", "outcome"),
@@ -137,5 +155,7 @@ def _count_runs(snapshots: DataFrame, loads: DataFrame, closings: DataFrame, jud
         "dynamic_attempted": F.count_if(target == "dynamic"),
         "dynamic_written": F.count_if((target == "dynamic") & written),
         "live_written": F.count_if((target == "live") & written),
+        "live_attempted": F.count_if(target == "live"),
+        "quota_exceeded": F.count_if(F.col("status_code") == QUOTA_EXCEEDED) > 0,
     }
     return events.groupBy("observed_at").agg(*named(counts))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightspark.functions.times import DAY, period_of
+from flightspark.jobs.leg_index import legs_within_reach, replace_leg_days
 from flightspark.operators import upserts
 from flightspark.operators.constraints import (
     ACCEPTED,
@@ -46,7 +47,11 @@ COUNTS = ["attempted", "skipped", "rejected", "inserted", "updated"]
 
 # The position table with each row's origin, which is null for the rows it was set up with.
 TRACED_POSITIONS = POSITIONS.widened(**ORIGIN_FIELDS)
-QUARANTINE = Table("quarantine", record(**ORIGIN_FIELDS, observed_at=INSTANT, target=TEXT, outcome=TEXT, **LOAD_FIELDS))
+QUARANTINE = Table(
+    "quarantine",
+    record(**ORIGIN_FIELDS, observed_at=INSTANT, target=TEXT, outcome=TEXT, **LOAD_FIELDS),
+    dated_by="observed_at",
+)
 APPLIED_LOADS = Table("applied_loads", record(load_id=LONG, observed_at=INSTANT), dated_by="observed_at")
 APPLIED_LEG_LOADS = Table("applied_leg_loads", APPLIED_LOADS.schema, dated_by="observed_at")
 LOAD_LOG = Table("load_log", record(observed_at=INSTANT, target=TEXT, **dict.fromkeys(COUNTS, LONG), table_rows=LONG))
@@ -61,10 +66,16 @@ def load_pending_rows(store: Store, pending: DataFrame) -> None:
         if loads.isEmpty():
             return
         meanwhile(change.append, APPLIED_LOADS, loads)
-        before = dict(zip(TARGETS, map(change.read, TRACKING_TABLES)))
-        judged = scratch.stage(judge_loads(loads, before["static"], before["dynamic"]))
-        meanwhile(lambda: change.append(LOAD_LOG, _account(before, loads, judged)))
+        sizes = {target: meanwhile(_size, change, table) for target, table in zip(TARGETS, TRACKING_TABLES)}
+        keys = loads.select("dynamic_row.unique_key").union(loads.select("live_row.unique_key"))
+        named_legs = matching(legs_within_reach(change, keys).select("unique_key", "flight_date"), keys, ["unique_key"])
+        before = {"static": change.read(ROUTES), "dynamic": scratch.stage(named_legs)}
+        judged = scratch.stage(judge_loads(loads, before["static"], before["dynamic"], scratch))
+        account = _account(before, {target: size.result() for target, size in sizes.items()}, loads, judged)
+        grown = meanwhile(lambda: dict(change.append(LOAD_LOG, account).groupBy("target").max("table_rows").collect()))
         write_judged(change, judged, before["dynamic"])
+        for target, table in zip(TARGETS, TRACKING_TABLES):
+            change.marks[f"{table.name}.size"] = {change.edition(table): grown.result()[target]}
 
 
 def load_routes(store: Store, pending: DataFrame) -> None:
@@ -89,21 +100,21 @@ def check_pending_rows(store: Store, pending: DataFrame) -> DataFrame:
     """Judge pending loads without loading them; refused rows go to the quarantine, each once."""
     with Scratch(store.spark) as scratch, store.transaction() as change:
         loads = scratch.stage(in_load_order(pending))
-        judged = checkpoint(judge_loads(loads, change.read(ROUTES), change.read(LEGS)))
+        judged = checkpoint(judge_loads(loads, change.read(ROUTES), change.read(LEGS), scratch))
         quarantine(change, judged)
     return judged
 
 
 def write_judged(
     change: Transaction, judged: DataFrame, known_legs: DataFrame, closings: DataFrame | None = None
-) -> None:
-    """Write the accepted routes, legs and positions, in that order, and quarantine the rest."""
+) -> DataFrame:
+    """Write the accepted routes, legs and positions, in that order, and quarantine the rest. Return the positions."""
     with side_jobs(change.spark) as meanwhile:
         positions = meanwhile(number_positions, change, judged)
         meanwhile(quarantine, change, judged)
         write_routes(change, judged)
         write_legs(change, judged, known_legs, closings)
-        change.append(TRACED_POSITIONS, positions.result())
+        return change.append(TRACED_POSITIONS, positions.result())
 
 
 def write_routes(change: Transaction, judged: DataFrame) -> None:
@@ -128,7 +139,7 @@ def write_legs(
         legs = upserts.mark_arrived(
             legs.join(last_closed, "unique_key", "left"), F.col("closed_at") > F.col("last_update")
         )
-    change.replace_days(LEGS, days, legs)
+    replace_leg_days(change, days, legs)
 
 
 def number_positions(change: Transaction, judged: DataFrame) -> DataFrame:
@@ -153,8 +164,14 @@ def quarantine(change: Transaction, judged: DataFrame) -> None:
     change.append(QUARANTINE, QUARANTINE.padded(rows))
 
 
-def _account(before: dict[str, DataFrame], loads: DataFrame, judged: DataFrame) -> DataFrame:
-    """Per poll and target, what became of the rows and how large its table had grown from `before`."""
+def _size(change: Transaction, table: Table) -> int:
+    """The rows of a table. They are counted only if something other than a load has written to it last."""
+    known = change.marks.get(f"{table.name}.size", {}).get(change.edition(table))
+    return change.read(table).count() if known is None else known
+
+
+def _account(before: dict[str, DataFrame], sizes: dict[str, int], loads: DataFrame, judged: DataFrame) -> DataFrame:
+    """Per poll and target, what became of the rows and how large its table had grown from its size `before`."""
     outcome = F.col("outcome")
     entries = [
         loads.select("observed_at").distinct().withColumn("target", F.explode(F.lit(TARGETS))),
@@ -182,5 +199,5 @@ def _account(before: dict[str, DataFrame], loads: DataFrame, judged: DataFrame)
     grown = look_back(
         counts, ["target"], ["observed_at"], period_of("observed_at", DAY), sums={"earlier": F.col("inserted")}
     )
-    size = F.coalesce(*(F.when(F.col("target") == target, table.count()) for target, table in before.items()))
+    size = F.coalesce(*(F.when(F.col("target") == target, rows) for target, rows in sizes.items()))
     return grown.withColumn("table_rows", size + F.col("earlier") + F.col("inserted"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightspark.functions.flights import is_open
+from flightspark.jobs.leg_index import replace_leg_days
 from flightspark.jobs.load import TRACED_POSITIONS, last_indice
 from flightspark.operators.joins import matching
 from flightspark.operators.ordering import limited
@@ -29,7 +30,7 @@ def close_timed_out_legs(store: Store, sightings: DataFrame) -> DataFrame:
         flagged = change.read(LEGS, days).join(
             closed.select("unique_key", F.lit(True).alias("closed")), "unique_key", "left"
         )
-        change.replace_days(LEGS, days, mark_arrived(flagged, F.col("closed")))
+        replace_leg_days(change, days, mark_arrived(flagged, F.col("closed")))
     return closed.select("unique_key")
 
 
@@ -38,7 +39,7 @@ def reset_tracking(store: Store, clear_positions: bool = False) -> None:
     still_open = is_open(F.col("status"))
     with store.transaction() as change:
         days = days_of(LEGS, change.read(LEGS).where(still_open))
-        change.replace_days(LEGS, days, mark_arrived(change.read(LEGS, days), still_open))
+        replace_leg_days(change, days, mark_arrived(change.read(LEGS, days), still_open))
         if clear_positions:
             last_indice(change)
             change.clear(POSITIONS)
@@ -59,9 +60,11 @@ def delete_routes(store: Store, callsigns: DataFrame | Iterable[str]) -> None:
         )
         keys = legs.select("unique_key")
         positions = change.read(POSITIONS).join(keys, "unique_key", "left_semi")
-        for table, doomed in ((TRACED_POSITIONS, positions), (LEGS, legs)):
-            days = days_of(table, doomed)
-            change.replace_days(table, days, change.read(table, days).join(keys, "unique_key", "left_anti"))
+        days = days_of(POSITIONS, positions)
+        kept = change.read(TRACED_POSITIONS, days).join(keys, "unique_key", "left_anti")
+        change.replace_days(TRACED_POSITIONS, days, kept)
+        days = days_of(LEGS, legs)
+        replace_leg_days(change, days, change.read(LEGS, days).join(keys, "unique_key", "left_anti"))
         change.replace(ROUTES, change.read(ROUTES).join(callsigns, "callsign", "left_anti"))
 
 

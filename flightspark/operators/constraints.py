@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from flightspark.functions.text import is_blank
 from flightspark.operators.joins import lookup, matching
 from flightspark.operators.rows import stacked
+from flightspark.sources.folders import Scratch
 from flightspark.tables import LOAD_FIELDS
 
 TARGETS = ["static", "dynamic", "live"]
@@ -70,10 +71,10 @@ def judge_positions(loads: DataFrame, legs: DataFrame, judged_legs: DataFrame) -
     return _judge_children(loads, "live", "unique_key", legs, accepted(judged_legs, "dynamic"))
 
 
-def judge_loads(loads: DataFrame, routes: DataFrame, legs: DataFrame) -> DataFrame:
+def judge_loads(loads: DataFrame, routes: DataFrame, legs: DataFrame, scratch: Scratch) -> DataFrame:
     """One row per non-null row of `loads`, judged against the stored `routes` and `legs`."""
     judged_routes = judge_routes(loads)
-    judged_legs = judge_legs(loads, routes, judged_routes)
+    judged_legs = scratch.stage(judge_legs(loads, routes, judged_routes))
     return stacked(judged_routes, judged_legs, judge_positions(loads, legs, judged_legs))
 
 

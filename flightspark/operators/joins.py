@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from flightspark.functions.times import HOUR, older_than, period_of, shifted
 from flightspark.operators.rows import stacked
-from flightspark.session import split_skewed_joins
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -20,7 +19,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     It splits only joins that read two shuffles directly, which a table just aggregated by `keys`
     would prevent. Joining on the keys as one struct gives that side a shuffle of its own.
     """
-    split_skewed_joins(rows.sparkSession)
     keyed = table.dropna(subset=list(keys)).withColumn("_key", F.struct(*keys)).drop(*keys)
     return rows.join(keyed, F.struct(*keys) == F.col("_key"), "left").drop("_key")
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightspark.functions.flights import ARRIVED
@@ -56,6 +56,34 @@ def upsert_legs(legs: DataFrame, changes: DataFrame) -> DataFrame:
     return upsert(legs, changes.withColumn("last_update", F.col("observed_at")), "unique_key", updates)
 
 
+def legs_after_polls(asked: DataFrame, legs: DataFrame, changes: DataFrame, closings: DataFrame) -> DataFrame:
+    """For each `unique_key` and `observed_at` that is `asked`, the struct `leg` as that poll left it.
+
+    `legs` are as stored before all `changes` and `closings`. A poll closes legs before it writes them.
+    """
+    poll, actuals = ["unique_key", "observed_at"], ("departure_actual", "arrival_actual")
+    whole = F.struct(*legs.columns).alias("leg")
+    writes = changes.withColumn("last_update", F.col("observed_at"))
+    events = stacked(
+        legs.select("unique_key", whole),
+        writes.select(*poll, "turn", "status", "last_update", *actuals, whole),
+        closings.select(*poll, F.lit(ARRIVED).alias("closed_as")),
+        asked.select(*poll, F.lit(True).alias("asked")),
+    )
+    polls = events.groupBy(*poll).agg(
+        F.min_by("leg", F.when(F.col("leg").isNotNull(), F.struct("turn"))).alias("leg"),
+        F.coalesce(F.max_by("status", "turn"), F.max("closed_as")).alias("status"),
+        *(F.max_by(name, F.when(F.col(name).isNotNull(), F.col("turn"))).alias(name) for name in actuals),
+        *(F.max(name).alias(name) for name in ("last_update", "asked")),
+    )
+    so_far = Window.partitionBy("unique_key").orderBy("observed_at").rowsBetween(Window.unboundedPreceding, 0)
+    first = F.first("leg", ignorenulls=True).over(so_far)
+    fields = {name: first[name] for name in legs.columns}
+    for name in ("status", "last_update", *actuals):
+        fields[name] = F.coalesce(F.last(name, ignorenulls=True).over(so_far), first[name])
+    return polls.select(*poll, "asked", F.struct(*named(fields)).alias("leg")).where("asked").drop("asked")
+
+
 def mark_arrived(legs: DataFrame, closes: Column) -> DataFrame:
     """Give the status `arrived` to the legs where `closes` holds. Not even `last_update` changes."""
     return legs.withColumn("status", F.when(closes, ARRIVED).otherwise(F.col("status")))

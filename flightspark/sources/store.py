@@ -15,6 +15,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, timedelta
 from functools import reduce
+from hashlib import sha256
 from typing import Any
 from uuid import uuid4
 
@@ -98,6 +99,10 @@ class Transaction:
         """Whether the table exists, even without rows."""
         return table.name in self._parts
 
+    def edition(self, table: Table) -> str:
+        """A value that changes with every write to the table, to tell whether something derived from it is current."""
+        return sha256(repr(self._parts.get(table.name)).encode()).hexdigest()
+
     def read(self, table: Table, days: Collection[date] | None = None, since: date | None = None) -> DataFrame:
         """The rows of a table: all, those of some `days`, or those `since` a day. Later writes do not change them."""
         parts, wanted = self._parts.get(table.name, []), F.lit(True)

@@ -24,6 +24,8 @@ OBSERVATIONS = Table("leg_observations", record(load_id=LONG, observed_at=INSTAN
 LEG_CHANGES = Table(
     "leg_changes", record(load_id=LONG, change_kind=TEXT, observed_at=INSTANT, **_LEG), dated_by="observed_at"
 )
+# For each aircraft, its last change but a closing.
+HELD_LEGS = Table("held_legs", OBSERVATIONS.schema)
 
 
 def leg_observations(pending: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def leg_changes(observations: DataFrame) -> DataFrame:
 def start_leg_state(store: Store, pending: DataFrame, every: timedelta | None = None) -> StreamingQuery:
     """Append the changes from a stream of pending loads to `LEG_CHANGES`.
 
-    An aircraft's last stored change is the leg held for it. A late observation rewinds just its own
+    A batch goes on from `HELD_LEGS`, and reads stored changes only for a late observation. That rewinds just its own
     aircraft to that moment, and the changes stored after it give way to the corrected ones.
     """
     return stream_into(leg_observations(pending), store, "leg_state", _apply_batch, every)
@@ -76,21 +78,31 @@ def start_leg_state(store: Store, pending: DataFrame, every: timedelta | None =
 def _apply_batch(change: Transaction, batch: DataFrame, scratch: Scratch) -> None:
     fresh = change.append(OBSERVATIONS, change.unseen(OBSERVATIONS, batch, ["load_id"]).distinct())
     if not change.has(LEG_CHANGES):
-        change.append(LEG_CHANGES, leg_changes(fresh))
+        change.replace(HELD_LEGS, _last_held(change.append(LEG_CHANGES, leg_changes(fresh))))
         return
+    if not change.has(HELD_LEGS):
+        change.replace(HELD_LEGS, _last_held(change.read(LEG_CHANGES)))
     if not (days := days_of(OBSERVATIONS, fresh)):
         return
     rewinds = scratch.stage(fresh.groupBy(*AIRCRAFT).agg(F.min("observed_at").alias("rewind_to")))
     is_rewound = F.coalesce(F.col("observed_at") >= F.col("rewind_to"), F.lit(False))
 
-    stored = lookup(matching(change.read(LEG_CHANGES), rewinds, AIRCRAFT), rewinds, AIRCRAFT)
+    held = rewinds.join(change.read(HELD_LEGS), AIRCRAFT)
+    late, held = held.where(is_rewound), held.where(~is_rewound)
+    if not late.isEmpty():
+        stored = scratch.stage(lookup(matching(change.read(LEG_CHANGES), late, AIRCRAFT), rewinds, AIRCRAFT))
+        held = stacked(held, _last_held(stored.where(~is_rewound)))
+        corrected = days_of(LEG_CHANGES, stored.where(is_rewound))
+        standing = lookup(change.read(LEG_CHANGES, corrected), rewinds, AIRCRAFT).where(~is_rewound)
+        change.replace_days(LEG_CHANGES, corrected, standing)
+
     # Replayed as a first observation, the held leg opens itself again and restores the state.
-    held = last_per_key(stored.where(~is_rewound & (F.col("change_kind") != "closed")), AIRCRAFT, ["observed_at"])
     again = lookup(change.read(OBSERVATIONS, since=days[0]), rewinds, AIRCRAFT).where(is_rewound)
-    replayed = leg_changes(scratch.stage(stacked(held, again).select(*OBSERVATIONS.columns)))
-
-    corrected = days_of(LEG_CHANGES, stored.where(is_rewound))
-    change.replace_days(
-        LEG_CHANGES, corrected, lookup(change.read(LEG_CHANGES, corrected), rewinds, AIRCRAFT).where(~is_rewound)
-    )
+    replayed = scratch.stage(leg_changes(scratch.stage(stacked(held, again).select(*OBSERVATIONS.columns))))
     change.append(LEG_CHANGES, lookup(replayed, rewinds, AIRCRAFT).where(is_rewound))
+    untouched = change.read(HELD_LEGS).join(rewinds, AIRCRAFT, "left_anti")
+    change.replace(HELD_LEGS, stacked(untouched, _last_held(replayed)))
+
+
+def _last_held(changes: DataFrame) -> DataFrame:
+    return last_per_key(changes.where(F.col("change_kind") != "closed"), AIRCRAFT, ["observed_at"])

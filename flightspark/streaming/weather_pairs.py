@@ -28,6 +28,7 @@ SEEN_ANSWERS = Table(
 WEATHER_PAIRS = Table(
     "weather_pairs",
     record(snapshot_id=LONG, vector_no=INT, response_id=LONG, observed_at=INSTANT, callsign=TEXT, **WEATHER_FIELDS),
+    dated_by="observed_at",
 )
 
 
