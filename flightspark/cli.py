@@ -18,7 +18,7 @@ from flightspark.functions.times import as_utc
 from flightspark.jobs import alerting, flight_list, ingest, load, maintenance, scoring, setup, training
 from flightspark.model.registry import ModelCache, ModelUnavailable, Registry
 from flightspark.monitoring.alerts import RULES, rules_from_json
-from flightspark.operators.documents import CallsignNotFound, find_flight
+from flightspark.operators.documents import CallsignNotFound, flight_records
 from flightspark.plans.catalog import QUERIES
 from flightspark.session import build_session
 from flightspark.sources import exports, geography
@@ -29,10 +29,11 @@ from flightspark.streaming.alerts import start_alerts
 from flightspark.streaming.batches import POLL_PERIOD
 from flightspark.streaming.ingest import start_ingest
 from flightspark.streaming.last_position import start_live_map
-from flightspark.streaming.leg_state import start_leg_state
+from flightspark.streaming.leg_state import LEG_CHANGES, OBSERVATIONS, start_leg_state
 from flightspark.streaming.load_windows import start_load_windows
-from flightspark.streaming.scoring import start_scoring
-from flightspark.streaming.weather_pairs import start_weather_pairs
+from flightspark.streaming.scoring import PREDICTIONS, start_scoring
+from flightspark.streaming.tracking import start_tracking
+from flightspark.streaming.weather_pairs import SEEN_ANSWERS, SEEN_SIGHTINGS, WEATHER_PAIRS, start_weather_pairs
 from flightspark.tables import (
     LEGS,
     METRIC_SAMPLES,
@@ -48,7 +49,15 @@ from flightspark.tables import (
 
 Arguments = argparse.Namespace
 
-STREAMS = ["ingest", "leg-state", "load-windows", "weather-pairs", "live-map", "alerts", "scoring"]
+STREAMS = ["ingest", "leg-state", "load-windows", "weather-pairs", "live-map", "alerts", "scoring", "tracking"]
+# The tables filed by day that jobs append to, with all their columns.
+APPENDED_TABLES = {
+    table.name: table
+    for table in (
+        *(load.TRACED_POSITIONS, load.QUARANTINE, load.APPLIED_LOADS, load.APPLIED_LEG_LOADS, ingest.APPLIED_SNAPSHOTS),
+        *(PREDICTIONS, OBSERVATIONS, LEG_CHANGES, SEEN_SIGHTINGS, SEEN_ANSWERS, WEATHER_PAIRS),
+    )
+}
 
 
 def _instant(text: str) -> datetime:
@@ -80,6 +89,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "--cutoff": dict(type=_instant, nargs="+", help="train once per cutoff, on the legs last updated by then"),
     "--force": dict(action="store_true", help="promote the new model whatever its scores"),
     "--clear-positions": dict(action="store_true", help="also empty the position table"),
+    "--table": dict(choices=APPENDED_TABLES, default=POSITIONS.name),
     "--format": dict(choices=["csv", "json"], default="csv"),
     "--set": dict(action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query"),
     "--out": dict(help="write the result as Parquet to this new folder instead of showing its first rows"),
@@ -148,6 +158,7 @@ def stream(store: Store, arguments: Arguments) -> None:
         "live-map": lambda: start_live_map(store, landing(POSITIONS), every),
         "alerts": lambda: start_alerts(store, landing(METRIC_SAMPLES), arguments.rules, every),
         "scoring": lambda: start_scoring(store, landing(POSITIONS), read_legs, models, arguments.as_of, every),
+        "tracking": lambda: start_tracking(store, landing(SNAPSHOTS), arguments.data, models, arguments.prefix, every),
     }
     starters[arguments.job]().awaitTermination()
 
@@ -180,9 +191,9 @@ def refresh(store: Store, arguments: Arguments) -> DataFrame:
 
 
 def flight(store: Store, arguments: Arguments) -> None:
-    """Print a callsign's document as JSON, one page to a line."""
-    pages = find_flight(*map(store.read, TRACKING_TABLES), _as_of(arguments), arguments.callsign)
-    for (line,) in exports.json_records(pages).toLocalIterator():
+    """Print a callsign's document as JSON, one leg to a line. The query `merged_flight` exports a large one."""
+    records = flight_records(*map(store.read, TRACKING_TABLES), _as_of(arguments), arguments.callsign)
+    for (line,) in exports.json_records(records.orderBy("section", "leg_no")).toLocalIterator():
         print(line)
 
 
@@ -203,8 +214,8 @@ def delete_routes(store: Store, arguments: Arguments) -> None:
 
 
 def compact(store: Store, arguments: Arguments) -> None:
-    """Merge the small position files of some days."""
-    maintenance.compact(store, days=arguments.days)
+    """Merge the small files of some days of a table."""
+    maintenance.compact(store, APPENDED_TABLES[arguments.table], arguments.days)
 
 
 def unused(store: Store, _: Arguments) -> None:
@@ -232,7 +243,7 @@ COMMANDS: dict[str, tuple[Callable[[Store, Arguments], DataFrame | None], list[s
     "export": (export, ["table", "destination", "--format"]),
     "reset": (reset, ["--clear-positions"]),
     "delete-routes": (delete_routes, ["callsigns"]),
-    "compact": (compact, ["days"]),
+    "compact": (compact, ["days", "--table"]),
     "unused": (unused, []),
 }
 

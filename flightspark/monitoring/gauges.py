@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightspark.functions.numbers import is_finite
+from flightspark.functions.times import instant, shifted
 from flightspark.model.promotion import replay_promotions
+from flightspark.monitoring.series import series_name, step_grid
 from flightspark.operators.joins import lookup
 from flightspark.tables import METRIC_SAMPLES
 
-# The names of the gauges that the ingest and the training report.
+# The names of the gauges that the ingest, the training and the scoring report.
 EXTRACTED = "etl_extracted_flights_run"
 API_ERRORS = "etl_api_errors_run"
 TRIAGED = "etl_triage_run"
 LOADED_ROWS = "etl_loaded_rows_run"
+QUOTA_STATUS = "feed_quota_status"
+TRAINING_ROWS = "ml_training_rows_count"
+MODEL_LOAD_STATUS = "api_model_load_status"
 MODEL_SCORES = {
     "r2": "ml_model_r2_score",
     "mae": "ml_model_mae",
@@ -29,14 +36,52 @@ Gauge = tuple[str, Mapping[str, Column | str], Column]
 
 
 def ingest_gauges(runs: DataFrame, site: str = "") -> DataFrame:
-    """For every poll in the ingest's run log, what it extracted, how it triaged and what it wrote."""
+    """For every poll in the ingest's detailed run log: what it extracted, and whether the feed failed or refused.
+
+    A poll that got an answer also reports how it triaged and how many rows it handed to each table.
+    """
+    failed = F.col("source_error")
     gauges = [
         (EXTRACTED, {}, F.col("extracted")),
-        (API_ERRORS, {"api_name": "position_feed"}, F.col("source_error")),
-        *((TRIAGED, {"type": path}, F.col(f"{path}_count")) for path in ("scrape", "direct")),
-        *((LOADED_ROWS, {"table": target}, F.col(f"{target}_written")) for target in ("static", "dynamic", "live")),
+        (API_ERRORS, {"api_name": "positions"}, failed),
+        (QUOTA_STATUS, {}, F.col("quota_exceeded")),
     ]
-    return _as_samples(runs, gauges, site, F.col("observed_at"), F.unix_micros("observed_at"))
+    for path in ("scrape", "direct"):
+        gauges.append((TRIAGED, {"type": path}, F.when(~failed, F.col(f"{path}_count"))))
+    for target in ("static", "dynamic", "live"):
+        gauges.append((LOADED_ROWS, {"table": target}, F.when(~failed, F.col(f"{target}_attempted"))))
+    return _as_samples(runs, gauges, site, F.col("observed_at"), F.unix_micros("observed_at")).dropna(subset="value")
+
+
+def training_gauges(rows: DataFrame, as_of: datetime, site: str = "") -> DataFrame:
+    """The size of a training set that was prepared at `as_of`."""
+    return _as_samples(rows.groupBy().count(), [(TRAINING_ROWS, {}, F.col("count"))], site, instant(as_of), F.lit(0))
+
+
+def look_up_gauges(resolved: DataFrame, site: str = "") -> DataFrame:
+    """For every resolved scoring call that looked its model up, whether it found one."""
+    labels = {name: F.col(name) for name in ("model_name", "server_name")}
+    look_ups = resolved.where(F.col("refreshed") | F.col("version").isNull())
+    gauge = MODEL_LOAD_STATUS, labels, F.col("refreshed")
+    return _as_samples(look_ups, [gauge], site, F.col("called_at"), F.col("call_id"))
+
+
+def greatest_settings(settings: DataFrame) -> DataFrame:
+    """One sample for each gauge and instant at which it was set: that of the greatest value."""
+    return _identified(_per_instant(settings, F.max("value")))
+
+
+def sampled(settings: DataFrame, until: Column) -> DataFrame:
+    """What a collector would read of the gauges at every step `until` an instant.
+
+    A gauge keeps its value until it is set again, and gives no sample while that is not a finite number.
+    Of settings at one instant, that with the greatest id is the last.
+    """
+    next_set = F.lead("ts").over(Window.partitionBy("metric", "series").orderBy("ts"))
+    held = _per_instant(settings, F.max_by("value", "sample_id")).withColumns(
+        {"first_ts": F.col("ts"), "last_ts": F.least(shifted(next_set, -timedelta.resolution), until)}
+    )
+    return _identified(step_grid(held.where(is_finite(F.col("value")))).withColumn("ts", F.col("step_ts")))
 
 
 def model_gauges(runs: DataFrame, site: str = "") -> DataFrame:
@@ -57,6 +102,16 @@ def model_gauges(runs: DataFrame, site: str = "") -> DataFrame:
     return _as_samples(lookup(decided, scores, ["production_id"]), gauges, site, F.col("run_ts"), F.col("run_id"))
 
 
+def _per_instant(settings: DataFrame, value: Column) -> DataFrame:
+    instants = settings.groupBy("metric", series_name().alias("series"), "ts")
+    return instants.agg(F.first("labels").alias("labels"), value.alias("value"))
+
+
+def _identified(samples: DataFrame) -> DataFrame:
+    """Give each sample an id that is the same whenever it is derived again."""
+    return samples.withColumn("sample_id", F.xxhash64("metric", "series", "ts")).select(*METRIC_SAMPLES.columns)
+
+
 def _as_samples(log: DataFrame, gauges: Iterable[Gauge], site: str, time: Column, entry_id: Column) -> DataFrame:
     samples = [
         F.struct(

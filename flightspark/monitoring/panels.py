@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flightspark.functions.times import HOUR
 from flightspark.monitoring.gauges import LOADED_ROWS, MODEL_SCORES, TRIAGED
 from flightspark.monitoring.rates import histogram_quantile, increases, instant_rates
-from flightspark.monitoring.series import label, latest_values, select_series, series_name
+from flightspark.monitoring.series import label, latest_values, pooled, select_series, series_name
 from flightspark.operators.rows import named, stacked
 
 SITE_STEP = ["site", "step_ts"]
@@ -45,9 +45,17 @@ SCRAPES_PER_POSITION = Bands("green", 0.15, "red", 0.5)
 R2 = Bands("red", 0.8, "green", 0.95)
 ERROR_MINUTES = Bands("green", 15, "red", 30)
 DATABASE_MB = Bands("green", 5_000, "red", 10_000)
-
-# Per scheduled job: how far back its runs are counted, and the bands of its mean run time.
-SCHEDULED_JOBS = {"etl": (3 * HOUR, INGEST_RUN_SECONDS), "model": (24 * HOUR, TRAINING_RUN_SECONDS)}
+STARVING_TASKS = Bands("green", 10, "red", 20)
+
+# The columns of the capacity panel that add up a gauge over a site's series.
+CAPACITY_GAUGES = {
+    "running_tasks": "airflow_executor_running_tasks",
+    "queued_tasks": "airflow_executor_queued_tasks",
+    "open_slots": "airflow_executor_open_slots",
+    "pool_running": "airflow_pool_running_slots_selenium_pool",
+    "pool_open": "airflow_pool_open_slots_selenium_pool",
+    "starving_tasks": "airflow_pool_starving_tasks_selenium_pool",
+}
 SERVICE_CONTAINERS = "api|postgres|scheduler|worker|mlflow|redis|selenium"
 DATABASE = "tracking"
 BYTES_PER_MB = 2**20
@@ -96,10 +104,28 @@ def resource_ratios(samples: DataFrame, database: str = DATABASE) -> DataFrame:
 
 
 def database_size(samples: DataFrame, database: str = DATABASE) -> DataFrame:
-    """The size of the database in megabytes."""
-    sizes = gauge(samples, "pg_database_size_bytes", equal={"datname": database})
+    """The size of the database in megabytes. A site's series, such as that of a standby, stay apart."""
+    sizes = latest_values(select_series(samples, "pg_database_size_bytes", equal={"datname": database}))
     size = F.col("value") / BYTES_PER_MB
-    return sizes.select(*SITE_STEP, size.alias("size_mb"), DATABASE_MB.of(size).alias("band"))
+    return sizes.select("site", "series", "step_ts", size.alias("size_mb"), DATABASE_MB.of(size).alias("band"))
+
+
+def platform_capacity(collectors: Sequence[DataFrame], database: str = DATABASE) -> DataFrame:
+    """How busy each site is: tasks, browser slots, database connections and the load of its busiest host.
+
+    The samples of all `collectors` are pooled; of two with one id, series and time, the earlier collector's counts.
+    """
+    connections, load = "pg_stat_database_numbackends", "node_load1"
+    wanted = F.col("metric").isin(*CAPACITY_GAUGES.values(), load)
+    wanted |= (F.col("metric") == connections) & (label("datname") == database)
+    latest = latest_values(select_series(pooled(collectors), wanted))
+    sums = {name: _sum_of("value", metric) for name, metric in CAPACITY_GAUGES.items()}
+    return latest.groupBy(*SITE_STEP).agg(
+        *named(sums),
+        STARVING_TASKS.of(sums["starving_tasks"]).alias("starving_band"),
+        _sum_of("value", connections).alias("connections"),
+        F.max(F.when(F.col("metric") == load, F.col("value"))).alias("host_load"),
+    )
 
 
 def container_usage(samples: DataFrame, containers: str = SERVICE_CONTAINERS) -> DataFrame:
@@ -139,25 +165,18 @@ def api_latency_p95(samples: DataFrame) -> DataFrame:
     return latency.withColumn("band", LATENCY_MS.of(F.col("p95_ms")))
 
 
-def scheduler_run_stats(samples: DataFrame, job: str = "etl") -> DataFrame:
-    """Mean run time of one of `SCHEDULED_JOBS`, and how many of its recent runs succeeded and failed."""
-    window, bands = SCHEDULED_JOBS[job]
-    seconds, succeeded, failed = (
-        f"airflow_dagrun_duration_{name}"
-        for name in (f"success_{job}_sum", f"success_{job}_count", f"failed_{job}_count")
-    )
-    totals = latest_values(select_series(samples, [seconds, succeeded]))
-    recent = increases(select_series(samples, [succeeded, failed]), window)
-    stats = stacked(totals, recent).groupBy(*SITE_STEP).agg(
-        _sum_of("value", seconds).alias("seconds"),
-        _sum_of("value", succeeded).alias("runs"),
-        _sum_of("increase", succeeded).alias("successes"),
-        _sum_of("increase", failed).alias("failures"),
-    )
-    mean = F.try_divide("seconds", "runs")
-    return stats.dropna(subset="runs").select(
-        *SITE_STEP, mean.alias("mean_seconds"), bands.of(mean).alias("band"), "successes", "failures"
-    )
+def scheduler_run_stats(samples: DataFrame) -> DataFrame:
+    """Mean run time of the ingest, and how many of its runs succeeded and failed in the last three hours."""
+    stats = _run_stats(samples, "etl", 3 * HOUR).dropna(subset="runs")
+    band = INGEST_RUN_SECONDS.of(F.col("mean_seconds"))
+    return stats.select(*SITE_STEP, "mean_seconds", band.alias("band"), "successes", "failures")
+
+
+def training_run_stats(samples: DataFrame) -> DataFrame:
+    """The same for the training and the last 24 hours. A site whose runs have only failed is shown too."""
+    stats = _run_stats(samples, "model", 24 * HOUR).dropna("all", subset=["runs", "failed_runs"])
+    band = TRAINING_RUN_SECONDS.of(F.round("mean_seconds", 6))
+    return stats.select(*SITE_STEP, "mean_seconds", band.alias("band"), "successes", "failures")
 
 
 def ingest_throughput(samples: DataFrame, window: timedelta = HOUR) -> DataFrame:
@@ -202,5 +221,21 @@ def model_scorecard(samples: DataFrame) -> DataFrame:
     return scores.select("site", "status", "r2", "mae", rmse.alias("rmse"), "max_error", *named(bands))
 
 
+def _run_stats(samples: DataFrame, job: str, window: timedelta) -> DataFrame:
+    seconds, succeeded, failed = (
+        f"airflow_dagrun_duration_{name}"
+        for name in (f"success_{job}_sum", f"success_{job}_count", f"failed_{job}_count")
+    )
+    totals = latest_values(select_series(samples, [seconds, succeeded, failed]))
+    recent = increases(select_series(samples, [succeeded, failed]), window)
+    return stacked(totals, recent).groupBy(*SITE_STEP).agg(
+        F.try_divide(_sum_of("value", seconds), _sum_of("value", succeeded)).alias("mean_seconds"),
+        _sum_of("value", succeeded).alias("runs"),
+        _sum_of("value", failed).alias("failed_runs"),
+        _sum_of("increase", succeeded).alias("successes"),
+        _sum_of("increase", failed).alias("failures"),
+    )
+
+
 def _sum_of(column: str, *metrics: str) -> Column:
     return F.sum(F.when(F.col("metric").isin(*metrics), F.col(column)))

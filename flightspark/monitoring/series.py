@@ -6,7 +6,7 @@ describes the series, and the operators here group by all of those.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -65,6 +65,12 @@ def select_series(
     return samples.where(is_finite(F.col("value"))).select("metric", *identity, "sample_id", "ts", "value")
 
 
+def pooled(collectors: Sequence[DataFrame]) -> DataFrame:
+    """The raw samples of several `collectors`, with ids that keep their order and break ties by collector."""
+    wide_id = F.col("sample_id").cast("decimal(19)") * len(collectors)
+    return stacked(*(samples.withColumn("sample_id", wide_id + place) for place, samples in enumerate(collectors)))
+
+
 def series_columns(selected: DataFrame) -> list[str]:
     """The columns that describe the series of a sample."""
     return [name for name in selected.columns if name not in ("sample_id", "ts", "value")]
@@ -88,7 +94,7 @@ def latest_values(selected: DataFrame, step: timedelta = STEP, lookback: timedel
     """
     taken = F.unix_micros("ts")
     offered = selected.withColumn("step", F.explode(steps_between(taken, taken + (micros(lookback) - 1), step)))
-    latest = F.max(F.struct("ts", F.bitwise_not("sample_id").alias("landed_first"), "value"))
+    latest = F.max(F.struct("ts", (-1 - F.col("sample_id")).alias("landed_first"), "value"))
     return offered.groupBy(*series_columns(selected), F.timestamp_micros("step").alias("step_ts")).agg(
         latest["value"].alias("value"), latest["ts"].alias("sample_ts")
     )

@@ -6,13 +6,28 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightspark.jobs.ingest import ingest
 from flightspark.jobs.setup import initialize_store
 from flightspark.model.registry import Registry
+from flightspark.session import split_skewed_joins
 from flightspark.sources import geography
-from flightspark.sources.files import read_table
+from flightspark.sources.feed import Prefixes
+from flightspark.sources.files import read_spread, read_table
 from flightspark.sources.folders import new_folder
 from flightspark.sources.store import Store
-from flightspark.tables import AIRPORT_RECORDS, AIRPORTS, COUNTRIES, COUNTRY_RECORDS, LEGS, POSITIONS, Table
+from flightspark.tables import (
+    AIRPORT_RECORDS,
+    AIRPORTS,
+    COUNTRIES,
+    COUNTRY_RECORDS,
+    LEGS,
+    PAGES,
+    POSITIONS,
+    SNAPSHOTS,
+    TRACKING_TABLES,
+    WEATHER_RESPONSES,
+    Table,
+)
 
 # The instant at which the queries judge legs unless they are given another.
 AS_OF = datetime(2026, 3, 15, 2, tzinfo=UTC)
@@ -20,16 +35,25 @@ AS_OF = datetime(2026, 3, 15, 2, tzinfo=UTC)
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
     """Several tables of a data folder, in the order given."""
+    split_skewed_joins(spark)
     return [read_table(spark, folder, table) for table in tables]
 
 
 def open_store(spark: SparkSession, folder: str, out: str | None, *tables: Table) -> Store:
     """The store at `out`, or a new one, which starts from the data folder's `tables` without copying them."""
+    split_skewed_joins(spark)
     store = Store(spark, out or new_folder(spark, "store"))
     initialize_store(store, folder, tables, copy=False)
     return store
 
 
+def ingested_store(spark: SparkSession, folder: str, prefixes: Prefixes, out: str | None) -> Store:
+    """A store with the data folder's tracking tables, after all its landed polls."""
+    store = open_store(spark, folder, out, *TRACKING_TABLES)
+    ingest(store, *(read_spread(spark, folder, table) for table in (SNAPSHOTS, PAGES, WEATHER_RESPONSES)), prefixes)
+    return store
+
+
 def open_registry(spark: SparkSession, folder: str, out: str | None) -> tuple[Store, Registry]:
     """A store with the data folder's legs and positions, and the model registry inside it."""
     store = open_store(spark, folder, out, LEGS, POSITIONS)

@@ -3,18 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightspark.functions.numbers import is_finite
 from flightspark.jobs.alerting import ALERT_HISTORY, record_alert_history
+from flightspark.jobs.ingest import DETAILED_RUN_LOG
+from flightspark.jobs.self_monitoring import monitor_jobs, publish_gauges
+from flightspark.model.calls import resolve_versions
+from flightspark.model.features import training_rows
+from flightspark.model.registry import MODEL_NAME
 from flightspark.monitoring import gauges, panels, rates, series
 from flightspark.monitoring.alerts import RULES, AlertRule
 from flightspark.monitoring.series import label, select_series
-from flightspark.plans.inputs import open_store
+from flightspark.operators.rows import stacked
+from flightspark.plans.inputs import AS_OF, ingested_store, open_store, read_tables
+from flightspark.sources.feed import DEFAULT_PREFIX
 from flightspark.sources.files import read_spread, read_table
-from flightspark.tables import METRIC_SAMPLES, MODEL_RUNS
+from flightspark.sources.folders import checkpoint
+from flightspark.tables import LEGS, METRIC_SAMPLES, MODEL_RUNS, PLATFORM_SAMPLES, POSITIONS, SCORING_CALLS
 
 
 def metric_latest(
@@ -92,9 +101,24 @@ def api_latency_p95(spark: SparkSession, folder: str) -> DataFrame:
     return panels.api_latency_p95(_samples(spark, folder))
 
 
-def scheduler_run_stats(spark: SparkSession, folder: str, *, job: str = "etl") -> DataFrame:
-    """Mean duration of a scheduled job's runs, and its recent successes and failures."""
-    return panels.scheduler_run_stats(_samples(spark, folder), job)
+def scheduler_run_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean duration of the ingest's runs, and their successes and failures in the last three hours."""
+    return panels.scheduler_run_stats(_samples(spark, folder))
+
+
+def training_run_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean duration of the training runs, and their successes and failures in the last 24 hours."""
+    return panels.training_run_stats(read_table(spark, folder, PLATFORM_SAMPLES))
+
+
+def database_size(spark: SparkSession, folder: str) -> DataFrame:
+    """The size of the tracking database in megabytes, with its warning bands."""
+    return panels.database_size(read_table(spark, folder, PLATFORM_SAMPLES))
+
+
+def platform_capacity(spark: SparkSession, folder: str) -> DataFrame:
+    """How busy each site is: tasks, browser slots, database connections and host load."""
+    return panels.platform_capacity(read_tables(spark, folder, METRIC_SAMPLES, PLATFORM_SAMPLES))
 
 
 def ingest_throughput(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +143,8 @@ def model_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_score_history(spark: SparkSession, folder: str) -> DataFrame:
     """The gauges that each training run reports: its own scores, and those of the model in production after it."""
-    return gauges.model_gauges(read_table(spark, folder, MODEL_RUNS)).select(
+    samples = gauges.model_gauges(read_table(spark, folder, MODEL_RUNS))
+    return samples.where(is_finite(F.col("value"))).select(
         "sample_id", "metric", label("model").alias("model_name"), label("status").alias("status"), "ts", "value"
     )
 
@@ -133,5 +158,27 @@ def evaluate_alerts(
     return store.read(ALERT_HISTORY)
 
 
+def job_gauges(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF, out: str | None = None) -> DataFrame:
+    """Publish and return the gauges that the ingest, the training preparation and the scoring service report."""
+    store = ingested_store(spark, folder, DEFAULT_PREFIX, out)
+    settings = stacked(
+        gauges.ingest_gauges(store.read(DETAILED_RUN_LOG)),
+        gauges.training_gauges(training_rows(*read_tables(spark, folder, POSITIONS, LEGS), as_of), as_of),
+        gauges.look_up_gauges(resolve_versions(*read_tables(spark, folder, SCORING_CALLS, MODEL_RUNS))),
+    )
+    samples = checkpoint(gauges.greatest_settings(settings))
+    publish_gauges(store, samples)
+    return samples.select("metric", series.series_name().alias("series"), "ts", "value")
+
+
+def monitor_own_jobs(
+    spark: SparkSession, folder: str, *, model_name: str = MODEL_NAME, out: str | None = None
+) -> DataFrame:
+    """Run the ingest and the promotions, sample their gauges, and alert on stalled loads and weak models."""
+    store = ingested_store(spark, folder, DEFAULT_PREFIX, out)
+    monitor_jobs(store, read_table(spark, folder, MODEL_RUNS), model_name)
+    return store.read(ALERT_HISTORY).drop("site")
+
+
 def _samples(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, METRIC_SAMPLES)

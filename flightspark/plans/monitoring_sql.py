@@ -9,10 +9,16 @@ def _series(keep: str = "true") -> str:
     return f"coalesce(array_to_string(list_transform({entries}, lambda e: e.key || '=' || e.value), ','), '')"
 
 
-_CLEAN = f"""(
+def _clean(samples: str) -> str:
+    return f"""(
     FROM (SELECT *, {_series()} AS series, coalesce(labels['site'], '') AS site
-          FROM {in_utc("metric_samples", "ts")} WHERE isfinite(value))
-    QUALIFY row_number() OVER (PARTITION BY metric, series, ts ORDER BY sample_id) = 1)"""
+          FROM ({samples}) WHERE isfinite(value))
+    QUALIFY row_number() OVER (PARTITION BY metric, series, ts ORDER BY sample_id, collector) = 1)"""
+
+
+_FIRST_COLLECTOR = f"SELECT *, 1 AS collector FROM {in_utc('metric_samples', 'ts')}"
+_SECOND_COLLECTOR = f"SELECT *, 2 AS collector FROM {in_utc('platform_samples', 'ts')}"
+_CLEAN, _PLATFORM = _clean(_FIRST_COLLECTOR), _clean(_SECOND_COLLECTOR)
 
 _GRID = f"""(
     SELECT site, step_ts FROM (
@@ -22,24 +28,24 @@ _GRID = f"""(
     WHERE step_ts >= first_ts)"""
 
 
-def _in_windows(minutes: int, where: str) -> str:
+def _in_windows(minutes: int, where: str, clean: str = _CLEAN) -> str:
     """Each clean sample once for every step whose window of `minutes` holds it."""
     return f"""(
     SELECT *, lag(value) OVER w AS previous, lag(ts) OVER w AS previous_ts,
            if(value < previous, value, value - previous) AS gain
     FROM (SELECT *, unnest(range(time_bucket(INTERVAL 2 MINUTE, ts), ts + INTERVAL {minutes} MINUTE,
                                  INTERVAL 2 MINUTE)) AS step_ts
-          FROM {_CLEAN} WHERE {where})
+          FROM {clean} WHERE {where})
     WHERE step_ts >= ts WINDOW w AS (PARTITION BY metric, series, step_ts ORDER BY ts))"""
 
 
-def _latest(where: str = "true") -> str:
+def _latest(where: str = "true", clean: str = _CLEAN) -> str:
     return f"""(
     SELECT metric, series, step_ts, site, any_value(labels) AS labels, arg_max(value, ts) AS value, max(ts) AS sample_ts
-    FROM {_in_windows(5, where)} GROUP BY ALL)"""
+    FROM {_in_windows(5, where, clean)} GROUP BY ALL)"""
 
 
-def _rates(minutes: int, where: str) -> str:
+def _rates(minutes: int, where: str, clean: str = _CLEAN) -> str:
     return f"""(
     SELECT *, span / (samples - 1) / 2 AS half_gap,
            if(10 * (samples - 1) * before >= 11 * span, half_gap, before) AS full_head,
@@ -51,7 +57,7 @@ def _rates(minutes: int, where: str) -> str:
                  epoch_us(max(ts)) - epoch_us(min(ts)) AS span,
                  epoch_us(min(ts) + INTERVAL {minutes} MINUTE) - epoch_us(step_ts) AS before,
                  epoch_us(step_ts) - epoch_us(max(ts)) AS behind
-          FROM {_in_windows(minutes, where)} GROUP BY metric, series, step_ts, site HAVING count(*) > 1))"""
+          FROM {_in_windows(minutes, where, clean)} GROUP BY metric, series, step_ts, site HAVING count(*) > 1))"""
 
 
 def _band(value: str, yellow: float, top: float, colours: tuple[str, str] = ("green", "red")) -> str:
@@ -159,6 +165,38 @@ LEFT JOIN (SELECT site, step_ts,
            FROM {_rates(180, _RUNS)} GROUP BY ALL) USING (site, step_ts)
 WHERE runs IS NOT NULL"""
 
+TRAINING_RUN_STATS = f"""
+SELECT site, step_ts, total / nullif(runs, 0) AS mean_seconds, {_band("round(mean_seconds, 6)", 60, 120)} AS band,
+       successes, failures
+FROM (SELECT site, step_ts, sum(value) FILTER (metric = 'airflow_dagrun_duration_success_model_sum') AS total,
+             sum(value) FILTER (metric = 'airflow_dagrun_duration_success_model_count') AS runs,
+             sum(value) FILTER (metric = 'airflow_dagrun_duration_failed_model_count') AS failed_runs
+      FROM {_latest(_RUNS, _PLATFORM)} GROUP BY ALL)
+LEFT JOIN (SELECT site, step_ts,
+                  sum(increase) FILTER (metric = 'airflow_dagrun_duration_success_model_count') AS successes,
+                  sum(increase) FILTER (metric = 'airflow_dagrun_duration_failed_model_count') AS failures
+           FROM {_rates(1440, "metric LIKE '%model_count'", _PLATFORM)} GROUP BY ALL) USING (site, step_ts)
+WHERE coalesce(runs, failed_runs) IS NOT NULL"""
+
+DATABASE_SIZE = f"""
+SELECT site, series, step_ts, value / 1048576 AS size_mb, {_band("size_mb", 5000, 10000)} AS band
+FROM {_latest("metric = 'pg_database_size_bytes' AND labels['datname'] = 'tracking'", _PLATFORM)}"""
+
+PLATFORM_CAPACITY = f"""
+SELECT *, {_band("starving_tasks", 10, 20)} AS starving_band
+FROM (SELECT site, step_ts, sum(value) FILTER (metric = 'airflow_executor_running_tasks') AS running_tasks,
+             sum(value) FILTER (metric = 'airflow_executor_queued_tasks') AS queued_tasks,
+             sum(value) FILTER (metric = 'airflow_executor_open_slots') AS open_slots,
+             sum(value) FILTER (metric = 'airflow_pool_running_slots_selenium_pool') AS pool_running,
+             sum(value) FILTER (metric = 'airflow_pool_open_slots_selenium_pool') AS pool_open,
+             sum(value) FILTER (metric = 'airflow_pool_starving_tasks_selenium_pool') AS starving_tasks,
+             sum(value) FILTER (metric = 'pg_stat_database_numbackends' AND labels['datname'] = 'tracking')
+                 AS connections,
+             max(value) FILTER (metric = 'node_load1') AS host_load
+      FROM {_latest(clean=_clean(f"{_FIRST_COLLECTOR} UNION ALL {_SECOND_COLLECTOR}"))} GROUP BY ALL)
+WHERE coalesce(running_tasks, queued_tasks, open_slots, pool_running, pool_open, starving_tasks, connections,
+               host_load) IS NOT NULL"""
+
 INGEST_THROUGHPUT = f"""
 SELECT site, coalesce(labels['table'], '') AS target, step_ts, 60 * sum(rate) AS rows_per_minute
 FROM {_rates(60, _LOADED_ROWS)} GROUP BY ALL"""
@@ -188,7 +226,7 @@ FROM (SELECT site, labels['status'] AS status,
       FROM {_CLEAN} WHERE labels['status'] IN ('production', 'challenger') GROUP BY ALL)
 WHERE coalesce(r2, mae, mse, max_error) IS NOT NULL"""
 
-MODEL_SCORE_HISTORY = f"""
+_REPORTED_SCORES = f"""
 SELECT d.run_id * 10 + unnest(range(10)) AS sample_id,
        'ml_model_' || unnest(flatten(list_transform(
            ['r2_score', 'mae', 'mse', 'max_error', 'inference_latency_ms'], lambda name: [name, name]))) AS metric,
@@ -199,6 +237,8 @@ SELECT d.run_id * 10 + unnest(range(10)) AS sample_id,
 FROM ({PROMOTE_CHALLENGERS}) d JOIN model_runs c ON c.run_id = d.run_id
 LEFT JOIN model_runs p ON p.run_id = if(promoted, d.run_id, champion_run_id)"""
 
+MODEL_SCORE_HISTORY = f"SELECT * FROM ({_REPORTED_SCORES}) WHERE isfinite(value)"
+
 EVALUATE_ALERTS = f"""
 WITH RECURSIVE gauges AS (
     SELECT site, step_ts, min(value) FILTER (metric = 'airflow_scheduler_heartbeat') AS beats,

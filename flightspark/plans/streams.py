@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightspark.jobs.load import TRACED_POSITIONS
+from flightspark.jobs.scoring import has_work
 from flightspark.jobs.training import train
 from flightspark.model.registry import ModelCache
 from flightspark.plans.inputs import AS_OF, open_registry, open_store
@@ -22,6 +23,7 @@ from flightspark.streaming.last_position import LIVE_MAP, start_live_map
 from flightspark.streaming.leg_state import LEG_CHANGES, start_leg_state
 from flightspark.streaming.load_windows import LOAD_WINDOWS, start_load_windows
 from flightspark.streaming.scoring import PREDICTIONS, start_scoring
+from flightspark.streaming.tracking import start_tracking
 from flightspark.streaming.weather_pairs import sightings_with_answers, start_weather_pairs
 from flightspark.tables import (
     LEGS,
@@ -83,9 +85,36 @@ def stream_last_position(spark: SparkSession, folder: str, *, out: str | None =
 
 
 def stream_scoring(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF, out: str | None = None) -> DataFrame:
-    """Predicted arrival delays for the stream of positions. A first model is trained if none is in production."""
+    """Predicted arrival delays for the stream of positions. A first model is trained if none is in production.
+
+    Raises `ModelUnavailable` if there are positions to score, but neither history to train on nor a saved model.
+    """
     store, registry = open_registry(spark, folder, out)
-    if registry.champion() or train(store, registry, as_of, force=True):
-        positions = read_stream(spark, folder, POSITIONS)
-        start_scoring(store, positions, lambda: store.read(LEGS), ModelCache(registry), as_of).awaitTermination()
+    models = ModelCache(registry)
+    if not (registry.champion() or train(store, registry, as_of, force=True)) and has_work(store, as_of):
+        models.get()
+    positions = read_stream(spark, folder, POSITIONS)
+    start_scoring(store, positions, lambda: store.read(LEGS), models, as_of).awaitTermination()
     return store.read(PREDICTIONS).select("indice", "unique_key", "observed_at", "predicted_delay", "model_version")
+
+
+def stream_track_and_predict(
+    spark: SparkSession, folder: str, *, as_of: datetime = AS_OF, out: str | None = None
+) -> DataFrame:
+    """Ingest the stream of polls, and list the positions stored, with their predictions and who is on the live map.
+
+    A first model is trained on the history up to `as_of` if none is in production.
+    """
+    store, registry = open_registry(spark, folder, open_store(spark, folder, out, *TRACKING_TABLES).root)
+    if registry.champion() is None:
+        train(store, registry, as_of, force=True)
+    start_tracking(store, read_stream(spark, folder, SNAPSHOTS), folder, ModelCache(registry)).awaitTermination()
+
+    stored = store.read(TRACED_POSITIONS).where(F.col("snapshot_id").isNotNull())
+    results = ["departure_difference", "predicted_delay", "model_version"]
+    predictions = store.read(PREDICTIONS).select("indice", F.lit(True).alias("scored"), *results)
+    shown = store.read(LIVE_MAP).select("indice", F.lit(True).alias("on_map"))
+    joined = stored.join(predictions, "indice", "left").join(shown, "indice", "left")
+    return joined.fillna(False, ["scored", "on_map"]).select(
+        *SIGHTING_KEY, "observed_at", "callsign", "icao24", "unique_key", "scored", *results, "on_map"
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -21,14 +22,18 @@ def start_ingest(
     landing: str,
     prefixes: Prefixes = DEFAULT_PREFIX,
     every: timedelta | None = None,
+    follow: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Ingest a stream of whole polls, whose pages and weather have landed in the folder `landing` before them.
 
     The ingest passes over the snapshots it has applied, so a repeated batch or file changes nothing.
+    With `follow`, the stored positions are handed on, and it is called to take them before a batch counts as done.
     """
 
     def handle(batch: DataFrame, *_) -> None:
         pages, responses = (read_spread(store.spark, landing, table) for table in (PAGES, WEATHER_RESPONSES))
-        ingest(store, spread(batch, "snapshot_id"), pages, responses, prefixes)
+        ingest(store, spread(batch, "snapshot_id"), pages, responses, prefixes, hand_on=follow is not None)
+        if follow:
+            follow()
 
     return start_stream(snapshots, store, "ingest", handle, every)

@@ -26,12 +26,17 @@ _SHOWN = dict(
 LIVE_MAP = Table("live_map", record(icao24=TEXT, **_SHOWN, positions_seen=LONG))
 
 
-def last_positions(positions: DataFrame) -> DataFrame:
-    """Each aircraft's newest position with coordinates, and how many it has had. Works on a table or a stream."""
+def last_positions(positions: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Each aircraft's newest position with coordinates, and how many it has had. Works on a table or a stream.
+
+    `known` is such a result for earlier positions, to go on from.
+    """
     located = positions.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
-    newest = F.max_by(F.struct(*_SHOWN), F.struct("observed_at", "indice"))
-    aircraft = located.groupBy("icao24").agg(newest.alias("newest"), F.count("*").alias("positions_seen"))
-    return aircraft.select("icao24", "newest.*", "positions_seen")
+    rows = located.select("icao24", *_SHOWN, F.lit(1).alias("positions_seen"))
+    newest = F.max_by(F.struct(*_SHOWN), F.struct("observed_at", "indice")).alias("newest")
+    aircraft = (rows if known is None else rows.unionByName(known)).groupBy("icao24")
+    summed = aircraft.agg(newest, F.sum("positions_seen").alias("positions_seen"))
+    return summed.select("icao24", "newest.*", "positions_seen")
 
 
 def start_live_map(store: Store, positions: DataFrame, every: timedelta | None = None) -> StreamingQuery:

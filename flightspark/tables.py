@@ -170,6 +170,7 @@ COUNTRY_RECORDS = Table("country_csv", record(record_no=LONG, record_text=TEXT))
 METRIC_SAMPLES = Table(
     "metric_samples", record(sample_id=LONG, metric=TEXT, labels=T.MapType(TEXT, TEXT), ts=INSTANT, value=DOUBLE)
 )
+PLATFORM_SAMPLES = Table("platform_samples", METRIC_SAMPLES.schema)
 MODEL_RUNS = Table(
     "model_runs",
     record(

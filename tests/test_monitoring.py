@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import pytest
 
-from flightspark.jobs.ingest import RUN_LOG
+from flightspark.jobs.ingest import DETAILED_RUN_LOG
 from flightspark.monitoring import gauges, panels
 from flightspark.monitoring.alerts import AlertRule, evaluate_alerts, rules_from_json
 from flightspark.monitoring.rates import increases, instant_rates
@@ -90,23 +90,47 @@ def test_a_configured_rule_holds_fires_and_recovers(spark):
         AlertRule("odd", "heat", "near", 5)
 
 
+@pytest.mark.parametrize("window", [timedelta(minutes=5), timedelta(hours=3)])
+def test_a_huge_sample_changes_no_window_that_does_not_hold_it(spark, window):
+    steady = {minute: 100 + 0.7 * minute for minute in range(500)}
+    samples = samples_of(spark, series("calm", steady), series("spiked", {**steady, 101: 1e18}))
+    rows = by_key(increases(select_series(samples), window), "metric", "step_ts")
+    outside = [step for metric, step in rows if metric == "calm" and not at(101) <= step < at(101) + window]
+    assert len(outside) > 200 and rows["spiked", at(400)]["rate"] == pytest.approx(0.7 / 60)
+    assert [rows["spiked", step]["increase"] for step in outside] == [rows["calm", step]["increase"] for step in outside]
+
+
 def test_the_ingest_log_feeds_the_panels(spark):
-    run = dict(observed_at=at(0), source_error=True, extracted=4, scrape_count=1, direct_count=3)
-    samples = gauges.ingest_gauges(frame(spark, RUN_LOG, [run]), site="north")
+    answered = dict(observed_at=at(0), source_error=False, extracted=4, scrape_count=1, direct_count=3)
+    failed = dict(observed_at=at(2), source_error=True, extracted=0, scrape_count=0, direct_count=0)
+    samples = gauges.ingest_gauges(frame(spark, DETAILED_RUN_LOG, [answered, failed]), site="north")
 
     shares = by_key(panels.triage_share(samples), "site", "step_ts", "path")
-    assert shares["north", at(0), "direct"]["share_percent"] == 75
-    assert {row["value"] for row in rows_of(panels.gauge(samples, gauges.API_ERRORS))} == {1}
+    assert [shares["north", at(minute), "direct"]["share_percent"] for minute in (0, 2)] == [75, 75]
+    errors = by_key(panels.gauge(samples, gauges.API_ERRORS), "step_ts")
+    assert [errors[at(minute)]["value"] for minute in (0, 2)] == [0, 1]
 
 
 def test_panels_for_database_size_and_training_runs(spark):
     samples = samples_of(
         spark,
-        series("pg_database_size_bytes", {0: 6000.0 * 2**20}, datname="tracking"),
+        series("pg_database_size_bytes", {0: 5000.0 * 2**20}, datname="tracking"),
+        series("pg_database_size_bytes", {0: 10_000.0 * 2**20}, datname="tracking", role="standby"),
+        series("pg_database_size_bytes", {0: 1.0}, datname="Tracking"),
         series("airflow_dagrun_duration_success_model_sum", {0: 260.0}),
         series("airflow_dagrun_duration_success_model_count", {-600: 1.0, 0: 2.0}),
+        series("airflow_dagrun_duration_failed_model_count", {0: 3.0}, site="unlucky"),
     )
-    size = by_key(panels.database_size(samples), "step_ts")[at(0)]
-    runs = by_key(panels.scheduler_run_stats(samples, "model"), "step_ts")[at(0)]
-    assert (size["size_mb"], size["band"], runs["mean_seconds"], runs["band"]) == (6000, "yellow", 130, "red")
-    assert runs["successes"] == pytest.approx(1.5)
+    sizes = [row for row in rows_of(panels.database_size(samples)) if row["step_ts"] == at(0)]
+    assert sorted((row["size_mb"], row["band"]) for row in sizes) == [(5000, "yellow"), (10_000, "red")]
+    runs = by_key(panels.training_run_stats(samples), "site", "step_ts")
+    assert list(runs["", at(0)].values())[2:] == [130, "red", pytest.approx(1.5), None]
+    assert list(runs["unlucky", at(0)].values())[2:] == [None] * 4
+
+
+def test_capacity_pools_two_collectors_and_the_first_wins_a_tie(spark):
+    starving = "airflow_pool_starving_tasks_selenium_pool"
+    first = samples_of(spark, series(starving, {0: 4.0}), series(starving, {0: 6.0}, worker="b"))
+    second = samples_of(spark, series(starving, {0: 99.0}), *(series("node_load1", {0: n}, node=str(n)) for n in (1, 3)))
+    row = by_key(panels.platform_capacity([first, second]), "step_ts")[at(4)]
+    assert (row["starving_tasks"], row["starving_band"], row["host_load"], row["connections"]) == (10, "yellow", 3, None)
