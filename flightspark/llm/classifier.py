@@ -30,7 +30,9 @@ _CHARACTER_KINDS = [
     for members in (string.ascii_uppercase, string.digits, ".,", set(string.punctuation) - set(".,"), "\n")
 ]
 STATISTICS = 5 + len(_CHARACTER_KINDS)
-_EXAMPLES = "doc_id long, label int, metadata array<int>, words array<int>, counts array<int>, statistics array<double>"
+_EXAMPLES = (
+    "doc_id long, label int, metadata array<int>, words array<smallint>, counts array<int>, statistics array<double>"
+)
 
 
 class _Features(NamedTuple):
@@ -106,20 +108,26 @@ def train_classifier(
     chosen = known.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(sample_rows)
     labelled = documents(docs, _hashed_metadata(docs, metadata).alias("metadata")).join(F.broadcast(chosen), "doc_id")
     examples = map_slices(labelled, _example_columns, _EXAMPLES)
-    sample = last_per_key(examples, ["doc_id"], ["statistics", "metadata"]).toArrow().sort_by("doc_id").combine_chunks()
+    fitted = _fit(last_per_key(examples, ["doc_id"], ["statistics", "metadata"]), rank, epochs, seed)
+    pa.default_memory_pool().release_unused()
+    return QualityClassifier(*fitted, tuple(metadata))
 
+
+def _fit(examples: DataFrame, rank: int, epochs: int, seed: int) -> tuple[Machine, np.ndarray, np.ndarray]:
+    """The machine for a sample of `examples`, and the center and scale of their statistics."""
+    sample = examples.toArrow().combine_chunks()
+    by_id = np.argsort(sample["doc_id"].to_numpy())
     statistics = _rows(sample["statistics"].combine_chunks()) if len(sample) else np.zeros((1, STATISTICS))
     center, scale = statistics.mean(axis=0), np.maximum(statistics.std(axis=0), 0.01)
 
     def take(numbers: np.ndarray) -> Sparse:
-        some = sample.take(numbers).to_batches()[0]
+        some = sample.take(by_id[numbers]).to_batches()[0]
         words, counts = (some[name].flatten().to_numpy() for name in ("words", "counts"))
-        bounds = some["words"].offsets.to_numpy()
-        return _Features(bounds, words, counts, _rows(some["statistics"]), _rows(some["metadata"])).matrix(center, scale)
+        rest = _rows(some["statistics"]), _rows(some["metadata"])
+        return _Features(some["words"].offsets.to_numpy(), words, counts, *rest).matrix(center, scale)
 
     features = WORD_FEATURES + STATISTICS + METADATA_FEATURES
-    machine = fit_machine(take, sample["label"].to_numpy(), features, rank, epochs, seed)
-    return QualityClassifier(machine, center, scale, tuple(metadata))
+    return fit_machine(take, sample["label"].to_numpy()[by_id], features, rank, epochs, seed), center, scale
 
 
 def _hashed_metadata(docs: DataFrame, names: Sequence[str]) -> Column:
@@ -145,8 +153,9 @@ def _extract(part: pa.RecordBatch) -> _Features:
         np.diff(bounds) / n_words,
         np.bincount(owner, counts * (counts - 1), len(part)) / np.square(n_words),
         count_within(echoes, words.bounds) / n_words,
-        *(count_within(np.frombuffer(content.translate(kind), bool), text_bounds) / n_bytes for kind in _CHARACTER_KINDS),
     ]
+    for kind in _CHARACTER_KINDS:
+        shares.append(count_within(np.frombuffer(content.translate(kind), bool), text_bounds) / n_bytes)
     statistics = np.column_stack([np.log(n_words), np.log(n_bytes / n_words), *np.sqrt(shares)])
     return _Features(bounds, hashed, counts, statistics, _rows(part["metadata"]))
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from flightspark.llm.arrays import mix
 from flightspark.llm.corpus import Workspace
-from flightspark.llm.tasks import Columns
+from flightspark.llm.tasks import Columns, map_batches
 from flightspark.llm.texts import LOW_BYTES, eight_bytes, text_bytes
 
 # Neither byte occurs in UTF-8.
@@ -38,13 +37,10 @@ class HashArray:
     values: np.ndarray
 
     @classmethod
-    def of(cls, table: pd.DataFrame, ngram: str, value: str) -> HashArray:
-        """From the columns `language`, `order`, `ngram` and `value` of a table, whose repeats agree."""
-        hashes = np.zeros(len(table), np.uint64)
-        for (language, order), rows in table.groupby(["language", "order"]).indices.items():
-            hashes[rows] = _hash(language, order, table[ngram].to_numpy()[rows].view(np.uint64))
-        hashes, firsts = np.unique(hashes, return_index=True)
-        return cls(hashes, table[value].to_numpy(np.float32)[firsts])
+    def of(cls, hashes: pa.ChunkedArray, values: pa.ChunkedArray) -> HashArray:
+        """From `hashes` in any order, whose repeats have the same `values`."""
+        distinct, firsts = np.unique(hashes.to_numpy().view(np.uint64), return_index=True)
+        return cls(distinct, values.to_numpy()[firsts])
 
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
         if not len(self.hashes):
@@ -102,12 +98,9 @@ def estimate_model(counts: DataFrame, order: int, resolution: int = 2_000_000) -
         raise ValueError(f"order must be from 1 to {MAX_ORDER}, not {order}")
     with Workspace(counts.sparkSession) as work:
         longest = work.stage(counts.groupBy("language", "ngram").agg(F.sum("uses").alias("uses")))
-        levels = [longest.withColumns({"count": F.col("uses"), "order": F.lit(order)})]
-        for shorter in range(order - 1, 0, -1):
-            suffixes = levels[-1].groupBy("language", F.shiftright("ngram", 8).alias("ngram"))
-            continued = suffixes.agg(F.sum("uses").alias("uses"), F.count("*").alias("count"))
-            levels.append(continued.withColumn("order", F.lit(shorter)))
-        ngrams = work.stage(reduce(DataFrame.unionByName, levels))
+        ngrams = longest.withColumns({"count": F.col("uses"), "order": F.lit(order)})
+        if order > 1:
+            ngrams = ngrams.unionByName(work.stage(_continuations(longest, order)))
 
         seen = F.array(*(F.count_if(F.col("count") == times) for times in range(5)))
         summaries = ngrams.groupBy("language", "order").agg(seen.alias("seen"), F.sum("uses").alias("all_uses"))
@@ -124,8 +117,40 @@ def estimate_model(counts: DataFrame, order: int, resolution: int = 2_000_000) -
             .where(F.col("uses") >= min_share * F.col("all_uses"))
             .select("language", "order", "ngram", "context", "own", (1 - F.sum("own").over(siblings)).alias("backoff"))
         )
-        table = stored.toArrow().to_pandas()
-    return ByteModel(order, HashArray.of(table, "ngram", "own"), HashArray.of(table, "context", "backoff"))
+        hashed = map_batches(stored, _hashed, "ngram long, own float, context long, backoff float")
+        model = _collect(work.stage(hashed), order)
+    pa.default_memory_pool().release_unused()
+    return model
+
+
+def _continuations(longest: DataFrame, order: int) -> DataFrame:
+    """All shorter suffixes of the `longest` n-grams, with their `uses` and the `count` of bytes seen before them.
+
+    Those bytes are a set of 256 bits in four numbers, so all orders take one aggregate.
+    """
+    dropped = 8 * (order - F.col("order"))
+    suffixes = longest.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(order - 1)))).withColumns(
+        {
+            "ngram": F.call_function("shiftright", "ngram", dropped),
+            "before": F.call_function("shiftright", "ngram", dropped - 8).bitwiseAND(255).cast("int"),
+        }
+    )
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("before") % 64)
+    quarters = (F.bit_or(F.when(F.shiftright("before", 6) == quarter, bit).otherwise(0)) for quarter in range(4))
+    count = sum(map(F.bit_count, quarters)).cast("long")
+    return suffixes.groupBy("language", "order", "ngram").agg(F.sum("uses").alias("uses"), count.alias("count"))
+
+
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        for (language, order), rows in batch.to_pandas().groupby(["language", "order"]):
+            ngrams, contexts = (_hash(language, order, rows[name].to_numpy(np.uint64)) for name in ("ngram", "context"))
+            yield [ngrams.view(np.int64), rows["own"].to_numpy(), contexts.view(np.int64), rows["backoff"].to_numpy()]
+
+
+def _collect(hashed: DataFrame, order: int) -> ByteModel:
+    ngrams, own, contexts, backoff = hashed.toArrow().columns
+    return ByteModel(order, HashArray.of(ngrams, own), HashArray.of(contexts, backoff))
 
 
 def _discounts(seen: Column) -> Column:

@@ -15,7 +15,7 @@ from flightspark.llm.arrays import bounds_of, owners, places
 from flightspark.llm.bins import Pattern, plan_bins
 from flightspark.llm.corpus import Workspace, documents
 from flightspark.llm.tasks import Columns, map_batches, slices
-from flightspark.llm.tokens import SLICE_BYTES, Encoder, load_tokenizer
+from flightspark.llm.tokens import SLICE_BYTES, Encoder
 from flightspark.operators.ordering import number_rows
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -38,7 +38,6 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, with
     """
     if capacity < 1:
         raise ValueError(f"capacity must be at least 1, not {capacity}")
-    load_tokenizer(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         encoder = Encoder(tokenizer, end_id)

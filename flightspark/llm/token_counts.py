@@ -32,7 +32,6 @@ def count_tokens(docs: DataFrame, tokenizer: str, head_keys: int = HEAD_KEYS) ->
 
 def count_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Each distinct `pre_token` of `docs`, with its `uses` and the number of `pieces` that it is cut into."""
-    load_tokenizer(tokenizer)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         encoder = load_tokenizer(tokenizer)
