@@ -56,7 +56,8 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = 10
     """Like `find_contamination`, with `n_words` and with a row for every document. A clean one has empty lists."""
     sizes = unique_documents(docs).select("doc_id", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"))
     report = lookup(sizes, find_contamination(docs, benchmark, window, gram), ["doc_id"])
-    return report.fillna({"n_hit": 0}).withColumns({name: F.coalesce(name, F.array()) for name in ("item_ids", "spans")})
+    lists = {name: F.coalesce(name, F.array()) for name in ("item_ids", "spans")}
+    return report.fillna({"n_hit": 0}).withColumns(lists)
 
 
 def _words() -> Column:
