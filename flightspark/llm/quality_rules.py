@@ -69,8 +69,8 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules(), language: str = "lang
     """Each row's `doc_id`, `Measures`, `base_failed`, `language`, `perplexity`, band and verdict, `kept`.
 
     A row is kept if it passes the base rules and its perplexity lies from `lower_band` to `upper_band`.
-    Each language is halved by a hash of the texts, and each half is scored by the model of the other, so that
-    neither a text nor its copies vouch for it.
+    Each language is halved by a hash of the texts, and a perplexity is the geometric mean under both halves'
+    models. Its own half alone would let a text vouch for itself, and the other alone is too harsh on a rare passage.
 
     Rows with a null `language` column form one language, the empty one. A language without any prose has no band,
     and none of its rows is kept. A null or empty text has counts of 0 and fails. Repeated rows all count, and
@@ -78,15 +78,16 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules(), language: str = "lang
     """
     docs = documents(docs, F.coalesce(F.col(language).cast("string"), F.lit("")).alias("language"))
     half = F.xxhash64("text") < 0
-    own, other = (docs.withColumn("model", F.concat_ws(" ", side, "language")) for side in (half, ~half))
-    model = docs.sparkSession.sparkContext.broadcast(_train_on_prose(own, rules))
+    docs = docs.withColumns({"model": F.concat_ws(" ", half, "language"), "other": F.concat_ws(" ", ~half, "language")})
+    model = docs.sparkSession.sparkContext.broadcast(_train_on_prose(docs, rules))
 
     def score(part: pa.RecordBatch) -> Columns:
         measures = measure(part["text"])
-        perplexities = model.value.perplexities(part["model"], part["text"])
+        own, other = (model.value.perplexities(part[name], part["text"]) for name in ("model", "other"))
+        perplexities = np.sqrt(own * other)
         return [part["doc_id"], *measures, rules.base_failed(measures), part["language"], perplexities]
 
-    scored = saved(map_slices(other, score, _SCORED, SLICE_BYTES), "perplexities")
+    scored = saved(map_slices(docs, score, _SCORED, SLICE_BYTES), "perplexities")
     in_band = F.col("perplexity").between(F.col("lower_band"), F.col("upper_band"))
     judged = lookup(scored, saved(_bands(scored, rules), "perplexity-bands"), ["language"])
     return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(in_band, F.lit(False)))
