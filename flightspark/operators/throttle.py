@@ -2,85 +2,92 @@
 
 This is how a cache with a lifetime picks the calls that reload it. Each decision depends on the one
 before, so a plain solution walks all events of a key in one task. Here time is cut into spans. A span
-can only be entered near its start, so it is first reduced to *hops*: if this instant is the first to
-pass, that one is the last. Walking the hops, by the same method over longer spans, gives the last
+can only be entered near its start, so it is first reduced to *hops*: if the instant `entry` is the first
+to pass, `exit` is the last. Walking the hops, by the same method over longer spans, gives the last
 pass of every span, and then each span is walked on its own.
+
+Instants and hops are sorted rows throughout, so a burst of any size can spill and needs no more memory.
 """
 
-from collections.abc import Sequence
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightspark.functions.times import floor_to, micros
 from flightspark.operators.joins import lookup
 
-# The length of the spans at each level, in multiples of the gap. Each divides the next.
-SPAN_GAPS = (32, 32 * 64)
+# How often the length of a span doubles from one level to the next, starting from the gap.
+DOUBLINGS = (5, 6)
 
 
 def throttle(events: DataFrame, keys: Sequence[str], time: str, tie_break: str, gap: timedelta, name: str) -> DataFrame:
     """Add the flag `name`: true for a key's first event, then for each one over `gap` after the last flagged.
 
     Of events at one instant, only the one with the smallest `tie_break` can be flagged.
+    Events without a key or a time never are.
     """
-    instants = events.groupBy(*keys, time).agg(F.min(tie_break).alias("_first"))
-    hop = F.struct(F.unix_micros(time).alias("entry"), F.unix_micros(time).alias("exit"), "_first")
-    passed = _hops_taken(instants.select(*keys, hop.alias("hop")), keys, micros(gap), SPAN_GAPS).select(
-        *keys, F.timestamp_micros("hop.entry").alias(time), "hop._first"
-    )
+    instants = events.dropna(subset=[*keys, time]).groupBy(*keys, F.unix_micros(time).alias("entry"))
+    hops = instants.agg(F.min(tie_break).alias("_first")).withColumn("exit", F.col("entry"))
+    passed = _hops_taken(hops, keys, micros(gap), micros(gap) + 1, DOUBLINGS)
     return (
-        lookup(events, passed, [*keys, time])
+        lookup(events, passed.select(*keys, F.timestamp_micros("entry").alias(time), "_first"), [*keys, time])
         .withColumn(name, F.col(tie_break).eqNullSafe(F.col("_first")))
         .drop("_first")
     )
 
 
-def _hops_taken(hops: DataFrame, keys: Sequence[str], gap: int, span_gaps: Sequence[int]) -> DataFrame:
-    """The hops on each key's path: from the start, always the first hop more than `gap` after the last exit."""
-    in_order = F.sort_array(F.collect_list("hop")).alias("hops")
-    if not span_gaps:
-        spans = hops.groupBy(*keys).agg(in_order).withColumn("last_exit", F.lit(None).cast("long"))
-    else:
-        length = span_gaps[0] * max(gap, 1)
-        spans = hops.groupBy(*keys, floor_to(F.col("hop.entry"), length).alias("start")).agg(in_order)
-        across = spans.select(*keys, F.explode(_hops_across(F.col("hops"), gap, length)).alias("hop"))
-        # A span is longer than the gap, so its last pass can hold back only the span right after it.
-        handed_on = _hops_taken(across, keys, gap, span_gaps[1:]).select(
-            *keys, (floor_to(F.col("hop.exit"), length) + length).alias("start"), F.col("hop.exit").alias("last_exit")
-        )
-        spans = spans.join(handed_on, [*keys, "start"], "left")
-
-    def take(taken: Column, hop: Column) -> Column:
-        too_soon = hop["entry"] - F.coalesce(F.try_element_at(taken, F.lit(-1))["exit"], "last_exit") <= gap
-        return F.when(too_soon, taken).otherwise(F.array_append(taken, hop))
-
-    return spans.select(*keys, F.explode(F.aggregate("hops", F.slice("hops", 1, 0), take)).alias("hop"))
-
-
-def _hops_across(hops: Column, gap: int, length: int) -> Column:
-    """Reduce a span's sorted hops to hops from each possible first entry straight to the last exit.
-
-    Neighbouring entries that lead to the same exit are kept as one, the latest.
-    """
-
-    @F.arrow_udf("array<struct<entry: bigint, exit: bigint>>")
-    def across(spans: pa.Array) -> pa.Array:
-        span = spans.value_parent_indices().to_numpy()
-        entries, exits = (spans.flatten().field(name).to_numpy() for name in ("entry", "exit"))
-        # Laid end to end on one time line, all spans of the batch are searched at once.
-        begins = span * length
-        timeline, places = begins + entries % length, np.arange(len(span))
-        following = np.searchsorted(timeline, begins + exits % length + gap, side="right")
-        last = np.where(np.append(span, -1)[following] == span, following, places)
-        while not np.array_equal(last, further := last[last]):
-            last = further
-        latest_entry = np.searchsorted(timeline, begins + gap, side="right")
-        kept = (places == latest_entry) | ((places < latest_entry) & (last != np.append(last[1:], -1)))
-        shortcuts = pa.StructArray.from_arrays([entries[kept], exits[last[kept]]], ["entry", "exit"])
-        return pa.ListArray.from_arrays(np.searchsorted(span[kept], np.arange(len(spans) + 1)), shortcuts)
-
-    return across(hops)
+def _hops_taken(hops: DataFrame, keys: Sequence[str], gap: int, width: int, doublings: Sequence[int]) -> DataFrame:
+    """Of `hops` across spans of `width`, those on each key's path: always the first over `gap` after the last exit."""
+    if not doublings:
+        return _walk(hops.withColumn("last_exit", F.lit(None).cast("long")), keys, gap)
+    span, length = [*keys, "start"], width << doublings[0]
+    across = hops = hops.withColumn("start", floor_to(F.col("entry"), length)).repartition(*span)
+    for doubling in range(doublings[0]):
+        across = _chain_halves(across, span, gap, width << doubling)
+    taken = _hops_taken(_ways_in(across, span, gap).select(*keys, "entry", "exit"), keys, gap, length, doublings[1:])
+    # A span is longer than the gap, so its last pass can hold back only the span right after it.
+    handed_on = taken.select(*keys, floor_to(F.col("exit"), length) + length, "exit").toDF(*span, "last_exit")
+    return _walk(hops.join(handed_on, span, "left"), span, gap)
+
+
+def _chain_halves(hops: DataFrame, span: Sequence[str], gap: int, half: int) -> DataFrame:
+    """Make hops across stretches of `half` reach twice as far: one in a first half ends where its successor does."""
+    in_second = F.pmod("entry", F.lit(2 * half)) >= half
+    meets_at = F.when(in_second, F.col("entry")).otherwise(F.col("exit") + gap)
+    backwards = Window.partitionBy(*span, floor_to(F.col("entry"), 2 * half)).orderBy(meets_at.desc(), in_second)
+    onward = F.last(F.when(in_second, F.col("exit")), ignorenulls=True)
+    return hops.withColumn("exit", F.coalesce(onward.over(backwards.rowsBetween(Window.unboundedPreceding, 0)), "exit"))
+
+
+def _ways_in(hops: DataFrame, span: Sequence[str], gap: int) -> DataFrame:
+    """The hops whose entry can be a span's first pass. Of neighbours with the same exit, the latest stands for all."""
+    in_order, always_free = Window.partitionBy(*span).orderBy("entry"), F.col("start") + gap
+    can_be_first = F.coalesce(F.lag("entry").over(in_order) < always_free, F.lit(True))
+    is_latest = (F.col("entry") >= always_free) | ~F.lead("exit").over(in_order).eqNullSafe(F.col("exit"))
+    return hops.withColumn("way_in", can_be_first & is_latest).where("way_in")
+
+
+def _walk(hops: DataFrame, group: Sequence[str], gap: int) -> DataFrame:
+    """The hops taken in each `group`, going on from its `last_exit` if it has one. A task holds one batch at a time."""
+
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held_until = 0
+        for batch in batches:
+            taken = []
+            columns = (batch[name].to_numpy().tolist() for name in ("place", "last_exit", "entry", "exit"))
+            for place, last_exit, enters, leaves in zip(*columns):
+                if place == 1:
+                    held_until = last_exit + gap
+                taken.append(enters > held_until)
+                if taken[-1]:
+                    held_until = leaves + gap
+            yield batch.filter(pa.array(taken, pa.bool_()))
+
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("entry"))
+    placed = hops.withColumns({"place": place, "last_exit": F.coalesce("last_exit", F.col("entry") - gap - 1)})
+    return placed.sortWithinPartitions(*group, "entry").mapInArrow(take, placed.schema)
