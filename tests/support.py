@@ -91,6 +91,11 @@ def rows_of(result: DataFrame | pa.Table | Iterable[Mapping]) -> list[dict]:
     return _plain(result.to_pylist() if isinstance(result, pa.Table) else list(result))
 
 
+def values(result: DataFrame, *columns: str) -> list[tuple]:
+    """Some `columns` of a result, as sorted tuples."""
+    return sorted(tuple(row.values()) for row in rows_of(result.select(*columns)))
+
+
 def by_key(result, *keys: str) -> dict:
     """The rows of a result by their key, which must be unique."""
     rows = rows_of(result)

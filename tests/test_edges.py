@@ -5,14 +5,27 @@ from datetime import date
 
 import pytest
 
-from flightspark.plans import model, monitoring, reports, streams
-from flightspark.tables import LEGS, METRIC_SAMPLES, MODEL_RUNS, PENDING_LOADS, POSITIONS, ROUTES, SCORING_CALLS
+from flightspark.plans import loading, model, monitoring, reports, serving, streams
+from flightspark.tables import (
+    AIRPORT_RECORDS,
+    COUNTRY_RECORDS,
+    LEGS,
+    METRIC_SAMPLES,
+    MODEL_RUNS,
+    PENDING_LOADS,
+    POSITIONS,
+    ROUTES,
+    SCORING_CALLS,
+)
 from tests.samples import numbered, series
-from tests.support import at, by_key, land, leg, position, route, rows_of
+from tests.support import at, by_key, land, leg, position, route, values
 
+# Countries and their codes, made up for the tests.
+COUNTRIES = {"Northland": "ZZ", "Lowland": "ZZ", "Lánd": "YY", "Highland": "", "Inland": "XXX"}
 
-def values(result, *columns) -> list[tuple]:
-    return sorted(tuple(row.values()) for row in rows_of(result.select(*columns)))
+
+def records(*texts: str) -> list[dict]:
+    return [dict(record_no=number, record_text=text) for number, text in enumerate(["header", *texts])]
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +48,14 @@ def flights(tmp_path_factory) -> str:
         dict(load_id=1, observed_at=at(0), scraped=True, static_row=route("AFR1")),
         dict(load_id=2, observed_at=at(10.5), scraped=False, live_row=position(0, leg("key", callsign="AFR1 "))),
     ]
-    tables = {ROUTES: [route("AFR1"), route("AFR2")], LEGS: landed + split, POSITIONS: positions, PENDING_LOADS: loads * 2}
+    tables = {
+        ROUTES: [route("AFR1"), route("AFR2")],
+        LEGS: landed + split,
+        POSITIONS: positions,
+        PENDING_LOADS: loads * 2,
+        AIRPORT_RECORDS: records("bbb;Other Field;1;2;YY;EU", "BBB;Bay Field;1;2;ZZ;EU"),
+        COUNTRY_RECORDS: records(*(f"ISO;{name};;;{code}" + ";" * 47 for name, code in COUNTRIES.items())),
+    }
     for table, rows in tables.items():
         land(folder, table, rows)
     return str(folder)
@@ -46,6 +66,28 @@ def test_punctuality_has_inclusive_limits_and_an_even_median(spark, flights):
     assert values(result, "flights", "mean_delay", "median_delay", "on_time_share") == [(4, 67.75, 15.5, 0.5)]
 
 
+def test_countries_that_share_a_code_do_not_multiply_arrivals(spark, flights):
+    board = reports.airport_delay_board(spark, flights)
+    assert board.collect() == [("BBB", date(2026, 3, 15), "Bay Field", "Lowland", 4, 2, 67.75)]
+
+
+def test_a_country_search_ignores_case_but_not_accents(spark, flights):
+    found = serving.search_countries(spark, flights, country_code="__", country_name="LAND")
+    assert values(found, "country_name", "country_code") == [("Lowland", "ZZ"), ("Northland", "ZZ")]
+
+
+def test_a_seed_takes_the_latest_legs_then_the_smallest_keys(spark, tmp_path):
+    legs = [leg("a", callsign="AFR2", last_update=None), *map(leg, "bcdef"), leg("z", last_update=at(1))]
+    land(tmp_path, ROUTES, [route("AFR1"), route("AFR2")])
+    land(tmp_path, LEGS, legs)
+    land(tmp_path, POSITIONS, [position(number, legs[number]) for number in (0, 4, 5)])
+    assert values(loading.extract_seed_subset(spark, str(tmp_path)), "table_name", "row_key") == [
+        *(("flight_dynamic", key) for key in "bcdez"),
+        ("flight_static", "AFR1"),
+        ("live_data", "4"),
+    ]
+
+
 def test_a_track_is_in_time_order_with_one_point_for_each_instant(spark, flights):
     tracks = by_key(reports.leg_tracks(spark, flights), "unique_key")
     assert [(tracks[key]["longitudes"], tracks[key]["max_gap_minutes"]) for key in ("03:15", "03:16", "08:00")] == [
@@ -115,6 +157,19 @@ def test_a_prediction_on_a_bound_is_in_its_bucket(spark, calls):
     assert buckets == {"-15": 1, "0": 1, "15": 2, "30": 3, "60": 3, "120": 3, "240": 3, "+Inf": 4}
 
 
+def test_the_production_score_changes_only_with_a_promotion(spark, tmp_path):
+    scores = enumerate([math.nan, 0.9, 0.5])
+    land(tmp_path, MODEL_RUNS, (dict(run_id=n, model_name="m", run_ts=at(n), r2=r2, latency_ms=1) for n, r2 in scores))
+    history = monitoring.model_score_history(spark, str(tmp_path)).where("metric = 'ml_model_r2_score'")
+    assert values(history, "status", "ts", "value") == [
+        ("challenger", at(1), 0.9),
+        ("challenger", at(2), 0.5),
+        ("production", at(0), 0),
+        ("production", at(1), 0.9),
+        ("production", at(2), 0.9),
+    ]
+
+
 @pytest.fixture(scope="module")
 def metrics(tmp_path_factory) -> str:
     folder, bucket = tmp_path_factory.mktemp("metrics"), "http_request_duration_seconds_bucket"
@@ -129,6 +184,10 @@ def metrics(tmp_path_factory) -> str:
         *(series("container_memory_working_set_bytes", {2: 2**21}, name=name) for name in ("api", "api-docs")),
         *(series("etl_loaded_rows_run", {1: 500, 2: 540}, table=table) for table in ("static", "dynamic")),
         series("etl_loaded_rows_run", {1: 5, 2: 5}, table="live"),
+        *(series("http_requests_total", {1: 1000, 2: 1000 + n}, status=f"{code}xx") for code, n in [(2, 90), (5, 30)]),
+        series("ml_model_r2_score", {0: 0.5, 1: 0.95}, status="production"),
+        *(series(f"ml_model_{name}", {1: n}, status="production") for name, n in {"mae": 15, "mse": 900}.items()),
+        *(series(f"ml_model_{name}", {1: n}, status="challenger") for name, n in {"r2_score": 0.8, "mse": -1}.items()),
     ]
     land(folder, METRIC_SAMPLES, numbered(sum(all_series, [])))
     return str(folder)
@@ -168,3 +227,16 @@ def test_a_steady_load_has_no_throughput_and_so_no_efficiency(spark, metrics):
     throughput = at_second_minute(monitoring.ingest_throughput(spark, metrics), "target", "rows_per_minute")
     assert throughput == [("dynamic", 1), ("live", 0), ("static", 1)]
     assert at_second_minute(monitoring.scrape_efficiency(spark, metrics), "static_increase", "ratio") == [(60, None)]
+
+
+def test_requests_are_summed_over_their_statuses(spark, metrics):
+    rates = at_second_minute(monitoring.api_request_rate(spark, metrics), "requests_per_second", "error_share")
+    assert rates == [pytest.approx((0.6, 0.25))]
+
+
+def test_scores_on_a_warning_limit_and_a_negative_squared_error(spark, metrics):
+    card = monitoring.model_scorecard(spark, metrics)
+    assert values(card, "status", "r2", "rmse", "r2_band", "mae_band", "rmse_band") == [
+        ("challenger", 0.8, None, "yellow", None, None),
+        ("production", 0.95, 30, "green", "yellow", "red"),
+    ]
