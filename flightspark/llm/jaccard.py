@@ -130,12 +130,14 @@ class _Index:
         return self._candidates(pairs.where(F.struct("other.size", "other.doc_id") < F.struct("size", "doc_id")))
 
     def links_among(self, candidates: DataFrame) -> DataFrame:
-        """Count each candidate's overlap in every fragment, sum the counts, and keep the pairs that have enough."""
+        """Count each candidate's overlap in every fragment, sum the counts, and keep the pairs that have enough.
+
+        A hub can be the `right` of a large part of all candidates, so Spark must be able to split that join.
+        """
         weights = F.map_from_entries(F.collect_list(F.struct("gram", "weight")))
         segments = self.grams.groupBy("doc_id", "fragment").agg(weights)
-        paired = candidates.join(segments.toDF("left", "fragment", "left_segment"), "left").join(
-            segments.toDF("right", "fragment", "right_segment"), ["right", "fragment"]
-        )
+        with_left = candidates.join(segments.toDF("left", "fragment", "left_segment"), "left")
+        paired = lookup(with_left, segments.toDF("right", "fragment", "right_segment"), ["right", "fragment"])
         in_both = F.map_zip_with("left_segment", "right_segment", lambda _, one, other: F.when(one == other, one))
         partial = F.aggregate(F.array_compact(F.map_values(in_both)), F.lit(0).cast("long"), lambda a, b: a + b)
         summed = paired.groupBy("left", "right", "left_size", "right_size").agg(F.sum(partial).alias("overlap"))

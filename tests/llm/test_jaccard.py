@@ -7,7 +7,7 @@ import pytest
 from flightspark.llm import exchange
 from flightspark.llm.components import smallest_reachable
 from flightspark.llm.corpus import Workspace
-from flightspark.llm.jaccard import count_links, near_duplicate_groups, similar_pairs
+from flightspark.llm.jaccard import _Index, count_links, near_duplicate_groups, similar_pairs
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, spaced_words
 
 
@@ -65,6 +65,25 @@ def test_pairs_and_link_counts_are_those_of_comparing_all_pairs(spark, texts):
     assert dict(count_links(links, members).collect()) == {i: sum(i in pair for pair in expected) for i in sets}
 
 
+def test_the_candidates_of_one_hub_are_split_over_tasks(spark, configured):
+    configured(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    ids = spark.range(20_000)
+    members = ids.selectExpr("id AS doc_id", "10 AS size", "id AS leader")
+    grams = ids.selectExpr("id AS doc_id", "0 AS fragment", "7 AS gram", "9L AS weight")
+    candidates = ids.where("id > 0").selectExpr("id AS left", "10 AS left_size", "0L AS right", "10 AS right_size")
+    with Workspace(spark) as work:
+        overlaps = _Index(members, work.stage(grams), 80).links_among(work.stage(candidates)).groupBy("overlap").count()
+        assert overlaps.collect() == [(9, 19_999)]
+    assert "skew=true" in overlaps._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(corpus(spark, [])).collect() == []
 
