@@ -8,7 +8,7 @@ import pytest
 from flightspark.operators import documents, serving
 from flightspark.plans import serving as plans
 from flightspark.tables import LEGS, POSITIONS, ROUTES
-from tests.support import T0, at, by_key, frame, leg, position, route, rows_of
+from tests.support import T0, at, by_key, frame, land, leg, position, route, rows_of
 
 FLYING = leg("flying", last_update=at(-1))
 OTHER = leg("other", callsign="AFR2", last_update=None)
