@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +17,9 @@ from flightspark.llm.tasks import MEGABYTE, Columns, map_batches, slices
 
 HEAD_KEYS = 500_000
 HEAD_KEY_BYTES = 64
+FILTER_WORDS = 2**21
+
+_BIT_SHIFTS = (46, 52, 58)
 
 
 class Keys(NamedTuple):
@@ -25,6 +30,33 @@ class Keys(NamedTuple):
     measures: Sequence[np.ndarray]
 
 
+@dataclass(frozen=True)
+class KeyFilter:
+    """A Bloom filter of 64-bit hashes, which spares the look-up of most keys that a table lacks.
+
+    It never turns away a key of the table. It has at most `FILTER_WORDS` words; more keys only let more others pass.
+    """
+
+    words: np.ndarray
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> KeyFilter:
+        """From a stored table's one column of hashes."""
+        keys = keys.toDF("key")
+        words = np.zeros(min(1 << (keys.count() // 2).bit_length(), FILTER_WORDS), np.int64)
+        numbers = (F.shiftright("key", shift).bitwiseAND(63).cast("int") for shift in _BIT_SHIFTS)
+        first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), number) for number in numbers)
+        bits = first.bitwiseOR(second).bitwiseOR(third)
+        at, filled = keys.groupBy(F.col("key").bitwiseAND(len(words) - 1)).agg(F.bit_or(bits)).toArrow().columns
+        words[at.to_numpy()] = filled.to_numpy()
+        return cls(words)
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        keys = keys.view(np.int64)
+        bits = reduce(np.bitwise_or, (1 << (keys >> shift & 63) for shift in _BIT_SHIFTS))
+        return self.words[keys & (len(self.words) - 1)] & bits == bits
+
+
 def sum_over_keys(
     docs: DataFrame,
     keys_of: Callable[[pa.Array], Keys],

@@ -30,12 +30,14 @@ from pyspark.sql import functions as F
 from flightspark.llm import exchange
 from flightspark.llm.arrays import GOLDEN, mix, owners, places
 from flightspark.llm.corpus import Workspace, documents, saved, unique_documents
-from flightspark.llm.lookups import HEAD_KEYS, Keys, sum_over_keys
+from flightspark.llm.lookups import HEAD_KEYS, KeyFilter, Keys, sum_over_keys
 from flightspark.llm.tasks import MEGABYTE, Columns, map_slices, slices
 from flightspark.llm.texts import SPACED_LOWER, Words
 
 ROOT = 0
 END = GOLDEN
+# Stands for a token in the key of a context's escape.
+ESCAPE = 0x2545F4914F6CDD1D
 SLICE_BYTES = 2 * MEGABYTE
 
 
@@ -43,11 +45,11 @@ SLICE_BYTES = 2 * MEGABYTE
 class SuffixTree:
     """A trained model.
 
-    `contexts` is indexed by their hashes, with `depth` and `escape` among its columns. `table` grows with the
-    corpus and stays distributed. Its `key` is the hash of a token XOR that of a context.
+    Both tables grow with the corpus and stay distributed. `contexts` has each hash as `context`, with `depth` and
+    `escape` among its columns. The `key` of `table` is the hash of a token, or `ESCAPE`, XOR that of a context.
     """
 
-    contexts: pd.DataFrame
+    contexts: DataFrame
     table: DataFrame
     tokens: int
     vocabulary: int
@@ -58,20 +60,24 @@ class SuffixTree:
         That is `score` under the tree and `base_score` under its root alone. A null or empty text has just the end
         token. Repeated and null ids are treated as in `unique_documents`; see `sum_over_keys` for `head_keys`.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self.contexts["escape"])
-        max_depth = max(self.contexts["depth"], default=0)
+        broadcast = docs.sparkSession.sparkContext.broadcast
+        in_tree = broadcast(KeyFilter.of(self.contexts.select("context")))
+        in_table = broadcast(KeyFilter.of(self.table.select("key")))
+        max_depth = self.contexts.agg(F.max("depth")).first()[0] or 0
 
         def keys_of(texts: pa.Array) -> Keys:
             tokens, bounds = _tokens(texts)
             owner = owners(bounds)
-            asking, keys, escapes = [owner], [tokens], np.zeros(len(texts))
-            for step in _descend(tokens, bounds, max_depth, shared.value.index.get_indexer):
-                asking.append(owner[step.at])
-                keys.append(tokens[step.at] ^ step.contexts)
-                escapes += np.bincount(asking[-1], shared.value.to_numpy()[step.numbers], len(texts))
-            return Keys(np.concatenate(asking), pa.array(np.concatenate(keys)), [np.diff(bounds), escapes])
-
-        sums = sum_over_keys(unique_documents(docs), keys_of, ["n_tokens", "escape"], self.table, head_keys)
+            asking, keys = [owner], [tokens]
+            # A context that passes the filter by chance has no keys in the table, and so adds nothing.
+            for step in _descend(tokens, bounds, max_depth, in_tree.value.may_hold):
+                followers = tokens[step.at] ^ step.contexts
+                possible = in_table.value.may_hold(followers)
+                asking += [owner[step.at], owner[step.at[possible]]]
+                keys += [ESCAPE ^ step.contexts, followers[possible]]
+            return Keys(np.concatenate(asking), pa.array(np.concatenate(keys)), [np.diff(bounds)])
+
+        sums = sum_over_keys(unique_documents(docs), keys_of, ["n_tokens"], self.table, head_keys)
         base = F.col("root_lift") - F.col("n_tokens") * math.log10(2 * self.tokens + self.vocabulary + 1)
         return sums.select(
             "doc_id",
@@ -83,12 +89,12 @@ class SuffixTree:
 
 
 def train_suffix_tree(
-    docs: DataFrame, max_depth: int = 3, min_share: float = 2e-5, min_count: int = 8, min_divergence: float = 0.01
+    docs: DataFrame, max_depth: int = 3, min_share: float = 0.0, min_count: int = 8, min_divergence: float = 0.01
 ) -> SuffixTree:
     """Learn a tree from every token of every row of `docs`. No rows give a root for which all tokens are unknown.
 
-    A context of up to `max_depth` tokens is tested if it comes before `min_share` of all tokens, and at least
-    `min_count` times. So at most 2 * max_depth / min_share contexts are ever collected or broadcast.
+    Every context of up to `max_depth` tokens that is seen `min_count` times is tested, at any size of corpus.
+    A caller who wants a coarser model can also ask that it comes before `min_share` of all tokens.
     It passes if its Kullback-Leibler divergence from its parent, in log10 units, is at least `min_divergence`.
     Each occurrence is left out of the counts that predict it, so that sparse counts do not pass by chance.
     The suffixes of a context that passes are kept too.
@@ -96,38 +102,35 @@ def train_suffix_tree(
     docs = documents(docs)
     sizes = map_slices(docs, lambda part: [Words.of(part["text"], SPACED_LOWER).counts + 1], "tokens long")
     tokens = sizes.agg(F.sum("tokens")).first()[0] or 0
+    needed = max(min_share * tokens, min_count)
     with Workspace(docs.sparkSession) as work:
-        candidates = _candidate_contexts(docs, tokens, max_depth, min_share, min_count)
-        counts = work.stage(_count_followers(docs, tokens, candidates.index, max_depth))
-        followers = F.sum(F.when(F.col("key").isNull(), F.col("uses")).otherwise(1))
-        totals = counts.groupBy("context").agg(F.sum("uses").alias("total"), followers.alias("followers"))
-        totals = totals.toArrow().to_pandas().set_index("context")
-        vocabulary = int(totals["followers"].get(ROOT, 0))
-        tested = candidates.join(totals, how="inner")
-        tested = tested[tested["total"] >= max(min_share * tokens, min_count)]
-        tested = tested.assign(escape=np.log10(tested["followers"] / tested["total"]))
-
+        frequent = KeyFilter.of(work.stage(_frequent_contexts(docs, tokens, max_depth, needed)))
+        counts = work.stage(_count_followers(docs, tokens, frequent, max_depth))
         root = counts.where(F.col("context") == ROOT)
-        levels = [root.withColumn("probability", (2 * F.col("uses") + 1) / (2 * tokens + vocabulary + 1))]
-        for _, contexts in tested.groupby("depth"):
-            levels.append(work.stage(_smooth(counts, contexts, levels[-1])))
+        vocabulary = root.count()
+        tested = work.stage(_describe_contexts(counts).where(F.col("total") >= needed))
 
-        table = root.select("key", "uses", F.lit(1), F.log10(2 * F.col("uses") + 1), F.lit(0.0))
-        if len(tested):
-            smoothed = reduce(DataFrame.union, levels[1:])
-            tested = _divergent(tested, smoothed, min_divergence)
-            kept = smoothed.join(_broadcast(smoothed, tested[[]]), "context")
-            table = table.union(kept.select("key", "uses", F.lit(0), F.lit(0.0), "lift"))
-        table = saved(table.toDF("key", "uses", "known", "root_lift", "lift"), "suffix-tree")
-    return SuffixTree(tested, table, tokens, vocabulary)
+        levels = [root.withColumn("probability", (2 * F.col("uses") + 1) / (2 * tokens + vocabulary + 1))]
+        for depth in range(1, max(max_depth, 1) + 1):
+            levels.append(work.stage(_smooth(counts, tested.where(F.col("depth") == depth), levels[-1])))
+        smoothed = reduce(DataFrame.union, levels[1:])
+        contexts = saved(_divergent(tested, smoothed, max_depth, min_divergence, work), "suffix-tree-contexts")
+
+        zero, escape_key = F.lit(0.0), F.col("context").bitwiseXOR(ESCAPE)
+        table = (
+            root.select("key", "uses", F.lit(1), F.log10(2 * F.col("uses") + 1), zero, zero)
+            .union(smoothed.join(contexts, "context", "left_semi").select("key", "uses", F.lit(0), zero, "lift", zero))
+            .union(contexts.select(escape_key, "total", F.lit(0), zero, zero, "escape"))
+        )
+        table = saved(table.toDF("key", "uses", "known", "root_lift", "lift", "escape"), "suffix-tree")
+    return SuffixTree(contexts, table, tokens, vocabulary)
 
 
 class _Step(NamedTuple):
-    """The tokens, by where they are `at`, whose context of one depth was found; its hash, number and parent."""
+    """The tokens, by where they are `at`, whose context of one depth is wanted; its hash and its parent's."""
 
     at: np.ndarray
     contexts: np.ndarray
-    numbers: np.ndarray
     parents: np.ndarray
 
 
@@ -137,94 +140,93 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _descend(
-    tokens: np.ndarray, bounds: np.ndarray, max_depth: int, find: Callable[[np.ndarray], np.ndarray]
+    tokens: np.ndarray, bounds: np.ndarray, max_depth: int, wanted: Callable[[np.ndarray], np.ndarray]
 ) -> Iterator[_Step]:
-    """Lengthen the context of every token for as long as `find` has a number for it, and not -1."""
+    """Lengthen the context of every token for as long as it is `wanted`."""
     at, contexts, place = np.arange(len(tokens)), np.full(len(tokens), ROOT), places(bounds)
     for depth in range(1, max_depth + 1):
         # One step before a text lies the end of another; before the first, at -1, that of the last.
         long_enough = place[at] >= depth - 1
         at, parents = at[long_enough], contexts[long_enough]
         contexts = mix((parents + tokens[at - depth]).view(np.uint64)).view(np.int64)
-        numbers = find(contexts)
-        found = np.flatnonzero(numbers >= 0)
+        found = np.flatnonzero(wanted(contexts))
         at, contexts = at[found], contexts[found]
-        yield _Step(at, contexts, numbers[found], parents[found])
+        yield _Step(at, contexts, parents[found])
 
 
-def _candidate_contexts(docs: DataFrame, tokens: int, max_depth: int, min_share: float, min_count: int) -> pd.DataFrame:
-    """The `parent` and `depth` of all contexts that are frequent enough, and of some more.
-
-    A slice reports only contexts that have half of `min_share` in it, so no context loses more than that.
-    """
-    unreported = min_share / 2 * tokens
-    needed = max(min_share * tokens, min_count) - unreported
+def _frequent_contexts(docs: DataFrame, tokens: int, max_depth: int, needed: float) -> DataFrame:
+    """Each `context` that the whole corpus has at least `needed` times."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for part in slices(batches, SLICE_BYTES):
-            yield from _frequent_contexts(part["text"], max_depth, min_share / 2)
+            for step in _descend(*_tokens(part["text"]), max_depth, np.ones_like):
+                yield exchange.entries_of(*np.unique(step.contexts, return_counts=True))
 
     def finish(totals: np.ndarray) -> Columns:
-        contexts, _, parents, depths = totals[totals[:, 1] >= math.floor(needed)].T
-        return [contexts, parents, depths]
-
-    buckets = exchange.bucket_count(docs, tokens // 4)
-    found = exchange.add_counts(docs, count, finish, "context long, parent long, depth long", width=4, buckets=buckets)
-    return found.toArrow().to_pandas().set_index("context").sort_index()
-
+        return [totals[totals[:, 1] >= needed, 0]]
 
-def _frequent_contexts(texts: pa.Array, max_depth: int, share: float) -> Iterator[np.ndarray]:
-    tokens, bounds = _tokens(texts)
+    buckets = exchange.bucket_count(docs, tokens * max_depth)
+    return exchange.add_counts(docs, count, finish, "context long", width=2, buckets=buckets)
 
-    def number_frequent(contexts: np.ndarray) -> np.ndarray:
-        numbers = pd.factorize(contexts)[0]
-        return np.where(np.bincount(numbers)[numbers] >= share * len(tokens), numbers, -1)
 
-    for depth, step in enumerate(_descend(tokens, bounds, max_depth, number_frequent), 1):
-        uses, example = _tally(step.numbers)
-        yield exchange.entries_of(step.contexts[example], uses, step.parents[example], np.full(len(uses), depth))
-
-
-def _count_followers(docs: DataFrame, tokens: int, contexts: pd.Index, max_depth: int) -> DataFrame:
-    """The `uses` of each `key` after the root and after each `context`.
+def _count_followers(docs: DataFrame, tokens: int, contexts: KeyFilter, max_depth: int) -> DataFrame:
+    """The `uses` of each `key` after the root and after each `context` that passes the filter.
 
     Except at the root, tokens that follow only once keep no probability of their own. They are just counted,
-    under a null key.
+    under a null key. One more row of each context, with a null key and no uses, has its `parent` and `depth`.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(contexts.insert(0, ROOT))
+    shared = docs.sparkSession.sparkContext.broadcast(contexts)
 
+    # An entry ends with a follower's context and 0, or with a context's parent and depth.
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for part in slices(batches, SLICE_BYTES):
             hashes, bounds = _tokens(part["text"])
             keys, uses = np.unique(hashes, return_counts=True)
-            yield exchange.entries_of(keys, uses, np.zeros_like(uses))
-            for step in _descend(hashes, bounds, max_depth, shared.value.get_indexer):
-                numbers, keys = pd.factorize(hashes[step.at] ^ step.contexts)
-                uses, example = _tally(numbers)
-                yield exchange.entries_of(keys, uses, step.numbers[example])
+            yield exchange.entries_of(keys, uses, np.full_like(uses, ROOT), np.zeros_like(uses))
+            for depth, step in enumerate(_descend(hashes, bounds, max_depth, shared.value.may_hold), 1):
+                keys, uses, example = _tally(hashes[step.at] ^ step.contexts)
+                yield exchange.entries_of(keys, uses, step.contexts[example], np.zeros_like(uses))
+                keys, uses, example = _tally(ESCAPE ^ step.contexts)
+                yield exchange.entries_of(keys, uses, step.parents[example], np.full_like(uses, depth))
 
     def finish(totals: np.ndarray) -> Columns:
-        single = (totals[:, 1] == 1) & (totals[:, 2] > 0)
-        keys, uses, numbers = totals[~single].T
+        follower = totals[:, 3] == 0
+        single = follower & (totals[:, 1] == 1) & (totals[:, 2] != ROOT)
+        keys, uses, followed, _ = totals[follower & ~single].T
         with_singles, singles = np.unique(totals[single, 2], return_counts=True)
-        keys = pa.concat_arrays([pa.array(keys), pa.nulls(len(singles), pa.int64())])
-        return [shared.value.to_numpy()[np.append(numbers, with_singles)], keys, np.append(uses, singles)]
+        escapes, _, parents, depths = totals[~follower].T
+        unplaced = pa.nulls(len(keys) + len(singles), pa.int64())
+        return [
+            np.concatenate([followed, with_singles, ESCAPE ^ escapes]),
+            pa.concat_arrays([pa.array(keys), pa.nulls(len(singles) + len(escapes), pa.int64())]),
+            np.concatenate([uses, singles, np.zeros_like(escapes)]),
+            *(pa.concat_arrays([unplaced, pa.array(column)]) for column in (parents, depths)),
+        ]
+
+    schema = "context long, key long, uses long, parent long, depth long"
+    return exchange.add_counts(docs, count, finish, schema, width=4, buckets=exchange.bucket_count(docs, tokens))
+
+
+def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct `keys`, how often each occurs, and one place where it does."""
+    numbers, distinct = pd.factorize(keys)
+    example = np.empty_like(distinct)
+    example[numbers] = np.arange(len(numbers))
+    return distinct, np.bincount(numbers), example
 
-    buckets = exchange.bucket_count(docs, tokens)
-    return exchange.add_counts(docs, count, finish, "context long, key long, uses long", width=3, buckets=buckets)
 
+def _describe_contexts(counts: DataFrame) -> DataFrame:
+    """Each counted `context` but the root with its `parent`, `depth`, `total`, number of `followers` and `escape`."""
+    followers = F.sum(F.when(F.col("key").isNull(), F.col("uses")).otherwise(1)).alias("followers")
+    place = (F.max(name).alias(name) for name in ("parent", "depth"))
+    by_context = counts.where(F.col("context") != ROOT).groupBy("context")
+    described = by_context.agg(*place, F.sum("uses").alias("total"), followers)
+    return described.withColumn("escape", F.log10(F.col("followers") / F.col("total")))
 
-def _tally(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each distinct one of some small `numbers`, in order: how often it occurs, and one place where it does."""
-    uses = np.bincount(numbers)
-    example = np.empty_like(uses)
-    example[numbers] = np.arange(len(numbers))
-    return uses[uses > 0], example[uses > 0]
 
-
-def _smooth(counts: DataFrame, contexts: pd.DataFrame, parents: DataFrame) -> DataFrame:
+def _smooth(counts: DataFrame, contexts: DataFrame, parents: DataFrame) -> DataFrame:
     """The followers of `contexts` of one depth, with their `probability`, `lift` and `evidence` for the test."""
-    rows = counts.dropna().join(_broadcast(counts, contexts[["parent", "total", "followers"]]), "context")
+    rows = counts.where(F.col("key").isNotNull()).select("context", "key", "uses").join(contexts, "context")
     inherited = parents.select(F.col("key").alias("parent_key"), F.col("probability").alias("inherited"))
     parent_key = F.col("key").bitwiseXOR(F.col("context")).bitwiseXOR(F.col("parent"))
     uses, shared_mass = F.col("uses"), F.col("followers") * F.col("inherited")
@@ -238,16 +240,14 @@ def _smooth(counts: DataFrame, contexts: pd.DataFrame, parents: DataFrame) -> Da
     )
 
 
-def _divergent(contexts: pd.DataFrame, smoothed: DataFrame, min_divergence: float) -> pd.DataFrame:
+def _divergent(
+    contexts: DataFrame, smoothed: DataFrame, max_depth: int, min_divergence: float, work: Workspace
+) -> DataFrame:
     """The `contexts` that pass the test, and their suffixes."""
-    evidence = smoothed.groupBy("context").agg(F.sum("evidence").alias("evidence")).toArrow().to_pandas()
-    evidence = evidence.set_index("context")["evidence"].reindex(contexts.index, fill_value=0.0)
-    kept = contexts["escape"] + evidence / contexts["total"] >= min_divergence
-    for _ in range(contexts["depth"].max()):
-        kept |= contexts.index.isin(contexts["parent"][kept])
-    return contexts[kept]
-
-
-def _broadcast(rows: DataFrame, contexts: pd.DataFrame) -> DataFrame:
-    table = pa.Table.from_pandas(contexts.rename_axis("context").reset_index(), preserve_index=False)
-    return F.broadcast(rows.sparkSession.createDataFrame(table))
+    evidence = smoothed.groupBy("context").agg(F.sum("evidence").alias("evidence"))
+    passes = F.col("escape") + F.zeroifnull("evidence") / F.col("total") >= min_divergence
+    kept = [work.stage(contexts.join(evidence, "context", "left").where(passes).select("context", "parent"))]
+    for _ in range(max_depth - 1):
+        parents = kept[-1].select(F.col("parent").alias("context")).distinct()
+        kept.append(work.stage(contexts.join(parents, "context", "left_semi").select("context", "parent")))
+    return contexts.join(reduce(DataFrame.union, kept), "context", "left_semi")

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from flightspark.llm import lookups
 from flightspark.llm.suffix_tree import train_suffix_tree
 from tests.llm.corpora import ODD_TEXTS, corpus, spaced_words
 
@@ -64,8 +65,9 @@ def test_scores_are_those_of_a_plain_tree_and_beat_the_root_on_new_text(spark):
     plain = PlainTree(train, depth=3, min_share=0.004, min_divergence=0.01)
     tree = train_suffix_tree(corpus(spark, ((None, text) for text in train)), min_share=0.004)
     assert (tree.tokens, tree.vocabulary) == (plain.next[()].total(), len(plain.next[()]))
-    assert Counter(tree.contexts["depth"]) == Counter(len(state) for state in plain.states if state)
-    assert tree.contexts["depth"].max() == 3 and len(tree.contexts) < plain.tested
+    contexts = tree.contexts.toPandas()
+    assert Counter(contexts["depth"]) == Counter(len(state) for state in plain.states if state)
+    assert contexts["depth"].max() == 3 and len(contexts) < plain.tested
 
     texts = [*ODD_TEXTS, train[10], phrases(80, 99), phrases(5000, 98)]
     for head_keys in (0, 30):
@@ -74,6 +76,27 @@ def test_scores_are_those_of_a_plain_tree_and_beat_the_root_on_new_text(spark):
     assert scored[-1].score > 0.8 * scored[-1].base_score
 
 
+def test_a_context_seen_eight_times_is_tested_in_a_large_corpus(spark):
+    train = [*["up and down " * 5000] * 40, *["needle thread"] * 8, *["pin cushion"] * 7]
+    plain = PlainTree(train, depth=3, min_share=0, min_divergence=0.01)
+    assert ("needle",) in plain.states and ("pin",) not in plain.states
+    tree = train_suffix_tree(corpus(spark, enumerate(train)))
+    texts = ["needle thread", "needle down", "pin cushion", "up and down"]
+    scored = sorted(tree.score(corpus(spark, enumerate(texts))).collect())
+    assert [row[1:] for row in scored] == [pytest.approx(plain.score(text)) for text in texts]
+
+
+def test_scores_stay_exact_when_the_filters_are_full(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "FILTER_WORDS", 1)
+    train = [phrases(60, seed) for seed in range(40)]
+    plain = PlainTree(train, depth=3, min_share=0, min_divergence=0.01)
+    tree = train_suffix_tree(corpus(spark, enumerate(train)))
+    assert tree.contexts.count() == len(plain.states) - 1
+    texts = [*ODD_TEXTS, train[10], phrases(500, 98)]
+    scored = sorted(tree.score(corpus(spark, enumerate(texts)), 30).collect())
+    assert [row[1:] for row in scored] == [pytest.approx(plain.score(text)) for text in texts]
+
+
 def test_a_tree_without_training_knows_no_token(spark):
     tree = train_suffix_tree(corpus(spark, []))
     assert tree.score(corpus(spark, [(1, "a b")])).collect() == [(1, 3, 0, 0.0, 0.0)]
