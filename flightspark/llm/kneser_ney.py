@@ -1,31 +1,36 @@
 """Interpolated modified Kneser-Ney models (Chen and Goodman, 1998) of UTF-8 bytes, one for each language.
 
 Bytes need no vocabulary and no word boundaries, so every script is treated alike and no text is unknown.
-An n-gram is a number whose lowest byte is its oldest. Spark counts and estimates; the finished model is two
-sorted arrays of hashes with their values, which tasks search.
+An n-gram is a number whose lowest byte is its oldest. Spark counts and estimates, and keeps every n-gram in a
+table. The most used are also in sorted arrays of hashes, which tasks search; the others are found by a join.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightspark.llm.arrays import mix
-from flightspark.llm.corpus import Workspace
-from flightspark.llm.tasks import Columns, map_batches
+from flightspark.llm.corpus import Workspace, saved
+from flightspark.llm.lookups import KeyFilter, most_used
+from flightspark.llm.tasks import SMALL_SLICE, Columns, map_batches, map_slices
 from flightspark.llm.texts import LOW_BYTES, eight_bytes, text_bytes
+from flightspark.operators.joins import lookup
 
 # Neither byte occurs in UTF-8.
 BEGIN, END = b"\xff", b"\xfe"
 SYMBOLS = 255
 MAX_ORDER = 7
+HEAD_NGRAMS = 1_000_000
 COUNTS = "language string, ngram long, uses long"
 
 
@@ -53,31 +58,110 @@ class HashArray:
 
 
 @dataclass(frozen=True)
-class ByteModel:
-    """P(byte | context) = `own`[context + byte] + `backoff`[context] * P(byte | shorter context)."""
+class Head:
+    """The most used n-grams of a model with their contexts, and a filter of the hashes of all the `rest`."""
 
-    order: int
     own: HashArray
     backoff: HashArray
+    rest: KeyFilter
 
-    def perplexities(self, languages: pa.Array, texts: pa.Array) -> np.ndarray:
-        """Each text's perplexity per byte, its end included. In a language without a model, it is `SYMBOLS`."""
-        result = np.empty(len(texts))
+    def surprises(self, languages: pa.Array, texts: pa.Array, order: int) -> tuple[np.ndarray, pa.Array]:
+        """For each text, the sum of -log P over the n-grams that the head settles, and a list of its other n-grams."""
+        sums, lists, listed = np.empty(len(texts)), [], []
         for language, rows in _by_language(languages):
-            ngrams, bounds = _ngrams(texts.take(rows), self.order)
+            ngrams, bounds = _ngrams(texts.take(rows), order)
             numbers, distinct = pd.factorize(ngrams, size_hint=2**16)
-            surprise = -np.log(self.probabilities(language, distinct, self.order))
-            result[rows] = np.exp(np.add.reduceat(surprise[numbers], bounds[:-1]) / np.diff(bounds))
-        return result
+            surprise = -np.log(self.probabilities(language, distinct, order))
+            sums[rows] = np.add.reduceat(np.nan_to_num(surprise)[numbers], bounds[:-1])
+            pending = np.flatnonzero(np.isnan(surprise)[numbers])
+            lists.append(pa.ListArray.from_arrays(np.searchsorted(pending, bounds), ngrams[pending].view(np.int64)))
+            listed.append(rows)
+        return sums, pa.concat_arrays(lists).take(np.argsort(np.concatenate(listed)))
 
     def probabilities(self, language: str, ngrams: np.ndarray, order: int) -> np.ndarray:
-        """For `ngrams` of `order` bytes, the probability of the last after the others."""
+        """For `ngrams` of `order` bytes, the probability of the last after the others; NaN if it may need the rest."""
         if order == 0:
             return np.full(len(ngrams), 1 / SYMBOLS)
         numbers, suffixes = pd.factorize(ngrams >> 8)
         shorter = self.probabilities(language, suffixes, order - 1)[numbers]
-        backoff = self.backoff.get(_hash(language, order, ngrams & LOW_BYTES[order - 1]), 1.0)
-        return self.own.get(_hash(language, order, ngrams), 0.0) + backoff * shorter
+        backoff = self._get(self.backoff, _hash(language, order, ngrams & LOW_BYTES[order - 1]), 1.0)
+        return self._get(self.own, _hash(language, order, ngrams), 0.0) + backoff * shorter
+
+    def _get(self, array: HashArray, hashes: np.ndarray, unseen: float) -> np.ndarray:
+        values = array.get(hashes, np.nan)
+        missing = np.flatnonzero(np.isnan(values))
+        values[missing[~self.rest.may_hold(hashes[missing])]] = unseen
+        return values
+
+
+@dataclass(frozen=True)
+class ByteModel:
+    """P(byte | context) = `own`[context + byte] + `backoff`[context] * P(byte | shorter context).
+
+    `table` has both values for every n-gram, under the hashes `ngram` and `context`, and stays distributed.
+    """
+
+    order: int
+    table: DataFrame
+    head: Head
+
+    def perplexities(
+        self,
+        docs: DataFrame,
+        languages: Sequence[str],
+        describe: Callable[[pa.RecordBatch], Columns],
+        schema: str,
+        slice_bytes: int = SMALL_SLICE,
+    ) -> DataFrame:
+        """For each row of `docs`, the columns of `schema` that `describe` gives, and the `perplexity` of its `text`.
+
+        That is per byte, the end included, and the geometric mean under the models that its columns `languages`
+        name. In a language without a model, it is `SYMBOLS`.
+        """
+        head, order = docs.sparkSession.sparkContext.broadcast(self.head), self.order
+        names, lists = ([f"_{kind}{n}" for n in range(len(languages))] for kind in ("language", "pending"))
+
+        def settle(part: pa.RecordBatch) -> Columns:
+            sums, pending = zip(*(head.value.surprises(part[name], part["text"], order) for name in languages))
+            predicted = len(languages) * (pc.binary_length(part["text"]).to_numpy().astype(np.int64) + 1)
+            return [*describe(part), sum(sums), predicted, *(part[name] for name in languages), *pending]
+
+        fields = [schema, "_settled double, _predicted long", *(f"{name} string" for name in names)]
+        fields += [f"{name} array<long>" for name in lists]
+        with Workspace(docs.sparkSession) as work:
+            rows = map_slices(docs, settle, ", ".join(fields), slice_bytes)
+            rows = work.stage(rows.withColumn("_row", F.monotonically_increasing_id()))
+            by_model = (rows.select("_row", name, F.explode(pending)) for name, pending in zip(names, lists))
+            asked = reduce(DataFrame.union, by_model).toDF("_row", "language", "asked")
+            answers = work.stage(self.probabilities(asked.select("language", "asked").distinct()))
+            answered = lookup(asked, answers, ["language", "asked"])
+            rest = answered.groupBy("_row").agg(F.sum(-F.log("probability")).alias("_rest"))
+            perplexity = F.exp((F.col("_settled") + F.zeroifnull("_rest")) / F.col("_predicted"))
+            scored = rows.join(rest, "_row", "left").withColumn("perplexity", perplexity)
+            return saved(scored.drop("_row", "_settled", "_rest", "_predicted", *names, *lists), "perplexities")
+
+    def probabilities(self, ngrams: DataFrame) -> DataFrame:
+        """Distinct rows of a `language` and an n-gram `asked` about, with its `probability` from the whole table."""
+        order = self.order
+
+        def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for batch in batches:
+                for language, rows in _by_language(batch["language"]):
+                    part = batch.take(rows)
+                    for size in range(1, order + 1):
+                        suffix = part["asked"].to_numpy().view(np.uint64) >> 8 * (order - size)
+                        hashes = (_hash(language, size, key) for key in (suffix, suffix & LOW_BYTES[size - 1]))
+                        yield [*part.columns, np.full(len(part), size), *(one.view(np.int64) for one in hashes)]
+
+        schema = "language string, asked long, order long, ngram long, context long"
+        steps = map_batches(ngrams.select("language", "asked"), suffixes, schema)
+        steps = lookup(steps, self.table.select("ngram", "own"), ["ngram"])
+        steps = lookup(steps, self.table.groupBy("context").agg(F.max("backoff").alias("backoff")), ["context"])
+        probability = F.lit(1 / SYMBOLS)
+        for size in range(1, order + 1):
+            own, backoff = (F.max(F.when(F.col("order") == size, F.col(name))) for name in ("own", "backoff"))
+            probability = F.coalesce(own, F.lit(0.0)) + F.coalesce(backoff, F.lit(1.0)) * probability
+        return steps.groupBy("language", "asked").agg(probability.alias("probability"))
 
 
 def count_ngrams(languages: pa.Array, texts: pa.Array, order: int) -> Iterator[Columns]:
@@ -87,12 +171,10 @@ def count_ngrams(languages: pa.Array, texts: pa.Array, order: int) -> Iterator[C
         yield [pa.repeat(language, len(ngrams)), ngrams, uses]
 
 
-def estimate_model(counts: DataFrame, order: int, resolution: int = 2_000_000) -> ByteModel:
+def estimate_model(counts: DataFrame, order: int, head_ngrams: int = HEAD_NGRAMS) -> ByteModel:
     """The model for partial `counts` of n-grams of `order` bytes.
 
-    Continuation counts, discounts and totals come from all n-grams. With L languages, an n-gram is stored if it
-    makes up L / `resolution` of its language; the mass of rarer ones goes to the shorter context. So the arrays
-    hold at most `resolution` n-grams of each order at any size of corpus, and probabilities still add up to 1.
+    Every n-gram is kept. At most `head_ngrams` of them are collected and broadcast; no result depends on how many.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}, not {order}")
@@ -103,9 +185,8 @@ def estimate_model(counts: DataFrame, order: int, resolution: int = 2_000_000) -
             ngrams = ngrams.unionByName(work.stage(_continuations(longest, order)))
 
         seen = F.array(*(F.count_if(F.col("count") == times) for times in range(5)))
-        summaries = ngrams.groupBy("language", "order").agg(seen.alias("seen"), F.sum("uses").alias("all_uses"))
+        summaries = ngrams.groupBy("language", "order").agg(seen.alias("seen"))
         summaries = work.stage(summaries.withColumn("discounts", _discounts(F.col("seen"))).drop("seen"))
-        min_share = summaries.count() / order / resolution
 
         context = F.col("ngram") % F.get(F.lit(LOW_BYTES[:MAX_ORDER].astype(np.int64) + 1), F.col("order") - 1)
         siblings = Window.partitionBy("language", "order", "context")
@@ -114,11 +195,12 @@ def estimate_model(counts: DataFrame, order: int, resolution: int = 2_000_000) -
             ngrams.join(summaries, ["language", "order"])
             .withColumn("context", context)
             .withColumn("own", discounted / F.sum("count").over(siblings))
-            .where(F.col("uses") >= min_share * F.col("all_uses"))
-            .select("language", "order", "ngram", "context", "own", (1 - F.sum("own").over(siblings)).alias("backoff"))
+            .withColumn("backoff", 1 - F.sum("own").over(siblings))
+            .select("language", "order", "ngram", "context", "own", "backoff", "uses")
         )
-        hashed = map_batches(stored, _hashed, "ngram long, own float, context long, backoff float")
-        model = _collect(work.stage(hashed), order)
+        hashed = map_batches(stored, _hashed, "ngram long, context long, own float, backoff float, uses long")
+        table = saved(hashed, "byte-model")
+    model = ByteModel(order, table, _collect_head(table, head_ngrams))
     pa.default_memory_pool().release_unused()
     return model
 
@@ -145,12 +227,15 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         for (language, order), rows in batch.to_pandas().groupby(["language", "order"]):
             ngrams, contexts = (_hash(language, order, rows[name].to_numpy(np.uint64)) for name in ("ngram", "context"))
-            yield [ngrams.view(np.int64), rows["own"].to_numpy(), contexts.view(np.int64), rows["backoff"].to_numpy()]
+            values = (rows[name].to_numpy() for name in ("own", "backoff", "uses"))
+            yield [ngrams.view(np.int64), contexts.view(np.int64), *values]
 
 
-def _collect(hashed: DataFrame, order: int) -> ByteModel:
-    ngrams, own, contexts, backoff = hashed.toArrow().columns
-    return ByteModel(order, HashArray.of(ngrams, own), HashArray.of(contexts, backoff))
+def _collect_head(table: DataFrame, size: int) -> Head:
+    in_head = most_used(table, size)
+    rest = KeyFilter.of(table.where(~in_head).select(F.explode(F.array("ngram", "context"))))
+    ngrams, own, contexts, backoff = table.where(in_head).select("ngram", "own", "context", "backoff").toArrow().columns
+    return Head(HashArray.of(ngrams, own), HashArray.of(contexts, backoff), rest)
 
 
 def _discounts(seen: Column) -> Column:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightspark.llm.tasks import MEGABYTE, Columns, map_batches, slices
@@ -102,7 +102,11 @@ def sum_over_keys(
 
 
 def _head(table: DataFrame, size: int) -> DataFrame:
-    """At most `size` of the most used short keys, chosen through a histogram of at most 512 levels of use."""
+    return table.where(most_used(table, size) & (F.octet_length(F.col("key").cast("string")) <= HEAD_KEY_BYTES))
+
+
+def most_used(table: DataFrame, size: int) -> Column:
+    """A condition that at most `size` of the rows with most `uses` meet, from a histogram of at most 512 levels."""
     level = F.floor(8 * F.log2("uses"))
     too_low = -1
     for this_level, keys in sorted(table.groupBy(level).count().collect(), reverse=True):
@@ -110,4 +114,4 @@ def _head(table: DataFrame, size: int) -> DataFrame:
         if size < 0:
             too_low = this_level
             break
-    return table.where((level > too_low) & (F.octet_length(F.col("key").cast("string")) <= HEAD_KEY_BYTES))
+    return level > too_low

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from flightspark.llm import kneser_ney
 from flightspark.llm.arrays import count_within, owners
 from flightspark.llm.corpus import documents, saved
-from flightspark.llm.tasks import MEGABYTE, Columns, map_batches, map_slices, slices
+from flightspark.llm.tasks import MEGABYTE, Columns, map_batches, slices
 from flightspark.llm.texts import BLANK, SPACED, Words, hash_spans, text_bytes, within_text
 from flightspark.operators.joins import lookup
 
@@ -24,9 +24,9 @@ SYMBOLS = b"#*$%&|<>"
 SLICE_BYTES = 4 * MEGABYTE
 
 _IS_SYMBOL = bytes(code in SYMBOLS for code in range(256))
-_SCORED = (
+_DESCRIBED = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "base_failed boolean, language string, perplexity double"
+    "base_failed boolean, language string"
 )
 
 
@@ -79,15 +79,12 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules(), language: str = "lang
     docs = documents(docs, F.coalesce(F.col(language).cast("string"), F.lit("")).alias("language"))
     half = F.xxhash64("text") < 0
     docs = docs.withColumns({"model": F.concat_ws(" ", half, "language"), "other": F.concat_ws(" ", ~half, "language")})
-    model = docs.sparkSession.sparkContext.broadcast(_train_on_prose(docs, rules))
 
-    def score(part: pa.RecordBatch) -> Columns:
+    def describe(part: pa.RecordBatch) -> Columns:
         measures = measure(part["text"])
-        own, other = (model.value.perplexities(part[name], part["text"]) for name in ("model", "other"))
-        perplexities = np.sqrt(own * other)
-        return [part["doc_id"], *measures, rules.base_failed(measures), part["language"], perplexities]
+        return [part["doc_id"], *measures, rules.base_failed(measures), part["language"]]
 
-    scored = saved(map_slices(docs, score, _SCORED, SLICE_BYTES), "perplexities")
+    scored = _train_on_prose(docs, rules).perplexities(docs, ["model", "other"], describe, _DESCRIBED, SLICE_BYTES)
     in_band = F.col("perplexity").between(F.col("lower_band"), F.col("upper_band"))
     judged = lookup(scored, saved(_bands(scored, rules), "perplexity-bands"), ["language"])
     return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(in_band, F.lit(False)))

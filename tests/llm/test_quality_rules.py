@@ -63,20 +63,36 @@ def model_of(spark, texts, **options):
     return kneser_ney.estimate_model(spark.createDataFrame(table), 4, **options)
 
 
-def test_perplexities_are_those_of_the_textbook_formula(spark):
+def perplexities(spark, model, asked):
+    docs = spark.createDataFrame([(n, *row) for n, row in enumerate(asked)], "n long, language string, text string")
+    scored = model.perplexities(docs.coalesce(2), ["language"], lambda part: [part["n"]], "n long")
+    return [row.perplexity for row in sorted(scored.collect())]
+
+
+@pytest.mark.parametrize("head_ngrams", [0, 200, kneser_ney.HEAD_NGRAMS])
+def test_perplexities_are_those_of_the_textbook_formula(spark, head_ngrams):
     train = {"aa": [prose(40, seed) for seed in range(8)], "bb": [prose(90, 1, OTHER_SYLLABLES), ""]}
-    asked = [(language, text) for language in train for text in [prose(30, 50), *ODD_TEXTS[1:7]]]
-    found = model_of(spark, train).perplexities(*map(pa.array, zip(*asked, ("unseen", "text"))))
+    asked = [(language, text) for text in [prose(30, 50), *ODD_TEXTS[1:7]] for language in train]
+    found = perplexities(spark, model_of(spark, train, head_ngrams=head_ngrams), [*asked, ("unseen", "text")])
     expected = [plain_perplexity(train[language], text, 4) for language, text in asked]
     assert found == pytest.approx([*expected, 255], rel=1e-5)
 
 
-def test_a_pruned_model_is_bounded_and_still_adds_up_to_one(spark):
-    model = model_of(spark, {"aa": [prose(2000, 1)]}, resolution=200)
-    assert 20 < len(model.own.hashes) <= 4 * 200 and (model.own.hashes[1:] > model.own.hashes[:-1]).all()
-    for context in (b" ka", b"kal", b"zzz", b"\xff\xff\xff"):
-        ngrams = np.array([int.from_bytes(context + bytes([last]), "little") for last in range(255)], np.uint64)
-        assert model.probabilities("aa", ngrams, 4).sum() == pytest.approx(1, rel=1e-5)
+def test_an_ngram_seen_once_in_millions_is_kept(spark):
+    train = ["up and down " * 200_000, "quixotic"]
+    found = perplexities(spark, model_of(spark, {"aa": train}), [("aa", "quixotic")])
+    assert found == pytest.approx([plain_perplexity(train, "quixotic", 4)], rel=1e-5)
+
+
+def test_the_head_is_bounded_and_the_model_adds_up_to_one(spark):
+    model = model_of(spark, {"aa": [prose(2000, 1)]}, head_ngrams=200)
+    hashes = model.head.own.hashes
+    assert 20 < len(hashes) <= 200 < model.table.count() and (hashes[1:] > hashes[:-1]).all()
+    contexts = (b" ka", b"kal", b"zzz", b"\xff\xff\xff")
+    asked = [("aa", int.from_bytes(context + bytes([last]), "little")) for context in contexts for last in range(255)]
+    found = model.probabilities(spark.createDataFrame(asked, "language string, asked long"))
+    totals = found.groupBy(found["asked"] % 2**24).sum("probability").collect()
+    assert [total for _, total in totals] == pytest.approx([1] * len(contexts), rel=1e-5)
 
 
 def test_each_language_has_its_own_band(spark):
