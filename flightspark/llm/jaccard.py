@@ -46,6 +46,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         return saved(relabel(relabel(members, "component_id", roots), "component_id", merged), "near-duplicates")
 
 
+def linked_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The columns of `near_duplicate_groups` and each document's `n_links`, from all the links of `similar_pairs`."""
+    links, members = similar_pairs(docs, words, percent)
+    with Workspace(docs.sparkSession) as work:
+        roots = smallest_reachable(links, work)
+        groups = relabel(members.withColumnRenamed("leader", "component_id"), "component_id", roots)
+        return saved(groups.join(count_links(links, members), "doc_id"), "linked-groups")
+
+
 def similar_pairs(docs: DataFrame, words: int = 5, percent: int = 80) -> tuple[DataFrame, DataFrame]:
     """Every link between different sets, and which documents have each set.
 

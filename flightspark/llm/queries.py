@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flightspark.llm.classifier import train_classifier
 from flightspark.llm.corpus import configure, fold, saved
 from flightspark.llm.decontamination import contamination_report
-from flightspark.llm.jaccard import near_duplicate_groups
+from flightspark.llm.jaccard import linked_groups
 from flightspark.llm.license_texts import CORE_NAMES, TEMPLATES
 from flightspark.llm.licenses import scan_licenses
 from flightspark.llm.packing import pack_documents
@@ -62,8 +62,8 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group of near copies, linked by a Jaccard similarity of 0.8 over five-word shingles."""
-    return near_duplicate_groups(_start(spark, folder))
+    """Each document's group of near copies and number of links, at a Jaccard similarity of 0.8 over five words."""
+    return linked_groups(_start(spark, folder))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

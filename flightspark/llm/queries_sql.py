@@ -20,8 +20,10 @@ links AS (
     WHERE 100 * shared.n >= 80 * (a.n + b.n - shared.n)),
 reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents
-    UNION SELECT doc_id, links.other FROM reached JOIN links ON links.one = reached.other)
-SELECT doc_id, n AS n_shingles, min(other) AS component_id FROM reached JOIN sizes USING (doc_id) GROUP BY ALL
+    UNION SELECT doc_id, links.other FROM reached JOIN links ON links.one = reached.other),
+degrees AS (SELECT one AS doc_id, count(*) AS degree FROM links WHERE one <> other GROUP BY ALL)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id, coalesce(degree, 0) AS n_links
+FROM reached JOIN sizes USING (doc_id) LEFT JOIN degrees USING (doc_id) GROUP BY ALL
 """
 
 ARCHIVED_PAGES = """

@@ -34,6 +34,15 @@ def test_query_matches_its_sql(spark, data, query):
     assert_same_rows(query(spark, data), connect(data).sql(STATEMENTS[query]).to_arrow_table())
 
 
+def test_near_duplicates_counts_every_link_inside_a_group(spark, tmp_path):
+    words = [f"w{n}" for n in range(80)]
+    texts = [*(" ".join(words[at : at + 60]) for at in (0, 0, 2, 4, 10)), "something else", "", None]
+    corpus(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(queries.near_duplicates(spark, str(tmp_path)).collect())
+    assert [row.component_id for row in found] == [0, 0, 0, 0, 0, 5, 6, 7]
+    assert [row.n_links for row in found] == [3, 3, 3, 4, 1, 0, 0, 0]
+
+
 def test_the_licence_lines_are_labelled(spark, data):
     lines = {
         "GNU General Public License": ("gpl", "gpl"),
