@@ -96,7 +96,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "query": dict(choices=QUERIES, metavar="query", help="one of the names that `queries` lists"),
     "job": dict(choices=STREAMS),
     "table": dict(choices=STORED_TABLES),
-    "dumps": dict(help="folder with one <table>.csv per tracking table"),
+    "dumps": dict(help="folder with a <table>.csv, or a folder <table> of CSV files, per tracking table"),
     "destination": dict(help="folder for the exports"),
     "callsign": dict(),
     "callsigns": dict(nargs="+"),

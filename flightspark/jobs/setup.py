@@ -12,6 +12,7 @@ from flightspark.session import side_jobs
 from flightspark.sources import geography
 from flightspark.sources.dumps import read_dump
 from flightspark.sources.files import table_path
+from flightspark.sources.folders import Folder
 from flightspark.sources.store import Store
 from flightspark.tables import AIRPORTS, COUNTRIES, LONG, TEXT, TRACKING_TABLES, Table, record
 
@@ -39,11 +40,17 @@ def initialize_store(store: Store, folder: str, tables: Iterable[Table] = TRACKI
 
 
 def import_dumps(store: Store, folder: str) -> None:
-    """Create the tracking tables that the store lacks from database dumps named `<table>.csv`."""
+    """Create the tracking tables that the store lacks from database dumps named `<table>.csv` or `<table>`.
+
+    Each is a file, or a folder of files that are parsed side by side. A table must not have a dump under both names.
+    """
     with store.transaction() as change:
         for table in TRACKING_TABLES:
             if not change.has(table):
-                change.replace(table, read_dump(store.spark, f"{folder}/{table.name}.csv", table))
+                names = Folder(store.spark, folder).names(f"{{{table.name},{table.name}.csv}}") or [f"{table.name}.csv"]
+                if len(names) > 1:
+                    raise ValueError(f"{folder} has two dumps of {table.name}")
+                change.replace(table, read_dump(store.spark, f"{folder}/{names[0]}", table))
 
 
 def describe_store(store: Store) -> DataFrame:

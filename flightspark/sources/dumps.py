@@ -13,8 +13,12 @@ OPTIONAL_COLUMNS = {"observed_at"}
 
 
 def read_dump(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read what `COPY <table> TO ... CSV HEADER` wrote. Columns go by name; a value of the wrong type is an error."""
-    return conform(csv_reader(spark).csv(path), table)
+    """Read what `COPY <table> TO ... CSV HEADER` wrote. Columns go by name; a value of the wrong type is an error.
+
+    Fields may hold line breaks, so one task parses a whole file. Give a large table as a folder of files, one per
+    id range or day. They must all have the same header; a file with another one is an error.
+    """
+    return conform(csv_reader(spark).csv(path, enforceSchema=False), table)
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:

@@ -183,6 +183,28 @@ def test_a_store_from_database_dumps(spark, store, tmp_path):
         read_dump(spark, str(tmp_path / "flight_static.csv"), LEGS)
 
 
+def test_a_dump_may_be_a_folder_of_files(spark, store, tmp_path):
+    for table in (LEGS, POSITIONS):
+        (tmp_path / f"{table.name}.csv").write_text(f"{','.join(table.columns)}\n")
+    parts = tmp_path / ROUTES.name
+    parts.mkdir()
+    for n in range(3):
+        (parts / f"{n}.csv").write_text(",".join(ROUTES.columns) + f'\nAFR{n},"two\nlines",,BBB,t\n')
+
+    setup.import_dumps(store, str(tmp_path))
+
+    expected = [route(f"AFR{n}", airline_name="two\nlines", origin_code=None) for n in range(3)]
+    assert sorted(rows_of(store.read(ROUTES)), key=lambda row: row["callsign"]) == expected
+    assert read_dump(spark, str(parts), ROUTES).rdd.getNumPartitions() > 1
+
+
+def test_the_files_of_a_dump_must_agree_on_their_header(spark, tmp_path):
+    for name, codes in {"one": "origin_code,destination_code", "two": "destination_code,origin_code"}.items():
+        (tmp_path / f"{name}.csv").write_text(f"callsign,airline_name,{codes},commercial_flight\n{name},,AAA,BBB,t\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_dump(spark, str(tmp_path), ROUTES).collect()
+
+
 def test_csv_export_loses_nothing_and_replaces_the_last(spark, tmp_path):
     texts = [
         None,
