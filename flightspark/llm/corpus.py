@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +57,13 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return kept.join(gone, kept["doc_id"] == gone["doc_id"], "left_anti")
 
 
+def lower_ascii(text: Column | str) -> Column:
+    """`text` with A to Z lower-cased, and no other letter."""
+    # `lower` is much the faster, but would also change letters beyond ASCII.
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 def fold() -> Column:
     """A document's fold from 0 to 4, for holding documents out: the CRC-32 of its id as text, modulo 5."""
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS

@@ -15,11 +15,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightspark.llm.corpus import saved, unique_documents
+from flightspark.llm.corpus import lower_ascii, saved, unique_documents
 from flightspark.operators.joins import lookup
 
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
-UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BROADCAST_WINDOWS = 5_000_000
 
 
@@ -61,10 +60,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = 10
 
 
 def _words() -> Column:
-    # `lower` is much the faster, but would also change letters beyond ASCII.
-    is_ascii = F.octet_length("text") == F.length("text")
-    lowered = F.when(is_ascii, F.lower("text")).otherwise(F.translate("text", UPPER_CASE, UPPER_CASE.lower()))
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    return F.regexp_extract_all(lower_ascii("text"), F.lit(WORD), 0)
 
 
 def _gram_hashes(gram: int) -> Column:

@@ -34,6 +34,12 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_main_input(spark: SparkSession, folder: str, name: str = "documents", key: str = "doc_id") -> DataFrame:
+    """Set the session up, and read the table that a query works through, spread over all cores by `key`."""
+    configure(spark)
+    return spread(read_input(spark, folder, name), key)
+
+
 def quality_score(docs: DataFrame, labels: DataFrame) -> Column:
     """The score of a row of `docs` under a classifier that has learnt from the `labels` outside the test fold."""
     metadata = [name for name in docs.columns if name == "n_chars"]
@@ -48,7 +54,7 @@ def pack_for_training(docs: DataFrame) -> DataFrame:
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's licences, and how often and where it names one of the four most common."""
     core = [TEMPLATES.index(name) for name in CORE_NAMES]
-    scanned = scan_licenses(_start(spark, folder))
+    scanned = scan_licenses(read_main_input(spark, folder))
     return scanned.withColumn("base", F.filter("spans", lambda span: span["template"].isin(core))).select(
         "doc_id",
         "n_words",
@@ -63,17 +69,17 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies and number of links, at a Jaccard similarity of 0.8 over five words."""
-    return linked_groups(_start(spark, folder))
+    return linked_groups(read_main_input(spark, folder))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return pack_for_training(_start(spark, folder))
+    return pack_for_training(read_main_input(spark, folder))
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under a suffix tree learnt from four fifths of the documents."""
-    docs, held_out = _start(spark, folder), fold() == LANGUAGE_MODEL_TEST_FOLD
+    docs, held_out = read_main_input(spark, folder), fold() == LANGUAGE_MODEL_TEST_FOLD
     tree = train_suffix_tree(docs.where(~held_out))
     train_tokens = F.lit(tree.tokens).cast("long").alias("train_tokens")
     return tree.score(docs).select(
@@ -83,7 +89,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is to be of good quality, and whether that is enough to keep it."""
-    docs = _start(spark, folder)
+    docs = read_main_input(spark, folder)
     score = quality_score(docs, read_input(spark, folder, "labels"))
     scored = docs.select("doc_id", (fold() == CLASSIFIER_TEST_FOLD).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
@@ -91,14 +97,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts and perplexity, and whether the quality rules keep it."""
-    judged = judge_quality(_start(spark, folder))
+    judged = judge_quality(read_main_input(spark, folder))
     return judged.select("doc_id", *Measures._fields, "base_failed", "kept", "perplexity", "lower_band", "upper_band")
 
 
 def archived_pages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write all pages as WARC archives, and report each record as it is read back, following revisits."""
     out = out or new_folder(spark, "archives")
-    write_archives(_start(spark, folder, "pages", "page_id"), out)
+    write_archives(read_main_input(spark, folder, "pages", "page_id"), out)
     measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
     records = saved(read_archives(spark, out).withColumns(measures).drop("file", "url", "payload"), "records")
     is_response = F.col("record_type") == "response"
@@ -111,7 +117,7 @@ def archived_pages(spark: SparkSession, folder: str, out: str | None = None) ->
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words lie in ten-word passages of benchmark items, and a digest of those items."""
-    return contamination_report(_start(spark, folder), read_input(spark, folder, "benchmark")).select(
+    return contamination_report(read_main_input(spark, folder), read_input(spark, folder, "benchmark")).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -124,18 +130,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def token_file_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write all documents' token ids as Arrow files, and report each document's place and checksum from them."""
     out = out or new_folder(spark, "tokens")
-    write_token_files(_start(spark, folder), out, tokenizer_file(WORD_TOKENIZER), end_id=1)
+    write_token_files(read_main_input(spark, folder), out, tokenizer_file(WORD_TOKENIZER), end_id=1)
     n_tokens = (F.length("ids") / 4).cast("long").alias("n_tokens")
     return read_documents(spark, out).select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
 
 
 def token_counts(spark: SparkSession, folder: str, limit: int = 512) -> DataFrame:
     """Each document's bytes and byte-level tokens, and whether it has more tokens than `limit`."""
-    counted = count_tokens(_start(spark, folder), tokenizer_file(BYTE_TOKENIZER))
+    counted = count_tokens(read_main_input(spark, folder), tokenizer_file(BYTE_TOKENIZER))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
-
-
-def _start(spark: SparkSession, folder: str, name: str = "documents", key: str = "doc_id") -> DataFrame:
-    """Set the session up, and read a query's main table."""
-    configure(spark)
-    return spread(read_input(spark, folder, name), key)
