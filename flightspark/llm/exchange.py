@@ -1,26 +1,37 @@
 """Shuffling one entry per word of a corpus in packed cells, at a fraction of the cost of one row each.
 
 *Entries* are the rows of a matrix of unsigned 64-bit numbers whose first column is a hash, the key. The range
-of the keys is cut into *buckets*, and a *cell* is what one block of entries holds for one bucket. Spark shuffles
+of the hashes is cut into *buckets*, and a *cell* is what one block of entries holds for one bucket. Spark shuffles
 and groups the cells. Both sides work block by block, so a hot key never has to fit in memory.
+
+A block is never cut into more than `FAN_OUT` cells, so cells do not dwindle as the corpus grows. With more buckets
+than that, a cell first goes to a range of buckets, where it is merged with others and cut again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from flightspark.llm.arrays import run_bounds
+from flightspark.llm.arrays import mix, run_bounds
 from flightspark.llm.tasks import Columns, arrow_schema, map_batches
 
 BLOCK_ENTRIES = 2**20
 BUCKET_ENTRIES = 2**19
+FAN_OUT = 2**14
 CELLS = "bucket long, cell binary"
 
+# Gives each entry the hash that chooses its bucket, where that is not its key.
+Route = Callable[[np.ndarray], np.ndarray]
+Work = Callable[[int, Iterator[np.ndarray]], Iterable[Columns]]
+
 
 def bucket_count(rows: DataFrame, entries: int) -> int:
     """How many buckets it takes for so many `entries` to fit in memory bucket by bucket, and to use every core."""
@@ -28,7 +39,7 @@ def bucket_count(rows: DataFrame, entries: int) -> int:
 
 
 def entries_of(*columns: np.ndarray) -> np.ndarray:
-    """Entries from their columns of 64-bit integers."""
+    """Entries from their columns of 64-bit numbers."""
     return np.stack([column.view(np.uint64) for column in columns], axis=1)
 
 
@@ -51,69 +62,94 @@ def by_key(entries: np.ndarray) -> np.ndarray:
 
 
 def pack(entries: np.ndarray) -> bytes:
-    """A cell: the gaps between sorted keys and the other columns, like bytes together so that they compress."""
+    """A cell: its width, then the gaps between keys and the other columns, like bytes together so that they compress."""
     gaps = entries.copy()
     gaps[1:, 0] -= entries[:-1, 0]
-    return gaps.view(np.uint8).T.tobytes()
+    return bytes([entries.shape[1]]) + gaps.view(np.uint8).T.tobytes()
 
 
-def unpack(cell: pa.Buffer | bytes, width: int) -> np.ndarray:
-    """The entries of a cell that has `width` columns."""
-    entries = np.frombuffer(cell, np.uint8).reshape(8 * width, -1).T.copy().view(np.uint64)
+def unpack(cell: pa.Buffer | bytes) -> np.ndarray:
+    """The entries of a cell."""
+    content = np.frombuffer(cell, np.uint8)
+    entries = content[1:].reshape(8 * int(content[0]), -1).T.copy().view(np.uint64)
     entries[:, 0] = np.cumsum(entries[:, 0])
     return entries
 
 
-def scatter(entries: np.ndarray, buckets: int) -> Columns:
+def scatter(entries: np.ndarray, buckets: int, route: Route | None = None, hop: int = 0) -> Columns:
     """The `CELLS` of a block whose entries are in the order of their keys."""
-    bucket = (entries[:, 0] >> 32) * np.uint64(buckets) >> 32
-    bounds = run_bounds(bucket)
-    return [bucket[bounds[:-1]].view(np.int64), [pack(entries[first:last]) for first, last in pairwise(bounds)]]
+    stride = _strides(buckets)[hop]
+    targets = (((route(entries) if route else entries[:, 0]) >> 32) * np.uint64(buckets) >> 32) // stride
+    if route:
+        order = np.argsort((targets % FAN_OUT).astype(np.uint16), kind="stable")
+        entries, targets = entries.take(order, axis=0), targets[order]
+    bounds = run_bounds(targets)
+    return [targets[bounds[:-1]].view(np.int64) * stride, [pack(entries[first:last]) for first, last in pairwise(bounds)]]
 
 
-def gather(
-    cells: DataFrame, width: int, work: Callable[[int, Iterator[np.ndarray]], Iterable[Columns]], schema: str
-) -> DataFrame:
-    """Apply `work` to each bucket's number and blocks of entries."""
-    fields = arrow_schema(schema)
+def pass_on(entries: np.ndarray, buckets: int) -> Columns:
+    """A cell of `entries` that need not meet any others. They reach the receiver in a negative bucket."""
+    return [[-1 - int(mix(entries[0]).sum()) % buckets], [pack(entries)]]
 
-    def task(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (unpack(cell.as_buffer(), width) for batch in batches for cell in batch["cell"])
-        for columns in work(key[0].as_py(), in_blocks(parts)):
-            yield pa.record_batch(list(columns), schema=fields)
 
-    return cells.groupBy("bucket").applyInArrow(task, schema)
+def gather(cells: DataFrame, buckets: int, work: Work, schema: str, route: Route | None = None) -> DataFrame:
+    """Apply `work` to each bucket's number and blocks of entries. `buckets` and `route` are as in `scatter`."""
+    return _apply(_relayed(cells, buckets, route).groupBy("bucket"), work, schema)
 
 
-def add_counts(
-    rows: DataFrame,
-    count: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]],
-    finish: Callable[[np.ndarray], Columns],
-    schema: str,
-    *,
-    width: int,
+def meet(
+    table: DataFrame,
+    cells: DataFrame,
     buckets: int,
+    work: Callable[[int, np.ndarray | None, Iterator[np.ndarray]], Iterable[Columns]],
+    schema: str,
 ) -> DataFrame:
-    """Add up the entries that `count` yields for each partition, and `finish` the totals of each bucket.
+    """Like `gather`, but `work` also gets all the entries that the cells of a `table` have in the bucket, or None."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        rows = (
+            row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["side"].to_pylist(), batch["cell"])
+        )
+        for bucket, of_bucket in groupby(rows, itemgetter(0)):
+            held = None
+            for side, of_side in groupby(of_bucket, itemgetter(1)):
+                parts = (unpack(cell.as_buffer()) for _, _, cell in of_side)
+                if side == 0:
+                    held = np.concatenate(list(parts))
+                else:
+                    yield from work(bucket, held, in_blocks(parts))
 
-    An entry is a key, a count and further columns that depend on the key alone.
-    """
+    first, second = (_relayed(one, buckets).withColumn("side", F.lit(side)) for side, one in enumerate([table, cells]))
+    return map_batches(first.union(second).repartition("bucket").sortWithinPartitions("bucket", "side"), task, schema)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (scatter(_totals(block), buckets) for block in in_blocks(count(batches)))
 
-    def receive(_: int, blocks: Iterator[np.ndarray]) -> Iterator[Columns]:
-        totals = np.empty((0, width), np.uint64)
+def _strides(buckets: int) -> list[int]:
+    """For each hop, how many buckets a cell is addressed to."""
+    strides = [1]
+    while strides[0] * FAN_OUT < buckets:
+        strides.insert(0, strides[0] * FAN_OUT)
+    return strides
+
+
+def _relayed(cells: DataFrame, buckets: int, route: Route | None = None) -> DataFrame:
+    """Cells for single buckets. The senders share a range out in as many lanes as it has buckets."""
+
+    def forward(hop: int, bucket: int, blocks: Iterator[np.ndarray]) -> Iterator[Columns]:
         for block in blocks:
-            totals = _totals(np.concatenate([totals, block]))
-        yield finish(totals.view(np.int64))
+            yield scatter(by_key(block), buckets, route, hop) if bucket >= 0 else [[bucket], [pack(block)]]
 
-    return gather(map_batches(rows, send, CELLS), width, receive, schema)
+    for hop, stride in enumerate(_strides(buckets)[:-1], 1):
+        lanes = cells.withColumn("lane", F.spark_partition_id() % stride).groupBy("bucket", "lane")
+        cells = _apply(lanes, partial(forward, hop), CELLS)
+    return cells
 
 
-def _totals(entries: np.ndarray) -> np.ndarray:
-    order = np.argsort(entries[:, 0])
-    firsts = run_bounds(entries[:, 0][order])[:-1]
-    totals = entries.take(order[firsts], axis=0)
-    totals[:, 1] = np.add.reduceat(entries[:, 1][order], firsts)
-    return totals
+def _apply(groups: GroupedData, work: Work, schema: str) -> DataFrame:
+    fields = arrow_schema(schema)
+
+    def task(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (unpack(cell.as_buffer()) for batch in batches for cell in batch["cell"])
+        for columns in work(key[0].as_py(), in_blocks(parts)):
+            yield pa.record_batch(list(columns), schema=fields)
+
+    return groups.applyInArrow(task, schema)

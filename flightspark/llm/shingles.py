@@ -49,12 +49,11 @@ def shared_grams(docs: DataFrame, words: int, total_size: int) -> DataFrame:
             undecided, common = _set_common_aside(block)
             yield exchange.scatter(undecided, buckets)
             if len(common):
-                # These need not meet. They go to a negative bucket, chosen by one of their documents.
-                yield [[-1 - int(mix(common[:1, 1])[0]) % buckets], [exchange.pack(common)]]
+                yield exchange.pass_on(common, buckets)
 
     # A fixed order of rows makes a repeated task set the same entries aside.
     cells = map_batches(docs.sortWithinPartitions("doc_id"), send, exchange.CELLS)
-    grams = exchange.gather(cells, 2, _name_grams, "gram long, doc_id long")
+    grams = exchange.gather(cells, buckets, _name_grams, "gram long, doc_id long")
     return grams.groupBy("doc_id", "gram").agg(F.count("*").alias("weight"))
 
 

@@ -11,34 +11,34 @@ Every other context takes one count from each of its followers and shares that m
 
 A token is scored by the longest of its contexts in the tree. In logarithms that is a sum along the path from the
 root: each context adds its `escape`, log(followers / total), and a `lift` if it has seen the token more than once.
+A context and a follower make an n-gram, which is a context of the next token. So one `gain` for each n-gram, its
+lift plus its escape, is all that scoring has to look up.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightspark.llm import exchange
-from flightspark.llm.arrays import GOLDEN, mix, owners, places
+from flightspark.llm.arrays import GOLDEN, owners, places, run_bounds
 from flightspark.llm.corpus import Workspace, documents, saved, unique_documents
-from flightspark.llm.lookups import HEAD_KEYS, KeyFilter, Keys, sum_over_keys
-from flightspark.llm.tasks import MEGABYTE, Columns, map_slices, slices
+from flightspark.llm.lookups import HEAD_KEYS, KeyFilter, Keys, sum_over_hashes
+from flightspark.llm.tasks import Columns, map_batches, map_slices, slices
 from flightspark.llm.texts import SPACED_LOWER, Words
 
 ROOT = 0
 END = GOLDEN
-# Stands for a token in the key of a context's escape.
-ESCAPE = 0x2545F4914F6CDD1D
-SLICE_BYTES = 2 * MEGABYTE
+# The followers of a context that occurs more often than this are spread over all buckets.
+HOT_TOTAL = exchange.BUCKET_ENTRIES // 8
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class SuffixTree:
     """A trained model.
 
     Both tables grow with the corpus and stay distributed. `contexts` has each hash as `context`, with `depth` and
-    `escape` among its columns. The `key` of `table` is the hash of a token, or `ESCAPE`, XOR that of a context.
+    `escape` among its columns. The `key` of `table` is the hash of an n-gram, and every suffix of one is there too.
     """
 
     contexts: DataFrame
@@ -58,196 +58,183 @@ class SuffixTree:
         """Each document's `doc_id`, `n_tokens`, `n_known` (seen in training) and log10 probability.
 
         That is `score` under the tree and `base_score` under its root alone. A null or empty text has just the end
-        token. Repeated and null ids are treated as in `unique_documents`; see `sum_over_keys` for `head_keys`.
+        token, and a very long one takes some thirty times its size in memory. Repeated and null ids are treated as
+        in `unique_documents`; see `sum_over_hashes` for `head_keys`.
         """
-        broadcast = docs.sparkSession.sparkContext.broadcast
-        in_tree = broadcast(KeyFilter.of(self.contexts.select("context")))
-        in_table = broadcast(KeyFilter.of(self.table.select("key")))
+        in_table = docs.sparkSession.sparkContext.broadcast(KeyFilter.of(self.table.select("key")))
         max_depth = self.contexts.agg(F.max("depth")).first()[0] or 0
 
         def keys_of(texts: pa.Array) -> Keys:
             tokens, bounds = _tokens(texts)
-            owner = owners(bounds)
-            asking, keys = [owner], [tokens]
-            # A context that passes the filter by chance has no keys in the table, and so adds nothing.
-            for step in _descend(tokens, bounds, max_depth, in_tree.value.may_hold):
-                followers = tokens[step.at] ^ step.contexts
-                possible = in_table.value.may_hold(followers)
-                asking += [owner[step.at], owner[step.at[possible]]]
-                keys += [ESCAPE ^ step.contexts, followers[possible]]
-            return Keys(np.concatenate(asking), pa.array(np.concatenate(keys)), [np.diff(bounds)])
-
-        sums = sum_over_keys(unique_documents(docs), keys_of, ["n_tokens"], self.table, head_keys)
+            place, found = places(bounds), [(np.arange(len(tokens)), tokens)]
+            for depth in range(1, max_depth + 1):
+                at, suffixes = found[-1]
+                ngrams = suffixes ^ _rotated(tokens.take(at - depth, mode="wrap"), depth)
+                possible = np.flatnonzero((place[at] >= depth - 1) & in_table.value.may_hold(ngrams))
+                found.append((at[possible], ngrams[possible]))
+            at, ngrams = map(np.concatenate, zip(*found))
+            return Keys(owners(bounds)[at], pa.array(ngrams.view(np.int64)), [np.diff(bounds)])
+
+        sums = sum_over_hashes(unique_documents(docs), keys_of, ["n_tokens"], self.table, head_keys)
         base = F.col("root_lift") - F.col("n_tokens") * math.log10(2 * self.tokens + self.vocabulary + 1)
         return sums.select(
             "doc_id",
             F.col("n_tokens").cast("long"),
             F.col("known").cast("long").alias("n_known"),
             base.alias("base_score"),
-            (base + F.col("escape") + F.col("lift")).alias("score"),
+            (base + F.col("gain")).alias("score"),
         )
 
 
 def train_suffix_tree(
-    docs: DataFrame, max_depth: int = 3, min_share: float = 0.0, min_count: int = 8, min_divergence: float = 0.01
+    docs: DataFrame, max_depth: int = 3, min_count: int = 8, min_divergence: float = 0.01
 ) -> SuffixTree:
     """Learn a tree from every token of every row of `docs`. No rows give a root for which all tokens are unknown.
 
     Every context of up to `max_depth` tokens that is seen `min_count` times is tested, at any size of corpus.
-    A caller who wants a coarser model can also ask that it comes before `min_share` of all tokens.
     It passes if its Kullback-Leibler divergence from its parent, in log10 units, is at least `min_divergence`.
     Each occurrence is left out of the counts that predict it, so that sparse counts do not pass by chance.
     The suffixes of a context that passes are kept too.
+
+    The tree grows one depth at a time, since the frequent n-grams of one depth are the contexts of the next.
     """
+    if max_depth < 1 or min_count < 2:
+        raise ValueError(f"cannot test contexts of depth {max_depth} that are seen {min_count} times")
     docs = documents(docs)
     sizes = map_slices(docs, lambda part: [Words.of(part["text"], SPACED_LOWER).counts + 1], "tokens long")
     tokens = sizes.agg(F.sum("tokens")).first()[0] or 0
-    needed = max(min_share * tokens, min_count)
+    buckets = exchange.bucket_count(docs, tokens)
+    uses, root_hash = F.col("uses"), F.lit(ROOT).cast("long")
     with Workspace(docs.sparkSession) as work:
-        frequent = KeyFilter.of(work.stage(_frequent_contexts(docs, tokens, max_depth, needed)))
-        counts = work.stage(_count_followers(docs, tokens, frequent, max_depth))
-        root = counts.where(F.col("context") == ROOT)
+        only_root = docs.sparkSession.range(0, 1, 1, 1).select(root_hash.alias("context"), F.lit(tokens).alias("total"))
+        root = work.stage(_count_followers(docs, only_root, 0, buckets).select(F.col("token").alias("key"), uses))
         vocabulary = root.count()
-        tested = work.stage(_describe_contexts(counts).where(F.col("total") >= needed))
-
-        levels = [root.withColumn("probability", (2 * F.col("uses") + 1) / (2 * tokens + vocabulary + 1))]
-        for depth in range(1, max(max_depth, 1) + 1):
-            levels.append(work.stage(_smooth(counts, tested.where(F.col("depth") == depth), levels[-1])))
-        smoothed = reduce(DataFrame.union, levels[1:])
-        contexts = saved(_divergent(tested, smoothed, max_depth, min_divergence, work), "suffix-tree-contexts")
-
-        zero, escape_key = F.lit(0.0), F.col("context").bitwiseXOR(ESCAPE)
-        table = (
-            root.select("key", "uses", F.lit(1), F.log10(2 * F.col("uses") + 1), zero, zero)
-            .union(smoothed.join(contexts, "context", "left_semi").select("key", "uses", F.lit(0), zero, "lift", zero))
-            .union(contexts.select(escape_key, "total", F.lit(0), zero, zero, "escape"))
-        )
-        table = saved(table.toDF("key", "uses", "known", "root_lift", "lift", "escape"), "suffix-tree")
+        ngrams = root.withColumns({"suffix": root_hash, "probability": (2 * uses + 1) / (2 * tokens + vocabulary + 1)})
+        levels = []
+        for depth in range(1, max_depth + 1):
+            levels.append(_grow(docs, ngrams, depth, min_count, buckets, work))
+            ngrams = levels[-1].ngrams
+
+        kept = _divergent(levels, min_divergence, work)
+        contexts = saved(reduce(DataFrame.union, kept), "suffix-tree-contexts")
+        lifted = (level.ngrams.join(chosen, "context", "left_semi") for level, chosen in zip(levels, kept))
+        values = [root.select("key", uses, F.lit(1), F.log10(2 * uses + 1), F.lit(0.0))]
+        values += [ngrams.select("key", uses, F.lit(0), F.lit(0.0), "lift") for ngrams in lifted]
+        values = reduce(DataFrame.union, values).toDF("key", "uses", "known", "root_lift", "gain")
+        # Only a frequent n-gram can be a context, so the others need not meet the escapes.
+        escapes = contexts.select("context", "total", F.lit(0), F.lit(0.0), "escape")
+        merged = values.where(uses >= min_count).union(escapes).groupBy("key")
+        merged = merged.agg(F.max(uses), F.max("known"), F.sum("root_lift"), F.sum("gain"))
+        table = saved(values.where(uses < min_count).union(merged), "suffix-tree")
     return SuffixTree(contexts, table, tokens, vocabulary)
 
 
-class _Step(NamedTuple):
-    """The tokens, by where they are `at`, whose context of one depth is wanted; its hash and its parent's."""
+class _Level(NamedTuple):
+    """The frequent `contexts` of one depth, and the `ngrams` that they make with their repeated followers."""
 
-    at: np.ndarray
-    contexts: np.ndarray
-    parents: np.ndarray
+    contexts: DataFrame
+    ngrams: DataFrame
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all texts in a ring, so that an end token stands before each text, and their bounds."""
     words = Words.of(texts, SPACED_LOWER)
-    return np.insert(words.hashes, words.bounds[1:], END).view(np.int64), words.bounds + np.arange(len(texts) + 1)
-
-
-def _descend(
-    tokens: np.ndarray, bounds: np.ndarray, max_depth: int, wanted: Callable[[np.ndarray], np.ndarray]
-) -> Iterator[_Step]:
-    """Lengthen the context of every token for as long as it is `wanted`."""
-    at, contexts, place = np.arange(len(tokens)), np.full(len(tokens), ROOT), places(bounds)
-    for depth in range(1, max_depth + 1):
-        # One step before a text lies the end of another; before the first, at -1, that of the last.
-        long_enough = place[at] >= depth - 1
-        at, parents = at[long_enough], contexts[long_enough]
-        contexts = mix((parents + tokens[at - depth]).view(np.uint64)).view(np.int64)
-        found = np.flatnonzero(wanted(contexts))
-        at, contexts = at[found], contexts[found]
-        yield _Step(at, contexts, parents[found])
-
-
-def _frequent_contexts(docs: DataFrame, tokens: int, max_depth: int, needed: float) -> DataFrame:
-    """Each `context` that the whole corpus has at least `needed` times."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for part in slices(batches, SLICE_BYTES):
-            for step in _descend(*_tokens(part["text"]), max_depth, np.ones_like):
-                yield exchange.entries_of(*np.unique(step.contexts, return_counts=True))
-
-    def finish(totals: np.ndarray) -> Columns:
-        return [totals[totals[:, 1] >= needed, 0]]
-
-    buckets = exchange.bucket_count(docs, tokens * max_depth)
-    return exchange.add_counts(docs, count, finish, "context long", width=2, buckets=buckets)
+    return np.insert(words.hashes, words.bounds[1:], END), words.bounds + np.arange(len(texts) + 1)
+
+
+def _rotated(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return hashes << bits | hashes >> 64 - bits
+
+
+def _followed(context: str, token: str) -> Column:
+    """The hash of an n-gram: the XOR of its tokens' hashes, each rotated by one bit for every token after it."""
+    return F.shiftleft(context, 1).bitwiseOR(F.shiftrightunsigned(context, 63)).bitwiseXOR(F.col(token))
+
+
+def _grow(docs: DataFrame, shorter: DataFrame, depth: int, min_count: int, buckets: int, work: Workspace) -> _Level:
+    """The next level under the `shorter` n-grams, each of its own with its `probability`, `lift` and `evidence`."""
+    uses, followers, total = F.col("uses"), F.col("followers"), F.col("total")
+    with Workspace(docs.sparkSession) as counting:
+        frequent = shorter.where(uses >= min_count).select("key", "suffix", uses).toDF("context", "parent", "total")
+        frequent = counting.stage(frequent)
+        counts = counting.stage(_count_followers(docs, frequent, depth, buckets))
+        kinds = F.sum(F.when(F.col("token").isNull(), uses).otherwise(1)).alias("followers")
+        contexts = work.stage(frequent.join(counts.groupBy("context").agg(kinds), "context"))
+        repeated = counts.dropna(subset="token").join(contexts, "context")
+        inherited = shorter.select("key", F.col("probability").alias("inherited"))
+        smoothed = work.stage(repeated.join(inherited, _followed("parent", "token") == F.col("key")).drop("key"))
+    shared_mass = followers * F.col("inherited")
+    return _Level(
+        contexts.withColumns({"depth": F.lit(depth), "escape": F.log10(followers / total)}),
+        smoothed.select(
+            "context",
+            _followed("context", "token").alias("key"),
+            _followed("parent", "token").alias("suffix"),
+            uses,
+            ((uses - 1 + shared_mass) / total).alias("probability"),
+            F.log10(1 + (uses - 1) / shared_mass).alias("lift"),
+            (uses * F.log10(1 + (uses - 2) / shared_mass)).alias("evidence"),
+        ),
+    )
 
 
-def _count_followers(docs: DataFrame, tokens: int, contexts: KeyFilter, max_depth: int) -> DataFrame:
-    """The `uses` of each `key` after the root and after each `context` that passes the filter.
+def _count_followers(docs: DataFrame, contexts: DataFrame, depth: int, buckets: int) -> DataFrame:
+    """The `uses` of each `token` after each of `contexts`, and after a few others that pass their filter by chance.
 
     Except at the root, tokens that follow only once keep no probability of their own. They are just counted,
-    under a null key. One more row of each context, with a null key and no uses, has its `parent` and `depth`.
+    under a null token.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(contexts)
-
-    # An entry ends with a follower's context and 0, or with a context's parent and depth.
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for part in slices(batches, SLICE_BYTES):
-            hashes, bounds = _tokens(part["text"])
-            keys, uses = np.unique(hashes, return_counts=True)
-            yield exchange.entries_of(keys, uses, np.full_like(uses, ROOT), np.zeros_like(uses))
-            for depth, step in enumerate(_descend(hashes, bounds, max_depth, shared.value.may_hold), 1):
-                keys, uses, example = _tally(hashes[step.at] ^ step.contexts)
-                yield exchange.entries_of(keys, uses, step.contexts[example], np.zeros_like(uses))
-                keys, uses, example = _tally(ESCAPE ^ step.contexts)
-                yield exchange.entries_of(keys, uses, step.parents[example], np.full_like(uses, depth))
-
-    def finish(totals: np.ndarray) -> Columns:
-        follower = totals[:, 3] == 0
-        single = follower & (totals[:, 1] == 1) & (totals[:, 2] != ROOT)
-        keys, uses, followed, _ = totals[follower & ~single].T
-        with_singles, singles = np.unique(totals[single, 2], return_counts=True)
-        escapes, _, parents, depths = totals[~follower].T
-        unplaced = pa.nulls(len(keys) + len(singles), pa.int64())
-        return [
-            np.concatenate([followed, with_singles, ESCAPE ^ escapes]),
-            pa.concat_arrays([pa.array(keys), pa.nulls(len(singles) + len(escapes), pa.int64())]),
-            np.concatenate([uses, singles, np.zeros_like(escapes)]),
-            *(pa.concat_arrays([unplaced, pa.array(column)]) for column in (parents, depths)),
-        ]
-
-    schema = "context long, key long, uses long, parent long, depth long"
-    return exchange.add_counts(docs, count, finish, schema, width=4, buckets=exchange.bucket_count(docs, tokens))
-
-
-def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct `keys`, how often each occurs, and one place where it does."""
-    numbers, distinct = pd.factorize(keys)
-    example = np.empty_like(distinct)
-    example[numbers] = np.arange(len(numbers))
-    return distinct, np.bincount(numbers), example
-
-
-def _describe_contexts(counts: DataFrame) -> DataFrame:
-    """Each counted `context` but the root with its `parent`, `depth`, `total`, number of `followers` and `escape`."""
-    followers = F.sum(F.when(F.col("key").isNull(), F.col("uses")).otherwise(1)).alias("followers")
-    place = (F.max(name).alias(name) for name in ("parent", "depth"))
-    by_context = counts.where(F.col("context") != ROOT).groupBy("context")
-    described = by_context.agg(*place, F.sum("uses").alias("total"), followers)
-    return described.withColumn("escape", F.log10(F.col("followers") / F.col("total")))
-
-
-def _smooth(counts: DataFrame, contexts: DataFrame, parents: DataFrame) -> DataFrame:
-    """The followers of `contexts` of one depth, with their `probability`, `lift` and `evidence` for the test."""
-    rows = counts.where(F.col("key").isNotNull()).select("context", "key", "uses").join(contexts, "context")
-    inherited = parents.select(F.col("key").alias("parent_key"), F.col("probability").alias("inherited"))
-    parent_key = F.col("key").bitwiseXOR(F.col("context")).bitwiseXOR(F.col("parent"))
-    uses, shared_mass = F.col("uses"), F.col("followers") * F.col("inherited")
-    return rows.join(inherited, parent_key == F.col("parent_key")).select(
-        "context",
-        "key",
-        "uses",
-        ((uses - 1 + shared_mass) / F.col("total")).alias("probability"),
-        F.log10(1 + (uses - 1) / shared_mass).alias("lift"),
-        (uses * F.log10(1 + (uses - 2) / shared_mass)).alias("evidence"),
-    )
-
-
-def _divergent(
-    contexts: DataFrame, smoothed: DataFrame, max_depth: int, min_divergence: float, work: Workspace
-) -> DataFrame:
-    """The `contexts` that pass the test, and their suffixes."""
-    evidence = smoothed.groupBy("context").agg(F.sum("evidence").alias("evidence"))
-    passes = F.col("escape") + F.zeroifnull("evidence") / F.col("total") >= min_divergence
-    kept = [work.stage(contexts.join(evidence, "context", "left").where(passes).select("context", "parent"))]
-    for _ in range(max_depth - 1):
-        parents = kept[-1].select(F.col("parent").alias("context")).distinct()
-        kept.append(work.stage(contexts.join(parents, "context", "left_semi").select("context", "parent")))
-    return contexts.join(reduce(DataFrame.union, kept), "context", "left_semi")
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    wanted = broadcast(KeyFilter.of(contexts.select("context")))
+    hot = broadcast(KeyFilter.of(contexts.where(F.col("total") > HOT_TOTAL).select("context")))
+
+    # An entry is a context, a token and a count.
+    def occurrences(part: pa.RecordBatch) -> np.ndarray:
+        tokens, bounds = _tokens(part["text"])
+        before = np.full_like(tokens, ROOT)
+        for distance in range(depth, 0, -1):
+            before = _rotated(before, 1) ^ np.roll(tokens, distance)
+        at = np.flatnonzero((places(bounds) >= depth - 1) & wanted.value.may_hold(before))
+        return exchange.entries_of(before[at], tokens[at], np.ones_like(at))
+
+    def route(entries: np.ndarray) -> np.ndarray:
+        return entries[:, 0] ^ entries[:, 1] * hot.value.may_hold(entries[:, 0])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for block in exchange.in_blocks(map(occurrences, slices(batches))):
+            yield exchange.scatter(exchange.by_key(_added_up(block)), buckets, route)
+
+    def receive(_: int, blocks: Iterator[np.ndarray]) -> Iterator[Columns]:
+        totals = np.empty((0, 3), np.uint64)
+        for block in blocks:
+            totals = _added_up(np.concatenate([totals, block]))
+        totals = totals.view(np.int64)
+        single = (totals[:, 2] == 1) & (depth > 0)
+        yield list(totals[~single].T)
+        followed, singles = np.unique(totals[single, 0], return_counts=True)
+        yield [followed, pa.nulls(len(singles), pa.int64()), singles]
+
+    cells = map_batches(docs, send, exchange.CELLS)
+    return exchange.gather(cells, buckets, receive, "context long, token long, uses long", route)
+
+
+def _added_up(entries: np.ndarray) -> np.ndarray:
+    ngrams = _rotated(entries[:, 0], 1) ^ entries[:, 1]
+    order = np.argsort(ngrams)
+    firsts = run_bounds(ngrams[order])[:-1]
+    totals = entries.take(order[firsts], axis=0)
+    totals[:, 2] = np.add.reduceat(entries[:, 2][order], firsts)
+    return totals
+
+
+def _divergent(levels: list[_Level], min_divergence: float, work: Workspace) -> list[DataFrame]:
+    """For each level, the contexts that pass the test or are a suffix of one that does."""
+    kept: list[DataFrame] = []
+    for contexts, ngrams in reversed(levels):
+        votes = ngrams.select("context", "evidence")
+        if kept:
+            votes = votes.union(kept[0].select("parent", F.lit(math.inf)))
+        tested = contexts.join(votes.groupBy("context").agg(F.sum("evidence").alias("evidence")), "context", "left")
+        passes = F.col("escape") + F.zeroifnull("evidence") / F.col("total") >= min_divergence
+        kept.insert(0, work.stage(tested.where(passes).drop("evidence")))
+    return kept

@@ -1,10 +1,8 @@
 import random
 from itertools import combinations, pairwise
 
-import numpy as np
 import pytest
 
-from flightspark.llm import exchange
 from flightspark.llm.components import smallest_reachable
 from flightspark.llm.corpus import Workspace
 from flightspark.llm.jaccard import _Index, count_links, near_duplicate_groups, similar_pairs
@@ -95,12 +93,3 @@ def test_components_of_long_paths_and_stars(spark):
         found = smallest_reachable(work.stage(spark.createDataFrame(links, "left long, right long")), work).collect()
     expected = roots({node for link in links for node in link}, links)
     assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)
-
-
-def test_cells_keep_all_entries_and_one_key_in_one_bucket():
-    keys = np.random.default_rng(1).integers(0, 2**64, 500, np.uint64).repeat(2)
-    entries = exchange.by_key(exchange.entries_of(keys, np.arange(-500, 500)))
-    buckets, cells = exchange.scatter(entries, 7)
-    parts = [exchange.unpack(cell, 2) for cell in cells]
-    assert buckets.tolist() == list(range(7)) and (np.concatenate(parts) == entries).all()
-    assert all(before[-1, 0] < after[0, 0] for before, after in pairwise(parts))

@@ -14,13 +14,14 @@ END = None
 class PlainTree:
     """The same model with dictionaries of word tuples."""
 
-    def __init__(self, texts, depth, min_share, min_divergence):
+    def __init__(self, texts, depth, min_divergence):
         self.depth, self.next = depth, defaultdict(Counter)
         for text in texts:
             for context, token in self.events(text):
                 for cut in range(len(context) + 1):
                     self.next[context[cut:]][token] += 1
-        frequent = [key for key, seen in self.next.items() if seen.total() >= max(8, min_share * self.next[()].total())]
+        self.totals = {context: seen.total() for context, seen in self.next.items()}
+        frequent = [context for context, total in self.totals.items() if total >= 8]
         passed = [context for context in frequent if context and self.divergence(context) >= min_divergence]
         self.tested = len(frequent) - 1
         self.states = {(), *(context[cut:] for context in passed for cut in range(len(context)))}
@@ -30,10 +31,10 @@ class PlainTree:
         return [(tuple(tokens[max(0, at - self.depth) : at]), tokens[at]) for at in range(1, len(tokens))]
 
     def probability(self, context, token, left_out=0):
-        seen = self.next[context]
+        seen, total = self.next[context], self.totals[context]
         if not context:
-            return (seen[token] + 0.5) / (seen.total() + 0.5 * (len(seen) + 1))
-        return (max(seen[token] - left_out - 1, 0) + len(seen) * self.probability(context[1:], token)) / seen.total()
+            return (seen[token] + 0.5) / (total + 0.5 * (len(seen) + 1))
+        return (max(seen[token] - left_out - 1, 0) + len(seen) * self.probability(context[1:], token)) / total
 
     def divergence(self, context):
         seen = self.next[context]
@@ -62,8 +63,8 @@ def phrases(count, seed):
 
 def test_scores_are_those_of_a_plain_tree_and_beat_the_root_on_new_text(spark):
     train = [*ODD_TEXTS[:6], *(phrases(60, seed) for seed in range(40)), phrases(60, 0)]
-    plain = PlainTree(train, depth=3, min_share=0.004, min_divergence=0.01)
-    tree = train_suffix_tree(corpus(spark, ((None, text) for text in train)), min_share=0.004)
+    plain = PlainTree(train, depth=3, min_divergence=0.01)
+    tree = train_suffix_tree(corpus(spark, ((None, text) for text in train)))
     assert (tree.tokens, tree.vocabulary) == (plain.next[()].total(), len(plain.next[()]))
     contexts = tree.contexts.toPandas()
     assert Counter(contexts["depth"]) == Counter(len(state) for state in plain.states if state)
@@ -78,10 +79,10 @@ def test_scores_are_those_of_a_plain_tree_and_beat_the_root_on_new_text(spark):
 
 def test_a_context_seen_eight_times_is_tested_in_a_large_corpus(spark):
     train = [*["up and down " * 5000] * 40, *["needle thread"] * 8, *["pin cushion"] * 7]
-    plain = PlainTree(train, depth=3, min_share=0, min_divergence=0.01)
+    plain = PlainTree(train, depth=3, min_divergence=0.01)
     assert ("needle",) in plain.states and ("pin",) not in plain.states
     tree = train_suffix_tree(corpus(spark, enumerate(train)))
-    texts = ["needle thread", "needle down", "pin cushion", "up and down"]
+    texts = ["needle thread", "needle down", "pin cushion", "up and down", "needle thread up and down " * 100_000]
     scored = sorted(tree.score(corpus(spark, enumerate(texts))).collect())
     assert [row[1:] for row in scored] == [pytest.approx(plain.score(text)) for text in texts]
 
@@ -89,7 +90,7 @@ def test_a_context_seen_eight_times_is_tested_in_a_large_corpus(spark):
 def test_scores_stay_exact_when_the_filters_are_full(spark, monkeypatch):
     monkeypatch.setattr(lookups, "FILTER_WORDS", 1)
     train = [phrases(60, seed) for seed in range(40)]
-    plain = PlainTree(train, depth=3, min_share=0, min_divergence=0.01)
+    plain = PlainTree(train, depth=3, min_divergence=0.01)
     tree = train_suffix_tree(corpus(spark, enumerate(train)))
     assert tree.contexts.count() == len(plain.states) - 1
     texts = [*ODD_TEXTS, train[10], phrases(500, 98)]
