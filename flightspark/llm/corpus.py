@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,10 +16,13 @@ SETTINGS = {
     # Documents are large rows. Small batches keep Python workers small.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Once a table is written, the shuffle files behind it are not needed again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
-RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 FOLDS = 5
 
+_holder: ContextVar[Workspace | None] = ContextVar("holder", default=None)
+
 
 def configure(spark: SparkSession) -> None:
     """Apply those of the recommended `SETTINGS` that the session has not set itself. Entry points call this."""
@@ -70,22 +76,19 @@ def fold() -> Column:
 
 
 class Workspace(Scratch):
-    """Scratch space that also frees the shuffle files behind a table as soon as the table is written."""
+    """Scratch space that can also take the results of the operators that a job calls on its way."""
 
-    def stage(self, rows: DataFrame) -> DataFrame:
-        return _write_and_release(rows, self.new_path())
+    @contextmanager
+    def holding_results(self) -> Iterator[None]:
+        """Within this block, `saved` tables go to this workspace, and so are removed with it."""
+        outer = _holder.set(self)
+        try:
+            yield
+        finally:
+            _holder.reset(outer)
 
 
 def saved(rows: DataFrame, purpose: str) -> DataFrame:
-    """`rows` as a table in the shared folder that stays when the workspace they were made in is closed."""
-    return _write_and_release(rows, new_folder(rows.sparkSession, purpose))
-
-
-def _write_and_release(rows: DataFrame, path: str) -> DataFrame:
-    settings = rows.sparkSession.conf
-    before = settings.get(RELEASE_SHUFFLES)
-    settings.set(RELEASE_SHUFFLES, "true")
-    try:
-        return written(rows, path)
-    finally:
-        settings.set(RELEASE_SHUFFLES, before)
+    """`rows` as a table that outlives the operator: in the shared folder, or in a workspace `holding_results`."""
+    holder = _holder.get()
+    return holder.stage(rows) if holder else written(rows, new_folder(rows.sparkSession, purpose))

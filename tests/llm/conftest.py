@@ -1,11 +1,12 @@
 import pytest
 
+from flightspark.llm.corpus import SETTINGS
 from flightspark.llm.tokens import tokenizer_file
 
 
 @pytest.fixture(autouse=True)
-def few_partitions(configured):
-    configured({"spark.sql.shuffle.partitions": "3"})
+def corpus_settings(configured):
+    configured({**SETTINGS, "spark.sql.shuffle.partitions": "3"})
 
 
 @pytest.fixture(scope="session")
