@@ -9,6 +9,7 @@ still reach the threshold. That loses no link, and keeps passages that many docu
 A document's set is its distinct shingles of `words` words, split at ASCII white space with A to Z lower-cased.
 A shorter document has its whole word sequence as its one shingle. A document without words, or with a null text,
 has an empty set and is linked with nothing. Repeated and null ids are treated as in `unique_documents`.
+A very long text takes some thirty times its size in memory while its shingles are hashed.
 """
 
 from __future__ import annotations
@@ -22,9 +23,12 @@ from flightspark.llm.components import relabel, smallest_reachable
 from flightspark.llm.corpus import Workspace, saved, unique_documents
 from flightspark.llm.shingles import describe_sets, shared_grams
 from flightspark.operators.joins import lookup
+from flightspark.operators.rows import first_per_key
 
 # The global order is cut wherever the number of documents with a shingle reaches a power of this.
 FRAGMENT_BASE = 4.0
+# A gram that is early in more documents than this is salted, so that its candidates are found by several tasks.
+SALT_DOCUMENTS = 1000
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -35,21 +39,30 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     with a few comparisons per member. Then all candidates that are still in different groups are compared.
     """
     with Workspace(docs.sparkSession) as work:
-        index = _Index.build(docs, words, percent, work)
-        roots = smallest_reachable(work.stage(index.links_among(index.pairs_with_hubs())), work)
+        groups, _ = _Index.build(docs, words, percent, work).connect(work)
+        return saved(groups, "near-duplicates")
 
-        grouped = work.stage(relabel(index.prefixes().withColumn("group", F.col("doc_id")), "group", roots))
-        bridges = index.links_among(work.stage(index.pairs_across(grouped)))
-        merged = smallest_reachable(work.stage(relabel(relabel(bridges, "left", roots), "right", roots)), work)
 
-        members = index.members.toDF("doc_id", "n_shingles", "component_id")
-        return saved(relabel(relabel(members, "component_id", roots), "component_id", merged), "near-duplicates")
+def witnessed_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The columns of `near_duplicate_groups`, and for each linked document one `partner_id` and their `overlap`.
+
+    The partner is a copy if there is one, and otherwise the most similar of those that the document was compared with.
+    """
+    with Workspace(docs.sparkSession) as work:
+        index = _Index.build(docs, words, percent, work)
+        groups, links = index.connect(work)
+        copies = index.members.where(F.col("doc_id") != F.col("leader")).select("doc_id", "leader", "size", F.lit(1.0))
+        links = links.union(copies)
+        both_ways = links.union(links.select("right", "left", "overlap", "similarity"))
+        partners = first_per_key(both_ways, ["left"], [-F.col("similarity"), "right"]).drop("similarity")
+        return saved(groups.join(partners.toDF("doc_id", "partner_id", "overlap"), "doc_id", "left"), "near-duplicates")
 
 
 def linked_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The columns of `near_duplicate_groups` and each document's `n_links`, from all the links of `similar_pairs`."""
-    links, members = similar_pairs(docs, words, percent)
     with Workspace(docs.sparkSession) as work:
+        with work.holding_results():
+            links, members = similar_pairs(docs, words, percent)
         roots = smallest_reachable(links, work)
         groups = relabel(members.withColumnRenamed("leader", "component_id"), "component_id", roots)
         return saved(groups.join(count_links(links, members), "doc_id"), "linked-groups")
@@ -64,7 +77,7 @@ def similar_pairs(docs: DataFrame, words: int = 5, percent: int = 80) -> tuple[D
     """
     with Workspace(docs.sparkSession) as work:
         index = _Index.build(docs, words, percent, work)
-        links = index.links_among(index.pairs_across(index.prefixes().withColumn("group", F.col("doc_id"))))
+        links = index.links_among(index.pairs_across(index.prefixes().withColumn("group", F.col("doc_id")), work))
         ordered = links.withColumns({"left": F.least("left", "right"), "right": F.greatest("left", "right")})
         return saved(ordered, "links"), saved(index.members.toDF("doc_id", "n_shingles", "leader"), "copies")
 
@@ -112,6 +125,18 @@ class _Index:
         grams = lookup(linkable, holders, ["gram"]).where(F.col("holders") > 1).withColumns(placed)
         return cls(members, work.stage(grams.drop("holders")), percent)
 
+    def connect(self, work: Workspace) -> tuple[DataFrame, DataFrame]:
+        """The rows of `near_duplicate_groups`, and the links that were verified to find them."""
+        spokes = work.stage(self.links_among(self.pairs_with_hubs()))
+        roots = smallest_reachable(spokes, work)
+
+        grouped = work.stage(relabel(self.prefixes().withColumn("group", F.col("doc_id")), "group", roots))
+        bridges = work.stage(self.links_among(work.stage(self.pairs_across(grouped, work))))
+        merged = smallest_reachable(work.stage(relabel(relabel(bridges, "left", roots), "right", roots)), work)
+
+        members = self.members.toDF("doc_id", "n_shingles", "component_id")
+        return relabel(relabel(members, "component_id", roots), "component_id", merged), spokes.union(bridges)
+
     def prefixes(self) -> DataFrame:
         """The grams that can be the first which a document has in common with one it is linked to."""
         early = self.grams.where(100 * F.col("rest") >= self.percent * F.col("size"))
@@ -124,12 +149,16 @@ class _Index:
         hubs = prefixes.groupBy("gram").agg(F.min_by(F.struct("doc_id", "size", "rest"), oddness).alias("other"))
         return self._candidates(lookup(prefixes, hubs, ["gram"]).where(F.col("doc_id") != F.col("other.doc_id")))
 
-    def pairs_across(self, prefixes: DataFrame) -> DataFrame:
+    def pairs_across(self, prefixes: DataFrame, work: Workspace) -> DataFrame:
         """All candidates whose `group` differs. A document meets a summary of a group before any of its members."""
         size, rest = F.col("size"), F.col("rest")
         smaller = prefixes.where(self._enough(rest, size, size)).withColumnRenamed("group", "other_group")
         summaries = smaller.groupBy("gram", "other_group").agg(F.min(size).alias("least"), F.max(rest).alias("most"))
-        promising = prefixes.join(summaries, "gram").where(
+        holders = prefixes.groupBy("gram").agg(F.ceil(F.count("*") / SALT_DOCUMENTS).alias("salts"))
+        common, salts = work.stage(holders.where(F.col("salts") > 1)), F.coalesce("salts", F.lit(1))
+        salted = lookup(prefixes, common, ["gram"]).withColumn("salt", F.pmod(F.xxhash64("doc_id"), salts))
+        summaries = lookup(summaries, common, ["gram"]).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        promising = salted.join(summaries.drop("salts"), ["gram", "salt"]).where(
             (F.col("group") != F.col("other_group"))
             & (F.col("least") <= size)
             & self._enough(F.least(rest, "most"), size, F.col("least"))

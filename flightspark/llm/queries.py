@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flightspark.llm.classifier import train_classifier
 from flightspark.llm.corpus import configure, fold, saved
 from flightspark.llm.decontamination import contamination_report
-from flightspark.llm.jaccard import linked_groups
+from flightspark.llm.jaccard import witnessed_groups
 from flightspark.llm.license_texts import CORE_NAMES, TEMPLATES
 from flightspark.llm.licenses import scan_licenses
 from flightspark.llm.packing import pack_documents
@@ -46,9 +46,9 @@ def quality_score(docs: DataFrame, labels: DataFrame) -> Column:
     return train_classifier(docs, labels.where(fold() != CLASSIFIER_TEST_FOLD), metadata=metadata).score(docs)
 
 
-def pack_for_training(docs: DataFrame) -> DataFrame:
+def pack_for_training(docs: DataFrame, with_ids: bool = False) -> DataFrame:
     """The places of `docs` in sequences of 1,024 byte-level tokens, each document ending with id 2."""
-    return pack_documents(docs, tokenizer_file(BYTE_TOKENIZER), end_id=2, capacity=1024)
+    return pack_documents(docs, tokenizer_file(BYTE_TOKENIZER), end_id=2, capacity=1024, with_ids=with_ids)
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,8 +68,8 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group of near copies and number of links, at a Jaccard similarity of 0.8 over five words."""
-    return linked_groups(read_main_input(spark, folder))
+    """Each document's group of near copies and one verified link, at a Jaccard similarity of 0.8 over five words."""
+    return witnessed_groups(read_main_input(spark, folder))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,10 @@
-"""DuckDB SQL for those corpus queries whose whole result it can state."""
+"""DuckDB SQL for those corpus results that it can state whole."""
 
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _SPACED_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+')"
 _ALPHANUMERIC_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
-NEAR_DUPLICATES = f"""
+LINKED_GROUPS = f"""
 WITH RECURSIVE split AS (SELECT doc_id, {_SPACED_WORDS} AS words FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id,

@@ -3,9 +3,10 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from flightspark.llm import jaccard
 from flightspark.llm.components import smallest_reachable
 from flightspark.llm.corpus import Workspace
-from flightspark.llm.jaccard import _Index, count_links, near_duplicate_groups, similar_pairs
+from flightspark.llm.jaccard import _Index, count_links, near_duplicate_groups, similar_pairs, witnessed_groups
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, spaced_words
 
 
@@ -51,6 +52,34 @@ def test_groups_are_those_of_comparing_all_pairs(spark, texts):
     assert sorted(near_duplicate_groups(docs).collect()) == [(i, len(sets[i]), root[i]) for i in sorted(sets)]
 
 
+def assert_witnessed(rows, texts):
+    """The groups are those of comparing all pairs, and exactly the linked documents name a true link."""
+    sets = {doc_id: shingles(text, 5) for doc_id, text in texts.items()}
+    links = all_links(sets, 80)
+    root = roots(sets, links)
+    assert sorted(row[:3] for row in rows) == [(i, len(sets[i]), root[i]) for i in sorted(sets)]
+    witnessed = [row for row in rows if row.partner_id is not None]
+    assert {row.doc_id for row in witnessed} == {doc_id for link in links for doc_id in link}
+    assert all(links[tuple(sorted((row.doc_id, row.partner_id)))] == row.overlap for row in witnessed)
+
+
+def test_every_linked_document_has_a_witness_also_when_grams_are_salted(spark, texts, monkeypatch):
+    monkeypatch.setattr(jaccard, "SALT_DOCUMENTS", 5)
+    assert_witnessed(witnessed_groups(corpus(spark, texts.items())).collect(), texts)
+
+
+def test_twice_the_near_copies_take_twice_the_comparisons(spark):
+    def comparisons(copies):
+        words = prose(200, 1).split()
+        texts = (" ".join([*words[: n % 200], f"own{n}", *words[n % 200 + 1 :]]) for n in range(copies))
+        with Workspace(spark) as work:
+            groups, links = _Index.build(corpus(spark, enumerate(texts)), 5, 80, work).connect(work)
+            assert groups.select("component_id").distinct().collect() == [(0,)]
+            return links.count()
+
+    assert comparisons(600) < 2.1 * comparisons(300)
+
+
 def test_pairs_and_link_counts_are_those_of_comparing_all_pairs(spark, texts):
     sets = {doc_id: shingles(text, 3) for doc_id, text in texts.items()}
     leader = {i: min(j for j in sets if sets[j] == sets[i]) if sets[i] else i for i in sets}
