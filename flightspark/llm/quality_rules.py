@@ -10,15 +10,16 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightspark.llm import kneser_ney
 from flightspark.llm.arrays import count_within, owners
-from flightspark.llm.corpus import documents, saved
+from flightspark.llm.corpus import Workspace, documents, saved
 from flightspark.llm.tasks import MEGABYTE, Columns, map_batches, slices
 from flightspark.llm.texts import BLANK, SPACED, Words, hash_spans, text_bytes, within_text
-from flightspark.operators.joins import lookup
+from flightspark.operators.joins import lookup, matching
+from flightspark.operators.rows import first_per_key
 
 SYMBOLS = b"#*$%&|<>"
 SLICE_BYTES = 4 * MEGABYTE
@@ -26,8 +27,10 @@ SLICE_BYTES = 4 * MEGABYTE
 _IS_SYMBOL = bytes(code in SYMBOLS for code in range(256))
 _DESCRIBED = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "base_failed boolean, language string"
+    "base_failed boolean, language string, text_hash long"
 )
+_MODELS = ["model", "other"]
+_JUDGED = ("perplexity", "lower_band", "upper_band")
 
 
 class Measures(NamedTuple):
@@ -51,6 +54,9 @@ class Rules:
     Those that pass with at most `max_symbols_per_word` are *prose*, from which the models of `order` bytes and the
     bands are learnt. A language's band reaches `fence` interquartile ranges beyond the quartiles of its prose's
     log perplexity, and at least a factor of `min_ratio`. So a corpus that is all clean loses nothing.
+
+    The *evidence* for a language rises from 0, with one distinct text of prose, to 1 with `ample_texts` of them.
+    The `hosts` languages with the most prose stand in for what the others lack.
     """
 
     min_words: int = 50
@@ -59,6 +65,8 @@ class Rules:
     order: int = 5
     fence: float = 3.0
     min_ratio: float = 1.75
+    ample_texts: int = 20
+    hosts: int = 8
 
     def base_failed(self, measures: Measures) -> np.ndarray:
         repetitive = 100 * measures.n_repeat_words > self.max_repeat_percent * measures.n_words
@@ -72,22 +80,29 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules(), language: str = "lang
     Each language is halved by a hash of the texts, and a perplexity is the geometric mean under both halves'
     models. Its own half alone would let a text vouch for itself, and the other alone is too harsh on a rare passage.
 
-    Rows with a null `language` column form one language, the empty one. A language without any prose has no band,
-    and none of its rows is kept. A null or empty text has counts of 0 and fails. Repeated rows all count, and
-    each gets its verdict.
+    A few texts would also vouch for one another, whatever they hold. So a language's own perplexity and band count
+    in proportion to its evidence, and the rest comes from the host under which the text is least surprising.
+
+    Rows with a null `language`, or all rows if there is no such column, form one language, the empty one. Without any
+    prose there is no band, and no row is kept. A null or empty text has counts of 0 and fails, and a very long one
+    takes some thirty times its size in memory. Repeated rows all count, and each gets its verdict.
     """
-    docs = documents(docs, F.coalesce(F.col(language).cast("string"), F.lit("")).alias("language"))
-    half = F.xxhash64("text") < 0
-    docs = docs.withColumns({"model": F.concat_ws(" ", half, "language"), "other": F.concat_ws(" ", ~half, "language")})
+    tag = F.col(language).cast("string") if language in docs.columns else F.lit(None)
+    docs = documents(docs, F.coalesce(tag, F.lit("")).alias("language")).withColumn("text_hash", F.xxhash64("text"))
 
     def describe(part: pa.RecordBatch) -> Columns:
         measures = measure(part["text"])
-        return [part["doc_id"], *measures, rules.base_failed(measures), part["language"]]
+        return [part["doc_id"], *measures, rules.base_failed(measures), part["language"], part["text_hash"]]
 
-    scored = _train_on_prose(docs, rules).perplexities(docs, ["model", "other"], describe, _DESCRIBED, SLICE_BYTES)
-    in_band = F.col("perplexity").between(F.col("lower_band"), F.col("upper_band"))
-    judged = lookup(scored, saved(_bands(scored, rules), "perplexity-bands"), ["language"])
-    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(in_band, F.lit(False)))
+    with Workspace(docs.sparkSession) as work:
+        with work.holding_results():
+            model = _train_on_prose(_with_models(docs, "language"), rules)
+            scored = model.perplexities(_with_models(docs, "language"), _MODELS, describe, _DESCRIBED, SLICE_BYTES)
+            bands = work.stage(_bands(scored, rules))
+            judged = _helped_by_hosts(lookup(scored, bands, ["language"]), docs, model, bands, rules)
+        in_band = F.coalesce(F.col("perplexity").between(F.col("lower_band"), F.col("upper_band")), F.lit(False))
+        judged = judged.withColumn("kept", ~F.col("base_failed") & in_band)
+        return saved(judged.drop("text_hash", "texts", "evidence"), "quality-verdicts")
 
 
 def measure(texts: pa.Array) -> Measures:
@@ -114,6 +129,12 @@ def _measure(texts: pa.Array) -> Measures:
     return Measures(words.counts, np.diff(bounds) - uncounted, symbols, dup_lines, repeated)
 
 
+def _with_models(docs: DataFrame, language: str) -> DataFrame:
+    """Name the `model` of each text's own half of a language, and that of the `other` half."""
+    half = F.col("text_hash") < 0
+    return docs.withColumns({"model": F.concat_ws(" ", half, language), "other": F.concat_ws(" ", ~half, language)})
+
+
 def _train_on_prose(docs: DataFrame, rules: Rules) -> kneser_ney.ByteModel:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in slices(batches, SLICE_BYTES):
@@ -126,13 +147,45 @@ def _train_on_prose(docs: DataFrame, rules: Rules) -> kneser_ney.ByteModel:
 
 
 def _bands(scored: DataFrame, rules: Rules) -> DataFrame:
-    few_symbols = F.col("n_symbols") <= rules.max_symbols_per_word * F.col("n_words")
-    prose = scored.where(~F.col("base_failed") & few_symbols)
+    """Each `language` with its band, its number of distinct `texts` of prose and the `evidence` that they give."""
+    is_prose = ~F.col("base_failed") & (F.col("n_symbols") <= rules.max_symbols_per_word * F.col("n_words"))
     # Rounding leaves a few thousand distinct values, so exact quartiles of any number of rows take little memory.
-    quartiles = F.percentile(F.round(F.log("perplexity"), 3), [0.25, 0.75])
+    level = F.when(is_prose, F.round(F.log("perplexity"), 3)).alias("level")
+    by_level = scored.groupBy("language", level).agg(
+        F.count("*").alias("rows"), F.count_distinct(F.when(is_prose, F.col("text_hash"))).alias("texts")
+    )
+    quartiles = F.percentile("level", [0.25, 0.75], F.col("rows")).alias("quartiles")
     low, high = F.col("quartiles")[0], F.col("quartiles")[1]
     margin = F.greatest(rules.fence * (high - low), F.lit(math.log(rules.min_ratio)))
-    by_language = prose.groupBy("language").agg(quartiles.alias("quartiles"))
-    return by_language.select(
-        "language", F.exp(low - margin).alias("lower_band"), F.exp(high + margin).alias("upper_band")
+    evidence = F.least(F.greatest(F.col("texts") - 1, F.lit(0)) / (rules.ample_texts - 1), F.lit(1.0))
+    return (
+        by_level.groupBy("language")
+        .agg(quartiles, F.sum("texts").alias("texts"))
+        .withColumns({"lower_band": F.exp(low - margin), "upper_band": F.exp(high + margin), "evidence": evidence})
+        .drop("quartiles")
     )
+
+
+def _helped_by_hosts(
+    judged: DataFrame, docs: DataFrame, model: kneser_ney.ByteModel, bands: DataFrame, rules: Rules
+) -> DataFrame:
+    """Blend the perplexity and band of each text whose language lacks evidence with those under its best host."""
+    lacking = bands.where(F.col("evidence") < 1)
+    largest = bands.where(F.col("evidence") > 0).orderBy(F.desc("texts"), "language").limit(rules.hosts)
+    if lacking.isEmpty() or not (hosts := [row.language for row in largest.collect()]):
+        return judged
+    visits = matching(docs, lacking, ["language"]).select("text_hash", "text", F.explode(F.lit(hosts)).alias("language"))
+    schema = "text_hash long, language string"
+    hosted = model.perplexities(
+        _with_models(visits, "language"), _MODELS, lambda part: [part["text_hash"], part["language"]], schema
+    )
+    order = [-F.col("evidence"), "perplexity", "language"]
+    best = first_per_key(lookup(hosted, bands, ["language"]), ["text_hash"], order)
+    share = F.zeroifnull((1 - F.col("evidence")) * F.col("host.evidence"))
+
+    def blended(name: str) -> Column:
+        own, host = F.coalesce(name, f"host.{name}"), F.coalesce(f"host.{name}", name)
+        return own * (host / own) ** share
+
+    helped = lookup(judged, best.select("text_hash", F.struct("evidence", *_JUDGED).alias("host")), ["text_hash"])
+    return helped.withColumns({name: blended(name) for name in _JUDGED}).drop("host")

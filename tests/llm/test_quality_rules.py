@@ -1,4 +1,6 @@
 import math
+import random
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -18,7 +20,8 @@ def plain_measures(text):
     words = spaced_words(text, lower=False)
     lines = [line for line in text.split("\n") if spaced_words(line)]
     windows = list(zip(words, words[1:], words[2:]))
-    repeated = {at + step for at, window in enumerate(windows) if windows.count(window) > 1 for step in range(3)}
+    uses = Counter(windows)
+    repeated = {at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(3)}
     return len(words), sum(map(len, words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated)
 
 
@@ -113,5 +116,36 @@ def test_each_language_has_its_own_band(spark):
     assert min(symbols.perplexity, foreign.perplexity) > symbols.upper_band > easy.lower_band > easy.perplexity
 
 
+def gibberish(seed):
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choices(string.ascii_lowercase, k=rng.randint(2, 9))) for _ in range(200))
+
+
+def test_a_rare_or_missing_tag_neither_saves_gibberish_nor_costs_a_clean_text(spark):
+    clean = [("aa", prose(120, seed)) for seed in range(40)]
+    clean += [("bb", prose(120, seed, OTHER_SYLLABLES)) for seed in range(25)]
+    clean += [("xx", prose(120, 77)), ("yy", prose(120, 78, OTHER_SYLLABLES)), (None, prose(120, 79))]
+    junk = [(tag, gibberish(seed)) for seed, tag in enumerate(["aa", "xx", "zz", None, None])]
+    junk += [("copies", gibberish(9))] * 30
+    languages, texts = zip(*clean, *junk)
+    judged = judge_quality(corpus(spark, enumerate(texts), lang=languages)).orderBy("doc_id")
+    assert [row.kept for row in judged.collect()] == [True] * len(clean) + [False] * len(junk)
+
+
+def test_a_table_without_tags_is_one_language_whose_band_follows_its_quartiles(spark):
+    texts = [*(prose(80 + seed, seed) for seed in range(30)), gibberish(1), None]
+    docs = corpus(spark, enumerate(texts)).drop("lang")
+    judged = judge_quality(docs).orderBy("doc_id").collect()
+    sides = [side for (side,) in docs.orderBy("doc_id").selectExpr("xxhash64(text) < 0").collect()]
+    halves = [[text for text, side in zip(texts[:-1], sides) if side == half] for half in (False, True)]
+    levels = [sum(math.log(plain_perplexity(half, text, 5)) for half in halves) / 2 for text in texts[:-1]]
+    low, high = np.percentile(np.round(levels, 3), [25, 75])
+    margin = max(3 * (high - low), math.log(1.75))
+    for row, level in zip(judged, levels):
+        expected = np.exp([level, low - margin, high + margin])
+        assert (row.perplexity, row.lower_band, row.upper_band) == pytest.approx(expected, rel=1e-3)
+    assert [row.kept for row in judged] == [True] * 30 + [False, False]
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert judge_quality(corpus(spark, [])).collect() == []
