@@ -31,10 +31,11 @@ def find_contamination(
     `first_word` and `last_word` from 0, and `n_hit`, the number of those words.
 
     The fingerprints of up to `broadcast_windows` distinct windows are broadcast, and then only hits are shuffled.
-    Those of a larger benchmark are joined by a shuffle, with the same result.
+    Those of a larger benchmark are joined by a shuffle that splits common passages, with the same result.
 
     A null text has no words. An item without an id marks words but is not listed, and repeated items count once.
-    Repeated and null document ids are treated as in `unique_documents`.
+    Repeated and null document ids are treated as in `unique_documents`. The words and hashes of a very long text
+    are held together, which takes about ten times its size.
     """
     if not 1 <= gram <= window:
         raise ValueError(f"grams of {gram} words do not fit into windows of {window}")
@@ -94,7 +95,7 @@ def _extended_hits(docs: DataFrame, windows: DataFrame, window: int, span: int,
     offered = _winnow(docs, span, gram).select(
         "doc_id", "fingerprint", "at", F.slice("words", near + 1, hashes - 1 + window).alias("around")
     )
-    hits = offered.join(F.broadcast(wanted) if small else wanted, "fingerprint")
+    hits = offered.join(F.broadcast(wanted), "fingerprint") if small else lookup(offered, wanted, ["fingerprint"])
 
     def extend(reach: Column) -> Column:
         first = F.greatest(F.col("at") - reach["before"], F.lit(0))

@@ -43,11 +43,16 @@ def new_draft(drafts: str) -> tuple[str, pa.NativeFile]:
     return name, files.open_output_stream(f"{path}/{name}", compression=None, buffer_size=2**16)
 
 
-def write_shards(spark: SparkSession, folder: str, write: Callable[[str], DataFrame]) -> DataFrame:
+def write_shards(
+    spark: SparkSession,
+    folder: str,
+    write: Callable[[str], DataFrame],
+    complete: Callable[[DataFrame], DataFrame] = lambda files: files,
+) -> DataFrame:
     """Fill a `folder` that has no manifest yet, and return the manifest.
 
     `write` gets the folder for `new_draft`, and returns a row per file: its `draft`, its final name as `file`,
-    and whatever else the manifest shall say about it.
+    and whatever else the manifest shall say about it. `complete` adds to those rows what depends on other files.
     """
     target = Folder(spark, folder)
     if target.names(MANIFEST):
@@ -55,7 +60,7 @@ def write_shards(spark: SparkSession, folder: str, write: Callable[[str], DataFr
     location = target.qualified()
     with Workspace(spark, within=location) as work:
         drafts, manifest = work.new_path(), work.new_path()
-        reported = work.stage(write(drafts))
+        reported = complete(work.stage(write(drafts)))
 
         def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             (files, source), (_, final) = locate(drafts), locate(location)

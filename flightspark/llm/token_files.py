@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightspark.llm.arrays import bounds_of, run_bounds
@@ -26,6 +26,7 @@ from flightspark.llm.corpus import documents
 from flightspark.llm.shards import MANIFEST, locate, new_draft, open_file, read_shards, write_shards
 from flightspark.llm.tasks import Columns, map_batches, slices
 from flightspark.llm.tokens import SLICE_BYTES, Encoder, load_tokenizer
+from flightspark.operators.ordering import look_back
 
 _FILES = (
     "draft string, file string, bytes long, documents long, tokens long, "
@@ -48,6 +49,7 @@ def write_token_files(
 
     Every row is written: those without an id first, and those that share one in the order of their texts.
     A null or empty text is just the end id. An empty table gives a manifest without files.
+    A very long text is encoded whole, in a few dozen times its size, and is never split between files.
     """
     largest_id = max(end_id, load_tokenizer(tokenizer).vocabulary_size - 1)
     id_type = np.uint16 if largest_id < 2**16 else np.uint32
@@ -72,11 +74,15 @@ def write_token_files(
             yield shard.close()
 
     def write(drafts: str) -> DataFrame:
-        files = map_batches(in_order, lambda batches: write_range(batches, drafts), _FILES)
-        earlier_files = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-        return files.withColumn("first_token", F.zeroifnull(F.sum("tokens").over(earlier_files)))
+        return map_batches(in_order, lambda batches: write_range(batches, drafts), _FILES)
 
-    return write_shards(docs.sparkSession, folder, write)
+    return write_shards(docs.sparkSession, folder, write, _with_first_tokens)
+
+
+def _with_first_tokens(files: DataFrame) -> DataFrame:
+    thousand_tasks = F.left("file", F.lit(len("tokens-00000")))
+    firsts = look_back(files.select("file", "tokens"), [], ["file"], thousand_tasks, sums={"first_token": F.col("tokens")})
+    return files.join(firsts.drop("tokens"), "file")
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
