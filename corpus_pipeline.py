@@ -4,6 +4,7 @@ Each stage takes a session, the documents that its predecessor kept, and the dat
 `benchmark.parquet`. All but the last return the rows they keep, with all their columns unchanged.
 An empty input gives an empty output, and a null text counts as an empty one. The stages after the first decide
 by `doc_id`: they drop rows without one, and rows that share one stay or go together.
+Every stage reads texts whole, and needs a few dozen times the size of the longest in a task's memory.
 """
 
 from __future__ import annotations
@@ -14,9 +15,11 @@ from pyspark.sql import functions as F
 from flightspark.llm.corpus import Workspace, configure, one_row_per_id, saved, without
 from flightspark.llm.decontamination import find_contamination
 from flightspark.llm.jaccard import near_duplicate_groups
+from flightspark.llm.packing import assemble_sequences
 from flightspark.llm.quality_rules import judge_quality
 from flightspark.llm.queries import MIN_QUALITY, pack_for_training, quality_score, read_input
 from flightspark.sources.files import spread
+from flightspark.sources.folders import written
 
 
 def keep_classified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,10 +63,28 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all `STAGES` to the folder's documents. Each result is written as Parquet and read by the next stage."""
-    *filters, (_, last) = STAGES
-    docs = spread(read_input(spark, sf_dir, "documents"), "doc_id")
+    """Apply all `STAGES` to the folder's documents. Each result is written as Parquet and read by the next stage.
+
+    The result places every piece but holds no token ids; `write_sequences` writes those.
+    """
     with Workspace(spark) as work:
-        for _, stage in filters:
+        return saved(STAGES[-1][1](spark, _filtered(spark, sf_dir, work), sf_dir), "packed-corpus")
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Like `run`, and go on to the training data. Two new Parquet tables under `out` are written and returned.
+
+    `pieces` is the result of `run`. `sequences` has each `sequence_id` with its `input_ids`, `doc_ids` and `offsets`.
+    """
+    with Workspace(spark) as work:
+        placed = pack_for_training(_filtered(spark, sf_dir, work), with_ids=True)
+        return written(placed.drop("ids"), f"{out}/pieces"), written(assemble_sequences(placed), f"{out}/sequences")
+
+
+def _filtered(spark: SparkSession, sf_dir: str, work: Workspace) -> DataFrame:
+    """What all stages but the last keep. A stage's own tables are removed as soon as its result is written."""
+    docs = spread(read_input(spark, sf_dir, "documents"), "doc_id")
+    for _, stage in STAGES[:-1]:
+        with Workspace(spark) as of_stage, of_stage.holding_results():
             docs = work.stage(stage(spark, docs, sf_dir))
-        return saved(last(spark, docs, sf_dir), "packed-corpus")
+    return docs

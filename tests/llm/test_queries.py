@@ -4,6 +4,8 @@ import math
 import zlib
 from collections import Counter
 from itertools import accumulate
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,11 +13,12 @@ import pytest
 import corpus_pipeline
 from flightspark.llm import queries, queries_sql
 from flightspark.llm.corpus import Workspace
+from flightspark.llm.jaccard import linked_groups
+from flightspark.sources.folders import shared_folder
 from tests.llm.corpora import ODD_TEXTS, checksum, corpus, spaced_words, stored_texts, token_ids
 from tests.support import assert_same_rows, by_key, connect
 
 STATEMENTS = {
-    queries.near_duplicates: queries_sql.NEAR_DUPLICATES,
     queries.archived_pages: queries_sql.ARCHIVED_PAGES,
     queries.benchmark_contamination: queries_sql.BENCHMARK_CONTAMINATION,
 }
@@ -34,11 +37,19 @@ def test_query_matches_its_sql(spark, data, query):
     assert_same_rows(query(spark, data), connect(data).sql(STATEMENTS[query]).to_arrow_table())
 
 
-def test_near_duplicates_counts_every_link_inside_a_group(spark, tmp_path):
+def test_near_duplicates_and_their_link_counts_match_the_sql(spark, data):
+    expected = connect(data).sql(queries_sql.LINKED_GROUPS).to_arrow_table()
+    assert_same_rows(linked_groups(queries.read_input(spark, data, "documents")), expected)
+    found = queries.near_duplicates(spark, data).collect()
+    assert sorted((*row[:3], row.partner_id is not None) for row in found) == sorted(
+        (row["doc_id"], row["n_shingles"], row["component_id"], row["n_links"] > 0) for row in expected.to_pylist()
+    )
+
+
+def test_every_link_inside_a_group_is_counted(spark):
     words = [f"w{n}" for n in range(80)]
     texts = [*(" ".join(words[at : at + 60]) for at in (0, 0, 2, 4, 10)), "something else", "", None]
-    corpus(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
-    found = sorted(queries.near_duplicates(spark, str(tmp_path)).collect())
+    found = sorted(linked_groups(corpus(spark, enumerate(texts))).collect())
     assert [row.component_id for row in found] == [0, 0, 0, 0, 0, 5, 6, 7]
     assert [row.n_links for row in found] == [3, 3, 3, 4, 1, 0, 0, 0]
 
@@ -121,6 +132,21 @@ def test_each_stage_of_the_pipeline_removes_its_own_cases(spark, small_data):
     assert set(first_pieces.values()) == {1} and len(good & set(first_pieces)) > 0.7 * len(good)
 
 
+def test_the_pipeline_writes_sequences_that_hold_every_piece_and_leaves_no_table(spark, small_data, tmp_path, byte_tokenizer):
+    shared, texts = Path(urlparse(shared_folder(spark)).path), stored_texts(small_data)
+    before = set(shared.rglob("*.parquet"))
+    corpus_pipeline.write_sequences(spark, small_data, str(tmp_path))
+    assert set(shared.rglob("*.parquet")) == before
+
+    sequences = by_key(pq.read_table(tmp_path / "sequences"), "sequence_id")
+    pieces = pq.read_table(tmp_path / "pieces").to_pylist()
+    assert sum(piece["length"] for piece in pieces) == sum(len(row["input_ids"]) for row in sequences.values()) > 0
+    for piece in pieces:
+        ids = sequences[piece["sequence_id"]]["input_ids"][piece["offset"] :][: piece["length"]]
+        assert ids == [*token_ids(byte_tokenizer, texts[piece["doc_id"]]), 2][piece["start"] :][: piece["length"]]
+        assert checksum(ids) == piece["ids_crc32"]
+
+
 def test_the_pipeline_takes_empty_tables(spark, small_data, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         pq.write_table(pq.read_table(f"{small_data}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
