@@ -71,6 +71,7 @@ class QualityClassifier:
         """For a row of `docs`, the probability of label 1, from its whole `text` and its metadata. It is never null.
 
         A null text is scored as an empty one, and equal rows get equal scores. Nothing is shuffled.
+        A very long text takes some twenty times its size in memory.
         """
         ship_library(docs.sparkSession)
 

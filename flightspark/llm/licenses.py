@@ -43,6 +43,7 @@ def scan_licenses(
 
     A null or empty text has no words, empty lists and a score of 0. Every row gets a result, also if it is
     repeated or has no id. Nothing is shuffled.
+    A very long text is streamed whole, and takes some twenty times its size in memory.
     """
     scanner = _Scanner(templates, min_match, max_gap)
     scanned = map_slices(documents(docs), scanner.scan, f"doc_id long, n_words long, spans array<{SPAN}>")

@@ -26,6 +26,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
 
     See `cut_pieces` for the other columns, and `place_pieces` for the method. Every row is packed, also if it is
     repeated or has no id. A null or empty text is one piece that holds just the end id.
+    A very long text is encoded whole, in a few dozen times its size, and then cut.
     """
     return place_pieces(cut_pieces(docs, tokenizer, end_id, capacity, with_ids), capacity)
 

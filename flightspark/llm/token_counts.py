@@ -23,6 +23,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, head_keys: int = HEAD_KEYS) ->
     pre-token frequencies and the products are summed; see `sum_over_keys` for `head_keys`.
 
     A null or empty text has 0 bytes and 0 tokens. Repeated and null ids are treated as in `unique_documents`.
+    A very long text is split whole, in a few dozen times its size.
     """
     docs = unique_documents(docs)
     table = saved(count_pieces(docs, tokenizer), "pre-tokens").withColumnRenamed("pre_token", "key")

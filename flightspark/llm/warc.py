@@ -63,6 +63,7 @@ def write_archives(
 
     Every row gets a record with an id of its own, repeated rows too. Null html is an empty payload and a null
     address is `UNKNOWN_URL`. Rows without a page id come first, and ties go to the smaller address.
+    A very long payload is compressed whole, in a few times its size.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     url = F.coalesce(F.nullif("url", F.lit("")), F.lit(UNKNOWN_URL))

@@ -1,12 +1,16 @@
-from itertools import combinations
+import math
+import string
+from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from flightspark.llm.classifier import train_classifier
-from flightspark.llm.factorization import Machine, Sparse, fit_machine
-from tests.llm.corpora import ODD_TEXTS, corpus, prose
+from flightspark.llm.classifier import STATISTICS, WORD_FEATURES, train_classifier
+from flightspark.llm.factorization import FACTOR_PENALTY, WEIGHT_PENALTY, Machine, Sparse, fit_machine
+from flightspark.llm.texts import SPACED_LOWER, Words
+from tests.llm.corpora import ODD_TEXTS, corpus, prose, spaced_words
 
 
 def sparse(dense):
@@ -19,6 +23,42 @@ def labels_of(spark, pairs):
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, pair)) for pair in pairs], schema))
 
 
+def plain_score(classifier, text):
+    """A text's features by their definitions, and the machine's score from all their pairs."""
+    words, content = spaced_words(text), text or ""
+    counts = Counter((Words.of(pa.array([text or ""]), SPACED_LOWER).hashes % WORD_FEATURES).tolist())
+    size, length = max(len(words), 1), max(len(content.encode()), 1)
+    shares = [len(counts) / size, sum(n * (n - 1) for n in counts.values()) / size**2]
+    shares.append(sum(one == other for one, other in pairwise(words)) / size)
+    kinds = string.ascii_uppercase, string.digits, ".,", set(string.punctuation) - set(".,"), "\n"
+    shares += [sum(map(content.count, kind)) / length for kind in kinds]
+    statistics = np.array([math.log(size), math.log(length / size), *np.sqrt(shares)])
+    standard = np.clip((statistics - classifier.center) / classifier.scale, -4, 4)
+    values = np.array([*(math.sqrt(n / size) for n in counts.values()), *standard])
+    features, machine = [*counts, *range(WORD_FEATURES, WORD_FEATURES + STATISTICS)], classifier.machine
+    vectors = machine.factors[:, features] * values
+    pairs = sum((vectors[:, at] @ vectors[:, :at]).sum() for at in range(len(features)))
+    return 1 / (1 + math.exp(-(machine.bias[0] + machine.weights[features] @ values + pairs)))
+
+
+def test_gradients_are_the_slopes_of_the_loss():
+    rng = np.random.default_rng(2)
+    machine = Machine(np.array([0.3]), rng.normal(size=4), rng.normal(size=(2, 4)))
+    matrix, labels = sparse(rng.normal(size=(9, 4)) * rng.integers(0, 2, (9, 4))), rng.integers(0, 2, 9)
+
+    def loss():
+        likelihoods = np.abs(1 - labels - machine.probabilities(matrix))
+        penalty = WEIGHT_PENALTY * np.square(machine.weights).sum() + FACTOR_PENALTY * np.square(machine.factors).sum()
+        return penalty / 2 - np.log(likelihoods).mean()
+
+    start, step = loss(), 1e-7
+    for values, gradient in zip((machine.bias, machine.weights, machine.factors), machine.gradients(matrix, labels)):
+        for at in np.ndindex(values.shape):
+            values[at] += step
+            assert (loss() - start) / step == pytest.approx(gradient[at], abs=1e-6)
+            values[at] -= step
+
+
 def test_the_linear_time_score_is_the_sum_over_all_pairs():
     rng = np.random.default_rng(1)
     machine = Machine(np.array([0.3]), rng.normal(size=6), rng.normal(size=(3, 6)))
