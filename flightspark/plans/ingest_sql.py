@@ -2,14 +2,19 @@
 
 from flightspark.plans.inputs_sql import LEGS, SNAPSHOTS, WEATHER, in_utc
 
+_JSON_TYPES = {"VARCHAR": "'VARCHAR'", "BOOLEAN": "'BOOLEAN'", "DOUBLE": "'BIGINT', 'UBIGINT', 'DOUBLE'"}
+
+
+def _slot(place: int, kind: str = "DOUBLE") -> str:
+    return f"TRY_CAST(if(json_type(v->{place}) IN ({_JSON_TYPES[kind]}), v->>{place}, NULL) AS {kind})"
+
+
 EXTRACT_SIGHTINGS = rf"""
 SELECT snapshot_id, (n - 1)::INT AS vector_no, observed_at,
-       md5(epoch_us(observed_at)::VARCHAR)::UUID::VARCHAR AS request_id, v->>0 AS icao24,
-       upper(regexp_replace(v->>1, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS callsign,
-       TRY_CAST(v->>5 AS DOUBLE) AS longitude, TRY_CAST(v->>6 AS DOUBLE) AS latitude,
-       TRY_CAST(v->>7 AS DOUBLE) AS baro_altitude, TRY_CAST(v->>13 AS DOUBLE) AS geo_altitude,
-       TRY_CAST(v->>8 AS BOOLEAN) AS on_ground, TRY_CAST(v->>9 AS DOUBLE) AS velocity,
-       TRY_CAST(v->>11 AS DOUBLE) AS vertical_rate
+       md5(epoch_us(observed_at)::VARCHAR)::UUID::VARCHAR AS request_id, {_slot(0, "VARCHAR")} AS icao24,
+       upper(regexp_replace({_slot(1, "VARCHAR")}, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS callsign,
+       {_slot(5)} AS longitude, {_slot(6)} AS latitude, {_slot(7)} AS baro_altitude, {_slot(13)} AS geo_altitude,
+       {_slot(8, "BOOLEAN")} AS on_ground, {_slot(9)} AS velocity, {_slot(11)} AS vertical_rate
 FROM (SELECT snapshot_id, observed_at, unnest(states) AS v, generate_subscripts(states, 1) AS n
       FROM (SELECT *, json_extract(TRY_CAST(body AS JSON), '$.states[*]') AS states
             FROM {SNAPSHOTS} WHERE status_code = '200'))

@@ -18,6 +18,8 @@ SETTINGS = {
     SPLIT_SKEWED_JOINS: "true",
     # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Otherwise an object that repeats a key, in any slot of any vector, makes a whole feed response unreadable.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # A stream that runs for weeks must not pile up the checkpoints of finished batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One ingest run generates several hundred classes. With room for them all, later runs compile none.

@@ -12,20 +12,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightspark.functions.flights import clean_callsign, poll_request_id
-from flightspark.functions.numbers import json_number
+from flightspark.functions.numbers import finite
 from flightspark.functions.text import starts_with_any
 from flightspark.operators.rows import computed_once
 from flightspark.sources.payloads import parse_body
-from flightspark.tables import DOUBLE, MOVEMENT_FIELDS, TEXT, record
+from flightspark.tables import DOUBLE, FLAG, MOVEMENT_FIELDS, TEXT, record
 
 Prefixes = str | Iterable[str] | None
 
 DEFAULT_PREFIX = "AFR"
 SIGHTING_KEY = ["snapshot_id", "vector_no"]
 
-# Vectors are first read as raw text, so that one bad vector cannot spoil the others.
-SNAPSHOT_BODY = record(states=T.ArrayType(TEXT))
-STATE_VECTOR = T.ArrayType(TEXT)
+# A vector mixes types. As a variant it keeps the type of every value, and a bad one cannot spoil the others.
+SNAPSHOT_BODY = record(states=T.ArrayType(T.VariantType()))
+# How the names of the variant types begin that count as text, a flag or a number.
+JSON_TYPES = {TEXT: ["STRING"], FLAG: ["BOOLEAN"], DOUBLE: ["BIGINT", "DECIMAL", "DOUBLE"]}
 
 # Where each value stands in a state vector.
 VECTOR_SLOTS = {
@@ -53,22 +54,18 @@ def is_answered() -> Column:
 def extract_sightings(snapshots: DataFrame, prefixes: Prefixes = DEFAULT_PREFIX) -> DataFrame:
     """One typed row per state vector that has both coordinates and a callsign with one of `prefixes`.
 
+    A slot that is missing or holds a JSON value of another type, such as a number in quotes, is null.
     `prefixes` is one prefix or several, in any case; without any, every callsign is kept. Snapshots
     that landed twice are merged after parsing, so only the kept sightings are shuffled, never the bodies.
     """
-    states = parse_body(F.col("body"), SNAPSHOT_BODY)["states"]
-    vector = F.posexplode(F.transform(states, lambda text: F.from_json(text, STATE_VECTOR)))
+    vector = F.posexplode(parse_body(F.col("body"), SNAPSHOT_BODY)["states"])
     vectors = (
         snapshots.where(is_answered())
         .withColumn("request_id", poll_request_id(F.col("observed_at")))
         .select("snapshot_id", vector.alias("vector_no", "vector"), "observed_at", "request_id")
     )
-    slot = {name: F.get("vector", place) for name, place in VECTOR_SLOTS.items()}
-    movement = {
-        name: json_number(slot[name]) if kind == DOUBLE else slot[name].try_cast(kind)
-        for name, kind in MOVEMENT_FIELDS.items()
-    }
-    typed = {"icao24": slot["icao24"], "callsign": clean_callsign(slot["callsign"]), **movement}
+    movement = {name: _slot(name, kind) for name, kind in MOVEMENT_FIELDS.items()}
+    typed = {"icao24": _slot("icao24", TEXT), "callsign": clean_callsign(_slot("callsign", TEXT)), **movement}
     sightings = computed_once(vectors, typed).drop("vector")
     if wanted := [prefixes] if isinstance(prefixes, str) else list(prefixes or ()):
         sightings = sightings.where(starts_with_any(F.col("callsign"), map(str.upper, wanted)))
@@ -93,3 +90,9 @@ def count_source_errors(snapshots: DataFrame) -> DataFrame:
         F.zeroifnull(F.col("met")[F.col("error_kind")]).alias("errors"),
         F.map_contains_key("met", QUOTA_EXCEEDED).alias("quota_exceeded"),
     )
+
+
+def _slot(name: str, kind: T.DataType) -> Column:
+    value = F.try_variant_get("vector", f"$[{VECTOR_SLOTS[name]}]", "variant")
+    fits = F.substring_index(F.schema_of_variant(value), "(", 1).isin(JSON_TYPES[kind])
+    return F.when(fits, finite(value.try_cast(kind)) if kind == DOUBLE else value.try_cast(kind))

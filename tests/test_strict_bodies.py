@@ -33,3 +33,21 @@ def test_a_snapshot_counts_only_whole_and_with_numbers_as_coordinates(spark):
     bodies = [json.dumps({"states": [suffixed, good]}) + trailer for trailer in ["", *TRAILERS]]
     snapshots = (dict(snapshot_id=n, observed_at=T0, status_code="200", body=body) for n, body in enumerate(bodies))
     assert extract_sightings(frame(spark, SNAPSHOTS, snapshots)).select("snapshot_id", "vector_no").collect() == [(0, 1)]
+
+
+def test_a_slot_of_another_type_is_null_and_the_others_stay(spark):
+    good = dict(icao24="abc", baro_altitude=900, on_ground=False, velocity=200.5)
+    places = dict(icao24=0, baro_altitude=7, on_ground=8, velocity=9)
+    cases = [("icao24", value, None) for value in ({"a": 1}, ["abc"], 123456, True)]
+    cases += [("on_ground", value, None) for value in ("y", "true", 1, [True])]
+    cases += [("velocity", value, None) for value in ("200.5", True, [1], float("nan"), float("inf"))]
+    cases += [("baro_altitude", value, float(value)) for value in (-3, 0.1, 1e-7, 10**25, 1.2345678901234567e300)]
+    vectors = [state_vector("abc", "AFR1") for _ in cases]
+    for vector, (name, value, _) in zip(vectors, cases):
+        vector[places[name]] = value
+    vectors += [json.dumps(vectors[0]), state_vector("abc", ["AFR1"]), state_vector("abc", "AFR1", longitude="1.5")]
+    snapshot = dict(snapshot_id=1, observed_at=T0, status_code="200", body=json.dumps({"states": vectors}))
+
+    found = extract_sightings(frame(spark, SNAPSHOTS, [snapshot])).orderBy("vector_no").select(*good)
+
+    assert [row.asDict() for row in found.collect()] == [{**good, name: read} for name, _, read in cases]
