@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightspark.functions.numbers import is_finite
 from flightspark.functions.times import period_of, shifted
 from flightspark.model.promotion import replay_promotions
 from flightspark.model.registry import MODEL_LIFETIME
+from flightspark.operators.joins import lookup_in_force
 from flightspark.operators.rows import stacked
 from flightspark.operators.throttle import throttle
 from flightspark.sources.folders import checkpoint
@@ -24,18 +25,12 @@ def resolve_versions(calls: DataFrame, runs: DataFrame) -> DataFrame:
     answering with an `outdated` version for that long after a promotion.
 
     Calls are joined to the periods in which a version was the newest and in which a look-up was held.
-    No window holds a model's calls, and Spark splits the join partitions of a busy one.
+    Both joins are binned by time, so a call's work does not grow with the number of releases or look-ups.
     """
     server, called_at, newest = ["server_name", "model_name"], F.col("called_at"), F.col("newest")
     once = calls.select(*server, "called_at", "call_id", F.array_size("predictions").alias("predicted_rows")).distinct()
-    releases = replay_promotions(runs).where("promoted").select(
-        F.col("model_name").alias("released_model"),
-        F.col("version").alias("newest"),
-        F.col("run_ts").alias("released_at"),
-        F.lead("run_ts").over(Window.partitionBy("model_name").orderBy("version")).alias("replaced_at"),
-    )
-    in_period = (called_at >= F.col("released_at")) & F.coalesce(called_at < F.col("replaced_at"), F.lit(True))
-    informed = once.join(releases, (F.col("model_name") == F.col("released_model")) & in_period, "left")
+    releases = replay_promotions(runs).where("promoted").select("model_name", "run_ts", F.col("version").alias("newest"))
+    informed = lookup_in_force(once, releases, ["model_name"], time="called_at", since="run_ts", tie_break="newest")
     informed = checkpoint(informed.select(*once.columns, "newest"))
 
     # Until a first version exists every look-up fails, and no lifetime starts.

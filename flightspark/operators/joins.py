@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightspark.functions.times import HOUR, older_than, period_of, shifted
 from flightspark.operators.rows import stacked
 
+# Later than any timestamp, in microseconds.
+FOREVER = 2**58
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to `rows` the other columns of `table`, which has at most one row per key; nulls on a miss.
@@ -28,6 +31,39 @@ def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
     return rows.join(others.select(*keys).distinct(), list(keys), "left_semi").select(*rows.columns)
 
 
+def lookup_in_force(
+    rows: DataFrame, changes: DataFrame, keys: Sequence[str], *, time: str, since: str, tie_break: str
+) -> DataFrame:
+    """Add to each row the other columns of its key's last change at or before its time; nulls if there is none."""
+    at = F.unix_micros(time)
+    candidates = periods_near(rows, changes, keys, time=time, since=since, tie_break=tie_break)
+    in_force = candidates.where(F.col("_bits").isNull() | ((at >= F.col("_start")) & (at < F.col("_end"))))
+    return in_force.drop("_bits", "_start", "_end")
+
+
+def periods_near(
+    rows: DataFrame, changes: DataFrame, keys: Sequence[str], *, time: str, since: str, tie_break: str
+) -> DataFrame:
+    """The candidates of `lookup_in_force`: an interval join, binned by time, with the periods between the changes.
+
+    A period is filed under bins whose width is the next power of 16 above its length. So it lies in at most two,
+    a bin holds at most 17, and a row asks one bin per width: its work has a bound however many changes there are.
+    """
+    start, end, at = F.col("_start"), F.col("_end"), F.unix_micros(time)
+
+    def bin_of(instant: Column) -> Column:
+        return F.call_function("shiftright", instant, F.col("_bits"))
+
+    replaced = F.lead("_start", default=FOREVER).over(Window.partitionBy(*keys).orderBy(since, tie_break))
+    periods = changes.withColumn("_start", F.unix_micros(since)).withColumn("_end", replaced).where(start < end)
+    periods = periods.withColumn("_bits", 4 * F.length(F.hex(end - start)))
+    widths = periods.groupBy(*keys).agg(F.min(start).alias("_first"), F.collect_set("_bits").alias("_widths"))
+    probes = lookup(rows, widths, keys).withColumn("_bits", F.explode_outer(F.when(at >= F.col("_first"), F.col("_widths"))))
+    filed = periods.withColumn("_bin", F.explode(F.sequence(bin_of(start), bin_of(end - 1))))
+    joined = probes.withColumn("_bin", bin_of(at)).join(filed, [*keys, "_bits", "_bin"], "left")
+    return joined.drop("_first", "_widths", "_bin")
+
+
 def lookup_as_of(
     rows: DataFrame,
     readings: DataFrame,

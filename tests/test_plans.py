@@ -1,12 +1,13 @@
 """Properties of the physical plans that decide how the queries scale."""
 
+import math
 import re
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightspark.operators.joins import lookup
+from flightspark.operators.joins import lookup, lookup_in_force, periods_near
 from flightspark.plans.catalog import QUERIES
 
 # Queries that do all their work in one lazy plan, with the most shuffles that each may have when nothing is broadcast.
@@ -65,7 +66,7 @@ def test_a_callsign_and_the_view_reach_the_scans(spark, data):
 
 @pytest.mark.parametrize(
     ("name", "costly", "times"),
-    [("live_current", "RLIKE", 4), ("extract_sightings", "from_json", 2), ("build_leg_rows", "pick_fields", 1)],
+    [("live_current", "RLIKE", 4), ("extract_sightings", "from_json", 1), ("build_leg_rows", "pick_fields", 1)],
 )
 def test_filters_do_not_repeat_the_parsing(spark, data, name, costly, times):
     assert physical_plan(QUERIES[name](spark, data)).count(f"{costly}(") == times
@@ -88,3 +89,19 @@ def test_a_look_up_splits_a_hot_key_even_against_an_aggregate(spark, configured)
 
     assert joined.collect()[0][:2] == (30_000, 90_000)
     assert "skew=true" in physical_plan(joined)
+
+
+@pytest.mark.parametrize("changes", [10, 20_000])
+def test_the_change_in_force_is_found_among_a_bounded_number_of_candidates(spark, changes):
+    def timed(count: int, micros: str, name: str) -> DataFrame:
+        return spark.range(count).selectExpr("'one' AS key", f"timestamp_micros({micros}) AS {name}", f"id AS {name}_id")
+
+    # Changes come in pairs at the square numbers, so their periods have every length, 0 included.
+    history, rows = timed(2 * changes, "(id div 2) * (id div 2)", "since"), timed(500, "id * id * id - 2", "time")
+    arguments = dict(changes=history, keys=["key"], time="time", since="since", tie_break="since_id")
+    found = lookup_in_force(rows.union(rows.limit(1).withColumn("key", F.lit("other"))), **arguments).collect()
+
+    expected = {("one", n): 2 * min(math.isqrt(n**3 - 2), changes - 1) + 1 if n > 1 else None for n in range(500)}
+    assert {(row.key, row.time_id): row.since_id for row in found} == {**expected, ("other", 0): None}
+    assert len(found) == 501
+    assert periods_near(rows, **arguments).groupBy("time_id").count().agg(F.max("count")).first()[0] <= 34
