@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from flightspark.functions.times import DAY
 from flightspark.sources.folders import Folder
 from flightspark.sources.store import Store
 from flightspark.tables import Table
@@ -18,14 +22,29 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read `table` with its declared schema from a data folder, or from a store that is kept there."""
     if (store := Store(spark, folder)).has(table):
         return store.read(table)
-    return spark.read.schema(table.schema).parquet(table_path(folder, table))
+    return spark.read.schema(table.schema).parquet(table_path(folder, table)).select(*table.columns)
+
+
+def read_landed(spark: SparkSession, folder: str, table: Table, days: Collection[date]) -> DataFrame:
+    """Like `read_table`, for at least the rows that belong to the polls of some UTC `days`.
+
+    Files may land in a folder `day=2026-03-15` under the table's path, named after the day of their poll or the next.
+    The folders of other days are then not even listed, so the cost of a poll does not grow with all that ever landed.
+    """
+    landing = Folder(spark, table_path(folder, table))
+    if landing.last_name("day=*") is None:
+        return read_table(spark, folder, table)
+    patterns = {"[^_.]*.parquet", *(f"day={day + later * DAY}" for day in days for later in (0, 1))}
+    paths = [f"{landing.path}/{pattern}" for pattern in sorted(patterns) if landing.last_name(pattern)]
+    return spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True) if paths else table.rows(spark)
 
 
 def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """Follow the files that land for `table` in a data folder, oldest first, with its declared schema."""
     if not Folder(spark, folder).names(f"{table.name}.parquet"):
         raise FileNotFoundError(f"nothing to follow at {table_path(folder, table)}")
-    reader = spark.readStream.schema(table.schema)
+    # Folders of landing days add no column; only a table with a date of its own may be partitioned by that.
+    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", table.dated_by is None)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream's path must be a folder or a glob. The braces make it a glob, so a single file works too.

@@ -3,8 +3,8 @@
 Spark's overwrite destroys a table before the new one is complete, and cannot span tables. Here every
 write goes to a new folder, and a job ends by publishing one small manifest that lists the folders of
 each table. A job that stops before that has changed nothing, so no reader ever sees a half-written
-table or a row without its parent. Large tables are filed by day, and an update rewrites only the days
-it touches. A store takes one writer at a time.
+table or a row without its parent. Large tables are partitioned by day or by a hash of their key, and an
+update rewrites only the partitions it touches. A store takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -19,20 +19,23 @@ from hashlib import sha256
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flightspark.functions.times import DAY, from_micros, utc_date
 from flightspark.sources.folders import Folder
-from flightspark.tables import DATE, STORED_TABLES, Table
+from flightspark.tables import DATE, METRIC_SAMPLES, STORED_TABLES, Table
+
+# The partitions of a hashed table. Changing this takes a rewrite of those tables in every store.
+BUCKETS = 16
 
 
 @dataclass(frozen=True)
 class Part:
-    """Parquet files of a table: one `day` of it, or any days but those `superseded` by later parts."""
+    """Parquet files of a table: one `partition` of it, or any partitions but those `superseded` by later parts."""
 
     path: str
-    day: str | None = None
+    partition: str | None = None
     superseded: list[str] = field(default_factory=list)
 
 
@@ -43,9 +46,13 @@ class Store:
         self.spark = spark
         self.root = Folder(spark, root).qualified()
 
+    def keeper(self, table: Table) -> Store:
+        """The store that keeps a table. Metric samples have one inside this, so reporting never upsets a writer."""
+        return Store(self.spark, f"{self.root}/gauges") if table.name == METRIC_SAMPLES.name else self
+
     def has(self, table: Table) -> bool:
         """Whether the table has been published."""
-        return Transaction(self).has(table)
+        return Transaction(self.keeper(table)).has(table)
 
     def read(self, table: Table | str, where: Mapping[str, Any] | None = None) -> DataFrame:
         """The published rows of a table; empty if it was never written.
@@ -58,7 +65,7 @@ class Store:
             table = STORED_TABLES[table]
         where = where or {}
         day = where.get(table.dated_by)
-        rows = Transaction(self).read(table, days=[day] if type(day) is date else None)
+        rows = Transaction(self.keeper(table)).read(table, days=[day] if type(day) is date else None)
         for column, value in where.items():
             rows = rows.where(F.col(column).eqNullSafe(F.lit(value)))
         return rows
@@ -92,7 +99,7 @@ class Transaction:
         self._version = int(latest.removesuffix(".json")) if latest else 0
         self._published = self._manifests.read_text(latest) if latest else json.dumps({"tables": {}, "marks": {}})
         manifest = json.loads(self._published)
-        self._parts = {name: [Part(**part) for part in parts] for name, parts in manifest["tables"].items()}
+        self._parts = {name: [Part(*part.values()) for part in parts] for name, parts in manifest["tables"].items()}
         self.marks: dict[str, Any] = manifest["marks"]
 
     def has(self, table: Table) -> bool:
@@ -105,14 +112,21 @@ class Transaction:
 
     def read(self, table: Table, days: Collection[date] | None = None, since: date | None = None) -> DataFrame:
         """The rows of a table: all, those of some `days`, or those `since` a day. Later writes do not change them."""
-        parts, wanted = self._parts.get(table.name, []), F.lit(True)
-        if days is not None:
-            parts = [part for part in parts if part.day in (None, *map(str, days))]
-            wanted &= _on_days(table, days)
+        parts = self._parts.get(table.name, [])
         if since is not None:
-            parts = [part for part in parts if part.day is None or part.day >= str(since)]
-            wanted &= _day(table) >= since
-        return self._scan(table, parts).where(wanted)
+            parts = [part for part in parts if part.partition is None or part.partition >= str(since)]
+        rows = self._scan(table, parts, days)
+        return rows if since is None else rows.where(_partition(table) >= since)
+
+    def read_buckets(self, table: Table, buckets: Collection[int]) -> DataFrame:
+        """The rows in some `buckets` of a hashed table."""
+        return self._scan(table, self._parts.get(table.name, []), buckets)
+
+    def size(self, table: Table) -> int:
+        """The number of rows in a table. They are counted the first time; from then on every write keeps count."""
+        if _size_mark(table) not in self.marks:
+            self.marks[_size_mark(table)] = self.read(table).count()
+        return self.marks[_size_mark(table)]
 
     def read_around(self, table: Table, instants: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
         """The rows of a table dated by an instant that may lie within `margin` of the one column of `instants`."""
@@ -134,10 +148,12 @@ class Transaction:
     def attach(self, table: Table, path: str) -> None:
         """Create a table from existing Parquet files without copying them. They are only read, and must stay."""
         self._parts[table.name] = [Part(Folder(self.spark, path).qualified())]
+        self.marks.pop(_size_mark(table), None)
 
     def share(self, table: Table, source: Store) -> None:
         """Create a table from the files that it has in another store. From here on the two go their own ways."""
         self._parts[table.name] = Transaction(source)._parts[table.name]
+        self.marks.pop(_size_mark(table), None)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows` to a table, and return them as read back."""
@@ -147,29 +163,27 @@ class Transaction:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._parts[table.name] = self._write(table, rows)
+        self._parts[table.name] = self._write(table, rows, instead_of=self.marks.get(_size_mark(table), 0))
 
     def clear(self, table: Table) -> None:
         """Leave the table without rows."""
         self._parts[table.name] = []
+        if _size_mark(table) in self.marks:
+            self.marks[_size_mark(table)] = 0
 
     def replace_days(self, table: Table, days: Collection[date], rows: DataFrame) -> None:
         """Put `rows` in the place of some `days` of a table; the other days keep their files."""
-        if not days:
-            return
-        gone = set(map(str, days))
-        kept = [
-            part if part.day else replace(part, superseded=sorted(gone.union(part.superseded)))
-            for part in self._parts.get(table.name, [])
-            if part.day not in gone
-        ]
-        self._parts[table.name] = kept + self._write(table, rows)
+        self._replace_partitions(table, days, rows)
+
+    def replace_buckets(self, table: Table, buckets: Collection[int], rows: DataFrame) -> None:
+        """Give some `buckets` of a hashed table those of `rows` that fall into them; the others keep their files."""
+        self._replace_partitions(table, buckets, rows.where(_within(table, buckets)))
 
     def unused_folders(self) -> list[str]:
         """The folders written for this version or an earlier one that no table lists."""
         unused = []
         for table, parts in self._parts.items():
-            used = {part.path.removesuffix(f"/day={part.day}") for part in parts}
+            used = {part.path.rpartition("/")[0] if part.partition else part.path for part in parts}
             for name in Folder(self.spark, f"{self._root}/{table}").names("[0-9]*-*"):
                 path, version = f"{self._root}/{table}/{name}", int(name.split("-")[0])
                 if version <= self._version and path not in used:
@@ -183,23 +197,47 @@ class Transaction:
         if manifest != self._published:
             self._manifests.publish_text(f"{self._version + 1:012d}.json", manifest)
 
-    def _write(self, table: Table, rows: DataFrame) -> list[Part]:
+    def _replace_partitions(self, table: Table, partitions: Collection[date | int], rows: DataFrame) -> None:
+        if not partitions:
+            return
+        parts, gone = self._parts.get(table.name, []), set(map(str, partitions))
+        kept = [
+            part if part.partition else replace(part, superseded=sorted(gone.union(part.superseded)))
+            for part in parts
+            if part.partition not in gone
+        ]
+        kept = [part for part in kept if not table.hashed_by or len(part.superseded) < BUCKETS]
+        removed = self._scan(table, parts, partitions).count() if _size_mark(table) in self.marks else 0
+        self._parts[table.name] = kept + self._write(table, rows, instead_of=removed)
+
+    def _write(self, table: Table, rows: DataFrame, instead_of: int = 0) -> list[Part]:
+        """Write rows that take the place of so many others. If the size is kept, they are counted as they pass."""
         rows = rows.select(*table.columns)
         table.check(rows)
         path = f"{self._root}/{table.name}/{self._version + 1:012d}-{uuid4().hex[:12]}"
-        if table.dated_by is None:
+        filed_by = "day" if table.dated_by else "bucket" if table.hashed_by else None
+        if filed_by:
+            # Rebalancing merges the small partitions into few tasks and spreads a large one over many.
+            rows = rows.withColumn(filed_by, _partition(table)).hint("rebalance", filed_by)
+        # After the last shuffle, a task that has to run again is not counted twice.
+        passed = Observation() if _size_mark(table) in self.marks else None
+        rows = rows.observe(passed, F.count("*").alias("rows")) if passed else rows
+        if filed_by:
+            rows.sortWithinPartitions(filed_by, *table.sorted_by).write.partitionBy(filed_by).parquet(path)
+            parts = [Part(f"{path}/{name}", name.split("=")[1]) for name in Folder(self.spark, path).names("*=*")]
+        else:
             rows.write.parquet(path)
-            return [Part(path)]
-        # Rebalancing merges the small days into few files and spreads a large day over many tasks.
-        by_day = rows.withColumn("day", _day(table)).hint("rebalance", "day")
-        by_day.sortWithinPartitions("day", *table.sorted_by).write.partitionBy("day").parquet(path)
-        return [Part(f"{path}/{name}", name.removeprefix("day=")) for name in Folder(self.spark, path).names("day=*")]
-
-    def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
+            parts = [Part(path)]
+        if passed:
+            self.marks[_size_mark(table)] += passed.get["rows"] - instead_of
+        return parts
+
+    def _scan(self, table: Table, parts: list[Part], partitions: Collection[date | int] | None = None) -> DataFrame:
+        if partitions is not None:
+            wanted = {None, *map(str, partitions)}
+            return self._scan(table, [part for part in parts if part.partition in wanted]).where(_within(table, partitions))
         reader = self.spark.read.schema(table.schema)
-        scans = [
-            reader.parquet(part.path).where(~_on_days(table, part.superseded)) for part in parts if part.superseded
-        ]
+        scans = [reader.parquet(part.path).where(~_within(table, part.superseded)) for part in parts if part.superseded]
         if whole := [part.path for part in parts if not part.superseded]:
             scans.append(reader.parquet(*whole))
         return reduce(DataFrame.unionByName, scans) if scans else table.rows(self.spark)
@@ -207,13 +245,29 @@ class Transaction:
 
 def days_of(table: Table, *frames: DataFrame) -> list[date]:
     """The days of `table` on which the rows of `frames` fall. The list is bounded by the calendar."""
-    days = reduce(DataFrame.union, (frame.select(_day(table)) for frame in frames))
-    return sorted(day for (day,) in days.distinct().collect())
+    return _partitions_of(table, frames)
+
 
+def buckets_of(table: Table, *frames: DataFrame) -> list[int]:
+    """The buckets of a hashed `table` into which the rows of `frames` fall."""
+    return _partitions_of(table, frames)
 
-def _day(table: Table) -> Column:
+
+def _partitions_of(table: Table, frames: Collection[DataFrame]) -> list:
+    partitions = reduce(DataFrame.union, (frame.select(_partition(table)) for frame in frames))
+    return sorted(partition for (partition,) in partitions.distinct().collect())
+
+
+def _partition(table: Table) -> Column:
+    if table.hashed_by:
+        return F.pmod(F.xxhash64(table.hashed_by), F.lit(BUCKETS))
     return F.col(table.dated_by) if table.schema[table.dated_by].dataType == DATE else utc_date(table.dated_by)
 
 
-def _on_days(table: Table, days: Collection[date | str]) -> Column:
-    return _day(table).isin([F.lit(str(day)).cast("date") for day in days])
+def _within(table: Table, partitions: Collection[date | int | str]) -> Column:
+    kind = "long" if table.hashed_by else "date"
+    return _partition(table).isin([F.lit(str(partition)).cast(kind) for partition in partitions])
+
+
+def _size_mark(table: Table) -> str:
+    return f"{table.name}.rows"

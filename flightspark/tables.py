@@ -38,13 +38,15 @@ class Table:
     """A table's name and schema.
 
     A store files its rows by the UTC day of the column `dated_by`, and sorts each of those files by
-    `sorted_by`, so that a look-up can skip most of it.
+    `sorted_by`, so that a look-up can skip most of it. A table without days can be filed in buckets instead,
+    by a hash of the column `hashed_by`.
     """
 
     name: str
     schema: T.StructType
     dated_by: str | None = None
     sorted_by: tuple[str, ...] = ()
+    hashed_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -129,7 +131,7 @@ LOAD_FIELDS = dict(
 # The columns that identify an aircraft flying under a callsign.
 AIRCRAFT = ["callsign", "icao24"]
 
-ROUTES = Table("flight_static", record(**ROUTE_FIELDS))
+ROUTES = Table("flight_static", record(**ROUTE_FIELDS), hashed_by="callsign")
 LEGS = Table(
     "flight_dynamic", record(**LEG_FIELDS, last_update=INSTANT), dated_by="flight_date", sorted_by=("callsign",)
 )

@@ -32,6 +32,12 @@ def state_vector(icao24, callsign, longitude=1.5, latitude=2.5) -> list:
     ]
 
 
+def snapshot(minute: int, *aircraft: str, status: str = "200") -> dict:
+    """The one snapshot of the poll at a `minute`, which is also its id, with some aircraft under callsign AFR1."""
+    body = json.dumps({"states": [state_vector(icao24, "AFR1") for icao24 in aircraft]})
+    return dict(snapshot_id=minute, observed_at=at(minute), status_code=status, body=body)
+
+
 def flight_page(
     airline="Test Air",
     origin="AAA",

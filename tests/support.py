@@ -61,14 +61,14 @@ def frame(spark: SparkSession, table: Table, rows: Iterable[Mapping]) -> DataFra
     return spark.createDataFrame(arrow_table(table, rows), table.schema)
 
 
-def land(folder: Path, table: Table, rows: Iterable[Mapping]) -> None:
-    """Add one more file of `rows` to a table in a data folder."""
-    files = folder / f"{table.name}.parquet"
+def land(folder: Path, table: Table, rows: Iterable[Mapping], day: date | None = None) -> Path:
+    """Add one more file of `rows` to a table in a data folder, or to the folder of a `day` there."""
+    files = folder / f"{table.name}.parquet" / (f"day={day}" if day else "")
     files.mkdir(parents=True, exist_ok=True)
     name = f"part-{len(list(files.iterdir())):04d}.parquet"
     # A running stream must not see the file before it is complete.
     pq.write_table(arrow_table(table, rows), files / f"_{name}")
-    (files / f"_{name}").rename(files / name)
+    return (files / f"_{name}").rename(files / name)
 
 
 def stored_rows(folder: str | Path, table: Table) -> list[dict]:
