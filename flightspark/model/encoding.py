@@ -38,8 +38,7 @@ class Encoder:
         means = rows.agg(*(F.zeroifnull(F.avg(nan_to_null(F.col(name)))).alias(name) for name in NUMERIC_FEATURES))
         values = rows.unpivot([], list(CODE_COLUMNS), "feature", "value").dropna().distinct()
         codes = number_within(values, ["feature"], ["value"], "code", start=0)
-        codes.write.partitionBy("feature").parquet(f"{folder}/codes")
-        Folder(rows.sparkSession, folder).publish_text("means.json", json.dumps(means.first().asDict()))
+        cls(means.first().asDict(), codes).save(folder)
         return cls.load(rows.sparkSession, folder)
 
     @classmethod
@@ -48,6 +47,11 @@ class Encoder:
         means = json.loads(Folder(spark, folder).read_text("means.json"))
         return cls(means, spark.read.schema(_CODES).parquet(f"{folder}/codes"))
 
+    def save(self, folder: str) -> None:
+        """Write the means and the codes to a new `folder`."""
+        self.codes.write.partitionBy("feature").parquet(f"{folder}/codes")
+        Folder(self.codes.sparkSession, folder).publish_text("means.json", json.dumps(self.means))
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Fill the numeric features and add the code columns; null and unseen text get `UNSEEN`."""
         for feature, column in CODE_COLUMNS.items():

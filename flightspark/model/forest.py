@@ -48,11 +48,10 @@ class DelayModel:
     encoder: Encoder
     delay_edges: list[float]
     forest: RandomForestRegressionModel
-    folder: str
 
     @classmethod
     def fit(cls, rows: DataFrame, folder: str, settings: ForestSettings = ForestSettings()) -> DelayModel:
-        """Learn means, codes and forest from labelled `rows`. The new `folder` becomes the model's home."""
+        """Learn means, codes and forest from labelled `rows`. The codes are kept in the new `folder`."""
         spark = rows.sparkSession
         shared_folder(spark)
         rows = _without_infinities(rows)
@@ -76,20 +75,20 @@ class DelayModel:
             cacheNodeIds=True,
             maxMemoryInMB=min(max(memory_per_core_mb(spark) // 2, MIN_STATISTICS_MB), MAX_STATISTICS_MB),
         )
-        return cls(encoder, edges, learner.fit(_assembled(examples, edges).select("features", LABEL)), folder)
+        return cls(encoder, edges, learner.fit(_assembled(examples, edges).select("features", LABEL)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DelayModel:
         """The model saved in `folder`."""
         edges = json.loads(Folder(spark, folder).read_text("delay_edges.json"))
         forest = RandomForestRegressionModel.load(f"{folder}/forest")
-        return cls(Encoder.load(spark, f"{folder}/encoder"), edges, forest, folder)
+        return cls(Encoder.load(spark, f"{folder}/encoder"), edges, forest)
 
-    def save(self) -> None:
-        """Write the forest and the edges next to the means and codes."""
-        spark = self.encoder.codes.sparkSession
-        Folder(spark, self.folder).publish_text("delay_edges.json", json.dumps(self.delay_edges))
-        self.forest.write().save(f"{self.folder}/forest")
+    def save(self, folder: str) -> None:
+        """Write all that the model needs to `folder`: means, codes, edges and forest."""
+        self.encoder.save(f"{folder}/encoder")
+        Folder(self.encoder.codes.sparkSession, folder).publish_text("delay_edges.json", json.dumps(self.delay_edges))
+        self.forest.write().save(f"{folder}/forest")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `prediction` to feature rows, whose columns stay as they are."""

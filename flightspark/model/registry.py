@@ -1,4 +1,4 @@
-"""The model registry: a log of all training runs, and the versions that were promoted."""
+"""The model registry: a log of all training runs, and the saved versions, one of which is in production."""
 
 from __future__ import annotations
 
@@ -9,13 +9,15 @@ from dataclasses import asdict, dataclass
 from datetime import UTC, datetime, timedelta
 from uuid import uuid4
 
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flightspark.model.forest import DelayModel
+from flightspark.model.pipelines import ForestStage, save_pipeline
 from flightspark.model.promotion import replay_promotions
 from flightspark.sources.folders import Folder
-from flightspark.sources.store import Store
+from flightspark.sources.store import Store, Transaction
 from flightspark.tables import DOUBLE, FLAG, INSTANT, INT, LONG, MODEL_RUNS, TEXT, Table, record
 
 MODEL_NAME = "arrival_delay"
@@ -33,7 +35,7 @@ log = logging.getLogger(__name__)
 
 
 class ModelUnavailable(LookupError):
-    """The registry has no saved version of the model."""
+    """The registry has no saved version of the model, or not the one that was asked for."""
 
 
 @dataclass(frozen=True)
@@ -59,11 +61,12 @@ class Run:
 
 @dataclass(frozen=True)
 class ServedModel:
-    """A loaded model, its version as `v<number>`, and whether it holds the production alias."""
+    """A loaded model, its version as `v<number>`, whether it holds the production alias, and where it is saved."""
 
-    model: DelayModel
+    model: Transformer
     version: str
     is_production: bool
+    folder: str
 
 
 class Registry:
@@ -116,17 +119,54 @@ class Registry:
         """The row of `VERSIONS` that holds the model's production alias."""
         return self.store.read(VERSIONS, {"model_name": model_name, "is_production": True}).first()
 
+    def next_version(self, model_name: str = MODEL_NAME) -> int:
+        """The number for the model's next version. After a rollback, that is not the one after the champion's."""
+        return (self.store.read(VERSIONS, {"model_name": model_name}).agg(F.max("version")).first()[0] or 0) + 1
+
+    def production_scores(self, model_name: str = MODEL_NAME) -> dict[str, float | None] | None:
+        """What is known of the champion's scores: its run, or for a supplied model its row of `VERSIONS`."""
+        champion = self.champion(model_name)
+        return champion and (self.store.read(RUN_LOG, {"run_id": champion.run_id}).first() or champion).asDict()
+
     def log_run(self, run: Run, model: DelayModel | None) -> None:
         """Log a run. A promoted `model` is saved first; only then does the production alias move to it."""
-        if run.promoted:
-            model.save()
+        folder = self._save(ForestStage(model)) if run.promoted else None
         with self.store.transaction() as change:
             change.append(RUN_LOG, RUN_LOG.rows(self.spark, asdict(run)))
             if run.promoted:
-                others = F.col("model_name") != run.model_name
-                demoted = change.read(VERSIONS).withColumn("is_production", F.col("is_production") & others)
-                promoted = VERSIONS.rows(self.spark, {**asdict(run), "is_production": True, "folder": model.folder})
-                change.replace(VERSIONS, demoted.unionByName(promoted))
+                added = VERSIONS.rows(self.spark, {**asdict(run), "folder": folder})
+                _move_alias(change, change.read(VERSIONS).unionByName(added), run.model_name, run.version)
+
+    def register(
+        self, model: Transformer, model_name: str = MODEL_NAME, r2: float | None = None, promote: bool = True
+    ) -> int:
+        """Save a model of any kind (see `pipelines`) as the next version, and return its number.
+
+        `r2` is the score that a trained challenger has to beat while this version is in production.
+        Without one, it is replaced as if there were no champion.
+        """
+        entry = {"model_name": model_name, "r2": r2, "is_production": False, "folder": self._save(model)}
+        with self.store.transaction() as change:
+            version = self.next_version(model_name)
+            change.append(VERSIONS, VERSIONS.rows(self.spark, {**entry, "version": version}))
+            if promote:
+                _move_alias(change, change.read(VERSIONS), model_name, version)
+        return version
+
+    def promote(self, version: int, model_name: str = MODEL_NAME) -> None:
+        """Move production to a saved version, forward or back. All versions stay.
+
+        Raises `ModelUnavailable`, and changes nothing, if the version is unknown or does not load.
+        """
+        with self.store.transaction() as change:
+            found = self.store.read(VERSIONS, {"model_name": model_name, "version": version}).first()
+            if found is None or found.folder is None:
+                raise ModelUnavailable(f"no saved version {version} of {model_name!r} in {self.store.root}")
+            try:
+                PipelineModel.load(found.folder)
+            except Exception as error:
+                raise ModelUnavailable(f"version {version} of {model_name!r} in {found.folder} does not load") from error
+            _move_alias(change, change.read(VERSIONS), model_name, version)
 
     def load(self, model_name: str = MODEL_NAME, held: ServedModel | None = None) -> ServedModel:
         """The saved production version, else the latest saved one. A `held` model is reused if it is that one."""
@@ -134,12 +174,25 @@ class Registry:
         found = saved.orderBy(F.desc("is_production"), F.desc("version")).first()
         if found is None:
             raise ModelUnavailable(f"no saved version of {model_name!r} in {self.store.root}; train one first")
-        model = held.model if held and held.model.folder == found.folder else DelayModel.load(self.spark, found.folder)
-        return ServedModel(model, f"v{found.version}", found.is_production)
+        model = held.model if held and held.folder == found.folder else PipelineModel.load(found.folder)
+        return ServedModel(model, f"v{found.version}", found.is_production, found.folder)
+
+    def _save(self, model: Transformer) -> str:
+        folder = f"{self.store.root}/models/{uuid4().hex}"
+        save_pipeline(self.spark, model, folder)
+        return folder
+
+
+def _move_alias(change: Transaction, versions: DataFrame, model_name: str, version: int) -> None:
+    holds = F.when(F.col("model_name") == model_name, F.col("version") == version).otherwise(F.col("is_production"))
+    change.replace(VERSIONS, versions.withColumn("is_production", holds))
 
 
 class ModelCache:
-    """Keeps a model loaded for a long-running job and picks up newly promoted versions."""
+    """Keeps a model loaded for a long-running job and picks up newly promoted versions.
+
+    `report` is told after every look-up whether it succeeded.
+    """
 
     def __init__(
         self,
@@ -147,8 +200,9 @@ class ModelCache:
         model_name: str = MODEL_NAME,
         lifetime: timedelta = MODEL_LIFETIME,
         clock: Callable[[], float] = time.monotonic,
+        report: Callable[[bool], None] = lambda loaded: None,
     ):
-        self._registry, self._model_name = registry, model_name
+        self._registry, self._model_name, self._report = registry, model_name, report
         self._lifetime, self._clock = lifetime.total_seconds(), clock
         self._held: ServedModel | None = None
         self._looked_up_at = 0.0
@@ -159,7 +213,9 @@ class ModelCache:
         if self._held is None or now - self._looked_up_at > self._lifetime:
             try:
                 self._held, self._looked_up_at = self._registry.load(self._model_name, self._held), now
+                self._report(True)
             except Exception:
+                self._report(False)
                 if self._held is None:
                     raise
                 log.exception("could not look up %s; keeping %s", self._model_name, self._held.version)
