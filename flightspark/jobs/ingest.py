@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from flightspark.jobs.leg_index import index_legs, legs_within_reach
-from flightspark.jobs.load import write_judged
+from flightspark.functions.times import utc_date
+from flightspark.jobs.leg_index import index_legs, legs_of_aircraft, legs_within_reach
+from flightspark.jobs.load import Stored, stored_routes, write_judged
+from flightspark.jobs.reporting import publish_gauges
+from flightspark.monitoring.gauges import ingest_gauges
 from flightspark.operators.constraints import ACCEPTED, accepted, judge_loads
-from flightspark.operators.joins import lookup, matching
+from flightspark.operators.joins import lookup
 from flightspark.operators.ordering import limited
 from flightspark.operators.polls import attach_responses, legs_in_play, replay_polls
 from flightspark.operators.rows import named, stacked
@@ -18,11 +23,25 @@ from flightspark.operators.triage import triage_sightings
 from flightspark.operators.upserts import legs_after_polls
 from flightspark.session import side_jobs
 from flightspark.sources.feed import DEFAULT_PREFIX, QUOTA_EXCEEDED, Prefixes, extract_sightings, is_answered
+from flightspark.sources.files import read_landed, spread
 from flightspark.sources.folders import Scratch, checkpoint
 from flightspark.sources.pages import parse_pages
-from flightspark.sources.store import Store, Transaction, days_of
+from flightspark.sources.store import Store, Transaction
 from flightspark.sources.weather import parse_weather
-from flightspark.tables import FLAG, INSTANT, INT, LEGS, LONG, POSITIONS, ROUTES, TEXT, Table, record
+from flightspark.tables import (
+    AIRCRAFT,
+    FLAG,
+    INSTANT,
+    INT,
+    LEGS,
+    LONG,
+    PAGES,
+    POSITIONS,
+    TEXT,
+    WEATHER_RESPONSES,
+    Table,
+    record,
+)
 
 RUN_LOG = Table(
     "ingest_runs",
@@ -53,6 +72,27 @@ SCRAPE_LIST = Table(
 # Polls applied and published together: eight hours of them. A longer backlog takes several runs.
 POLLS_PER_RUN = 240
 
+# Gives the pages and the weather responses that may belong to the polls of some days.
+Answers = Callable[[Collection[date]], tuple[DataFrame, DataFrame]]
+
+
+class AppliedPolls(NamedTuple):
+    """What one run worked with, from its `snapshots` to the `positions` that it wrote."""
+
+    snapshots: DataFrame
+    stored: Stored
+    loads: DataFrame
+    closings: DataFrame
+    judged: DataFrame
+    positions: DataFrame
+
+
+class Hooks(NamedTuple):
+    """Steps that another job adds to a run. They are part of its transaction, so an error in one undoes the run."""
+
+    before_positions: Callable[[], None] = lambda: None
+    after_writes: Callable[[Transaction, AppliedPolls], None] = lambda change, applied: None
+
 
 def ingest(
     store: Store,
@@ -61,71 +101,108 @@ def ingest(
     responses: DataFrame,
     prefixes: Prefixes = DEFAULT_PREFIX,
     polls_per_run: int = POLLS_PER_RUN,
-    hand_on: bool = False,
 ) -> None:
     """Apply, poll by poll in time order, the `snapshots` that the store has not had yet.
 
     The tables end up as if each poll had been triaged, scraped and loaded before the next began.
     Snapshots are marked as applied together with their rows, so none is ever applied twice. One that
-    lands after the rest of its poll is applied then, and adds to that poll's row in `RUN_LOG`.
-    With `hand_on`, the stored positions are also added to `HANDED_ON`, for a job that follows the ingest.
+    lands after the rest of its poll is applied then, and adds to that poll's row in `RUN_LOG` and to its gauges.
     """
-    while True:
-        with Scratch(store.spark) as scratch, store.transaction() as change:
-            waiting = change.unseen(APPLIED_SNAPSHOTS, snapshots, ["snapshot_id"])
-            run = _earliest_polls(waiting, polls_per_run)
-            if run.polls:
-                # Ids rise as responses land, so this range lets the scans skip the files of other polls.
-                in_run = F.col("snapshot_id").between(run.first_id, run.last_id)
-                batch = waiting.where(in_run & (F.unix_micros("observed_at") <= run.last_poll))
-                seen = attach_responses(
-                    extract_sightings(batch, prefixes),
-                    parse_pages(pages.where(in_run)),
-                    parse_weather(responses.where(in_run)),
-                )
-                _apply_polls(change, batch, seen, scratch, hand_on)
-        if run.polls < polls_per_run:
-            return
+    while ingest_run(store, snapshots, lambda _: (pages, responses), prefixes, polls_per_run) == polls_per_run:
+        pass
+
+
+def ingest_landed(
+    store: Store, snapshots: DataFrame, landing: str, prefixes: Prefixes = DEFAULT_PREFIX, hooks: Hooks = Hooks()
+) -> None:
+    """Like `ingest`, with the pages and weather in the folder `landing`, of which a run reads only its own days."""
+    while ingest_run(store, snapshots, answers_in(store.spark, landing), prefixes, hooks=hooks) == POLLS_PER_RUN:
+        pass
+
+
+def answers_in(spark: SparkSession, landing: str) -> Answers:
+    """The `Answers` that have landed in a folder."""
+
+    def read(table: Table, days: Collection[date]) -> DataFrame:
+        return spread(read_landed(spark, landing, table, days), table.columns[0])
+
+    return lambda days: (read(PAGES, days), read(WEATHER_RESPONSES, days))
+
+
+def ingest_run(
+    store: Store,
+    snapshots: DataFrame,
+    answers: Answers,
+    prefixes: Prefixes = DEFAULT_PREFIX,
+    at_most: int = POLLS_PER_RUN,
+    hooks: Hooks = Hooks(),
+) -> int:
+    """Apply the earliest waiting polls in one transaction, publish their gauges, and return how many they were."""
+    with Scratch(store.spark) as scratch, store.transaction() as change:
+        waiting = change.unseen(APPLIED_SNAPSHOTS, snapshots, ["snapshot_id"])
+        run = _earliest_polls(waiting, at_most)
+        if not run.polls:
+            return 0
+        # Ids rise as responses land, so this range lets the scans skip the files of other polls.
+        in_run = F.col("snapshot_id").between(run.first_id, run.last_id)
+        batch = waiting.where(in_run & (F.unix_micros("observed_at") <= run.last_poll))
+        pages, responses = (rows.where(in_run) for rows in answers(run.days))
+        seen = attach_responses(extract_sightings(batch, prefixes), parse_pages(pages), parse_weather(responses))
+        _apply_polls(change, batch, run.days, seen, scratch, hooks)
+    # Reporting the whole days makes up for an earlier run of them that was stopped before it could report.
+    publish_gauges(store, ingest_gauges(change.read(DETAILED_RUN_LOG, run.days)))
+    return run.polls
+
+
+def hand_on(change: Transaction, applied: AppliedPolls) -> None:
+    """A hook that adds the stored positions to `HANDED_ON`, for a job that follows the ingest."""
+    states = legs_after_polls(applied.positions, applied.stored.legs, accepted(applied.judged, "dynamic"), applied.closings)
+    change.append(HANDED_ON, lookup(applied.positions, states, ["unique_key", "observed_at"]))
 
 
 def plan_scrapes(store: Store, sightings: DataFrame) -> DataFrame:
     """Triage `sightings` against the store, and publish those to scrape as the page fetcher's work list."""
-    with store.transaction() as change:
-        triaged = checkpoint(triage_sightings(sightings, change.read(ROUTES), change.read(LEGS)))
+    with Scratch(store.spark) as scratch, store.transaction() as change, side_jobs(store.spark) as meanwhile:
+        indexing = meanwhile(index_legs, change)
+        sightings = scratch.stage(sightings.select(*SCRAPE_LIST.columns))
+        routes = stored_routes(change, sightings)
+        indexing.result()
+        triaged = checkpoint(triage_sightings(sightings, routes, legs_of_aircraft(change, sightings)))
         change.replace(SCRAPE_LIST, triaged.where(F.col("path") == "scrape"))
     return triaged
 
 
 def _earliest_polls(snapshots: DataFrame, at_most: int) -> Row:
-    """How many `polls` the next run takes, the time of the `last_poll`, and the range of their snapshot ids."""
+    """How many `polls` the next run takes, their `days`, the time of the `last_poll`, and the range of their ids."""
     polls = snapshots.groupBy("observed_at").agg(F.min("snapshot_id").alias("low"), F.max("snapshot_id").alias("high"))
     earliest = limited(polls.orderBy("observed_at"), at_most)
     return earliest.agg(
         F.count("*").alias("polls"),
+        F.collect_set(utc_date("observed_at")).alias("days"),
         F.unix_micros(F.max("observed_at")).alias("last_poll"),
         F.min("low").alias("first_id"),
         F.max("high").alias("last_id"),
     ).first()
 
 
-def _apply_polls(change: Transaction, snapshots: DataFrame, seen: DataFrame, scratch: Scratch, hand_on: bool) -> None:
+def _apply_polls(
+    change: Transaction, snapshots: DataFrame, days: list[date], seen: DataFrame, scratch: Scratch, hooks: Hooks
+) -> None:
     with side_jobs(change.spark) as meanwhile:
         meanwhile(change.append, APPLIED_SNAPSHOTS, snapshots.select(*APPLIED_SNAPSHOTS.columns).distinct())
-        days = meanwhile(days_of, RUN_LOG, snapshots)
         indexing = meanwhile(index_legs, change)
         seen = scratch.stage(seen)
-        routes = meanwhile(scratch.stage, matching(change.read(ROUTES), seen, ["callsign"]))
+        routes = meanwhile(lambda: scratch.stage(stored_routes(change, seen)))
         indexing.result()
         legs = scratch.stage(legs_in_play(legs_within_reach(change, seen.select("page_leg.unique_key")), seen))
-        replay = replay_polls(seen, routes.result(), legs, scratch)
+        stored = Stored(routes.result(), legs)
+        replay = replay_polls(seen, *stored, scratch)
         closings = meanwhile(scratch.stage, replay.closings)
         loads = scratch.stage(replay.loads)
-        judged = scratch.stage(judge_loads(loads, routes.result(), legs, scratch))
-        meanwhile(_log_runs, change, days.result(), _count_runs(snapshots, loads, closings.result(), judged))
-        positions = write_judged(change, judged, legs, closings.result())
-        if hand_on:
-            states = legs_after_polls(positions, legs, accepted(judged, "dynamic"), closings.result())
-            change.append(HANDED_ON, lookup(positions, states, ["unique_key", "observed_at"]))
+        judged = scratch.stage(judge_loads(loads.drop(*AIRCRAFT), *stored, scratch))
+        meanwhile(_log_runs, change, days, _count_runs(snapshots, loads, closings.result(), judged))
+        positions = write_judged(change, judged, stored, closings.result(), hooks.before_positions)
+        hooks.after_writes(change, AppliedPolls(snapshots, stored, loads, closings.result(), judged, positions))
 
 
 def _log_runs(change: Transaction, days: list[date], runs: DataFrame) -> None:

@@ -2,7 +2,8 @@
 
 A leg's key usually spells its flight date, which tells the day to read. `LEG_INDEX` is a copy of the legs that
 cannot be found that way: each aircraft's latest, and those whose key spells another date or none.
-The first ingest builds it, and `replace_leg_days` keeps it. After any other write to the legs it is built again.
+The first job that needs it builds it, and `replace_leg_days` keeps it, rewriting only the buckets of the callsigns
+that changed. After any other write to the legs it is built again.
 """
 
 from __future__ import annotations
@@ -13,19 +14,27 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightspark.operators.joins import matching
 from flightspark.operators.rows import last_per_key
 from flightspark.operators.triage import LEG_RANK
-from flightspark.sources.store import Transaction, days_of
+from flightspark.sources.store import BUCKETS, Transaction, buckets_of, days_of
 from flightspark.tables import AIRCRAFT, LEGS, Table
 
-LEG_INDEX = Table("leg_index", LEGS.schema)
+LEG_INDEX = Table("leg_index", LEGS.schema, hashed_by="callsign")
 INDEXED_EDITION = "leg_index.edition"
 
 
 def index_legs(change: Transaction) -> None:
     """Build the index, unless it is current."""
     if not _is_indexed(change):
-        _write_index(change, change.read(LEGS))
+        change.replace(LEG_INDEX, _entries(change.read(LEGS)))
+        change.marks[INDEXED_EDITION] = change.edition(LEGS)
+
+
+def legs_of_aircraft(change: Transaction, aircraft: DataFrame) -> DataFrame:
+    """Stored legs that include the latest of each of `aircraft`, from the index alone."""
+    index_legs(change)
+    return matching(change.read_buckets(LEG_INDEX, buckets_of(LEG_INDEX, aircraft)), aircraft, AIRCRAFT)
 
 
 def legs_within_reach(change: Transaction, keys: DataFrame) -> DataFrame:
@@ -35,26 +44,31 @@ def legs_within_reach(change: Transaction, keys: DataFrame) -> DataFrame:
     return _days_and_index(change, days_of(LEGS, keys.select(_spelled_date().alias("flight_date")).dropna()))
 
 
-def replace_leg_days(change: Transaction, days: Collection[date], legs: DataFrame) -> None:
-    """Put `legs` in the place of some `days`. If any leg of an aircraft is removed, all of them must be."""
+def replace_leg_days(change: Transaction, days: Collection[date], legs: DataFrame, changed: DataFrame) -> None:
+    """Put `legs` in the place of some `days`. If any leg of an aircraft is removed, all of them must be.
+
+    `changed` has the `callsign` of every leg that is new, altered or gone.
+    """
     indexed = _is_indexed(change)
     change.replace_days(LEGS, days, legs)
     if indexed and days:
-        _write_index(change, _days_and_index(change, days))
+        buckets = buckets_of(LEG_INDEX, changed)
+        change.replace_buckets(LEG_INDEX, buckets, _entries(_days_and_index(change, days, buckets)))
+        change.marks[INDEXED_EDITION] = change.edition(LEGS)
 
 
 def _is_indexed(change: Transaction) -> bool:
     return change.marks.get(INDEXED_EDITION) == change.edition(LEGS)
 
 
-def _days_and_index(change: Transaction, days: Collection[date]) -> DataFrame:
-    return change.read(LEGS, days).unionByName(change.read(LEG_INDEX).where(~F.col("flight_date").isin(list(days))))
+def _days_and_index(change: Transaction, days: Collection[date], buckets: Collection[int] = range(BUCKETS)) -> DataFrame:
+    of_other_days = change.read_buckets(LEG_INDEX, buckets).where(~F.col("flight_date").isin(list(days)))
+    return change.read(LEGS, days).unionByName(of_other_days)
 
 
-def _write_index(change: Transaction, legs: DataFrame) -> None:
+def _entries(legs: DataFrame) -> DataFrame:
     odd_key = F.when(~_spelled_date().eqNullSafe(F.col("flight_date")), F.col("unique_key"))
-    change.replace(LEG_INDEX, last_per_key(legs.withColumn("odd_key", odd_key), [*AIRCRAFT, "odd_key"], LEG_RANK))
-    change.marks[INDEXED_EDITION] = change.edition(LEGS)
+    return last_per_key(legs.withColumn("odd_key", odd_key), [*AIRCRAFT, "odd_key"], LEG_RANK)
 
 
 def _spelled_date() -> Column:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightspark.functions.times import DAY, period_of
-from flightspark.jobs.leg_index import legs_within_reach, replace_leg_days
+from flightspark.jobs.leg_index import index_legs, legs_within_reach, replace_leg_days
 from flightspark.operators import upserts
 from flightspark.operators.constraints import (
     ACCEPTED,
@@ -25,7 +28,7 @@ from flightspark.operators.ordering import look_back, number_rows
 from flightspark.operators.rows import stacked
 from flightspark.session import side_jobs
 from flightspark.sources.folders import Scratch, checkpoint
-from flightspark.sources.store import Store, Transaction, days_of
+from flightspark.sources.store import Store, Transaction, buckets_of, days_of
 from flightspark.tables import (
     FLAG,
     INSTANT,
@@ -59,6 +62,13 @@ LOAD_LOG = Table("load_log", record(observed_at=INSTANT, target=TEXT, **dict.fro
 LAST_INDICE = "last_indice"
 
 
+class Stored(NamedTuple):
+    """The stored `routes` and `legs` that a batch concerns, as they were before it."""
+
+    routes: DataFrame
+    legs: DataFrame
+
+
 def load_pending_rows(store: Store, pending: DataFrame) -> None:
     """Apply the pending loads that the store has not had yet, and account for them in `LOAD_LOG`."""
     with Scratch(store.spark) as scratch, store.transaction() as change, side_jobs(store.spark) as meanwhile:
@@ -66,22 +76,18 @@ def load_pending_rows(store: Store, pending: DataFrame) -> None:
         if loads.isEmpty():
             return
         meanwhile(change.append, APPLIED_LOADS, loads)
-        sizes = {target: meanwhile(_size, change, table) for target, table in zip(TARGETS, TRACKING_TABLES)}
-        keys = loads.select("dynamic_row.unique_key").union(loads.select("live_row.unique_key"))
-        named_legs = matching(legs_within_reach(change, keys).select("unique_key", "flight_date"), keys, ["unique_key"])
-        before = {"static": change.read(ROUTES), "dynamic": scratch.stage(named_legs)}
-        judged = scratch.stage(judge_loads(loads, before["static"], before["dynamic"], scratch))
-        account = _account(before, {target: size.result() for target, size in sizes.items()}, loads, judged)
-        grown = meanwhile(lambda: dict(change.append(LOAD_LOG, account).groupBy("target").max("table_rows").collect()))
-        write_judged(change, judged, before["dynamic"])
-        for target, table in zip(TARGETS, TRACKING_TABLES):
-            change.marks[f"{table.name}.size"] = {change.edition(table): grown.result()[target]}
+        sizes = meanwhile(table_sizes, change)
+        stored = stored_parents(change, loads, scratch)
+        judged = scratch.stage(judge_loads(loads, *stored, scratch))
+        meanwhile(change.append, LOAD_LOG, account_for(stored, sizes.result(), loads, judged))
+        write_judged(change, judged, stored)
 
 
 def load_routes(store: Store, pending: DataFrame) -> None:
     """Upsert only the routes of pending loads."""
-    with store.transaction() as change:
-        write_routes(change, judge_routes(in_load_order(pending.dropna(subset="static_row"))))
+    with Scratch(store.spark) as scratch, store.transaction() as change:
+        judged = scratch.stage(judge_routes(in_load_order(pending.dropna(subset="static_row"))))
+        write_routes(change, judged, stored_routes(change, judged.select("static_row.callsign")))
 
 
 def load_routes_and_legs(store: Store, pending: DataFrame) -> None:
@@ -90,36 +96,74 @@ def load_routes_and_legs(store: Store, pending: DataFrame) -> None:
     with Scratch(store.spark) as scratch, store.transaction() as change, side_jobs(store.spark) as meanwhile:
         loads = scratch.stage(in_load_order(change.unseen(APPLIED_LEG_LOADS, changes, ["load_id"])))
         meanwhile(change.append, APPLIED_LEG_LOADS, loads)
-        judged_routes = judge_routes(loads)
-        judged_legs = meanwhile(scratch.stage, judge_legs(loads, change.read(ROUTES), judged_routes))
-        write_routes(change, judged_routes)
-        write_legs(change, judged_legs.result(), change.read(LEGS))
+        stored, judged_routes = stored_parents(change, loads, scratch), judge_routes(loads)
+        judged_legs = meanwhile(scratch.stage, judge_legs(loads, stored.routes, judged_routes))
+        write_routes(change, judged_routes, stored.routes)
+        write_legs(change, judged_legs.result(), stored.legs)
+        index_legs(change)
 
 
 def check_pending_rows(store: Store, pending: DataFrame) -> DataFrame:
     """Judge pending loads without loading them; refused rows go to the quarantine, each once."""
-    with Scratch(store.spark) as scratch, store.transaction() as change:
+    with Scratch(store.spark) as scratch, store.transaction() as change, side_jobs(store.spark) as meanwhile:
         loads = scratch.stage(in_load_order(pending))
-        judged = checkpoint(judge_loads(loads, change.read(ROUTES), change.read(LEGS), scratch))
+        stored = stored_parents(change, loads, scratch)
+        meanwhile(index_legs, change)
+        judged = checkpoint(judge_loads(loads, *stored, scratch))
         quarantine(change, judged)
     return judged
 
 
+def stored_routes(change: Transaction, rows: DataFrame) -> DataFrame:
+    """The stored routes of the callsigns in `rows`. Only their buckets are read."""
+    return matching(change.read_buckets(ROUTES, buckets_of(ROUTES, rows.dropna(subset="callsign"))), rows, ["callsign"])
+
+
+def stored_parents(change: Transaction, loads: DataFrame, scratch: Scratch) -> Stored:
+    """The stored routes and legs that any row of `loads` names."""
+
+    def named_in(key: str, *rows: str) -> DataFrame:
+        return loads.select(F.explode(F.array(*(f"{row}.{key}" for row in rows if row in loads.columns))).alias(key))
+
+    with side_jobs(change.spark) as meanwhile:
+        routes = meanwhile(lambda: scratch.stage(stored_routes(change, named_in("callsign", "static_row", "dynamic_row"))))
+        keys = named_in("unique_key", "dynamic_row", "live_row")
+        legs = legs_within_reach(change, keys).select("unique_key", "callsign", "flight_date", "last_update")
+        legs = scratch.stage(matching(legs, keys, ["unique_key"]))
+    return Stored(routes.result(), legs)
+
+
+def table_sizes(change: Transaction) -> dict[str, int]:
+    """For each target, the rows of its table."""
+    return {target: change.size(table) for target, table in zip(TARGETS, TRACKING_TABLES)}
+
+
 def write_judged(
-    change: Transaction, judged: DataFrame, known_legs: DataFrame, closings: DataFrame | None = None
+    change: Transaction,
+    judged: DataFrame,
+    stored: Stored,
+    closings: DataFrame | None = None,
+    before_positions: Callable[[], None] = lambda: None,
 ) -> DataFrame:
     """Write the accepted routes, legs and positions, in that order, and quarantine the rest. Return the positions."""
     with side_jobs(change.spark) as meanwhile:
         positions = meanwhile(number_positions, change, judged)
         meanwhile(quarantine, change, judged)
-        write_routes(change, judged)
-        write_legs(change, judged, known_legs, closings)
+        write_routes(change, judged, stored.routes)
+        write_legs(change, judged, stored.legs, closings)
+        meanwhile(index_legs, change)
+        before_positions()
         return change.append(TRACED_POSITIONS, positions.result())
 
 
-def write_routes(change: Transaction, judged: DataFrame) -> None:
-    """Upsert the accepted route rows."""
-    change.replace(ROUTES, upserts.upsert_routes(change.read(ROUTES), accepted(judged, "static")))
+def write_routes(change: Transaction, judged: DataFrame, known_routes: DataFrame) -> None:
+    """Upsert the accepted route rows, rewriting only the buckets in which a route is new or differs.
+
+    `known_routes` must include every stored route that a row names.
+    """
+    rows = accepted(judged, "static")
+    buckets = buckets_of(ROUTES, upserts.upsert_routes(known_routes, rows).subtract(known_routes))
+    change.replace_buckets(ROUTES, buckets, upserts.upsert_routes(change.read_buckets(ROUTES, buckets), rows))
 
 
 def write_legs(
@@ -139,7 +183,7 @@ def write_legs(
         legs = upserts.mark_arrived(
             legs.join(last_closed, "unique_key", "left"), F.col("closed_at") > F.col("last_update")
         )
-    replace_leg_days(change, days, legs)
+    replace_leg_days(change, days, legs, stacked(*(rows.select("callsign") for rows in touched)))
 
 
 def number_positions(change: Transaction, judged: DataFrame) -> DataFrame:
@@ -164,24 +208,18 @@ def quarantine(change: Transaction, judged: DataFrame) -> None:
     change.append(QUARANTINE, QUARANTINE.padded(rows))
 
 
-def _size(change: Transaction, table: Table) -> int:
-    """The rows of a table. They are counted only if something other than a load has written to it last."""
-    known = change.marks.get(f"{table.name}.size", {}).get(change.edition(table))
-    return change.read(table).count() if known is None else known
-
-
-def _account(before: dict[str, DataFrame], sizes: dict[str, int], loads: DataFrame, judged: DataFrame) -> DataFrame:
-    """Per poll and target, what became of the rows and how large its table had grown from its size `before`."""
+def account_for(stored: Stored, sizes: dict[str, int], polls: DataFrame, judged: DataFrame) -> DataFrame:
+    """For each of `polls` and each target, what became of the rows and how large the table had grown from its size."""
     outcome = F.col("outcome")
     entries = [
-        loads.select("observed_at").distinct().withColumn("target", F.explode(F.lit(TARGETS))),
+        polls.select("observed_at").distinct().withColumn("target", F.explode(F.lit(TARGETS))),
         judged.select(
             "observed_at", "target", "outcome", ((F.col("target") == "live") & (outcome == ACCEPTED)).alias("new")
         ),
     ]
-    for target, key in (("static", "callsign"), ("dynamic", "unique_key")):
+    for target, key, before in (("static", "callsign", stored.routes), ("dynamic", "unique_key", stored.legs)):
         rows = accepted(judged, target)
-        created = first_turns(matching(before[target], rows, [key]), rows, key).dropna(subset="first_turn")
+        created = first_turns(matching(before, rows, [key]), rows, key).dropna(subset="first_turn")
         entries.append(
             created.select("first_turn.observed_at", F.lit(target).alias("target"), F.lit(True).alias("new"))
         )

@@ -9,28 +9,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightspark.functions.flights import is_open
-from flightspark.jobs.leg_index import replace_leg_days
+from flightspark.jobs.leg_index import legs_of_aircraft, replace_leg_days
 from flightspark.jobs.load import TRACED_POSITIONS, last_indice
 from flightspark.operators.joins import matching
 from flightspark.operators.ordering import limited
 from flightspark.operators.triage import timed_out_legs
 from flightspark.operators.upserts import mark_arrived
 from flightspark.sources.folders import Scratch, checkpoint
-from flightspark.sources.store import Store, days_of
-from flightspark.tables import LEGS, POSITIONS, ROUTES, Table
+from flightspark.sources.store import Store, buckets_of, days_of
+from flightspark.tables import AIRCRAFT, LEGS, POSITIONS, ROUTES, Table
 
 SEED_LEGS = 5
 
 
 def close_timed_out_legs(store: Store, sightings: DataFrame) -> DataFrame:
     """Mark as arrived the open legs of aircraft seen again after a long silence; return their keys."""
-    with store.transaction() as change:
-        closed = checkpoint(timed_out_legs(change.read(LEGS), sightings))
+    with Scratch(store.spark) as scratch, store.transaction() as change:
+        sightings = scratch.stage(sightings.select(*AIRCRAFT, "observed_at"))
+        closed = checkpoint(timed_out_legs(legs_of_aircraft(change, sightings), sightings))
         days = days_of(LEGS, closed)
         flagged = change.read(LEGS, days).join(
             closed.select("unique_key", F.lit(True).alias("closed")), "unique_key", "left"
         )
-        replace_leg_days(change, days, mark_arrived(flagged, F.col("closed")))
+        replace_leg_days(change, days, mark_arrived(flagged, F.col("closed")), closed)
     return closed.select("unique_key")
 
 
@@ -39,7 +40,8 @@ def reset_tracking(store: Store, clear_positions: bool = False) -> None:
     still_open = is_open(F.col("status"))
     with store.transaction() as change:
         days = days_of(LEGS, change.read(LEGS).where(still_open))
-        replace_leg_days(change, days, mark_arrived(change.read(LEGS, days), still_open))
+        legs = change.read(LEGS, days)
+        replace_leg_days(change, days, mark_arrived(legs, still_open), legs.where(still_open))
         if clear_positions:
             last_indice(change)
             change.clear(POSITIONS)
@@ -64,8 +66,10 @@ def delete_routes(store: Store, callsigns: DataFrame | Iterable[str]) -> None:
         kept = change.read(TRACED_POSITIONS, days).join(keys, "unique_key", "left_anti")
         change.replace_days(TRACED_POSITIONS, days, kept)
         days = days_of(LEGS, legs)
-        replace_leg_days(change, days, change.read(LEGS, days).join(keys, "unique_key", "left_anti"))
-        change.replace(ROUTES, change.read(ROUTES).join(callsigns, "callsign", "left_anti"))
+        replace_leg_days(change, days, change.read(LEGS, days).join(keys, "unique_key", "left_anti"), callsigns)
+        buckets = buckets_of(ROUTES, callsigns)
+        routes = change.read_buckets(ROUTES, buckets).join(callsigns, "callsign", "left_anti")
+        change.replace_buckets(ROUTES, buckets, routes)
 
 
 def extract_seed_subset(

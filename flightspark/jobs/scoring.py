@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from flightspark.functions.numbers import to_hundredths
 from flightspark.functions.times import instant
+from flightspark.jobs.reporting import publish_gauges
 from flightspark.model.features import scoring_rows
-from flightspark.model.registry import MODEL_NAME, Registry, ServedModel
+from flightspark.model.pipelines import with_prediction
+from flightspark.model.registry import MODEL_NAME, ModelCache, Registry, ServedModel
+from flightspark.monitoring.gauges import load_gauges
 from flightspark.sources.store import Store
 from flightspark.tables import DOUBLE, FLAG, INSTANT, LEGS, LONG, POSITIONS, TEXT, Table, record
 
@@ -34,7 +37,7 @@ MODEL_LOADS = Table(
 
 def score(served: ServedModel, features: DataFrame) -> DataFrame:
     """Add the exact `prediction`, `predicted_delay` to two decimals, and the `model_version` that made them."""
-    return served.model.transform(features).withColumns(
+    return with_prediction(served.model, features).withColumns(
         {"predicted_delay": to_hundredths(F.col("prediction")), "model_version": F.lit(served.version)}
     )
 
@@ -44,10 +47,22 @@ def has_work(store: Store, as_of: datetime) -> bool:
     return not scoring_rows(store.read(POSITIONS), store.read(LEGS), as_of).isEmpty()
 
 
-def predict(store: Store, registry: Registry, as_of: datetime, model_name: str = MODEL_NAME) -> DataFrame:
+def reporting_cache(store: Store, registry: Registry, server_name: str, model_name: str = MODEL_NAME) -> ModelCache:
+    """A `ModelCache` that publishes the outcome of each look-up as a gauge of `server_name`."""
+
+    def report(loaded: bool) -> None:
+        publish_gauges(store, load_gauges(store.spark, model_name, server_name, loaded, datetime.now(UTC)))
+
+    return ModelCache(registry, model_name, report=report)
+
+
+def predict(
+    store: Store, registry: Registry, as_of: datetime, model_name: str = MODEL_NAME, server_name: str = "batch"
+) -> DataFrame:
     """Score the store's flights under way, log the call, and return its rows of `CALL_LOG`.
 
-    Raises `ModelUnavailable` if the registry has no saved version. `MODEL_LOADS` records the attempt either way.
+    Raises `ModelUnavailable` if the registry has no saved version. Either way the attempt is recorded in
+    `MODEL_LOADS`, and published as a gauge of `server_name`.
     """
     called_at = datetime.now(UTC)
     attempt = {"called_at": called_at, "model_name": model_name, "production_loaded": False}
@@ -56,6 +71,7 @@ def predict(store: Store, registry: Registry, as_of: datetime, model_name: str =
         attempt.update(model_version=served.version, production_loaded=served.is_production)
     finally:
         registry.record(MODEL_LOADS, MODEL_LOADS.rows(store.spark, attempt))
+        publish_gauges(store, load_gauges(store.spark, model_name, server_name, "model_version" in attempt, called_at))
 
     call = {"call_id": F.lit(str(uuid4())), "called_at": instant(called_at), "model_name": F.lit(model_name)}
     predictions = score(served, scoring_rows(store.read(POSITIONS), store.read(LEGS), as_of))

@@ -1,8 +1,7 @@
-"""Publishing the gauges of this library's own jobs, and alerting on them."""
+"""Sampling the gauges of this library's own jobs, and alerting on them."""
 
 from __future__ import annotations
 
-import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -11,45 +10,31 @@ from pyspark.sql import functions as F
 from flightspark.functions.times import from_micros, instant
 from flightspark.jobs.alerting import ALERT_HISTORY
 from flightspark.jobs.ingest import DETAILED_RUN_LOG
+from flightspark.jobs.reporting import OWN_SAMPLES
 from flightspark.model.registry import MODEL_NAME
 from flightspark.monitoring import gauges
 from flightspark.monitoring.alerts import RULES, alert_states, rule_values, watched
 from flightspark.monitoring.series import site_extents, step_grid
 from flightspark.operators.rows import stacked
 from flightspark.sources.folders import Scratch
-from flightspark.sources.store import Store, days_of
-from flightspark.tables import METRIC_SAMPLES
+from flightspark.sources.store import Store
 
-# Under this name a store serves as the data folder of any monitoring query.
-OWN_SAMPLES = replace(METRIC_SAMPLES, dated_by="ts")
+# No other job writes to these two, so each run can replace them.
+SAMPLED_GAUGES = replace(OWN_SAMPLES, name="sampled_gauges")
+OWN_ALERT_HISTORY = replace(ALERT_HISTORY, name="own_alert_history")
 OWN_RULES = [rule for rule in RULES if rule.metric in (gauges.LOADED_ROWS, *gauges.MODEL_SCORES.values())]
 
-log = logging.getLogger(__name__)
-
-
-def publish_gauges(store: Store, samples: DataFrame) -> None:
-    """Put `samples` into `OWN_SAMPLES`, each in the place of any published before under its id.
-
-    A job must not fail for want of its gauges, so an error is only logged.
-    """
-    try:
-        with store.transaction() as change:
-            days = days_of(OWN_SAMPLES, samples)
-            others = change.read(OWN_SAMPLES, days).join(samples, ["sample_id", "ts"], "left_anti")
-            change.replace_days(OWN_SAMPLES, days, others.unionByName(samples))
-    except Exception:
-        log.exception("could not publish gauges to %s", store.root)
-
 
 def monitor_jobs(store: Store, runs: DataFrame, model_name: str = MODEL_NAME) -> None:
     """Sample the gauges of the store's polls and of a model's training `runs`, and evaluate `OWN_RULES` on them.
 
-    The samples become `OWN_SAMPLES` and the states `ALERT_HISTORY`, from the first poll or run to the last.
+    The samples become `SAMPLED_GAUGES` and the states `OWN_ALERT_HISTORY`, from the first poll or run to the last.
     """
     with Scratch(store.spark) as scratch, store.transaction() as change:
         of_model = gauges.model_gauges(runs.where(F.col("model_name") == model_name))
         settings = scratch.stage(stacked(gauges.ingest_gauges(change.read(DETAILED_RUN_LOG)), of_model))
         end = from_micros(settings.agg(F.unix_micros(F.max("ts"))).first()[0] or 0)
-        change.replace(OWN_SAMPLES, gauges.sampled(settings.where(watched(OWN_RULES)), instant(end)))
+        change.replace(SAMPLED_GAUGES, gauges.sampled(settings.where(watched(OWN_RULES)), instant(end)))
         grid = step_grid(site_extents(settings.withColumn("site", F.lit(""))))
-        change.replace(ALERT_HISTORY, alert_states(rule_values(change.read(OWN_SAMPLES), grid, OWN_RULES), OWN_RULES))
+        values = rule_values(change.read(SAMPLED_GAUGES), grid, OWN_RULES)
+        change.replace(OWN_ALERT_HISTORY, alert_states(values, OWN_RULES))

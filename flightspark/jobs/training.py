@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterable
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flightspark.functions.times import as_utc
+from flightspark.jobs.reporting import publish_gauges
 from flightspark.model.evaluation import regression_scores, residuals
 from flightspark.model.features import split_side, training_rows
 from flightspark.model.forest import DelayModel, ForestSettings
 from flightspark.model.promotion import NO_CHAMPION_R2, wins
 from flightspark.model.registry import MODEL_NAME, RUN_LOG, Registry, Run
+from flightspark.monitoring.gauges import score_gauges, training_gauges
+from flightspark.session import side_jobs
 from flightspark.sources.files import read_table, table_path
+from flightspark.sources.folders import written
 from flightspark.sources.store import Store
 from flightspark.tables import DOUBLE, INT, LEGS, LONG, POSITIONS, TEXT, Table, record
 
@@ -57,11 +61,10 @@ class Challenger:
 
 
 def write_training_set(positions: DataFrame, legs: DataFrame, as_of: datetime, path: str) -> TrainingSet:
-    """Write the training rows to the new `path` and read them back."""
-    rows = training_rows(positions, legs, as_of)
-    rows.write.parquet(path)
-    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    data = TrainingSet(written, *written.agg(F.count("*"), F.count_if(split_side("indice") == "test")).first())
+    """Write the training rows to the new `path` and read them back. They are counted as they are written."""
+    counts, held_out = Observation(), F.count_if(split_side("indice") == "test")
+    rows = training_rows(positions, legs, as_of).observe(counts, F.count("*").alias("row_count"), held_out.alias("test_count"))
+    data = TrainingSet(written(rows, path), **counts.get)
     log.info(
         "training set has %d rows%s", data.row_count, "; too few, training is skipped" if data.skip_training else ""
     )
@@ -69,11 +72,17 @@ def write_training_set(positions: DataFrame, legs: DataFrame, as_of: datetime, p
 
 
 def train_challenger(
-    positions: DataFrame, legs: DataFrame, as_of: datetime, folder: str, settings: ForestSettings = ForestSettings()
+    positions: DataFrame,
+    legs: DataFrame,
+    as_of: datetime,
+    folder: str,
+    settings: ForestSettings = ForestSettings(),
+    on_prepared: Callable[[TrainingSet], None] = lambda data: None,
 ) -> Challenger:
     """Fit a model and score it on held-out rows. The new `folder` gets the data, `RESIDUALS` and `IMPORTANCES`."""
     spark = positions.sparkSession
     data = write_training_set(positions, legs, as_of, f"{folder}/training_set.parquet")
+    on_prepared(data)
     if data.skip_training:
         return Challenger(folder, data)
     model = DelayModel.fit(data.side("train"), f"{folder}/model", settings)
@@ -101,13 +110,13 @@ def challenge_champion(
         run_ts=datetime.now(UTC),
         training_rows=challenger.data.row_count,
         test_rows=challenger.data.test_count,
-        champion_r2=champion.r2 if champion else NO_CHAMPION_R2,
+        champion_r2=NO_CHAMPION_R2 if champion is None or champion.r2 is None else champion.r2,
         folder=challenger.folder,
         cutoff=cutoff,
         **challenger.scores,
     )
     if challenger.model and (force or wins(run.r2, run.latency_ms, run.champion_r2)):
-        run = replace(run, promoted=True, version=champion.version + 1 if champion else 1)
+        run = replace(run, promoted=True, version=registry.next_version())
     registry.log_run(run, challenger.model)
     return run
 
@@ -115,9 +124,12 @@ def challenge_champion(
 def train(
     store: Store, registry: Registry, as_of: datetime, settings: ForestSettings = ForestSettings(), force: bool = False
 ) -> Run | None:
-    """Train on the store's history and challenge the champion. Returns the run, or None if it was skipped."""
-    challenger = train_challenger(store.read(POSITIONS), store.read(LEGS), as_of, registry.new_run_folder(), settings)
-    return challenge_champion(registry, challenger, force=force) if challenger.model else None
+    """Train on the store's history and challenge the champion. Returns the run, or None if it was skipped.
+
+    The size of the training set and then the scores are published to the store as gauges.
+    """
+    challenger = _train_reporting(store, registry, store.read(LEGS), as_of, as_of, settings)
+    return _reported(store, registry, challenge_champion(registry, challenger, force=force)) if challenger.model else None
 
 
 def retrain(
@@ -131,5 +143,22 @@ def retrain(
     for cutoff in sorted(map(as_utc, cutoffs)):
         if registry.store.read(RUN_LOG, {"model_name": MODEL_NAME, "cutoff": cutoff}).isEmpty():
             legs = store.read(LEGS).where(F.col("last_update") <= cutoff)
-            challenger = train_challenger(store.read(POSITIONS), legs, as_of, registry.new_run_folder(), settings)
-            challenge_champion(registry, challenger, cutoff)
+            challenger = _train_reporting(store, registry, legs, as_of, cutoff, settings)
+            _reported(store, registry, challenge_champion(registry, challenger, cutoff))
+
+
+def _train_reporting(
+    store: Store, registry: Registry, legs: DataFrame, as_of: datetime, reported_at: datetime, settings: ForestSettings
+) -> Challenger:
+    with side_jobs(store.spark) as meanwhile:
+
+        def report(data: TrainingSet) -> None:
+            meanwhile(publish_gauges, store, training_gauges(store.spark, data.row_count, reported_at))
+
+        return train_challenger(store.read(POSITIONS), legs, as_of, registry.new_run_folder(), settings, report)
+
+
+def _reported(store: Store, registry: Registry, run: Run) -> Run:
+    production = asdict(run) if run.promoted else registry.production_scores()
+    publish_gauges(store, score_gauges(store.spark, MODEL_NAME, run.run_ts, challenger=asdict(run), production=production))
+    return run

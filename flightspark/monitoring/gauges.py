@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from flightspark.functions.numbers import is_finite
 from flightspark.functions.times import instant, shifted
@@ -15,7 +16,7 @@ from flightspark.monitoring.series import series_name, step_grid
 from flightspark.operators.joins import lookup
 from flightspark.tables import METRIC_SAMPLES
 
-# The names of the gauges that the ingest, the training and the scoring report.
+# The names of the gauges that the ingest, the training, the scoring and the streams report.
 EXTRACTED = "etl_extracted_flights_run"
 API_ERRORS = "etl_api_errors_run"
 TRIAGED = "etl_triage_run"
@@ -30,6 +31,9 @@ MODEL_SCORES = {
     "max_error": "ml_model_max_error",
 }
 MODEL_LATENCY = "ml_model_inference_latency_ms"
+BATCH_ROWS = "stream_batch_rows"
+BATCH_SECONDS = "stream_batch_seconds"
+FAILURES_IN_A_ROW = "stream_failures_in_a_row"
 
 # A metric's name, its labels and its value.
 Gauge = tuple[str, Mapping[str, Column | str], Column]
@@ -53,9 +57,39 @@ def ingest_gauges(runs: DataFrame, site: str = "") -> DataFrame:
     return _as_samples(runs, gauges, site, F.col("observed_at"), F.unix_micros("observed_at")).dropna(subset="value")
 
 
-def training_gauges(rows: DataFrame, as_of: datetime, site: str = "") -> DataFrame:
+def training_gauges(spark: SparkSession, rows: int, as_of: datetime) -> DataFrame:
     """The size of a training set that was prepared at `as_of`."""
-    return _as_samples(rows.groupBy().count(), [(TRAINING_ROWS, {}, F.col("count"))], site, instant(as_of), F.lit(0))
+    return _set_at(spark, as_of, [(TRAINING_ROWS, {}, F.lit(rows))])
+
+
+def score_gauges(
+    spark: SparkSession, model_name: str, time: datetime, **scores: Mapping[str, float | None] | None
+) -> DataFrame:
+    """As `model_gauges`, for one run: the `scores` of each status. A status without a model has scores of 0."""
+    gauges = [
+        (metric, {"model": model_name, "status": status}, F.lit(0 if values is None else values.get(score)))
+        for score, metric in {**MODEL_SCORES, "latency_ms": MODEL_LATENCY}.items()
+        for status, values in scores.items()
+    ]
+    return _set_at(spark, time, gauges)
+
+
+def load_gauges(spark: SparkSession, model_name: str, server_name: str, loaded: bool, time: datetime) -> DataFrame:
+    """As `look_up_gauges`, for one look-up."""
+    labels = {"model_name": model_name, "server_name": server_name}
+    return _set_at(spark, time, [(MODEL_LOAD_STATUS, labels, F.lit(loaded))])
+
+
+def batch_gauges(spark: SparkSession, stream: str, progress: StreamingQueryProgress) -> DataFrame:
+    """The rows and the duration of a completed batch, as Spark has counted them, at the time of its start."""
+    values = {BATCH_ROWS: progress.numInputRows, BATCH_SECONDS: progress.batchDuration / 1000, FAILURES_IN_A_ROW: 0}
+    gauges = [(metric, {"stream": stream}, F.lit(value)) for metric, value in values.items()]
+    return _set_at(spark, datetime.fromisoformat(progress.timestamp), gauges)
+
+
+def failure_gauges(spark: SparkSession, stream: str, failures: int, time: datetime) -> DataFrame:
+    """How often a stream has failed since its last completed batch."""
+    return _set_at(spark, time, [(FAILURES_IN_A_ROW, {"stream": stream}, F.lit(failures))])
 
 
 def look_up_gauges(resolved: DataFrame, site: str = "") -> DataFrame:
@@ -112,6 +146,10 @@ def _identified(samples: DataFrame) -> DataFrame:
     return samples.withColumn("sample_id", F.xxhash64("metric", "series", "ts")).select(*METRIC_SAMPLES.columns)
 
 
+def _set_at(spark: SparkSession, time: datetime, gauges: Iterable[Gauge]) -> DataFrame:
+    return _as_samples(spark.range(0, 1, numPartitions=1), gauges, "", instant(time), F.col("id"))
+
+
 def _as_samples(log: DataFrame, gauges: Iterable[Gauge], site: str, time: Column, entry_id: Column) -> DataFrame:
     samples = [
         F.struct(

@@ -23,6 +23,7 @@ from flightspark.tables import LOAD_FIELDS
 TARGETS = ["static", "dynamic", "live"]
 ACCEPTED = "accepted"
 SKIPPED = "skipped"
+NO_PARENT = "no_parent"
 
 # A leg or position without one of these is skipped; it is not an error.
 LEG_IDENTIFIERS = ["flight_date", "departure_scheduled", "unique_key"]
@@ -111,6 +112,6 @@ def _rows_for(loads: DataFrame, target: str) -> DataFrame:
 
 def _judge_children(loads: DataFrame, target: str, key: str, stored: DataFrame, new_parents: DataFrame) -> DataFrame:
     children = _rows_for(loads, target).withColumn(key, F.col(f"{target}_row.{key}"))
-    outcome = F.coalesce("outcome", F.when(F.col("has_parent"), ACCEPTED).otherwise("no_parent"))
+    outcome = F.coalesce("outcome", F.when(F.col("has_parent"), ACCEPTED).otherwise(NO_PARENT))
     linked = with_parent(children, matching(stored.select(key), children, [key]), new_parents, key)
     return linked.withColumn("outcome", outcome).drop(key, "first_turn", "has_parent")

@@ -82,7 +82,7 @@ def replay_polls(seen: DataFrame, routes: DataFrame, legs: DataFrame, scratch: S
     shared = offers.where("shared")
     visits = _settle(_visits(seen, offers, routes, legs), None if shared.isEmpty() else shared, scratch)
     closed = visits.where(has_timed_out(F.col("held"), F.col("observed_at")))
-    return Replay(_loads(seen, offers, visits), closed.select("held.unique_key", "held.flight_date", "observed_at"))
+    return Replay(_loads(seen, offers, visits), closed.select("held.unique_key", "held.flight_date", *VISIT))
 
 
 def _offers(seen: DataFrame, routes: DataFrame, legs: DataFrame) -> DataFrame:
@@ -266,7 +266,7 @@ def _loads(seen: DataFrame, offers: DataFrame, visits: DataFrame) -> DataFrame:
     on_leg = {name: F.when(scraped, F.col(f"dynamic_row.{name}")).otherwise(F.col(f"held.{name}")) for name in LEG_RANK}
     position = F.struct(*(on_leg.get(name, F.col(name)).alias(name) for name in POSITION_FIELDS))
     live_row = F.when(~scraped | page_leg.isNotNull(), position).alias("live_row")
-    return loads.select(*SIGHTING_KEY, "observed_at", "scraped", "turn", "static_row", "dynamic_row", live_row)
+    return loads.select(*SIGHTING_KEY, *VISIT, "scraped", "turn", "static_row", "dynamic_row", live_row)
 
 
 def _continued_legs(offers: DataFrame, visits: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ def triage_sightings(sightings: DataFrame, routes: DataFrame, legs: DataFrame) -
 
 
 def timed_out_legs(legs: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Key and date of each latest leg that had timed out when its aircraft was last seen."""
+    """Key, callsign and date of each latest leg that had timed out when its aircraft was last seen."""
     last_seen = sightings.groupBy(*AIRCRAFT).agg(F.max("observed_at").alias("observed_at"))
     overdue = with_latest_leg(last_seen, legs).where(has_timed_out(F.col("latest"), F.col("observed_at")))
-    return overdue.select("latest.unique_key", "latest.flight_date")
+    return overdue.select("latest.unique_key", "callsign", "latest.flight_date")

@@ -5,8 +5,10 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flightspark.jobs.ingest import ingest
+from flightspark.functions.times import from_micros
+from flightspark.jobs.ingest import ingest_landed
 from flightspark.jobs.setup import initialize_store
 from flightspark.model.registry import Registry
 from flightspark.session import split_skewed_joins
@@ -21,11 +23,9 @@ from flightspark.tables import (
     COUNTRIES,
     COUNTRY_RECORDS,
     LEGS,
-    PAGES,
     POSITIONS,
     SNAPSHOTS,
     TRACKING_TABLES,
-    WEATHER_RESPONSES,
     Table,
 )
 
@@ -50,7 +50,7 @@ def open_store(spark: SparkSession, folder: str, out: str | None, *tables: Table
 def ingested_store(spark: SparkSession, folder: str, prefixes: Prefixes, out: str | None) -> Store:
     """A store with the data folder's tracking tables, after all its landed polls."""
     store = open_store(spark, folder, out, *TRACKING_TABLES)
-    ingest(store, *(read_spread(spark, folder, table) for table in (SNAPSHOTS, PAGES, WEATHER_RESPONSES)), prefixes)
+    ingest_landed(store, read_spread(spark, folder, SNAPSHOTS), folder, prefixes)
     return store
 
 
@@ -60,6 +60,12 @@ def open_registry(spark: SparkSession, folder: str, out: str | None) -> tuple[St
     return store, Registry(spark, f"{store.root}/registry")
 
 
+def last_poll(pending: DataFrame) -> datetime | None:
+    """The time of the latest poll that has pending loads, if any has."""
+    latest = pending.agg(F.unix_micros(F.max("observed_at"))).first()[0]
+    return None if latest is None else from_micros(latest)
+
+
 def airport_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The data folder's raw airport records, split into fields."""
     return geography.split_records(read_table(spark, folder, AIRPORT_RECORDS), geography.AIRPORT_LAYOUT)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from flightspark.functions.numbers import is_finite
 from flightspark.jobs.alerting import ALERT_HISTORY, record_alert_history
 from flightspark.jobs.ingest import DETAILED_RUN_LOG
-from flightspark.jobs.self_monitoring import monitor_jobs, publish_gauges
+from flightspark.jobs.reporting import publish_gauges
+from flightspark.jobs.self_monitoring import OWN_ALERT_HISTORY, monitor_jobs
 from flightspark.model.calls import resolve_versions
 from flightspark.model.features import training_rows
 from flightspark.model.registry import MODEL_NAME
@@ -161,9 +162,10 @@ def evaluate_alerts(
 def job_gauges(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF, out: str | None = None) -> DataFrame:
     """Publish and return the gauges that the ingest, the training preparation and the scoring service report."""
     store = ingested_store(spark, folder, DEFAULT_PREFIX, out)
+    prepared = training_rows(*read_tables(spark, folder, POSITIONS, LEGS), as_of)
     settings = stacked(
         gauges.ingest_gauges(store.read(DETAILED_RUN_LOG)),
-        gauges.training_gauges(training_rows(*read_tables(spark, folder, POSITIONS, LEGS), as_of), as_of),
+        gauges.training_gauges(spark, prepared.count(), as_of),
         gauges.look_up_gauges(resolve_versions(*read_tables(spark, folder, SCORING_CALLS, MODEL_RUNS))),
     )
     samples = checkpoint(gauges.greatest_settings(settings))
@@ -177,7 +179,7 @@ def monitor_own_jobs(
     """Run the ingest and the promotions, sample their gauges, and alert on stalled loads and weak models."""
     store = ingested_store(spark, folder, DEFAULT_PREFIX, out)
     monitor_jobs(store, read_table(spark, folder, MODEL_RUNS), model_name)
-    return store.read(ALERT_HISTORY).drop("site")
+    return store.read(OWN_ALERT_HISTORY).drop("site")
 
 
 def _samples(spark: SparkSession, folder: str) -> DataFrame:

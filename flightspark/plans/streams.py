@@ -1,6 +1,7 @@
 """The streaming jobs, each run until it has drained what has landed in the data folder.
 
 Given the same `out` again, a query resumes from there and takes up only the files that are new.
+A batch that fails is tried once more, without delay.
 """
 
 from __future__ import annotations
@@ -11,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightspark.jobs.load import TRACED_POSITIONS
-from flightspark.jobs.scoring import has_work
+from flightspark.jobs.retries import AT_ONCE
+from flightspark.jobs.scoring import has_work, reporting_cache
 from flightspark.jobs.training import train
-from flightspark.model.registry import ModelCache
 from flightspark.plans.inputs import AS_OF, open_registry, open_store
 from flightspark.sources.feed import DEFAULT_PREFIX, SIGHTING_KEY, Prefixes
 from flightspark.sources.files import read_stream
@@ -23,6 +24,7 @@ from flightspark.streaming.last_position import LIVE_MAP, start_live_map
 from flightspark.streaming.leg_state import LEG_CHANGES, start_leg_state
 from flightspark.streaming.load_windows import LOAD_WINDOWS, start_load_windows
 from flightspark.streaming.scoring import PREDICTIONS, start_scoring
+from flightspark.streaming.supervisor import supervise
 from flightspark.streaming.tracking import start_tracking
 from flightspark.streaming.weather_pairs import sightings_with_answers, start_weather_pairs
 from flightspark.tables import (
@@ -42,7 +44,8 @@ def stream_ingest(
 ) -> DataFrame:
     """Ingest the stream of polls, and return the positions it stored with the sightings they came from."""
     store = open_store(spark, folder, out, *TRACKING_TABLES)
-    start_ingest(store, read_stream(spark, folder, SNAPSHOTS), folder, prefixes).awaitTermination()
+    snapshots = read_stream(spark, folder, SNAPSHOTS)
+    supervise(store, "ingest", lambda: start_ingest(store, snapshots, folder, prefixes), AT_ONCE)
     path = F.when(F.col("scraped"), "scrape").otherwise("direct")
     stored = store.read(TRACED_POSITIONS).where(F.col("snapshot_id").isNotNull())
     return stored.select(*SIGHTING_KEY, "observed_at", path.alias("path"), "indice", *POSITION_FIELDS)
@@ -51,21 +54,22 @@ def stream_ingest(
 def stream_leg_state(spark: SparkSession, folder: str, *, out: str | None = None) -> DataFrame:
     """The openings, refreshes and time-outs of each aircraft's leg in the stream of pending loads."""
     store = open_store(spark, folder, out)
-    start_leg_state(store, read_stream(spark, folder, PENDING_LOADS)).awaitTermination()
+    supervise(store, "leg-state", lambda: start_leg_state(store, read_stream(spark, folder, PENDING_LOADS)), AT_ONCE)
     return store.read(LEG_CHANGES)
 
 
 def stream_load_windows(spark: SparkSession, folder: str, *, out: str | None = None) -> DataFrame:
     """Rows in the stream of pending loads per sliding ten-minute window, with a flag for a stalled ingest."""
     store = open_store(spark, folder, out)
-    start_load_windows(store, read_stream(spark, folder, PENDING_LOADS)).awaitTermination()
+    loads = read_stream(spark, folder, PENDING_LOADS)
+    supervise(store, "load-windows", lambda: start_load_windows(store, loads), AT_ONCE)
     return store.read(LOAD_WINDOWS)
 
 
 def stream_alert_changes(spark: SparkSession, folder: str, *, out: str | None = None) -> DataFrame:
     """Every change of an alert's state in the stream of metric samples."""
     store = open_store(spark, folder, out)
-    start_alerts(store, read_stream(spark, folder, METRIC_SAMPLES)).awaitTermination()
+    supervise(store, "alerts", lambda: start_alerts(store, read_stream(spark, folder, METRIC_SAMPLES)), AT_ONCE)
     return store.read(NOTIFICATIONS)
 
 
@@ -73,14 +77,14 @@ def stream_weather_join(spark: SparkSession, folder: str, *, out: str | None = N
     """Each streamed sighting with the weather answers that followed it, or with nulls if none did."""
     store = open_store(spark, folder, out)
     snapshots, responses = (read_stream(spark, folder, table) for table in (SNAPSHOTS, WEATHER_RESPONSES))
-    start_weather_pairs(store, snapshots, responses).awaitTermination()
+    supervise(store, "weather-pairs", lambda: start_weather_pairs(store, snapshots, responses), AT_ONCE)
     return sightings_with_answers(store)
 
 
 def stream_last_position(spark: SparkSession, folder: str, *, out: str | None = None) -> DataFrame:
     """The last known position of every aircraft in the stream of positions."""
     store = open_store(spark, folder, out)
-    start_live_map(store, read_stream(spark, folder, POSITIONS)).awaitTermination()
+    supervise(store, "live-map", lambda: start_live_map(store, read_stream(spark, folder, POSITIONS)), AT_ONCE)
     return store.read(LIVE_MAP)
 
 
@@ -90,11 +94,11 @@ def stream_scoring(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF,
     Raises `ModelUnavailable` if there are positions to score, but neither history to train on nor a saved model.
     """
     store, registry = open_registry(spark, folder, out)
-    models = ModelCache(registry)
+    models = reporting_cache(store, registry, "scoring")
     if not (registry.champion() or train(store, registry, as_of, force=True)) and has_work(store, as_of):
         models.get()
     positions = read_stream(spark, folder, POSITIONS)
-    start_scoring(store, positions, lambda: store.read(LEGS), models, as_of).awaitTermination()
+    supervise(store, "scoring", lambda: start_scoring(store, positions, lambda: store.read(LEGS), models, as_of), AT_ONCE)
     return store.read(PREDICTIONS).select("indice", "unique_key", "observed_at", "predicted_delay", "model_version")
 
 
@@ -108,7 +112,8 @@ def stream_track_and_predict(
     store, registry = open_registry(spark, folder, open_store(spark, folder, out, *TRACKING_TABLES).root)
     if registry.champion() is None:
         train(store, registry, as_of, force=True)
-    start_tracking(store, read_stream(spark, folder, SNAPSHOTS), folder, ModelCache(registry)).awaitTermination()
+    snapshots, models = read_stream(spark, folder, SNAPSHOTS), reporting_cache(store, registry, "tracking")
+    supervise(store, "tracking", lambda: start_tracking(store, snapshots, folder, models), AT_ONCE)
 
     stored = store.read(TRACED_POSITIONS).where(F.col("snapshot_id").isNotNull())
     results = ["departure_difference", "predicted_delay", "model_version"]

@@ -8,12 +8,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from flightspark.jobs.ingest import ingest
+from flightspark.jobs.ingest import APPLIED_SNAPSHOTS, Hooks, hand_on, ingest_landed
+from flightspark.jobs.retries import Retries
+from flightspark.jobs.supervision import supervise_ingest
 from flightspark.sources.feed import DEFAULT_PREFIX, Prefixes
-from flightspark.sources.files import read_spread, spread
-from flightspark.sources.store import Store
+from flightspark.sources.files import spread
+from flightspark.sources.store import Store, days_of
 from flightspark.streaming.batches import start_stream
-from flightspark.tables import PAGES, WEATHER_RESPONSES
 
 
 def start_ingest(
@@ -31,9 +32,25 @@ def start_ingest(
     """
 
     def handle(batch: DataFrame, *_) -> None:
-        pages, responses = (read_spread(store.spark, landing, table) for table in (PAGES, WEATHER_RESPONSES))
-        ingest(store, spread(batch, "snapshot_id"), pages, responses, prefixes, hand_on=follow is not None)
+        hooks = Hooks(after_writes=hand_on) if follow else Hooks()
+        ingest_landed(store, spread(batch, "snapshot_id"), landing, prefixes, hooks)
         if follow:
             follow()
 
     return start_stream(snapshots, store, "ingest", handle, every)
+
+
+def start_supervised_ingest(
+    store: Store,
+    snapshots: DataFrame,
+    landing: str,
+    retries: Retries = Retries(),
+    prefixes: Prefixes = DEFAULT_PREFIX,
+    every: timedelta | None = None,
+) -> StreamingQuery:
+    """Run `supervise_ingest` on the days of each batch of `snapshots`, which must follow the folder `landing`."""
+
+    def handle(batch: DataFrame, *_) -> None:
+        supervise_ingest(store, landing, retries, prefixes, days=days_of(APPLIED_SNAPSHOTS, batch))
+
+    return start_stream(snapshots, store, "supervised-ingest", handle, every)

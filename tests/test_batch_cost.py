@@ -4,14 +4,15 @@ from datetime import date
 
 import pytest
 
-from flightspark.jobs import load, maintenance
-from flightspark.jobs.leg_index import index_legs, legs_within_reach
+from flightspark.jobs import ingest, load, maintenance
+from flightspark.jobs.leg_index import LEG_INDEX, index_legs, legs_within_reach
 from flightspark.jobs.setup import initialize_store
 from flightspark.operators.triage import latest_legs
-from flightspark.plans.streams import stream_leg_state
+from flightspark.plans.streams import stream_ingest, stream_leg_state
 from flightspark.sources.store import Transaction
 from flightspark.streaming.leg_state import LEG_CHANGES
-from flightspark.tables import LEGS, PENDING_LOADS, POSITIONS, ROUTES
+from flightspark.tables import LEGS, PAGES, PENDING_LOADS, POSITIONS, ROUTES, SNAPSHOTS, WEATHER_RESPONSES
+from tests.landings import flight_page, snapshot
 from tests.support import assert_same_rows, at, by_key, frame, land, leg, position, route, rows_of
 
 
@@ -63,15 +64,100 @@ def test_the_leg_index_stays_right_and_spares_the_other_days(spark, store, histo
         assert_same_rows(latest_legs(reached), latest_legs(store.read(LEGS)))
 
 
-def test_a_second_load_reads_the_legs_once_and_never_the_positions(spark, store, history, whole_reads):
+def test_a_second_load_reads_no_table_whole(spark, store, history, whole_reads):
     for number in (1, 2):
         whole_reads.clear()
         load.load_pending_rows(store, frame(spark, PENDING_LOADS, [pending(number, number, dated_leg(10 + number))]))
-    assert [name for name in whole_reads if name != ROUTES.name] == [LEGS.name]
+    assert whole_reads == []
     log = by_key(store.read(load.LOAD_LOG), "observed_at", "target")
     assert [log[at(2), target]["table_rows"] for target in ("static", "dynamic", "live")] == [2, 12, 3]
 
 
+def sightings(spark, minute: float):
+    seen = dict(snapshot_id=1, vector_no=0, observed_at=at(minute), callsign="AFR1", icao24="aaa")
+    return frame(spark, ingest.SCRAPE_LIST, [seen])
+
+
+def loads(spark, minute: int):
+    return frame(spark, PENDING_LOADS, [pending(minute, minute, dated_leg(5))])
+
+
+@pytest.mark.parametrize(
+    ("job", "batch"),
+    [
+        (ingest.plan_scrapes, sightings),
+        (maintenance.close_timed_out_legs, sightings),
+        (load.load_routes_and_legs, loads),
+        (load.check_pending_rows, loads),
+    ],
+)
+def test_a_second_run_reads_no_table_whole(spark, store, history, whole_reads, job, batch):
+    for minute in (1, 91):
+        whole_reads.clear()
+        result = job(store, batch(spark, minute))
+    assert whole_reads == [] and (result is None or not result.isEmpty())
+
+
+def test_every_writer_keeps_the_sizes(spark, store, history, whole_reads):
+    with store.transaction() as change:
+        assert load.table_sizes(change) == {"static": 2, "dynamic": 10, "live": 1}
+    for job in (
+        lambda: ingest.ingest(store, frame(spark, SNAPSHOTS, [snapshot(2, "aaa")]), PAGES.rows(spark), WEATHER_RESPONSES.rows(spark)),
+        lambda: load.load_routes_and_legs(store, frame(spark, PENDING_LOADS, [pending(1, 4, dated_leg(15))])),
+        lambda: maintenance.compact(store),
+        lambda: maintenance.delete_routes(store, ["AFR2"]),
+        lambda: maintenance.reset_tracking(store, clear_positions=True),
+    ):
+        job()
+        whole_reads.clear()
+        sizes = list(load.table_sizes(Transaction(store)).values())
+        assert whole_reads == [] and sizes == [store.read(table).count() for table in (ROUTES, LEGS, POSITIONS)]
+
+
+@pytest.mark.parametrize("copy", [True, False])
+def test_one_changed_route_rewrites_one_bucket_and_no_change_none(spark, store, tmp_path, copy):
+    routes = [route(f"AFR{number}") for number in range(200)]
+    land(tmp_path, ROUTES, routes)
+    initialize_store(store, str(tmp_path), [ROUTES], copy=copy)
+
+    def files_written_by(rows: list[dict]) -> int:
+        before = set(tmp_path.rglob("*.parquet"))
+        changes = (dict(load_id=n, observed_at=at(0), scraped=True, static_row=row) for n, row in enumerate(rows))
+        load.load_routes(store, frame(spark, PENDING_LOADS, changes))
+        return len(set(tmp_path.rglob("*.parquet")) - before)
+
+    assert files_written_by([*routes, route("AFR3", airline_name=None, commercial_flight=False)]) == 0
+    routes[7] = route("AFR7", origin_code="NEW")
+    assert files_written_by(routes) == 1
+    assert files_written_by([route("AFR999", origin_code=None)]) == 1
+    assert files_written_by([route("AFR999", origin_code=None)]) == 0
+    assert_same_rows(store.read(ROUTES), [*routes, route("AFR999", origin_code=None)])
+
+
+def test_a_changed_leg_rewrites_one_bucket_of_the_index(spark, store, history):
+    load.load_routes_and_legs(store, loads(spark, 1))
+    before = set(store.read(LEG_INDEX).inputFiles())
+    load.load_routes_and_legs(store, frame(spark, PENDING_LOADS, [pending(2, 2, dated_leg(15))]))
+    assert len(before) == 2 and len(before & set(store.read(LEG_INDEX).inputFiles())) == 1
+
+
+def test_a_poll_opens_no_old_folder_and_a_late_one_still_finds_its_page(spark, store, history, tmp_path):
+    def land_poll(minute: int, icao24: str, page_day: date) -> None:
+        page = dict(fetch_id=minute, snapshot_id=minute, fetched_at=at(minute), callsign="AFR1", icao24=icao24)
+        land(tmp_path, PAGES, [{**page, "html": flight_page()}], page_day)
+        land(tmp_path, SNAPSHOTS, [snapshot(minute, icao24)], at(minute).date())
+
+    for table in (PAGES, WEATHER_RESPONSES):
+        # Made unreadable for the test, so that opening it would fail the job.
+        land(tmp_path, table, [], date(2026, 3, 12)).write_bytes(b"not Parquet")
+    land_poll(0, "bbb", date(2026, 3, 15))
+    stream_ingest(spark, str(tmp_path), out=store.root)
+    # A poll just before midnight five days ago, whose page landed after midnight.
+    land_poll(-5 * 1440 - 121, "ccc", date(2026, 3, 10))
+    stored = stream_ingest(spark, str(tmp_path), out=store.root)
+    assert set(by_key(stored, "unique_key")) == {"AFR1_bbb_2026-03-15_01:00", "AFR1_ccc_2026-03-09_01:00"}
+
+
 def test_observations_on_time_read_no_stored_change(spark, tmp_path, whole_reads):
     # Exactly 10 minutes is too soon for a refresh, and exactly 90 too soon for a time-out.
     for minutes in ([0, 10], [90, 180.5]):

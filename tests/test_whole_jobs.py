@@ -1,18 +1,22 @@
 """The live job and the self-monitoring, which each join several other jobs."""
 
-import json
-
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from flightspark.jobs import self_monitoring, training
+from flightspark.jobs import reporting, scoring, training
+from flightspark.jobs.alerting import ALERT_HISTORY
 from flightspark.jobs.load import TRACED_POSITIONS
+from flightspark.jobs.self_monitoring import OWN_ALERT_HISTORY, SAMPLED_GAUGES
 from flightspark.model.forest import ForestSettings
+from flightspark.model.registry import ModelUnavailable
+from flightspark.monitoring.gauges import training_gauges
+from flightspark.monitoring.series import series_name
 from flightspark.operators.upserts import legs_after_polls
 from flightspark.plans import monitoring
-from flightspark.plans.inputs import AS_OF, open_registry
+from flightspark.plans.inputs import AS_OF, ingested_store, open_registry
 from flightspark.plans.streams import stream_track_and_predict
+from flightspark.session import side_jobs
 from flightspark.streaming import tracking
 from flightspark.streaming.last_position import LIVE_MAP, last_positions
 from flightspark.tables import (
@@ -28,15 +32,11 @@ from flightspark.tables import (
     SNAPSHOTS,
     WEATHER_RESPONSES,
 )
-from tests.landings import state_vector
+from tests.landings import snapshot
+from tests.samples import numbered, series
 from tests.support import assert_same_rows, at, by_key, frame, land, leg, position, route, rows_of
 
 
-def snapshot(minute: int, *aircraft: str, status: str = "200") -> dict:
-    body = json.dumps({"states": [state_vector(icao24, "AFR1") for icao24 in aircraft]})
-    return dict(snapshot_id=minute, observed_at=at(minute), status_code=status, body=body)
-
-
 @pytest.fixture
 def folder(tmp_path) -> str:
     """Aircraft `aaa` is under way 20 minutes late, and `bbb` has landed as late."""
@@ -130,8 +130,55 @@ def test_the_jobs_publish_their_gauges_once(spark, store, folder):
     assert monitoring.series_summary(spark, store.root).agg(F.sum("samples")).first()[0] == 14
 
 
+def published(store) -> dict:
+    samples = store.read(METRIC_SAMPLES).withColumn("series", series_name())
+    return {key: row["value"] for key, row in by_key(samples, "metric", "series", "ts").items()}
+
+
+def test_the_jobs_report_for_themselves_as_they_run(spark, store, folder):
+    ingested_store(spark, folder, "AFR", store.root)
+    _, registry = open_registry(spark, folder, store.root)
+    with pytest.raises(ModelUnavailable):
+        scoring.predict(store, registry, AS_OF, server_name="s")
+    run = training.train(store, registry, AS_OF, ForestSettings(trees=1), force=True)
+    scoring.predict(store, registry, AS_OF, server_name="s")
+
+    own = published(store)
+    replayed = by_key(monitoring.job_gauges(spark, folder).where("metric RLIKE '^(etl|feed)'"), "metric", "series", "ts")
+    assert {key: own[key] for key in own if key[0].startswith(("etl", "feed"))} == {
+        key: row["value"] for key, row in replayed.items()
+    }
+    assert own["ml_training_rows_count", "", at(0)] == run.training_rows == 41
+    assert [own[key] for key in sorted(own) if key[0] == "api_model_load_status"] == [0, 1]
+    assert [own[key] for key in own if key[0] == "ml_model_r2_score"] == [run.r2] * 2
+
+
+def test_gauges_are_published_beside_a_writer_and_beside_each_other(spark, store):
+    with store.transaction() as change, side_jobs(spark) as meanwhile:
+        change.replace(ROUTES, frame(spark, ROUTES, [route("AFR1")]))
+        for minute in range(4):
+            meanwhile(reporting.publish_gauges, store, training_gauges(spark, minute, at(minute)))
+    assert sorted(published(store).values()) == [0, 1, 2, 3] and store.read(ROUTES).count() == 1
+
+
+def test_monitoring_jobs_share_a_store_without_losing_rows(spark, store, folder, tmp_path):
+    land(tmp_path, METRIC_SAMPLES, numbered(series("ml_model_mae", {0: 20, 2: 20}, status="production")))
+    jobs = {
+        monitoring.job_gauges: [METRIC_SAMPLES],
+        monitoring.evaluate_alerts: [ALERT_HISTORY],
+        monitoring.monitor_own_jobs: [SAMPLED_GAUGES, OWN_ALERT_HISTORY],
+    }
+    written = {}
+    for job in [*jobs, *jobs]:
+        job(spark, folder, out=store.root)
+        for table in jobs[job]:
+            assert written.setdefault(table.name, (table, rows_of(store.read(table))))[1]
+        for table, rows in written.values():
+            assert_same_rows(store.read(table), rows)
+
+
 def test_a_failure_to_publish_is_only_logged(spark, store, caplog):
-    self_monitoring.publish_gauges(store, spark.range(1))
+    reporting.publish_gauges(store, spark.range(1))
     assert "could not publish" in caplog.text
 
 
