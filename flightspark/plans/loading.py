@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightspark.functions.flights import is_open
-from flightspark.functions.times import from_micros
-from flightspark.jobs import flight_list, load, maintenance, setup
+from flightspark.jobs import flight_list, load, maintenance, recovery, setup
+from flightspark.operators.joins import lookup, matching
 from flightspark.operators.reports import route_footprints
 from flightspark.operators.rows import stacked
 from flightspark.plans.ingest import extract_sightings
-from flightspark.plans.inputs import AS_OF, airport_fields, country_fields, open_store, read_tables
+from flightspark.plans.inputs import AS_OF, airport_fields, country_fields, last_poll, open_store, read_tables
 from flightspark.sources.files import read_table
 from flightspark.tables import AIRPORTS, COUNTRIES, LEGS, PENDING_LOADS, POSITIONS, ROUTES, TRACKING_TABLES
 
@@ -75,6 +75,26 @@ def load_pending_rows(spark: SparkSession, folder: str, *, out: str | None = Non
     return store.read(load.LOAD_LOG)
 
 
+def replay_quarantine(spark: SparkSession, folder: str, *, out: str | None = None) -> DataFrame:
+    """Load the pending rows, replay those that lacked a parent, and tell what became of each and of its leg."""
+    store = open_store(spark, folder, out, *TRACKING_TABLES)
+    load.load_pending_rows(store, read_table(spark, folder, PENDING_LOADS))
+    recovery.replay_quarantine(store)
+    replayed = stacked(store.read(recovery.REPLAY_LOG), recovery.awaiting_parents(store.read(load.QUARANTINE)))
+    legs, positions = (matching(store.read(table), replayed, ["unique_key"]) for table in (LEGS, POSITIONS))
+    final = legs.select("unique_key", "status", "last_update").join(positions.groupBy("unique_key").count(), "unique_key", "left")
+    return lookup(replayed, final, ["unique_key"]).select(
+        "load_id",
+        "target",
+        "observed_at",
+        "unique_key",
+        "outcome",
+        F.col("status").alias("leg_status"),
+        F.col("last_update").alias("leg_last_update"),
+        F.zeroifnull("count").alias("leg_positions"),
+    )
+
+
 def refresh_delays_after_load(
     spark: SparkSession, folder: str, *, as_of: datetime = AS_OF, out: str | None = None
 ) -> DataFrame:
@@ -82,8 +102,7 @@ def refresh_delays_after_load(
     store, pending = open_store(spark, folder, out, ROUTES, LEGS), read_table(spark, folder, PENDING_LOADS)
     flight_list.publish_flight_list(store, as_of)
     load.load_routes_and_legs(store, pending)
-    last_poll = pending.agg(F.unix_micros(F.max("observed_at"))).first()[0]
-    return flight_list.refresh_flight_list(store, as_of if last_poll is None else from_micros(last_poll))
+    return flight_list.refresh_flight_list(store, last_poll(pending) or as_of)
 
 
 def close_timed_out_legs(spark: SparkSession, folder: str, *, out: str | None = None) -> DataFrame:

@@ -90,6 +90,32 @@ SELECT *, (sum(inserted) OVER (PARTITION BY target ORDER BY observed_at)
            + (SELECT count(*) FROM stored WHERE stored.target = counts.target))::BIGINT AS table_rows
 FROM counts"""
 
+REPLAY_QUARANTINE = f"""{_JUDGED},
+loaded AS ({UPSERT_LEGS}),
+replayed_legs AS (
+    SELECT load_id, 'dynamic' AS target, observed_at, n, unique_key, l.status,
+           CASE WHEN l.callsign NOT IN (SELECT callsign FROM ({UPSERT_ROUTES})) THEN 'no_parent'
+                WHEN last_update >= observed_at THEN 'superseded' ELSE 'recovered' END AS result
+    FROM legs l LEFT JOIN loaded USING (unique_key) WHERE outcome = 'no_parent'),
+final_legs AS (
+    SELECT unique_key, last(status ORDER BY n) AS leg_status, last(last_update ORDER BY n) AS leg_last_update
+    FROM (SELECT unique_key, status, last_update, 0 AS n FROM loaded
+          UNION ALL SELECT unique_key, status, observed_at, n FROM replayed_legs WHERE result = 'recovered')
+    GROUP BY unique_key),
+final_positions AS (
+    SELECT unique_key, count(*) AS stored
+    FROM (SELECT unique_key FROM live_data
+          UNION ALL SELECT unique_key FROM positions WHERE outcome IN ('accepted', 'no_parent'))
+    SEMI JOIN final_legs USING (unique_key) GROUP BY unique_key),
+replayed AS (
+    SELECT load_id, target, observed_at, unique_key, result AS outcome FROM replayed_legs
+    UNION ALL
+    SELECT load_id, 'live', observed_at, unique_key,
+           if(unique_key IN (SELECT unique_key FROM final_legs), 'recovered', 'no_parent')
+    FROM positions WHERE outcome = 'no_parent')
+SELECT replayed.*, leg_status, leg_last_update, coalesce(stored, 0) AS leg_positions
+FROM replayed LEFT JOIN final_legs USING (unique_key) LEFT JOIN final_positions USING (unique_key)"""
+
 _LOADED_LEGS = f"(SELECT *, (SELECT coalesce(max(observed_at), {AS_OF}) FROM {LOADS}) AS moment FROM ({UPSERT_LEGS}))"
 
 REFRESH_DELAYS_AFTER_LOAD = f"""
