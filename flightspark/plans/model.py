@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightspark.functions.times import DAY
-from flightspark.jobs import scoring, training
-from flightspark.model import calls, evaluation, features
+from flightspark.jobs import load, scoring, training, verification
+from flightspark.model import calls, evaluation, features, pipelines
 from flightspark.model.encoding import CODE_COLUMNS, Encoder
 from flightspark.model.forest import DelayModel
 from flightspark.model.promotion import MAX_LATENCY_MS
 from flightspark.model.registry import MODEL_NAME, RUN_LOG, Registry
 from flightspark.operators.rows import stacked
-from flightspark.plans.inputs import AS_OF, open_registry, read_tables
+from flightspark.plans.inputs import AS_OF, last_poll, open_registry, open_store, read_tables
 from flightspark.sources.files import read_table
 from flightspark.sources.folders import new_folder
-from flightspark.tables import LEGS, MODEL_RUNS, POSITIONS, SCORING_CALLS, Table
+from flightspark.sources.store import Store
+from flightspark.tables import LEGS, MODEL_RUNS, PENDING_LOADS, POSITIONS, ROUTES, SCORING_CALLS, Table
 
 
 def training_set(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF, out: str | None = None) -> DataFrame:
@@ -91,13 +92,48 @@ def predict_delays(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF,
 
     Raises `ModelUnavailable` if there are positions to score, but neither history to train on nor a saved model.
     """
-    store, registry = open_registry(spark, folder, out)
-    trained = training.train(store, registry, as_of, force=True)
-    needed = trained or scoring.has_work(store, as_of)
-    predictions = scoring.predict(store, registry, as_of) if needed else scoring.CALL_LOG.rows(spark)
+    predictions = _train_and_predict(*open_registry(spark, folder, out), as_of)
     return predictions.select("indice", "unique_key", "departure_difference", "predicted_delay", "model_version")
 
 
+def replace_served_model(
+    spark: SparkSession, folder: str, *, as_of: datetime = AS_OF, out: str | None = None
+) -> DataFrame:
+    """Score the flights under way with the forest, with a supplied model in its place, and again after a rollback.
+
+    Raises `ModelUnavailable` like `predict_delays`.
+    """
+    store, registry = open_registry(spark, folder, out)
+    scored = {"forest": _train_and_predict(store, registry, as_of)}
+    forest = registry.champion()
+    registry.register(pipelines.as_late_as_it_left())
+    scored["supplied"] = scoring.predict(store, registry, as_of)
+    if forest:
+        registry.promote(forest.version)
+    scored["restored"] = scoring.predict(store, registry, as_of)
+
+    answer = F.struct("predicted_delay", "model_version")
+    answers = stacked(*(rows.withColumn(call, answer) for call, rows in scored.items()))
+    return answers.groupBy("indice", "unique_key", "departure_difference").agg(
+        *(F.max(f"{call}.predicted_delay").alias(f"{call}_delay") for call in scored),
+        F.array(*(F.max(f"{call}.model_version") for call in scored)).alias("served_versions"),
+    )
+
+
+def verify_predictions(
+    spark: SparkSession, folder: str, *, as_of: datetime = AS_OF, out: str | None = None
+) -> DataFrame:
+    """Predict the flights under way, load the pending legs, and measure the predictions against the arrivals."""
+    return _outcomes(spark, folder, as_of, out).drop("model_version", "observed_at")
+
+
+def prediction_accuracy(
+    spark: SparkSession, folder: str, *, as_of: datetime = AS_OF, out: str | None = None
+) -> DataFrame:
+    """The outcomes of `verify_predictions` for each model version, with its error beside the baseline's."""
+    return verification.accuracy_by_version(_outcomes(spark, folder, as_of, out))
+
+
 def delay_model_residuals(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """The errors of a newly trained model on the held-out positions."""
     return _kept_with(spark, _challenger(spark, folder, as_of), training.RESIDUALS)
@@ -147,6 +183,22 @@ def prediction_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return calls.prediction_histogram(calls.single_predictions(read_table(spark, folder, SCORING_CALLS)))
 
 
+def _train_and_predict(store: Store, registry: Registry, as_of: datetime) -> DataFrame:
+    needed = training.train(store, registry, as_of, force=True) or scoring.has_work(store, as_of)
+    return scoring.predict(store, registry, as_of) if needed else scoring.CALL_LOG.rows(store.spark)
+
+
+def _outcomes(spark: SparkSession, folder: str, as_of: datetime, out: str | None) -> DataFrame:
+    """A store that already has predictions gets no new ones, since its legs may have landed by now."""
+    store, registry = open_registry(spark, folder, open_store(spark, folder, out, ROUTES).root)
+    if registry.recorded(scoring.CALL_LOG).isEmpty() and not store.has(load.APPLIED_LEG_LOADS):
+        _train_and_predict(store, registry, as_of)
+    pending = read_table(spark, folder, PENDING_LOADS)
+    load.load_routes_and_legs(store, pending)
+    verification.verify_predictions(store, registry.recorded(scoring.CALL_LOG), last_poll(pending) or as_of)
+    return store.read(verification.OUTCOMES)
+
+
 def _training_set(spark: SparkSession, folder: str, as_of: datetime, out: str | None = None) -> training.TrainingSet:
     path = out or new_folder(spark, "training-set")
     return training.write_training_set(*read_tables(spark, folder, POSITIONS, LEGS), as_of, path)
