@@ -2,16 +2,35 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightspark.operators import documents, schedule, serving
-from flightspark.plans.inputs import AS_OF, read_airports, read_countries, read_tables
-from flightspark.sources import exports
+from flightspark.operators.rows import stacked
+from flightspark.plans.inputs import AS_OF, open_store, read_airports, read_countries, read_tables
+from flightspark.sources import exports, sql
 from flightspark.sources.files import read_spread, read_table
 from flightspark.sources.folders import checkpoint, new_folder
-from flightspark.tables import LEGS, POSITIONS, ROUTES
+from flightspark.tables import LEGS, POSITIONS, ROUTES, TRACKING_TABLES
+
+POSITIONS_BY_LEG = """
+SELECT unique_key, r.callsign, airline_name, count(*) AS positions,
+       min(observed_at) AS first_seen, max(observed_at) AS last_seen
+FROM live_data p JOIN flight_dynamic l USING (unique_key) JOIN flight_static r ON r.callsign = l.callsign
+WHERE {condition}
+GROUP BY ALL"""
+# Example requests: a condition for `POSITIONS_BY_LEG`, and the values that are bound to it.
+REQUESTS = {
+    "range": (
+        "p.flight_date BETWEEN :first_day AND :last_day AND geo_altitude BETWEEN :lowest AND :highest",
+        {"first_day": date(2026, 3, 8), "last_day": date(2026, 3, 14), "lowest": 0, "highest": 3000},
+    ),
+    "list": ("origin_code IN (:origins)", {"origins": ["QXA", "QXB", "QXE"]}),
+    "pattern": ("global_condition ILIKE :pattern", {"pattern": "%RA_N%"}),
+    "quoted": ("airline_name IN (:airlines)", {"airlines": ["L'Orivelle Aérienne", "x' OR '1'='1"]}),
+}
 
 
 def normalize_legs(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF) -> DataFrame:
@@ -143,6 +162,16 @@ def search_countries(
     return serving.search_countries(read_countries(spark, folder), country_code, country_name, limit)
 
 
+def query_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer the example `REQUESTS` over the stored tables, with range, list and pattern values bound as parameters."""
+    store = open_store(spark, folder, None, *TRACKING_TABLES)
+    answers = {
+        name: sql.query_store(store, POSITIONS_BY_LEG.format(condition=condition), values)
+        for name, (condition, values) in REQUESTS.items()
+    }
+    return stacked(*(answer.select(F.lit(name).alias("request_name"), "*") for name, answer in answers.items()))
+
+
 def export_positions_csv(spark: SparkSession, folder: str, *, out: str | None = None) -> DataFrame:
     """Export all positions as CSV, and return what the files read back as."""
     out = out or new_folder(spark, "positions-csv")

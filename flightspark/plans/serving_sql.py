@@ -63,4 +63,15 @@ SEARCH_AIRPORTS = f"SELECT * FROM {AIRPORTS} WHERE airport_name ILIKE '%inter_at
 
 SEARCH_COUNTRIES = f"SELECT * FROM {COUNTRIES} WHERE length(country_code) = 2 AND country_name ILIKE '%land%'"
 
+QUERY_STORE = f"""
+SELECT request_name, unique_key, callsign, airline_name, count(*) AS positions,
+       min(observed_at) AS first_seen, max(observed_at) AS last_seen
+FROM (SELECT unique_key, r.callsign, airline_name, observed_at, unnest([
+          if(p.flight_date BETWEEN '2026-03-08' AND '2026-03-14' AND geo_altitude BETWEEN 0 AND 3000, 'range', NULL),
+          if(origin_code IN ('QXA', 'QXB', 'QXE'), 'list', NULL),
+          if(global_condition ILIKE '%RA_N%', 'pattern', NULL),
+          if(airline_name IN ('L''Orivelle Aérienne', 'x'' OR ''1''=''1'), 'quoted', NULL)]) AS request_name
+      FROM {POSITIONS} p JOIN flight_dynamic l USING (unique_key) JOIN flight_static r ON r.callsign = l.callsign)
+WHERE request_name IS NOT NULL GROUP BY ALL"""
+
 EXPORT_POSITIONS_CSV = f"SELECT * FROM {POSITIONS}"
