@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
@@ -11,33 +12,50 @@ from functools import partial
 from pathlib import Path
 from typing import Any, get_args, get_type_hints
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightspark.functions.times import as_utc
-from flightspark.jobs import alerting, flight_list, ingest, load, maintenance, scoring, setup, training
-from flightspark.model.registry import ModelCache, ModelUnavailable, Registry
+from flightspark.jobs import (
+    alerting,
+    flight_list,
+    ingest,
+    load,
+    maintenance,
+    recovery,
+    scoring,
+    setup,
+    supervision,
+    training,
+    verification,
+)
+from flightspark.jobs.retries import Retries
+from flightspark.model.pipelines import UnsuitableModel
+from flightspark.model.registry import VERSIONS, ModelUnavailable, Registry
 from flightspark.monitoring.alerts import RULES, rules_from_json
 from flightspark.operators.documents import CallsignNotFound, flight_records
+from flightspark.operators.rows import stacked
 from flightspark.plans.catalog import QUERIES
 from flightspark.session import build_session
 from flightspark.sources import exports, geography
 from flightspark.sources.feed import DEFAULT_PREFIX
 from flightspark.sources.files import read_spread, read_stream, read_table
+from flightspark.sources.sql import MissingValue, query_store
 from flightspark.sources.store import Store
 from flightspark.streaming.alerts import start_alerts
 from flightspark.streaming.batches import POLL_PERIOD
-from flightspark.streaming.ingest import start_ingest
+from flightspark.streaming.ingest import start_ingest, start_supervised_ingest
 from flightspark.streaming.last_position import start_live_map
 from flightspark.streaming.leg_state import LEG_CHANGES, OBSERVATIONS, start_leg_state
 from flightspark.streaming.load_windows import start_load_windows
 from flightspark.streaming.scoring import PREDICTIONS, start_scoring
+from flightspark.streaming.supervisor import supervise
 from flightspark.streaming.tracking import start_tracking
 from flightspark.streaming.weather_pairs import SEEN_ANSWERS, SEEN_SIGHTINGS, WEATHER_PAIRS, start_weather_pairs
 from flightspark.tables import (
     LEGS,
     METRIC_SAMPLES,
-    PAGES,
     PENDING_LOADS,
     POSITIONS,
     SNAPSHOTS,
@@ -49,12 +67,13 @@ from flightspark.tables import (
 
 Arguments = argparse.Namespace
 
-STREAMS = ["ingest", "leg-state", "load-windows", "weather-pairs", "live-map", "alerts", "scoring", "tracking"]
+STREAMS = "ingest supervised-ingest leg-state load-windows weather-pairs live-map alerts scoring tracking".split()
 # The tables filed by day that jobs append to, with all their columns.
 APPENDED_TABLES = {
     table.name: table
     for table in (
         *(load.TRACED_POSITIONS, load.QUARANTINE, load.APPLIED_LOADS, load.APPLIED_LEG_LOADS, ingest.APPLIED_SNAPSHOTS),
+        *(supervision.ATTEMPT_LOG, supervision.SCRAPE_LISTS, supervision.TIMED_OUT_LEGS, recovery.REPLAY_LOG),
         *(PREDICTIONS, OBSERVATIONS, LEG_CHANGES, SEEN_SIGHTINGS, SEEN_ANSWERS, WEATHER_PAIRS),
     )
 }
@@ -64,6 +83,14 @@ def _instant(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
 
 
+def _named_value(assignment: str) -> tuple[str, Any]:
+    name, _, text = assignment.partition("=")
+    try:
+        return name, json.loads(text)
+    except json.JSONDecodeError:
+        return name, text
+
+
 # How the text of `--set NAME=VALUE` becomes a value of the parameter's type. Anything else stays text.
 SETTING_TYPES: dict[type, Callable[[str], Any]] = {
     datetime: _instant,
@@ -86,6 +113,14 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "--countries": dict(help="the country file"),
     "--follow": dict(action="store_true", help="run every two minutes instead of stopping after the backlog"),
     "--files-per-batch": dict(type=int, help="take at most this many landed files at a time"),
+    "--retries": dict(type=int, default=Retries.count, help="how often a failed attempt is repeated (default: 1)"),
+    "--retry-delay": dict(type=SETTING_TYPES[timedelta], default=Retries.delay, help="seconds before that (default: 30)"),
+    "--drill": dict(action="store_true", help="interrupt the first answered poll once, to rehearse the recovery"),
+    "--r2": dict(type=float, help="the score that a trained challenger has to beat"),
+    "--standby": dict(action="store_true", help="save the version without putting it into production"),
+    "--value": dict(
+        type=_named_value, action="append", default=[], metavar="NAME=VALUE", help="JSON or plain text for :NAME"
+    ),
     "--cutoff": dict(type=_instant, nargs="+", help="train once per cutoff, on the legs last updated by then"),
     "--force": dict(action="store_true", help="promote the new model whatever its scores"),
     "--clear-positions": dict(action="store_true", help="also empty the position table"),
@@ -98,6 +133,9 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "table": dict(choices=STORED_TABLES),
     "dumps": dict(help="folder with a <table>.csv, or a folder <table> of CSV files, per tracking table"),
     "destination": dict(help="folder for the exports"),
+    "text": dict(help="a query over the stored tables, with :NAME for each value"),
+    "pipeline": dict(help="folder of a saved MLlib PipelineModel that adds `prediction` to the eight features"),
+    "version": dict(type=int),
     "callsign": dict(),
     "callsigns": dict(nargs="+"),
     "days": dict(type=date.fromisoformat, nargs="+"),
@@ -128,28 +166,42 @@ def load_geography(store: Store, arguments: Arguments) -> None:
 
 def run_ingest(store: Store, arguments: Arguments) -> DataFrame:
     """Apply the landed polls that the store has not had yet."""
-    landed = (read_spread(store.spark, arguments.data, table) for table in (SNAPSHOTS, PAGES, WEATHER_RESPONSES))
-    ingest.ingest(store, *landed, arguments.prefix)
+    ingest.ingest_landed(store, read_spread(store.spark, arguments.data, SNAPSHOTS), arguments.data, arguments.prefix)
     return store.read(ingest.RUN_LOG).orderBy(F.desc("observed_at"))
 
 
+def supervise_ingest(store: Store, arguments: Arguments) -> DataFrame:
+    """Ingest unattended: retry failed polls, go on after lost ones, and log every attempt."""
+    supervision.supervise_ingest(store, arguments.data, _retries(arguments), arguments.prefix, drill=arguments.drill)
+    return supervision.attempt_report(store).orderBy(F.desc("observed_at"), F.desc("attempt"))
+
+
 def run_load(store: Store, arguments: Arguments) -> DataFrame:
     """Validate and write the pending loads that the store has not had yet."""
     load.load_pending_rows(store, read_table(store.spark, arguments.data, PENDING_LOADS))
     return store.read(load.LOAD_LOG).orderBy(F.desc("observed_at"), "target")
 
 
+def replay(store: Store, _: Arguments) -> DataFrame:
+    """Load the quarantined legs and positions whose route or leg has arrived since."""
+    recovery.replay_quarantine(store)
+    return store.read(recovery.REPLAY_LOG).groupBy("target", "outcome").count()
+
+
 def stream(store: Store, arguments: Arguments) -> None:
-    """Run a streaming job over the files that land in a data folder."""
+    """Run a streaming job over the files that land in a data folder, and restart it if a batch fails."""
 
     def landing(table) -> DataFrame:
         return read_stream(store.spark, arguments.data, table, arguments.files_per_batch)
 
     every = POLL_PERIOD if arguments.follow else None
     read_legs = partial(read_table, store.spark, arguments.data, LEGS)
-    models = ModelCache(_registry(store, arguments))
+    models, retries = scoring.reporting_cache(store, _registry(store, arguments), arguments.job), _retries(arguments)
     starters = {
         "ingest": lambda: start_ingest(store, landing(SNAPSHOTS), arguments.data, arguments.prefix, every),
+        "supervised-ingest": lambda: start_supervised_ingest(
+            store, landing(SNAPSHOTS), arguments.data, retries, arguments.prefix, every
+        ),
         "leg-state": lambda: start_leg_state(store, landing(PENDING_LOADS), every),
         "load-windows": lambda: start_load_windows(store, landing(PENDING_LOADS), every),
         "weather-pairs": lambda: start_weather_pairs(
@@ -160,7 +212,7 @@ def stream(store: Store, arguments: Arguments) -> None:
         "scoring": lambda: start_scoring(store, landing(POSITIONS), read_legs, models, arguments.as_of, every),
         "tracking": lambda: start_tracking(store, landing(SNAPSHOTS), arguments.data, models, arguments.prefix, every),
     }
-    starters[arguments.job]().awaitTermination()
+    supervise(store, arguments.job, starters[arguments.job], retries)
 
 
 def train(store: Store, arguments: Arguments) -> DataFrame:
@@ -173,12 +225,33 @@ def train(store: Store, arguments: Arguments) -> DataFrame:
     return registry.runs().drop("folder").orderBy(F.desc("run_id"))
 
 
+def register(store: Store, arguments: Arguments) -> DataFrame:
+    """Save a delay model of your own as the next version, and put it into production."""
+    registry = _registry(store, arguments)
+    registry.register(PipelineModel.load(arguments.pipeline), r2=arguments.r2, promote=not arguments.standby)
+    return _versions(registry)
+
+
+def promote(store: Store, arguments: Arguments) -> DataFrame:
+    """Move production to a saved version of the delay model, forward or back."""
+    registry = _registry(store, arguments)
+    registry.promote(arguments.version)
+    return _versions(registry)
+
+
 def predict(store: Store, arguments: Arguments) -> DataFrame:
     """Predict the arrival delay at every position of the flights under way."""
     predictions = scoring.predict(store, _registry(store, arguments), _as_of(arguments))
     return predictions.select("indice", "unique_key", "predicted_delay", "model_version")
 
 
+def verify(store: Store, arguments: Arguments) -> DataFrame:
+    """Measure the stored predictions against the flights that have landed."""
+    predictions = stacked(_registry(store, arguments).recorded(scoring.CALL_LOG), store.read(PREDICTIONS))
+    verification.verify_predictions(store, predictions, _as_of(arguments))
+    return verification.accuracy_by_version(store.read(verification.OUTCOMES))
+
+
 def alerts(store: Store, arguments: Arguments) -> DataFrame:
     """Evaluate the alert rules over a data folder's metric samples."""
     alerting.record_alert_history(store, read_table(store.spark, arguments.data, METRIC_SAMPLES), arguments.rules)
@@ -197,6 +270,11 @@ def flight(store: Store, arguments: Arguments) -> None:
         print(line)
 
 
+def sql(store: Store, arguments: Arguments) -> DataFrame:
+    """Answer your own SQL over the stored tables, with values bound as parameters."""
+    return query_store(store, arguments.text, dict(arguments.value))
+
+
 def export(store: Store, arguments: Arguments) -> None:
     """Export a stored table and print the folder of the files."""
     write = exports.export_csv if arguments.format == "csv" else exports.export_json
@@ -224,22 +302,29 @@ def unused(store: Store, _: Arguments) -> None:
         print(folder)
 
 
+RETRY_OPTIONS = ["--retries", "--retry-delay"]
 # The commands that work on a store, with their options besides `--store`.
 COMMANDS: dict[str, tuple[Callable[[Store, Arguments], DataFrame | None], list[str]]] = {
     "init": (init, ["--data", "--in-place"]),
     "import": (import_dumps, ["dumps"]),
     "load-geography": (load_geography, ["--airports", "--countries"]),
     "ingest": (run_ingest, ["--data", "--prefix"]),
+    "supervise": (supervise_ingest, ["--data", "--prefix", *RETRY_OPTIONS, "--drill"]),
     "load": (run_load, ["--data"]),
+    "replay": (replay, []),
     "stream": (
         stream,
-        ["job", "--data", "--follow", "--files-per-batch", "--prefix", "--rules", "--registry", "--as-of"],
+        ["job", "--data", "--follow", "--files-per-batch", "--prefix", "--rules", "--registry", "--as-of", *RETRY_OPTIONS],
     ),
     "train": (train, ["--registry", "--as-of", "--cutoff", "--force"]),
+    "register": (register, ["pipeline", "--registry", "--r2", "--standby"]),
+    "promote": (promote, ["version", "--registry"]),
     "predict": (predict, ["--registry", "--as-of", "--out"]),
+    "verify": (verify, ["--registry", "--as-of"]),
     "alerts": (alerts, ["--data", "--rules"]),
     "refresh": (refresh, ["--as-of", "--out"]),
     "flight": (flight, ["callsign", "--as-of"]),
+    "sql": (sql, ["text", "--value", "--out"]),
     "export": (export, ["table", "destination", "--format"]),
     "reset": (reset, ["--clear-positions"]),
     "delete-routes": (delete_routes, ["callsigns"]),
@@ -287,7 +372,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             result = QUERIES[arguments.query](spark, arguments.data, **settings)
         else:
             result = COMMANDS[arguments.command][0](Store(spark, arguments.store), arguments)
-    except (CallsignNotFound, ModelUnavailable, SchemaMismatch) as problem:
+    except (CallsignNotFound, MissingValue, ModelUnavailable, SchemaMismatch, UnsuitableModel) as problem:
         parser.exit(1, f"flightspark: {problem}\n")
     if getattr(arguments, "out", None):
         result.write.parquet(arguments.out)
@@ -310,5 +395,13 @@ def _registry(store: Store, arguments: Arguments) -> Registry:
     return Registry(store.spark, arguments.registry or f"{store.root}/registry")
 
 
+def _versions(registry: Registry) -> DataFrame:
+    return registry.store.read(VERSIONS).drop("folder").orderBy("model_name", F.desc("version"))
+
+
+def _retries(arguments: Arguments) -> Retries:
+    return Retries(arguments.retries, arguments.retry_delay)
+
+
 def _as_of(arguments: Arguments) -> datetime:
     return arguments.as_of or datetime.now(UTC)

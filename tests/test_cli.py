@@ -3,10 +3,13 @@
 import json
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 
 from flightspark.cli import main
 from flightspark.plans.catalog import QUERIES
-from flightspark.tables import LEGS, POSITIONS, ROUTES
+from flightspark.tables import LEGS, PAGES, POSITIONS, ROUTES, SNAPSHOTS, WEATHER_RESPONSES
+from tests.landings import snapshot
 from tests.support import by_key, land, leg, position, route
 
 
@@ -54,7 +57,39 @@ def test_queries_see_what_the_jobs_did(spark, run, root, tmp_path):
     )
 
 
-@pytest.mark.parametrize(("words", "message"), [(["flight", "AFR9"], "not found"), (["predict"], "train one first")])
+def test_own_sql_takes_text_and_json_values(run, root):
+    text = "SELECT concat(:greeting, unique_key) FROM flight_dynamic WHERE callsign IN (:callsigns) AND flight_date > :day"
+    values = ["--value", "greeting=it's ", "--value", 'callsigns=["AFR2"]', "--value", "day=2026-03-01"]
+    shown = run("sql", text, "--store", root, *values)
+    assert "it's second" in shown and "first" not in shown
+
+
+def test_an_own_model_is_registered_served_and_verified(run, root, tmp_path):
+    PipelineModel([SQLTransformer(statement="SELECT *, 12.5 AS prediction FROM __THIS__")]).save(str(tmp_path / "own"))
+    assert "false" in run("register", tmp_path / "own", "--store", root, "--standby")
+    assert "true" in run("promote", 1, "--store", root)
+    assert "12.5" in run("predict", "--store", root, "--as-of", "2026-03-15T02:30")
+    assert "|v1" in run("verify", "--store", root, "--as-of", "2026-03-15T02:30")
+
+
+def test_the_unattended_ingest_runs_once_and_as_a_stream(run, root, tmp_path):
+    for table, rows in {SNAPSHOTS: [snapshot(2, status="500")], PAGES: [], WEATHER_RESPONSES: []}.items():
+        land(tmp_path, table, rows)
+    options = ["--store", root, "--data", tmp_path, "--retries", 2, "--retry-delay", 0]
+    run("stream", "supervised-ingest", *options)
+    assert run("supervise", *options).count("source_error") == 3
+    assert "outcome" in run("replay", "--store", root)
+
+
+@pytest.mark.parametrize(
+    ("words", "message"),
+    [
+        (["flight", "AFR9"], "not found"),
+        (["predict"], "train one first"),
+        (["promote", 3], "no saved version 3"),
+        (["sql", "SELECT :colour"], "no value was given for :colour"),
+    ],
+)
 def test_expected_failures_end_with_a_message(run, root, capsys, words, message):
     with pytest.raises(SystemExit) as ended:
         run(*words, "--store", root)
