@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from flightspark.llm.arrays import mix, run_bounds
-from flightspark.llm.tasks import Columns, arrow_schema, map_batches
+from flightspark.llm.tasks import MEGABYTE, Columns, arrow_schema, map_batches
 
-BLOCK_ENTRIES = 2**20
+BLOCK_BYTES = 16 * MEGABYTE
 BUCKET_ENTRIES = 2**19
 FAN_OUT = 2**14
 CELLS = "bucket long, cell binary"
@@ -44,12 +44,12 @@ def entries_of(*columns: np.ndarray) -> np.ndarray:
 
 
 def in_blocks(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    """Gather `parts` into non-empty blocks of about `BLOCK_ENTRIES` entries."""
+    """Gather `parts` into non-empty blocks of about `BLOCK_BYTES`."""
     waiting, size = [], 0
     for part in parts:
         waiting.append(part)
-        size += len(part)
-        if size >= BLOCK_ENTRIES:
+        size += part.nbytes
+        if size >= BLOCK_BYTES:
             block, waiting, size = np.concatenate(waiting), [], 0
             yield block
     if size:
@@ -61,16 +61,25 @@ def by_key(entries: np.ndarray) -> np.ndarray:
     return entries.take(np.argsort(entries[:, 0]), axis=0)
 
 
-def pack(entries: np.ndarray) -> bytes:
-    """A cell: its width, then the gaps between keys and the other columns, like bytes together so that they compress."""
-    gaps = entries.copy()
-    gaps[1:, 0] -= entries[:-1, 0]
-    return bytes([entries.shape[1]]) + gaps.view(np.uint8).T.tobytes()
+def pack(entries: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
+    """One cell for each run of `entries` within `bounds`, or one for all, in a buffer that Arrow need not copy.
 
+    A cell has its width, and then the gaps between keys and the other columns, like bytes together so they compress.
+    """
+    bounds = np.array([0, len(entries)]) if bounds is None else bounds
+    width = entries.shape[1]
+    offsets = (8 * width * bounds + np.arange(len(bounds))).astype(np.int32)
+    content = np.full(offsets[-1], width, np.uint8)
+    for (first, last), (start, end) in zip(pairwise(bounds.tolist()), pairwise(offsets.tolist())):
+        gaps = entries[first:last].copy()
+        gaps[1:, 0] -= entries[first : last - 1, 0]
+        content[start + 1 : end].reshape(8 * width, -1)[:] = gaps.view(np.uint8).T
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(content)])
 
-def unpack(cell: pa.Buffer | bytes) -> np.ndarray:
+
+def unpack(cell: pa.BinaryScalar) -> np.ndarray:
     """The entries of a cell."""
-    content = np.frombuffer(cell, np.uint8)
+    content = np.frombuffer(cell.as_buffer(), np.uint8)
     entries = content[1:].reshape(8 * int(content[0]), -1).T.copy().view(np.uint64)
     entries[:, 0] = np.cumsum(entries[:, 0])
     return entries
@@ -84,12 +93,12 @@ def scatter(entries: np.ndarray, buckets: int, route: Route | None = None, hop:
         order = np.argsort((targets % FAN_OUT).astype(np.uint16), kind="stable")
         entries, targets = entries.take(order, axis=0), targets[order]
     bounds = run_bounds(targets)
-    return [targets[bounds[:-1]].view(np.int64) * stride, [pack(entries[first:last]) for first, last in pairwise(bounds)]]
+    return [targets[bounds[:-1]].view(np.int64) * stride, pack(entries, bounds)]
 
 
 def pass_on(entries: np.ndarray, buckets: int) -> Columns:
     """A cell of `entries` that need not meet any others. They reach the receiver in a negative bucket."""
-    return [[-1 - int(mix(entries[0]).sum()) % buckets], [pack(entries)]]
+    return [[-1 - int(mix(entries[0]).sum()) % buckets], pack(entries)]
 
 
 def gather(cells: DataFrame, buckets: int, work: Work, schema: str, route: Route | None = None) -> DataFrame:
@@ -107,13 +116,13 @@ def meet(
     """Like `gather`, but `work` also gets all the entries that the cells of a `table` have in the bucket, or None."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        rows = (
-            row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["side"].to_pylist(), batch["cell"])
+        rows = chain.from_iterable(
+            zip(batch["bucket"].to_pylist(), batch["side"].to_pylist(), batch["cell"]) for batch in batches
         )
         for bucket, of_bucket in groupby(rows, itemgetter(0)):
             held = None
             for side, of_side in groupby(of_bucket, itemgetter(1)):
-                parts = (unpack(cell.as_buffer()) for _, _, cell in of_side)
+                parts = (unpack(cell) for _, _, cell in of_side)
                 if side == 0:
                     held = np.concatenate(list(parts))
                 else:
@@ -136,7 +145,7 @@ def _relayed(cells: DataFrame, buckets: int, route: Route | None = None) -> Data
 
     def forward(hop: int, bucket: int, blocks: Iterator[np.ndarray]) -> Iterator[Columns]:
         for block in blocks:
-            yield scatter(by_key(block), buckets, route, hop) if bucket >= 0 else [[bucket], [pack(block)]]
+            yield scatter(by_key(block), buckets, route, hop) if bucket >= 0 else [[bucket], pack(block)]
 
     for hop, stride in enumerate(_strides(buckets)[:-1], 1):
         lanes = cells.withColumn("lane", F.spark_partition_id() % stride).groupBy("bucket", "lane")
@@ -148,7 +157,7 @@ def _apply(groups: GroupedData, work: Work, schema: str) -> DataFrame:
     fields = arrow_schema(schema)
 
     def task(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (unpack(cell.as_buffer()) for batch in batches for cell in batch["cell"])
+        parts = (unpack(cell) for batch in batches for cell in batch["cell"])
         for columns in work(key[0].as_py(), in_blocks(parts)):
             yield pa.record_batch(list(columns), schema=fields)
 

@@ -10,11 +10,11 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightspark.llm import exchange
+from flightspark.llm.arrays import mix
 from flightspark.llm.tasks import MEGABYTE, Columns, map_batches, slices
 
 HEAD_KEYS = 500_000
@@ -112,7 +112,7 @@ def sum_over_hashes(
 ) -> DataFrame:
     """Like `sum_over_keys`, for keys that are 64-bit hashes and so many that most look-ups miss the head.
 
-    Those meet the rest of the table in packed cells (`exchange`), and each bucket returns sums per document.
+    Those meet the rest of the table in packed cells (`exchange`), and their sums per document return likewise.
     """
     values = [name for name in table.columns if name not in ("key", "uses")]
     in_head, columns = most_used(table, head_keys), ["key", *(F.col(name).cast("double") for name in values)]
@@ -123,38 +123,42 @@ def sum_over_hashes(
         for block in exchange.in_blocks(map(_entries, batches)):
             yield exchange.scatter(exchange.by_key(block), buckets)
 
-    # What the head settles is one entry per document, and goes to the negative bucket of the task that sends it.
+    # Sums are entries of a document's id, its measures and its values. Those from the head need not meet the table.
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         head, settled = _Values(shared_head.value), []
 
         def unsettled(part: pa.RecordBatch) -> np.ndarray:
             found, ids = keys_of(part["text"]), part["doc_id"].to_numpy()
             sums, missed = head.add_up(found.keys.to_numpy(), found.owners, len(part))
-            settled.append(exchange.pack(exchange.entries_of(ids, *(one.astype(float) for one in found.measures), *sums)))
+            settled.append(exchange.entries_of(ids, *(one.astype(float) for one in found.measures), *sums))
             return exchange.entries_of(found.keys.to_numpy()[missed], ids[found.owners[missed]])
 
-        def flush() -> Columns:
-            cells, settled[:] = settled[:], []
-            return [[-1 - TaskContext.get().partitionId()] * len(cells), cells]
-
         for block in exchange.in_blocks(map(unsettled, slices(batches))):
             yield exchange.scatter(exchange.by_key(block), buckets)
-            yield flush()
-        yield flush()
+            yield exchange.pass_on(np.concatenate(settled), buckets)
+            settled.clear()
+        if settled:
+            yield exchange.pass_on(np.concatenate(settled), buckets)
 
     def answer(bucket: int, held: np.ndarray | None, blocks: Iterator[np.ndarray]) -> Iterator[Columns]:
-        if bucket < 0:
-            yield from ([block[:, 0].view(np.int64), *block[:, 1:].view(float).T] for block in blocks)
-        elif held is not None:
-            rest = _Values(held)
-            for block in blocks:
-                owners, ids = pd.factorize(block[:, 1].view(np.int64))
-                yield [ids, *np.zeros((len(measures), len(ids))), *rest.add_up(block[:, 0], owners, len(ids))[0]]
+        rest = None if held is None else _Values(held)
+
+        def looked_up(block: np.ndarray) -> np.ndarray:
+            owners, ids = pd.factorize(block[:, 1])
+            sums, _ = rest.add_up(block[:, 0], owners, len(ids))
+            return exchange.entries_of(ids, *np.zeros((len(measures), len(ids))), *sums)
+
+        for sums in blocks if bucket < 0 else map(looked_up, blocks if rest else ()):
+            yield exchange.scatter(exchange.by_key(sums), buckets, _by_document)
+
+    def as_rows(_: int, blocks: Iterator[np.ndarray]) -> Iterator[Columns]:
+        return ([block[:, 0].view(np.int64), *block[:, 1:].view(float).T] for block in blocks)
 
     offers = map_batches(table.where(~in_head).select(*columns), offer, exchange.CELLS)
+    answers = exchange.meet(offers, map_batches(docs, ask, exchange.CELLS), buckets, answer, exchange.CELLS)
     schema = ", ".join(["doc_id long", *(f"{name} double" for name in (*measures, *values))])
-    answers = exchange.meet(offers, map_batches(docs, ask, exchange.CELLS), buckets, answer, schema)
-    return answers.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in (*measures, *values)))
+    sums = exchange.gather(answers, buckets, as_rows, schema, _by_document)
+    return sums.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in (*measures, *values)))
 
 
 class _Values:
@@ -163,13 +167,16 @@ class _Values:
     def __init__(self, entries: np.ndarray):
         self._keys = pd.Index(entries[:, 0])
         # A key that is missing is found at -1, where it meets zeros.
-        self._values = np.vstack([entries[:, 1:].view(float), np.zeros(entries.shape[1] - 1)])
+        self._values = [np.append(column, 0.0) for column in entries[:, 1:].view(float).T]
 
     def add_up(self, keys: np.ndarray, owners: np.ndarray, size: int) -> tuple[list[np.ndarray], np.ndarray]:
         """For each value its sums over the `keys` of each of so many `owners`, and which keys are missing."""
         rows = self._keys.get_indexer(keys.view(np.uint64))
-        sums = [np.bincount(owners, column, size) for column in self._values.take(rows, axis=0).T]
-        return sums, np.flatnonzero(rows < 0)
+        return [np.bincount(owners, column[rows], size) for column in self._values], np.flatnonzero(rows < 0)
+
+
+def _by_document(sums: np.ndarray) -> np.ndarray:
+    return mix(sums[:, 0])
 
 
 def _entries(rows: pa.Table | pa.RecordBatch) -> np.ndarray:

@@ -61,7 +61,8 @@ class SuffixTree:
         token, and a very long one takes some thirty times its size in memory. Repeated and null ids are treated as
         in `unique_documents`; see `sum_over_hashes` for `head_keys`.
         """
-        in_table = docs.sparkSession.sparkContext.broadcast(KeyFilter.of(self.table.select("key")))
+        longer = self.table.where(F.col("known") == 0).select("key")
+        in_table = docs.sparkSession.sparkContext.broadcast(KeyFilter.of(longer))
         max_depth = self.contexts.agg(F.max("depth")).first()[0] or 0
 
         def keys_of(texts: pa.Array) -> Keys:
@@ -117,15 +118,7 @@ def train_suffix_tree(
 
         kept = _divergent(levels, min_divergence, work)
         contexts = saved(reduce(DataFrame.union, kept), "suffix-tree-contexts")
-        lifted = (level.ngrams.join(chosen, "context", "left_semi") for level, chosen in zip(levels, kept))
-        values = [root.select("key", uses, F.lit(1), F.log10(2 * uses + 1), F.lit(0.0))]
-        values += [ngrams.select("key", uses, F.lit(0), F.lit(0.0), "lift") for ngrams in lifted]
-        values = reduce(DataFrame.union, values).toDF("key", "uses", "known", "root_lift", "gain")
-        # Only a frequent n-gram can be a context, so the others need not meet the escapes.
-        escapes = contexts.select("context", "total", F.lit(0), F.lit(0.0), "escape")
-        merged = values.where(uses >= min_count).union(escapes).groupBy("key")
-        merged = merged.agg(F.max(uses), F.max("known"), F.sum("root_lift"), F.sum("gain"))
-        table = saved(values.where(uses < min_count).union(merged), "suffix-tree")
+        table = saved(_score_table(root, levels, kept, min_count, work), "suffix-tree")
     return SuffixTree(contexts, table, tokens, vocabulary)
 
 
@@ -238,3 +231,19 @@ def _divergent(levels: list[_Level], min_divergence: float, work: Workspace) ->
         passes = F.col("escape") + F.zeroifnull("evidence") / F.col("total") >= min_divergence
         kept.insert(0, work.stage(tested.where(passes).drop("evidence")))
     return kept
+
+
+def _score_table(
+    root: DataFrame, levels: list[_Level], kept: list[DataFrame], min_count: int, work: Workspace
+) -> DataFrame:
+    """Each n-gram's `uses` and `gain`. A single token is also `known`, and has its `root_lift`."""
+    uses, zero = F.col("uses"), F.lit(0)
+    values = root.withColumns({"known": F.lit(1), "root_lift": F.log10(2 * uses + 1), "gain": zero})
+    for level, contexts in zip(levels, kept):
+        lifted = level.ngrams.join(contexts, "context", "left_semi").select("key", uses, F.col("lift").cast("float"))
+        values = values.union(work.stage(lifted).select("key", uses, zero, zero, "lift"))
+    escapes = reduce(DataFrame.union, kept).select("context", "total", zero, zero, "escape")
+    # Only a frequent n-gram can be a context, so the others need not meet the escapes.
+    merged = values.where(uses >= min_count).union(escapes).groupBy("key")
+    merged = merged.agg(F.max(uses), F.max("known"), F.sum("root_lift"), F.sum("gain"))
+    return values.where(uses < min_count).union(merged).withColumn("gain", F.col("gain").cast("float"))

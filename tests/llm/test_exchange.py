@@ -17,7 +17,7 @@ def test_cells_keep_all_entries_and_one_key_in_one_bucket():
 
 
 def test_the_cells_of_a_block_do_not_grow_in_number_with_the_buckets():
-    entries = exchange.by_key(exchange.entries_of(mix(np.arange(exchange.BLOCK_ENTRIES, dtype=np.uint64))))
+    entries = exchange.by_key(exchange.entries_of(mix(np.arange(2**20, dtype=np.uint64))))
     for buckets in (exchange.FAN_OUT, 30_000_000, 2**32):
         assert len(exchange.scatter(entries, buckets)[1]) <= exchange.FAN_OUT
 
