@@ -114,7 +114,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "--follow": dict(action="store_true", help="run every two minutes instead of stopping after the backlog"),
     "--files-per-batch": dict(type=int, help="take at most this many landed files at a time"),
     "--retries": dict(type=int, default=Retries.count, help="how often a failed attempt is repeated (default: 1)"),
-    "--retry-delay": dict(type=SETTING_TYPES[timedelta], default=Retries.delay, help="seconds before that (default: 30)"),
+    "--retry-delay": dict(type=SETTING_TYPES[timedelta], default=Retries.delay, help="seconds to wait (default: 30)"),
     "--drill": dict(action="store_true", help="interrupt the first answered poll once, to rehearse the recovery"),
     "--r2": dict(type=float, help="the score that a trained challenger has to beat"),
     "--standby": dict(action="store_true", help="save the version without putting it into production"),
@@ -303,6 +303,7 @@ def unused(store: Store, _: Arguments) -> None:
 
 
 RETRY_OPTIONS = ["--retries", "--retry-delay"]
+STREAM_OPTIONS = ["--follow", "--files-per-batch", *RETRY_OPTIONS]
 # The commands that work on a store, with their options besides `--store`.
 COMMANDS: dict[str, tuple[Callable[[Store, Arguments], DataFrame | None], list[str]]] = {
     "init": (init, ["--data", "--in-place"]),
@@ -312,10 +313,7 @@ COMMANDS: dict[str, tuple[Callable[[Store, Arguments], DataFrame | None], list[s
     "supervise": (supervise_ingest, ["--data", "--prefix", *RETRY_OPTIONS, "--drill"]),
     "load": (run_load, ["--data"]),
     "replay": (replay, []),
-    "stream": (
-        stream,
-        ["job", "--data", "--follow", "--files-per-batch", "--prefix", "--rules", "--registry", "--as-of", *RETRY_OPTIONS],
-    ),
+    "stream": (stream, ["job", "--data", *STREAM_OPTIONS, "--prefix", "--rules", "--registry", "--as-of"]),
     "train": (train, ["--registry", "--as-of", "--cutoff", "--force"]),
     "register": (register, ["pipeline", "--registry", "--r2", "--standby"]),
     "promote": (promote, ["version", "--registry"]),

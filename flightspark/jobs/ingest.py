@@ -156,7 +156,8 @@ def ingest_run(
 
 def hand_on(change: Transaction, applied: AppliedPolls) -> None:
     """A hook that adds the stored positions to `HANDED_ON`, for a job that follows the ingest."""
-    states = legs_after_polls(applied.positions, applied.stored.legs, accepted(applied.judged, "dynamic"), applied.closings)
+    written = accepted(applied.judged, "dynamic")
+    states = legs_after_polls(applied.positions, applied.stored.legs, written, applied.closings)
     change.append(HANDED_ON, lookup(applied.positions, states, ["unique_key", "observed_at"]))
 
 

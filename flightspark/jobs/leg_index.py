@@ -41,7 +41,8 @@ def legs_within_reach(change: Transaction, keys: DataFrame) -> DataFrame:
     """Stored legs that include each aircraft's latest and every one whose `unique_key` is in `keys`."""
     if not _is_indexed(change):
         return change.read(LEGS)
-    return _days_and_index(change, days_of(LEGS, keys.select(_spelled_date().alias("flight_date")).dropna()))
+    days = days_of(LEGS, keys.select(_spelled_date().alias("flight_date")).dropna())
+    return _days_and_index(change, days, range(BUCKETS))
 
 
 def replace_leg_days(change: Transaction, days: Collection[date], legs: DataFrame, changed: DataFrame) -> None:
@@ -61,7 +62,7 @@ def _is_indexed(change: Transaction) -> bool:
     return change.marks.get(INDEXED_EDITION) == change.edition(LEGS)
 
 
-def _days_and_index(change: Transaction, days: Collection[date], buckets: Collection[int] = range(BUCKETS)) -> DataFrame:
+def _days_and_index(change: Transaction, days: Collection[date], buckets: Collection[int]) -> DataFrame:
     of_other_days = change.read_buckets(LEG_INDEX, buckets).where(~F.col("flight_date").isin(list(days)))
     return change.read(LEGS, days).unionByName(of_other_days)
 

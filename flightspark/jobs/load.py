@@ -125,9 +125,10 @@ def stored_parents(change: Transaction, loads: DataFrame, scratch: Scratch) -> S
     def named_in(key: str, *rows: str) -> DataFrame:
         return loads.select(F.explode(F.array(*(f"{row}.{key}" for row in rows if row in loads.columns))).alias(key))
 
+    callsigns = named_in("callsign", "static_row", "dynamic_row")
+    keys = named_in("unique_key", "dynamic_row", "live_row")
     with side_jobs(change.spark) as meanwhile:
-        routes = meanwhile(lambda: scratch.stage(stored_routes(change, named_in("callsign", "static_row", "dynamic_row"))))
-        keys = named_in("unique_key", "dynamic_row", "live_row")
+        routes = meanwhile(lambda: scratch.stage(stored_routes(change, callsigns)))
         legs = legs_within_reach(change, keys).select("unique_key", "callsign", "flight_date", "last_update")
         legs = scratch.stage(matching(legs, keys, ["unique_key"]))
     return Stored(routes.result(), legs)

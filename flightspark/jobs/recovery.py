@@ -69,4 +69,5 @@ def _settle_positions(change: Transaction, orphans: DataFrame, legs: DataFrame)
     rows = orphans.where(F.col("target") == "live").join(legs.select("unique_key"), "unique_key", "left_semi")
     nearby = change.read(TRACED_POSITIONS, days_of(POSITIONS, rows.select("live_row.flight_date")))
     loaded = rows.join(nearby.select("load_id", "indice"), "load_id", "left")
-    return loaded.withColumn("outcome", F.when(F.col("indice").isNull(), RECOVERED).otherwise(SUPERSEDED)).drop("indice")
+    outcome = F.when(F.col("indice").isNull(), RECOVERED).otherwise(SUPERSEDED)
+    return loaded.withColumn("outcome", outcome).drop("indice")

@@ -137,7 +137,8 @@ def _look(store: Store, landing: str, days: Collection[date] | None, at_most: in
         F.bool_or("answered").alias("answered"), F.count("snapshot_id").alias("waiting")
     )
     earliest = polls.where(F.col("waiting") > 0).orderBy("poll").limit(at_most).collect()
-    return _Backlog(snapshots, *([row.poll for row in earliest if row.answered == answered] for answered in (True, False)))
+    answered, lost = ([row.poll for row in earliest if bool(row.answered) == wanted] for wanted in (True, False))
+    return _Backlog(snapshots, answered, lost)
 
 
 def _await_answers(store: Store, backlog: _Backlog, look_again: Callable[[], _Backlog], retries: Retries) -> _Backlog:
@@ -175,7 +176,7 @@ def _apply(store: Store, backlog: _Backlog, landing: str, prefixes: Prefixes, in
 
 
 def _log_failure(store: Store, backlog: _Backlog, polls: list[int], outcome: str, error: str) -> None:
-    """Log those of `polls` that are still waiting. What broke the attempt may break this too, and must not end the job."""
+    """Log those of `polls` that are still waiting. What broke the attempt may break this too, which ends no job."""
     try:
         with store.transaction() as change:
             waiting = change.unseen(APPLIED_SNAPSHOTS, backlog.snapshots, ["snapshot_id"])

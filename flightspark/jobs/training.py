@@ -62,8 +62,8 @@ class Challenger:
 
 def write_training_set(positions: DataFrame, legs: DataFrame, as_of: datetime, path: str) -> TrainingSet:
     """Write the training rows to the new `path` and read them back. They are counted as they are written."""
-    counts, held_out = Observation(), F.count_if(split_side("indice") == "test")
-    rows = training_rows(positions, legs, as_of).observe(counts, F.count("*").alias("row_count"), held_out.alias("test_count"))
+    counts, held_out = Observation(), F.count_if(split_side("indice") == "test").alias("test_count")
+    rows = training_rows(positions, legs, as_of).observe(counts, F.count("*").alias("row_count"), held_out)
     data = TrainingSet(written(rows, path), **counts.get)
     log.info(
         "training set has %d rows%s", data.row_count, "; too few, training is skipped" if data.skip_training else ""
@@ -129,7 +129,9 @@ def train(
     The size of the training set and then the scores are published to the store as gauges.
     """
     challenger = _train_reporting(store, registry, store.read(LEGS), as_of, as_of, settings)
-    return _reported(store, registry, challenge_champion(registry, challenger, force=force)) if challenger.model else None
+    if challenger.model is None:
+        return None
+    return _reported(store, registry, challenge_champion(registry, challenger, force=force))
 
 
 def retrain(
@@ -159,6 +161,6 @@ def _train_reporting(
 
 
 def _reported(store: Store, registry: Registry, run: Run) -> Run:
-    production = asdict(run) if run.promoted else registry.production_scores()
-    publish_gauges(store, score_gauges(store.spark, MODEL_NAME, run.run_ts, challenger=asdict(run), production=production))
+    scores = {"challenger": asdict(run), "production": asdict(run) if run.promoted else registry.production_scores()}
+    publish_gauges(store, score_gauges(store.spark, MODEL_NAME, run.run_ts, **scores))
     return run

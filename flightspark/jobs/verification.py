@@ -66,10 +66,12 @@ def judge_predictions(predictions: DataFrame, legs: DataFrame, as_of: datetime)
     arrivals = classify_legs(legs, as_of).select("unique_key", "leg_class", F.when(done, actual).alias(LABEL))
     last = F.struct("observed_at", "indice", "model_version", predicted, true_departure_delay().alias("baseline"))
     by_leg = lookup(predictions, arrivals, ["unique_key"]).groupBy("unique_key", "leg_class", LABEL)
+    # Rounding must not take a mean out of the range of its values, nor the mean error below the error of the mean.
+    mean = F.least(F.greatest(F.avg(predicted), F.min(predicted)), F.max(predicted))
     summed = by_leg.agg(
         F.count("*").alias("predictions"),
-        F.avg(predicted).alias("mean_prediction"),
-        F.avg(F.abs(predicted - actual)).alias("mae"),
+        mean.alias("mean_prediction"),
+        F.greatest(F.avg(F.abs(predicted - actual)), F.abs(mean - actual)).alias("mae"),
         F.max(last).alias("last"),
     )
     landed = actual.between(*PLAUSIBLE_DELAY)

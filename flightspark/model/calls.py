@@ -29,7 +29,8 @@ def resolve_versions(calls: DataFrame, runs: DataFrame) -> DataFrame:
     """
     server, called_at, newest = ["server_name", "model_name"], F.col("called_at"), F.col("newest")
     once = calls.select(*server, "called_at", "call_id", F.array_size("predictions").alias("predicted_rows")).distinct()
-    releases = replay_promotions(runs).where("promoted").select("model_name", "run_ts", F.col("version").alias("newest"))
+    promoted = replay_promotions(runs).where("promoted")
+    releases = promoted.select("model_name", "run_ts", F.col("version").alias("newest"))
     informed = lookup_in_force(once, releases, ["model_name"], time="called_at", since="run_ts", tie_break="newest")
     informed = checkpoint(informed.select(*once.columns, "newest"))
 

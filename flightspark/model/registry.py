@@ -165,7 +165,7 @@ class Registry:
             try:
                 PipelineModel.load(found.folder)
             except Exception as error:
-                raise ModelUnavailable(f"version {version} of {model_name!r} in {found.folder} does not load") from error
+                raise ModelUnavailable(f"version {version} in {found.folder} does not load") from error
             _move_alias(change, change.read(VERSIONS), model_name, version)
 
     def load(self, model_name: str = MODEL_NAME, held: ServedModel | None = None) -> ServedModel:

@@ -58,7 +58,8 @@ def periods_near(
     periods = changes.withColumn("_start", F.unix_micros(since)).withColumn("_end", replaced).where(start < end)
     periods = periods.withColumn("_bits", 4 * F.length(F.hex(end - start)))
     widths = periods.groupBy(*keys).agg(F.min(start).alias("_first"), F.collect_set("_bits").alias("_widths"))
-    probes = lookup(rows, widths, keys).withColumn("_bits", F.explode_outer(F.when(at >= F.col("_first"), F.col("_widths"))))
+    asked = F.explode_outer(F.when(at >= F.col("_first"), F.col("_widths")))
+    probes = lookup(rows, widths, keys).withColumn("_bits", asked)
     filed = periods.withColumn("_bin", F.explode(F.sequence(bin_of(start), bin_of(end - 1))))
     joined = probes.withColumn("_bin", bin_of(at)).join(filed, [*keys, "_bits", "_bin"], "left")
     return joined.drop("_first", "_widths", "_bin")

@@ -82,7 +82,8 @@ def replay_quarantine(spark: SparkSession, folder: str, *, out: str | None = Non
     recovery.replay_quarantine(store)
     replayed = stacked(store.read(recovery.REPLAY_LOG), recovery.awaiting_parents(store.read(load.QUARANTINE)))
     legs, positions = (matching(store.read(table), replayed, ["unique_key"]) for table in (LEGS, POSITIONS))
-    final = legs.select("unique_key", "status", "last_update").join(positions.groupBy("unique_key").count(), "unique_key", "left")
+    counts = positions.groupBy("unique_key").count()
+    final = legs.select("unique_key", "status", "last_update").join(counts, "unique_key", "left")
     return lookup(replayed, final, ["unique_key"]).select(
         "load_id",
         "target",

@@ -7,6 +7,7 @@ A batch that fails is tried once more, without delay.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,8 +98,8 @@ def stream_scoring(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF,
     models = reporting_cache(store, registry, "scoring")
     if not (registry.champion() or train(store, registry, as_of, force=True)) and has_work(store, as_of):
         models.get()
-    positions = read_stream(spark, folder, POSITIONS)
-    supervise(store, "scoring", lambda: start_scoring(store, positions, lambda: store.read(LEGS), models, as_of), AT_ONCE)
+    positions, read_legs = read_stream(spark, folder, POSITIONS), partial(store.read, LEGS)
+    supervise(store, "scoring", lambda: start_scoring(store, positions, read_legs, models, as_of), AT_ONCE)
     return store.read(PREDICTIONS).select("indice", "unique_key", "observed_at", "predicted_delay", "model_version")
 
 

@@ -75,7 +75,7 @@ class Store:
 
         The store removes nothing itself: a long read, or a store set up from this one, may still need them.
         """
-        return Transaction(self).unused_folders()
+        return Transaction(self).unused_folders() + Transaction(self.keeper(METRIC_SAMPLES)).unused_folders()
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -234,8 +234,8 @@ class Transaction:
 
     def _scan(self, table: Table, parts: list[Part], partitions: Collection[date | int] | None = None) -> DataFrame:
         if partitions is not None:
-            wanted = {None, *map(str, partitions)}
-            return self._scan(table, [part for part in parts if part.partition in wanted]).where(_within(table, partitions))
+            wanted = [part for part in parts if part.partition in (None, *map(str, partitions))]
+            return self._scan(table, wanted).where(_within(table, partitions))
         reader = self.spark.read.schema(table.schema)
         scans = [reader.parquet(part.path).where(~_within(table, part.superseded)) for part in parts if part.superseded]
         if whole := [part.path for part in parts if not part.superseded]:

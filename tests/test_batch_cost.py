@@ -101,8 +101,9 @@ def test_a_second_run_reads_no_table_whole(spark, store, history, whole_reads, j
 def test_every_writer_keeps_the_sizes(spark, store, history, whole_reads):
     with store.transaction() as change:
         assert load.table_sizes(change) == {"static": 2, "dynamic": 10, "live": 1}
+    landed = frame(spark, SNAPSHOTS, [snapshot(2, "aaa")]), PAGES.rows(spark), WEATHER_RESPONSES.rows(spark)
     for job in (
-        lambda: ingest.ingest(store, frame(spark, SNAPSHOTS, [snapshot(2, "aaa")]), PAGES.rows(spark), WEATHER_RESPONSES.rows(spark)),
+        lambda: ingest.ingest(store, *landed),
         lambda: load.load_routes_and_legs(store, frame(spark, PENDING_LOADS, [pending(1, 4, dated_leg(15))])),
         lambda: maintenance.compact(store),
         lambda: maintenance.delete_routes(store, ["AFR2"]),

@@ -58,7 +58,7 @@ def test_queries_see_what_the_jobs_did(spark, run, root, tmp_path):
 
 
 def test_own_sql_takes_text_and_json_values(run, root):
-    text = "SELECT concat(:greeting, unique_key) FROM flight_dynamic WHERE callsign IN (:callsigns) AND flight_date > :day"
+    text = "SELECT :greeting || unique_key FROM flight_dynamic WHERE callsign IN (:callsigns) AND flight_date > :day"
     values = ["--value", "greeting=it's ", "--value", 'callsigns=["AFR2"]', "--value", "day=2026-03-01"]
     shown = run("sql", text, "--store", root, *values)
     assert "it's second" in shown and "first" not in shown

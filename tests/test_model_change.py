@@ -97,8 +97,8 @@ def test_unsuitable_models_and_unsaved_versions_never_reach_production(spark, st
         file.write_text("")
     registry.register(formula("3"))
 
-    dropping = SQLTransformer(statement="SELECT 1 AS prediction FROM __THIS__")
-    for model in (Unwritable(), dropping, formula("wind_speed"), formula("array(1)"), SQLTransformer(statement="FROM __THIS__")):
+    dropping, idle = (SQLTransformer(statement=f"SELECT {what} FROM __THIS__") for what in ("1 AS prediction", "*"))
+    for model in (Unwritable(), dropping, idle, formula("wind_speed"), formula("array(1)")):
         with pytest.raises(UnsuitableModel):
             registry.register(model)
     for version in (1, 2, 4):
@@ -116,18 +116,26 @@ def test_predictions_are_settled_as_their_flights_land(spark, store, registry):
         load.load_routes_and_legs(store, frame(spark, PENDING_LOADS, updates))
         verification.verify_predictions(store, predictions, at(100))
         outcomes = store.read(verification.OUTCOMES)
-        assert set(values(outcomes, "predictions", "mean_prediction", "last_prediction", "model_version")) == {(3, 30, 20, "v1")}
+        predicted = values(outcomes, "predictions", "mean_prediction", "last_prediction", "model_version")
+        assert set(predicted) == {(3, 30, 20, "v1")}
         return values(outcomes, "unique_key", "outcome", "arrival_difference", "mae", "baseline_error")
 
-    first = update(1, "not off yet", status="arrived", arrival_actual="03:15:00"), update(2, "diverted", status="unknown")
-    settled, open_ended = ("not off yet", "landed", 15, 55 / 3, 15), (None, None, None)
-    still_out = ("early", "waiting", *open_ended)
-    assert outcomes_after(*first) == [("diverted", "lost", *open_ended), still_out, ("late", "waiting", *open_ended), settled]
+    def landing(load_id: int, key: str, clock: str) -> dict:
+        return update(load_id, key, status="arrived", arrival_actual=clock)
 
-    later = [update(n, key, status="arrived", arrival_actual=f"08:0{n - 3}:00") for n, key in enumerate(["late", "diverted"], 3)]
+    assert outcomes_after(landing(1, "not off yet", "03:15:00"), update(2, "diverted", status="unknown")) == [
+        ("diverted", "lost", None, None, None),
+        ("early", "waiting", None, None, None),
+        ("late", "waiting", None, None, None),
+        ("not off yet", "landed", 15, 55 / 3, 15),
+    ]
     for _ in range(2):
-        outcomes = outcomes_after(*later)
-        assert outcomes == [("diverted", "outlier", 301, None, None), still_out, ("late", "landed", 300, 270, 250), settled]
+        assert outcomes_after(landing(3, "late", "08:00:00"), landing(4, "diverted", "08:01:00")) == [
+            ("diverted", "outlier", 301, None, None),
+            ("early", "waiting", None, None, None),
+            ("late", "landed", 300, 270, 250),
+            ("not off yet", "landed", 15, 55 / 3, 15),
+        ]
     accuracy = verification.accuracy_by_version(store.read(verification.OUTCOMES))
     assert accuracy.collect() == [("v1", 2, 1, 1, 0, (55 / 3 + 270) / 2, (15 + 250) / 2)]
 

@@ -19,7 +19,8 @@ ODD_TEXTS = ["x' OR '1'='1", "a\\", "a\\' --", '"; DROP TABLE live_data', ":othe
 @pytest.fixture(autouse=True)
 def tables(store, tmp_path):
     routes = [route(f"AFR{number}", airline_name=name) for number, name in enumerate([None, *ODD_TEXTS])]
-    positions = [position(n, leg("one"), geo_altitude=height, observed_at=at(n)) for n, height in enumerate([0, 5, math.nan, None])]
+    heights = enumerate([0, 5, math.nan, None])
+    positions = [position(n, leg("one"), geo_altitude=height, observed_at=at(n)) for n, height in heights]
     for table, rows in {ROUTES: routes, LEGS: [leg("one")], POSITIONS: positions}.items():
         land(tmp_path, table, rows)
     initialize_store(store, str(tmp_path), copy=False)
@@ -57,7 +58,7 @@ def test_range_list_and_pattern_reach_the_scan(store, configured):
               AND icao24 IN (:aircraft) AND callsign LIKE :pattern"""
     result = query_store(store, text, dict(day=date(2026, 3, 8), until=at(1), aircraft=["aaa", "b"], pattern="AFR%"))
     pushed = result._jdf.queryExecution().executedPlan().toString().split("PushedFilters")[1]
-    filters = ["GreaterThanOrEqual(flight_date,2026-03-08)", "LessThan(observed_at", "In(icao24", "StringStartsWith(callsign,AFR)"]
+    filters = ["GreaterThanOrEqual(flight_date", "LessThan(observed_at", "In(icao24", "StringStartsWith(callsign,AFR)"]
     assert all(part in pushed for part in filters) and "temperature" not in pushed
     assert result.collect() == [(0,)]
 

@@ -94,7 +94,8 @@ def test_a_look_up_splits_a_hot_key_even_against_an_aggregate(spark, configured)
 @pytest.mark.parametrize("changes", [10, 20_000])
 def test_the_change_in_force_is_found_among_a_bounded_number_of_candidates(spark, changes):
     def timed(count: int, micros: str, name: str) -> DataFrame:
-        return spark.range(count).selectExpr("'one' AS key", f"timestamp_micros({micros}) AS {name}", f"id AS {name}_id")
+        columns = "'one' AS key", f"timestamp_micros({micros}) AS {name}", f"id AS {name}_id"
+        return spark.range(count).selectExpr(*columns)
 
     # Changes come in pairs at the square numbers, so their periods have every length, 0 included.
     history, rows = timed(2 * changes, "(id div 2) * (id div 2)", "since"), timed(500, "id * id * id - 2", "time")

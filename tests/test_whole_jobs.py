@@ -144,9 +144,9 @@ def test_the_jobs_report_for_themselves_as_they_run(spark, store, folder):
     scoring.predict(store, registry, AS_OF, server_name="s")
 
     own = published(store)
-    replayed = by_key(monitoring.job_gauges(spark, folder).where("metric RLIKE '^(etl|feed)'"), "metric", "series", "ts")
+    replayed = monitoring.job_gauges(spark, folder, out=store.root).where("metric RLIKE '^(etl|feed)'")
     assert {key: own[key] for key in own if key[0].startswith(("etl", "feed"))} == {
-        key: row["value"] for key, row in replayed.items()
+        key: row["value"] for key, row in by_key(replayed, "metric", "series", "ts").items()
     }
     assert own["ml_training_rows_count", "", at(0)] == run.training_rows == 41
     assert [own[key] for key in sorted(own) if key[0] == "api_model_load_status"] == [0, 1]
