@@ -82,7 +82,7 @@ LAYOUTS = (
 
 
 def as_records(rows: DataFrame, conversation: str = "conv_id", order: str | None = "turn") -> DataFrame:
-    """A typed table as records: its `conv_id`, its place there as `part`, and its other columns as the JSON `record`."""
+    """Typed rows as records: the `conv_id`, the place there as `part`, and the other columns as the JSON `record`."""
     content = F.struct(*(rows[f"`{name}`"] for name in rows.columns if name not in (conversation, order)))
     return rows.select(
         F.col(conversation).alias("conv_id"),
@@ -115,7 +115,7 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
 
 
 def layout_census(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """How many `records` have each set of `paths`, with its `layout` and an `example` id: what still needs a mapping."""
+    """How many `records` have each set of `paths`, with an `example` id. Those without a `layout` still need one."""
     shapes = canonical_turns(records, layouts).groupBy("layout", "fingerprint", "paths")
     return shapes.agg(F.count("*").alias("records"), F.min("conv_id").alias("example"))
 
@@ -137,9 +137,10 @@ def _paths(record: Column, depth: int) -> Column:
     def children(parent: Column) -> Column:
         path, value = parent["path"], parent["value"]
         entries = F.map_entries(F.try_variant_get(value, "$", _OBJECT))
+        items = F.try_variant_get(value, "$", _LIST)
         return F.coalesce(
             F.transform(entries, lambda entry: node(F.concat_ws(".", path, entry["key"]), entry["value"])),
-            F.transform(F.try_variant_get(value, "$", _LIST), lambda item: node(F.concat_ws("", path, F.lit("[]")), item)),
+            F.transform(items, lambda item: node(F.concat_ws("", path, F.lit("[]")), item)),
             F.array(parent),
         )
 

@@ -112,7 +112,8 @@ class WordIndex:
             exact = exact.take(step <= (last - first)[exact.search])
             at = entry[exact.search] + step * direction
             others, symbols = ahead.branch(exact)
-            replaced = others.take((symbols != DELIMITER) & (symbols != self._text[entry[others.search] + step * direction]))
+            own_symbols = self._text[entry[others.search] + step * direction]
+            replaced = others.take((symbols != DELIMITER) & (symbols != own_symbols))
             edited.append(Matches.together(replaced, exact.take(self._text[at] != self._text[at - 1])))
             resume.append(entry[edited[-1].search] + (step + 1) * direction)
             exact = ahead.extend(exact, self._text[at])

@@ -146,7 +146,8 @@ class _Forest:
         gathered = placed.groupBy(*_PARTITION).agg(F.sort_array(F.collect_list("row")).alias("rows"))
         partitions = saved(gathered, "manifest-leaves")
 
-        held = self._hash_locally(partitions).select(*_PARTITION, "node", F.array().cast(PROOF).alias("proof"))
+        own_root, no_proof = F.col("nodes")[0].alias("node"), F.array().cast(PROOF).alias("proof")
+        held = self._hash_locally(partitions).select(*_PARTITION, own_root, no_proof)
         stride, last = 1, partitions.agg(F.max("partition")).first()[0] or 0
         while stride <= last:
             held, stride = self._swap(held, stride), stride * self.fanout
@@ -154,8 +155,7 @@ class _Forest:
 
     def prove(self, partitions: DataFrame) -> DataFrame:
         """Each `row` of `partitions` with its `place` in the tree, and with the local steps put before its `proof`."""
-        rows = self._hash_locally(partitions.withColumnRenamed("node", "top")).withColumn("node", F.col("top"))
-        rows = rows.select("*", F.posexplode("rows").alias("at", "row"))
+        rows = self._hash_locally(partitions).select("*", F.posexplode("rows").alias("at", "row"))
         steps = []
         for level in range(self.local_levels):
             node = _div(F.col("at"), self.fanout**level).cast("int")
@@ -165,20 +165,21 @@ class _Forest:
         return rows.withColumns({"place": place, "proof": F.concat(*steps, "proof")})
 
     def _hash_locally(self, partitions: DataFrame) -> DataFrame:
-        """Add each partition's root as `node`, and for each level n below it the texts of its runs as `runs_n`."""
+        """Add the texts of the runs on each local level n as `runs_n`, and the one of the `nodes` left above them."""
         hashed = partitions.withColumn("nodes", F.col("rows.leaf"))
         for level in range(self.local_levels):
             starts = F.sequence(F.lit(1), F.size("nodes"), F.lit(self.fanout))
             runs = F.transform(starts, lambda start: F.array_join(F.slice("nodes", start, self.fanout), ""))
-            parents = F.when(F.col("leaves") > self.fanout**level, F.transform(f"runs_{level}", lambda run: _digest(run)))
-            hashed = hashed.withColumn(f"runs_{level}", runs).withColumn("nodes", F.coalesce(parents, "nodes"))
-        return hashed.withColumn("node", F.col("nodes")[0]).drop("nodes")
+            parents = F.transform(f"runs_{level}", lambda run: _digest(run))
+            nodes = F.when(F.col("leaves") > self.fanout**level, parents).otherwise(F.col("nodes"))
+            hashed = hashed.withColumn(f"runs_{level}", runs).withColumn("nodes", nodes)
+        return hashed
 
     def _swap(self, held: DataFrame, stride: int) -> DataFrame:
         """One round, among the partitions that lie `stride` apart. Those of a finished tree are alone and stay so.
 
         A tree's last subtree may lack partitions that others need as partners in the next round. Each group therefore
-        also hands its parent to *stand-ins* for its missing members, which have no proof and leave after the last round.
+        also hands its parent to *stand-ins* for its missing members, which have no proof and leave at the end.
         """
         covered = stride * self.partition_leaves
         slot = (_div(F.col("partition"), stride) % self.fanout).cast("int")

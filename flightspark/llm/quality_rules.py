@@ -174,7 +174,7 @@ def _helped_by_hosts(
     largest = bands.where(F.col("evidence") > 0).orderBy(F.desc("texts"), "language").limit(rules.hosts)
     if lacking.isEmpty() or not (hosts := [row.language for row in largest.collect()]):
         return judged
-    visits = matching(docs, lacking, ["language"]).select("text_hash", "text", F.explode(F.lit(hosts)).alias("language"))
+    visits = matching(docs, lacking, ["language"]).withColumn("language", F.explode(F.lit(hosts)))
     schema = "text_hash long, language string"
     hosted = model.perplexities(
         _with_models(visits, "language"), _MODELS, lambda part: [part["text_hash"], part["language"]], schema

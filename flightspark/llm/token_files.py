@@ -81,7 +81,8 @@ def write_token_files(
 
 def _with_first_tokens(files: DataFrame) -> DataFrame:
     thousand_tasks = F.left("file", F.lit(len("tokens-00000")))
-    firsts = look_back(files.select("file", "tokens"), [], ["file"], thousand_tasks, sums={"first_token": F.col("tokens")})
+    sizes = files.select("file", "tokens")
+    firsts = look_back(sizes, [], ["file"], thousand_tasks, sums={"first_token": F.col("tokens")})
     return files.join(firsts.drop("tokens"), "file")
 
 

@@ -15,10 +15,10 @@ EXCHANGE = [("user", "hi"), ("assistant", "yo")]
 RECORDS = [
     ({"role": None, "text": None}, "single turn", [("", "")]),
     ({"completion": "yo", "prompt": "hi", "meta": {"prompt": 1, "tags": [1, {}]}}, "prompt", EXCHANGE),
-    ({"system": "be brief", "prompt": "hi", "completion": 4}, "prompt", [("system", "be brief"), EXCHANGE[0], ("assistant", "4")]),
+    ({"system": "ok", "prompt": "hi", "completion": 4}, "prompt", [("system", "ok"), EXCHANGE[0], ("assistant", "4")]),
     ({"question": "hi", "answer": "yo", "context": None}, "question", EXCHANGE),
     ({"instruction": "hi", "input": "", "output": "yo", "system": ""}, "instruction", EXCHANGE),
-    ({"instruction": "add", "input": "1 2", "output": None}, "instruction", [("user", "add\n\n1 2"), ("assistant", "")]),
+    ({"instruction": "add", "input": "1", "output": None}, "instruction", [("user", "add\n\n1"), ("assistant", "")]),
     ({"messages": [{"role": role, "content": text, "id": 1} for role, text in EXCHANGE]}, "messages", EXCHANGE),
     (
         {"messages": [{"role": "user", "content": [{"type": "text", "text": "a"}, {"type": "image"}, {"text": "b"}]}]},
@@ -34,7 +34,8 @@ RECORDS = [
 
 
 def records_of(spark, texts):
-    return spark.createDataFrame([(n, 0, text) for n, text in enumerate(texts)], "conv_id long, part long, record string")
+    rows = [(n, 0, text) for n, text in enumerate(texts)]
+    return spark.createDataFrame(rows, "conv_id long, part long, record string")
 
 
 def turn_rows(spark, rows):
@@ -76,7 +77,7 @@ def test_conversations_are_read_back_exactly(spark, template, segment_records):
     summed = {row.conv_id: row[1:] for row in checksums(formatted, template).collect()}
     assert set(summed) == {row[0] for row in rows}
     for conv_id, found in summed.items():
-        own = sorted((-1 if turn is None else turn, role or "", text or "") for i, turn, role, text in rows if i == conv_id)
+        own = sorted((-1 if at is None else at, role or "", text or "") for i, at, role, text in rows if i == conv_id)
         turns = [turn[1:] for turn in own]
         text = "".join(row.text for row in segments if row.conv_id == conv_id)
         assert [turn for row in segments if row.conv_id == conv_id for turn in row.turns] == turns
@@ -87,7 +88,7 @@ def test_conversations_are_read_back_exactly(spark, template, segment_records):
         assert found == (len(turns), digests[0], len(loss), digests[1], len(text))
 
 
-@pytest.mark.parametrize("marks", [("<a>", "<a>", "<c>"), ("<a>", "|", "<c>"), ("<a>", "\\b", "<c>"), ("##", "<b>", "<c>")])
+@pytest.mark.parametrize("marks", [("<a>", "<a>"), ("<a>", "|"), ("<a>", "\\b"), ("##", "<b>")])
 def test_a_template_that_cannot_be_read_back_is_refused(marks):
     with pytest.raises(ValueError):
         Template(*marks)

@@ -69,7 +69,7 @@ def test_entries_are_those_of_plain_trees(spark, fanout, local_levels, sizes):
     expected = plain_manifest(rows, fanout)
     assert entries_of(manifest) == expected and manifest.entries.count() == len(rows)
     assert manifest.root == expected[None, 0][3]
-    assert {row.source: row.subroot for row in manifest.sources.collect()} == {s: e[2] for (s, _), e in expected.items()}
+    assert dict(manifest.sources.drop("leaves").collect()) == {s: e[2] for (s, _), e in expected.items()}
     assert manifest.entries.select(fold_proof("leaf", "proof")).distinct().collect() == [(manifest.root,)]
 
 

@@ -21,8 +21,9 @@ from tests.llm.test_suffix_tree import PlainTree
 
 ITEMS = [(10, prose(14, 1, ["qu", "zy"])), (9, prose(3, 2, ["wo", "xe"]))]
 NOTICE = "MIT-License, (CC BY) gnu general public license; Apache\nLicense mit license"
+LONG_WORDS = [prose(4, seed).replace(" ", "") for seed in range(300)]
 # Longer than any slice that an operator works on, with a notice and a leak at its very end.
-LONG = " ".join([*random.Random(1).choices([prose(4, n).replace(" ", "") for n in range(300)], k=210_000), NOTICE, ITEMS[0][1]])
+LONG = " ".join([*random.Random(1).choices(LONG_WORDS, k=210_000), NOTICE, ITEMS[0][1]])
 CLEAN = [prose(70 + seed, seed) for seed in range(30)]
 PLANTED = [CLEAN[0], f"{CLEAN[1]} more", NOTICE, f"{ITEMS[1][1]}: {ITEMS[0][1].upper()}", gibberish(1), LONG]
 TEXTS = dict(enumerate([*ODD_TEXTS, *CLEAN, *PLANTED]))

@@ -132,7 +132,7 @@ def test_each_stage_of_the_pipeline_removes_its_own_cases(spark, small_data):
     assert set(first_pieces.values()) == {1} and len(good & set(first_pieces)) > 0.7 * len(good)
 
 
-def test_the_pipeline_writes_sequences_that_hold_every_piece_and_leaves_no_table(spark, small_data, tmp_path, byte_tokenizer):
+def test_written_sequences_hold_every_piece_and_no_other_table_is_left(spark, small_data, tmp_path, byte_tokenizer):
     shared, texts = Path(urlparse(shared_folder(spark)).path), stored_texts(small_data)
     before = set(shared.rglob("*.parquet"))
     corpus_pipeline.write_sequences(spark, small_data, str(tmp_path))

@@ -61,7 +61,8 @@ def test_groups_are_those_of_comparing_all_words(spark, shard_letters):
 
 def test_a_chain_of_forms_is_followed_to_its_end(spark):
     counts = {"b" * n + "a" * (9 - n): 2**n for n in range(10)}
-    assert {row.root for row in group_spellings(occurrences(spark, counts), min_count=1, ratio=2).collect()} == {"b" * 9}
+    found = group_spellings(occurrences(spark, counts), min_count=1, ratio=2)
+    assert {row.root for row in found.collect()} == {"b" * 9}
 
 
 def test_words_that_all_share_a_half_are_dealt_into_small_families(spark):
