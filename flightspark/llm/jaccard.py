@@ -5,6 +5,9 @@ in a fragment is a *segment*. The overlap of two documents is counted fragment b
 
 Two documents are compared only if they share a shingle so early in the order that what follows it in both could
 still reach the threshold. That loses no link, and keeps passages that many documents share from pairing them all.
+Their *sketches* must also be close. Each shared gram flips one bit of a sketch, so two sets differ in at least as many
+shingles as their sketches do in bits. Texts from one template that stay below the threshold still meet pair by pair,
+but nearly all such pairs end at this test, inside the join and before they are shuffled or their overlaps counted.
 
 A document's set is its distinct shingles of `words` words, split at ASCII white space with A to Z lower-cased.
 A shorter document has its whole word sequence as its one shingle. A document without words, or with a null text,
@@ -29,6 +32,10 @@ from flightspark.operators.rows import first_per_key
 FRAGMENT_BASE = 4.0
 # A gram that is early in more documents than this is salted, so that its candidates are found by several tasks.
 SALT_DOCUMENTS = 1000
+# A sketch is so many 64-bit numbers.
+SKETCH_WORDS = 8
+
+_HOLDER = ["doc_id", "size", "shared", "rest", "sketch"]
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -97,6 +104,7 @@ class _Index:
 
     `members` has each `doc_id`, its `size` and its `leader`. `grams` has, for each leader that shares enough to be
     linked at all, each shared `gram` with its `weight`, its `fragment` and `rest`, the weight from it onwards.
+    The rows of a document's prefix also have its `sketch`.
     """
 
     members: DataFrame
@@ -123,6 +131,10 @@ class _Index:
         from_last = document.orderBy(F.desc("holders"), F.desc("gram")).rowsBetween(Window.unboundedPreceding, 0)
         placed = {"fragment": F.floor(F.log(FRAGMENT_BASE, "holders")), "rest": F.sum("weight").over(from_last)}
         grams = lookup(linkable, holders, ["gram"]).where(F.col("holders") > 1).withColumns(placed)
+        word = F.pmod(F.shiftright("gram", 6), F.lit(SKETCH_WORDS))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("gram").bitwiseAND(63).cast("int"))
+        sketch = F.array(*(F.bit_xor(F.when(word == n, bit).otherwise(0)).over(document) for n in range(SKETCH_WORDS)))
+        grams = grams.withColumn("sketch", F.when(100 * F.col("rest") >= percent * F.col("size"), sketch))
         return cls(members, work.stage(grams.drop("holders")), percent)
 
     def connect(self, work: Workspace) -> tuple[DataFrame, DataFrame]:
@@ -139,21 +151,28 @@ class _Index:
 
     def prefixes(self) -> DataFrame:
         """The grams that can be the first which a document has in common with one it is linked to."""
-        early = self.grams.where(100 * F.col("rest") >= self.percent * F.col("size"))
-        return early.select("gram", "doc_id", "size", "shared", "rest")
+        return self.grams.where(F.col("sketch").isNotNull()).select("gram", *_HOLDER)
 
     def pairs_with_hubs(self) -> DataFrame:
         """Each document with the hub of each gram in its prefix: the holder with the fewest shingles of its own."""
         prefixes = self.prefixes()
         oddness = F.struct(F.col("size") - F.col("shared"), "doc_id")
-        hubs = prefixes.groupBy("gram").agg(F.min_by(F.struct("doc_id", "size", "rest"), oddness).alias("other"))
+        hubs = prefixes.groupBy("gram").agg(F.min_by(F.struct(*_HOLDER), oddness).alias("other"))
         return self._candidates(lookup(prefixes, hubs, ["gram"]).where(F.col("doc_id") != F.col("other.doc_id")))
 
     def pairs_across(self, prefixes: DataFrame, work: Workspace) -> DataFrame:
         """All candidates whose `group` differs. A document meets a summary of a group before any of its members."""
         size, rest = F.col("size"), F.col("rest")
         smaller = prefixes.where(self._enough(rest, size, size)).withColumnRenamed("group", "other_group")
-        summaries = smaller.groupBy("gram", "other_group").agg(F.min(size).alias("least"), F.max(rest).alias("most"))
+        words = [F.col("sketch")[n] for n in range(SKETCH_WORDS)]
+        summaries = smaller.groupBy("gram", "other_group").agg(
+            F.min(size).alias("least"),
+            F.max(rest).alias("most"),
+            F.max("shared").alias("most_shared"),
+            F.array(*map(F.bit_and, words)).alias("in_all"),
+            F.array(*map(F.bit_or, words)).alias("in_any"),
+        )
+        at_most = F.least(rest, "most", _sketched_overlap(F.col("most_shared"), F.col("in_all"), F.col("in_any")))
         holders = prefixes.groupBy("gram").agg(F.ceil(F.count("*") / SALT_DOCUMENTS).alias("salts"))
         common, salts = work.stage(holders.where(F.col("salts") > 1)), F.coalesce("salts", F.lit(1))
         salted = lookup(prefixes, common, ["gram"]).withColumn("salt", F.pmod(F.xxhash64("doc_id"), salts))
@@ -161,9 +180,9 @@ class _Index:
         promising = salted.join(summaries.drop("salts"), ["gram", "salt"]).where(
             (F.col("group") != F.col("other_group"))
             & (F.col("least") <= size)
-            & self._enough(F.least(rest, "most"), size, F.col("least"))
+            & self._enough(at_most, size, F.col("least"))
         )
-        others = smaller.select("gram", "other_group", F.struct("doc_id", "size", "rest").alias("other"))
+        others = smaller.select("gram", "other_group", F.struct(*_HOLDER).alias("other"))
         pairs = promising.join(others, ["gram", "other_group"])
         return self._candidates(pairs.where(F.struct("other.size", "other.doc_id") < F.struct("size", "doc_id")))
 
@@ -184,9 +203,20 @@ class _Index:
         return summed.where(self._enough(overlap, *sizes)).select("left", "right", "overlap", similarity)
 
     def _candidates(self, pairs: DataFrame) -> DataFrame:
-        possible = pairs.where(self._enough(F.least("rest", "other.rest"), F.col("size"), F.col("other.size")))
+        sketched = _sketched_overlap(F.col("other.shared"), F.col("other.sketch"), F.col("other.sketch"))
+        at_most = F.least("rest", "other.rest", sketched)
+        possible = pairs.where(self._enough(at_most, F.col("size"), F.col("other.size")))
         named = possible.select("doc_id", "size", "other.doc_id", "other.size")
         return named.toDF("left", "left_size", "right", "right_size").distinct()
 
     def _enough(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        return 100 * overlap >= self.percent * (size + other_size - overlap)
+        return (100 + self.percent) * overlap >= self.percent * (size + other_size)
+
+
+def _sketched_overlap(other_shared: Column, in_all: Column, in_any: Column) -> Column:
+    """The most that a row's document can have in common with others, from the bits set in all and in any sketch."""
+    differing = F.lit(0)
+    for n in range(SKETCH_WORDS):
+        agreed = F.bitwise_not(in_all[n].bitwiseXOR(in_any[n]))
+        differing += F.bit_count(F.col("sketch")[n].bitwiseXOR(in_all[n]).bitwiseAND(agreed))
+    return F.shiftright(F.col("shared") + other_shared - differing, 1)

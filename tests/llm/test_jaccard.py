@@ -2,6 +2,7 @@ import random
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from flightspark.llm import jaccard
 from flightspark.llm.components import smallest_reachable
@@ -17,7 +18,8 @@ def shingles(text, size):
 
 def all_links(sets, percent):
     pairs = combinations(sorted(sets.items()), 2)
-    return {(i, j): len(a & b) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * len(a | b)}
+    overlaps = ((i, j, len(a & b), len(a) + len(b)) for (i, a), (j, b) in pairs if a)
+    return {(i, j): overlap for i, j, overlap, sizes in overlaps if 100 * overlap >= percent * (sizes - overlap)}
 
 
 def roots(nodes, links):
@@ -77,7 +79,18 @@ def test_twice_the_near_copies_take_twice_the_comparisons(spark):
             assert groups.select("component_id").distinct().collect() == [(0,)]
             return links.count()
 
-    assert comparisons(600) < 2.1 * comparisons(300)
+    assert comparisons(400) < 2.1 * comparisons(200)
+
+
+def test_few_pairs_of_texts_from_one_template_are_compared_and_no_link_is_lost(spark):
+    rng = random.Random(1)
+    texts = [" ".join(f"w{at}{rng.choice('ab') * (at % 10 == 5)}" for at in range(400)) for _ in range(300)]
+    with Workspace(spark) as work:
+        index = _Index.build(corpus(spark, enumerate(texts)), 5, 80, work)
+        candidates = work.stage(index.pairs_across(index.prefixes().withColumn("group", F.col("doc_id")), work))
+        links = {tuple(sorted(row[:2])): row.overlap for row in index.links_among(candidates).collect()}
+        assert candidates.count() < 0.01 * 300 * 299 / 2
+    assert links == all_links({doc_id: shingles(text, 5) for doc_id, text in enumerate(texts)}, 80) != {}
 
 
 def test_pairs_and_link_counts_are_those_of_comparing_all_pairs(spark, texts):
