@@ -4,8 +4,6 @@ import math
 import zlib
 from collections import Counter
 from itertools import accumulate
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +12,7 @@ import corpus_pipeline
 from flightspark.llm import queries, queries_sql
 from flightspark.llm.corpus import Workspace
 from flightspark.llm.jaccard import linked_groups
-from flightspark.sources.folders import shared_folder
+from flightspark.sources import folders
 from tests.llm.corpora import ODD_TEXTS, checksum, corpus, spaced_words, stored_texts, token_ids
 from tests.support import assert_same_rows, by_key, connect
 
@@ -132,11 +130,12 @@ def test_each_stage_of_the_pipeline_removes_its_own_cases(spark, small_data):
     assert set(first_pieces.values()) == {1} and len(good & set(first_pieces)) > 0.7 * len(good)
 
 
-def test_written_sequences_hold_every_piece_and_no_other_table_is_left(spark, small_data, tmp_path, byte_tokenizer):
-    shared, texts = Path(urlparse(shared_folder(spark)).path), stored_texts(small_data)
-    before = set(shared.rglob("*.parquet"))
+def test_sequences_hold_every_piece_and_no_table_is_left(spark, small_data, tmp_path, byte_tokenizer, monkeypatch):
+    shared, texts = tmp_path / "shared", stored_texts(small_data)
+    folders.shared_folder(spark)
+    monkeypatch.setattr(folders, "shared_folder", lambda _: str(shared))
     corpus_pipeline.write_sequences(spark, small_data, str(tmp_path))
-    assert set(shared.rglob("*.parquet")) == before
+    assert shared.exists() and not list(shared.rglob("*.parquet"))
 
     sequences = by_key(pq.read_table(tmp_path / "sequences"), "sequence_id")
     pieces = pq.read_table(tmp_path / "pieces").to_pylist()
