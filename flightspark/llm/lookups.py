@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from flightspark.llm import exchange
 from flightspark.llm.arrays import mix
+from flightspark.llm.corpus import saved
 from flightspark.llm.tasks import MEGABYTE, Columns, map_batches, slices
 
 HEAD_KEYS = 500_000
 HEAD_KEY_BYTES = 64
 FILTER_WORDS = 2**21
+# Documents are looked up in so many parts, one after the other, so that only one part's keys are on disk at a time.
+WAVES = 2
 
 _BIT_SHIFTS = (46, 52, 58)
 
@@ -155,10 +158,15 @@ def sum_over_hashes(
         return ([block[:, 0].view(np.int64), *block[:, 1:].view(float).T] for block in blocks)
 
     offers = map_batches(table.where(~in_head).select(*columns), offer, exchange.CELLS)
-    answers = exchange.meet(offers, map_batches(docs, ask, exchange.CELLS), buckets, answer, exchange.CELLS)
     schema = ", ".join(["doc_id long", *(f"{name} double" for name in (*measures, *values))])
-    sums = exchange.gather(answers, buckets, as_rows, schema, _by_document)
-    return sums.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in (*measures, *values)))
+
+    def wave(number: int) -> DataFrame:
+        asked = map_batches(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(WAVES)) == number), ask, exchange.CELLS)
+        answers = exchange.meet(offers, asked, buckets, answer, exchange.CELLS)
+        sums = exchange.gather(answers, buckets, as_rows, schema, _by_document).groupBy("doc_id")
+        return saved(sums.agg(*(F.sum(name).alias(name) for name in (*measures, *values))), "sums")
+
+    return reduce(DataFrame.union, map(wave, range(WAVES)))
 
 
 class _Values:
