@@ -155,7 +155,9 @@ def sum_over_hashes(
             yield exchange.scatter(exchange.by_key(sums), buckets, _by_document)
 
     def as_rows(_: int, blocks: Iterator[np.ndarray]) -> Iterator[Columns]:
-        return ([block[:, 0].view(np.int64), *block[:, 1:].view(float).T] for block in blocks)
+        for block in blocks:
+            owners, ids = pd.factorize(block[:, 0].view(np.int64))
+            yield [ids, *(np.bincount(owners, column) for column in block[:, 1:].view(float).T)]
 
     offers = map_batches(table.where(~in_head).select(*columns), offer, exchange.CELLS)
     schema = ", ".join(["doc_id long", *(f"{name} double" for name in (*measures, *values))])
