@@ -13,6 +13,7 @@ from flightspark.operators.ordering import number_within
 from flightspark.operators.rows import stacked
 from flightspark.operators.schedule import DELAYS, TIMES
 from flightspark.operators.serving import listed_legs
+from flightspark.sources.folders import checkpoint
 from flightspark.tables import DOUBLE, POSITION_FIELDS
 
 ROUTE_COLUMNS = ["callsign", "airline_name", "origin_code", "destination_code"]
@@ -28,13 +29,11 @@ class CallsignNotFound(LookupError):
     """No route is stored for the callsign."""
 
 
-def route_legs(routes: DataFrame, legs: DataFrame, as_of: datetime) -> DataFrame:
-    """One row per route and listed leg; `leg_no` counts each `section` from the newest update.
+def route_legs(routes: DataFrame, listed: DataFrame) -> DataFrame:
+    """One row per route and `listed` leg; `leg_no` counts each `section` from the newest update.
 
     A route without a listed leg has a single row in the section `none`.
     """
-    section = F.when(F.col("timeline") == "live", "live").otherwise("history")
-    listed = listed_legs(legs, as_of).select("callsign", section.alias("section"), *LEG_COLUMNS)
     numbered = number_within(
         listed, ["callsign", "section"], [F.desc_nulls_first("last_update"), "unique_key"], "leg_no"
     )
@@ -59,10 +58,12 @@ def flight_records(
         routes, legs, positions = (table.where(F.col("callsign") == callsign) for table in (routes, legs, positions))
         if routes.isEmpty():
             raise CallsignNotFound(f"callsign {callsign!r} not found")
-    outline = route_legs(routes, legs, as_of)
+    section = F.when(F.col("timeline") == "live", "live").otherwise("history")
+    listed = checkpoint(listed_legs(legs, as_of).select("callsign", section.alias("section"), *LEG_COLUMNS))
+    outline = route_legs(routes, listed)
     measures = {name: nan_to_null(F.col(name)) for name, kind in POSITION_FIELDS.items() if kind == DOUBLE}
     point = F.struct(*TRACK_ORDER, *(name for name in POSITION_FIELDS if name not in TRACK_ORDER))
-    points = positions.join(listed_legs(legs, as_of).select(*LEG), LEG, "left_semi").withColumns(measures)
+    points = positions.join(listed.select(*LEG), LEG, "left_semi").withColumns(measures)
     # A list does not shrink before a shuffle, so the rows are moved first and each list is built once.
     tracks = points.repartition(*LEG).groupBy(*LEG).agg(F.sort_array(F.collect_list(point)).alias("live_data"))
     track = F.coalesce("live_data", F.array()).alias("live_data")

@@ -6,14 +6,15 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flightspark.operators import documents, schedule, serving
 from flightspark.operators.rows import stacked
 from flightspark.plans.inputs import AS_OF, open_store, read_airports, read_countries, read_tables
 from flightspark.sources import exports, sql
 from flightspark.sources.files import read_spread, read_table
-from flightspark.sources.folders import checkpoint, new_folder
-from flightspark.tables import LEGS, POSITIONS, ROUTES, TRACKING_TABLES
+from flightspark.sources.folders import new_folder
+from flightspark.tables import LEGS, LONG, POSITIONS, ROUTES, TRACKING_TABLES, record
 
 POSITIONS_BY_LEG = """
 SELECT unique_key, r.callsign, airline_name, count(*) AS positions,
@@ -136,10 +137,12 @@ def merged_flight(
     spark: SparkSession, folder: str, *, as_of: datetime = AS_OF, callsign: str | None = None, out: str | None = None
 ) -> DataFrame:
     """Export the legs of one callsign or of all as JSON with their tracks, and list them with their positions' ids."""
-    tables = read_tables(spark, folder, ROUTES, LEGS, POSITIONS)
-    records = checkpoint(documents.flight_records(*tables, as_of, callsign))
-    exports.export_json(records, out or new_folder(spark, "documents"))
-    return records.withColumn("position_ids", records["live_data"]["indice"]).drop("live_data")
+    out = out or new_folder(spark, "documents")
+    records = documents.flight_records(*read_tables(spark, folder, ROUTES, LEGS, POSITIONS), as_of, callsign)
+    exports.export_json(records, out)
+    outline = T.StructType([*records.drop("live_data").schema, *record(live_data=T.ArrayType(record(indice=LONG)))])
+    exported = exports.read_json_export(spark, out, outline)
+    return exported.withColumn("position_ids", F.col("live_data.indice")).drop("live_data", "record")
 
 
 def search_airports(
