@@ -42,7 +42,11 @@ def words_of(docs: DataFrame, min_length: int = 6) -> DataFrame:
 
 
 def group_spellings(
-    occurrences: DataFrame, min_length: int = 6, min_count: int = 5, ratio: float = 5, shard_letters: int = SHARD_LETTERS
+    occurrences: DataFrame,
+    min_length: int = 6,
+    min_count: int = 5,
+    ratio: float = 5,
+    shard_letters: int = SHARD_LETTERS,
 ) -> DataFrame:
     """One row for each `word` of at least `min_length` code points that `occurrences` has `min_count` times.
 
@@ -87,7 +91,9 @@ def near_words(vocabulary: DataFrame, work: Workspace, shard_letters: int = SHAR
             yield pa.record_batch(columns, schema=fields)
 
     ship_library(spark)
-    return entries.withColumn("shard", F.pmod("family", F.lit(shards))).groupBy("shard").applyInArrow(search, _PAIRS)
+    # A shard is few bytes but much work, so Spark must not merge shards into fewer tasks by their size.
+    sharded = entries.withColumn("shard", F.pmod("family", F.lit(shards))).repartition(shards, "shard")
+    return sharded.groupBy("shard").applyInArrow(search, _PAIRS)
 
 
 def _deal_out(vocabulary: DataFrame, shard_letters: int, work: Workspace) -> DataFrame:
@@ -104,7 +110,8 @@ def _deal_out(vocabulary: DataFrame, shard_letters: int, work: Workspace) -> Dat
     family = F.xxhash64(length, first, last, F.left(word, first), F.right(word, length - last - 1))
     settled = []
     while True:
-        halved = crowded.select("word", "n", "length", F.inline(halves)).where(first <= last).withColumn("family", family)
+        halved = crowded.select("word", "n", "length", F.inline(halves)).where(first <= last)
+        halved = halved.withColumn("family", family)
         sizes = halved.groupBy("family").agg(F.sum("length").alias("letters"))
         sized = work.stage(lookup(halved, sizes, ["family"]).where(F.col("letters") > length))
         too_many = (F.col("letters") > shard_letters) & (first < last)
