@@ -16,7 +16,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightspark.functions.times import as_utc
+from flightspark.functions.times import DAY, as_utc
 from flightspark.jobs import (
     alerting,
     flight_list,
@@ -40,7 +40,7 @@ from flightspark.plans.catalog import QUERIES
 from flightspark.session import build_session
 from flightspark.sources import exports, geography
 from flightspark.sources.feed import DEFAULT_PREFIX
-from flightspark.sources.files import read_spread, read_stream, read_table
+from flightspark.sources.files import read_landed_since, read_stream, read_table, spread
 from flightspark.sources.sql import MissingValue, query_store
 from flightspark.sources.store import Store
 from flightspark.streaming.alerts import start_alerts
@@ -83,6 +83,12 @@ def _instant(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
 
 
+def _day_count(text: str) -> int:
+    if not text.isdecimal():
+        raise argparse.ArgumentTypeError(f"{text!r} is not a number of days")
+    return int(text)
+
+
 def _named_value(assignment: str) -> tuple[str, Any]:
     name, _, text = assignment.partition("=")
     try:
@@ -113,6 +119,9 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "--countries": dict(help="the country file"),
     "--follow": dict(action="store_true", help="run every two minutes instead of stopping after the backlog"),
     "--files-per-batch": dict(type=int, help="take at most this many landed files at a time"),
+    "--lookback": dict(
+        type=_day_count, metavar="DAYS", help="seek polls only from so many days before the newest applied one"
+    ),
     "--retries": dict(type=int, default=Retries.count, help="how often a failed attempt is repeated (default: 1)"),
     "--retry-delay": dict(type=SETTING_TYPES[timedelta], default=Retries.delay, help="seconds to wait (default: 30)"),
     "--drill": dict(action="store_true", help="interrupt the first answered poll once, to rehearse the recovery"),
@@ -166,13 +175,16 @@ def load_geography(store: Store, arguments: Arguments) -> None:
 
 def run_ingest(store: Store, arguments: Arguments) -> DataFrame:
     """Apply the landed polls that the store has not had yet."""
-    ingest.ingest_landed(store, read_spread(store.spark, arguments.data, SNAPSHOTS), arguments.data, arguments.prefix)
+    since = ingest.first_open_day(store, arguments.lookback)
+    snapshots = spread(read_landed_since(store.spark, arguments.data, SNAPSHOTS, since), "snapshot_id")
+    ingest.ingest_landed(store, snapshots, arguments.data, arguments.prefix)
     return store.read(ingest.RUN_LOG).orderBy(F.desc("observed_at"))
 
 
 def supervise_ingest(store: Store, arguments: Arguments) -> DataFrame:
     """Ingest unattended: retry failed polls, go on after lost ones, and log every attempt."""
-    supervision.supervise_ingest(store, arguments.data, _retries(arguments), arguments.prefix, drill=arguments.drill)
+    retries, since = _retries(arguments), ingest.first_open_day(store, arguments.lookback)
+    supervision.supervise_ingest(store, arguments.data, retries, arguments.prefix, drill=arguments.drill, since=since)
     return supervision.attempt_report(store).orderBy(F.desc("observed_at"), F.desc("attempt"))
 
 
@@ -191,16 +203,19 @@ def replay(store: Store, _: Arguments) -> DataFrame:
 def stream(store: Store, arguments: Arguments) -> None:
     """Run a streaming job over the files that land in a data folder, and restart it if a batch fails."""
 
-    def landing(table) -> DataFrame:
-        return read_stream(store.spark, arguments.data, table, arguments.files_per_batch)
+    def landing(table, since: date | None = None) -> DataFrame:
+        return read_stream(store.spark, arguments.data, table, arguments.files_per_batch, since)
+
+    def polls() -> DataFrame:
+        return landing(SNAPSHOTS, ingest.first_open_day(store, arguments.lookback))
 
     every = POLL_PERIOD if arguments.follow else None
     read_legs = partial(read_table, store.spark, arguments.data, LEGS)
     models, retries = scoring.reporting_cache(store, _registry(store, arguments), arguments.job), _retries(arguments)
     starters = {
-        "ingest": lambda: start_ingest(store, landing(SNAPSHOTS), arguments.data, arguments.prefix, every),
+        "ingest": lambda: start_ingest(store, polls(), arguments.data, arguments.prefix, every),
         "supervised-ingest": lambda: start_supervised_ingest(
-            store, landing(SNAPSHOTS), arguments.data, retries, arguments.prefix, every
+            store, polls(), arguments.data, retries, arguments.prefix, every
         ),
         "leg-state": lambda: start_leg_state(store, landing(PENDING_LOADS), every),
         "load-windows": lambda: start_load_windows(store, landing(PENDING_LOADS), every),
@@ -210,9 +225,10 @@ def stream(store: Store, arguments: Arguments) -> None:
         "live-map": lambda: start_live_map(store, landing(POSITIONS), every),
         "alerts": lambda: start_alerts(store, landing(METRIC_SAMPLES), arguments.rules, every),
         "scoring": lambda: start_scoring(store, landing(POSITIONS), read_legs, models, arguments.as_of, every),
-        "tracking": lambda: start_tracking(store, landing(SNAPSHOTS), arguments.data, models, arguments.prefix, every),
+        "tracking": lambda: start_tracking(store, polls(), arguments.data, models, arguments.prefix, every),
     }
-    supervise(store, arguments.job, starters[arguments.job], retries)
+    moves_on = arguments.follow and arguments.lookback is not None
+    supervise(store, arguments.job, starters[arguments.job], retries, renew_after=DAY if moves_on else None)
 
 
 def train(store: Store, arguments: Arguments) -> DataFrame:
@@ -303,14 +319,14 @@ def unused(store: Store, _: Arguments) -> None:
 
 
 RETRY_OPTIONS = ["--retries", "--retry-delay"]
-STREAM_OPTIONS = ["--follow", "--files-per-batch", *RETRY_OPTIONS]
+STREAM_OPTIONS = ["--follow", "--files-per-batch", "--lookback", *RETRY_OPTIONS]
 # The commands that work on a store, with their options besides `--store`.
 COMMANDS: dict[str, tuple[Callable[[Store, Arguments], DataFrame | None], list[str]]] = {
     "init": (init, ["--data", "--in-place"]),
     "import": (import_dumps, ["dumps"]),
     "load-geography": (load_geography, ["--airports", "--countries"]),
-    "ingest": (run_ingest, ["--data", "--prefix"]),
-    "supervise": (supervise_ingest, ["--data", "--prefix", *RETRY_OPTIONS, "--drill"]),
+    "ingest": (run_ingest, ["--data", "--prefix", "--lookback"]),
+    "supervise": (supervise_ingest, ["--data", "--prefix", "--lookback", *RETRY_OPTIONS, "--drill"]),
     "load": (run_load, ["--data"]),
     "replay": (replay, []),
     "stream": (stream, ["job", "--data", *STREAM_OPTIONS, "--prefix", "--rules", "--registry", "--as-of"]),

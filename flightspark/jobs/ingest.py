@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from datetime import date
+from datetime import UTC, date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from flightspark.functions.times import utc_date
+from flightspark.functions.times import DAY, utc_date
 from flightspark.jobs.leg_index import index_legs, legs_of_aircraft, legs_within_reach
 from flightspark.jobs.load import Stored, stored_routes, write_judged
 from flightspark.jobs.reporting import publish_gauges
@@ -120,6 +120,21 @@ def ingest_landed(
         pass
 
 
+def first_open_day(store: Store, lookback: int | None) -> date | None:
+    """The landing day from which to look for polls: `lookback` days before the newest applied one. None means all.
+
+    It follows the store rather than the clock, so an outage of any length skips no poll, and a poll dated in the
+    future does not move it. A snapshot that lands in an earlier folder waits for a run with a longer or no `lookback`.
+    """
+    if lookback is None:
+        return None
+    if lookback < 0:
+        raise ValueError(f"cannot look back {lookback} days")
+    today = datetime.now(UTC).date()
+    applied = [day for day in Transaction(store).days(APPLIED_SNAPSHOTS) if day <= today]
+    return max(applied) - lookback * DAY if applied else None
+
+
 def answers_in(spark: SparkSession, landing: str) -> Answers:
     """The `Answers` that have landed in a folder."""
 

@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import itertools
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 from time import sleep
+from typing import TypeVar
+
+Result = TypeVar("Result")
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -25,5 +33,15 @@ class Retries:
         sleep(self.delay.total_seconds())
         return True
 
+    def run(self, purpose: str, action: Callable[[], Result]) -> Result:
+        """The result of the first attempt at `action` that succeeds. If none does, the last error is raised."""
+        for attempt in itertools.count(1):
+            try:
+                return action()
+            except Exception as error:
+                log.warning("attempt %d to %s failed: %s", attempt, purpose, error)
+                if not self.wait_for_another(attempt):
+                    raise
+
 
 AT_ONCE = Retries(delay=timedelta(0))

@@ -9,7 +9,6 @@ import logging
 from collections.abc import Callable, Collection
 from dataclasses import replace
 from datetime import date
-from functools import partial
 from itertools import count
 from typing import NamedTuple
 
@@ -28,7 +27,7 @@ from flightspark.operators.joins import lookup
 from flightspark.operators.rows import named, stacked
 from flightspark.session import side_jobs
 from flightspark.sources.feed import DEFAULT_PREFIX, Prefixes, is_answered
-from flightspark.sources.files import read_landed, read_table, spread
+from flightspark.sources.files import read_landed, read_landed_since, spread
 from flightspark.sources.store import Store, Transaction
 from flightspark.tables import INSTANT, INT, LONG, SNAPSHOTS, TEXT, Table, record
 
@@ -72,17 +71,22 @@ def supervise_ingest(
     *,
     drill: bool = False,
     days: Collection[date] | None = None,
+    since: date | None = None,
     polls_per_run: int = POLLS_PER_RUN,
 ) -> None:
-    """Ingest the polls waiting in the folder `landing`, or those of some `days`, and log each attempt.
+    """Ingest the polls waiting in the folder `landing`: all, those of some `days`, or those landed `since` a day.
 
     A poll that the feed has not answered is looked for again as `retries` allow, and then given up; later polls
     still run. Any other failure leaves the tables as they were, is retried likewise, and is raised if it lasts.
+    Each attempt is logged, but for a failure to read the landed snapshots, which belongs to no poll yet.
     With `drill`, the first attempt at the first answered poll is interrupted between its legs and its positions.
 
     `SCRAPE_LISTS`, `TIMED_OUT_LEGS` and the success of a poll are published together with its rows.
     """
-    look = partial(_look, store, landing, days, polls_per_run)
+
+    def look() -> _Backlog:
+        return retries.run("look for polls", lambda: _look(store, landing, days, since, polls_per_run))
+
     while (backlog := look()).answered or backlog.lost:
         drilled = drill and bool(backlog.answered)
         last = backlog.answered[0] if drilled else max(backlog.answered + backlog.lost)
@@ -120,10 +124,10 @@ def attempt_report(store: Store) -> DataFrame:
     return attempts.select("observed_at", "attempt", "outcome", *named(of_success), *SIZES.values())
 
 
-def _look(store: Store, landing: str, days: Collection[date] | None, at_most: int) -> _Backlog:
+def _look(store: Store, landing: str, days: Collection[date] | None, since: date | None, at_most: int) -> _Backlog:
     """The earliest waiting polls. One counts as answered too if only a part of it that came earlier was."""
     if days is None:
-        snapshots = read_table(store.spark, landing, SNAPSHOTS)
+        snapshots = read_landed_since(store.spark, landing, SNAPSHOTS, since)
     else:
         snapshots = read_landed(store.spark, landing, SNAPSHOTS, days).where(utc_date("observed_at").isin(list(days)))
     published = Transaction(store)

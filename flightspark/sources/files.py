@@ -12,6 +12,9 @@ from flightspark.sources.folders import Folder
 from flightspark.sources.store import Store
 from flightspark.tables import Table
 
+# The files that lie beside the folders of landing days. They belong to no day, and so are always read.
+_UNDATED = "[^_.]*.parquet"
+
 
 def table_path(folder: str, table: Table) -> str:
     """Where a data folder keeps `table`: `<name>.parquet`, which is a file or a folder of files."""
@@ -31,22 +34,31 @@ def read_landed(spark: SparkSession, folder: str, table: Table, days: Collection
     Files may land in a folder `day=2026-03-15` under the table's path, named after the day of their poll or the next.
     The folders of other days are then not even listed, so the cost of a poll does not grow with all that ever landed.
     """
-    landing = Folder(spark, table_path(folder, table))
-    if landing.last_name("day=*") is None:
-        return read_table(spark, folder, table)
-    patterns = {"[^_.]*.parquet", *(f"day={day + later * DAY}" for day in days for later in (0, 1))}
-    paths = [f"{landing.path}/{pattern}" for pattern in sorted(patterns) if landing.last_name(pattern)]
-    return spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True) if paths else table.rows(spark)
+    return _read_days(spark, folder, table, {f"day={day + later * DAY}" for day in days for later in (0, 1)})
+
 
+def read_landed_since(spark: SparkSession, folder: str, table: Table, since: date | None) -> DataFrame:
+    """Like `read_table`, without the folders of the landing days before `since`, if that is given."""
+    return read_table(spark, folder, table) if since is None else _read_days(spark, folder, table, _days_from(since))
 
-def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """Follow the files that land for `table` in a data folder, oldest first, with its declared schema."""
+
+def read_stream(
+    spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None, since: date | None = None
+) -> DataFrame:
+    """Follow the files that land for `table` in a data folder, oldest first, with its declared schema.
+
+    Every trigger lists all files that the stream follows. With `since`, those in the folders of earlier landing days
+    are not among them. It may differ from one start to the next, since the checkpoint knows each file by its own path.
+    """
     if not Folder(spark, folder).names(f"{table.name}.parquet"):
         raise FileNotFoundError(f"nothing to follow at {table_path(folder, table)}")
     # Folders of landing days add no column; only a table with a date of its own may be partitioned by that.
     reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", table.dated_by is None)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if since is not None and _lands_by_day(spark, folder, table):
+        followed = ",".join([_UNDATED, *_days_from(since)])
+        return reader.parquet(f"{table_path(folder, table)}/{{{followed}}}", recursiveFileLookup=True)
     # A stream's path must be a folder or a glob. The braces make it a glob, so a single file works too.
     return reader.parquet(f"{folder.rstrip('/')}/{{{table.name}}}.parquet")
 
@@ -64,3 +76,21 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def _lands_by_day(spark: SparkSession, folder: str, table: Table) -> bool:
+    return Folder(spark, table_path(folder, table)).last_name("day=*") is not None
+
+
+def _read_days(spark: SparkSession, folder: str, table: Table, patterns: Collection[str]) -> DataFrame:
+    if not _lands_by_day(spark, folder, table):
+        return read_table(spark, folder, table)
+    landing = Folder(spark, table_path(folder, table))
+    paths = [f"{landing.path}/{pattern}" for pattern in sorted({_UNDATED, *patterns}) if landing.last_name(pattern)]
+    return spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True) if paths else table.rows(spark)
+
+
+def _days_from(since: date) -> list[str]:
+    """Globs for the folders of `since` and all later days. A later date is greater in the first digit that differs."""
+    name = f"day={since}"
+    return [name, *(f"{name[:at]}[{int(digit) + 1}-9]*" for at, digit in enumerate(name) if "0" <= digit < "9")]

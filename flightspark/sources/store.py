@@ -118,6 +118,10 @@ class Transaction:
         rows = self._scan(table, parts, days)
         return rows if since is None else rows.where(_partition(table) >= since)
 
+    def days(self, table: Table) -> set[date]:
+        """The days for which rows were written to a dated table. No file is opened, so attached ones do not count."""
+        return {date.fromisoformat(part.partition) for part in self._parts.get(table.name, []) if part.partition}
+
     def read_buckets(self, table: Table, buckets: Collection[int]) -> DataFrame:
         """The rows in some `buckets` of a hashed table."""
         return self._scan(table, self._parts.get(table.name, []), buckets)

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from queue import Empty, SimpleQueue
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
@@ -22,36 +21,55 @@ PATIENCE_SECONDS = 5
 log = logging.getLogger(__name__)
 
 
-def supervise(store: Store, name: str, start: Callable[[], StreamingQuery], retries: Retries = Retries()) -> None:
+def supervise(
+    store: Store,
+    name: str,
+    start: Callable[[], StreamingQuery],
+    retries: Retries = Retries(),
+    renew_after: timedelta | None = None,
+) -> None:
     """Run the stream that `start` starts until it has drained its backlog or is stopped.
 
     A failed batch is repeated by starting the stream again, which the jobs of this package make harmless. Each batch
-    has its own `retries`; when they are used up, the failure is raised. The rows and duration of every batch and the
-    failures in a row are published to the store as gauges of the stream `name`.
+    has its own `retries`; when they are used up, the failure is raised. A start that fails counts as an attempt too,
+    since the outage that broke a batch may outlast the delay. The rows and duration of every batch and the failures
+    in a row are published to the store as gauges of the stream `name`.
+
+    A stream keeps the paths it was started with. One that has run for `renew_after` is started afresh in the next
+    pause after a batch, so that `start` can move them on.
     """
     inbox, failures = _Inbox(), 0
     store.spark.streams.addListener(inbox)
     try:
         while True:
-            query = start()
+            query, started = None, datetime.now(UTC)
             try:
+                query = start()
                 for progress in inbox.batches_of(query):
                     failures = 0
                     publish_gauges(store, gauges.batch_gauges(store.spark, name, progress))
-                query.awaitTermination()
-                return
-            except StreamingQueryException:
+                    if renew_after is not None and datetime.now(UTC) - started >= renew_after and _is_pausing(query):
+                        break
+                else:
+                    query.awaitTermination()
+                    return
+            except Exception:
                 failures += 1
                 log.warning("the stream %s has failed %d times in a row", name, failures, exc_info=True)
                 publish_gauges(store, gauges.failure_gauges(store.spark, name, failures, datetime.now(UTC)))
                 if not retries.wait_for_another(failures):
                     raise
             finally:
-                query.stop()
+                if query is not None:
+                    query.stop()
     finally:
         store.spark.streams.removeListener(inbox)
 
 
+def _is_pausing(query: StreamingQuery) -> bool:
+    return query.isActive and not query.status["isTriggerActive"]
+
+
 class _Inbox(StreamingQueryListener):
     """Hands events over to the supervising thread, since work done in a listener holds up all other listeners."""
 

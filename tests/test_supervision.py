@@ -104,6 +104,20 @@ def test_a_lasting_failure_is_raised_but_a_failure_to_report_is_not(store, folde
     assert attempts == [(1, *failure), (2, *failure), (3, "success", None, 1)]
 
 
+def test_snapshots_that_cannot_be_read_are_tried_again(store, folder, tmp_path, pauses):
+    landed = land(tmp_path, SNAPSHOTS, [snapshot(2, "aaa")])
+    whole = landed.read_bytes()
+    # Cut off for the test, as if the file were still being copied.
+    landed.write_bytes(whole[:-20])
+    with pytest.raises(Exception, match=landed.name):
+        supervise_ingest(store, folder, Retries(2))
+    assert pauses == [30, 30]
+
+    pauses.append(lambda: landed.write_bytes(whole))
+    supervise_ingest(store, folder)
+    assert values(store.read(ATTEMPT_LOG), "attempt", "outcome", "position_rows") == [(1, "success", 1)]
+
+
 def test_nothing_to_ingest_is_no_attempt(store, folder, tmp_path):
     land(tmp_path, SNAPSHOTS, [])
     supervise_ingest(store, folder, drill=True)
@@ -141,6 +155,33 @@ def test_a_batch_that_keeps_failing_is_raised(spark, store, tmp_path):
     assert store.read(ROUTES).count() == 1 and spark.streams.active == []
 
 
+def start_copy(spark, store, folder, every: timedelta | None = None):
+    routes = read_stream(spark, str(folder), ROUTES)
+    return stream_into(routes, store, "copy", lambda change, batch, _: change.append(ROUTES, batch), every)
+
+
+def test_a_stream_that_cannot_start_is_tried_again(spark, store, tmp_path, pauses):
+    with pytest.raises(FileNotFoundError):
+        supervise(store, "copy", lambda: start_copy(spark, store, tmp_path))
+    assert pauses == [30]
+
+    pauses.append(lambda: land(tmp_path, ROUTES, [route("AFR1")]))
+    supervise(store, "copy", lambda: start_copy(spark, store, tmp_path))
+    assert_same_rows(store.read(ROUTES), [route("AFR1")])
+
+
+def test_a_renewed_stream_loses_and_repeats_nothing_and_uses_no_retry(spark, store, tmp_path):
+    periods = [timedelta(days=365), timedelta(days=365), None]
+
+    def start():
+        land(tmp_path, ROUTES, [route(f"AFR{len(periods)}")])
+        return start_copy(spark, store, tmp_path, periods.pop(0))
+
+    supervise(store, "copy", start, Retries(0), renew_after=timedelta(0))
+    assert_same_rows(store.read(ROUTES), [route(f"AFR{number}") for number in (1, 2, 3)])
+    assert spark.streams.active == []
+
+
 def test_negative_retries_are_refused():
     with pytest.raises(ValueError):
         Retries(-1)
