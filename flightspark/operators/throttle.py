@@ -11,15 +11,19 @@ Instants and hops are sorted rows throughout, so a burst of any size can spill a
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightspark.functions.times import floor_to, micros
 from flightspark.operators.joins import lookup
+from flightspark.sources.folders import checkpoint
 
 # How often the length of a span doubles from one level to the next, starting from the gap.
 DOUBLINGS = (5, 6)
@@ -46,7 +50,8 @@ def _hops_taken(hops: DataFrame, keys: Sequence[str], gap: int, width: int, doub
     if not doublings:
         return _walk(hops.withColumn("last_exit", F.lit(None).cast("long")), keys, gap)
     span, length = [*keys, "start"], width << doublings[0]
-    across = hops = hops.withColumn("start", floor_to(F.col("entry"), length)).repartition(*span)
+    # Each level reads its hops on the way up and on the way down, which would double the plan of all levels below.
+    across = hops = checkpoint(hops).withColumn("start", floor_to(F.col("entry"), length)).repartition(*span)
     for doubling in range(doublings[0]):
         across = _chain_halves(across, span, gap, width << doubling)
     taken = _hops_taken(_ways_in(across, span, gap).select(*keys, "entry", "exit"), keys, gap, length, doublings[1:])
@@ -78,15 +83,16 @@ def _walk(hops: DataFrame, group: Sequence[str], gap: int) -> DataFrame:
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held_until = 0
         for batch in batches:
-            taken = []
-            columns = (batch[name].to_numpy().tolist() for name in ("place", "last_exit", "entry", "exit"))
-            for place, last_exit, enters, leaves in zip(*columns):
-                if place == 1:
-                    held_until = last_exit + gap
-                taken.append(enters > held_until)
-                if taken[-1]:
-                    held_until = leaves + gap
-            yield batch.filter(pa.array(taken, pa.bool_()))
+            last_exits, entries, exits = (memoryview(batch[name].to_numpy()) for name in ("last_exit", "entry", "exit"))
+            taken, starts = [], np.flatnonzero(batch["place"].to_numpy() == 1).tolist()
+            # The rows before the first start continue the last batch's group. Held-back rows are jumped over.
+            for stretch, (at, end) in enumerate(pairwise([0, *starts, len(batch)])):
+                if stretch > 0:
+                    held_until = last_exits[at] + gap
+                while (at := bisect_right(entries, held_until, at, end)) < end:
+                    taken.append(at)
+                    held_until = exits[at] + gap
+            yield batch.take(pa.array(taken, pa.int64()))
 
     place = F.row_number().over(Window.partitionBy(*group).orderBy("entry"))
     placed = hops.withColumns({"place": place, "last_exit": F.coalesce("last_exit", F.col("entry") - gap - 1)})
