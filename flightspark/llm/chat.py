@@ -84,7 +84,8 @@ def format_conversations(
     Each `conv_id` gets its `text`, its `loss_spans`, with `start` from 0 and `length` in code points, and the number
     of its records that are `unmapped` and so gave no turns. A conversation of more than `segment_records` records
     `is_cut` into rows of that many, numbered as `segment`, whose texts add up to the whole. It is ordered by a range
-    sort, so no task ever holds more than a segment. A single text of any length stays whole.
+    sort, so no task ever holds more than a segment. A single text is never cut, but one of over 20 million
+    characters is more than Spark's JSON parser takes, and its record counts as `unmapped`.
 
     Records are taken by `part`, null first, and on a tie by their turns. Repeated ones all count.
     Those without an id form one conversation, and a null role or text is an empty one.

@@ -95,7 +95,8 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     """Each record's `conv_id`, `part`, `paths`, `fingerprint`, `layout` and `turns`, which have a `role` and a `text`.
 
     A null role or text counts as an empty one. A record that is null, is not JSON or fits none of the `layouts` keeps
-    its row, with a null layout and null turns. Nothing is shuffled, and a record takes a few times its size in memory.
+    its row, with a null layout and null turns. So does one with a text of over 20 million characters, which Spark's
+    JSON parser refuses. Nothing is shuffled, and a record takes a few times its size in memory.
     """
     claimed: dict[str, str] = {}
     for layout in layouts:

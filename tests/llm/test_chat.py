@@ -88,6 +88,13 @@ def test_conversations_are_read_back_exactly(spark, template, segment_records):
         assert found == (len(turns), digests[0], len(loss), digests[1], len(text))
 
 
+def test_a_text_too_long_for_the_parser_is_counted_as_unmapped(spark):
+    lengths = spark.range(20_000_000, 20_000_002, 1, 1).selectExpr("id AS conv_id", "0 AS turn", "'assistant' AS role")
+    rows = lengths.withColumn("text", F.repeat(F.lit("a"), F.col("conv_id").cast("int")))
+    formatted = format_conversations(as_records(rows)).select("conv_id", "loss_spans", "unmapped")
+    assert sorted(formatted.collect()) == [(20_000_000, [(25, 20_000_000)], 0), (20_000_001, [], 1)]
+
+
 @pytest.mark.parametrize("marks", [("<a>", "<a>"), ("<a>", "|"), ("<a>", "\\b"), ("##", "<b>")])
 def test_a_template_that_cannot_be_read_back_is_refused(marks):
     with pytest.raises(ValueError):
