@@ -21,7 +21,9 @@ from flightspark.operators.ordering import number_within
 SEGMENT_RECORDS = 1000
 
 _SPANS = "array<struct<start: int, length: int>>"
-_CHECKSUMS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_CHECKSUMS = (
+    "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, unmapped long"
+)
 
 
 @dataclass(frozen=True)
@@ -84,8 +86,8 @@ def format_conversations(
     Each `conv_id` gets its `text`, its `loss_spans`, with `start` from 0 and `length` in code points, and the number
     of its records that are `unmapped` and so gave no turns. A conversation of more than `segment_records` records
     `is_cut` into rows of that many, numbered as `segment`, whose texts add up to the whole. It is ordered by a range
-    sort, so no task ever holds more than a segment. A single text is never cut, but one of over 20 million
-    characters is more than Spark's JSON parser takes, and its record counts as `unmapped`.
+    sort, so no task ever holds more than a segment. A single text is never cut, but a record of over 128 MiB is more
+    than one of Spark's variants holds, and counts as `unmapped`.
 
     Records are taken by `part`, null first, and on a tie by their turns. Repeated ones all count.
     Those without an id form one conversation, and a null role or text is an empty one.
@@ -108,6 +110,7 @@ def checksums(formatted: DataFrame, template: Template = Template()) -> DataFram
 
     `turns_sha256` covers the role and the text of its `n_turns` turns, each followed by a line break. `loss_chars`
     and `loss_sha256` describe the unescaped text under the mask, and `formatted_chars` is the length of all.
+    A conversation is whole only if none of its records was `unmapped`.
     SHA-256 cannot be split, so the segments of a cut conversation stream through one task; others are not shuffled.
     """
 
@@ -122,6 +125,7 @@ def checksums(formatted: DataFrame, template: Template = Template()) -> DataFram
         F.array_join(F.transform("turns", lines), "").alias("lines"),
         template.read_loss("text", "loss_spans").alias("loss"),
         F.length("text").alias("chars"),
+        "unmapped",
     )
     cut = read.where("is_cut").repartition("conv_id").sortWithinPartitions("conv_id", "segment")
     schema = f"conv_id {formatted.schema['conv_id'].dataType.simpleString()}, {_CHECKSUMS}"
@@ -159,14 +163,15 @@ def _loss_spans(template: Template) -> Column:
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     def of_conversation(conv_id, segments: Iterator[dict]) -> tuple:
-        lines, loss, n_turns, loss_chars, chars = sha256(), sha256(), 0, 0, 0
+        lines, loss, n_turns, loss_chars, chars, unmapped = sha256(), sha256(), 0, 0, 0, 0
         for segment in segments:
             lines.update(segment["lines"].encode())
             loss.update(segment["loss"].encode())
             n_turns += segment["n_turns"]
             loss_chars += len(segment["loss"])
             chars += segment["chars"]
-        return conv_id, n_turns, lines.hexdigest(), loss_chars, loss.hexdigest(), chars
+            unmapped += segment["unmapped"]
+        return conv_id, n_turns, lines.hexdigest(), loss_chars, loss.hexdigest(), chars, unmapped
 
     rows = (row for batch in batches for row in batch.to_pylist())
     conversations = (of_conversation(*group) for group in groupby(rows, itemgetter("conv_id")))

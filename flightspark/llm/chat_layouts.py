@@ -95,8 +95,8 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     """Each record's `conv_id`, `part`, `paths`, `fingerprint`, `layout` and `turns`, which have a `role` and a `text`.
 
     A null role or text counts as an empty one. A record that is null, is not JSON or fits none of the `layouts` keeps
-    its row, with a null layout and null turns. So does one with a text of over 20 million characters, which Spark's
-    JSON parser refuses. Nothing is shuffled, and a record takes a few times its size in memory.
+    its row, with a null layout and null turns. So does one of over 128 MiB, which is more than one of Spark's
+    variants holds. Nothing is shuffled, and a record takes a few times its size in memory.
     """
     claimed: dict[str, str] = {}
     for layout in layouts:
@@ -106,7 +106,7 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     known = sorted(set().union(*(layout.paths() for layout in layouts)))
     depth = max(len(_steps(path)) for path in known)
 
-    parsed = computed_once(records.select("conv_id", "part", "record"), {"record": F.try_parse_json("record")})
+    parsed = _parsed(records.select("conv_id", "part", "record"))
     # One level more than any layout reads tells a text from an object that stands in its place.
     described = computed_once(parsed, {"paths": _paths(F.col("record"), depth + 1)})
     fingerprint = F.sha2(F.array_join(F.array_intersect("paths", F.lit(known)), "\n"), 256)
@@ -121,6 +121,18 @@ def layout_census(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Da
     return shapes.agg(F.count("*").alias("records"), F.min("conv_id").alias("example"))
 
 
+def _parsed(records: DataFrame) -> DataFrame:
+    """Each `record` as a variant, or null if it is not JSON.
+
+    `try_parse_json` refuses texts of over 20 million characters. Only `from_json` lets that limit be lifted, and only
+    for a field, so the record is read as one.
+    """
+    wrapped = F.concat(F.lit('{"value":'), "record", F.lit("}"))
+    options = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damaged"}
+    read = computed_once(records, {"record": F.from_json(wrapped, "value variant, damaged string", options)})
+    return read.withColumn("record", F.when(F.col("record.damaged").isNull(), F.col("record.value")))
+
+
 def _fingerprint(paths: Iterable[str]) -> str:
     return sha256("\n".join(sorted(paths)).encode()).hexdigest()
 

@@ -85,14 +85,23 @@ def test_conversations_are_read_back_exactly(spark, template, segment_records):
         lines = "".join(f"{role}\n{said}\n" for role, said in turns)
         loss = "".join(said for role, said in turns if role == "assistant")
         digests = [sha256(content.encode()).hexdigest() for content in (lines, loss)]
-        assert found == (len(turns), digests[0], len(loss), digests[1], len(text))
+        assert found == (len(turns), digests[0], len(loss), digests[1], len(text), 0)
 
 
-def test_a_text_too_long_for_the_parser_is_counted_as_unmapped(spark):
-    lengths = spark.range(20_000_000, 20_000_002, 1, 1).selectExpr("id AS conv_id", "0 AS turn", "'assistant' AS role")
-    rows = lengths.withColumn("text", F.repeat(F.lit("a"), F.col("conv_id").cast("int")))
-    formatted = format_conversations(as_records(rows)).select("conv_id", "loss_spans", "unmapped")
-    assert sorted(formatted.collect()) == [(20_000_000, [(25, 20_000_000)], 0), (20_000_001, [], 1)]
+@pytest.mark.parametrize(("length", "fits"), [(20_000_000, True), (20_000_001, True), (2**27 + 1, False)])
+def test_a_text_is_whole_if_a_variant_holds_it_and_else_counted_as_unmapped(spark, length, fits):
+    row = spark.range(length, length + 1, 1, 1).selectExpr("id AS conv_id", "0 AS turn", "'assistant' AS role")
+    long = row.withColumn("text", F.repeat(F.lit("a"), F.col("conv_id").cast("int")))
+    formatted = format_conversations(as_records(long)).select("loss_spans", "unmapped")
+    assert formatted.collect() == [([(25, length)], 0) if fits else ([], 1)]
+
+
+def test_no_part_of_a_damaged_record_is_used_and_the_checksums_count_it(spark):
+    whole = '{"role": "user", "text": "hi"}'
+    damaged = [whole[:-1], whole + " more", whole + whole, whole.replace('"', "'"), f'{{"a": oops, "value": {whole}}}']
+    records = records_of(spark, [whole, whole[:-1] + ', "score": NaN}', *damaged]).withColumn("conv_id", F.lit(1))
+    summed = checksums(format_conversations(records, segment_records=2))
+    assert summed.select("n_turns", "unmapped").collect() == [(2, len(damaged))]
 
 
 @pytest.mark.parametrize("marks", [("<a>", "<a>"), ("<a>", "|"), ("<a>", "\\b"), ("##", "<b>")])
