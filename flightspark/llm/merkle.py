@@ -13,34 +13,52 @@ No group has more than `fanout` members, so a source of any size is spread evenl
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightspark.llm.corpus import Workspace, saved
 from flightspark.operators.joins import lookup
 from flightspark.operators.ordering import number_rows
 from flightspark.operators.rows import named, stacked
+from flightspark.sources.folders import Folder
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 DIGEST_CHARS = 64
 # From the leaf upwards, the siblings that stand to the left and to the right of the node in its run.
 PROOF = "array<struct<left: string, right: string>>"
+HEADER_FILE = "manifest.json"
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """The `root` of a data set, None if it has no rows, with a table of its `sources` and one of its `entries`.
+    """The `root` of the `fields` of a data set, None if it has no rows, and the trees below it.
 
-    Each `source` has its number of `leaves` and its `subroot`. An entry has a row's `doc_id`, `source`, `place` there
-    from 0, `leaf`, `subroot`, `root` and `proof`. Proofs take kilobytes each, so they are only spelled out when read.
+    Proofs take kilobytes each, so they are only spelled out when read. What is kept are the `partitions`, each with
+    its leaves and the one upper proof that they share.
     """
 
     root: str | None
-    sources: DataFrame
-    entries: DataFrame
+    fields: list[str]
+    fanout: int
+    local_levels: int
+    partitions: DataFrame
+
+    @property
+    def sources(self) -> DataFrame:
+        """Each `source` with its number of `leaves` and its `subroot`."""
+        firsts = self.partitions.where(F.col("partition") == 0)
+        return firsts.select("tree.source", "leaves", F.col("node").alias("subroot"))
+
+    @property
+    def entries(self) -> DataFrame:
+        """Each row's `doc_id`, `leaf`, `source`, `place` there from 0, `subroot`, `root` and `proof`."""
+        proven = _Forest(self.fanout, self.local_levels).prove(self.partitions)
+        return proven.select("row.*", "tree.source", "place", F.col("node").alias("subroot"), "root", "proof")
 
 
 def leaf_digest(*fields: Column | str) -> Column:
@@ -88,13 +106,55 @@ def build_manifest(
     of_sources = forest.prove(top.join(top_proofs, _PARTITION))
     above = of_sources.select("row.tree", F.col("node").alias("root"), F.col("proof").alias("above"))
     to_root = lookup(lower_proofs, above, ["tree"]).withColumn("proof", F.concat("proof", "above")).drop("above")
-    subroot = F.col("node").alias("subroot")
-    entries = forest.prove(lower.join(to_root, _PARTITION))
-    return Manifest(
-        top_proofs.agg(F.max("node")).first()[0],
-        subroots.select("tree.source", "leaves", subroot),
-        entries.select("row.*", "tree.source", "place", subroot, "root", "proof"),
+    root = top_proofs.agg(F.max("node")).first()[0]
+    return Manifest(root, list(fields), fanout, local_levels, lower.join(to_root, _PARTITION))
+
+
+def write_manifest(manifest: Manifest, path: str) -> None:
+    """Store a manifest in a folder that holds none yet.
+
+    The `HEADER_FILE`, with the root and the name of the table of partitions, is published last. A write that fails
+    therefore leaves no manifest, and can simply be repeated.
+    """
+    folder, table = Folder(manifest.partitions.sparkSession, path), f"partitions-{uuid4().hex}"
+    if folder.names(HEADER_FILE):
+        raise FileExistsError(f"{path} already holds a manifest")
+    manifest.partitions.write.parquet(f"{path}/{table}", compression="zstd")
+    folder.publish_text(HEADER_FILE, json.dumps({**vars(manifest), "partitions": table}, indent=2))
+
+
+def read_manifest(spark: SparkSession, path: str) -> Manifest:
+    """The manifest stored in a folder. Nothing is verified; `audit` does that, given a root from a trusted place."""
+    folder = Folder(spark, path)
+    if not folder.names(HEADER_FILE):
+        raise FileNotFoundError(f"{path} holds no manifest")
+    header = json.loads(folder.read_text(HEADER_FILE))
+    return Manifest(**{**header, "partitions": spark.read.parquet(f"{path}/{header['partitions']}")})
+
+
+def differences(old: Manifest, new: Manifest) -> DataFrame:
+    """What tells two versions of a data set apart, from their manifests alone.
+
+    Each `source` and `doc_id`, null ones too, whose rows differ gets a `change`: `added`, `removed`, or `altered`,
+    which covers another number of repeats. A source with the same subroot in both is not compared leaf by leaf.
+    """
+    if old.fields != new.fields:
+        raise ValueError(f"leaves of {old.fields} cannot be compared with leaves of {new.fields}")
+
+    def leaves(own: Manifest, other: Manifest, side: str) -> DataFrame:
+        theirs = other.partitions.where(F.col("partition") == 0).select("tree", "node", F.lit(True).alias("same"))
+        changed = lookup(own.partitions, theirs, ["tree", "node"]).where(F.col("same").isNull())
+        rows = changed.select("tree.source", F.explode("rows").alias("row"))
+        return rows.select("source", "row.doc_id", "row.leaf", F.lit(True).alias(side))
+
+    both = stacked(leaves(old, new, "old"), leaves(new, old, "new"))
+    by_leaf = both.groupBy("source", "doc_id", "leaf").agg(F.count("old").alias("old"), F.count("new").alias("new"))
+    change = (
+        F.when(F.sum("old") == 0, "added")
+        .when(F.sum("new") == 0, "removed")
+        .when(F.bool_or(F.col("old") != F.col("new")), "altered")
     )
+    return by_leaf.groupBy("source", "doc_id").agg(change.alias("change")).dropna(subset="change")
 
 
 def audit(docs: DataFrame, entries: DataFrame, root: str | None, fields: Sequence[str] = FIELDS) -> DataFrame:

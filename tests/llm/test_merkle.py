@@ -1,10 +1,19 @@
 import random
+from dataclasses import replace
 from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
-from flightspark.llm.merkle import audit, build_manifest, fold_proof, proof_digest
+from flightspark.llm.merkle import (
+    audit,
+    build_manifest,
+    differences,
+    fold_proof,
+    proof_digest,
+    read_manifest,
+    write_manifest,
+)
 from tests.llm.corpora import ODD_TEXTS, corpus, prose
 
 
@@ -90,3 +99,46 @@ def test_an_audit_tells_what_happened_to_each_row(spark):
     found = dict(audit(table(spark, later), manifest.entries.withColumn("leaf", forged), manifest.root).collect())
     damaged = {0: "altered", 1: "missing", 2: "altered", 3: "forged", 99: "unlisted"}
     assert found == {**dict.fromkeys(range(40), "intact"), **damaged}
+
+
+def test_a_stored_manifest_is_small_and_gives_back_every_proof(spark, tmp_path):
+    rows = [*((i, "big", f"text {i}") for i in range(3000)), (None, None, None), (1, "", ""), (1, "", "")]
+    write_manifest(build_manifest(table(spark, rows), fanout=4, local_levels=3), str(tmp_path))
+    stored, expected = read_manifest(spark, str(tmp_path)), plain_manifest(rows, 4)
+    assert entries_of(stored) == expected and stored.root == expected[None, 0][3]
+    assert audit(table(spark, rows), stored.entries, stored.root, stored.fields).where("status <> 'intact'").isEmpty()
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 64 * len(rows)
+
+
+def test_a_failed_write_leaves_no_manifest_and_a_finished_one_is_never_replaced(spark, tmp_path):
+    lone, path = build_manifest(table(spark, [(1, "a", "x")])), str(tmp_path)
+    failing = lone.partitions.withColumn("root", F.raise_error("stopped for the test").cast("string"))
+    with pytest.raises(Exception, match="stopped for the test"):
+        write_manifest(replace(lone, partitions=failing), path)
+    with pytest.raises(FileNotFoundError):
+        read_manifest(spark, path)
+
+    write_manifest(build_manifest(table(spark, [])), path)
+    with pytest.raises(FileExistsError):
+        write_manifest(lone, path)
+    empty = read_manifest(spark, path)
+    assert (empty.root, empty.entries.collect()) == (None, [])
+    assert differences(empty, lone).collect() == [("a", 1, "added")]
+
+
+def test_two_manifests_tell_what_changed_between_their_versions(spark):
+    same = [(i, source, f"text {i}") for i in range(30) for source in ("untouched", "edited", None)]
+    before = [*same, (40, "edited", None), (41, "edited", "x"), (42, "gone", "moved"), (None, None, "a")]
+    after = [*same, (40, "edited", ""), (42, "new", "moved"), (None, None, "b"), (7, "edited", "text 7")]
+    old, new = (build_manifest(table(spark, rows), fanout=4) for rows in (before, after))
+    assert {(row.source, row.doc_id): row.change for row in differences(old, new).collect()} == {
+        ("edited", 7): "altered",
+        ("edited", 40): "altered",
+        ("edited", 41): "removed",
+        ("gone", 42): "removed",
+        ("new", 42): "added",
+        (None, None): "altered",
+    }
+    assert differences(old, old).isEmpty()
+    with pytest.raises(ValueError, match="cannot be compared"):
+        differences(old, replace(new, fields=["doc_id"]))
