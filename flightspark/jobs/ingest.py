@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flightspark.functions.times import DAY, utc_date
 from flightspark.jobs.leg_index import index_legs, legs_of_aircraft, legs_within_reach
 from flightspark.jobs.load import Stored, stored_routes, write_judged
-from flightspark.jobs.reporting import publish_gauges
+from flightspark.jobs.reporting import owe_gauges, publish_owed
 from flightspark.monitoring.gauges import ingest_gauges
 from flightspark.operators.constraints import ACCEPTED, accepted, judge_loads
 from flightspark.operators.joins import lookup
@@ -157,6 +157,7 @@ def ingest_run(
         waiting = change.unseen(APPLIED_SNAPSHOTS, snapshots, ["snapshot_id"])
         run = _earliest_polls(waiting, at_most)
         if not run.polls:
+            report_polls(store)
             return 0
         # Ids rise as responses land, so this range lets the scans skip the files of other polls.
         in_run = F.col("snapshot_id").between(run.first_id, run.last_id)
@@ -164,11 +165,16 @@ def ingest_run(
         pages, responses = (rows.where(in_run) for rows in answers(run.days))
         seen = attach_responses(extract_sightings(batch, prefixes), parse_pages(pages), parse_weather(responses))
         _apply_polls(change, batch, run.days, seen, scratch, hooks)
-    # Reporting the whole days makes up for an earlier run of them that was stopped before it could report.
-    publish_gauges(store, ingest_gauges(change.read(DETAILED_RUN_LOG, run.days)))
+        owe_gauges(store, change, DETAILED_RUN_LOG, run.days)
+    report_polls(store)
     return run.polls
 
 
+def report_polls(store: Store) -> None:
+    """Publish the gauges of all applied polls that lack them, also those of a run that failed to report."""
+    publish_owed(store, DETAILED_RUN_LOG, ingest_gauges)
+
+
 def hand_on(change: Transaction, applied: AppliedPolls) -> None:
     """A hook that adds the stored positions to `HANDED_ON`, for a job that follows the ingest."""
     written = accepted(applied.judged, "dynamic")

@@ -1,16 +1,23 @@
-"""Publishing the gauges that jobs set while they run."""
+"""Publishing the gauges that jobs set while they run.
+
+Gauges are published after a job's tables and apart from them, so they can fail, or the job can stop, in between.
+A job that derives them from a log therefore notes with its tables the days that it *owes*, and publishes a receipt
+with its gauges. Days without a receipt stay owed, and the next run makes up for them.
+"""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import replace
+from datetime import date
 from itertools import count
 
 from pyspark.sql import DataFrame
 
 from flightspark.monitoring.gauges import greatest_settings
-from flightspark.sources.store import Store, days_of
-from flightspark.tables import METRIC_SAMPLES
+from flightspark.sources.store import Store, Transaction, days_of
+from flightspark.tables import METRIC_SAMPLES, Table
 
 # Under this name a store serves as the data folder of any monitoring query.
 OWN_SAMPLES = replace(METRIC_SAMPLES, dated_by="ts")
@@ -20,11 +27,11 @@ MAX_RIVALS = 10
 log = logging.getLogger(__name__)
 
 
-def publish_gauges(store: Store, settings: DataFrame) -> None:
+def publish_gauges(store: Store, settings: DataFrame, receipts: Mapping[str, str] | None = None) -> None:
     """Put `settings` into `OWN_SAMPLES`, each in the place of any earlier one of its gauge and instant.
 
     All other samples stay, and jobs may publish side by side. A job must not fail for want of its gauges,
-    so an error is only logged.
+    so an error is only logged. `receipts` are marks that are published together with the samples.
     """
     try:
         samples, days = greatest_settings(settings), days_of(OWN_SAMPLES, settings)
@@ -33,9 +40,44 @@ def publish_gauges(store: Store, settings: DataFrame) -> None:
                 with store.keeper(OWN_SAMPLES).transaction() as change:
                     others = change.read(OWN_SAMPLES, days).join(samples, ["sample_id", "ts"], "left_anti")
                     change.replace_days(OWN_SAMPLES, days, others.unionByName(samples))
+                    change.marks.update(receipts or {})
                 return
             except FileExistsError:
                 if rivals == MAX_RIVALS:
                     raise
     except Exception:
         log.exception("could not publish gauges to %s", store.root)
+
+
+def owe_gauges(store: Store, change: Transaction, job_log: Table, days: Collection[date]) -> None:
+    """Note that `change` has written some `days` of a job's log, whose gauges are now due beside those still owed."""
+    owed = sorted(map(str, {*days, *_owed_days(store, change, job_log)}))
+    change.marks[_debt_mark(job_log)] = {"edition": change.edition(job_log), "days": owed}
+
+
+def publish_owed(store: Store, job_log: Table, as_gauges: Callable[[DataFrame], DataFrame]) -> None:
+    """Publish the owed days of a job's log `as_gauges`. If nothing is owed, no table is read or written."""
+    published = Transaction(store)
+    if days := _owed_days(store, published, job_log):
+        mark = _debt_mark(job_log)
+        publish_gauges(store, as_gauges(published.read(job_log, days)), {mark: published.marks[mark]["edition"]})
+
+
+def _owed_days(store: Store, change: Transaction, job_log: Table) -> list[date]:
+    debt = change.marks.get(_debt_mark(job_log))
+    if debt is None or debt["edition"] == _receipt(store, job_log):
+        return []
+    return list(map(date.fromisoformat, debt["days"]))
+
+
+def _receipt(store: Store, job_log: Table) -> str | None:
+    """The edition of the log that was last reported. Reporting twice is harmless, so an unreadable one is none."""
+    try:
+        return Transaction(store.keeper(OWN_SAMPLES)).marks.get(_debt_mark(job_log))
+    except Exception:
+        log.exception("could not tell which gauges %s has", store.root)
+        return None
+
+
+def _debt_mark(job_log: Table) -> str:
+    return f"{job_log.name}.gauges"

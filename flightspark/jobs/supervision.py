@@ -1,6 +1,7 @@
 """The unattended ingest: try failed polls again, go on after lost ones, and account for every attempt.
 
 Waiting polls are applied together, as in the plain ingest, so an attempt at a backlog is one at each of its polls.
+A backlog that keeps failing is halved, so that one bad poll does not hold up those before it.
 """
 
 from __future__ import annotations
@@ -9,7 +10,6 @@ import logging
 from collections.abc import Callable, Collection
 from dataclasses import replace
 from datetime import date
-from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -62,6 +62,11 @@ class _Backlog(NamedTuple):
         answered, lost = ([poll for poll in polls if poll <= last] for polls in (self.answered, self.lost))
         return _Backlog(self.snapshots.where(F.unix_micros("observed_at") <= last), answered, lost)
 
+    def halves(self) -> tuple[_Backlog, _Backlog]:
+        """Two backlogs that share out the answered polls, to be applied one after the other."""
+        first = self.until(self.answered[len(self.answered) // 2 - 1])
+        return first, _Backlog(self.snapshots, self.answered[len(first.answered) :], self.lost[len(first.lost) :])
+
 
 def supervise_ingest(
     store: Store,
@@ -77,7 +82,9 @@ def supervise_ingest(
     """Ingest the polls waiting in the folder `landing`: all, those of some `days`, or those landed `since` a day.
 
     A poll that the feed has not answered is looked for again as `retries` allow, and then given up; later polls
-    still run. Any other failure leaves the tables as they were, is retried likewise, and is raised if it lasts.
+    still run. Any other failure leaves the tables as they were, and is retried likewise. If it lasts, the backlog is
+    tried in ever smaller parts, once each and oldest first. That gets through one that was only too large. Otherwise
+    the error of the first poll that fails alone is raised: those before it are stored, and those after it wait.
     Each attempt is logged, but for a failure to read the landed snapshots, which belongs to no poll yet.
     With `drill`, the first attempt at the first answered poll is interrupted between its legs and its positions.
 
@@ -87,20 +94,21 @@ def supervise_ingest(
     def look() -> _Backlog:
         return retries.run("look for polls", lambda: _look(store, landing, days, since, polls_per_run))
 
+    def attempt(part: _Backlog) -> None:
+        nonlocal drill
+        interrupt = drill and bool(part.answered)
+        drill = drill and not interrupt
+        try:
+            _apply(store, part, landing, prefixes, interrupt)
+        except Exception as error:
+            _log_failure(store, part, part.answered, INTERRUPTED, repr(error))
+            raise
+
+    ingest.report_polls(store)
     while (backlog := look()).answered or backlog.lost:
-        drilled = drill and bool(backlog.answered)
-        last = backlog.answered[0] if drilled else max(backlog.answered + backlog.lost)
+        last = backlog.answered[0] if drill and backlog.answered else max(backlog.answered + backlog.lost)
         backlog = _await_answers(store, backlog.until(last), lambda: look().until(last), retries)
-        for attempt in count(1):
-            try:
-                _apply(store, backlog, landing, prefixes, interrupt=drilled and attempt == 1)
-                break
-            except Exception as error:
-                log.warning("attempt %d at %d polls failed: %s", attempt, len(backlog.answered), error)
-                _log_failure(store, backlog, backlog.answered, INTERRUPTED, repr(error))
-                if not retries.wait_for_another(attempt):
-                    raise
-        drill = drill and not drilled
+        _work_off(backlog, attempt, retries)
 
 
 def attempt_report(store: Store) -> DataFrame:
@@ -156,6 +164,17 @@ def _await_answers(store: Store, backlog: _Backlog, look_again: Callable[[], _Ba
     return backlog
 
 
+def _work_off(backlog: _Backlog, attempt: Callable[[_Backlog], None], retries: Retries) -> None:
+    """Apply a backlog whole, or else half by half. A bad poll among n is reached in about 2 log2(n) attempts."""
+    try:
+        retries.run(f"ingest {len(backlog.answered)} polls", lambda: attempt(backlog))
+    except Exception:
+        if len(backlog.answered) < 2:
+            raise
+        for half in backlog.halves():
+            _work_off(half, attempt, Retries(0))
+
+
 def _apply(store: Store, backlog: _Backlog, landing: str, prefixes: Prefixes, interrupt: bool) -> None:
     """One attempt. The lost polls take part, so that they get their run log and gauges and are not tried again."""
     with store.transaction() as change:

@@ -30,11 +30,12 @@ def assert_ingested(store, folder, tracker: Tracker) -> None:
     assert_same_rows(store.read(RUN_LOG), tracker.runs)
     assert_same_rows(store.read(ROUTES), tracker.routes.values())
     assert_same_rows(store.read(LEGS), tracker.legs.values())
-    assert_same_rows(store.read(QUARANTINE).select(*tracker.refusals[0]), tracker.refusals)
+    noted = tracker.refusals[0] if tracker.refusals else QUARANTINE.columns
+    assert_same_rows(store.read(QUARANTINE).select(*noted), tracker.refusals)
 
     before = [row["indice"] for row in stored_rows(folder, POSITIONS)]
     positions = store.read(TRACED_POSITIONS).withColumn("path", F.when(F.col("scraped"), "scrape").otherwise("direct"))
-    added = positions.where(F.col("indice") > max(before)).orderBy("indice")
+    added = positions.where(F.col("indice") > max(before, default=0)).orderBy("indice")
     assert rows_of(added.select(*tracker.positions[0])) == tracker.positions
     assert positions.select("indice").distinct().count() == len(before) + len(tracker.positions)
 

@@ -5,11 +5,11 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from flightspark.jobs import load, reporting, retries
+from flightspark.jobs import ingest, load, reporting, retries
 from flightspark.jobs.retries import AT_ONCE, Retries
 from flightspark.jobs.setup import initialize_store
 from flightspark.jobs.supervision import ATTEMPT_LOG, SCRAPE_LISTS, TIMED_OUT_LEGS, attempt_report, supervise_ingest
-from flightspark.monitoring.gauges import BATCH_ROWS, FAILURES_IN_A_ROW
+from flightspark.monitoring.gauges import BATCH_ROWS, EXTRACTED, FAILURES_IN_A_ROW
 from flightspark.plans import ingest as plans
 from flightspark.sources.files import read_stream
 from flightspark.streaming.batches import stream_into
@@ -17,7 +17,7 @@ from flightspark.streaming.supervisor import supervise
 from flightspark.tables import LEGS, METRIC_SAMPLES, PAGES, POSITIONS, ROUTES, SNAPSHOTS, WEATHER_RESPONSES
 from tests.landings import snapshot, tangled_landing
 from tests.one_by_one import Tracker
-from tests.support import assert_same_rows, at, land, leg, route, values
+from tests.support import assert_same_rows, at, frame, land, leg, route, values
 from tests.test_ingest import assert_ingested, track
 
 
@@ -104,6 +104,85 @@ def test_a_lasting_failure_is_raised_but_a_failure_to_report_is_not(store, folde
     assert attempts == [(1, *failure), (2, *failure), (3, "success", None, 1)]
 
 
+def refuse_runs(patch, refused) -> None:
+    """Make each run fail whose set of snapshot ids is `refused`."""
+    extract = ingest.extract_sightings
+
+    def checked(batch, prefixes):
+        if refused({row.snapshot_id for row in batch.collect()}):
+            raise RuntimeError("stopped for the test")
+        return extract(batch, prefixes)
+
+    patch.setattr(ingest, "extract_sightings", checked)
+
+
+def outcomes(store, *minutes: int) -> list[list[str]]:
+    attempts = values(store.read(ATTEMPT_LOG), "observed_at", "attempt", "outcome")
+    return [[outcome for poll, _, outcome in attempts if poll == at(minute)] for minute in minutes]
+
+
+def test_a_bad_poll_holds_up_only_those_after_it(store, folder, tmp_path, pauses, monkeypatch):
+    land(tmp_path, SNAPSHOTS, [*(snapshot(minute, "aaa") for minute in (1, 3, 4, 5)), snapshot(2, status="500")])
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped for the test"):
+        refuse_runs(patch, lambda ids: 4 in ids)
+        supervise_ingest(store, folder)
+    saved, lost = ["interrupted", "interrupted", "success"], ["source_error"] * 2
+    assert outcomes(store, 1, 2, 3, 4, 5) == [saved, lost, saved, ["interrupted"] * 4, ["interrupted"] * 3]
+    assert values(store.read(POSITIONS), "observed_at") == [(at(1),), (at(3),)] and pauses == [30, 30]
+
+    supervise_ingest(store, folder)
+    in_order = list(enumerate(map(at, (1, 3, 4, 5)), 1))
+    assert values(store.read(POSITIONS), "indice", "observed_at") == in_order
+    assert values(attempt_report(store).where("outcome = 'success'"), "position_rows", "observed_at") == in_order
+
+
+def test_a_backlog_that_is_only_too_large_is_applied_in_parts(store, folder, tmp_path, monkeypatch):
+    land(tmp_path, SNAPSHOTS, [snapshot(1, "aaa"), snapshot(2, status="500"), snapshot(3, "aaa", "bbb")])
+    refuse_runs(monkeypatch, lambda ids: len(ids) > 2)
+    supervise_ingest(store, folder, Retries(0))
+    assert outcomes(store, 1, 2, 3) == [["interrupted", "success"], ["source_error"], ["interrupted", "success"]]
+    assert_ingested(store, tmp_path, track(tmp_path))
+
+
+def extracted(store) -> list[tuple]:
+    return values(store.read(METRIC_SAMPLES, {"metric": EXTRACTED}), "ts", "value")
+
+
+def test_a_run_of_another_day_makes_up_for_lost_gauges(spark, store, folder, tmp_path, monkeypatch):
+    def run(minute: int) -> None:
+        ingest.ingest_landed(store, frame(spark, SNAPSHOTS, [snapshot(minute, "aaa")]), folder)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest, "report_polls", lambda _: None)
+        run(2)
+    assert extracted(store) == []
+    run(1440)
+    assert extracted(store) == [(at(2), 1), (at(1440), 1)]
+
+    reported = set(store.read(METRIC_SAMPLES).inputFiles())
+    run(2880)
+    assert reported < set(store.read(METRIC_SAMPLES).inputFiles()), "days that were reported are not written again"
+
+
+def test_unreadable_gauges_fail_no_poll_and_an_idle_run_makes_up_for_them(store, folder, tmp_path):
+    land(tmp_path, SNAPSHOTS, [snapshot(2, "aaa")])
+    supervise_ingest(store, folder)
+    # A made-up later manifest of the gauges, unreadable until it is given the content of the real one.
+    (real,) = tmp_path.glob("store/gauges/_manifests/*.json")
+    damaged = real.with_stem(f"{int(real.stem) + 1:012d}")
+    damaged.write_text("not JSON")
+    land(tmp_path, SNAPSHOTS, [snapshot(4, "aaa")])
+    supervise_ingest(store, folder)
+    assert outcomes(store, 2, 4) == [["success"]] * 2
+
+    damaged.write_text(real.read_text())
+    supervise_ingest(store, folder)
+    assert extracted(store) == [(at(2), 1), (at(4), 1)]
+    files = set(tmp_path.rglob("*"))
+    supervise_ingest(store, folder)
+    assert set(tmp_path.rglob("*")) == files
+
+
 def test_snapshots_that_cannot_be_read_are_tried_again(store, folder, tmp_path, pauses):
     landed = land(tmp_path, SNAPSHOTS, [snapshot(2, "aaa")])
     whole = landed.read_bytes()
