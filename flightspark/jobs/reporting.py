@@ -56,11 +56,13 @@ def owe_gauges(store: Store, change: Transaction, job_log: Table, days: Collecti
 
 
 def publish_owed(store: Store, job_log: Table, as_gauges: Callable[[DataFrame], DataFrame]) -> None:
-    """Publish the owed days of a job's log `as_gauges`. If nothing is owed, no table is read or written."""
-    published = Transaction(store)
-    if days := _owed_days(store, published, job_log):
-        mark = _debt_mark(job_log)
-        publish_gauges(store, as_gauges(published.read(job_log, days)), {mark: published.marks[mark]["edition"]})
+    """Publish the owed days of a job's log `as_gauges`, if there are any. An error is only logged."""
+    try:
+        published, mark = Transaction(store), _debt_mark(job_log)
+        if days := _owed_days(store, published, job_log):
+            publish_gauges(store, as_gauges(published.read(job_log, days)), {mark: published.marks[mark]["edition"]})
+    except Exception:
+        log.exception("could not read the gauges that are owed to %s", store.root)
 
 
 def _owed_days(store: Store, change: Transaction, job_log: Table) -> list[date]:

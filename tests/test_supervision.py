@@ -164,18 +164,23 @@ def test_a_run_of_another_day_makes_up_for_lost_gauges(spark, store, folder, tmp
     assert reported < set(store.read(METRIC_SAMPLES).inputFiles()), "days that were reported are not written again"
 
 
+def damage_manifest(root):
+    """Give a store a made-up, unreadable last manifest, and return a function that mends it."""
+    real = max(root.glob("_manifests/*.json"))
+    damaged = real.with_stem(f"{int(real.stem) + 1:012d}")
+    damaged.write_text("not JSON")
+    return lambda: damaged.write_text(real.read_text())
+
+
 def test_unreadable_gauges_fail_no_poll_and_an_idle_run_makes_up_for_them(store, folder, tmp_path):
     land(tmp_path, SNAPSHOTS, [snapshot(2, "aaa")])
     supervise_ingest(store, folder)
-    # A made-up later manifest of the gauges, unreadable until it is given the content of the real one.
-    (real,) = tmp_path.glob("store/gauges/_manifests/*.json")
-    damaged = real.with_stem(f"{int(real.stem) + 1:012d}")
-    damaged.write_text("not JSON")
+    mend = damage_manifest(tmp_path / "store/gauges")
     land(tmp_path, SNAPSHOTS, [snapshot(4, "aaa")])
     supervise_ingest(store, folder)
     assert outcomes(store, 2, 4) == [["success"]] * 2
 
-    damaged.write_text(real.read_text())
+    mend()
     supervise_ingest(store, folder)
     assert extracted(store) == [(at(2), 1), (at(4), 1)]
     files = set(tmp_path.rglob("*"))
@@ -197,6 +202,13 @@ def test_snapshots_that_cannot_be_read_are_tried_again(store, folder, tmp_path,
     assert values(store.read(ATTEMPT_LOG), "attempt", "outcome", "position_rows") == [(1, "success", 1)]
 
 
+def test_a_store_that_cannot_be_read_at_first_is_tried_again(store, folder, tmp_path, pauses):
+    land(tmp_path, SNAPSHOTS, [])
+    pauses.append(damage_manifest(tmp_path / "store"))
+    supervise_ingest(store, folder)
+    assert pauses == []
+
+
 def test_nothing_to_ingest_is_no_attempt(store, folder, tmp_path):
     land(tmp_path, SNAPSHOTS, [])
     supervise_ingest(store, folder, drill=True)
