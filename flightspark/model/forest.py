@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from flightspark.functions.numbers import finite
 from flightspark.model.encoding import CODE_COLUMNS, Encoder
 from flightspark.model.features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, SEED
+from flightspark.model.growing import grow_forest
 from flightspark.session import memory_per_core_mb
 from flightspark.sources.folders import Folder, shared_folder
 
+# MLlib's learner holds about a kilobyte for each row. With more rows than this, `grow_forest` learns the trees.
+MAX_MLLIB_ROWS = 200_000
 # Each task sends statistics for every open node of every tree, which costs about as much as reading so many rows.
 ROWS_WORTH_A_TASK = 1_500
-MAX_ROWS_PER_TASK = 1_000_000
 # The more memory a task may use for those statistics, the fewer passes over the rows it takes.
 MIN_STATISTICS_MB = 32
 MAX_STATISTICS_MB = 512
@@ -28,6 +30,8 @@ MAX_STATISTICS_MB = 512
 # The forest sees each feature in at most this many bins.
 BINS = 32
 
+_INPUTS = [*NUMERIC_FEATURES, *CODE_COLUMNS.values()]
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -51,31 +55,19 @@ class DelayModel:
 
     @classmethod
     def fit(cls, rows: DataFrame, folder: str, settings: ForestSettings = ForestSettings()) -> DelayModel:
-        """Learn means, codes and forest from labelled `rows`. The codes are kept in the new `folder`."""
+        """Learn means, codes and forest from labelled `rows`. Codes and forest are kept in the new `folder`."""
         spark = rows.sparkSession
         shared_folder(spark)
         rows = _without_infinities(rows)
         encoder = Encoder.fit(rows, f"{folder}/encoder")
         edges, size = _learn_delay_edges(rows), rows.count()
-        tasks = max(math.isqrt(size // ROWS_WORTH_A_TASK), size // MAX_ROWS_PER_TASK, 1)
-        # Bootstrap samples are drawn by position in a partition, so a recomputed task must see the same
-        # order. This order also puts rows that take the same branches side by side, which is faster.
-        examples = (
-            encoder.transform(rows)
-            .repartition(tasks, "indice")
-            .sortWithinPartitions("departure_difference", "callsign_code", "icao24_code", "indice")
-        )
-        learner = RandomForestRegressor(
-            labelCol=LABEL,
-            numTrees=settings.trees,
-            maxDepth=settings.max_depth,
-            seed=settings.seed,
-            featureSubsetStrategy="all",
-            maxBins=BINS,
-            cacheNodeIds=True,
-            maxMemoryInMB=min(max(memory_per_core_mb(spark) // 2, MIN_STATISTICS_MB), MAX_STATISTICS_MB),
-        )
-        return cls(encoder, edges, learner.fit(_assembled(examples, edges).select("features", LABEL)))
+        examples, path = encoder.transform(rows), f"{folder}/forest"
+        if size > MAX_MLLIB_ROWS:
+            forest = _fit_from_histograms(examples, size, edges, settings, path)
+        else:
+            forest = _fit_with_mllib(examples, size, edges, settings)
+            forest.write().save(path)
+        return cls(encoder, edges, forest)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DelayModel:
@@ -93,8 +85,9 @@ class DelayModel:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `prediction` to feature rows, whose columns stay as they are."""
         inputs = _without_infinities(rows.select(F.struct("*").alias("_row"), *NUMERIC_FEATURES, *CATEGORICAL_FEATURES))
-        examples = _assembled(self.encoder.transform(inputs), self.delay_edges)
-        return self.forest.transform(examples).select("_row.*", "prediction")
+        examples = _with_delay_bin(self.encoder.transform(inputs), self.delay_edges)
+        assembled = VectorAssembler(inputCols=_INPUTS, outputCol="features").transform(examples)
+        return self.forest.transform(assembled).select("_row.*", "prediction")
 
     def importances(self) -> list[tuple[str, str, float, int]]:
         """Each feature, its kind, its share of the forest's reduction in squared error, and its rank."""
@@ -109,10 +102,40 @@ def _without_infinities(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: finite(F.col(name)) for name in NUMERIC_FEATURES})
 
 
-def _assembled(encoded: DataFrame, delay_edges: list[float]) -> DataFrame:
-    assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, *CODE_COLUMNS.values()], outputCol="features")
+def _with_delay_bin(encoded: DataFrame, delay_edges: list[float]) -> DataFrame:
     delay_bin = sum(((F.col("departure_difference") > edge).cast("int") for edge in delay_edges), F.lit(0))
-    return assembler.transform(encoded.withColumn("departure_difference", delay_bin))
+    return encoded.withColumn("departure_difference", delay_bin)
+
+
+def _fit_with_mllib(
+    encoded: DataFrame, size: int, delay_edges: list[float], settings: ForestSettings
+) -> RandomForestRegressionModel:
+    # Bootstrap samples are drawn by position in a partition, so a recomputed task must see the same
+    # order. This order also puts rows that take the same branches side by side, which is faster.
+    dealt = encoded.repartition(max(math.isqrt(size // ROWS_WORTH_A_TASK), 1), "indice")
+    examples = dealt.sortWithinPartitions("departure_difference", "callsign_code", "icao24_code", "indice")
+    learner = RandomForestRegressor(
+        labelCol=LABEL,
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        seed=settings.seed,
+        featureSubsetStrategy="all",
+        maxBins=BINS,
+        cacheNodeIds=True,
+        maxMemoryInMB=min(max(memory_per_core_mb(encoded.sparkSession) // 2, MIN_STATISTICS_MB), MAX_STATISTICS_MB),
+    )
+    assembler = VectorAssembler(inputCols=_INPUTS, outputCol="features")
+    return learner.fit(assembler.transform(_with_delay_bin(examples, delay_edges)).select("features", LABEL))
+
+
+def _fit_from_histograms(
+    encoded: DataFrame, size: int, delay_edges: list[float], settings: ForestSettings, path: str
+) -> RandomForestRegressionModel:
+    between_bins = [number + 0.5 for number in range(len(delay_edges))]
+    inputs = {**dict.fromkeys(_INPUTS), "departure_difference": between_bins}
+    examples = _with_delay_bin(encoded, delay_edges)
+    grow_forest(examples, size, "indice", inputs, LABEL, path, bins=BINS, **asdict(settings))
+    return RandomForestRegressionModel.load(path)
 
 
 def _learn_delay_edges(rows: DataFrame) -> list[float]:
