@@ -16,6 +16,7 @@ from flightspark.functions.numbers import finite
 from flightspark.model.encoding import CODE_COLUMNS, Encoder
 from flightspark.model.features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, SEED
 from flightspark.model.growing import grow_forest
+from flightspark.model.trees import Trees
 from flightspark.session import memory_per_core_mb
 from flightspark.sources.folders import Folder, shared_folder
 
@@ -47,11 +48,13 @@ class DelayModel:
     """Predicts the arrival delay in minutes from the eight features of a position.
 
     The same rows and seed give the same model on any cluster. `delay_edges` are where the departure delay is cut.
+    `trees` are those of the `forest`, laid out for scoring.
     """
 
     encoder: Encoder
     delay_edges: list[float]
     forest: RandomForestRegressionModel
+    trees: Trees
 
     @classmethod
     def fit(cls, rows: DataFrame, folder: str, settings: ForestSettings = ForestSettings()) -> DelayModel:
@@ -67,14 +70,14 @@ class DelayModel:
         else:
             forest = _fit_with_mllib(examples, size, edges, settings)
             forest.write().save(path)
-        return cls(encoder, edges, forest)
+        return cls(encoder, edges, forest, Trees.read(spark, path))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DelayModel:
         """The model saved in `folder`."""
         edges = json.loads(Folder(spark, folder).read_text("delay_edges.json"))
         forest = RandomForestRegressionModel.load(f"{folder}/forest")
-        return cls(Encoder.load(spark, f"{folder}/encoder"), edges, forest)
+        return cls(Encoder.load(spark, f"{folder}/encoder"), edges, forest, Trees.read(spark, f"{folder}/forest"))
 
     def save(self, folder: str) -> None:
         """Write all that the model needs to `folder`: means, codes, edges and forest."""
@@ -86,8 +89,7 @@ class DelayModel:
         """Add `prediction` to feature rows, whose columns stay as they are."""
         inputs = _without_infinities(rows.select(F.struct("*").alias("_row"), *NUMERIC_FEATURES, *CATEGORICAL_FEATURES))
         examples = _with_delay_bin(self.encoder.transform(inputs), self.delay_edges)
-        assembled = VectorAssembler(inputCols=_INPUTS, outputCol="features").transform(examples)
-        return self.forest.transform(assembled).select("_row.*", "prediction")
+        return examples.select("_row.*", self.trees.prediction(_INPUTS).alias("prediction"))
 
     def importances(self) -> list[tuple[str, str, float, int]]:
         """Each feature, its kind, its share of the forest's reduction in squared error, and its rank."""
