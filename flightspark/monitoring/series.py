@@ -6,6 +6,7 @@ describes the series, and the operators here group by all of those.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import timedelta
 
@@ -24,6 +25,9 @@ STEP = timedelta(minutes=2)
 LOOKBACK = timedelta(minutes=5)
 
 STEPS_PER_BLOCK = 720
+# The latest values of a series are chosen in stretches of this many steps, so a dense one spreads over many tasks.
+STEPS_PER_STRETCH = 30
+ROWS_PER_TASK = 250_000
 
 
 def label(name: str) -> Column:
@@ -76,6 +80,21 @@ def series_columns(selected: DataFrame) -> list[str]:
     return [name for name in selected.columns if name not in ("sample_id", "ts", "value")]
 
 
+def count_samples(selected: DataFrame) -> int:
+    """How many samples there are. A stream cannot tell, and counts as small."""
+    return 0 if selected.isStreaming else selected.count()
+
+
+def dealt_out(rows: DataFrame, size: int, keys: Sequence[str]) -> DataFrame:
+    """Shuffle `rows` by `keys` into as many tasks as the work on `size` rows needs.
+
+    Samples repeat their long series names, and so compress very well. Spark sizes tasks by compressed bytes,
+    which would leave each with gigabytes to sort.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(size / ROWS_PER_TASK), cores), *keys)
+
+
 def clean_samples(selected: DataFrame) -> DataFrame:
     """One value per series and instant: that of the sample that landed first."""
     return selected.groupBy(*series_columns(selected), "ts").agg(F.min_by("value", "sample_id").alias("value"))
@@ -92,11 +111,18 @@ def latest_values(selected: DataFrame, step: timedelta = STEP, lookback: timedel
 
     A sample is offered to the few steps it can serve, and one aggregate both cleans and chooses.
     """
-    taken = F.unix_micros("ts")
-    offered = selected.withColumn("step", F.explode(steps_between(taken, taken + (micros(lookback) - 1), step)))
+    group, stretch = [*series_columns(selected), "_stretch"], STEPS_PER_STRETCH * step
+    taken, start = F.unix_micros("ts"), F.col("_stretch")
+    until = taken + (micros(lookback) - 1)
+    stretches = steps_between(floor_to(taken, micros(stretch)), until, stretch)
+    dealt = dealt_out(selected.withColumn("_stretch", F.explode(stretches)), count_samples(selected), group)
+    served = steps_between(F.greatest(taken, start), F.least(until, start + (micros(stretch) - 1)), step)
     latest = F.max(F.struct("ts", (-1 - F.col("sample_id")).alias("landed_first"), "value"))
-    return offered.groupBy(*series_columns(selected), F.timestamp_micros("step").alias("step_ts")).agg(
-        latest["value"].alias("value"), latest["ts"].alias("sample_ts")
+    return (
+        dealt.withColumn("step", F.explode(served))
+        .groupBy(*group, F.timestamp_micros("step").alias("step_ts"))
+        .agg(latest["value"].alias("value"), latest["ts"].alias("sample_ts"))
+        .drop("_stretch")
     )
 
 
