@@ -151,9 +151,12 @@ def step_grid(extents: DataFrame, step: timedelta = STEP) -> DataFrame:
 def values_or_default(selected: DataFrame, default: float = 0.0, step: timedelta = STEP) -> DataFrame:
     """Every series at every step of its site's life; where it is silent, it is `defaulted` to `default`."""
     identity = series_columns(selected)
-    grid = step_grid(lookup(selected.select(*identity).distinct(), site_extents(selected), ["site"]), step)
+    extents = checkpoint(lookup(selected.select(*identity).distinct(), site_extents(selected), ["site"]))
+    steps = F.floor((F.unix_micros("last_ts") - F.unix_micros("first_ts")) / micros(step)) + 1
+    size, point = extents.agg(F.zeroifnull(F.sum(steps))).first()[0], [*identity, "step_ts"]
+    grid, latest = (dealt_out(rows, size, point) for rows in (step_grid(extents, step), latest_values(selected, step)))
     # The latest values are about as many as the grid's rows, whatever Spark estimates, so never broadcast them.
-    return grid.join(latest_values(selected, step).hint("merge"), [*identity, "step_ts"], "left").select(
+    return grid.join(latest.hint("merge"), point, "left").select(
         *identity,
         "step_ts",
         F.coalesce("value", F.lit(default)).alias("value"),
