@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from flightspark.functions.numbers import parse_number
 from flightspark.functions.times import DAY, SECOND, ceil_to, floor_to, micros
-from flightspark.monitoring.series import STEP, clean_samples, series_columns, steps_between
+from flightspark.monitoring.series import STEP, clean_samples, count_samples, dealt_out, series_columns, steps_between
 
 WINDOW = timedelta(minutes=5)
+# A window of up to this many steps gives about as many rows as there are samples.
+FEW_STEPS = 3
 
 # Metric names with these endings are counters.
 COUNTER_SUFFIXES = ("_total", "_count", "_sum", "_bucket")
@@ -81,13 +83,24 @@ def _gain(before: Column, after: Column) -> Column:
     return F.when(after < before, after).otherwise(F.zeroifnull(after - before))
 
 
-def _panes(selected: DataFrame, width: int) -> DataFrame:
+def _sizes(selected: DataFrame, window: timedelta, step: timedelta) -> tuple[int, int]:
+    """The number of samples, and roughly that of their windows. With a long `window`, a few samples give many."""
+    steps = math.ceil(window / step)
+    if steps <= FEW_STEPS:
+        samples = count_samples(selected)
+        return samples, samples
+    block = F.xxhash64(*series_columns(selected), floor_to(F.unix_micros("ts"), micros(window)))
+    samples, blocks = selected.agg(F.count("*"), F.approx_count_distinct(block)).first()
+    return samples, blocks * steps
+
+
+def _panes(selected: DataFrame, width: int, samples: int) -> DataFrame:
     """Reduce each series to one row per pane of `width` microseconds up to `end`, however densely it is sampled."""
     pane = [*series_columns(selected), "end"]
     at, value, rising = F.col("at"), F.col("value"), Window.partitionBy(*pane).orderBy("at")
     return (
-        clean_samples(selected)
-        .withColumns({"at": F.unix_micros("ts"), "end": ceil_to(F.unix_micros("ts"), width)})
+        clean_samples(dealt_out(selected.withColumn("end", ceil_to(F.unix_micros("ts"), width)), samples, pane))
+        .withColumn("at", F.unix_micros("ts"))
         .withColumns({"gain": _gain(F.lag(value).over(rising), value), "waited": at - F.lag(at).over(rising)})
         .groupBy(*pane)
         .agg(
@@ -121,11 +134,13 @@ def _windows(selected: DataFrame, window: timedelta, step: timedelta) -> DataFra
     later = to_end.rowsBetween(Window.unboundedPreceding, -1)
     inner_link = F.when(F.col("previous_end") > F.col("block") - width, F.col("link")).otherwise(0.0)
     link_slope = F.col("link") / (F.col("first_at") - F.lag("last_at").over(rising))
+    samples, windows = _sizes(selected, window, step)
     panes = (
-        _panes(selected, math.gcd(width, micros(step)))
+        _panes(selected, math.gcd(width, micros(step)), samples)
         .withColumn(
             "stretch", F.explode(F.array_distinct(F.array(floor_to(end, length), floor_to(end + width, length))))
         )
+        .transform(dealt_out, max(samples, windows), [*identity, "stretch"])
         .withColumn("link", _gain(F.lag("last_value").over(rising), F.col("first_value")))
         .withColumns(
             {
