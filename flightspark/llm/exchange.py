@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from flightspark.llm.arrays import mix, run_bounds
-from flightspark.llm.tasks import MEGABYTE, Columns, arrow_schema, map_batches
+from flightspark.llm.tasks import MEGABYTE, Columns, arrow_schema, map_batches, record_batches
 
 BLOCK_BYTES = 16 * MEGABYTE
 BUCKET_ENTRIES = 2**19
@@ -158,7 +158,6 @@ def _apply(groups: GroupedData, work: Work, schema: str) -> DataFrame:
 
     def task(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (unpack(cell) for batch in batches for cell in batch["cell"])
-        for columns in work(key[0].as_py(), in_blocks(parts)):
-            yield pa.record_batch(list(columns), schema=fields)
+        yield from record_batches(work(key[0].as_py(), in_blocks(parts)), fields)
 
     return groups.applyInArrow(task, schema)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 from weakref import WeakSet
@@ -49,6 +52,32 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+@contextmanager
+def releasing_memory() -> Iterator[None]:
+    """Before and after a block, hand back to the system the memory that Arrow and NumPy have freed.
+
+    Their allocators each keep it otherwise, and a Python worker outlives its task. In a job of many steps, every
+    worker would go on holding the most that any step needed from either, even while it is idle.
+    """
+    _release_memory()
+    try:
+        yield
+    finally:
+        _release_memory()
+
+
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def record_batches(results: Iterable[Columns], fields: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Each of the lazily computed `results` as a batch. The memory that they took is released after the last."""
+    with releasing_memory():
+        yield from (pa.record_batch(list(columns), schema=fields) for columns in results)
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -57,8 +86,7 @@ def map_batches(
     fields = arrow_schema(schema)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batches):
-            yield pa.record_batch(list(columns), schema=fields)
+        yield from record_batches(work(batches), fields)
 
     return rows.mapInArrow(task, schema)
 
