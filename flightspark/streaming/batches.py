@@ -20,17 +20,23 @@ POLL_PERIOD = timedelta(minutes=2)
 
 
 def start_stream(
-    rows: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, int, Scratch], None], every: timedelta | None
+    rows: DataFrame,
+    store: Store,
+    name: str,
+    handle: Callable[[DataFrame, int, Scratch], None],
+    every: timedelta | None,
+    staged: bool = True,
 ) -> StreamingQuery:
     """Hand each batch of `rows` to `handle`: `every` so often or, with None, until the backlog is drained.
 
-    The batch is staged first. That evaluates the stream once however often `handle` uses the batch,
-    and moves it to the store's session, where adaptive execution is on.
+    The batch is `staged` first. That evaluates the stream once however often `handle` uses the batch,
+    and moves it to the store's session, where adaptive execution is on. A `handle` that wants only a small
+    part of the batch may stage that part itself instead.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         with Scratch(store.spark) as scratch:
-            handle(scratch.stage(batch), batch_id, scratch)
+            handle(scratch.stage(batch) if staged else batch, batch_id, scratch)
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{store.root}/_streams/{name}")
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
@@ -43,6 +49,7 @@ def stream_into(
     name: str,
     apply: Callable[[Transaction, DataFrame, Scratch], None],
     every: timedelta | None,
+    staged: bool = True,
 ) -> StreamingQuery:
     """Like `start_stream`, with each batch applied in one transaction.
 
@@ -57,4 +64,4 @@ def stream_into(
                 apply(change, batch, scratch)
                 change.marks[mark] = batch_id
 
-    return start_stream(rows, store, name, handle, every)
+    return start_stream(rows, store, name, handle, every, staged)

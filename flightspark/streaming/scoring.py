@@ -11,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from flightspark.jobs.scoring import PREDICTION_FIELDS, score
 from flightspark.model.features import FEATURE_COLUMNS, scoring_rows
 from flightspark.model.registry import ModelCache
+from flightspark.operators.schedule import current_legs
+from flightspark.sources.folders import Scratch
 from flightspark.sources.store import Store, Transaction
 from flightspark.streaming.batches import stream_into
 from flightspark.tables import Table, record
@@ -30,12 +32,17 @@ def start_scoring(
 
     Each batch reads the legs afresh and judges them at `as_of`, or without it at the time of the batch.
     It also asks `models` for the model, so a newly promoted version takes over without a restart.
+    The positions of other legs, which are most of a backlog, are dropped as they are read.
     """
 
-    def score_batch(change: Transaction, batch: DataFrame, _) -> None:
-        features = scoring_rows(batch, read_legs(), as_of or datetime.now(UTC))
+    def score_batch(change: Transaction, batch: DataFrame, scratch: Scratch) -> None:
+        legs, now = read_legs(), as_of or datetime.now(UTC)
+        # With no key at all Spark would skip the batch, and its rows would be missing from the stream's progress.
+        keys = current_legs(legs, now).select("unique_key").union(store.spark.sql("SELECT ''"))
+        candidates = scratch.stage(batch.join(scratch.stage(keys), "unique_key", "left_semi"))
+        features = scoring_rows(candidates, legs, now)
         if not features.isEmpty():
             change.append(PREDICTIONS, score(models.get(), features))
 
     needed = [name for name in positions.columns if name in ("indice", "unique_key", "observed_at", *FEATURE_COLUMNS)]
-    return stream_into(positions.select(*needed), store, "scoring", score_batch, every)
+    return stream_into(positions.select(*needed), store, "scoring", score_batch, every, staged=False)
