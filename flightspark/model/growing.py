@@ -14,8 +14,9 @@ from __future__ import annotations
 import json
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,11 @@ from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightspark.model.descent import TOP_LEVELS, answer_splits, descend, distinct_splits
 from flightspark.sources.folders import Scratch
 
-# The arrays of a block stay in the processor's cache. A task holds one shard, which is about 50 MB.
+# The arrays of a block stay in the processor's cache. A task holds one shard, which is about 65 MB, and the sums of
+# its trees: 1.5 MB each at depth 10.
 ROWS_PER_BLOCK = 50_000
 BLOCKS_PER_SHARD = 80
 
@@ -48,6 +51,16 @@ _PARENTS = -1
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class _Level(NamedTuple):
+    """What it takes to count the deepest level: each tree's splits above it, and which of its nodes are `counted`."""
+
+    split_on: np.ndarray
+    cuts: np.ndarray
+    counted: np.ndarray
+    shape: tuple[int, int]
+    seed: int | None
+
+
 def grow_forest(
     rows: DataFrame,
     size: int,
@@ -84,11 +97,11 @@ def grow_forest(
             .persist(StorageLevel.DISK_ONLY)
         )
         try:
-            forest, parents = np.zeros((trees, 2, _FIELDS)), None
-            for _ in range(max(max_depth, 1)):
-                counts = _count_level(blocks, forest, teams, (len(features), bins), seed if bootstrap else None)
-                counts = counts if parents is None else counts.unionByName(parents)
-                level = scratch.stage(_split_level(counts, forest, (len(features), bins)))
+            forest, parents, shape = np.zeros((trees, 2, _FIELDS)), None, (len(features), bins)
+            for depth in range(max(max_depth, 1)):
+                counts = _count_level(blocks, forest, teams, shape, seed if bootstrap else None)
+                level = _split_level(counts if parents is None else counts.unionByName(parents), forest, shape)
+                level = scratch.stage(level) if depth + 1 < max_depth else level
                 parents = level.drop("nodes")
                 grown = sorted(level.select("tree", "nodes").collect())
                 forest = np.stack([np.frombuffer(nodes).reshape(-1, _FIELDS) for _, nodes in grown])
@@ -131,51 +144,79 @@ def _count_level(
     blocks: DataFrame, forest: np.ndarray, teams: int, shape: tuple[int, int], seed: int | None
 ) -> DataFrame:
     """For each tree and shard, the sums by feature, counted node of the deepest level, and bin."""
-    (width, bins), first = shape, forest.shape[1] // 2
-    pairs = max(first // 2, 1)
+    first = forest.shape[1] // 2
     split_on, cuts = forest[:, :first, FEATURE].astype(np.uint8), forest[:, :first, CUT].astype(np.uint8)
-    counted = np.stack([_counted(tree) for tree in forest])
-
-    def count_tree(tree: int, shard: list[dict]) -> np.ndarray:
-        sums, feature = np.zeros((_SUMS, width, pairs * bins)), split_on[tree].astype(np.intp)
-        for block in shard:
-            binned, labels = np.frombuffer(block["binned"], np.uint8), np.frombuffer(block["labels"])
-            draws = _draws(len(labels), seed, tree, block["block"])
-            drawn = np.flatnonzero(draws > 0)
-            node, start = np.ones(len(drawn), np.intp), drawn * width
-            for _ in range(first.bit_length() - 1):
-                place = feature.take(node, mode="wrap")
-                place += start
-                goes_right = binned.take(place, mode="wrap") > cuts[tree].take(node, mode="wrap")
-                node += node
-                node += goes_right
-            wanted = np.flatnonzero(counted[tree].take(node, mode="wrap"))
-            drawn, cells = drawn.take(wanted), ((node.take(wanted) - first) >> 1) * bins
-            weight, value = draws.take(drawn).astype(float), labels.take(drawn)
-            terms = weight, weight * value, weight * value * value
-            for column, in_bin in enumerate(binned.reshape(-1, width).take(drawn, axis=0).T):
-                cell = cells + in_bin
-                for total, term in zip(sums[:, column], terms):
-                    np.add.at(total, cell, term)
-        return sums
+    level = _Level(split_on, cuts, np.stack([_counted(tree) for tree in forest]), shape, seed)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [block for batch in batches for block in batch.to_pylist()]
         held.sort(key=lambda block: (block["shard"], block["team"], block["block"]))
         for (number, team), shard in groupby(held, lambda block: (block["shard"], block["team"])):
-            shard = list(shard)
-            for tree in range(team, len(counted), teams):
-                yield pa.record_batch({"tree": [tree], "shard": [number], "sums": [count_tree(tree, shard).tobytes()]})
+            trees = range(team, len(level.counted), teams)
+            for tree, sums in zip(trees, _count_shard(level, trees, shard)):
+                yield pa.record_batch({"tree": [tree], "shard": [number], "sums": [sums.tobytes()]})
 
     return blocks.mapInArrow(count, _COUNTS)
 
 
-def _draws(size: int, seed: int | None, tree: int, block: int) -> np.ndarray:
-    """How often a tree's bootstrap holds each row of a block. Without a seed, it holds each once."""
+def _count_shard(level: _Level, trees: range, shard: Iterable[dict]) -> Iterator[np.ndarray]:
+    """The sums of each of `trees` over the blocks of a shard."""
+    (width, bins), first = level.shape, level.cuts.shape[1]
+    top, cell_count = min(first, 2**TOP_LEVELS), max(first // 2, 1) * bins
+    splits, asked = distinct_splits(level.split_on[trees, :top], level.cuts[trees, :top])
+    leads_on = level.counted[trees, first:].reshape(len(trees), top, -1).any(axis=2)
+    # As the two parts of a complex number, weight and total are added in one pass.
+    sums = np.zeros((len(trees), width, cell_count), complex)
+    squares = np.zeros(sums.shape)
+    for block in shard:
+        labels = np.frombuffer(block["labels"])
+        binned = np.frombuffer(block["binned"], np.uint8).reshape(-1, width)
+        answers = answer_splits(np.ascontiguousarray(binned.T), splits)
+        for own, tree in enumerate(trees):
+            place = descend(answers, asked[own], len(labels))
+            # For indices of one byte, `translate` is a faster look-up than `take`.
+            rows = np.frombuffer(place.tobytes().translate(leads_on[own].tobytes().ljust(256)), bool).nonzero()[0]
+            draws = _draws(len(labels), level.seed, tree, block["block"], rows)
+            rows, draws = _where(draws > 0, rows, draws)
+            node = place.take(rows, mode="wrap").astype(np.intp)
+            if top < first:
+                node = _walk_on(level, tree, binned, rows, node + top)
+                rows, draws, node = _where(level.counted[tree].take(node, mode="wrap"), rows, draws, node - first)
+            value, term = labels.take(rows, mode="wrap"), np.empty(len(rows), complex)
+            term.real, term.imag = draws, draws * value
+            cells, square = (node >> 1) * bins, term.imag * value
+            for column, in_bin in enumerate(binned.take(rows, axis=0, mode="wrap").T):
+                cell = cells + in_bin
+                np.add.at(sums[own, column], cell, term)
+                np.add.at(squares[own, column], cell, square)
+    for both, square in zip(sums, squares):
+        yield np.stack([both.real, both.imag, square])
+
+
+def _walk_on(level: _Level, tree: int, binned: np.ndarray, rows: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """The deepest nodes of some `rows` of a block, from their nodes just below the top levels."""
+    feature, start = level.split_on[tree].astype(np.intp), rows * binned.shape[1]
+    for _ in range(TOP_LEVELS, len(feature).bit_length() - 1):
+        place = feature.take(node, mode="wrap")
+        place += start
+        goes_right = binned.take(place, mode="wrap") > level.cuts[tree].take(node, mode="wrap")
+        node += node
+        node += goes_right
+    return node
+
+
+def _where(wanted: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
+    places = wanted.nonzero()[0]
+    return [values.take(places, mode="wrap") for values in arrays]
+
+
+def _draws(size: int, seed: int | None, tree: int, block: int, rows: np.ndarray | None = None) -> np.ndarray:
+    """How often a tree's bootstrap holds each row of a block, or some of its `rows`. Without a seed: each once."""
+    rows = np.arange(size) if rows is None else rows
     if seed is None:
-        return np.ones(size, np.uint8)
+        return np.ones(len(rows), np.uint8)
     bits = np.random.PCG64([seed % 2**64, tree, block]).random_raw(math.ceil(size / 4))
-    return _POISSON.take(bits.view(np.uint16)[:size])
+    return _POISSON.take(bits.view(np.uint16).take(rows, mode="wrap"), mode="wrap")
 
 
 def _counted(tree: np.ndarray) -> np.ndarray:
