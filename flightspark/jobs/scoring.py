@@ -15,6 +15,10 @@ from flightspark.model.features import scoring_rows
 from flightspark.model.pipelines import with_prediction
 from flightspark.model.registry import MODEL_NAME, ModelCache, Registry, ServedModel
 from flightspark.monitoring.gauges import load_gauges
+from flightspark.operators.joins import matching
+from flightspark.operators.schedule import current_legs
+from flightspark.sources.files import dealt
+from flightspark.sources.folders import Scratch
 from flightspark.sources.store import Store
 from flightspark.tables import DOUBLE, FLAG, INSTANT, LEGS, LONG, POSITIONS, TEXT, Table, record
 
@@ -47,6 +51,17 @@ def has_work(store: Store, as_of: datetime) -> bool:
     return not scoring_rows(store.read(POSITIONS), store.read(LEGS), as_of).isEmpty()
 
 
+def rows_to_score(store: Store, as_of: datetime, scratch: Scratch) -> DataFrame:
+    """The `scoring_rows` of a store, valid until the scratch is closed.
+
+    Few legs are under way, but Spark takes them for as many as are stored, and would shuffle every position to meet
+    them. Once they are staged, it knows their size. Their positions lie in the newest few files, and so are dealt out.
+    """
+    legs = store.read(LEGS)
+    under_way = scratch.stage(matching(legs, current_legs(legs, as_of), ["unique_key"]))
+    return dealt(scoring_rows(store.read(POSITIONS), under_way, as_of), "indice")
+
+
 def reporting_cache(store: Store, registry: Registry, server_name: str, model_name: str = MODEL_NAME) -> ModelCache:
     """A `ModelCache` that publishes the outcome of each look-up as a gauge of `server_name`."""
 
@@ -74,5 +89,6 @@ def predict(
         publish_gauges(store, load_gauges(store.spark, model_name, server_name, "model_version" in attempt, called_at))
 
     call = {"call_id": F.lit(str(uuid4())), "called_at": instant(called_at), "model_name": F.lit(model_name)}
-    predictions = score(served, scoring_rows(store.read(POSITIONS), store.read(LEGS), as_of))
-    return registry.record(CALL_LOG, predictions.withColumns(call))
+    with Scratch(store.spark) as scratch:
+        predictions = score(served, rows_to_score(store, as_of, scratch))
+        return registry.record(CALL_LOG, predictions.withColumns(call))
