@@ -13,6 +13,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from flightspark.model.descent import TOP_LEVELS, answer_splits, descend, distinct_splits
+
 # The trees travel with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -44,19 +46,31 @@ class Trees(NamedTuple):
 
     def prediction(self, inputs: list[str]) -> Column:
         """The mean of the trees' values for a row's `inputs`, which must be neither null nor NaN."""
+        tops = self._tops()
 
         @F.arrow_udf("double")
         def predict(*columns: pa.Array) -> pa.Array:
-            return pa.array(self._mean(np.column_stack([column.to_numpy() for column in columns])))
+            return pa.array(self._mean(np.stack([column.to_numpy() for column in columns]), *tops))
 
         return predict(*(F.col(name).cast("double") for name in inputs))
 
-    def _mean(self, rows: np.ndarray) -> np.ndarray:
-        total, start = np.zeros(len(rows)), np.arange(len(rows)) * rows.shape[1]
-        for root in self.roots:
-            node = np.full(len(rows), root)
-            for _ in range(self.depth):
-                goes_right = rows.take(start + self.feature.take(node)) > self.threshold.take(node)
-                node = self.children.take(node + node + goes_right)
-            total += self.value.take(node)
+    def _tops(self) -> tuple[list[tuple[int, float]], np.ndarray, np.ndarray]:
+        """The splits in the top levels, the one that each tree asks at each place there, and its nodes below."""
+        levels = [self.roots[:, None]]
+        for _ in range(min(self.depth, TOP_LEVELS)):
+            levels.append(self.children[levels[-1]].reshape(len(self.roots), -1))
+        nodes = np.hstack([levels[0], *levels[:-1]])
+        return *distinct_splits(self.feature[nodes], self.threshold[nodes]), levels[-1]
+
+    def _mean(
+        self, columns: np.ndarray, splits: list[tuple[int, float]], asked: np.ndarray, below: np.ndarray
+    ) -> np.ndarray:
+        size, answers = columns.shape[1], answer_splits(columns, splits)
+        total, row, start = np.zeros(size), np.arange(size), self.feature * size
+        for top, reached in zip(asked, below):
+            node = reached.take(descend(answers, top, size), mode="wrap")
+            for _ in range(TOP_LEVELS, self.depth):
+                value = columns.take(start.take(node, mode="wrap") + row, mode="wrap")
+                node = self.children.take(node + node + (value > self.threshold.take(node, mode="wrap")), mode="wrap")
+            total += self.value.take(node, mode="wrap")
         return total / len(self.roots)
