@@ -19,10 +19,11 @@ def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
 
     Spark pushes a filter below a projection by pasting in the expression behind each column it
     mentions, once per mention. It cannot do so with the output of a generator. Filters on the other
-    columns still reach the scan.
+    columns still reach the scan. The generator only hands the values on, since a projection shares
+    the work of equal subexpressions and a generator does not.
     """
     kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(F.struct(*named(columns)))))
+    return rows.select(*kept, *named(columns)).select(*kept, F.inline(F.array(F.struct(*columns))))
 
 
 def stacked(*frames: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightspark.functions.flights import ARRIVED, EN_ROUTE, classify_status, clean_airport_code, leg_key
 from flightspark.functions.text import is_blank
-from flightspark.functions.times import parse_clock, utc_date
+from flightspark.functions.times import as_clock, parse_clock, printed_time, utc_date
 from flightspark.operators.rows import computed_once, named
 from flightspark.operators.schedule import CLOCKS
 from flightspark.operators.triage import with_latest_leg
@@ -39,13 +39,15 @@ def with_page_leg(fields: DataFrame) -> DataFrame:
     The leg is dated by the day of the fetch. Until the flight has arrived, the page's "actual"
     arrival is an estimate and is left out.
     """
-    clocks = {clock: parse_clock(F.col(f"{clock}_text")) for clock in CLOCKS}
+    # In one step, each text would be searched many times, in a generated method too long for the JVM to compile.
+    times = computed_once(fields, {clock: printed_time(F.col(f"{clock}_text")) for clock in CLOCKS})
+    clocks = {clock: as_clock(F.col(clock)) for clock in CLOCKS}
     read = {**clocks, "status": classify_status(F.col("status_text")), "flight_date": utc_date("fetched_at")}
     leg = {name: F.col(name) for name in LEG_FIELDS}
     leg["unique_key"] = leg_key(leg["callsign"], leg["icao24"], leg["flight_date"], leg["departure_scheduled"])
     leg["arrival_actual"] = F.when(leg["status"] == ARRIVED, leg["arrival_actual"])
     usable = F.col("has_summary") & leg["icao24"].isNotNull() & leg["departure_scheduled"].isNotNull()
-    return computed_once(fields, read).select(*fields.columns, F.when(usable, F.struct(*named(leg))).alias("page_leg"))
+    return computed_once(times, read).select(*fields.columns, F.when(usable, F.struct(*named(leg))).alias("page_leg"))
 
 
 def leg_row(page_leg: Column, continued: Column) -> Column:

@@ -64,9 +64,12 @@ def extract_sightings(snapshots: DataFrame, prefixes: Prefixes = DEFAULT_PREFIX)
         .withColumn("request_id", poll_request_id(F.col("observed_at")))
         .select("snapshot_id", vector.alias("vector_no", "vector"), "observed_at", "request_id")
     )
-    movement = {name: _slot(name, kind) for name, kind in MOVEMENT_FIELDS.items()}
-    typed = {"icao24": _slot("icao24", TEXT), "callsign": clean_callsign(_slot("callsign", TEXT)), **movement}
-    sightings = computed_once(vectors, typed).drop("vector")
+    # Each step mentions its input twice. As columns of their own, the inputs are still worked out only once.
+    kinds = {"icao24": TEXT, "callsign": TEXT, **MOVEMENT_FIELDS}
+    slots = {name: F.try_variant_get("vector", f"$[{VECTOR_SLOTS[name]}]", "variant") for name in kinds}
+    typed = vectors.withColumns(slots).withColumns({name: _typed(F.col(name), kind) for name, kind in kinds.items()})
+    cleaned = {name: finite(F.col(name)) if kind == DOUBLE else F.col(name) for name, kind in kinds.items()}
+    sightings = computed_once(typed, {**cleaned, "callsign": clean_callsign(F.col("callsign"))}).drop("vector")
     if wanted := [prefixes] if isinstance(prefixes, str) else list(prefixes or ()):
         sightings = sightings.where(starts_with_any(F.col("callsign"), map(str.upper, wanted)))
     return sightings.dropna(subset=["longitude", "latitude"]).dropDuplicates(SIGHTING_KEY)
@@ -92,7 +95,6 @@ def count_source_errors(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _slot(name: str, kind: T.DataType) -> Column:
-    value = F.try_variant_get("vector", f"$[{VECTOR_SLOTS[name]}]", "variant")
+def _typed(value: Column, kind: T.DataType) -> Column:
     fits = F.substring_index(F.schema_of_variant(value), "(", 1).isin(JSON_TYPES[kind])
-    return F.when(fits, finite(value.try_cast(kind)) if kind == DOUBLE else value.try_cast(kind))
+    return F.when(fits, value.try_cast(kind))
