@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -87,12 +88,16 @@ def train_challenger(
         return Challenger(folder, data)
     model = DelayModel.fit(data.side("train"), f"{folder}/model", settings)
 
-    scored = residuals(model.transform(data.side("test")))
-    started = time.perf_counter()
-    scored.write.format("noop").mode("overwrite").save()
-    latency_ms = 1000 * (time.perf_counter() - started) / data.test_count
+    # The timed predictions are kept, so that writing them does not score every row again.
+    scored = residuals(model.transform(data.side("test"))).persist(StorageLevel.DISK_ONLY)
+    try:
+        started = time.perf_counter()
+        scored.write.format("noop").mode("overwrite").save()
+        latency_ms = 1000 * (time.perf_counter() - started) / data.test_count
+        scored.write.parquet(table_path(folder, RESIDUALS))
+    finally:
+        scored.unpersist()
 
-    scored.write.parquet(table_path(folder, RESIDUALS))
     importances = (dict(zip(IMPORTANCES.columns, row)) for row in model.importances())
     IMPORTANCES.rows(spark, *importances).write.parquet(table_path(folder, IMPORTANCES))
     scores = read_table(spark, folder, RESIDUALS).agg(*regression_scores()).drop("row_count", "rmse").first()
