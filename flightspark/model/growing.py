@@ -3,7 +3,8 @@
 The method is that of MLlib's `RandomForestRegressor`: each tree has its own Poisson bootstrap of all rows, and each
 node takes, among all features and thresholds, the split that removes the most squared error. MLlib keeps a draw and a
 node for every row and tree, about a kilobyte per row for 100 trees. Here a row is its label and one byte per feature,
-draws are made anew from the seed, and of two sibling nodes only the smaller is counted.
+draws are made anew from the seed, and of two sibling nodes only the smaller is counted. The more rows there are, the
+more splits the trees agree on, so a node that several trees have is found once and counted for all of them together.
 
 Each level is one Spark job. Tasks count a shard of the rows for some of the trees, and the counts are shuffled by tree
 to choose the splits. Only the trees come to the driver.
@@ -14,6 +15,7 @@ from __future__ import annotations
 import json
 import math
 import sys
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from typing import NamedTuple
@@ -24,13 +26,17 @@ from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightspark.model.descent import TOP_LEVELS, answer_splits, descend, distinct_splits
 from flightspark.sources.folders import Scratch
 
 # The arrays of a block stay in the processor's cache. A task holds one shard, which is about 65 MB, and the sums of
 # its trees: 1.5 MB each at depth 10.
 ROWS_PER_BLOCK = 50_000
 BLOCKS_PER_SHARD = 80
+# A task takes its shard in parts with about so many draws, one for each row and tree. A draw needs up to three bytes.
+DRAWS_AT_ONCE = 64_000_000
+# Counting a node for its trees together means sorting its rows, which pays off only from these sizes.
+MIN_SHARING_TREES = 6
+MIN_SHARED_DRAWS = 100_000
 
 # A tree is an array with these columns and a row per node. The root is row 1, and node n has the children 2n and
 # 2n + 1. The first three are sums over the node's rows. Bins up to `CUT` go left, and a leaf has no `GAIN`.
@@ -82,7 +88,8 @@ def grow_forest(
     """
     spark, block_count = rows.sparkSession, math.ceil(size / ROWS_PER_BLOCK)
     rows = rows.select(F.pmod(F.xxhash64(key), F.lit(block_count)).alias("block"), key, *features, label)
-    shards = math.ceil(block_count / BLOCKS_PER_SHARD)
+    # An even number of shards fills the cores with fewer teams, and the trees of a larger team share more work.
+    shards = 1 if block_count <= BLOCKS_PER_SHARD else 2 * math.ceil(block_count / BLOCKS_PER_SHARD / 2)
     cores = spark.sparkContext.defaultParallelism
     # Each shard is counted by several teams of trees if that is needed to keep all cores busy to the end.
     teams = min(trees, cores // math.gcd(cores, shards), math.ceil(4 * cores / shards))
@@ -161,62 +168,119 @@ def _count_level(
 
 def _count_shard(level: _Level, trees: range, shard: Iterable[dict]) -> Iterator[np.ndarray]:
     """The sums of each of `trees` over the blocks of a shard."""
-    (width, bins), first = level.shape, level.cuts.shape[1]
-    top, cell_count = min(first, 2**TOP_LEVELS), max(first // 2, 1) * bins
-    splits, asked = distinct_splits(level.split_on[trees, :top], level.cuts[trees, :top])
-    leads_on = level.counted[trees, first:].reshape(len(trees), top, -1).any(axis=2)
+    (width, bins), shard = level.shape, list(shard)
+    sums = np.zeros((len(trees), _SUMS, width, max(level.cuts.shape[1] // 2, 1), bins))
+    parts = math.ceil(len(shard) * ROWS_PER_BLOCK * len(trees) / DRAWS_AT_ONCE)
+    step = math.ceil(len(shard) / parts)
+    for start in range(0, len(shard), step):
+        _count_blocks(level, trees, shard[start : start + step], sums)
+    return iter(sums.reshape(len(trees), _SUMS, width, -1))
+
+
+def _count_blocks(level: _Level, trees: range, blocks: list[dict], sums: np.ndarray) -> None:
+    """Add the rows of some blocks to the `sums` of each tree."""
+    width, bins = level.shape
+    labels = np.concatenate([np.frombuffer(block["labels"]) for block in blocks])
+    binned = np.concatenate([np.frombuffer(block["binned"], np.uint8) for block in blocks]).reshape(-1, width)
+    draws = [
+        np.concatenate([_draws(len(block["binned"]) // width, level.seed, tree, block["block"]) for block in blocks])
+        for tree in trees
+    ]
+    left_over = [{} for _ in trees]
+    for place, sharing, rows in _counted_nodes(level, trees, np.ascontiguousarray(binned.T)):
+        if len(sharing) >= MIN_SHARING_TREES and len(rows) * len(sharing) >= MIN_SHARED_DRAWS:
+            weights = np.stack([_at(draws[own], rows) for own in sharing])
+            sums[sharing, :, :, place] += _count_shared(_at(binned, rows), _at(labels, rows), weights, bins)
+        else:
+            rows = rows.astype(np.int32)
+            for own in sharing:
+                left_over[own][place] = rows
+    for own, nodes in enumerate(left_over):
+        if nodes:
+            _count_alone(binned, labels, draws[own], nodes, sums[own])
+
+
+def _counted_nodes(level: _Level, trees: range, columns: np.ndarray) -> Iterator[tuple[int, list[int], np.ndarray]]:
+    """Each counted node as its parent's place in the level, those of the trees that have the same node, and its rows.
+
+    Trees that have made the same splits so far go down together, so the rows pass each such split only once.
+    """
+    first = level.cuts.shape[1]
+    split_on, cuts, counted = (of_all[trees].tolist() for of_all in (level.split_on, level.cuts, level.counted))
+    waiting = [(1, list(range(len(trees))), np.arange(columns.shape[1]))]
+    if first == 1:
+        yield 0, *waiting.pop()[1:]
+    while waiting:
+        node, together, rows = waiting.pop()
+        is_last, ways = 2 * node >= first, defaultdict(list)
+        for own in together:
+            wanted = counted[own][2 * node : 2 * node + 2] if is_last else (True, True)
+            if any(wanted):
+                ways[split_on[own][node], cuts[own][node], *wanted].append(own)
+        for (feature, cut, left, right), sharing in ways.items():
+            goes_right = _at(columns[feature], rows) > cut
+            if is_last:
+                yield node - first // 2, sharing, rows if left and right else _where(goes_right == right, rows)[0]
+                continue
+            for child, reached in enumerate((*_where(~goes_right, rows), *_where(goes_right, rows)), 2 * node):
+                if len(reached):
+                    waiting.append((child, sharing, reached))
+
+
+def _count_shared(binned: np.ndarray, labels: np.ndarray, draws: np.ndarray, bins: int) -> np.ndarray:
+    """The sums of one node for several trees, each with a line of `draws`. A bin takes one matrix product for all."""
+    draws, terms = np.ascontiguousarray(draws.T), np.column_stack([np.ones(len(labels)), labels, labels * labels])
+    sums = np.zeros((binned.shape[1], bins, _SUMS, draws.shape[1]))
+    for start in range(0, len(labels), ROWS_PER_BLOCK):
+        part = slice(start, start + ROWS_PER_BLOCK)
+        for feature, in_bin in enumerate(np.ascontiguousarray(binned[part].T)):
+            order = in_bin.argsort(kind="stable")
+            ends = _at(in_bin, order).searchsorted(np.arange(bins, dtype=np.uint8), "right").tolist()
+            weights, values = _at(draws[part], order), _at(terms[part], order).T
+            for total, low, high in zip(sums[feature], [0, *ends], ends):
+                if low < high:
+                    total += values[:, low:high] @ weights[low:high].astype(float)
+    return sums.transpose(3, 2, 0, 1)
+
+
+def _count_alone(
+    binned: np.ndarray, labels: np.ndarray, draws: np.ndarray, nodes: dict[int, np.ndarray], sums: np.ndarray
+) -> None:
+    """Add to the `sums` of one tree the rows of many `nodes`, which are given by their places."""
+    rows = np.concatenate(list(nodes.values()), dtype=np.intp)
+    cells = np.repeat(np.array(list(nodes)) * sums.shape[-1], list(map(len, nodes.values())))
     # As the two parts of a complex number, weight and total are added in one pass.
-    sums = np.zeros((len(trees), width, cell_count), complex)
-    squares = np.zeros(sums.shape)
-    for block in shard:
-        labels = np.frombuffer(block["labels"])
-        binned = np.frombuffer(block["binned"], np.uint8).reshape(-1, width)
-        answers = answer_splits(np.ascontiguousarray(binned.T), splits)
-        for own, tree in enumerate(trees):
-            place = descend(answers, asked[own], len(labels))
-            # For indices of one byte, `translate` is a faster look-up than `take`.
-            rows = np.frombuffer(place.tobytes().translate(leads_on[own].tobytes().ljust(256)), bool).nonzero()[0]
-            draws = _draws(len(labels), level.seed, tree, block["block"], rows)
-            rows, draws = _where(draws > 0, rows, draws)
-            node = place.take(rows, mode="wrap").astype(np.intp)
-            if top < first:
-                node = _walk_on(level, tree, binned, rows, node + top)
-                rows, draws, node = _where(level.counted[tree].take(node, mode="wrap"), rows, draws, node - first)
-            value, term = labels.take(rows, mode="wrap"), np.empty(len(rows), complex)
-            term.real, term.imag = draws, draws * value
-            cells, square = (node >> 1) * bins, term.imag * value
-            for column, in_bin in enumerate(binned.take(rows, axis=0, mode="wrap").T):
-                cell = cells + in_bin
-                np.add.at(sums[own, column], cell, term)
-                np.add.at(squares[own, column], cell, square)
-    for both, square in zip(sums, squares):
-        yield np.stack([both.real, both.imag, square])
-
-
-def _walk_on(level: _Level, tree: int, binned: np.ndarray, rows: np.ndarray, node: np.ndarray) -> np.ndarray:
-    """The deepest nodes of some `rows` of a block, from their nodes just below the top levels."""
-    feature, start = level.split_on[tree].astype(np.intp), rows * binned.shape[1]
-    for _ in range(TOP_LEVELS, len(feature).bit_length() - 1):
-        place = feature.take(node, mode="wrap")
-        place += start
-        goes_right = binned.take(place, mode="wrap") > level.cuts[tree].take(node, mode="wrap")
-        node += node
-        node += goes_right
-    return node
+    both, squares = np.zeros(sums.shape[1:], complex), sums[SQUARES]
+    for start in range(0, len(rows), ROWS_PER_BLOCK):
+        part = slice(start, start + ROWS_PER_BLOCK)
+        weight = _at(draws, rows[part])
+        drawn, weight, first_cell = _where(weight > 0, rows[part], weight, cells[part])
+        value, term = _at(labels, drawn), np.empty(len(drawn), complex)
+        term.real, term.imag = weight, weight * value
+        square = term.imag * value
+        for feature, in_bin in enumerate(_at(binned, drawn).T):
+            cell = first_cell + in_bin
+            np.add.at(both[feature].reshape(-1), cell, term)
+            np.add.at(squares[feature].reshape(-1), cell, square)
+    sums[WEIGHT] += both.real
+    sums[TOTAL] += both.imag
+
+
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return values.take(places, axis=0, mode="wrap")
 
 
 def _where(wanted: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
     places = wanted.nonzero()[0]
-    return [values.take(places, mode="wrap") for values in arrays]
+    return [_at(values, places) for values in arrays]
 
 
-def _draws(size: int, seed: int | None, tree: int, block: int, rows: np.ndarray | None = None) -> np.ndarray:
-    """How often a tree's bootstrap holds each row of a block, or some of its `rows`. Without a seed: each once."""
-    rows = np.arange(size) if rows is None else rows
+def _draws(size: int, seed: int | None, tree: int, block: int) -> np.ndarray:
+    """How often a tree's bootstrap holds each row of a block. Without a seed: each once."""
     if seed is None:
-        return np.ones(len(rows), np.uint8)
+        return np.ones(size, np.uint8)
     bits = np.random.PCG64([seed % 2**64, tree, block]).random_raw(math.ceil(size / 4))
-    return _POISSON.take(bits.view(np.uint16).take(rows, mode="wrap"), mode="wrap")
+    return _at(_POISSON, bits.view(np.uint16)[:size])
 
 
 def _counted(tree: np.ndarray) -> np.ndarray:
