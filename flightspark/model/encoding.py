@@ -16,6 +16,7 @@ from flightspark.functions.numbers import nan_to_null
 from flightspark.model.features import NUMERIC_FEATURES
 from flightspark.operators.joins import lookup
 from flightspark.operators.ordering import number_within
+from flightspark.operators.rows import stacked
 from flightspark.sources.folders import Folder
 from flightspark.tables import LONG, TEXT, record
 
@@ -43,9 +44,18 @@ class Encoder:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Encoder:
-        """The encoder saved in `folder`."""
+        """The encoder saved in `folder`.
+
+        Each feature is a scan of its own. Spark would else take the few weather conditions for as many as all codes
+        together, and shuffle every row to meet them.
+        """
         means = json.loads(Folder(spark, folder).read_text("means.json"))
-        return cls(means, spark.read.schema(_CODES).parquet(f"{folder}/codes"))
+        saved, reader = Folder(spark, f"{folder}/codes"), spark.read.schema(_CODES)
+        scans = [
+            reader.parquet(f"{saved.path}/{name}").withColumn("feature", F.lit(name.removeprefix("feature=")))
+            for name in saved.names("feature=*")
+        ]
+        return cls(means, stacked(*scans) if scans else reader.parquet(saved.path))
 
     def save(self, folder: str) -> None:
         """Write the means and the codes to a new `folder`."""
