@@ -84,7 +84,8 @@ def grow_forest(
     """Fit a forest to all `size` of the finite `rows`, and save it at a new `path` as a `RandomForestRegressionModel`.
 
     `features` names the model's inputs in order, each with fewer than `bins` thresholds, or None to have them learnt.
-    The rows are dealt into blocks by their `key`, so the same rows and seed give the same forest on any cluster.
+    The rows are dealt into blocks by their `key`, so the same rows and seed give the same forest on any cluster,
+    up to the rounding of sums of fractional labels.
     """
     spark, block_count = rows.sparkSession, math.ceil(size / ROWS_PER_BLOCK)
     rows = rows.select(F.pmod(F.xxhash64(key), F.lit(block_count)).alias("block"), key, *features, label)
