@@ -23,7 +23,7 @@ from flightspark.operators.triage import triage_sightings
 from flightspark.operators.upserts import legs_after_polls
 from flightspark.session import side_jobs
 from flightspark.sources.feed import DEFAULT_PREFIX, QUOTA_EXCEEDED, Prefixes, extract_sightings, is_answered
-from flightspark.sources.files import read_landed, spread
+from flightspark.sources.files import dealt, read_landed, spread
 from flightspark.sources.folders import Scratch, checkpoint
 from flightspark.sources.pages import parse_pages
 from flightspark.sources.store import Store, Transaction
@@ -163,7 +163,8 @@ def ingest_run(
         in_run = F.col("snapshot_id").between(run.first_id, run.last_id)
         batch = waiting.where(in_run & (F.unix_micros("observed_at") <= run.last_poll))
         pages, responses = (rows.where(in_run) for rows in answers(run.days))
-        seen = attach_responses(extract_sightings(batch, prefixes), parse_pages(pages), parse_weather(responses))
+        bodies, pages, responses = (_for_parsing(rows, run.polls) for rows in (batch, pages, responses))
+        seen = attach_responses(extract_sightings(bodies, prefixes), parse_pages(pages), parse_weather(responses))
         _apply_polls(change, batch, run.days, seen, scratch, hooks)
         owe_gauges(store, change, DETAILED_RUN_LOG, run.days)
     report_polls(store)
@@ -207,6 +208,11 @@ def _earliest_polls(snapshots: DataFrame, at_most: int) -> Row:
     ).first()
 
 
+def _for_parsing(landed: DataFrame, polls: int) -> DataFrame:
+    """The rows of fewer `polls` than cores are dealt out, or one task might have to parse a whole poll."""
+    return dealt(landed, landed.columns[0]) if polls < landed.sparkSession.sparkContext.defaultParallelism else landed
+
+
 def _apply_polls(
     change: Transaction, snapshots: DataFrame, days: list[date], seen: DataFrame, scratch: Scratch, hooks: Hooks
 ) -> None:

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from flightspark.functions.times import from_micros, utc_date
 from flightspark.jobs import ingest
 from flightspark.jobs.ingest import APPLIED_SNAPSHOTS, POLLS_PER_RUN, RUN_LOG, SCRAPE_LIST, AppliedPolls, Hooks
-from flightspark.jobs.load import account_for, table_sizes
+from flightspark.jobs.leg_index import index_legs
+from flightspark.jobs.load import account_for, last_indice, table_sizes
 from flightspark.jobs.reporting import OWN_SAMPLES
 from flightspark.jobs.retries import Retries
 from flightspark.monitoring.gauges import LOADED_ROWS
@@ -177,7 +178,10 @@ def _work_off(backlog: _Backlog, attempt: Callable[[_Backlog], None], retries: R
 
 def _apply(store: Store, backlog: _Backlog, landing: str, prefixes: Prefixes, interrupt: bool) -> None:
     """One attempt. The lost polls take part, so that they get their run log and gauges and are not tried again."""
-    with store.transaction() as change:
+    # What has to be learnt from the whole history is published first, so that a retry need not read it again.
+    with store.transaction() as change, side_jobs(store.spark) as meanwhile:
+        meanwhile(index_legs, change)
+        meanwhile(last_indice, change)
         sizes = table_sizes(change)
 
     def before_positions() -> None:
