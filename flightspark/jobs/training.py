@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from flightspark.functions.times import as_utc
 from flightspark.jobs.reporting import publish_gauges
 from flightspark.model.evaluation import regression_scores, residuals
-from flightspark.model.features import split_side, training_rows
+from flightspark.model.features import LABEL, split_side, training_rows
 from flightspark.model.forest import DelayModel, ForestSettings
 from flightspark.model.promotion import NO_CHAMPION_R2, wins
 from flightspark.model.registry import MODEL_NAME, RUN_LOG, Registry, Run
 from flightspark.monitoring.gauges import score_gauges, training_gauges
-from flightspark.session import side_jobs
+from flightspark.session import hash_joins, side_jobs
 from flightspark.sources.files import read_table, table_path
 from flightspark.sources.folders import written
 from flightspark.sources.store import Store
@@ -30,6 +30,13 @@ from flightspark.tables import DOUBLE, INT, LEGS, LONG, POSITIONS, TEXT, Table,
 RESIDUALS = Table("residuals", record(indice=LONG, arrival_difference=DOUBLE, prediction=DOUBLE, residual=DOUBLE))
 IMPORTANCES = Table("importances", record(feature=TEXT, kind=TEXT, importance=DOUBLE, importance_rank=INT))
 
+# The other columns of the training set have so many values that Parquet's dictionaries cost more than the writing.
+_FEW_VALUES = ["global_condition", "departure_difference", LABEL]
+_DICTIONARIES = {
+    "parquet.enable.dictionary": "false",
+    **{f"parquet.enable.dictionary#{name}": "true" for name in _FEW_VALUES},
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -65,7 +72,8 @@ def write_training_set(positions: DataFrame, legs: DataFrame, as_of: datetime, p
     """Write the training rows to the new `path` and read them back. They are counted as they are written."""
     counts, held_out = Observation(), F.count_if(split_side("indice") == "test").alias("test_count")
     rows = training_rows(positions, legs, as_of).observe(counts, F.count("*").alias("row_count"), held_out)
-    data = TrainingSet(written(rows, path), **counts.get)
+    with hash_joins(positions.sparkSession):
+        data = TrainingSet(written(rows, path, _DICTIONARIES), **counts.get)
     log.info(
         "training set has %d rows%s", data.row_count, "; too few, training is skipped" if data.skip_training else ""
     )
@@ -88,15 +96,16 @@ def train_challenger(
         return Challenger(folder, data)
     model = DelayModel.fit(data.side("train"), f"{folder}/model", settings)
 
-    # The timed predictions are kept, so that writing them does not score every row again.
-    scored = residuals(model.transform(data.side("test"))).persist(StorageLevel.DISK_ONLY)
-    try:
-        started = time.perf_counter()
-        scored.write.format("noop").mode("overwrite").save()
-        latency_ms = 1000 * (time.perf_counter() - started) / data.test_count
-        scored.write.parquet(table_path(folder, RESIDUALS))
-    finally:
-        scored.unpersist()
+    with hash_joins(spark):
+        # The timed predictions are kept, so that writing them does not score every row again.
+        scored = residuals(model.transform(data.side("test"))).persist(StorageLevel.DISK_ONLY)
+        try:
+            started = time.perf_counter()
+            scored.write.format("noop").mode("overwrite").save()
+            latency_ms = 1000 * (time.perf_counter() - started) / data.test_count
+            scored.write.parquet(table_path(folder, RESIDUALS))
+        finally:
+            scored.unpersist()
 
     importances = (dict(zip(IMPORTANCES.columns, row)) for row in model.importances())
     IMPORTANCES.rows(spark, *importances).write.parquet(table_path(folder, IMPORTANCES))

@@ -9,7 +9,7 @@ from dataclasses import asdict, dataclass
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightspark.functions.numbers import finite
@@ -17,7 +17,7 @@ from flightspark.model.encoding import CODE_COLUMNS, Encoder
 from flightspark.model.features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, SEED
 from flightspark.model.growing import grow_forest
 from flightspark.model.trees import Trees
-from flightspark.session import memory_per_core_mb
+from flightspark.session import hash_joins, memory_per_core_mb
 from flightspark.sources.folders import Folder, shared_folder
 
 # MLlib's learner holds about a kilobyte for each row. With more rows than this, `grow_forest` learns the trees.
@@ -105,8 +105,14 @@ def _without_infinities(rows: DataFrame) -> DataFrame:
 
 
 def _with_delay_bin(encoded: DataFrame, delay_edges: list[float]) -> DataFrame:
-    delay_bin = sum(((F.col("departure_difference") > edge).cast("int") for edge in delay_edges), F.lit(0))
-    return encoded.withColumn("departure_difference", delay_bin)
+    def bin_between(first: int, last: int) -> Column:
+        if first == last:
+            return F.lit(first)
+        middle = (first + last) // 2
+        is_later = F.col("departure_difference") > delay_edges[middle]
+        return F.when(is_later, bin_between(middle + 1, last)).otherwise(bin_between(first, middle))
+
+    return encoded.withColumn("departure_difference", bin_between(0, len(delay_edges)))
 
 
 def _fit_with_mllib(
@@ -136,7 +142,8 @@ def _fit_from_histograms(
     between_bins = [number + 0.5 for number in range(len(delay_edges))]
     inputs = {**dict.fromkeys(_INPUTS), "departure_difference": between_bins}
     examples = _with_delay_bin(encoded, delay_edges)
-    grow_forest(examples, size, "indice", inputs, LABEL, path, bins=BINS, **asdict(settings))
+    with hash_joins(encoded.sparkSession):
+        grow_forest(examples, size, "indice", inputs, LABEL, path, bins=BINS, **asdict(settings))
     return RandomForestRegressionModel.load(path)
 
 

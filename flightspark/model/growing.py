@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +33,15 @@ from flightspark.sources.folders import Scratch
 # its trees: 1.5 MB each at depth 10.
 ROWS_PER_BLOCK = 50_000
 BLOCKS_PER_SHARD = 80
-# A task takes its shard in parts with about so many draws, one for each row and tree. A draw needs up to three bytes.
+# A task bins so many rows, about 25 MB, before it deals them out to their blocks.
+ROWS_PER_DEAL = 1_000_000
+# A task takes its shard in parts with about so many draws, one for each row and tree. A draw needs up to four bytes.
 DRAWS_AT_ONCE = 64_000_000
 # Counting a node for its trees together means sorting its rows, which pays off only from these sizes.
 MIN_SHARING_TREES = 6
 MIN_SHARED_DRAWS = 100_000
+# Adding up the draws of rows with one bin and label pays off from runs of this mean length.
+MIN_MEAN_RUN = 3
 
 # A tree is an array with these columns and a row per node. The root is row 1, and node n has the children 2n and
 # 2n + 1. The first three are sums over the node's rows. Bins up to `CUT` go left, and a leaf has no `GAIN`.
@@ -48,6 +53,8 @@ _ROUNDING = 1e-13
 _POISSON = np.searchsorted(
     np.cumsum([1 / math.e / math.factorial(n) for n in range(12)]), (np.arange(2**16) + 0.5) / 2**16
 ).astype(np.uint8)
+# The draws of so many rows add up to no more than a byte holds.
+_LONGEST_RUN = 255 // int(_POISSON.max())
 
 _COUNTS = "tree long, shard long, sums binary"
 # The totals of the level above travel with the counts of the shards, under this number.
@@ -139,13 +146,49 @@ def _thresholds(rows: DataFrame, features: dict[str, list[float] | None], bins:
 def _blocks(rows: DataFrame, key: str, thresholds: dict[str, np.ndarray], label: str) -> DataFrame:
     """One row per block, with the `binned` features and the `labels` of its rows in a fixed order."""
 
-    def pack(block: pa.Table) -> pa.Table:
-        block = block.sort_by([(name, "ascending") for name in (key, *thresholds, label)])
-        columns = [np.searchsorted(cuts, block[name].to_numpy()).astype(np.uint8) for name, cuts in thresholds.items()]
-        binned, labels = np.column_stack(columns).tobytes(), block[label].to_numpy().astype(float).tobytes()
-        return pa.table({"block": block["block"][:1], "binned": [binned], "labels": [labels]})
-
-    return rows.groupBy("block").applyInArrow(pack, "block long, binned binary, labels binary")
+    def pack(pieces: pa.Table) -> pa.Table:
+        labels = np.frombuffer(b"".join(pieces["labels"].to_pylist()))
+        binned = np.frombuffer(b"".join(pieces["binned"].to_pylist()), np.uint8).reshape(len(labels), -1)
+        columns = [pc.list_flatten(pieces["keys"]), *binned.T, labels]
+        names = [str(place) for place in range(len(columns))]
+        order = pc.sort_indices(pa.table(columns, names), [(name, "ascending") for name in names]).to_numpy()
+        binned, labels = binned[order].tobytes(), labels[order].tobytes()
+        return pa.table({"block": pieces["block"][:1], "binned": [binned], "labels": [labels]})
+
+    pieces = _pieces(rows, key, thresholds, label)
+    return pieces.groupBy("block").applyInArrow(pack, "block long, binned binary, labels binary")
+
+
+def _pieces(rows: DataFrame, key: str, thresholds: dict[str, np.ndarray], label: str) -> DataFrame:
+    """The rows binned where they lie, and those of one block put together, so that they are not shuffled one by one."""
+
+    def in_bins(batch: pa.RecordBatch) -> pa.RecordBatch:
+        columns = [np.searchsorted(cuts, batch[name].to_numpy()).astype(np.uint8) for name, cuts in thresholds.items()]
+        binned = pa.FixedSizeListArray.from_arrays(np.column_stack(columns).ravel(), len(columns))
+        labels = batch[label].to_numpy().astype(float)
+        return pa.record_batch({"block": batch["block"], "keys": batch[key], "binned": binned, "labels": labels})
+
+    def dealt(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        in_order = pa.Table.from_batches(held).combine_chunks().sort_by("block")
+        block, keys, binned, labels = (column.chunk(0) for column in in_order.columns)
+        starts = np.flatnonzero(np.diff(block.to_numpy(), prepend=-1))
+        pieces = {"block": block.take(starts), "keys": pa.ListArray.from_arrays(np.append(starts, len(keys)), keys)}
+        for name, values in (("binned", binned.flatten()), ("labels", labels)):
+            pieces[name] = [piece.tobytes() for piece in np.split(values.to_numpy().reshape(len(keys), -1), starts[1:])]
+        return pa.record_batch(pieces)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in filter(len, batches):
+            held.append(in_bins(batch))
+            if sum(map(len, held)) >= ROWS_PER_DEAL:
+                yield dealt(held)
+                held = []
+        if held:
+            yield dealt(held)
+
+    keys = rows.schema[key].dataType.simpleString()
+    return rows.mapInArrow(deal, f"block long, keys array<{keys}>, binned binary, labels binary")
 
 
 def _count_level(
@@ -183,17 +226,23 @@ def _count_blocks(level: _Level, trees: range, blocks: list[dict], sums: np.ndar
     width, bins = level.shape
     labels = np.concatenate([np.frombuffer(block["labels"]) for block in blocks])
     binned = np.concatenate([np.frombuffer(block["binned"], np.uint8) for block in blocks]).reshape(-1, width)
-    draws = [
-        np.concatenate([_draws(len(block["binned"]) // width, level.seed, tree, block["block"]) for block in blocks])
-        for tree in trees
-    ]
+    found = _counted_nodes(level, trees, np.ascontiguousarray(binned.T))
+    counted = [(place, sharing, rows.astype(np.int32)) for place, sharing, rows in found]
+
+    # Most rows are in no counted node of any tree, and need no draws.
+    needed = np.zeros(len(labels), bool)
+    for _, _, rows in counted:
+        needed[rows] = True
+    (binned, labels), renumbered = _where(needed, binned, labels), needed.cumsum(dtype=np.int32) - 1
+    draws, draws_by_row = _needed_draws(level, trees, blocks, needed)
+
     left_over = [{} for _ in trees]
-    for place, sharing, rows in _counted_nodes(level, trees, np.ascontiguousarray(binned.T)):
+    while counted:
+        place, sharing, rows = counted.pop()
+        rows = _at(renumbered, rows)
         if len(sharing) >= MIN_SHARING_TREES and len(rows) * len(sharing) >= MIN_SHARED_DRAWS:
-            weights = np.stack([_at(draws[own], rows) for own in sharing])
-            sums[sharing, :, :, place] += _count_shared(_at(binned, rows), _at(labels, rows), weights, bins)
+            sums[sharing, :, :, place] += _count_shared(binned, labels, draws_by_row, rows, sharing, bins)
         else:
-            rows = rows.astype(np.int32)
             for own in sharing:
                 left_over[own][place] = rows
     for own, nodes in enumerate(left_over):
@@ -228,20 +277,60 @@ def _counted_nodes(level: _Level, trees: range, columns: np.ndarray) -> Iterator
                     waiting.append((child, sharing, reached))
 
 
-def _count_shared(binned: np.ndarray, labels: np.ndarray, draws: np.ndarray, bins: int) -> np.ndarray:
-    """The sums of one node for several trees, each with a line of `draws`. A bin takes one matrix product for all."""
-    draws, terms = np.ascontiguousarray(draws.T), np.column_stack([np.ones(len(labels)), labels, labels * labels])
-    sums = np.zeros((binned.shape[1], bins, _SUMS, draws.shape[1]))
-    for start in range(0, len(labels), ROWS_PER_BLOCK):
-        part = slice(start, start + ROWS_PER_BLOCK)
-        for feature, in_bin in enumerate(np.ascontiguousarray(binned[part].T)):
-            order = in_bin.argsort(kind="stable")
-            ends = _at(in_bin, order).searchsorted(np.arange(bins, dtype=np.uint8), "right").tolist()
-            weights, values = _at(draws[part], order), _at(terms[part], order).T
+def _needed_draws(level: _Level, trees: range, blocks: list[dict], needed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The draws of the `needed` rows of some blocks, with a line per tree, and again with a line of words per row."""
+    by_tree = np.zeros((8 * math.ceil(len(trees) / 8), np.count_nonzero(needed)), np.uint8)
+    by_row, done = np.empty(by_tree.shape[::-1], np.uint8), 0
+    for block in blocks:
+        size = len(block["binned"]) // level.shape[0]
+        rows, needed = needed[:size].nonzero()[0], needed[size:]
+        part, done = slice(done, done + len(rows)), done + len(rows)
+        for line, tree in zip(by_tree, trees):
+            line[part] = _draws(size, level.seed, tree, block["block"], rows)
+        by_row[part] = by_tree[:, part].T
+    return by_tree, by_row
+
+
+def _count_shared(
+    binned: np.ndarray, labels: np.ndarray, draws: np.ndarray, rows: np.ndarray, sharing: list[int], bins: int
+) -> np.ndarray:
+    """The sums of a node's `rows` for the `sharing` trees, which are columns of `draws`.
+
+    A bin takes one matrix product for all trees that have their draws in the same words as these.
+    """
+    # Equal labels are put side by side to make long runs. Any other order would give the same sums.
+    kinds = pa.array(_at(labels, rows)).dictionary_encode().indices.to_numpy()
+    rows = _at(rows, kinds.astype(np.uint16).argsort(kind="stable"))
+    word, byte = np.divmod(sharing, 8)
+    words, word = np.unique(word, return_inverse=True)
+    sums = np.zeros((binned.shape[1], bins, _SUMS, 8 * len(words)))
+    for start in range(0, len(rows), ROWS_PER_BLOCK):
+        part = rows[start : start + ROWS_PER_BLOCK]
+        values, drawn = _at(labels, part), _at(_at(draws.view(np.uint64), part).T, words)
+        for feature, in_bin in enumerate(np.ascontiguousarray(_at(binned, part).T)):
+            in_bin, value, weights = _runs(in_bin, values, drawn)
+            ends = in_bin.searchsorted(np.arange(bins, dtype=np.uint8), "right").tolist()
+            terms = np.stack([np.ones(len(value)), value, value * value])
             for total, low, high in zip(sums[feature], [0, *ends], ends):
                 if low < high:
-                    total += values[:, low:high] @ weights[low:high].astype(float)
-    return sums.transpose(3, 2, 0, 1)
+                    total += terms[:, low:high] @ weights[low:high].astype(float)
+    return sums[..., 8 * word + byte].transpose(3, 2, 0, 1)
+
+
+def _runs(in_bin: np.ndarray, labels: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort rows by bin, and give the bin, the label and each tree's sum of draws for every run with one bin and label.
+
+    A line of `words` has the draws of eight trees, a byte for each, so one addition serves them all.
+    """
+    order = in_bin.argsort(kind="stable")
+    in_bin, labels = _at(in_bin, order), _at(labels, order)
+    is_first = np.append(True, (in_bin[1:] != in_bin[:-1]) | (labels[1:] != labels[:-1]))
+    is_first[::_LONGEST_RUN] = True
+    starts = is_first.nonzero()[0]
+    if len(starts) * MIN_MEAN_RUN > len(order):
+        return in_bin, labels, _at(words.T, order).view(np.uint8)
+    added = np.column_stack([np.add.reduceat(_at(line, order), starts) for line in words])
+    return _at(in_bin, starts), _at(labels, starts), added.view(np.uint8)
 
 
 def _count_alone(
@@ -276,12 +365,12 @@ def _where(wanted: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
     return [_at(values, places) for values in arrays]
 
 
-def _draws(size: int, seed: int | None, tree: int, block: int) -> np.ndarray:
-    """How often a tree's bootstrap holds each row of a block. Without a seed: each once."""
+def _draws(size: int, seed: int | None, tree: int, block: int, rows: np.ndarray | None = None) -> np.ndarray:
+    """How often a tree's bootstrap holds each row of a block, or just some of its `rows`. Without a seed: each once."""
     if seed is None:
-        return np.ones(size, np.uint8)
-    bits = np.random.PCG64([seed % 2**64, tree, block]).random_raw(math.ceil(size / 4))
-    return _at(_POISSON, bits.view(np.uint16)[:size])
+        return np.ones(size if rows is None else len(rows), np.uint8)
+    bits = np.random.PCG64([seed % 2**64, tree, block]).random_raw(math.ceil(size / 4)).view(np.uint16)
+    return _at(_POISSON, bits[:size] if rows is None else _at(bits, rows))
 
 
 def _counted(tree: np.ndarray) -> np.ndarray:
